@@ -1,0 +1,63 @@
+"""The few file operations that Spark's readers and writers do not offer.
+
+They go through the session's Hadoop configuration, so they reach whatever Spark itself can reach.
+"""
+
+import uuid
+
+from pyspark.sql import SparkSession
+
+
+class Location:
+    """A file or folder on a local, distributed or object file system."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._jvm = spark._jvm
+        self._to_path = self._java("org.apache.hadoop.fs.Path")
+        self._path = self._to_path(path)
+        self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def exists(self) -> bool:
+        """Whether anything is there."""
+        return self._files.exists(self._path)
+
+    def qualified(self) -> str:
+        """The absolute path with its scheme, as Spark spells it in listings."""
+        return self._files.makeQualified(self._path).toString()
+
+    def names(self) -> list[str]:
+        """The sorted names directly inside the folder; none if it does not exist."""
+        if not self.exists():
+            return []
+        entries = self._files.listStatus(self._path)
+        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+        # Joined in the JVM, since fetching the entries one by one takes three calls for each.
+        joined = self._java("scala.Predef").genericWrapArray(paths).mkString("\n")
+        return sorted(line.rpartition("/")[2] for line in joined.splitlines())
+
+    def read_text(self, name: str) -> str:
+        """The content of a small file in the folder."""
+        stream = self._files.open(self._to_path(self._path, name))
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def publish_text(self, name: str, text: str) -> None:
+        """Add a small file that appears whole or not at all. The name must be free."""
+        draft = f".draft-{uuid.uuid4().hex}"
+        stream = self._files.create(self._to_path(self._path, draft), False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        self.rename(draft, name)
+
+    def rename(self, name: str, new_name: str) -> None:
+        """Rename an entry of the folder, or raise ``FileExistsError`` if the new name is taken."""
+        source, target = (self._to_path(self._path, entry) for entry in (name, new_name))
+        if self._files.exists(target) or not self._files.rename(source, target):
+            raise FileExistsError(target.toString())
+
+    def _java(self, class_name: str):
+        return getattr(self._jvm, class_name)

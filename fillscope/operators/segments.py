@@ -60,7 +60,7 @@ class FeatureSpace:
     def elbow(self, max_k: int = 9, seed: int = 42) -> DataFrame:
         """Inertia and centres for each cluster count, up to about one cluster per ten traders."""
         counts = range(2, min(max_k, self._moments.count // 10 + 1) + 1)
-        fits = self._fit(counts, seed=seed, tolerance=1e-3) if self._learnable else {}
+        fits = self._fit(counts, seed=seed, settle=False) if self._learnable else {}
         return small_table(
             self._points.sparkSession,
             [(k, fit.inertia, fit.centres.tolist()) for k, fit in fits.items()],

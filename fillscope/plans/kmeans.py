@@ -21,6 +21,8 @@ from fillscope.functions.expressions import double_literal, named
 
 SEED_SAMPLE_SIZE = 1_024
 MAX_PASSES = 300
+# The summed squared movement of a candidate's centres in one pass.
+NEARLY_STILL = 1e-3
 # Centres are rounded after each pass, so the order in which tasks finish cannot change them.
 CENTRE_PLACES = 9
 
@@ -49,21 +51,29 @@ def fit_kmeans(
     cluster_counts: Iterable[int],
     starts: int = 10,
     seed: int = 42,
-    tolerance: float = 1e-6,
+    settle: bool = True,
 ) -> dict[int, Clustering]:
     """The best of ``starts`` clusterings for each cluster count.
 
     ``points`` is read once per pass, so it should be checkpointed. Its ``columns`` should be
-    standardized and ``key`` unique. A candidate is finished when the squared movement of its
-    centres adds up to at most ``tolerance``.
+    standardized and ``key`` unique. The starts are compared once they have nearly stopped moving.
+    With ``settle``, the winners then go on until every centre is the mean of its members.
     """
     sample, weights = _seed_sample(points, columns, key, seed)
-    moving = [
+    candidates = [
         _starting_centres(sample, weights, k, np.random.default_rng([seed, k, start]))
         for k in cluster_counts
         for start in range(starts)
     ]
     coordinates = points.select(*columns)
+    best = _converge(coordinates, candidates, NEARLY_STILL)
+    return _converge(coordinates, [fit.centres for fit in best.values()], 0.0) if settle else best
+
+
+def _converge(
+    coordinates: DataFrame, moving: list[np.ndarray], tolerance: float
+) -> dict[int, Clustering]:
+    """Advance each candidate until it moves by at most ``tolerance``; keep each count's best."""
     best: dict[int, Clustering] = {}
     for passes_left in reversed(range(MAX_PASSES)):
         if not moving:

@@ -54,8 +54,12 @@ def backfill_archive(
         )
     ]
     for contents in source.fetch(files.where("landed_at IS NULL")):
-        with destination.transaction() as changes:
-            reports.append(_land(changes, DecodedArchive(contents)))
+        archive = DecodedArchive(contents)
+        try:
+            with destination.transaction() as changes:
+                reports.append(_land(changes, archive))
+        finally:
+            archive.discard()
     report = reduce(DataFrame.union, reports)
     if log.isEnabledFor(logging.INFO):
         log.info("Backfill: %s", backfill_totals(report).first().asDict())

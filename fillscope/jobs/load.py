@@ -19,7 +19,7 @@ from fillscope.storage.facts import append_fills
 from fillscope.storage.store import Store, Table, Transaction
 
 # Writers spell an early hour as 8 or as 08. Both name the same file, and the ledger gets the latter.
-_PADDED_ID = r"regexp_replace(file_id, r'/(\d)(?!\d)', '/0$1')"
+PADDED_ID = r"regexp_replace(file_id, r'/(\d)(?!\d)', '/0$1')"
 
 _FILL_IDENTITY = ("time", "user_address", "coin", "side", "tid")
 
@@ -71,11 +71,13 @@ def reconcile_load(landed: DataFrame, ledger: DataFrame, fills: DataFrame) -> Da
     """Compare each file's rows with its ledger entry and with what the fact table holds of them.
 
     ``landed`` holds conformed fills with their ``file_id``. A row counts as found if the fact table
-    has any fill with its time, trader, coin, side and trade id. Both sides of that join are reduced
-    to distinct keys first, so repeated rows neither skew it nor multiply.
+    has any fill with its time, trader, coin, side and trade id. Only the landed period of the fact
+    table is read. Both sides are reduced to distinct keys first, so repeated rows neither skew the
+    join nor multiply in it.
     """
+    period = F.col("time").between(*landed.selectExpr("min(time)", "max(time)").first())
     identity = named(identity=f"struct({', '.join(_FILL_IDENTITY)})")
-    in_table = fills.select(*identity).distinct().withColumn("found", F.lit(True))
+    in_table = fills.where(period).select(*identity).distinct().withColumn("found", F.lit(True))
     sources = (
         landed.groupBy("file_id", *identity)
         .agg(*named(copies="count(*)"))
@@ -102,7 +104,7 @@ def _one_spelling(files: DataFrame) -> DataFrame:
     """Add ``padded_id`` and keep, of a file under both spellings, only the padded one."""
     preference = "row_number() OVER (PARTITION BY padded_id ORDER BY length(file_id) DESC)"
     return (
-        files.select("*", *named(padded_id=_PADDED_ID))
+        files.select("*", *named(padded_id=PADDED_ID))
         .select("*", *named(preference=preference))
         .where("preference = 1")
         .drop("preference")
@@ -110,7 +112,7 @@ def _one_spelling(files: DataFrame) -> DataFrame:
 
 
 def _ledger_totals(ledger: DataFrame) -> DataFrame:
-    files = ledger.groupBy(*named(padded_id=_PADDED_ID))
+    files = ledger.groupBy(*named(padded_id=PADDED_ID))
     return files.agg(*named(entries="count(*)", ledger_rows="sum(rows_loaded)"))
 
 
@@ -136,7 +138,7 @@ def _verdicts(delivery: Delivery) -> DataFrame:
 def _load(changes: Transaction, delivery: Delivery, table: Table, ledger: Table) -> DataFrame:
     verdicts = checkpoint(_verdicts(delivery))
     accepted = Lookup(verdicts.where("status = 'loaded'").select("file_id"), "file_id")
-    report = verdicts.withColumn("file_id", F.expr(_PADDED_ID))
+    report = verdicts.withColumn("file_id", F.expr(PADDED_ID))
     loaded = report.where("status = 'loaded'").selectExpr(
         "file_id", "rows_loaded", "current_timestamp() AS loaded_at"
     )

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fillscope.functions.amounts import BASIS_POINTS, percent, ratio, rounded_double, rounded_mean
-from fillscope.functions.expressions import first_match, named
+from fillscope.functions.expressions import first_match, named, quoted
 
 # What reports say about a group of profiles. Means are unweighted and shares are in percent.
 GROUP_MEASURES = {
@@ -65,13 +65,14 @@ def active_trader_summary(profiles: DataFrame, min_volume: int = 1_000) -> DataF
             *group_measures("profitable", "profitable_pct"),
         )
         .fillna({"trader_type": "ALL"})
+        .orderBy(F.desc("pnl"))
     )
 
 
 def fee_efficiency(profiles: DataFrame) -> DataFrame:
     """What each class pays the exchange, against its net profit and against its volume."""
     fee_rate = ratio("fees_paid", "total_volume")
-    return profiles.groupBy("trader_type").agg(
+    classes = profiles.groupBy("trader_type").agg(
         *named(
             traders="count(*)",
             total_fees="round(sum(fees_paid), 2)",
@@ -80,12 +81,13 @@ def fee_efficiency(profiles: DataFrame) -> DataFrame:
             avg_fee_bps=rounded_double(f"avg({fee_rate}) * {BASIS_POINTS}", 2),
         )
     )
+    return classes.orderBy(F.desc("total_fees"))
 
 
 def twap_by_type(profiles: DataFrame) -> DataFrame:
     """How much the users of time-weighted orders in each class rely on them."""
     users = profiles.where("twap_fills > 0")
-    return users.groupBy("trader_type").agg(
+    classes = users.groupBy("trader_type").agg(
         *named(
             traders="count(*)",
             twap_fills="sum(twap_fills)",
@@ -94,33 +96,38 @@ def twap_by_type(profiles: DataFrame) -> DataFrame:
             twap_volume="round(sum(twap_volume), 2)",
         )
     )
+    return classes.orderBy(F.desc("twap_volume"))
 
 
 def pnl_buckets(profiles: DataFrame) -> DataFrame:
-    """Traders, volume and profit per band of net profit. Empty bands are left out."""
-    bands = profiles.groupBy(*named(pnl_bucket=_band("net_pnl", PNL_BANDS)))
-    return bands.agg(*group_measures("traders", "total_volume", "total_pnl"))
+    """Traders, volume and profit per band of net profit."""
+    measures = group_measures("traders", "total_volume", "total_pnl")
+    return _per_band(profiles, "net_pnl", PNL_BANDS, "pnl_bucket", measures)
 
 
 def maker_buckets(profiles: DataFrame) -> DataFrame:
     """Profitability per band of the share of fills made as maker."""
-    bands = profiles.groupBy(*named(maker_bucket=_band("maker_pct", MAKER_BANDS)))
-    return bands.agg(
-        *group_measures("traders", "total_volume", "total_pnl", "avg_pnl"),
-        *group_measures(profitable_count="profitable", profitable_pct="profitable_pct"),
-    )
+    measures = group_measures("traders", "total_volume", "total_pnl", "avg_pnl")
+    measures += group_measures(profitable_count="profitable", profitable_pct="profitable_pct")
+    return _per_band(profiles, "maker_pct", MAKER_BANDS, "maker_bucket", measures)
 
 
 def win_rate_buckets(profiles: DataFrame) -> DataFrame:
     """Profitability per band of win rate, among traders who have realized a profit or loss."""
+    measures = group_measures("traders", "profitable", "profitable_pct", "avg_pnl", "total_pnl")
     rated = profiles.where("win_rate IS NOT NULL")
-    bands = rated.groupBy(*named(win_rate_bucket=_band("win_rate", WIN_RATE_BANDS)))
-    return bands.agg(
-        *group_measures("traders", "profitable", "profitable_pct", "avg_pnl", "total_pnl")
-    )
+    return _per_band(rated, "win_rate", WIN_RATE_BANDS, "win_rate_bucket", measures)
 
 
-def _band(value: str, bands: Mapping[str, float | None]) -> str:
-    """The label of the value's band. A value on a bound belongs to the band above."""
+def _per_band(
+    profiles: DataFrame,
+    value: str,
+    bands: Mapping[str, float | None],
+    name: str,
+    measures: list[Column],
+) -> DataFrame:
+    """One row per band with traders, the lowest first. A value on a bound is in the band above."""
     *bounded, highest = bands
-    return first_match({label: f"{value} < {bands[label]}" for label in bounded}, highest)
+    label = first_match({label: f"{value} < {bands[label]}" for label in bounded}, highest)
+    place = f"array_position(array({', '.join(map(quoted, bands))}), {name})"
+    return profiles.groupBy(F.expr(label).alias(name)).agg(*measures).orderBy(F.expr(place))

@@ -7,6 +7,7 @@ all values of a group in one task and most traders are in one class.
 from decimal import Decimal
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from fillscope.functions.amounts import BASIS_POINTS, ratio, ratio_is, rounded_double
 from fillscope.functions.expressions import all_of, named
@@ -24,7 +25,7 @@ def edge_distribution(profiles: DataFrame, min_volume: int = 10_000) -> DataFram
         "trader_type", "user_address", _EDGE_BPS
     )
     in_order = ranked(edges, "edge_bps", "user_address", within=["trader_type"])
-    return in_order.groupBy("trader_type").agg(
+    classes = in_order.groupBy("trader_type").agg(
         *named(
             min_edge_bps=rounded_double("min(edge_bps)", 2),
             p25_edge_bps=rounded_double(quantile("edge_bps", 0.25), 2),
@@ -33,6 +34,7 @@ def edge_distribution(profiles: DataFrame, min_volume: int = 10_000) -> DataFram
             max_edge_bps=rounded_double("max(edge_bps)", 2),
         )
     )
+    return classes.orderBy(F.desc("median_edge_bps"))
 
 
 def edge_pnl_points(
@@ -58,7 +60,7 @@ def pnl_by_type(profiles: DataFrame) -> DataFrame:
     """How many traders of each class make money, and the spread of their net profit."""
     results = profiles.select("trader_type", "user_address", "net_pnl")
     in_order = ranked(results, "net_pnl", "user_address", within=["trader_type"])
-    return in_order.groupBy("trader_type").agg(
+    classes = in_order.groupBy("trader_type").agg(
         *group_measures("traders", "profitable", "profitable_pct", "avg_pnl"),
         *named(
             median_pnl=f"round({quantile('net_pnl', 0.5)}, 2)",
@@ -66,6 +68,7 @@ def pnl_by_type(profiles: DataFrame) -> DataFrame:
             max_pnl="round(max(net_pnl), 2)",
         ),
     )
+    return classes.orderBy(F.desc("avg_pnl"))
 
 
 def pnl_percentiles(profiles: DataFrame) -> DataFrame:
@@ -107,6 +110,7 @@ def pnl_histogram(profiles: DataFrame, bins: int = 50, max_pnl: int = 50_000) ->
                 median_pnl=f"CAST({median or 0:f}BD AS DECIMAL(38, 12))",
             )
         )
+        .orderBy("bin")
     )
 
 
@@ -123,7 +127,7 @@ def risk_by_type(profiles: DataFrame, min_sharpe_days: int = 5) -> DataFrame:
         .where("value IS NOT NULL")
     )
     in_order = ranked(values, "value", "user_address", within=["metric", "trader_type"])
-    return in_order.groupBy("metric", "trader_type").agg(
+    classes = in_order.groupBy("metric", "trader_type").agg(
         *named(
             traders="count(*)",
             avg_value=rounded_double("avg(value)", 2),
@@ -131,3 +135,4 @@ def risk_by_type(profiles: DataFrame, min_sharpe_days: int = 5) -> DataFrame:
             max_value=rounded_double("max(value)", 2),
         )
     )
+    return classes.orderBy("metric", F.desc("avg_value"))

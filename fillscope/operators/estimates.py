@@ -16,7 +16,10 @@ def approx_coin_traders(fills: DataFrame, sketch_bits: int = 13) -> DataFrame:
     depends on neither the order nor the repetition of fills.
     """
     days = fills.groupBy("coin", *named(day=day_of())).agg(
-        *named(fill_count="count(*)", traders=f"theta_sketch_agg(user_address, {sketch_bits})")
+        *named(
+            fill_count="count(*)",
+            traders=f"theta_sketch_agg(xxhash64(user_address), {sketch_bits})",
+        )
     )
 
     def traders_since(start: int | str) -> str:

@@ -98,9 +98,8 @@ class Segments:
     """Traders labelled with their nearest centre. Cluster 0 is the largest."""
 
     def __init__(self, points: DataFrame, clustering: Clustering):
-        self._members = points.select("*", *named(cluster=clustering.nearest(SCALED)))
-        centres = (f"array({', '.join(map(double_literal, row))})" for row in clustering.centres)
-        self._centre = f"array({', '.join(centres)})[cluster]"
+        self._members = clustering.label(points, SCALED)
+        self._centre = clustering.centre()
 
     def members(self) -> DataFrame:
         """Each trader's cluster, with its size and its share of all traders."""

@@ -1,23 +1,23 @@
 """K-means for many cluster counts and starts at once.
 
 Choosing among eight counts with ten starts each would be 80 separate MLlib fits, each with its own
-passes over the points. Here every pass is one Spark job that advances all unfinished candidates:
-tasks sum their own points per candidate and cluster, and only the combined sums come back.
+passes over the points. Here a pass is one grouped aggregate that advances all unfinished
+candidates, and only one row of sums per candidate and cluster is collected.
 
 Starting centres come from a sample of fixed size that favours far-out points (Bachem, Lucic and
 Krause, "Scalable k-Means Clustering via Lightweight Coresets", 2018). The final centres and their
 inertia always come from all points.
 """
 
-from collections.abc import Iterable, Iterator, Sequence
+import json
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from fillscope.functions.expressions import double_literal, named
+from fillscope.functions.expressions import named
 
 SEED_SAMPLE_SIZE = 1_024
 MAX_PASSES = 300
@@ -34,14 +34,13 @@ class Clustering:
     centres: np.ndarray
     inertia: float
 
-    def nearest(self, columns: Sequence[str]) -> str:
-        """The number of a row's nearest centre, the lowest one on a tie."""
-        distances = (
-            " + ".join(f"pow({name} - {double_literal(x)}, 2)" for name, x in zip(columns, centre))
-            for centre in self.centres
-        )
-        choices = (f"struct({far} AS far, {i} AS cluster)" for i, far in enumerate(distances))
-        return f"array_min(array({', '.join(choices)})).cluster"
+    def label(self, points: DataFrame, columns: Sequence[str]) -> DataFrame:
+        """Add ``cluster``: the number of the nearest centre, the lowest one on a tie."""
+        return _with_nearest(points, columns, [self.centres]).select(*points.columns, "cluster")
+
+    def centre(self) -> str:
+        """The coordinates of the centre of a row's ``cluster``."""
+        return f"{_nested_array(self.centres)}[cluster]"
 
 
 def fit_kmeans(
@@ -79,71 +78,80 @@ def _converge(
         if not moving:
             break
         candidates, moving = moving, []
-        for centres, sums in zip(candidates, _cluster_sums(coordinates, candidates)):
-            moved = sums.next_centres(centres)
+        for centres, clusters in zip(candidates, _summarize_clusters(coordinates, candidates)):
+            moved, sizes, inertia = _advance(centres, clusters)
             if passes_left and np.square(moved - centres).sum() > tolerance:
                 moving.append(moved)
-            elif len(centres) not in best or sums.inertia < best[len(centres)].inertia:
-                by_size = np.lexsort((*centres.T, -sums.sizes))
-                best[len(centres)] = Clustering(centres[by_size], sums.inertia)
+            elif len(centres) not in best or inertia < best[len(centres)].inertia:
+                best[len(centres)] = Clustering(centres[np.lexsort((*centres.T, -sizes))], inertia)
     return dict(sorted(best.items()))
 
 
-@dataclass(frozen=True)
-class _ClusterSums:
-    """What one pass learns about one candidate."""
-
-    sizes: np.ndarray
-    totals: np.ndarray
-    inertia: float
-    farthest_point: np.ndarray
-
-    def next_centres(self, centres: np.ndarray) -> np.ndarray:
-        """The clusters' means. An empty cluster restarts at the point that is served worst."""
-        means = _means(self.sizes, self.totals, centres)
-        if self.inertia > 0 and not self.sizes.all():
-            means[self.sizes.argmin()] = self.farthest_point
-        return means.round(CENTRE_PLACES)
-
-
-def _cluster_sums(coordinates: DataFrame, candidates: list[np.ndarray]) -> list[_ClusterSums]:
-    """One pass over all points. One row per candidate and cluster comes back."""
+def _summarize_clusters(coordinates: DataFrame, candidates: list[np.ndarray]) -> list[list[Row]]:
+    """One pass over all points. Gives, for each candidate, one row per cluster with members."""
     axes = coordinates.columns
-
-    def sum_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in filter(len, batches):
-            points = np.column_stack([column.to_numpy() for column in batch.columns])
-            parts, farthest = [], []
-            for number, centres in enumerate(candidates):
-                labels, distances = _assign(points, centres)
-                sizes, totals = _sum_by_label(points, np.ones(len(points)), labels, len(centres))
-                inertia = np.bincount(labels, distances, len(centres))
-                ids = [(number, cluster, distances.max()) for cluster in range(len(centres))]
-                parts.append(np.column_stack([ids, sizes, inertia, totals]))
-                farthest += [points[distances.argmax()]] * len(centres)
-            yield pa.record_batch([*np.vstack(parts).T, farthest], [*fields, "farthest"])
-
-    fields = ["candidate", "cluster", "reach", "size", "inertia", *axes]
-    schema = ", ".join(f"{name} double" for name in fields) + ", farthest array<double>"
-    combined = (
-        coordinates.mapInArrow(sum_batches, schema)
+    summaries = (
+        _with_nearest(coordinates, axes, candidates)
         .groupBy("candidate", "cluster")
         .agg(
             *named(
-                size="sum(size)",
-                totals=f"array({', '.join(f'sum({axis})' for axis in axes)})",
-                inertia="sum(inertia)",
-                farthest="max(struct(reach, farthest)).farthest",
+                size="count(*)",
+                inertia="sum(distance)",
+                mean=f"array({', '.join(f'avg({axis})' for axis in axes)})",
+                reach="max(distance)",
+                farthest=f"array({', '.join(f'max_by({axis}, distance)' for axis in axes)})",
             )
         )
     )
     clusters = [[] for _ in candidates]
-    for candidate, _, *sums in sorted(combined.collect()):
-        clusters[int(candidate)].append(sums)
-    return [
-        _ClusterSums(np.array(sizes), np.array(totals), round(sum(inertia), 9), np.array(far[0]))
-        for sizes, totals, inertia, far in (zip(*rows) for rows in clusters)
-    ]
+    for row in sorted(summaries.collect()):
+        clusters[row.candidate].append(row)
+    return clusters
+
+
+def _advance(centres: np.ndarray, clusters: list[Row]) -> tuple[np.ndarray, np.ndarray, float]:
+    """The next centres, with the current sizes and inertia.
+
+    A cluster without members restarts at the point that is farthest from its centre.
+    """
+    moved, sizes = centres.copy(), np.zeros(len(centres))
+    for row in clusters:
+        moved[row.cluster], sizes[row.cluster] = row.mean, row.size
+    widest = max(clusters, key=lambda row: row.reach)
+    if widest.reach > 10**-CENTRE_PLACES and not sizes.all():
+        moved[sizes.argmin()] = widest.farthest
+    inertia = float(f"{sum(row.inertia for row in clusters):.10g}")
+    return moved.round(CENTRE_PLACES), sizes, inertia
+
+
+def _with_nearest(
+    points: DataFrame, columns: Sequence[str], candidates: list[np.ndarray]
+) -> DataFrame:
+    """Each point once per ``candidate``, with its ``cluster`` and squared ``distance`` there.
+
+    The centres are data and not code, so every pass reuses the same generated code.
+    """
+    flattened = _nested_array([centres.ravel() for centres in candidates])
+    distances = (
+        " + ".join(
+            f"pow({name} - get(centres, {cluster * len(columns) + axis}), 2)"
+            for axis, name in enumerate(columns)
+        )
+        for cluster in range(max(map(len, candidates)))
+    )
+    return (
+        points.selectExpr("*", f"posexplode({flattened}) AS (candidate, centres)")
+        .selectExpr("*", f"array({', '.join(distances)}) AS distances")
+        .selectExpr(
+            "*",
+            "array_min(distances) AS distance",
+            "CAST(array_position(distances, array_min(distances)) - 1 AS INT) AS cluster",
+        )
+    )
+
+
+def _nested_array(rows: Iterable[np.ndarray]) -> str:
+    return f"from_json('{json.dumps([row.tolist() for row in rows])}', 'array<array<double>>')"
 
 
 def _seed_sample(
@@ -166,35 +174,22 @@ def _starting_centres(
     sample: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator
 ) -> np.ndarray:
     """k-means++ on the sample, settled there so that few passes over all points remain."""
+
+    def distances(centres: np.ndarray) -> np.ndarray:
+        return sum(np.square(np.subtract.outer(c, p)) for c, p in zip(centres.T, sample.T))
+
     centres = sample[random.choice(len(sample), 1, p=weights / weights.sum())]
     while len(centres) < k:
-        odds = weights * _assign(sample, centres)[1]
-        odds = odds if odds.any() else weights
-        tries = [
-            np.vstack([centres, sample[row]])
-            for row in random.choice(len(sample), 3, p=odds / odds.sum())
-        ]
-        centres = min(tries, key=lambda tried: weights @ _assign(sample, tried)[1])
+        nearest = distances(centres).min(axis=0)
+        odds = weights * nearest if nearest.any() else weights
+        tries = sample[random.choice(len(sample), 3, p=odds / odds.sum())]
+        costs = np.minimum(distances(tries), nearest) @ weights
+        centres = np.vstack([centres, tries[costs.argmin()]])
     for _ in range(MAX_PASSES):
-        labels, _ = _assign(sample, centres)
-        previous, centres = centres, _means(*_sum_by_label(sample, weights, labels, k), centres)
-        if np.array_equal(previous, centres):
+        shares = weights * (distances(centres).argmin(axis=0) == np.arange(k)[:, None])
+        sizes = shares.sum(axis=1, keepdims=True)
+        means = np.divide(shares @ sample, sizes, out=centres.copy(), where=sizes > 0)
+        if np.array_equal(means, centres):
             break
+        centres = means
     return centres.round(CENTRE_PLACES)
-
-
-def _assign(points: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each point's nearest centre and its squared distance."""
-    distances = sum(np.square(np.subtract.outer(c, p)) for c, p in zip(centres.T, points.T))
-    return distances.argmin(axis=0), distances.min(axis=0)
-
-
-def _sum_by_label(
-    points: np.ndarray, weights: np.ndarray, labels: np.ndarray, k: int
-) -> tuple[np.ndarray, np.ndarray]:
-    totals = [np.bincount(labels, weights * axis, k) for axis in points.T]
-    return np.bincount(labels, weights, k), np.column_stack(totals)
-
-
-def _means(sizes: np.ndarray, totals: np.ndarray, if_empty: np.ndarray) -> np.ndarray:
-    return np.divide(totals, sizes[:, None], out=if_empty.copy(), where=sizes[:, None] > 0)

@@ -1,12 +1,13 @@
 """Keeping the cluster busy when the work comes in few pieces."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 MAX_CONCURRENT_JOBS = 8
+SMALL_WRITE_BYTES = 64 * 1024 * 1024
 
 
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], object]]) -> list:
@@ -23,3 +24,14 @@ def spread(files: DataFrame) -> DataFrame:
     """
     cores = files.sparkSession.sparkContext.defaultParallelism
     return files if files.rdd.getNumPartitions() >= cores else files.repartition(cores)
+
+
+def arrange_for_writing(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """Shuffle rows so that a partitioned write makes few files and keeps all cores busy.
+
+    Rebalancing splits a busy partition over many tasks. It would put a small write into a single
+    task, though, whose time then goes into opening one file after another.
+    """
+    if rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() > SMALL_WRITE_BYTES:
+        return rows.hint("rebalance", *partition_by)
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *partition_by)

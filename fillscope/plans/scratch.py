@@ -5,6 +5,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fillscope.storage.paths import OwnFolder
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -36,9 +38,15 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def stage(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into Parquet. For wide rows, of which later steps read only a part."""
-    spark = rows.sparkSession
-    path = scratch_path(spark, "stage")
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+class Stage:
+    """Rows computed once into Parquet. For wide rows, of which later steps read only a part."""
+
+    def __init__(self, rows: DataFrame):
+        spark = rows.sparkSession
+        self._folder = OwnFolder(spark, scratch_path(spark, "stage"))
+        rows.write.parquet(self._folder.path)
+        self.rows = spark.read.schema(rows.schema).parquet(self._folder.path)
+
+    def discard(self) -> None:
+        """Remove the files that this object wrote."""
+        self._folder.remove()

@@ -5,6 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from fillscope.functions.expressions import as_doubles, quoted
+from fillscope.jobs.load import PADDED_ID
 from fillscope.market import Market
 from fillscope.sources.tables import read_table
 from fillscope.storage import catalog
@@ -17,7 +18,8 @@ def stream_ingest_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the landing files as they arrive. Returns each trader's stored days and final class."""
     store = Store.scratch(spark)
     landing = read_table(spark, data_dir, "landing_fills")
-    replay_by_key(landing, "file_id", lambda stream: ingest.start_file_ingest(stream, store))
+    # Both spellings of a file arrive together, so that the loader can choose between them.
+    replay_by_key(landing, PADDED_ID, lambda stream: ingest.start_file_ingest(stream, store))
     final = store.snapshot()
     classes = final.read(catalog.TRADER_PROFILES).select("user_address", "trader_type")
     days = final.read(catalog.TRADER_DAILY).join(classes, "user_address")
@@ -64,7 +66,7 @@ def stream_daily_rollups(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_closed_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track open positions over the stream of fills. Returns every closed trade emitted."""
     store = Store.scratch(spark)
-    fills = read_table(spark, data_dir, "fills")
+    fills = read_table(spark, data_dir, "fills").select(*positions.INPUT_COLUMNS)
     replay_in_time_order(fills, lambda stream: positions.start_closed_trades(stream, store))
     return as_doubles(store.read(positions.CLOSED_TRADES))
 
@@ -73,7 +75,7 @@ def stream_smart_positioning(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow smart traders' opening volume per coin over a sliding hour. Returns every window."""
     store, market = Store.scratch(spark), Market.in_folder(spark, data_dir)
     replay_in_time_order(
-        market.fills,
+        market.fills.select(*signals.INPUT_COLUMNS),
         lambda stream: signals.start_smart_positioning(stream, market.smart_traders, store),
     )
     return as_doubles(signals.smart_positioning(store.snapshot()))
@@ -83,6 +85,7 @@ def stream_whale_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alert when a smart trader's opening order passes one million. Returns every alert."""
     store, market = Store.scratch(spark), Market.in_folder(spark, data_dir)
     replay_in_time_order(
-        market.fills, lambda stream: signals.start_whale_alerts(stream, market.smart_traders, store)
+        market.fills.select(*signals.INPUT_COLUMNS),
+        lambda stream: signals.start_whale_alerts(stream, market.smart_traders, store),
     )
     return as_doubles(store.read(signals.WHALE_ALERTS))

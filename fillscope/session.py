@@ -9,6 +9,10 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Split a skewed join partition even when that costs one more shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Exact decimals make rows costly for their size, so even small shuffles are worth spreading.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # A long-running stream checkpoints in every batch.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Sketches are kept per coin and day or class. Up to this many stay in a hash map, unsorted.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
     # In JSON that repeats a key, the last value counts. By default such text is unreadable.

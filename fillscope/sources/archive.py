@@ -1,22 +1,19 @@
 """The exchange's archive of fills: one LZ4 frame of JSON blocks, one per line, in each file."""
 
-import io
+import logging
 from collections.abc import Iterator
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fillscope.functions.expressions import arrow_schema, named, small_table
+from fillscope.functions.expressions import named, small_table
 from fillscope.plans.lookup import Lookup
-from fillscope.plans.parallel import spread
-from fillscope.plans.scratch import stage
+from fillscope.plans.scratch import Stage
 from fillscope.sources.blocks import block_fills, parse_blocks
+from fillscope.sources.json_lines import split_lines
 from fillscope.sources.listing import FILES_PER_BATCH, in_batches, list_files
-from fillscope.sources.lz4 import open_frame
 
-_LINE_SCHEMA = "object_key string, size_bytes bigint, line string, damage string"
-_TEXT_PER_ARROW_BATCH = 8 * 1024 * 1024
+log = logging.getLogger(__name__)
 
 
 class ArchiveFolder:
@@ -57,67 +54,42 @@ class ArchiveTable:
 class DecodedArchive:
     """Archive files decoded once. One bad line makes its whole file unreadable, but no other.
 
-    Python only decompresses and splits lines, a few megabytes at a time. The JVM parses the JSON.
+    The parsed blocks are kept in the shared scratch folder until :meth:`discard` is called.
     """
 
     def __init__(self, files: DataFrame):
-        layout = arrow_schema(_LINE_SCHEMA)
-        lines = spread(files.select("object_key", "content")).mapInArrow(
-            lambda batches: _line_batches(batches, layout), _LINE_SCHEMA
-        )
-        self._parsed = stage(
-            parse_blocks(lines, "line").selectExpr(
+        self._stage = Stage(
+            parse_blocks(split_lines(files), "line").selectExpr(
                 "object_key",
                 "size_bytes",
-                "line IS NOT NULL AS is_block",
+                "line_number",
                 "block_number",
                 "block_time",
                 "events",
                 "coalesce(array_size(events), 0L) AS fill_count",
-                "IF(line IS NULL, damage, problem) AS problem",
+                "IF(line IS NULL, damage, concat('line ', line_number, ': ', problem)) AS problem",
             )
         )
 
     def report(self) -> DataFrame:
         """One row per file: ``size_bytes``, ``fill_count``, and ``problem`` if it is unreadable."""
-        return self._parsed.groupBy("object_key", "size_bytes").agg(
+        return self._stage.rows.groupBy("object_key", "size_bytes").agg(
             *named(fill_count="IF(count(problem) = 0, sum(fill_count), 0)", problem="min(problem)")
         )
 
     def blocks(self) -> DataFrame:
         """One row per block of the readable files."""
-        unreadable = self._parsed.where("problem IS NOT NULL").select("object_key").distinct()
-        blocks = Lookup(unreadable, "object_key").missing(self._parsed.where("is_block"))
+        problems = self._stage.rows.where("problem IS NOT NULL")
+        unreadable = Lookup(problems.select("object_key").distinct(), "object_key")
+        if unreadable.rows:
+            log.warning("Leaving out %d unreadable archive files", unreadable.rows)
+        blocks = unreadable.missing(self._stage.rows.where("line_number IS NOT NULL"))
         return blocks.select("object_key", "block_number", "block_time", "fill_count", "events")
 
     def fills(self) -> DataFrame:
         """One row per fill of the readable files, unchecked and under the exchange's names."""
         return block_fills(self.blocks(), "object_key")
 
-
-def _line_batches(batches: Iterator[pa.RecordBatch], layout: pa.Schema) -> Iterator[pa.RecordBatch]:
-    rows, held = [], 0
-    for batch in batches:
-        for key, content in zip(batch["object_key"].to_pylist(), batch["content"]):
-            data = content.as_py()
-            for line, damage in _lines(data):
-                rows.append((key, len(data), line, damage))
-                held += len(key) + len(line or "")
-                if held >= _TEXT_PER_ARROW_BATCH:
-                    yield pa.record_batch(list(zip(*rows)), schema=layout)
-                    rows, held = [], 0
-    if rows:
-        yield pa.record_batch(list(zip(*rows)), schema=layout)
-
-
-def _lines(content: bytes) -> Iterator[tuple[str | None, str | None]]:
-    """Each non-blank line, and then a closing row that names the damage if reading failed."""
-    try:
-        with io.TextIOWrapper(open_frame(content), encoding="utf-8", newline="\n") as text:
-            yield from ((line, None) for line in text if not line.isspace())
-    except UnicodeDecodeError:
-        yield None, "not UTF-8 text"
-    except (ValueError, OSError) as error:
-        yield None, str(error)
-    else:
-        yield None, None
+    def discard(self) -> None:
+        """Free the scratch space. Tables obtained from this object cannot be read afterwards."""
+        self._stage.discard()

@@ -5,6 +5,7 @@ from itertools import batched
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from fillscope.functions.expressions import arrow_schema, named
 from fillscope.plans.parallel import spread
@@ -16,39 +17,36 @@ BLOCK_TYPE = """struct<
     txs: array<struct<`user`: string, error: string, actions: array<struct<type: string>>>>
 >"""
 
-_FILE_SCHEMA = f"object_key string, blocks array<{BLOCK_TYPE}>, problem string"
-_FILES_PER_ARROW_BATCH = 16
+_DECODED_SCHEMA = f"object_key string, position int, block {BLOCK_TYPE}, problem string"
+_BLOCKS_PER_ARROW_BATCH = 1_000
 
 
 def decode_explorer_files(files: DataFrame) -> DataFrame:
-    """One row per file with its ``blocks``, or with the ``problem`` that makes it unreadable.
+    """One row per ``block``, with only the declared fields and with its ``position`` from 1.
 
-    A file covers a short, fixed range of heights, and only the declared fields are kept.
+    A file that gives no blocks has one row without any, and a ``problem`` if it is unreadable.
     """
-    layout = arrow_schema(_FILE_SCHEMA)
-    block = layout.field("blocks").type.value_type
+    layout = arrow_schema(_DECODED_SCHEMA)
 
-    def decode(key: pa.Scalar, content: pa.Scalar) -> dict:
-        try:
-            blocks = read_records(open_frame(content.as_py()).read(), block)
-        except (ValueError, OSError) as error:
-            return {"object_key": key.as_py(), "problem": str(error)}
-        return {"object_key": key.as_py(), "blocks": blocks}
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (
+            {"object_key": key, **row}
+            for batch in batches
+            for key, content in zip(batch["object_key"].to_pylist(), batch["content"])
+            for row in _file_rows(content.as_py(), layout.field("block").type)
+        )
+        for some in batched(rows, _BLOCKS_PER_ARROW_BATCH):
+            yield pa.RecordBatch.from_pylist(some, layout)
 
-    def decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for rows in batched(map(decode, *batch.columns), _FILES_PER_ARROW_BATCH):
-                yield pa.RecordBatch.from_pylist(rows, layout)
-
-    return spread(files.select("object_key", "content")).mapInArrow(decode_batches, _FILE_SCHEMA)
+    return spread(files.select("object_key", "content")).mapInArrow(decode, _DECODED_SCHEMA)
 
 
 def explorer_blocks(decoded: DataFrame) -> DataFrame:
     """One row per block with its place in the file and its numbers of transactions and actions."""
     actions = "aggregate(block.txs, 0L, (total, tx) -> total + coalesce(array_size(tx.actions), 0))"
-    return decoded.selectExpr("object_key", "posexplode(blocks) AS (offset, block)").selectExpr(
+    return decoded.where("position IS NOT NULL").selectExpr(
         "object_key",
-        "offset + 1 AS position",
+        "position",
         "block.header.height",
         "block.header.block_time",
         "coalesce(array_size(block.txs), 0L) AS tx_count",
@@ -58,22 +56,28 @@ def explorer_blocks(decoded: DataFrame) -> DataFrame:
 
 def explorer_file_summary(decoded: DataFrame) -> DataFrame:
     """Each file's number of blocks, and the headers of the blocks that it starts and ends with."""
-    return decoded.selectExpr(
-        "object_key",
-        "problem IS NULL AS readable",
-        "CAST(array_size(blocks) AS BIGINT) AS block_count",
-        "get(blocks, 0).header.height AS first_height",
-        "try_element_at(blocks, -1).header.height AS last_height",
-        "get(blocks, 0).header.block_time AS first_block_time",
+    return decoded.groupBy("object_key").agg(
+        *named(
+            readable="count(problem) = 0",
+            block_count="IF(count(problem) = 0, count(position), NULL)",
+            first_height="min_by(block.header.height, position)",
+            last_height="max_by(block.header.height, position)",
+            first_block_time="min_by(block.header.block_time, position)",
+        )
     )
 
 
 def block_action_counts(decoded: DataFrame) -> DataFrame:
     """The number of actions of each type, with 'unknown' for those that name none."""
-    actions = (
-        decoded.selectExpr("explode(blocks.txs) AS txs")
-        .selectExpr("explode(txs.actions) AS actions")
-        .selectExpr("explode(actions.type) AS type")
-    )
+    transactions = decoded.selectExpr("explode(block.txs.actions) AS actions")
+    actions = transactions.selectExpr("explode(actions.type) AS type")
     by_type = actions.groupBy(*named(action_type="coalesce(type, 'unknown')"))
-    return by_type.agg(*named(actions="count(*)"))
+    return by_type.agg(*named(actions="count(*)")).orderBy(F.desc("actions"), "action_type")
+
+
+def _file_rows(content: bytes, block_type: pa.StructType) -> list[dict]:
+    try:
+        blocks = read_records(open_frame(content).read(), block_type)
+    except (ValueError, OSError) as error:
+        return [{"problem": str(error)}]
+    return [{"position": place, "block": block} for place, block in enumerate(blocks, 1)] or [{}]

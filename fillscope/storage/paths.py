@@ -61,3 +61,17 @@ class Location:
 
     def _java(self, class_name: str):
         return getattr(self._jvm, class_name)
+
+
+class OwnFolder(Location):
+    """A folder that did not exist before this run. It is the only kind that can be removed."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path)
+        if self.exists():
+            raise FileExistsError(path)
+        self.path = path
+
+    def remove(self) -> None:
+        """Remove the folder with all that was written to it."""
+        self._files.delete(self._path, True)

@@ -19,6 +19,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from fillscope.functions.expressions import small_table
+from fillscope.plans.parallel import arrange_for_writing
 from fillscope.plans.scratch import checkpoint, scratch_path
 from fillscope.storage.paths import Location
 
@@ -200,8 +201,7 @@ class Store:
 
 
 def _balanced(table: Table, rows: DataFrame) -> DataFrame:
-    """Few, evenly sized files: a busy partition is split over tasks and quiet ones share a task."""
-    return rows.hint("rebalance", *table.partition_by) if table.partition_by else rows
+    return arrange_for_writing(rows, table.partition_by) if table.partition_by else rows
 
 
 def _partition_name(value: object) -> str:

@@ -10,6 +10,8 @@ from fillscope.plans.parallel import run_together
 from fillscope.storage.store import Store, Table, Transaction
 from fillscope.streaming.sink import commit_each_batch
 
+INPUT_COLUMNS = ("user_address", "coin", "time", "tid", "dir", "sz", "closed_pnl")
+
 CLOSED_TRADES = Table("closed_trades")
 OPEN_POSITIONS = Table(
     "open_positions", "user_address string, coin string, size decimal(30, 8), entry_time bigint"
@@ -22,8 +24,7 @@ def start_closed_trades(fills: DataFrame, store: Store, every: str | None = None
     The open positions are a table that is committed with each batch's trades. Keyed state would
     send all fills of a hot wallet through one task; this way each batch is split like a batch job.
     """
-    steps = fills.select("user_address", "coin", "time", "tid", "dir", "sz", "closed_pnl")
-    return commit_each_batch(steps, store, "closed_trades", _apply, every)
+    return commit_each_batch(fills.select(*INPUT_COLUMNS), store, "closed_trades", _apply, every)
 
 
 def _apply(changes: Transaction, fills: DataFrame) -> None:

@@ -19,6 +19,8 @@ from fillscope.storage.catalog import BY_DAY
 from fillscope.storage.store import Snapshot, Store, Table, Transaction
 from fillscope.streaming.sink import commit_each_batch
 
+INPUT_COLUMNS = ("user_address", "coin", "time", "oid", "dir", "px", "sz")
+
 POSITIONING_SHARDS = Table("smart_positioning_shards", partition_by=BY_DAY)
 WHALE_ALERTS = Table("whale_alerts")
 ORDER_NOTIONALS = Table(

@@ -71,7 +71,7 @@ class TestBackfill:
         assert_same_rows(backfill.backfill_totals(second), [(3, unread, 2, 1, 1, 1)])
         assert_same_rows(
             store.read(catalog.UNREADABLE_FILES).drop("failed_at"),
-            [("20250802/3.parquet", "not a JSON object")],
+            [("20250802/3.parquet", "line 2: not a JSON object")],
         )
         landed = store.read(catalog.LANDING)
         assert_same_rows(

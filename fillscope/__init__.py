@@ -10,5 +10,5 @@ from fillscope.storage.store import Store
 
 __all__ = ["Market", "Store", "build_session"]
 
-# The few functions that run inside tasks travel with them, so executors need no copy of the package.
+# The few functions that run inside tasks travel with them, so executors do not need the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -145,8 +145,10 @@ def _snapshots(spark: SparkSession, options: Options) -> None:
 
 @_command("compact", "store", "--now")
 def _compact(spark: SparkSession, options: Options) -> None:
-    """Rewrite the settled days of the fact table, clustered by trader."""
-    days = compact.compact_fills(Store(spark, options.store), _now(spark, options))
+    """Rewrite the fact table's settled days, clustered by trader, and merge the ledger's files."""
+    store = Store(spark, options.store)
+    days = compact.compact_fills(store, _now(spark, options))
+    compact.merge_appends(store)
     print(f"Compacted {len(days)} days")
 
 
@@ -167,7 +169,8 @@ def _report(spark: SparkSession, options: Options) -> None:
 @_command("behaviour", "store")
 def _behaviour(spark: SparkSession, options: Options) -> None:
     """Rebuild positions and store each trader's behavioural classes."""
-    stored = publish.publish_behaviour_profiles(_market(spark, options), Store(spark, options.store))
+    market, store = _market(spark, options), Store(spark, options.store)
+    stored = publish.publish_behaviour_profiles(market, store)
     stored.groupBy("behaviour_type", "strict_type").count().show()
 
 

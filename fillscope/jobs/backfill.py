@@ -34,8 +34,8 @@ def backfill_archive(
     """Land the archive files of the given dates and hours, or all, that are not landed yet.
 
     Returns a report with one row per file. Its ``status`` is 'written', 'skipped' if it was landed
-    before, 'empty' without fills, or 'failed' with a ``reason``. Empty and failed files land nothing
-    and are tried again by the next run. Fill values are not checked here; the loader does that.
+    before, 'empty' without fills, or 'failed' with a ``reason``. Empty and failed files land
+    nothing and are tried again by the next run. Checking the fills' values is left to the loader.
     """
     files = source.listing().select("*", *named(file_id=FILE_ID))
     if dates is not None:
@@ -67,7 +67,7 @@ def backfill_archive(
 
 
 def backfill_totals(report: DataFrame) -> DataFrame:
-    """One row with what a run did: the fills that it landed, the bytes read, and files by outcome."""
+    """One row with what a run did: fills landed, bytes read, and files by outcome."""
     return report.agg(
         *named(
             fills="coalesce(sum(IF(status = 'written', fill_count, 0)), 0)",

@@ -1,14 +1,17 @@
 """Rewriting settled days of the fact table into few files that are clustered by trader."""
 
+from collections.abc import Iterable
 from itertools import batched
 
 from pyspark.sql import functions as F
 
 from fillscope.functions.times import DAY_MS
 from fillscope.plans.ordering import in_slices
-from fillscope.storage.catalog import FILLS
+from fillscope.storage.catalog import FILLS, LANDED_FILES, LEDGER, REJECTED_FILES, UNREADABLE_FILES
 from fillscope.storage.facts import COMPACT_DAYS, noted_days
-from fillscope.storage.store import Store
+from fillscope.storage.store import Store, Table
+
+BOOKKEEPING = (LANDED_FILES, UNREADABLE_FILES, LEDGER, REJECTED_FILES)
 
 
 def compact_fills(
@@ -30,3 +33,11 @@ def compact_fills(
             changes.replace(FILLS, clustered.sortWithinPartitions(*order), days, keep_layout=True)
             changes.notes[COMPACT_DAYS] = sorted(noted_days(changes, COMPACT_DAYS).union(days))
     return due
+
+
+def merge_appends(store: Store, tables: Iterable[Table] = BOOKKEEPING) -> None:
+    """Rewrite unpartitioned tables, which gain a folder with every run or batch, into one each."""
+    with store.transaction() as changes:
+        for table in tables:
+            if len(changes.folders(table)) > 1:
+                changes.replace(table, changes.read(table).hint("rebalance"))

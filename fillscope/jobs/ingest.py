@@ -35,7 +35,7 @@ class ArchiveAnalysis(NamedTuple):
 def ingest_archive(source: ArchiveFolder | ArchiveTable, store: Store) -> IngestResult:
     """Land new archive files, load them, and refresh the days that they touch and the snapshots.
 
-    Each stage finds its own unfinished work in the store, so a run continues where the last stopped.
+    Each stage finds its own unfinished work in the store, so a run continues the one before it.
     """
     backfill_report = backfill_archive(source, store)
     load_report = load_new_files(LandingStore(store.snapshot()), store)

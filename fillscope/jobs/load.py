@@ -18,7 +18,7 @@ from fillscope.storage.catalog import FILLS, LEDGER, REJECTED_FILES
 from fillscope.storage.facts import append_fills
 from fillscope.storage.store import Store, Table, Transaction
 
-# Writers spell an early hour as 8 or as 08. Both name the same file, and the ledger gets the latter.
+# Writers spell an early hour as 8 or as 08. Both are one file, and the ledger gets the latter.
 PADDED_ID = r"regexp_replace(file_id, r'/(\d)(?!\d)', '/0$1')"
 
 _FILL_IDENTITY = ("time", "user_address", "coin", "side", "tid")

@@ -1,4 +1,4 @@
-"""Jobs that keep one result table each: behaviour profiles, daily statistics, alerts, new wallets."""
+"""Jobs with one result table each: behaviour profiles, daily statistics, alerts, new wallets."""
 
 import logging
 from datetime import date

@@ -36,6 +36,8 @@ SNAPSHOTS: dict[Table, Callable[[Market], DataFrame]] = {
     catalog.TRADER_TYPE_STATS: lambda m: summaries.trader_type_stats(m.profiles),
 }
 _FOUNDATIONS = (catalog.TRADER_PROFILES, catalog.SMART_MONEY_USERS)
+# A note in the store: whether all snapshots were built from the rollups as they are now.
+_SNAPSHOTS_CURRENT = "snapshots_current"
 
 
 def refresh_rollups(
@@ -65,7 +67,7 @@ def refresh_stale(store: Store) -> list[int]:
     """Recompute exactly the days that have received fills, however old, and then the snapshots."""
     with store.transaction() as changes:
         days = sorted(noted_days(changes, STALE_DAYS))
-        if days or not changes.has(catalog.TRADER_PROFILES):
+        if days or not changes.notes.get(_SNAPSHOTS_CURRENT):
             _refresh(changes, days, snapshots=True)
     return days
 
@@ -105,6 +107,7 @@ def _refresh(changes: Transaction, days: list[int], snapshots: bool) -> None:
     activity = checkpoint(rollups.condense(rollups.fill_activity(fills)))
     run_together(changes.spark, rollup_writes(changes, activity, days))
     changes.notes[STALE_DAYS] = sorted(noted_days(changes, STALE_DAYS) - set(days))
+    changes.notes[_SNAPSHOTS_CURRENT] = False
     if snapshots:
         _write_snapshots(changes, list(SNAPSHOTS))
 
@@ -122,3 +125,5 @@ def _write_snapshots(
         else:
             independent.append(write)
     run_together(changes.spark, independent)
+    if len(tables) == len(SNAPSHOTS):
+        changes.notes[_SNAPSHOTS_CURRENT] = True

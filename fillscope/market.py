@@ -18,8 +18,8 @@ class Market:
     """Fills, their daily rollups and the trader profiles, each worked out when first asked for.
 
     A table that ``stored`` holds is read from there and any other is derived. By default derived
-    tables are plans, so that one report reads only the columns that it needs. With ``reuse`` each is
-    computed once and checkpointed, which pays when many reports follow.
+    tables are plans, so that one report reads only the columns that it needs. With ``reuse`` each
+    is computed once and checkpointed, which pays when many reports follow.
     """
 
     def __init__(
@@ -93,7 +93,7 @@ class Market:
     @cached_property
     def smart_traders(self) -> Lookup:
         """The smart traders, ready to be joined with fills."""
-        return Lookup(self.smart_users, "user_address")
+        return Lookup(profiles.smart_money_users(self.profiles), "user_address")
 
     @cached_property
     def smart_fills(self) -> DataFrame:

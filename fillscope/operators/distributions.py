@@ -40,7 +40,7 @@ def edge_distribution(profiles: DataFrame, min_volume: int = 10_000) -> DataFram
 def edge_pnl_points(
     profiles: DataFrame, min_volume: int = 10_000, max_edge: float = 0.05, max_pnl: int = 100_000
 ) -> DataFrame:
-    """Each trader's edge, profit and maker share, without the outliers that would flatten a plot."""
+    """Each trader's edge, profit and maker share, without outliers that would flatten a plot."""
     typical = all_of(
         f"total_volume > {min_volume}",
         ratio_is("abs(realized_pnl)", "total_volume", "<", max_edge),

@@ -19,14 +19,13 @@ from fillscope.functions.amounts import amount, money_sum, product, ratio
 from fillscope.functions.expressions import named
 from fillscope.functions.fills import CLOSED_PNL, CLOSES, OPENS
 from fillscope.functions.times import HOUR_MS, day_of
-from fillscope.plans.ordering import in_slices
+from fillscope.plans.ordering import EARLIER_ROWS, in_slices
 from fillscope.plans.scratch import checkpoint
 
 _POSITION = ("user_address", "coin")
 # Within one time, fills go by trade id with null last, then opens before closes.
 _STEP_ORDER = ("time", "lacks_tid", "tid", "is_close", "size", "closed_pnl")
 _SIZE_TYPE = "DECIMAL(30, 8)"
-_EARLIER_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 
 
 class PositionHistory:
@@ -44,7 +43,7 @@ class PositionHistory:
 
     def closed_trades(self) -> DataFrame:
         """One row per close against an open position, with its holding time and its own profit."""
-        earlier_slices = f"PARTITION BY user_address, coin ORDER BY slice {_EARLIER_ROWS}"
+        earlier_slices = f"PARTITION BY user_address, coin ORDER BY slice {EARLIER_ROWS}"
         # Only a slice's first position can continue from an earlier slice, so this has fewer rows
         # than there are shuffle partitions.
         carried = (
@@ -167,6 +166,7 @@ def _scan_slices(steps: DataFrame) -> DataFrame:
     in_order = f"PARTITION BY user_address, coin, slice ORDER BY {', '.join(_STEP_ORDER)}"
     so_far = f"OVER ({in_order} ROWS UNBOUNDED PRECEDING)"
     mark = _mark("IF(is_close, level, level - size)", "place", "IF(is_close, NULL, time)")
+    total = "struct(level AS change, least(low_before, mark) AS low)"
     return (
         in_slices(steps, *_POSITION, *_STEP_ORDER)
         .selectExpr(
@@ -176,7 +176,7 @@ def _scan_slices(steps: DataFrame) -> DataFrame:
             f"lead(time) OVER ({in_order}) IS NULL AS ends_slice",
         )
         .selectExpr("*", f"{mark} AS mark")
-        .selectExpr("*", f"min(mark) OVER ({in_order} {_EARLIER_ROWS}) AS low_before")
+        .selectExpr("*", f"min(mark) OVER ({in_order} {EARLIER_ROWS}) AS low_before")
         .where("is_close OR ends_slice")
         .selectExpr(
             *_POSITION,
@@ -185,14 +185,14 @@ def _scan_slices(steps: DataFrame) -> DataFrame:
             "is_close",
             "closed_pnl",
             "low_before",
-            "IF(ends_slice, struct(level AS change, least(low_before, mark) AS low), NULL) AS total",
+            f"IF(ends_slice, {total}, NULL) AS total",
         )
     )
 
 
 def _slice_totals(scanned: DataFrame) -> DataFrame:
     """Per position and slice: the level at its start, its change, and its lowest mark."""
-    earlier_slices = f"OVER (PARTITION BY user_address, coin ORDER BY slice {_EARLIER_ROWS})"
+    earlier_slices = f"OVER (PARTITION BY user_address, coin ORDER BY slice {EARLIER_ROWS})"
     start_level = f"CAST(coalesce(sum(change) {earlier_slices}, 0) AS {_SIZE_TYPE})"
     return (
         scanned.where("total IS NOT NULL")

@@ -17,6 +17,8 @@ from fillscope.plans.scratch import checkpoint
 
 SortKey = Column | str
 
+EARLIER_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+
 
 def top_k(rows: DataFrame, k: int, *order: SortKey) -> DataFrame:
     """The first ``k`` rows with their ``rank`` from 1.
@@ -91,7 +93,7 @@ def with_running_total(rows: DataFrame, keys: Sequence[str], order: str, value:
             "*", f"sum({value}) OVER (PARTITION BY {group}, slice ORDER BY {order}) AS in_slice"
         )
     )
-    earlier = f"PARTITION BY {group} ORDER BY slice ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    earlier = f"PARTITION BY {group} ORDER BY slice {EARLIER_ROWS}"
     carried = (
         local.groupBy(*keys, "slice")
         .agg(*named(total=f"sum({value})"))

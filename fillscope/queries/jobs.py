@@ -112,7 +112,7 @@ def archive_trader_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def new_smart_money(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write, as JSON lines, which watchlist traders made their first-ever trade since the cutoff."""
+    """Write, as JSON lines, which watchlist traders first traded on or after the cutoff."""
     published = publish.publish_new_smart_money(
         Market.in_folder(spark, data_dir),
         read_table(spark, data_dir, "wallet_history"),
@@ -179,7 +179,7 @@ def _copy_of_facts(spark: SparkSession, data_dir: str) -> Store:
 
 
 def _loaded_since_refresh(spark: SparkSession, data_dir: str) -> Store:
-    """A store whose rollups cover the folder's fills but not the landing files loaded after them."""
+    """A store whose rollups cover the folder's fills but not the files loaded after them."""
     store = _copy_of_facts(spark, data_dir)
     refresh.refresh_rollups(store, snapshots=False)
     load.load_new_files(_landing(spark, data_dir), store)
@@ -194,4 +194,5 @@ def _rollup_days(snapshot: Snapshot) -> DataFrame:
         for table in refresh.ROLLUPS
     )
     days = reduce(DataFrame.union, rollups).groupBy("rollup_name", "day")
-    return days.agg(*named(row_count="count(*)", fill_count="sum(fill_count)", volume="sum(volume)"))
+    totals = named(row_count="count(*)", fill_count="sum(fill_count)", volume="sum(volume)")
+    return days.agg(*totals)

@@ -13,7 +13,7 @@ WITH births AS (
     GROUP BY ALL
 )
 SELECT coin, day, fresh_wallets, fresh::DOUBLE AS fresh_volume,
-    (avg(fresh) OVER whole_coin)::DOUBLE AS avg_fresh_volume
+    sum(fresh) OVER whole_coin / count(*) OVER whole_coin AS avg_fresh_volume
 FROM days
 WINDOW whole_coin AS (PARTITION BY coin)
 QUALIFY fresh * count(*) OVER whole_coin > 2 * sum(fresh) OVER whole_coin

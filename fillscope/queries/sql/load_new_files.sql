@@ -1,6 +1,7 @@
 -- uses: landing_rows, ledger, loaded_rows
 SELECT padded_id AS file_id,
-    CASE WHEN entries > 0 THEN 'skipped' WHEN appended > 0 THEN 'loaded' ELSE 'failed' END AS status,
+    CASE WHEN entries > 0 THEN 'skipped' WHEN appended > 0 THEN 'loaded' ELSE 'failed' END
+        AS status,
     coalesce(appended, 0) AS rows_loaded, coalesce(notional, 0)::DOUBLE AS volume
 FROM (SELECT DISTINCT padded_id FROM landing_rows)
 LEFT JOIN ledger USING (padded_id)

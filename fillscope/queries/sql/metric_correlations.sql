@@ -1,7 +1,8 @@
 -- uses: profiles
 WITH metrics AS (
     SELECT user_address,
-        unnest(['fills', 'volume', 'pnl', 'maker_pct', 'win_rate', 'edge', 'sharpe', 'fees']) AS name,
+        unnest(['fills', 'volume', 'pnl', 'maker_pct', 'win_rate', 'edge', 'sharpe', 'fees'])
+            AS name,
         unnest([
             total_fills::DOUBLE, total_volume, net_pnl, maker_pct, win_rate, mtm_tv, sharpe_ratio,
             fees_paid

@@ -7,5 +7,6 @@ WITH moved AS (
 SELECT user_address, coin, day, held::DOUBLE AS position, (held * price)::DOUBLE AS exposure
 FROM moved
 QUALIFY 1 = row_number() OVER (
-    PARTITION BY user_address, coin, day ORDER BY time DESC, tid DESC NULLS LAST, held DESC, price DESC
+    PARTITION BY user_address, coin, day
+    ORDER BY time DESC, tid DESC NULLS LAST, held DESC, price DESC
 )

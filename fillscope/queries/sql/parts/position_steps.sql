@@ -11,7 +11,8 @@ WITH steps AS (
 ), summed AS (
     SELECT *, sum(change) OVER (PARTITION BY user_address, coin ORDER BY step) AS total FROM steps
 ), sized AS (
-    SELECT *, total - least(0, min(total) OVER (PARTITION BY user_address, coin ORDER BY step)) AS held
+    SELECT *,
+        total - least(0, min(total) OVER (PARTITION BY user_address, coin ORDER BY step)) AS held
     FROM summed
 ), marked AS (
     SELECT *,

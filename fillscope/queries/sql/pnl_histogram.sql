@@ -9,7 +9,9 @@ WITH typical AS (
     FROM typical
     HAVING count(*) > 0
 )
-SELECT bin, low + width * (bin - 1) / 50 AS lower_edge, low + width * bin / 50 AS upper_edge,
+SELECT bin,
+    (50 * low + width * (bin - 1)) / 50 AS lower_edge,
+    (50 * low + width * bin) / 50 AS upper_edge,
     (
         SELECT count(*) FROM typical
         WHERE 50 * (net_pnl - low) >= width * (bin - 1)

@@ -2,7 +2,8 @@
 WITH modes AS (
     SELECT *,
         unnest(['scheduled', 'manual']) AS mode,
-        unnest([day + 86400000 <= newest - 3600000, true]) AND day >= newest - 604800000 AS refreshed
+        unnest([day + 86400000 <= newest - 3600000, true])
+            AND day >= newest - 604800000 AS refreshed
     FROM rollup_changes
 )
 SELECT mode, rollup_name, day,

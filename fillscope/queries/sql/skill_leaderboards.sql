@@ -9,7 +9,8 @@ WITH entries AS (
     SELECT 'profitable_sharpe', round(exact.sharpe_ratio, 6), * FROM shown_profiles
     WHERE trading_days >= 5 AND exact.net_pnl > 0
 )
-SELECT board, (row_number() OVER (PARTITION BY board ORDER BY score DESC, user_address))::INT AS rank,
+SELECT board,
+    (row_number() OVER (PARTITION BY board ORDER BY score DESC, user_address))::INT AS rank,
     user_address, trader_type, trading_days, trades, volume, net_pnl, win_rate, edge_bps, sharpe
 FROM entries
 QUALIFY rank <= 20

@@ -8,7 +8,8 @@ SELECT user_address,
     count(DISTINCT coin) AS unique_coins,
     min(time) AS first_trade,
     max(time) AS last_trade,
-    avg(abs(start_position::DECIMAL(20, 8)) * price)::DOUBLE AS avg_position_notional,
+    sum(abs(start_position::DECIMAL(20, 8)) * price) / count(start_position)
+        AS avg_position_notional,
     total_volume / nullif(avg_position_notional, 0) AS turnover
 FROM typed_fills
 GROUP BY user_address

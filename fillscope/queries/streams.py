@@ -15,7 +15,7 @@ from fillscope.streaming.replay import replay_by_key, replay_in_time_order
 
 
 def stream_ingest_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ingest the landing files as they arrive. Returns each trader's stored days and final class."""
+    """Ingest landing files as they arrive. Returns each trader's stored days and final class."""
     store = Store.scratch(spark)
     landing = read_table(spark, data_dir, "landing_fills")
     # Both spellings of a file arrive together, so that the loader can choose between them.

@@ -1,4 +1,4 @@
-"""A Spark session tuned for these jobs. The library also runs on a session with default settings."""
+"""A Spark session tuned for these jobs. The library also runs with default settings."""
 
 from collections.abc import Mapping
 

@@ -10,7 +10,7 @@ from fillscope.functions.documents import document_field, with_document
 from fillscope.functions.expressions import arrow_schema
 from fillscope.sources.lz4 import open_frame
 
-_LINE_SCHEMA = "object_key string, size_bytes bigint, line_number bigint, line string, damage string"
+_LINE_SCHEMA = "object_key string, size_bytes long, line_number long, line string, damage string"
 _TEXT_PER_ARROW_BATCH = 8 * 1024 * 1024
 _LINES_PER_RUN = 500
 

@@ -29,8 +29,11 @@ def list_files(spark: SparkSession, root: str, pattern: str = "*") -> DataFrame:
 
 
 def in_batches(files: DataFrame, size: int = FILES_PER_BATCH) -> Iterator[tuple[Row, ...]]:
-    """The rows of a listing, at most ``size`` at a time. Spark's readers take paths as a list."""
-    return batched(files.toLocalIterator(), size)
+    """The rows of a listing, at most ``size`` at a time, since Spark's readers take a path list.
+
+    They come in the order of their paths, so that one batch touches few days.
+    """
+    return batched(files.orderBy("path").toLocalIterator(), size)
 
 
 def file_id_of(path: str) -> str:
@@ -54,7 +57,9 @@ def file_manifest(
 ) -> DataFrame:
     """The archive's data files with their data set, date and hour, as far as their keys tell."""
     keys = listing.where("endswith(object_key, '.lz4')").selectExpr(
-        "*", "split(object_key, '/') AS parts", "split_part(object_key, '/', 2) = 'hourly' AS hourly"
+        "*",
+        "split(object_key, '/') AS parts",
+        "split_part(object_key, '/', 2) = 'hourly' AS hourly",
     )
     dated = keys.select(
         "*",

@@ -72,7 +72,7 @@ class _Reader:
         return None
 
     def _next(self) -> tuple[int, int]:
-        """Pass one scalar, or the start of a list or map. Gives its kind and its value or length."""
+        """Pass a scalar or the start of a list or map. Gives its kind and its value or length."""
         byte = self.data[self.position]
         self.position += 1
         if byte < 0x80 or byte >= 0xE0:

@@ -128,13 +128,16 @@ class Transaction(Snapshot):
         self._write(table, rows if keep_layout else _balanced(table, rows), replaced=old)
 
     def upsert(self, table: Table, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Insert rows into a partitioned table in the place of any with the same ``keys``."""
+        """Insert rows in the place of any with the same ``keys``, rewriting only their partitions.
+
+        The table must be partitioned and have a declared schema.
+        """
         changed = checkpoint(rows)
         partitions = [row[0] for row in changed.select(table.partition_by[0]).distinct().collect()]
-        if self.has(table):
-            kept = self.read(table, partitions).join(changed, list(keys), "left_anti")
-            changed = changed.unionByName(kept)
-        self.replace(table, changed, partitions)
+        if partitions:
+            stored = self.read(table, partitions)
+            kept = stored.join(changed, list(keys), "left_anti").select(*stored.columns)
+            self.replace(table, kept.unionByName(changed), partitions)
 
     def _write(self, table: Table, rows: DataFrame, replaced: Iterable) -> list[str]:
         folder = f"{table.name}/write=v{self.version + 1}-{uuid.uuid4().hex[:12]}"

@@ -39,8 +39,8 @@ def start_live_feed(messages: DataFrame, store: Store, every: str | None = None)
 
 def _apply(changes: Transaction, messages: DataFrame) -> None:
     blocks = _unseen_blocks(changes, messages)
-    events = block_fills(blocks.where("problem IS NULL"), "message_id")
-    fills = checkpoint(conform_fills(events, "message_id").select("*", *named(problem=FILL_PROBLEM)))
+    events = conform_fills(block_fills(blocks.where("problem IS NULL"), "message_id"), "message_id")
+    fills = checkpoint(events.select("*", *named(problem=FILL_PROBLEM)))
     accepted = fills.where("problem IS NULL")
 
     bad_messages = blocks.selectExpr("message_id", "problem AS reason", "content")

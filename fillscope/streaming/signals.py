@@ -21,7 +21,12 @@ from fillscope.streaming.sink import commit_each_batch
 
 INPUT_COLUMNS = ("user_address", "coin", "time", "oid", "dir", "px", "sz")
 
-POSITIONING_SHARDS = Table("smart_positioning_shards", partition_by=BY_DAY)
+POSITIONING_SHARDS = Table(
+    "smart_positioning_shards",
+    "day bigint, window_start timestamp, coin string, shard bigint,"
+    " smart_long decimal(38, 16), smart_short decimal(38, 16), traders int",
+    BY_DAY,
+)
 WHALE_ALERTS = Table("whale_alerts")
 ORDER_NOTIONALS = Table(
     "order_notionals",

@@ -25,6 +25,9 @@ def spark() -> SparkSession:
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
         "spark.log.level": "ERROR",
+        "spark.driver.memory": "2g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xmn384m -XX:TieredStopAtLevel=1"
+        " -XX:ReservedCodeCacheSize=400m",
         # No result may depend on the session's zone, so the tests use an awkward one.
         "spark.sql.session.timeZone": "Asia/Kathmandu",
     }

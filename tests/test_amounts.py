@@ -22,7 +22,8 @@ def half_away(value: Fraction, places: int) -> Fraction:
 
 def test_only_plain_decimal_text_is_an_amount(spark):
     good = ["0", "-0.0", "999999999999.99999999", "007.50"]
-    bad = ["", " 1", "1\n", "1.", ".5", "+1", "1e3", "NaN", "1,250.5", "١٢", "1" * 13, "0.123456789"]
+    bad = ["", " 1", "1\n", "1.", ".5", "+1", "1e3", "NaN", "1,250.5", "١٢"]
+    bad += ["1" * 13, "0.123456789"]
     found = evaluate(spark, amounts.is_amount("a"), [(text, "") for text in good + bad], "string")
     assert found == [True] * len(good) + [False] * len(bad)
 
@@ -59,7 +60,8 @@ def test_ratios_are_rounded_once_and_away_from_zero(spark, places, times):
     pairs += [(Decimal(rng.randint(-(10**15), 10**15)).scaleb(-8), n) for n in range(1, 200)]
     found = evaluate(spark, amounts.rounded_ratio("a", "b", places, times), [*pairs, (1, 0)])
     assert found.pop() is None
-    assert list(map(Fraction, found)) == [half_away(Fraction(a) * times / b, places) for a, b in pairs]
+    expected = [half_away(Fraction(a) * times / b, places) for a, b in pairs]
+    assert list(map(Fraction, found)) == expected
 
 
 def test_binary_noise_does_not_decide_a_rounding_tie(spark):

@@ -30,7 +30,8 @@ def test_from_archive_files_to_answers(run, tmp_path):
     # A made-up download that was cut off.
     (archive / "20250801/1.lz4").write_bytes(content[:20])
 
-    assert "Failed: 20250801/1.lz4" in run("backfill", archive, landing, "--dates", "2025-07-30", "2025-08-01")
+    dates = ("--dates", "2025-07-30", "2025-08-01")
+    assert "Failed: 20250801/1.lz4" in run("backfill", archive, landing, *dates)
     assert "loaded" in run("load", landing, store)
     assert "Refreshed 2 days" in run("refresh", store)
     assert "Compacted 1 days" in run("compact", store)
@@ -55,7 +56,8 @@ def test_analyses_of_an_adopted_table(run, data_root, tmp_path):
     assert "trader_profiles" in run("snapshots", store, "--only", "trader_profiles")
     assert "RETAIL" in run("behaviour", store)
     assert "FRESH_WALLET" in run("alerts", store, history, 1)
-    assert str(tmp_path / "new") in run("new-smart-money", store, history, tmp_path / "new", "--all")
+    output = tmp_path / "new"
+    assert str(output) in run("new-smart-money", store, history, output, "--all")
     run("query", "top_coins", data_dir, "--save", tmp_path / "coins")
     assert len(pq.read_table(tmp_path / "coins")) == 20
 

@@ -105,18 +105,28 @@ class TestLoad:
         assert store.read(catalog.FILLS).count() == store.read(catalog.LEDGER).count() == 6
 
     def test_both_spellings_of_an_hour_are_one_file(self, spark, store):
-        both = [landing_row("20250801/8-1.parquet", "short"), *[landing_row("20250801/08-1.parquet")] * 2]
-        report = load.load_new_files(landing(spark, [*both, landing_row("20250801/9.parquet")]), store)
+        both = [
+            landing_row("20250801/8-1.parquet", "short"),
+            *[landing_row("20250801/08-1.parquet")] * 2,
+        ]
+        report = load.load_new_files(
+            landing(spark, [*both, landing_row("20250801/9.parquet")]), store
+        )
         assert_same_rows(
             report.drop("reason"),
-            [("20250801/08-1.parquet", "loaded", 2, 200.0), ("20250801/09.parquet", "loaded", 1, 100.0)],
+            [
+                ("20250801/08-1.parquet", "loaded", 2, 200.0),
+                ("20250801/09.parquet", "loaded", 1, 100.0),
+            ],
         )
         again = landing(spark, [both[0], landing_row("20250801/09.parquet")])
         assert statuses(load.load_new_files(again, store)) == ["skipped"] * 2
         assert_same_rows(store.read(catalog.FILLS).select("user_address"), [("ann",)] * 3)
 
     def test_rows_and_ledger_entries_appear_together(self, spark, store, stop_at_commit):
-        source = landing(spark, [landing_row("20250801/1.parquet", time=at(day)) for day in (0, -30)])
+        source = landing(
+            spark, [landing_row("20250801/1.parquet", time=at(day)) for day in (0, -30)]
+        )
         stop_at_commit(1)
         with pytest.raises(Stopped):
             load.load_new_files(source, store)
@@ -134,7 +144,9 @@ class TestLoad:
         (tmp_path / "landing/20250801/3.parquet").write_bytes(b"PAR1 and then nothing useful")
         source = LandingFolder(spark, str(tmp_path / "landing"))
         report = load.load_new_files(source, store, on_date=date(2025, 8, 1))
-        assert_same_rows(report.select("status", "rows_loaded"), [("loaded", 1), ("loaded", 0), ("failed", 0)])
+        assert_same_rows(
+            report.select("status", "rows_loaded"), [("loaded", 1), ("loaded", 0), ("failed", 0)]
+        )
 
     def test_reconciliation(self, spark):
         files = {"1": [1, None], "02": [1, 2], "3": [1], "4": [1], "05": [1], "5": [2, 2]}
@@ -184,6 +196,13 @@ class TestRefresh:
         version = store.snapshot().version
         assert (refresh.refresh_stale(store), store.snapshot().version) == ([], version)
 
+    def test_snapshots_catch_up_after_a_refresh_that_left_them_out(self, store):
+        for fills in (1, 2):
+            add_fills(store, [fill()])
+            refresh.refresh_scheduled(store, now_ms=at(2))
+            assert refresh.refresh_stale(store) == []
+            assert store.read(catalog.TRADER_PROFILES).first().total_fills == fills
+
     def test_a_stopped_refresh_changes_nothing_and_can_be_repeated(self, store, stop_at_commit):
         rows = awkward_fills(300)
         add_fills(store, rows)
@@ -194,7 +213,9 @@ class TestRefresh:
         refresh.refresh_stale(store)
         stored, direct = Market(stored=store.snapshot()), Market(table(store.spark, "fills", rows))
         for name in ("trader_daily", "coin_daily", "builder_daily", "profiles"):
-            assert_same_rows(*(getattr(market, name).drop("updated_at") for market in (stored, direct)))
+            assert_same_rows(
+                *(getattr(market, name).drop("updated_at") for market in (stored, direct))
+            )
 
     def test_the_daily_smart_snapshot_brings_its_users_along(self, spark, store):
         fills = table(spark, "fills", smart_record("ann"))
@@ -224,7 +245,8 @@ class TestCompaction:
         for day in (at(0), at(1)):
             (folder,) = after.folders(catalog.FILLS, [day])
             (file,) = Path(folder).glob("*.parquet")
-            keys = [(row["user_address"], -row["time"]) for row in pq.ParquetFile(file).read().to_pylist()]
+            stored = pq.ParquetFile(file).read().to_pylist()
+            keys = [(row["user_address"], -row["time"]) for row in stored]
             assert len(keys) > 10 and keys == sorted(keys)
 
     def test_a_day_is_compacted_again_only_after_late_fills(self, store):
@@ -234,6 +256,14 @@ class TestCompaction:
         add_fills(store, [fill(time=at(1))])
         assert compact.compact_fills(store, at(9)) == [at(1)]
 
+    def test_the_ledger_is_merged_into_one_folder(self, spark, store):
+        for hour in (10, 11):
+            load.load_new_files(landing(spark, [landing_row(f"20250801/{hour}.parquet")]), store)
+        before = store.read(catalog.LEDGER)
+        compact.merge_appends(store)
+        assert len(store.snapshot().folders(catalog.LEDGER)) == 1
+        assert_same_rows(store.read(catalog.LEDGER), before)
+
 
 class TestIngest:
     @pytest.mark.parametrize("stage", [2, 3], ids=["before loading", "before refreshing"])
@@ -281,7 +311,10 @@ class TestPublishing:
             for day in range(14)
         ]
         market, output = Market(table(spark, "fills", rows)), str(tmp_path)
-        answers = [{"user_address": "steady", "time": at(0)}, {"user_address": "wild", "error": "a\nb"}]
+        answers = [
+            {"user_address": "steady", "time": at(0)},
+            {"user_address": "wild", "error": "a\nb"},
+        ]
         history = table(spark, "wallet_history", answers)
 
         def lines(folder: str) -> list[dict]:
@@ -292,7 +325,8 @@ class TestPublishing:
         steady, wild = lines(everyone.folder)
         assert (everyone.checked, everyone.new) == (2, 1)
         assert (steady["is_new"], "error" in steady, wild["error"]) == (True, False, "a\nb")
-        assert lines(publish.publish_new_smart_money(market, history, output, best=1).folder) == [steady]
+        only_best = publish.publish_new_smart_money(market, history, output, best=1)
+        assert lines(only_best.folder) == [steady]
         assert Store(spark, output).read(publish.NEW_SMART_MONEY).count() == 1
 
 
@@ -307,7 +341,9 @@ class TestSql:
             assert answer.columns and answer.isEmpty()
 
     def test_ranked_views_come_in_order_and_parameters_are_bound(self, spark, market):
-        profits = sorted(row.net_pnl for row in market.profiles.where("trading_days >= 7").collect())
+        profits = sorted(
+            row.net_pnl for row in market.profiles.where("trading_days >= 7").collect()
+        )
         for view, expected in (("top_traders", profits[::-1]), ("worst_traders", profits)):
             answer = views.run_sql(spark, market, f"SELECT net_pnl FROM {view} LIMIT :n", {"n": 3})
             assert [row.net_pnl for row in answer.collect()] == expected[:3]

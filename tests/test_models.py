@@ -29,7 +29,9 @@ def planted_profiles(spark, per_archetype: int, noise: float = 0.02):
     for name, typical in ARCHETYPES.items():
         for number in range(per_archetype):
             volume, *ratios, pnl = (typical * (1 + noise * rng.standard_normal(5))).tolist()
-            rows.append((f"{name}-{number}", name, 10, Decimal(int(volume)), *ratios, Decimal(int(pnl))))
+            rows.append(
+                (f"{name}-{number}", name, 10, Decimal(int(volume)), *ratios, Decimal(int(pnl)))
+            )
     return small_table(
         spark,
         rows,
@@ -82,7 +84,8 @@ def test_too_few_traders_give_empty_results_with_their_columns(spark):
     space = FeatureSpace(planted_profiles(spark, 4))
     found = space.segment()
     results = (space.elbow(), space.principal_components(), found.members(), found.pnl_spread())
-    assert [(len(result.columns), result.count()) for result in results] == [(3, 0), (5, 0), (5, 0), (9, 0)]
+    assert [len(result.columns) for result in results] == [3, 5, 5, 9]
+    assert all(result.isEmpty() for result in results)
     assert space.features().count() == 16
 
 
@@ -114,7 +117,9 @@ def test_segments_their_profiles_and_their_boxes_agree(spark, large_dir, feature
     points = features[list(SCALED)].to_numpy()
     described = sorted(clusters.cluster_profiles(spark, large_dir).collect())
     boxes = sorted(clusters.cluster_pnl_spread(spark, large_dir).collect())
-    labels = np.array([row.cluster for row in sorted(clusters.trader_segments(spark, large_dir).collect())])
+    labels = np.array(
+        [row.cluster for row in sorted(clusters.trader_segments(spark, large_dir).collect())]
+    )
     centres = [row.centre for row in described]
     assert centres == [row.centre for row in boxes]
     assert (labels == squared_distances(points, centres).argmin(axis=1)).all()
@@ -137,13 +142,17 @@ def test_principal_components_match_a_singular_value_decomposition(spark, large_
     points = features[list(SCALED)].to_numpy()
     _, strengths, axes = np.linalg.svd(points, full_matrices=False)
     axes = np.array([axis * np.sign(axis[np.abs(axis).argmax()]) for axis in axes[:2]])
-    found = np.array([row[1:] for row in sorted(clusters.pca_projection(spark, large_dir).collect())])
+    found = np.array(
+        [row[1:] for row in sorted(clusters.pca_projection(spark, large_dir).collect())]
+    )
     assert np.allclose(found[:, :2], points @ axes.T, atol=1e-9)
     assert np.allclose(found[:, 2:], (strengths**2 / (strengths**2).sum())[:2])
 
 
 def test_correlations_need_eleven_traders_and_varying_metrics(spark):
-    profiles = planted_profiles(spark, 3).selectExpr("*", "-net_pnl AS fees_paid", "0.1D AS sharpe_ratio")
+    profiles = planted_profiles(spark, 3).selectExpr(
+        "*", "-net_pnl AS fees_paid", "0.1D AS sharpe_ratio"
+    )
     cells = {(a, b): value for a, b, value in segments.metric_correlations(profiles).collect()}
     assert (len(cells), cells["pnl", "pnl"], cells["pnl", "fees"]) == (64, 1, pytest.approx(-1))
     assert cells["sharpe", "sharpe"] is cells["pnl", "fills"] is None
@@ -181,7 +190,7 @@ def test_size_percentiles_are_within_their_rank_error(spark, large_dir):
     groups = fills.aggregate("trader_type, coin, list(notional::DOUBLE)").fetchall()
     sizes = {(trader_type, coin): np.array(values) for trader_type, coin, values in groups}
     found = populations.approx_fill_size_percentiles(spark, large_dir).collect()
-    assert {row[:2]: row.fills for row in found} == {key: len(values) for key, values in sizes.items()}
+    assert {row[:2]: row.fills for row in found} == {key: len(sizes[key]) for key in sizes}
     for row in found:
         for fraction, estimate in zip((0.5, 0.9, 0.99), row[3:]):
             slack = 0.001 * row.fills + 1

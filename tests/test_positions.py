@@ -31,7 +31,9 @@ def assert_matches_loop(fills, rows: list[dict]) -> None:
 def test_closes_are_held_since_the_entry_and_stop_when_nothing_is_left(spark):
     steps = [(1, "Open Long", "2"), (2, "Close Long", "1"), (4, "Close Long", "5")]
     steps += [(5, "Close Long", "1"), (6, "Open Short", "0"), (9, "Close Short", "0")]
-    fills = table(spark, "fills", [fill(time=t, dir=direction, sz=sz) for t, direction, sz in steps])
+    fills = table(
+        spark, "fills", [fill(time=t, dir=direction, sz=sz) for t, direction, sz in steps]
+    )
     found = positions.closed_trades(fills).select("exit_time", "holding_period_ms")
     assert_same_rows(found, [(2, 1), (4, 3), (9, 3)])
 

@@ -40,18 +40,26 @@ def test_missing_values_count_for_nothing_and_leave_no_nulls(spark):
 def test_a_flip_can_win_but_is_neither_a_buy_nor_a_sell(spark):
     market = market_of(spark, [fill(dir="Long > Short", closed_pnl="5"), fill(dir="Close Short")])
     assert market.trader_daily.first().winning_fills == 1
-    assert_same_rows(market.coin_daily.select("volume", "buy_volume", "sell_volume"), [(200, 100, 0)])
+    assert_same_rows(
+        market.coin_daily.select("volume", "buy_volume", "sell_volume"), [(200, 100, 0)]
+    )
 
 
 def test_fills_without_a_front_end_merge_with_direct(spark):
     market = market_of(spark, [fill(), fill("bob", builder="direct"), fill(builder="")])
-    assert_same_rows(market.builder_daily.select("builder", "unique_traders"), [("direct", 2), ("", 1)])
+    assert_same_rows(
+        market.builder_daily.select("builder", "unique_traders"), [("direct", 2), ("", 1)]
+    )
 
 
-@pytest.mark.parametrize("roll_up", [rollups.trader_daily, rollups.coin_daily, rollups.builder_daily])
+@pytest.mark.parametrize(
+    "roll_up", [rollups.trader_daily, rollups.coin_daily, rollups.builder_daily]
+)
 def test_condensed_activity_gives_the_same_rollups(spark, roll_up):
     rows = awkward_fills(400)
-    halves = [rollups.fill_activity(table(spark, "fills", part)) for part in (rows[::2], rows[1::2])]
+    halves = [
+        rollups.fill_activity(table(spark, "fills", part)) for part in (rows[::2], rows[1::2])
+    ]
     merged = rollups.condense(rollups.condense(halves[0]).union(rollups.condense(halves[1])))
     assert_same_rows(roll_up(merged), roll_up(halves[0].union(halves[1])))
 

@@ -102,7 +102,12 @@ def test_conviction_needs_both_sides_and_uses_the_rounded_ratio(spark):
     found = smart_money.conviction_signals(positions.where("coin != 'OLD'"))
     assert_same_rows(
         found.select("coin", "signal", "trader_zscore"),
-        [("UP", "BULLISH", 0.0), ("DOWN", "BEARISH", 0.0), ("MIXED", None, 0.0), ("LONG", None, 0.0)],
+        [
+            ("UP", "BULLISH", 0.0),
+            ("DOWN", "BEARISH", 0.0),
+            ("MIXED", None, 0.0),
+            ("LONG", None, 0.0),
+        ],
     )
 
 
@@ -165,7 +170,9 @@ def test_a_wallet_is_new_only_with_a_known_first_trade_from_the_cutoff_on(spark)
 def test_a_fresh_wallet_must_exceed_twice_the_mean_volume(spark):
     def fresh(size: str) -> list:
         rows = [fill("big", sz=size), fill("small"), fill("slow"), fill("slow", time=at(8), sz="0")]
-        return rows_of(wallets.fresh_wallets(market_of(spark, rows).profiles).select("user_address"))
+        return rows_of(
+            wallets.fresh_wallets(market_of(spark, rows).profiles).select("user_address")
+        )
 
     assert fresh("4") == []
     assert fresh("4.00000001") == [("big",)]

@@ -17,6 +17,7 @@ from hypothesis import strategies as st
 from fillscope.queries import archives, jobs
 from fillscope.sources import explorer, exports, listing
 from fillscope.sources.archive import DecodedArchive
+from fillscope.sources.json_lines import read_json_lines
 from fillscope.sources.landing import read_landing
 from fillscope.sources.lz4 import open_frame
 from fillscope.sources.messagepack import read_records
@@ -47,7 +48,9 @@ class TestArchive:
         }
         lines = ['{"events": [', "[]", "null", "7", "{} x", "{} {}", "{},{}", "{'a': 1}"]
         lines += ['{"events": null}', '{"events": {}}', '{"events": [null]}']
-        lines += [block(bad) for bad in (["a"], ["a", {}, 1], [1, {}], ["a", "{}"], ["a", None], "a")]
+        lines += [
+            block(bad) for bad in (["a"], ["a", {}, 1], [1, {}], ["a", "{}"], ["a", None], "a")
+        ]
         files = [{"object_key": name, "content": content} for name, content in frames.items()]
         files += [archive_file(line, GOOD_LINE, line, GOOD_LINE) for line in lines]
         files += [archive_file("good", GOOD_LINE)]
@@ -60,14 +63,16 @@ class TestArchive:
 
     def test_harmless_oddities_are_read(self, spark):
         own_keys = ["ann", {"user": "x", "block_time": "y", "px": "n/a", "route": {"px": "1"}}]
-        separators = block(event(coin="A")).replace('"A"', '"A \x85"')
-        lines = ["", " \t\r", "{}", block(), block(own_keys, own_keys) + "\r", separators]
+        own_keys[1].update(time="noon", liquidation="none", oid=[])
+        separators = block(event(coin="A")).replace('"A"', '"A\u2028\x85"')
+        lines = ["", " \t\r", "{}", block(block_number="x")]
+        lines += [block(own_keys, own_keys) + "\r", separators]
         files = [archive_file("odd", *lines), archive_file("blank", "")]
         archive = DecodedArchive(table(spark, "archive_files", files))
         assert_same_rows(archive.report().select("fill_count", "problem"), [(3, None), (0, None)])
         assert_same_rows(
             archive.fills().select("user", "block_time", "px", "coin"),
-            [("ann", "T", "n/a", None)] * 2 + [("ann", "T", "100", "A \x85")],
+            [("ann", "T", "n/a", None)] * 2 + [("ann", "T", "100", "A\u2028\x85")],
         )
 
     def test_a_file_larger_than_one_batch_is_read_to_its_end(self, spark):
@@ -76,6 +81,15 @@ class TestArchive:
         found = DecodedArchive(table(spark, "archive_files", files)).fills()
         assert_same_rows(found.groupBy("object_key").count(), [("fills/hourly/whole", 200)])
 
+    def test_other_data_sets_are_read_with_their_own_schema(self, spark):
+        files = [archive_file("events", '{"rate": 1.5, "other": 1}', "", "{")]
+        files.append({"object_key": "empty", "content": b""})
+        found = read_json_lines(table(spark, "archive_files", files), "rate double")
+        assert_same_rows(
+            found.select("line_number", "record.rate", "problem"),
+            [(1, 1.5, None), (3, None, "not a JSON object"), (None, None, "not an LZ4 frame")],
+        )
+
     def test_a_frame_may_carry_its_size_and_checksums(self):
         xxhash = pytest.importorskip("xxhash")
         data = b"stored without compression"
@@ -114,7 +128,8 @@ class TestMessagePack:
             *[("7f", 127), ("e0", -32), ("ccff", 255), ("cd0100", 256), ("ceffffffff", 2**32 - 1)],
             *[("d080", -128), ("d1ff00", -256), ("d2ffffffff", -1), ("cf" + "ff" * 8, None)],
             *[(other, None) for other in ("c0", "c3", "ca00000000", "a161", "d90161", "da000161")],
-            *[(other, None) for other in ("c40100", "c5000100", "c7010500", "d40500", "d6" + "05" * 5)],
+            *[(other, None) for other in ("c40100", "c5000100", "c7010500")],
+            *[(other, None) for other in ("d40500", "d6" + "05" * 5)],
             *[(other, None) for other in ("920102", "810102", "dc000101", "de00010102")],
         ],
     )
@@ -129,7 +144,8 @@ class TestMessagePack:
     def test_anything_but_one_whole_list_of_maps_is_refused(self):
         whole = packed([{"id": 1, "tags": ["text"], "other": 2.5}])
         broken = [whole[:size] for size in range(len(whole))]
-        for data in [*broken, whole + b"\x00", packed({}), packed([{}, 1]), packed([{"id": b"\xc1"}])]:
+        broken += [whole + b"\x00", packed({}), packed([{}, 1]), packed([{"id": b"\xc1"}])]
+        for data in broken:
             with pytest.raises(ValueError):
                 read_records(data, RECORD)
 
@@ -167,7 +183,9 @@ class TestExplorer:
             for place, found in enumerate(decoded or (), start=1):
                 txs, header = found.get("txs") or [], found["header"]
                 kinds = [action.get("type") for tx in txs for action in tx.get("actions") or ()]
-                blocks.append((key, place, header["height"], header["block_time"], len(txs), len(kinds)))
+                blocks.append(
+                    (key, place, header["height"], header["block_time"], len(txs), len(kinds))
+                )
                 types.update("unknown" if kind is None else kind for kind in kinds)
         summary = archives.explorer_file_summary(spark, data_dir)
         assert_same_rows(summary.select("object_key", "readable", "block_count"), sizes)
@@ -189,7 +207,9 @@ class TestListing:
             "alone.lz4": (None, None),
         }
         names = [*keys, "fills/hourly/20250801/1.lz4.tmp", "fills/hourly/20250801/1.LZ4"]
-        objects = table(spark, "archive_listing", [{"object_key": key, "size_bytes": 1} for key in names])
+        objects = table(
+            spark, "archive_listing", [{"object_key": key, "size_bytes": 1} for key in names]
+        )
         found = listing.file_manifest(objects).select("object_key", "file_date", "file_hour")
         assert_same_rows(found, [(key, *parts) for key, parts in keys.items()])
         assert listing.file_manifest(objects, "fills", date(2025, 8, 1)).count() == 2
@@ -220,7 +240,9 @@ class TestLanding:
             (tmp_path / name).parent.mkdir(exist_ok=True)
             rows = pa.Table.from_pylist([{**landing_row(name), **changes}]).drop_columns("file_id")
             pq.write_table(rows, tmp_path / name)
-        pq.write_table(rows.drop_columns(["liquidation", "twapId"]), tmp_path / "20250802/4.parquet")
+        pq.write_table(
+            rows.drop_columns(["liquidation", "twapId"]), tmp_path / "20250802/4.parquet"
+        )
         return tmp_path
 
     def test_drifted_schemas_are_conformed(self, spark, tree):
@@ -229,7 +251,12 @@ class TestLanding:
         assert_same_rows(
             found.select("file_id", "user_address", "twap_id", "liquidation"),
             [
-                ("20250801/1.parquet", "ann", None, '{"liquidatedUser":null,"markPx":null,"method":"m"}'),
+                (
+                    "20250801/1.parquet",
+                    "ann",
+                    None,
+                    '{"liquidatedUser":null,"markPx":null,"method":"m"}',
+                ),
                 ("20250801/2.parquet", "ann", 5, '{"method": "text"}'),
                 ("20250802/3.parquet", "ann", None, None),
                 ("20250802/4.parquet", "ann", None, None),
@@ -261,10 +288,23 @@ class TestExport:
                 return re.sub(r"\\(.)", lambda escape: plain[escape[1]], text)
             return int(text) if kind == "bigint" else {"t": True, "f": False}[text]
 
-        return tuple(value(*pair) for pair in zip(line.split("\t"), FILL_COLUMNS.values(), strict=True))
+        return tuple(
+            value(*pair) for pair in zip(line.split("\t"), FILL_COLUMNS.values(), strict=True)
+        )
 
     def test_any_text_survives_and_every_file_has_the_header(self, spark, tmp_path):
-        texts = ["", " ", " padded ", "\\N", "a\tb\nc\r\\", '"{""a"":1}"', '"', "\0x", "#", "é "]
+        texts = [
+            "",
+            " ",
+            " padded ",
+            "\\N",
+            "a\tb\nc\r\\",
+            '"{""a"":1}"',
+            '"',
+            "\0x",
+            "#",
+            "é\u2028",
+        ]
         rows = [fill(cloid=text, liquidation=text, crossed=len(text) > 1, oid=-5) for text in texts]
         rows += [fill(), fill()]
         folder = tmp_path / "export"

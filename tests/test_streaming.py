@@ -9,6 +9,7 @@ from pyspark.errors import StreamingQueryException
 from fillscope import Market
 from fillscope.functions.expressions import as_doubles
 from fillscope.jobs.refresh import ROLLUPS
+from fillscope.queries.streams import stream_ingest_files
 from fillscope.sources.schemas import TABLE_SCHEMAS
 from fillscope.storage import catalog
 from fillscope.storage.paths import Location
@@ -24,6 +25,7 @@ from tests.builders import (
     landing_row,
     smart_record,
     table,
+    write_folder,
 )
 from tests.by_hand import replay_positions
 from tests.compare import assert_matches_sql, assert_same_rows, open_duckdb
@@ -48,9 +50,10 @@ def deliver(spark, tmp_path, monkeypatch):
         pq.write_table(arrow_table(name, rows), inbox / f"{next(numbers)}.parquet")
         stream = spark.readStream.schema(TABLE_SCHEMAS[name]).parquet(str(inbox))
         if stop:
-            with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="Stopped"):
+            with monkeypatch.context() as patch:
                 patch.setattr(Location, "publish_text", publish_and_stop)
-                start(stream).awaitTermination()
+                with pytest.raises(StreamingQueryException, match="Stopped"):
+                    start(stream).awaitTermination()
         start(stream).awaitTermination()
 
     return run
@@ -65,14 +68,30 @@ def test_file_ingest_refreshes_what_a_stopped_batch_loaded(store, deliver):
     def start(stream):
         return ingest.start_file_ingest(stream, store)
 
-    deliver(start, [landing_row("20250801/1.parquet"), landing_row("20250801/2.parquet", sz="")], "landing_fills")
+    deliver(
+        start,
+        [landing_row("20250801/1.parquet"), landing_row("20250801/2.parquet", sz="")],
+        "landing_fills",
+    )
     later = [landing_row("20250801/01.parquet"), landing_row("20250801/3.parquet", time=at(-40))]
     deliver(start, later, "landing_fills", stop=True)
-    assert_same_rows(store.read(catalog.COIN_DAILY).select("day", "fill_count"), [(at(-40), 1), (at(0), 1)])
+    assert_same_rows(
+        store.read(catalog.COIN_DAILY).select("day", "fill_count"), [(at(-40), 1), (at(0), 1)]
+    )
     assert store.read(catalog.TRADER_PROFILES).first().total_fills == 2
     assert store.read(catalog.REJECTED_FILES).first().file_id == "20250801/02.parquet"
 
 
+def test_a_replay_loads_the_padded_spelling_of_each_file(spark, tmp_path):
+    rows = [
+        landing_row(f"20250801/{hour}-{serial}.parquet", user)
+        for hour, user in (("8", "short"), ("08", "padded"))
+        for serial in range(8)
+    ]
+    found = stream_ingest_files(spark, write_folder(tmp_path, landing_fills=rows))
+    assert_same_rows(found.select("user_address", "fill_count"), [("padded", 8)])
+
+
 def test_the_live_feed_counts_a_payload_once_and_quarantines_the_rest(store, deliver, as_if_large):
     numbers = count()
 
@@ -86,7 +105,9 @@ def test_the_live_feed_counts_a_payload_once_and_quarantines_the_rest(store, del
     send(first, "ping", "{}", block(event(time=at(0, ms=9)), event("bob")))
 
     assert_same_rows(
-        store.read(live.COIN_HOURLY).selectExpr("unix_millis(hour)", "fill_count", "unique_traders"),
+        store.read(live.COIN_HOURLY).selectExpr(
+            "unix_millis(hour)", "fill_count", "unique_traders"
+        ),
         [(at(0), 4, 2), (at(0, 5), 1, 1), (at(50), 1, 1)],
     )
     assert store.read(catalog.FILLS).count() == 6
@@ -103,7 +124,12 @@ def test_rollups_take_recent_fills_at_once_and_older_ones_when_folded(spark, sto
     batches = [
         [fill(time=at(2))],
         [fill(time=at(10, 12)), fill(time=at(3, 12), coin="BBB")],
-        [fill(time=at(10), coin="BBB"), fill(time=at(10)), fill(time=at(3, 12)), fill("bob", time=at(2))],
+        [
+            fill(time=at(10), coin="BBB"),
+            fill(time=at(10)),
+            fill(time=at(3, 12)),
+            fill("bob", time=at(2)),
+        ],
     ]
     for number, rows in enumerate(batches):
         deliver(start, rows, stop=number == 2)
@@ -122,7 +148,9 @@ def test_positions_survive_a_restart_and_no_trade_is_repeated(store, deliver, as
     rows = awkward_fills(900)
     for number, (first, end) in enumerate([(0, 2), (2, 9), (9, 30)]):
         batch = [row for row in rows if at(first) <= row["time"] < at(end)]
-        deliver(lambda stream: positions.start_closed_trades(stream, store), batch, stop=number == 1)
+        deliver(
+            lambda stream: positions.start_closed_trades(stream, store), batch, stop=number == 1
+        )
     trades, still_open = replay_positions(rows)
     assert_same_rows(store.read(positions.CLOSED_TRADES), trades)
     assert_same_rows(store.read(positions.OPEN_POSITIONS), still_open)
@@ -147,21 +175,29 @@ def test_sharded_windows_count_traders_exactly(spark, store, monkeypatch, as_if_
     rows = awkward_fills(1_500)
     market = Market(table(spark, "fills", rows))
     replay_in_time_order(
-        market.fills, lambda stream: signals.start_smart_positioning(stream, market.smart_traders, store), 2
+        market.fills,
+        lambda stream: signals.start_smart_positioning(stream, market.smart_traders, store),
+        batches=2,
     )
     assert store.read(signals.POSITIONING_SHARDS).select("shard").distinct().count() > 1
     found = as_doubles(signals.smart_positioning(store.snapshot()))
-    assert_matches_sql(found, "stream_smart_positioning", open_duckdb(fills=arrow_table("fills", rows)))
+    assert_matches_sql(
+        found, "stream_smart_positioning", open_duckdb(fills=arrow_table("fills", rows))
+    )
 
 
 def test_a_whale_alert_comes_once_at_the_fill_that_crosses(store, deliver, smart_ann, as_if_large):
     def send(*steps: tuple[int, str], stop: bool = False) -> None:
         rows = [fill(time=at(day), oid=1, dir="Open Long", sz=size) for day, size in steps]
-        deliver(lambda stream: signals.start_whale_alerts(stream, smart_ann, store), rows, stop=stop)
+        deliver(
+            lambda stream: signals.start_whale_alerts(stream, smart_ann, store), rows, stop=stop
+        )
 
     send((0, "6000"), (1, "4000"))
     send()
     assert store.read(signals.WHALE_ALERTS).isEmpty()
     send((2, "0"), (3, "1"), (3, "1"), (4, "9000"), stop=True)
     send((5, "20000"))
-    assert_same_rows(store.read(signals.WHALE_ALERTS), [("ann", "AAA", 1, "LONG", at(3), 1_000_200.0)])
+    assert_same_rows(
+        store.read(signals.WHALE_ALERTS), [("ann", "AAA", 1, "LONG", at(3), 1_000_200.0)]
+    )

@@ -30,16 +30,22 @@ def test_backfill_archive(spark, data_dir, archive):
         hour = int(file["object_key"].rpartition("/")[2].partition("-")[0])
         if not fills:
             return "failed" if fills is None else "empty", len(file["content"]), 0
-        return ("skipped", 0, len(fills)) if hour < 12 else ("written", len(file["content"]), len(fills))
+        if hour < 12:
+            return "skipped", 0, len(fills)
+        return "written", len(file["content"]), len(fills)
 
     expected = [(file["object_key"], *outcome(file, fills)) for file, fills in archive]
     assert_same_rows(jobs.backfill_archive(spark, data_dir), expected)
 
 
 def test_archive_to_profiles(spark, data_dir, archive):
-    loaded = [row for _, fills in archive if fills and all(map(by_hand.is_valid, fills)) for row in fills]
+    loaded = [
+        row for _, fills in archive if fills and all(map(by_hand.is_valid, fills)) for row in fills
+    ]
     found = jobs.archive_to_profiles(spark, data_dir)
-    assert_same_rows(found, stated("undated_trader_profiles", loaded).select(*found.columns).fetchall())
+    assert_same_rows(
+        found, stated("undated_trader_profiles", loaded).select(*found.columns).fetchall()
+    )
 
 
 def test_archive_trader_analysis(spark, data_dir, archive):
@@ -55,7 +61,9 @@ def test_archive_trader_analysis(spark, data_dir, archive):
 
 def test_merge_alerts(spark, data_dir):
     fills = by_hand.stored_rows(data_dir, "fills")
-    ledger = {by_hand.padded(row["file_id"]) for row in by_hand.stored_rows(data_dir, "load_progress")}
+    ledger = {
+        by_hand.padded(row["file_id"]) for row in by_hand.stored_rows(data_dir, "load_progress")
+    }
     files = by_hand.accepted_files(by_hand.stored_rows(data_dir, "landing_fills"))
     loaded = [row for name, rows in files.items() if name not in ledger for row in rows]
     expected = {}
@@ -78,7 +86,9 @@ def test_the_analysis_report_holds_every_report_as_stated(spark, data_dir, tmp_p
 def test_stream_ingest_files(spark, data_dir):
     files = by_hand.accepted_files(by_hand.stored_rows(data_dir, "landing_fills"))
     loaded = [row for rows in files.values() for row in rows]
-    classes = dict(stated("classify_traders", loaded).select("user_address", "trader_type").fetchall())
+    classes = dict(
+        stated("classify_traders", loaded).select("user_address", "trader_type").fetchall()
+    )
     found = streams.stream_ingest_files(spark, data_dir)
     days = stated("trader_daily", loaded).select(*found.columns[:-1]).fetchall()
     assert_same_rows(found, [(*day, classes[day[1]]) for day in days])

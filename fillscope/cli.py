@@ -11,19 +11,29 @@ from fillscope.jobs import backfill, compact, ingest, load, publish, refresh, re
 from fillscope.market import Market
 from fillscope.operators.wallets import DEFAULT_CUTOFF
 from fillscope.queries.index import QUERIES
-from fillscope.session import build_session
+from fillscope.session import build_session, size_shuffles
+from fillscope.sources import explorer, listing
 from fillscope.sources.archive import ArchiveFolder
+from fillscope.sources.conform import conform_fills
 from fillscope.sources.exports import write_fills_tsv
-from fillscope.sources.landing import LandingFolder, LandingStore
+from fillscope.sources.landing import LandingFolder, LandingStore, read_landing
 from fillscope.sources.schemas import TABLE_SCHEMAS
 from fillscope.sources.tables import read_table
 from fillscope.storage import catalog
 from fillscope.storage.store import Store
+from fillscope.streaming import live, positions, rollups, signals
 from fillscope.streaming.ingest import start_file_ingest, watch_landing
 
 Options = argparse.Namespace
 
+_STREAMS = ("live", "rollups", "closed-trades", "positioning", "whales")
+_EXPLORER_VIEWS = {
+    "files": explorer.explorer_file_summary,
+    "blocks": explorer.explorer_blocks,
+    "actions": explorer.block_action_counts,
+}
 _ARGUMENTS = {
+    "folder": {"help": "folder to read, with everything below it"},
     "archive": {"help": "folder of YYYYMMDD/H.lz4 files"},
     "landing": {"help": "store or plain folder of landing files"},
     "store": {"help": "store with the fact table, rollups and snapshots"},
@@ -33,6 +43,9 @@ _ARGUMENTS = {
     "text": {"help": f"Spark SQL over {', '.join(views.VIEWS)}"},
     "name": {"choices": QUERIES, "metavar": "name", "help": "see the command 'queries'"},
     "run": {"type": int, "help": "number of this run; repeating one changes nothing"},
+    "job": {"choices": _STREAMS, "help": "'live' reads messages and the others read fills"},
+    "--profiles": {"help": "store whose smart traders 'positioning' and 'whales' follow"},
+    "--view": {"choices": _EXPLORER_VIEWS, "default": "files"},
     "--dates": {"nargs": 2, "type": date.fromisoformat, "metavar": ("FIRST", "LAST")},
     "--hours": {"nargs": "+", "type": int},
     "--date": {"type": date.fromisoformat, "help": "only the files of this date"},
@@ -67,11 +80,15 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
         return
     logging.basicConfig(format="%(message)s")
     logging.getLogger("fillscope").setLevel(logging.INFO)
-    action, _ = _COMMANDS[options.command]
-    action(spark or build_session(), options)
+    action, (main_input, *_) = _COMMANDS[options.command]
+    spark = spark or build_session()
+    size_shuffles(spark, getattr(options, main_input))
+    action(spark, options)
 
 
 def _command(name: str, *argument_names: str) -> Callable:
+    """Register a command. Its first argument is the path of its main input."""
+
     def register(action: Callable) -> Callable:
         _COMMANDS[name] = (action, argument_names)
         return action
@@ -113,6 +130,59 @@ def _watch(spark: SparkSession, options: Options) -> None:
     start_file_ingest(arriving, Store(spark, options.store), options.every).awaitTermination()
 
 
+@_command("stream", "folder", "job", "store", "--profiles", "--every")
+def _stream(spark: SparkSession, options: Options) -> None:
+    """Run a streaming job over the Parquet files that arrive in a folder."""
+    schema = TABLE_SCHEMAS["live_blocks" if options.job == "live" else "fills"]
+    rows = spark.readStream.schema(schema).parquet(options.folder, recursiveFileLookup=True)
+    store, every = Store(spark, options.store), options.every
+    match options.job:
+        case "live":
+            live.start_live_feed(rows, store, every).awaitTermination()
+        case "rollups":
+            rollups.start_daily_rollups(rows, store, every).awaitTermination()
+            rollups.fold_in_late_fills(store)
+        case "closed-trades":
+            positions.start_closed_trades(rows, store, every).awaitTermination()
+        case _ if options.profiles is None:
+            raise SystemExit(f"The job '{options.job}' needs --profiles")
+        case "positioning":
+            smart = _market(spark, options.profiles).smart_traders
+            signals.start_smart_positioning(rows, smart, store, every).awaitTermination()
+        case "whales":
+            smart = _market(spark, options.profiles).smart_traders
+            signals.start_whale_alerts(rows, smart, store, every).awaitTermination()
+
+
+@_command("reconcile", "store", "landing", *_SHOWN)
+def _reconcile(spark: SparkSession, options: Options) -> None:
+    """List the files whose rows do not agree between landing, the ledger and the fact table."""
+    stored, landed = (Store(spark, root).snapshot() for root in (options.store, options.landing))
+    if landed.has(catalog.LANDING):
+        rows = conform_fills(landed.read(catalog.LANDING), "file_id")
+    else:
+        rows = read_landing(spark, options.landing)
+    files = load.reconcile_load(rows, stored.read(catalog.LEDGER), stored.read(catalog.FILLS))
+    _deliver(files.where("status != 'ok'"), options)
+
+
+@_command("coverage", "folder", *_SHOWN)
+def _coverage(spark: SparkSession, options: Options) -> None:
+    """Show which dates and hours each data set below the archive's root covers."""
+    manifest = listing.file_manifest(listing.list_files(spark, options.folder))
+    _deliver(listing.archive_coverage(manifest), options)
+
+
+@_command("explore", "folder", "--view", *_SHOWN)
+def _explore(spark: SparkSession, options: Options) -> None:
+    """Decode a folder of raw chain blocks, and show its files, its blocks or its actions."""
+    files = spark.read.load(
+        options.folder, "binaryFile", recursiveFileLookup=True, pathGlobFilter="*.lz4"
+    )
+    decoded = explorer.decode_explorer_files(files.withColumnRenamed("path", "object_key"))
+    _deliver(_EXPLORER_VIEWS[options.view](decoded), options)
+
+
 @_command("adopt", "data_dir", "store")
 def _adopt(spark: SparkSession, options: Options) -> None:
     """Start a store from the fills and load_progress tables of a data folder."""
@@ -154,22 +224,22 @@ def _compact(spark: SparkSession, options: Options) -> None:
 
 @_command("unused", "store")
 def _unused(spark: SparkSession, options: Options) -> None:
-    """List the folders that the store no longer reads. Nothing is removed."""
-    for folder in Store(spark, options.store).snapshot().unused_folders():
-        print(folder)
+    """List the paths that the store no longer reads. Nothing is removed."""
+    for path in Store(spark, options.store).snapshot().unused_paths():
+        print(path)
 
 
 @_command("report", "store", "output")
 def _report(spark: SparkSession, options: Options) -> None:
     """Write every report of the trader analysis."""
-    written = report.write_analysis_report(_market(spark, options), options.output)
+    written = report.write_analysis_report(_market(spark, options.store), options.output)
     written.show(100, truncate=False)
 
 
 @_command("behaviour", "store")
 def _behaviour(spark: SparkSession, options: Options) -> None:
     """Rebuild positions and store each trader's behavioural classes."""
-    market, store = _market(spark, options), Store(spark, options.store)
+    market, store = _market(spark, options.store), Store(spark, options.store)
     stored = publish.publish_behaviour_profiles(market, store)
     stored.groupBy("behaviour_type", "strict_type").count().show()
 
@@ -177,7 +247,7 @@ def _behaviour(spark: SparkSession, options: Options) -> None:
 @_command("alerts", "store", "history", "run")
 def _alerts(spark: SparkSession, options: Options) -> None:
     """Bring the table of confluence, fresh-wallet and whale alerts up to date."""
-    market, history = _market(spark, options), _history(spark, options)
+    market, history = _market(spark, options.store), _history(spark, options)
     stored = publish.merge_alerts(market, history, Store(spark, options.store), options.run)
     stored.where(f"first_run = {options.run}").groupBy("alert_type").count().show()
 
@@ -185,7 +255,7 @@ def _alerts(spark: SparkSession, options: Options) -> None:
 @_command("new-smart-money", "store", "history", "output", "--cutoff", "--best", "--all")
 def _new_smart_money(spark: SparkSession, options: Options) -> None:
     """Write as JSON lines which watchlist traders first traded on or after the cutoff."""
-    market, history = _market(spark, options), _history(spark, options)
+    market, history = _market(spark, options.store), _history(spark, options)
     best = None if options.all else options.best
     found = publish.publish_new_smart_money(market, history, options.output, options.cutoff, best)
     print(found.folder)
@@ -194,13 +264,13 @@ def _new_smart_money(spark: SparkSession, options: Options) -> None:
 @_command("export", "store", "output")
 def _export(spark: SparkSession, options: Options) -> None:
     """Write the fact table as tab-separated text for a database's bulk loader."""
-    write_fills_tsv(_market(spark, options).fills, options.output)
+    write_fills_tsv(_market(spark, options.store).fills, options.output)
 
 
 @_command("sql", "store", "text", *_SHOWN)
 def _sql(spark: SparkSession, options: Options) -> None:
     """Answer SQL over the store's tables and views."""
-    _deliver(views.run_sql(spark, _market(spark, options), options.text), options)
+    _deliver(views.run_sql(spark, _market(spark, options.store), options.text), options)
 
 
 @_command("query", "name", "data_dir", *_SHOWN)
@@ -209,15 +279,15 @@ def _query(spark: SparkSession, options: Options) -> None:
     _deliver(QUERIES[options.name](spark, options.data_dir), options)
 
 
-def _market(spark: SparkSession, options: Options) -> Market:
-    snapshot = Store(spark, options.store).snapshot()
+def _market(spark: SparkSession, root: str) -> Market:
+    snapshot = Store(spark, root).snapshot()
     if not snapshot.version:
-        raise SystemExit(f"There is no store at {options.store}")
+        raise SystemExit(f"There is no store at {root}")
     return Market(stored=snapshot, reuse=True)
 
 
 def _now(spark: SparkSession, options: Options) -> int:
-    return _market(spark, options).newest_time if options.now is None else options.now
+    return _market(spark, options.store).newest_time if options.now is None else options.now
 
 
 def _landing(spark: SparkSession, options: Options) -> LandingStore | LandingFolder:

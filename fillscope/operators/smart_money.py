@@ -12,6 +12,7 @@ from fillscope.functions.expressions import double_literal, first_match, named
 from fillscope.functions.fills import OPENS_LONG, OPENS_SHORT, volume_where
 from fillscope.functions.statistics import z_score
 from fillscope.functions.times import HOUR_MS, hour_of
+from fillscope.plans.lookup import Lookup
 from fillscope.plans.ordering import top_k
 from fillscope.plans.scratch import checkpoint
 
@@ -58,9 +59,9 @@ def hourly_positions(smart_fills: DataFrame) -> DataFrame:
     )
 
 
-def smart_last_hour(smart_fills: DataFrame, now_ms: int) -> DataFrame:
+def smart_last_hour(fills: DataFrame, smart_traders: Lookup, now_ms: int) -> DataFrame:
     """How smart traders have positioned themselves in each coin since an hour before ``now_ms``."""
-    recent = smart_fills.where(f"time >= {now_ms - HOUR_MS}")
+    recent = smart_traders.matching(fills.where(f"time >= {now_ms - HOUR_MS}"))
     return recent.groupBy("coin").agg(
         *named(
             smart_long=volume_where(OPENS_LONG),

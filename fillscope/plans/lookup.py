@@ -1,36 +1,36 @@
 """Joins of a large, skewed table with a table that has one row per key."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fillscope.plans.scratch import checkpoint
 
 BROADCAST_LIMIT_SETTING = "spark.fillscope.lookup.maxBroadcastBytes"
-SALTS_SETTING = "spark.fillscope.lookup.salts"
 DEFAULT_BROADCAST_LIMIT = 128 * 1024 * 1024
-DEFAULT_SALTS = 32
-
 # What a row costs in a broadcast hash table, on top of its values.
 ROW_OVERHEAD_BYTES = 64
 
+HOT_KEYS = 1_000
+SALTS_PER_HOT_KEY = 1_000
+SALTS_PER_STREAMED_KEY = 16
+
 
 class Lookup:
     """A table with one row per ``key``, computed once and measured before it is joined.
 
     Tables of wallets and of files grow with the data, so they are broadcast only while their
     measured size is within the limit. Beyond it the join shuffles on the key and a salt, which
-    spreads the rows of a hot key over many tasks; adaptive execution splits what is still large.
+    spreads the rows of each hot key over many tasks. The result is the same either way.
     """
 
     def __init__(self, table: DataFrame, key: str):
         self.key = key
         self.table = checkpoint(table)
-        self.rows, self.size_bytes = self.table.selectExpr(
+        self.rows, size_bytes = self.table.selectExpr(
             "count(*)", f"coalesce(sum(octet_length(to_json(struct(*))) + {ROW_OVERHEAD_BYTES}), 0)"
         ).first()
-        settings = table.sparkSession.conf
-        self._limit = int(settings.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
-        self._salts = int(settings.get(SALTS_SETTING, str(DEFAULT_SALTS)))
+        limit = table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT))
+        self._fits_broadcast = size_bytes <= int(limit)
 
     def matching(self, rows: DataFrame) -> DataFrame:
         """The rows whose key is in the table."""
@@ -45,9 +45,21 @@ class Lookup:
         return self._join(rows, "left")
 
     def _join(self, rows: DataFrame, how: str) -> DataFrame:
-        if self.size_bytes <= self._limit:
+        if self._fits_broadcast:
             return rows.join(F.broadcast(self.table), self.key, how)
+        salts = self._salts_of_key(rows)
         # Salting by input partition spreads identical rows too, and a retried task repeats it.
-        salted = rows.selectExpr("*", f"pmod(spark_partition_id(), {self._salts}) AS salt")
-        copies = self.table.selectExpr("*", f"explode(sequence(0, {self._salts - 1})) AS salt")
+        salted = rows.withColumn("salt", F.spark_partition_id() % salts)
+        copies = self.table.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
         return salted.join(copies.hint("merge"), [self.key, "salt"], how).drop("salt")
+
+    def _salts_of_key(self, rows: DataFrame) -> Column:
+        """Many salts for the most frequent keys and one for the rest, so the table barely grows.
+
+        A stream cannot be looked at in advance, so there every key gets a few.
+        """
+        if rows.isStreaming:
+            return F.lit(SALTS_PER_STREAMED_KEY)
+        frequencies = rows.select(self.key).sample(0.01, seed=0).groupBy(self.key).count()
+        hot = [row[0] for row in frequencies.orderBy(F.desc("count")).take(HOT_KEYS)]
+        return F.when(F.col(self.key).isin(hot), SALTS_PER_HOT_KEY).otherwise(1)

@@ -137,11 +137,15 @@ def top_volume_sharpe(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts table after one run before loading the new landing files and one run after it."""
-    store = _copy_of_facts(spark, data_dir)
-    history = read_table(spark, data_dir, "wallet_history")
-    publish.merge_alerts(Market(stored=store.snapshot()), history, store, run=1)
+    fills, history = (read_table(spark, data_dir, name) for name in ("fills", "wallet_history"))
+    store = Store.scratch(spark)
+    publish.merge_alerts(Market(fills), history, store, run=1)
+    # The store gets the ledger and the new rows. The old fills are read where they are.
+    with store.transaction() as changes:
+        changes.append(catalog.LEDGER, read_table(spark, data_dir, "load_progress"))
     load.load_new_files(_landing(spark, data_dir), store)
-    return as_doubles(publish.merge_alerts(Market(stored=store.snapshot()), history, store, run=2))
+    enlarged = fills.unionByName(store.read(catalog.FILLS).drop("day"))
+    return as_doubles(publish.merge_alerts(Market(enlarged), history, store, run=2))
 
 
 def analysis_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -45,7 +45,8 @@ def conviction_signals(spark: SparkSession, data_dir: str) -> DataFrame:
 def smart_last_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """How smart traders positioned themselves in each coin during the table's last hour."""
     market = Market.in_folder(spark, data_dir)
-    return as_doubles(smart_money.smart_last_hour(market.smart_fills, market.newest_time))
+    latest = smart_money.smart_last_hour(market.fills, market.smart_traders, market.newest_time)
+    return as_doubles(latest)
 
 
 def smart_money_exits(spark: SparkSession, data_dir: str) -> DataFrame:

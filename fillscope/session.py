@@ -4,6 +4,11 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+from fillscope.storage.paths import Location
+
+INPUT_BYTES_PER_PARTITION = 128 * 1024 * 1024
+MAX_SHUFFLE_PARTITIONS = 200_000
+
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -29,3 +34,20 @@ def build_session(
     """Start or reuse a session. Without ``master``, the one given to ``spark-submit`` is used."""
     builder = SparkSession.builder.appName("fillscope").config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def shuffle_partitions_for(input_bytes: int, cores: int) -> int:
+    """How many partitions keep each task of a shuffle over so much compressed input in memory.
+
+    Adaptive execution merges partitions that turn out small but splits no aggregate's, so too many
+    is the safe side.
+    """
+    return min(max(2 * cores, input_bytes // INPUT_BYTES_PER_PARTITION), MAX_SHUFFLE_PARTITIONS)
+
+
+def size_shuffles(spark: SparkSession, input_path: str) -> None:
+    """Fit the number of shuffle partitions to the input, unless the user has chosen one."""
+    setting = "spark.sql.shuffle.partitions"
+    if spark.conf.get(setting, None) is None:
+        size = Location(spark, input_path).size_bytes()
+        spark.conf.set(setting, shuffle_partitions_for(size, spark.sparkContext.defaultParallelism))

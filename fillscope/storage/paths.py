@@ -25,6 +25,10 @@ class Location:
         """The absolute path with its scheme, as Spark spells it in listings."""
         return self._files.makeQualified(self._path).toString()
 
+    def size_bytes(self) -> int:
+        """The size of the file, or of all files below the folder; 0 if nothing is there."""
+        return self._files.getContentSummary(self._path).getLength() if self.exists() else 0
+
     def names(self) -> list[str]:
         """The sorted names directly inside the folder; none if it does not exist."""
         if not self.exists():

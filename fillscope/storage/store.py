@@ -23,6 +23,7 @@ from fillscope.plans.parallel import arrange_for_writing
 from fillscope.plans.scratch import checkpoint, scratch_path
 from fillscope.storage.paths import Location
 
+_COMMITS = "_commits"
 _UNPARTITIONED = ""
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -78,8 +79,8 @@ class Snapshot:
         rows = self.spark.read.load(folders, table.format, schema, basePath=base)
         return rows.selectExpr(*(f"`{name}`" for name in self._tables[table.name]["columns"]))
 
-    def unused_folders(self) -> list[str]:
-        """Folders of these tables that this snapshot does not read: replaced or never committed.
+    def unused_paths(self) -> list[str]:
+        """Older commit files, and the folders of these tables that were replaced or abandoned.
 
         They are safe to remove while no job is writing and no reader holds an older snapshot.
         """
@@ -96,7 +97,12 @@ class Snapshot:
             for name in Location(self.spark, f"{self.root}/{parent}").names()
             if "=" in name
         }
-        return sorted(f"{self.root}/{folder}" for folder in found - used - parents)
+        older_commits = {
+            f"{_COMMITS}/{name}"
+            for name in Location(self.spark, f"{self.root}/{_COMMITS}").names()
+            if name < _commit_name(self.version)
+        }
+        return sorted(f"{self.root}/{path}" for path in (found - used - parents) | older_commits)
 
     def _folders_by_partition(self, table: Table) -> dict[str, list[str]]:
         return self._tables[table.name]["folders"] if self.has(table) else {}
@@ -168,7 +174,7 @@ class Store:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = str(root).rstrip("/")
-        self._commits = Location(spark, f"{self.root}/_commits")
+        self._commits = Location(spark, f"{self.root}/{_COMMITS}")
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Store":
@@ -194,7 +200,7 @@ class Store:
         yield Transaction(self.spark, self.root, state)
         if state != before:
             state["version"] += 1
-            self._commits.publish_text(f"{state['version']:012d}.json", json.dumps(state))
+            self._commits.publish_text(_commit_name(state["version"]), json.dumps(state))
 
     def _newest_state(self) -> dict:
         commits = [name for name in self._commits.names() if name.endswith(".json")]
@@ -209,3 +215,7 @@ def _balanced(table: Table, rows: DataFrame) -> DataFrame:
 
 def _partition_name(value: object) -> str:
     return _NULL_PARTITION if value is None else str(value)
+
+
+def _commit_name(version: int) -> str:
+    return f"{version:012d}.json"

@@ -31,13 +31,16 @@ def start_daily_rollups(
 ) -> StreamingQuery:
     """Update the days within ``lateness_ms`` of the newest one after every batch.
 
-    Older fills wait for :func:`fold_in_late_fills`.
+    Older fills are parked. They are folded in when the stream reaches a new day, and by
+    :func:`fold_in_late_fills`.
     """
 
     def apply(changes: Transaction, batch: DataFrame) -> None:
         activity = checkpoint(condense(batch))
         days = _days_of(activity)
-        changes.notes[_NEWEST_DAY] = max([changes.notes.get(_NEWEST_DAY, 0), *days])
+        if max(days, default=0) > changes.notes.setdefault(_NEWEST_DAY, 0):
+            changes.notes[_NEWEST_DAY] = max(days)
+            _fold_in(changes)
         horizon = changes.notes[_NEWEST_DAY] - lateness_ms
         if any(day < horizon for day in days):
             changes.append(LATE_ACTIVITY, activity.where(f"day < {horizon}"))
@@ -50,9 +53,14 @@ def start_daily_rollups(
 def fold_in_late_fills(store: Store) -> None:
     """Add the parked fills to their days. Run it while the stream is stopped."""
     with store.transaction() as changes:
-        if changes.has(LATE_ACTIVITY):
-            late = changes.read(LATE_ACTIVITY)
-            _merge(changes, late, _days_of(late))
+        _fold_in(changes)
+
+
+def _fold_in(changes: Transaction) -> None:
+    if changes.has(LATE_ACTIVITY):
+        late = changes.read(LATE_ACTIVITY)
+        if days := _days_of(late):
+            _merge(changes, late, days)
             changes.replace(LATE_ACTIVITY, late.limit(0))
 
 

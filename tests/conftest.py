@@ -1,5 +1,6 @@
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from itertools import count
 
@@ -7,7 +8,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from fillscope import Store, build_session
-from fillscope.plans.lookup import BROADCAST_LIMIT_SETTING, SALTS_SETTING
+from fillscope.plans.lookup import BROADCAST_LIMIT_SETTING
 from fillscope.storage.paths import Location
 
 # With these, small tables take the paths that large ones take: many slices and no lookup broadcast.
@@ -15,7 +16,6 @@ AS_IF_LARGE = {
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     BROADCAST_LIMIT_SETTING: "0",
-    SALTS_SETTING: "3",
 }
 
 
@@ -55,6 +55,31 @@ def as_if_large(spark) -> Iterator[None]:
         yield
 
 
+@pytest.fixture(scope="module")
+def finished_checks() -> dict[str, dict[str, Future]]:
+    return {}
+
+
+@pytest.fixture
+def side_by_side(request, finished_checks):
+    """Runs a check for a test that is parametrized by ``name``.
+
+    One small query leaves most cores idle. So the first case runs the check for all selected cases
+    of its test concurrently, and every case then reports its own outcome.
+    """
+
+    def run(check: Callable[[str], None]) -> None:
+        test = request.function.__name__
+        if test not in finished_checks:
+            cases = (item for item in request.session.items if item.function is request.function)
+            names = [case.callspec.params["name"] for case in cases]
+            with ThreadPoolExecutor(4) as pool:
+                finished_checks[test] = {name: pool.submit(check, name) for name in names}
+        finished_checks[test][request.node.callspec.params["name"]].result()
+
+    return run
+
+
 @contextmanager
 def changed_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
     before = {key: spark.conf.get(key, None) for key in settings}

@@ -3,9 +3,25 @@
 import pyarrow.parquet as pq
 import pytest
 
+from fillscope import Store
 from fillscope.cli import main
 from fillscope.queries.index import QUERIES
-from tests.builders import archive_file, arrow_table, at, block, event, landing_row
+from fillscope.session import shuffle_partitions_for, size_shuffles
+from fillscope.streaming.signals import WHALE_ALERTS
+from tests.builders import (
+    archive_file,
+    arrow_table,
+    at,
+    block,
+    event,
+    fill,
+    landing_row,
+    lz4_frame,
+    packed,
+    smart_record,
+    write_folder,
+)
+from tests.conftest import changed_settings
 
 
 @pytest.fixture
@@ -33,6 +49,7 @@ def test_from_archive_files_to_answers(run, tmp_path):
     dates = ("--dates", "2025-07-30", "2025-08-01")
     assert "Failed: 20250801/1.lz4" in run("backfill", archive, landing, *dates)
     assert "loaded" in run("load", landing, store)
+    assert "20250801" not in run("reconcile", store, landing)
     assert "Refreshed 2 days" in run("refresh", store)
     assert "Compacted 1 days" in run("compact", store)
     assert "fills/write=" in run("unused", store)
@@ -45,6 +62,7 @@ def test_watching_a_landing_folder(run, tmp_path):
     (tmp_path / "landing/20250801").mkdir(parents=True)
     rows = arrow_table("landing_fills", [landing_row("")]).drop_columns("file_id")
     pq.write_table(rows, tmp_path / "landing/20250801/7.parquet")
+    assert "pending" in run("reconcile", tmp_path / "store", tmp_path / "landing")
     run("watch", tmp_path / "landing", tmp_path / "store")
     assert "skipped" in run("load", tmp_path / "landing", tmp_path / "store")
 
@@ -62,6 +80,37 @@ def test_analyses_of_an_adopted_table(run, data_root, tmp_path):
     assert len(pq.read_table(tmp_path / "coins")) == 20
 
 
+def test_looking_into_an_archive(run, tmp_path):
+    (tmp_path / "chain/20250801").mkdir(parents=True)
+    blocks = packed([{"txs": [{"actions": [{"type": "cancel"}]}]}])
+    (tmp_path / "chain/20250801/1.rmp.lz4").write_bytes(lz4_frame(blocks))
+    assert "2025-08-01" in run("coverage", tmp_path)
+    assert "cancel" in run("explore", tmp_path, "--view", "actions")
+
+
+def test_a_stream_follows_the_smart_traders_of_another_store(run, spark, tmp_path):
+    whale = fill(oid=1, dir="Open Long", sz="20000")
+    run("adopt", write_folder(tmp_path / "data", fills=smart_record("ann")), tmp_path / "history")
+    (tmp_path / "inbox").mkdir()
+    pq.write_table(arrow_table("fills", [whale]), tmp_path / "inbox/1.parquet")
+    command = ("stream", tmp_path / "inbox", "whales", tmp_path / "alerts")
+    with pytest.raises(SystemExit, match="--profiles"):
+        run(*command)
+    run(*command, "--profiles", tmp_path / "history")
+    assert Store(spark, tmp_path / "alerts").read(WHALE_ALERTS).count() == 1
+
+
+def test_shuffles_are_sized_from_the_input_unless_the_user_chose(spark, tmp_path):
+    setting = "spark.sql.shuffle.partitions"
+    assert [shuffle_partitions_for(size, 8) for size in (0, 2**40, 2**50)] == [16, 8192, 200_000]
+    with changed_settings(spark, {setting: "3"}):
+        size_shuffles(spark, str(tmp_path))
+        assert spark.conf.get(setting) == "3"
+        spark.conf.unset(setting)
+        size_shuffles(spark, str(tmp_path))
+        assert int(spark.conf.get(setting)) == 2 * spark.sparkContext.defaultParallelism
+
+
 def test_a_mistyped_store_is_an_error(run, tmp_path):
     with pytest.raises(SystemExit, match="no store"):
         run("sql", tmp_path / "typo", "SELECT * FROM fills")

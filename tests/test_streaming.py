@@ -144,6 +144,16 @@ def test_rollups_take_recent_fills_at_once_and_older_ones_when_folded(spark, sto
         assert_same_rows(store.read(rollup), getattr(whole, rollup.name))
 
 
+def test_parked_fills_are_folded_in_when_a_new_day_begins(store, deliver):
+    def fills_by_day(*days: int) -> dict[int, int]:
+        rows = [fill(time=at(day)) for day in days]
+        deliver(lambda stream: rollups.start_daily_rollups(stream, store), rows)
+        return dict(store.read(catalog.COIN_DAILY).select("day", "fill_count").collect())
+
+    assert fills_by_day(20, 0) == {at(20): 1}
+    assert fills_by_day(21) == {at(0): 1, at(20): 1, at(21): 1}
+
+
 def test_positions_survive_a_restart_and_no_trade_is_repeated(store, deliver, as_if_large):
     rows = awkward_fills(900)
     for number, (first, end) in enumerate([(0, 2), (2, 9), (9, 30)]):

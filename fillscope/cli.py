@@ -11,13 +11,13 @@ from fillscope.jobs import backfill, compact, ingest, load, publish, refresh, re
 from fillscope.market import Market
 from fillscope.operators.wallets import DEFAULT_CUTOFF
 from fillscope.queries.index import QUERIES
+from fillscope.schemas import TABLE_SCHEMAS
 from fillscope.session import build_session, size_shuffles
 from fillscope.sources import explorer, listing
 from fillscope.sources.archive import ArchiveFolder
 from fillscope.sources.conform import conform_fills
 from fillscope.sources.exports import write_fills_tsv
 from fillscope.sources.landing import LandingFolder, LandingStore, read_landing
-from fillscope.sources.schemas import TABLE_SCHEMAS
 from fillscope.sources.tables import read_table
 from fillscope.storage import catalog
 from fillscope.storage.store import Store

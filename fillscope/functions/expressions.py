@@ -5,13 +5,10 @@ several calls per node. Both give the same plan, and the text form can be reused
 aggregate, a window or a user's own SQL.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import DecimalType, StructType
 
 
 def named(**expressions: str) -> list[Column]:
@@ -39,23 +36,3 @@ def first_match(rules: Mapping[str, str], otherwise: str | None = None) -> str:
 def all_of(*conditions: str) -> str:
     """True when every condition is."""
     return " AND ".join(f"({condition})" for condition in conditions)
-
-
-def as_doubles(table: DataFrame) -> DataFrame:
-    """Show exact decimal columns as doubles. Use it last, after all sums and comparisons."""
-    decimals = [field.name for field in table.schema if isinstance(field.dataType, DecimalType)]
-    if not decimals:
-        return table
-    return table.withColumns({name: F.expr(f"CAST(`{name}` AS DOUBLE)") for name in decimals})
-
-
-def arrow_schema(schema: str) -> pa.Schema:
-    """The Arrow form of a schema given as DDL text."""
-    return to_arrow_schema(StructType.fromDDL(schema))
-
-
-def small_table(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> DataFrame:
-    """A few known rows, such as a model's parameters, as a table that needs no task to be read."""
-    layout = arrow_schema(schema)
-    records = [dict(zip(layout.names, row)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, layout), schema)

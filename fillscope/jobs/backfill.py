@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from fillscope.functions.expressions import first_match, named
 from fillscope.plans.parallel import run_together
 from fillscope.plans.scratch import checkpoint
-from fillscope.sources.archive import ArchiveFolder, ArchiveTable, DecodedArchive
+from fillscope.schemas import LANDING_COLUMNS
+from fillscope.sources.archive import ArchiveSource, DecodedArchive
 from fillscope.sources.listing import file_id_of, leading_date, leading_hour
-from fillscope.sources.schemas import LANDING_COLUMNS
 from fillscope.storage.catalog import LANDED_FILES, LANDING, UNREADABLE_FILES
 from fillscope.storage.store import Store, Transaction
 
@@ -26,7 +26,7 @@ _HOUR = leading_hour("substring_index(object_key, '/', -1)")
 
 
 def backfill_archive(
-    source: ArchiveFolder | ArchiveTable,
+    source: ArchiveSource,
     destination: Store,
     dates: Iterable[date] | None = None,
     hours: Iterable[int] | None = None,

@@ -8,7 +8,7 @@ from fillscope.jobs.backfill import backfill_archive
 from fillscope.jobs.load import load_new_files
 from fillscope.jobs.refresh import refresh_stale
 from fillscope.operators.one_sided import HAS_PRICE_AND_SIZE, enrich_fills, fill_level_profiles
-from fillscope.sources.archive import ArchiveFolder, ArchiveTable
+from fillscope.sources.archive import ArchiveSource
 from fillscope.sources.conform import conform_fills
 from fillscope.sources.landing import LandingStore
 from fillscope.storage.catalog import FILLS, LANDING, LEDGER
@@ -32,7 +32,7 @@ class ArchiveAnalysis(NamedTuple):
     unreadable_files: DataFrame
 
 
-def ingest_archive(source: ArchiveFolder | ArchiveTable, store: Store) -> IngestResult:
+def ingest_archive(source: ArchiveSource, store: Store) -> IngestResult:
     """Land new archive files, load them, and refresh the days that they touch and the snapshots.
 
     Each stage finds its own unfinished work in the store, so a run continues the one before it.
@@ -51,7 +51,7 @@ def check_ledger_total(snapshot: Snapshot) -> None:
         raise RuntimeError(f"The fact table has {stored} rows but the ledger records {recorded}")
 
 
-def analyse_archive(source: ArchiveFolder | ArchiveTable, landing: Store) -> ArchiveAnalysis:
+def analyse_archive(source: ArchiveSource, landing: Store) -> ArchiveAnalysis:
     """Profile every trader without a fact table. Files decoded by earlier runs are reused.
 
     Unlike the loader, this sets aside only the fills with a bad price or size, not their files.

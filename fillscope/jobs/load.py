@@ -12,7 +12,7 @@ from fillscope.plans.lookup import Lookup
 from fillscope.plans.parallel import run_together
 from fillscope.plans.scratch import checkpoint
 from fillscope.sources.conform import FILL_PROBLEM
-from fillscope.sources.landing import Delivery, LandingFolder, LandingStore, LandingTable
+from fillscope.sources.landing import Delivery, LandingSource
 from fillscope.sources.listing import leading_date
 from fillscope.storage.catalog import FILLS, LEDGER, REJECTED_FILES
 from fillscope.storage.facts import append_fills
@@ -25,7 +25,7 @@ _FILL_IDENTITY = ("time", "user_address", "coin", "side", "tid")
 
 
 def load_new_files(
-    source: LandingFolder | LandingTable | LandingStore,
+    source: LandingSource,
     store: Store,
     on_date: date | None = None,
     table: Table = FILLS,

@@ -94,9 +94,12 @@ def refresh_snapshots(
 def rollup_writes(
     changes: Transaction, activity: DataFrame, days: Collection[int]
 ) -> list[Callable[[], None]]:
-    """The three writes that replace ``days`` of the rollups, given all activity of those days."""
+    """The three writes that replace ``days`` of the rollups, given their condensed activity."""
+    # Once condensed, even a hot wallet has few rows per day. With those in one place, a distinct
+    # count of coins or of traders needs no shuffle of its own.
+    by_trader = activity.repartition("day", "user_address")
     return [
-        partial(changes.replace, table, roll_up(activity), days)
+        partial(changes.replace, table, roll_up(by_trader), days)
         for table, roll_up in ROLLUPS.items()
     ]
 

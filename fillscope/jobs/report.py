@@ -4,7 +4,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from fillscope.functions.expressions import as_doubles, small_table
+from fillscope.functions.frames import as_doubles, small_table
 from fillscope.functions.times import WEEK_MS
 from fillscope.market import Market
 from fillscope.operators import (

@@ -61,20 +61,26 @@ class Market:
             fills = self._stored.read(catalog.FILLS, self._stored.days(catalog.FILLS)[-1:])
         return fills.selectExpr("coalesce(max(time), 0)").first()[0]
 
+    @cached_property
+    def activity(self) -> DataFrame:
+        """The additive measures that all rollups are summed from."""
+        activity = rollups.fill_activity(self.fills)
+        return checkpoint(rollups.condense(activity)) if self._reuse else activity
+
     @cached_property
     def trader_daily(self) -> DataFrame:
         """One row per day and trader."""
-        return self.table(catalog.TRADER_DAILY, lambda: rollups.trader_daily(self._activity))
+        return self.table(catalog.TRADER_DAILY, lambda: rollups.trader_daily(self.activity))
 
     @cached_property
     def coin_daily(self) -> DataFrame:
         """One row per day and coin."""
-        return self.table(catalog.COIN_DAILY, lambda: rollups.coin_daily(self._activity))
+        return self.table(catalog.COIN_DAILY, lambda: rollups.coin_daily(self.activity))
 
     @cached_property
     def builder_daily(self) -> DataFrame:
         """One row per day and front end."""
-        return self.table(catalog.BUILDER_DAILY, lambda: rollups.builder_daily(self._activity))
+        return self.table(catalog.BUILDER_DAILY, lambda: rollups.builder_daily(self.activity))
 
     @cached_property
     def profiles(self) -> DataFrame:
@@ -111,10 +117,5 @@ class Market:
             return self._stored.read(table)
         return self._kept(derive())
 
-    @cached_property
-    def _activity(self) -> DataFrame:
-        activity = rollups.fill_activity(self.fills)
-        return checkpoint(rollups.condense(activity)) if self._reuse else activity
-
     def _kept(self, rows: DataFrame) -> DataFrame:
         return checkpoint(rows) if self._reuse else rows

@@ -4,14 +4,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 
-from fillscope.functions.amounts import (
-    amount,
-    exceeds_mean,
-    plus,
-    ratio,
-    ratio_is,
-    rounded_double,
-)
+from fillscope.functions.amounts import amount, exceeds_mean, plus, ratio, ratio_is, rounded_double
 from fillscope.functions.expressions import first_match, named
 from fillscope.functions.fills import CLOSES, NOTIONAL, OPENS, OPENS_LONG, OPENS_SHORT, volume_where
 from fillscope.functions.statistics import z_score

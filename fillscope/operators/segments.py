@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fillscope.functions.amounts import BASIS_POINTS, denoised, ratio_is
-from fillscope.functions.expressions import all_of, double_literal, first_match, named, small_table
+from fillscope.functions.expressions import all_of, double_literal, first_match, named
+from fillscope.functions.frames import small_table
 from fillscope.operators.cohorts import group_measures
 from fillscope.plans.kmeans import Clustering, fit_kmeans
 from fillscope.plans.ordering import quantile, ranked

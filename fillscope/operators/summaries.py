@@ -1,4 +1,8 @@
-"""Headline figures of the whole data set, from the rollups and profiles."""
+"""Headline figures of the whole data set.
+
+``activity`` may be the stored trader rollup or, to save grouping fills that will only be added up
+again, the activity rows that the rollups are made from.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,10 +13,13 @@ from fillscope.functions.times import DAY_MS
 from fillscope.operators.profiles import HFT, LIQUIDATOR, RETAIL, SMART, is_type
 
 
-def dataset_stats(trader_days: DataFrame, coin_days: DataFrame) -> DataFrame:
-    """One row of totals and the time range. ``days_of_data`` is 0 for a single day."""
-    coins = coin_days.agg(F.count_distinct("coin")).scalar()
-    return trader_days.agg(
+def dataset_stats(activity: DataFrame, traded_coins: DataFrame) -> DataFrame:
+    """One row of totals and the time range. ``days_of_data`` is 0 for a single day.
+
+    ``traded_coins`` is any table in which every traded ``coin`` occurs.
+    """
+    coins = traded_coins.agg(F.count_distinct("coin")).scalar()
+    return activity.agg(
         *named(
             total_fills="coalesce(sum(fill_count), 0)", total_traders="count(DISTINCT user_address)"
         ),
@@ -28,9 +35,9 @@ def dataset_stats(trader_days: DataFrame, coin_days: DataFrame) -> DataFrame:
     )
 
 
-def maker_taker_stats(trader_days: DataFrame) -> DataFrame:
+def maker_taker_stats(activity: DataFrame) -> DataFrame:
     """One row with the number and share of maker and taker fills. An unknown role is neither."""
-    return _role_counts(trader_days).select(
+    return _role_counts(activity).select(
         "*",
         *named(
             maker_pct=percent("maker_fills", "total_fills", 2),
@@ -39,10 +46,10 @@ def maker_taker_stats(trader_days: DataFrame) -> DataFrame:
     )
 
 
-def maker_taker_breakdown(trader_days: DataFrame) -> DataFrame:
+def maker_taker_breakdown(activity: DataFrame) -> DataFrame:
     """A row for makers and one for takers, the larger first."""
     return (
-        _role_counts(trader_days)
+        _role_counts(activity)
         .selectExpr("total_fills", "maker_fills AS Maker", "taker_fills AS Taker")
         .unpivot("total_fills", ["Maker", "Taker"], "side", "fills")
         .select("side", "fills", *named(pct=percent("fills", "total_fills")))
@@ -106,8 +113,8 @@ def dashboard_summary(profiles: DataFrame) -> DataFrame:
     )
 
 
-def _role_counts(trader_days: DataFrame) -> DataFrame:
-    return trader_days.agg(
+def _role_counts(activity: DataFrame) -> DataFrame:
+    return activity.agg(
         *named(
             maker_fills="coalesce(sum(maker_fills), 0)",
             taker_fills="coalesce(sum(taker_fills), 0)",

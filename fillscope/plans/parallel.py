@@ -32,6 +32,8 @@ def arrange_for_writing(rows: DataFrame, partition_by: Sequence[str]) -> DataFra
     Rebalancing splits a busy partition over many tasks. It would put a small write into a single
     task, though, whose time then goes into opening one file after another.
     """
+    if not partition_by:
+        return rows
     if rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() > SMALL_WRITE_BYTES:
         return rows.hint("rebalance", *partition_by)
     return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *partition_by)

@@ -5,7 +5,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fillscope.storage.paths import OwnFolder
+from fillscope.paths import OwnFolder
+from fillscope.session import is_local
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -19,7 +20,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not folder:
-        if context.master.partition("[")[0] != "local":
+        if not is_local(context.master):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="fillscope-")
     if context.getCheckpointDir() is None:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fillscope.functions.expressions import as_doubles
+from fillscope.functions.frames import as_doubles
 from fillscope.market import Market
 from fillscope.operators import audit, estimates, liquidations, markets, one_sided, summaries
 
@@ -20,19 +20,19 @@ def builder_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 def dataset_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The totals and the time range of the whole fact table, in one row."""
     market = Market.in_folder(spark, data_dir)
-    return as_doubles(summaries.dataset_stats(market.trader_daily, market.coin_daily))
+    return as_doubles(summaries.dataset_stats(market.activity, market.fills))
 
 
 def maker_taker_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number and share of maker and taker fills, in one row."""
     market = Market.in_folder(spark, data_dir)
-    return as_doubles(summaries.maker_taker_stats(market.trader_daily))
+    return as_doubles(summaries.maker_taker_stats(market.activity))
 
 
 def maker_taker_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number and share of fills, in a row for makers and a row for takers."""
     market = Market.in_folder(spark, data_dir)
-    return as_doubles(summaries.maker_taker_breakdown(market.trader_daily))
+    return as_doubles(summaries.maker_taker_breakdown(market.activity))
 
 
 def top_coins(spark: SparkSession, data_dir: str) -> DataFrame:

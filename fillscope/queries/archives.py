@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fillscope.schemas import SOURCE_NAMES
 from fillscope.sources import explorer, listing
 from fillscope.sources.archive import DecodedArchive
-from fillscope.sources.schemas import SOURCE_NAMES
 from fillscope.sources.tables import read_table
 
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fillscope.functions.expressions import as_doubles
+from fillscope.functions.frames import as_doubles
 from fillscope.market import Market
 from fillscope.operators import segments
 

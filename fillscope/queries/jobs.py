@@ -4,7 +4,8 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fillscope.functions.expressions import as_doubles, named, quoted
+from fillscope.functions.expressions import named, quoted
+from fillscope.functions.frames import as_doubles
 from fillscope.jobs import backfill, ingest, load, publish, refresh, report, views
 from fillscope.market import Market
 from fillscope.operators import performance

@@ -4,7 +4,8 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fillscope.functions.expressions import as_doubles, quoted
+from fillscope.functions.expressions import quoted
+from fillscope.functions.frames import as_doubles
 from fillscope.jobs.load import PADDED_ID
 from fillscope.market import Market
 from fillscope.sources.tables import read_table

@@ -4,7 +4,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-from fillscope.storage.paths import Location
+from fillscope.paths import Location
 
 INPUT_BYTES_PER_PARTITION = 128 * 1024 * 1024
 MAX_SHUFFLE_PARTITIONS = 200_000
@@ -26,14 +26,27 @@ SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+# On one machine the data is small and the disk is near, so fixed costs matter most.
+LOCAL_SETTINGS = {
+    # Every sort and aggregate allocates whole pages, by default of up to 64 MB.
+    "spark.buffer.pageSize": "2m",
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "5000",
+}
 
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start or reuse a session. Without ``master``, the one given to ``spark-submit`` is used."""
-    builder = SparkSession.builder.appName("fillscope").config(map={**SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    builder = SparkSession.builder.appName("fillscope").config(map=SETTINGS)
+    if master is not None:
+        builder = builder.master(master).config(map=LOCAL_SETTINGS if is_local(master) else {})
+    return builder.config(map=dict(settings or {})).getOrCreate()
+
+
+def is_local(master: str) -> bool:
+    """Whether all of Spark runs in one process."""
+    return master.partition("[")[0] == "local"
 
 
 def shuffle_partitions_for(input_bytes: int, cores: int) -> int:

@@ -6,7 +6,8 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fillscope.functions.expressions import named, small_table
+from fillscope.functions.expressions import named
+from fillscope.functions.frames import small_table
 from fillscope.plans.lookup import Lookup
 from fillscope.plans.scratch import Stage
 from fillscope.sources.blocks import block_fills, parse_blocks
@@ -51,6 +52,9 @@ class ArchiveTable:
             yield keys.matching(self._files)
 
 
+ArchiveSource = ArchiveFolder | ArchiveTable
+
+
 class DecodedArchive:
     """Archive files decoded once. One bad line makes its whole file unreadable, but no other.
 

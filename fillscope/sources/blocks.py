@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from fillscope.functions.documents import document_field, with_document
 from fillscope.functions.expressions import first_match, named
-from fillscope.sources.schemas import LANDING_COLUMNS, ddl
+from fillscope.schemas import LANDING_COLUMNS, ddl
 
 # The pair's user and the block's time win over a fill's own keys of those names.
 _OUTSIDE_THE_FILL = {"user": "event.user", "block_time": "block_time"}

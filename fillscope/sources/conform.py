@@ -5,7 +5,7 @@ from pyspark.sql.types import StructType
 
 from fillscope.functions.amounts import is_amount
 from fillscope.functions.expressions import first_match
-from fillscope.sources.schemas import FILL_COLUMNS, LIQUIDATION_KEYS, SOURCE_NAMES
+from fillscope.schemas import FILL_COLUMNS, LIQUIDATION_KEYS, SOURCE_NAMES
 
 REQUIRED_COLUMNS = ("time", "user_address", "coin", "px", "sz", "side")
 AMOUNT_COLUMNS = ("px", "sz", "start_position", "closed_pnl", "fee", "builder_fee")

@@ -7,7 +7,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fillscope.functions.expressions import arrow_schema, named
+from fillscope.functions.expressions import named
+from fillscope.functions.frames import arrow_schema
 from fillscope.plans.parallel import spread
 from fillscope.sources.lz4 import open_frame
 from fillscope.sources.messagepack import read_records

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fillscope.functions.expressions import quoted
-from fillscope.sources.schemas import FILL_COLUMNS
+from fillscope.schemas import FILL_COLUMNS
 
 HEADER = "\t".join(FILL_COLUMNS)
 

@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from fillscope.functions.documents import document_field, with_document
-from fillscope.functions.expressions import arrow_schema
+from fillscope.functions.frames import arrow_schema
 from fillscope.sources.lz4 import open_frame
 
 _LINE_SCHEMA = "object_key string, size_bytes long, line_number long, line string, damage string"

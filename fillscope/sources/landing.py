@@ -14,7 +14,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
-from fillscope.functions.expressions import small_table
+from fillscope.functions.frames import small_table
 from fillscope.plans.lookup import Lookup
 from fillscope.sources.conform import conform_fills
 from fillscope.sources.listing import (
@@ -110,6 +110,9 @@ class LandingStore:
         return LandingTable(self._snapshot.read(LANDING, [row[0] for row in dates])).fetch(wanted)
 
 
+LandingSource = LandingFolder | LandingTable | LandingStore
+
+
 def read_landing(spark: SparkSession, path: str, on_date: date | None = None) -> DataFrame:
     """``file_id`` and the conformed fills of one file, one date's folder or a whole tree.
 

@@ -7,8 +7,9 @@ from itertools import batched
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from fillscope.functions.expressions import named, small_table
-from fillscope.storage.paths import Location
+from fillscope.functions.expressions import named
+from fillscope.functions.frames import small_table
+from fillscope.paths import Location
 
 LISTING_SCHEMA = "path string, object_key string, size_bytes bigint, last_modified timestamp"
 FILES_PER_BATCH = 20_000

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fillscope.sources.schemas import TABLE_SCHEMAS
+from fillscope.schemas import TABLE_SCHEMAS
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

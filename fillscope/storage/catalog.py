@@ -1,6 +1,6 @@
 """The tables that several jobs share, in the order in which data flows through them."""
 
-from fillscope.sources.schemas import TABLE_SCHEMAS
+from fillscope.schemas import TABLE_SCHEMAS
 from fillscope.storage.store import Table
 
 BY_DAY = ("day",)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from fillscope.functions.times import day_of
-from fillscope.sources.schemas import FILL_COLUMNS
+from fillscope.schemas import FILL_COLUMNS
 from fillscope.storage.catalog import FILLS
 from fillscope.storage.store import Snapshot, Table, Transaction
 

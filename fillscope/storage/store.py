@@ -18,10 +18,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fillscope.functions.expressions import small_table
+from fillscope.functions.frames import small_table
+from fillscope.paths import Location
 from fillscope.plans.parallel import arrange_for_writing
 from fillscope.plans.scratch import checkpoint, scratch_path
-from fillscope.storage.paths import Location
 
 _COMMITS = "_commits"
 _UNPARTITIONED = ""
@@ -116,7 +116,7 @@ class Transaction(Snapshot):
 
     def append(self, table: Table, rows: DataFrame) -> list[str]:
         """Add rows, and tell which partitions received some."""
-        return self._write(table, _balanced(table, rows), replaced=[])
+        return self._write(table, arrange_for_writing(rows, table.partition_by), replaced=[])
 
     def replace(
         self,
@@ -131,7 +131,8 @@ class Transaction(Snapshot):
         With ``keep_layout`` the rows are written just as the caller has split and sorted them.
         """
         old = self._folders_by_partition(table) if partitions is None else partitions
-        self._write(table, rows if keep_layout else _balanced(table, rows), replaced=old)
+        arranged = rows if keep_layout else arrange_for_writing(rows, table.partition_by)
+        self._write(table, arranged, replaced=old)
 
     def upsert(self, table: Table, rows: DataFrame, keys: Sequence[str]) -> None:
         """Insert rows in the place of any with the same ``keys``, rewriting only their partitions.
@@ -209,10 +210,6 @@ class Store:
         return json.loads(self._commits.read_text(commits[-1]))
 
 
-def _balanced(table: Table, rows: DataFrame) -> DataFrame:
-    return arrange_for_writing(rows, table.partition_by) if table.partition_by else rows
-
-
 def _partition_name(value: object) -> str:
     return _NULL_PARTITION if value is None else str(value)
 

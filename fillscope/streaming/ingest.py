@@ -6,9 +6,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fillscope.jobs.load import load_new_files
 from fillscope.jobs.refresh import refresh_stale
+from fillscope.schemas import TABLE_SCHEMAS
 from fillscope.sources.landing import LandingTable
 from fillscope.sources.listing import file_id_of
-from fillscope.sources.schemas import TABLE_SCHEMAS
 from fillscope.storage.store import Store
 from fillscope.streaming.sink import for_each_batch
 

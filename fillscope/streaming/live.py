@@ -10,9 +10,9 @@ from fillscope.functions.fills import NOTIONAL
 from fillscope.functions.times import HOUR_MS, day_of, hour_of
 from fillscope.plans.parallel import run_together
 from fillscope.plans.scratch import checkpoint
+from fillscope.schemas import FILL_COLUMNS
 from fillscope.sources.blocks import block_fills, parse_blocks
 from fillscope.sources.conform import FILL_PROBLEM, conform_fills
-from fillscope.sources.schemas import FILL_COLUMNS
 from fillscope.storage.catalog import BY_DAY, FILLS
 from fillscope.storage.facts import append_fills
 from fillscope.storage.store import Store, Table, Transaction

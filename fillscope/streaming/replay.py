@@ -5,8 +5,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from fillscope.paths import Location
 from fillscope.plans.scratch import scratch_path
-from fillscope.storage.paths import Location
 
 DEFAULT_BATCHES = 3
 

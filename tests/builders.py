@@ -10,9 +10,9 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
-from fillscope.functions.expressions import arrow_schema
+from fillscope.functions.frames import arrow_schema
 from fillscope.functions.times import DAY_MS, HOUR_MS
-from fillscope.sources.schemas import FILL_COLUMNS, SOURCE_NAMES, TABLE_SCHEMAS
+from fillscope.schemas import FILL_COLUMNS, SOURCE_NAMES, TABLE_SCHEMAS
 
 # 2025-08-01 00:00 UTC.
 START = 1_754_006_400_000

@@ -10,7 +10,7 @@ from io import BytesIO
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from fillscope.sources.schemas import LIQUIDATION_KEYS, SOURCE_NAMES
+from fillscope.schemas import LIQUIDATION_KEYS, SOURCE_NAMES
 
 
 def stored_rows(data_dir: str, name: str) -> list[dict]:

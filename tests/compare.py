@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from fillscope.queries.plain_sql import statement
-from fillscope.sources.schemas import TABLE_SCHEMAS
+from fillscope.schemas import TABLE_SCHEMAS
 
 
 def rows_of(table: DataFrame | pa.Table) -> list[tuple]:

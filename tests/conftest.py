@@ -8,8 +8,8 @@ import pytest
 from pyspark.sql import SparkSession
 
 from fillscope import Store, build_session
+from fillscope.paths import Location
 from fillscope.plans.lookup import BROADCAST_LIMIT_SETTING
-from fillscope.storage.paths import Location
 
 # With these, small tables take the paths that large ones take: many slices and no lookup broadcast.
 AS_IF_LARGE = {

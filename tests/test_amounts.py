@@ -7,7 +7,8 @@ from fractions import Fraction
 import pytest
 
 from fillscope.functions import amounts
-from fillscope.functions.expressions import first_match, quoted, small_table
+from fillscope.functions.expressions import first_match, quoted
+from fillscope.functions.frames import small_table
 
 
 def evaluate(spark, expression: str, pairs: list[tuple], kind: str = "decimal(38, 16)") -> list:

@@ -5,7 +5,7 @@ from decimal import Decimal
 import numpy as np
 import pytest
 
-from fillscope.functions.expressions import small_table
+from fillscope.functions.frames import small_table
 from fillscope.functions.times import DAY_MS
 from fillscope.operators import estimates, segments
 from fillscope.operators.segments import SCALED, FeatureSpace

@@ -7,7 +7,7 @@ from decimal import Decimal
 import pytest
 
 from fillscope import Market
-from fillscope.functions.expressions import small_table
+from fillscope.functions.frames import small_table
 from fillscope.functions.times import WEEK_MS
 from fillscope.operators import (
     alerts,

@@ -15,13 +15,13 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from fillscope.queries import archives, jobs
+from fillscope.schemas import FILL_COLUMNS, LIQUIDATION_KEYS, SOURCE_NAMES
 from fillscope.sources import explorer, exports, listing
 from fillscope.sources.archive import DecodedArchive
 from fillscope.sources.json_lines import read_json_lines
 from fillscope.sources.landing import read_landing
 from fillscope.sources.lz4 import open_frame
 from fillscope.sources.messagepack import read_records
-from fillscope.sources.schemas import FILL_COLUMNS, LIQUIDATION_KEYS, SOURCE_NAMES
 from tests import by_hand
 from tests.builders import archive_file, block, event, fill, landing_row, lz4_frame, packed, table
 from tests.compare import assert_same_rows

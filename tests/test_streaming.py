@@ -7,12 +7,12 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from fillscope import Market
-from fillscope.functions.expressions import as_doubles
+from fillscope.functions.frames import as_doubles
 from fillscope.jobs.refresh import ROLLUPS
+from fillscope.paths import Location
 from fillscope.queries.streams import stream_ingest_files
-from fillscope.sources.schemas import TABLE_SCHEMAS
+from fillscope.schemas import TABLE_SCHEMAS
 from fillscope.storage import catalog
-from fillscope.storage.paths import Location
 from fillscope.streaming import ingest, live, positions, rollups, signals
 from fillscope.streaming.replay import replay_in_time_order
 from tests.builders import (

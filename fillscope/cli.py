@@ -51,6 +51,7 @@ _ARGUMENTS = {
     "--date": {"type": date.fromisoformat, "help": "only the files of this date"},
     "--mode": {"choices": ("stale", "scheduled", "recent", "full"), "default": "stale"},
     "--now": {"type": int, "help": "epoch milliseconds; by default the time of the newest fill"},
+    "--between": {"nargs": 2, "type": int, "help": "epoch milliseconds, instead of a mode"},
     "--only": {"nargs": "+", "choices": [table.name for table in refresh.SNAPSHOTS]},
     "--cutoff": {"type": date.fromisoformat, "default": DEFAULT_CUTOFF},
     "--best": {"type": int, "default": 50, "help": "traders to check, by Sharpe ratio"},
@@ -66,7 +67,7 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, Options], None], Sequence[str
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     """Run the command given by ``arguments``, by default those of the process."""
     parser = argparse.ArgumentParser(prog="fillscope", description=__doc__)
-    commands = parser.add_subparsers(dest="command", required=True)
+    commands = parser.add_subparsers(dest="command", metavar="command", required=True)
     commands.add_parser("queries", help="List the ready-made queries.")
     for name, (action, argument_names) in _COMMANDS.items():
         command = commands.add_parser(name, help=action.__doc__, description=action.__doc__)
@@ -116,6 +117,16 @@ def _backfill(spark: SparkSession, options: Options) -> None:
     _print_outcomes(backfill.backfill_archive(source, destination, dates, options.hours))
 
 
+@_command("analyse", "archive", "landing", *_SHOWN)
+def _analyse(spark: SparkSession, options: Options) -> None:
+    """Profile traders straight from archive files, without a fact table."""
+    source, landing = ArchiveFolder(spark, options.archive), Store(spark, options.landing)
+    analysis = ingest.analyse_archive(source, landing)
+    analysis.unreadable_files.show(truncate=False)
+    print(f"Set aside {analysis.bad_fills.count()} fills with a bad price or size")
+    _deliver(analysis.profiles.orderBy("net_pnl", ascending=False), options)
+
+
 @_command("load", "landing", "store", "--date")
 def _load(spark: SparkSession, options: Options) -> None:
     """Load new landing files into the fact table."""
@@ -191,11 +202,13 @@ def _adopt(spark: SparkSession, options: Options) -> None:
     load.adopt_fact_table(fills, ledger, Store(spark, options.store))
 
 
-@_command("refresh", "store", "--mode", "--now")
+@_command("refresh", "store", "--mode", "--now", "--between")
 def _refresh(spark: SparkSession, options: Options) -> None:
-    """Recompute the changed days, the past week or all days of the rollups."""
+    """Recompute the changed days, the past week, a range or all days of the rollups."""
     store = Store(spark, options.store)
     match options.mode:
+        case _ if options.between:
+            days = refresh.refresh_rollups(store, *options.between)
         case "stale":
             days = refresh.refresh_stale(store)
         case "scheduled":

@@ -25,14 +25,16 @@ class ArchiveFolder:
 
     def listing(self) -> DataFrame:
         """One row per file, with its ``object_key``."""
-        return list_files(self._spark, self._root, "*.lz4").select("object_key", "path")
+        return list_files(self._spark, self._root, "*.lz4")
 
     def fetch(self, wanted: DataFrame) -> Iterator[DataFrame]:
         """The ``object_key`` and ``content`` of some listed files. No other file is opened."""
-        for files in in_batches(wanted.select("object_key", "path"), self._files_per_batch):
-            keys = small_table(self._spark, files, "object_key string, path string")
+        listed = wanted.select("object_key", "path", "size_bytes")
+        for files in in_batches(listed, self._files_per_batch):
+            batch = small_table(self._spark, files, listed.schema.toDDL())
             contents = self._spark.read.load([file.path for file in files], "binaryFile")
-            yield contents.join(F.broadcast(keys), "path").select("object_key", "content")
+            filled = contents.join(F.broadcast(batch), "path").select("object_key", "content")
+            yield filled.union(batch.where("size_bytes = 0").selectExpr("object_key", "X''"))
 
 
 class ArchiveTable:

@@ -15,10 +15,12 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from fillscope.functions.frames import small_table
+from fillscope.paths import Location
 from fillscope.plans.lookup import Lookup
 from fillscope.sources.conform import conform_fills
 from fillscope.sources.listing import (
     FILES_PER_BATCH,
+    current_file_id,
     file_id_of,
     in_batches,
     leading_date,
@@ -51,8 +53,11 @@ class LandingFolder:
         files = list_files(self._spark, self._root, "*.parquet")
         return files.selectExpr(f"{file_id_of('path')} AS file_id", "path")
 
-    def fetch(self, wanted: DataFrame) -> Iterator[Delivery]:
-        """The rows of some listed files. No other file is opened."""
+    def fetch(self, wanted: DataFrame, keep_stored_ids: bool = False) -> Iterator[Delivery]:
+        """The rows of some listed files. No other file is opened.
+
+        Rows get the id of their file's path, unless they store one and ``keep_stored_ids`` is set.
+        """
         for files in in_batches(wanted.select("file_id", "path"), self._files_per_batch):
             layouts = _layouts(self._spark, [file.path for file in files])
             groups = defaultdict(list)
@@ -63,15 +68,16 @@ class LandingFolder:
                 (file_id, "not a Parquet file" if layouts.get(path) is None else None)
                 for file_id, path in files
             ]
+            parts = [self._read(paths, keep_stored_ids) for paths in groups.values()]
             yield Delivery(
                 small_table(self._spark, damage, "file_id string, damage string"),
-                _union(self._spark, [self._read(paths) for paths in groups.values()]),
+                _union(self._spark, parts),
             )
 
-    def _read(self, paths: list[str]) -> DataFrame:
+    def _read(self, paths: list[str], keep_stored_ids: bool) -> DataFrame:
         raw = self._spark.read.parquet(*paths)
-        from_path = f"{file_id_of('_metadata.file_path')} AS file_id"
-        return conform_fills(raw, "file_id" if "file_id" in raw.columns else from_path)
+        file_id = "file_id" if keep_stored_ids and "file_id" in raw.columns else current_file_id()
+        return conform_fills(raw, f"{file_id} AS file_id")
 
 
 class LandingTable:
@@ -119,9 +125,11 @@ def read_landing(spark: SparkSession, path: str, on_date: date | None = None) ->
     Without files the table is empty. Rows that carry their own ``file_id`` keep it. A file that is
     not Parquet raises ``ValueError``; the loader reports such a file and goes on instead.
     """
-    folder = LandingFolder(spark, path if on_date is None else f"{path}/{on_date:%Y%m%d}")
-    parts = []
-    for files, fills in folder.fetch(folder.listing()):
+    root = path if on_date is None else f"{path}/{on_date:%Y%m%d}"
+    if not Location(spark, root).exists():
+        return _union(spark, [])
+    folder, parts = LandingFolder(spark, root), []
+    for files, fills in folder.fetch(folder.listing(), keep_stored_ids=True):
         if damaged := files.where("damage IS NOT NULL").first():
             raise ValueError(f"{damaged.file_id} is {damaged.damage}")
         parts.append(fills)

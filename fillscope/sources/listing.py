@@ -3,6 +3,7 @@
 from collections.abc import Iterator
 from datetime import date
 from itertools import batched
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -11,22 +12,19 @@ from fillscope.functions.expressions import named
 from fillscope.functions.frames import small_table
 from fillscope.paths import Location
 
-LISTING_SCHEMA = "path string, object_key string, size_bytes bigint, last_modified timestamp"
 FILES_PER_BATCH = 20_000
 
 
 def list_files(spark: SparkSession, root: str, pattern: str = "*") -> DataFrame:
-    """The non-empty files at or below ``root``. ``object_key`` is the path relative to it."""
-    location = Location(spark, root)
-    if not location.exists():
-        return small_table(spark, [], LISTING_SCHEMA)
-    files = spark.read.load(root, "binaryFile", recursiveFileLookup=True, pathGlobFilter=pattern)
-    return files.selectExpr(
-        "path",
-        f"substring(path, {len(location.qualified().rstrip('/')) + 2}) AS object_key",
-        "length AS size_bytes",
-        "modificationTime AS last_modified",
-    )
+    """``path`` and ``size_bytes`` of the files at or below ``root``, and the key relative to it."""
+    index = spark.read.load(root, "binaryFile", recursiveFileLookup=True, pathGlobFilter=pattern)
+    files = index.selectExpr("path", "length AS size_bytes")
+    # Spark indexes a file of no bytes but gives it no row, and a failed upload must not go unseen.
+    if len(index._jdf.inputFiles()) > files.count():
+        paths = [(unquote(uri).replace(":///", ":/", 1),) for uri in index.inputFiles()]
+        files = small_table(spark, paths, "path string").join(files, "path", "left").fillna(0)
+    key_start = len(Location(spark, root).qualified().rstrip("/")) + 2
+    return files.selectExpr("*", f"substring(path, {key_start}) AS object_key")
 
 
 def in_batches(files: DataFrame, size: int = FILES_PER_BATCH) -> Iterator[tuple[Row, ...]]:
@@ -42,6 +40,11 @@ def file_id_of(path: str) -> str:
     return f"substring_index({path}, '/', -2)"
 
 
+def current_file_id() -> str:
+    """The id of the file that a row is being read from, spelled as a listing spells it."""
+    return file_id_of("url_decode(replace(_metadata.file_path, '+', '%2B'))")
+
+
 def leading_date(text: str) -> str:
     """The YYYYMMDD or YYYY-MM-DD date that the text starts with; null if it is impossible."""
     written = f"regexp_extract({text}, r'^(?!0000)(\\d{{8}}|\\d{{4}}-\\d\\d-\\d\\d)')"

@@ -1,21 +1,20 @@
 """Loading landing files as they arrive."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fillscope.jobs.load import load_new_files
 from fillscope.jobs.refresh import refresh_stale
-from fillscope.schemas import TABLE_SCHEMAS
+from fillscope.schemas import LANDING_COLUMNS, ddl
 from fillscope.sources.landing import LandingTable
-from fillscope.sources.listing import file_id_of
+from fillscope.sources.listing import current_file_id
 from fillscope.storage.store import Store
 from fillscope.streaming.sink import for_each_batch
 
 
 def watch_landing(spark: SparkSession, root: str, files_per_batch: int = 1_000) -> DataFrame:
     """The rows of the files that appear below ``root``, which must have the declared schema."""
-    rows = spark.readStream.schema(TABLE_SCHEMAS["landing_fills"]).load(
+    rows = spark.readStream.schema(ddl(LANDING_COLUMNS)).load(
         root,
         "parquet",
         recursiveFileLookup=True,
@@ -24,8 +23,7 @@ def watch_landing(spark: SparkSession, root: str, files_per_batch: int = 1_000)
         # Spark would otherwise pass over a file that is a week older than the newest one.
         maxFileAge="36500d",
     )
-    from_path = file_id_of("_metadata.file_path")
-    return rows.withColumn("file_id", F.expr(f"coalesce(file_id, {from_path})"))
+    return rows.selectExpr(f"{current_file_id()} AS file_id", "*")
 
 
 def start_file_ingest(

@@ -50,7 +50,9 @@ def test_from_archive_files_to_answers(run, tmp_path):
     assert "Failed: 20250801/1.lz4" in run("backfill", archive, landing, *dates)
     assert "loaded" in run("load", landing, store)
     assert "20250801" not in run("reconcile", store, landing)
+    assert "Set aside 0 fills" in run("analyse", archive, landing)
     assert "Refreshed 2 days" in run("refresh", store)
+    assert "Refreshed 1 days" in run("refresh", store, "--between", at(0), at(1))
     assert "Compacted 1 days" in run("compact", store)
     assert "fills/write=" in run("unused", store)
     assert "bob" in run("sql", store, "SELECT user_address FROM trader_profiles")

@@ -6,6 +6,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import AnalysisException
 
 from fillscope import Market, Store
 from fillscope.functions.times import HOUR_MS
@@ -80,6 +81,18 @@ class TestBackfill:
         )
         assert all(path.endswith(".zstd.parquet") for path in landed.inputFiles())
 
+    def test_a_file_of_no_bytes_is_reported(self, spark, store, tmp_path):
+        (tmp_path / "odd name+/20250801").mkdir(parents=True)
+        (tmp_path / "odd name+/20250801/1.lz4").write_bytes(ARCHIVE[0]["content"])
+        (tmp_path / "odd name+/20250801/2.lz4").touch()
+        source = ArchiveFolder(spark, str(tmp_path / "odd name+"))
+        assert statuses(backfill.backfill_archive(source, store)) == ["written", "failed"]
+        assert statuses(backfill.backfill_archive(source, store)) == ["skipped", "failed"]
+
+    def test_a_missing_archive_is_an_error(self, spark, store, tmp_path):
+        with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+            backfill.backfill_archive(ArchiveFolder(spark, str(tmp_path / "typo")), store)
+
     def test_a_stop_between_batches_loses_and_doubles_nothing(
         self, archive_folder, store, stop_at_commit
     ):
@@ -148,6 +161,19 @@ class TestLoad:
             report.select("status", "rows_loaded"), [("loaded", 1), ("loaded", 0), ("failed", 0)]
         )
 
+    def test_a_file_in_a_folder_is_known_by_its_path_whatever_it_holds(
+        self, spark, store, tmp_path
+    ):
+        folder = tmp_path / "landing/20250801"
+        folder.mkdir(parents=True)
+        rows = arrow_table("landing_fills", [landing_row("another/id.parquet")])
+        pq.write_table(rows, folder / "10.parquet")
+        pq.write_table(rows.drop_columns("file_id"), folder / "11 copy+1.parquet")
+        (folder / "12.parquet").touch()
+        report = load.load_new_files(LandingFolder(spark, str(folder.parent)), store)
+        assert statuses(report) == ["loaded", "loaded", "failed"]
+        assert store.read(catalog.FILLS).count() == 2
+
     def test_reconciliation(self, spark):
         files = {"1": [1, None], "02": [1, 2], "3": [1], "4": [1], "05": [1], "5": [2, 2]}
         landed = [landing_row(f"d/{name}", tid=tid) for name, tids in files.items() for tid in tids]

@@ -6,7 +6,6 @@ from itertools import batched
 from pyspark.sql import functions as F
 
 from fillscope.functions.times import DAY_MS
-from fillscope.plans.ordering import in_slices
 from fillscope.storage.catalog import FILLS, LANDED_FILES, LEDGER, REJECTED_FILES, UNREADABLE_FILES
 from fillscope.storage.facts import COMPACT_DAYS, noted_days
 from fillscope.storage.store import Store, Table
@@ -29,7 +28,9 @@ def compact_fills(
     order = ("day", "user_address", F.desc("time"))
     for days in batched(due, days_per_commit):
         with store.transaction() as changes:
-            clustered = in_slices(changes.read(FILLS, days), *order).drop("slice")
+            # The input partition splits copies of one row. Small ranges are merged into one file.
+            fills = changes.read(FILLS, days).withColumn("origin", F.spark_partition_id())
+            clustered = fills.repartitionByRange(*order, "origin").drop("origin")
             changes.replace(FILLS, clustered.sortWithinPartitions(*order), days, keep_layout=True)
             changes.notes[COMPACT_DAYS] = sorted(noted_days(changes, COMPACT_DAYS).union(days))
     return due

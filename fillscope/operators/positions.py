@@ -19,7 +19,8 @@ from fillscope.functions.amounts import amount, money_sum, product, ratio
 from fillscope.functions.expressions import named
 from fillscope.functions.fills import CLOSED_PNL, CLOSES, OPENS
 from fillscope.functions.times import HOUR_MS, day_of
-from fillscope.plans.ordering import EARLIER_ROWS, in_slices
+from fillscope.plans.ordering import EARLIER_ROWS
+from fillscope.plans.parallel import in_slices
 from fillscope.plans.scratch import checkpoint
 
 _POSITION = ("user_address", "coin")

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from fillscope.functions.amounts import plus
 from fillscope.functions.expressions import named
+from fillscope.plans.parallel import in_slices
 from fillscope.plans.scratch import checkpoint
 
 SortKey = Column | str
@@ -68,19 +69,6 @@ def quantile(value: str, fraction: float) -> str:
     return f"sum(IF({distance} < 1, {value} * CAST(1 - {distance} AS DECIMAL(5, 4)), NULL))"
 
 
-def in_slices(rows: DataFrame, *order: SortKey) -> DataFrame:
-    """Add ``slice``, a number that never falls along ``order``.
-
-    The input partition is the last range key, so even copies of one row are spread. The cuts come
-    from a sample and differ between runs: checkpoint the work before using ``slice`` twice.
-    """
-    return (
-        rows.withColumn("slice", F.spark_partition_id())
-        .repartitionByRange(*order, "slice")
-        .withColumn("slice", F.spark_partition_id())
-    )
-
-
 def with_running_total(rows: DataFrame, keys: Sequence[str], order: str, value: str) -> DataFrame:
     """Add ``running_total``: the exact sum of a notional per key, up to and including ``order``.
 

@@ -1,13 +1,15 @@
-"""Keeping the cluster busy when the work comes in few pieces."""
+"""Spreading work evenly over the cluster."""
 
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 MAX_CONCURRENT_JOBS = 8
-SMALL_WRITE_BYTES = 64 * 1024 * 1024
+BYTES_PER_SLICE = 16 * 1024 * 1024
+SMALL_WRITE_BYTES = 256 * 1024 * 1024
 
 
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], object]]) -> list:
@@ -26,14 +28,37 @@ def spread(files: DataFrame) -> DataFrame:
     return files if files.rdd.getNumPartitions() >= cores else files.repartition(cores)
 
 
+def in_slices(rows: DataFrame, *order: Column | str) -> DataFrame:
+    """Cut the rows into ranges of ``order`` with about equally many rows, numbered in ``slice``.
+
+    The input partition is the last range key, so even copies of one row are spread. Copies take
+    almost no space once compressed, and adaptive execution would put them back into one task; a
+    fixed number of slices, at most that of shuffle partitions, prevents it.
+
+    The cuts come from a sample and differ between runs: checkpoint before using ``slice`` twice.
+    """
+    spark = rows.sparkSession
+    wanted = max(spark.sparkContext.defaultParallelism, _estimated_bytes(rows) // BYTES_PER_SLICE)
+    slices = min(wanted, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return (
+        rows.withColumn("slice", F.spark_partition_id())
+        .repartitionByRange(slices, *order, "slice")
+        .withColumn("slice", F.spark_partition_id())
+    )
+
+
 def arrange_for_writing(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
-    """Shuffle rows so that a partitioned write makes few files and keeps all cores busy.
+    """Shuffle rows so that a partitioned write makes few files and splits a busy partition.
 
-    Rebalancing splits a busy partition over many tasks. It would put a small write into a single
-    task, though, whose time then goes into opening one file after another.
+    Rebalancing needs no sampling pass and sizes files by their bytes. It would put a small write
+    into a single task, though, whose time then goes into opening one file after another.
     """
     if not partition_by:
         return rows
-    if rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() > SMALL_WRITE_BYTES:
+    if _estimated_bytes(rows) > SMALL_WRITE_BYTES:
         return rows.hint("rebalance", *partition_by)
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *partition_by)
+    return in_slices(rows, *partition_by).drop("slice")
+
+
+def _estimated_bytes(rows: DataFrame) -> int:
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()

@@ -238,7 +238,7 @@ def _compact(spark: SparkSession, options: Options) -> None:
 @_command("unused", "store")
 def _unused(spark: SparkSession, options: Options) -> None:
     """List the paths that the store no longer reads. Nothing is removed."""
-    for path in Store(spark, options.store).snapshot().unused_paths():
+    for path in Store(spark, options.store).unused_paths():
         print(path)
 
 

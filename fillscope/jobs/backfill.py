@@ -42,7 +42,8 @@ def backfill_archive(
         files = files.where(F.expr(_DATE).isin(list(dates)))
     if hours is not None:
         files = files.where(F.expr(_HOUR).isin(list(hours)))
-    files = files.join(destination.read(LANDED_FILES), "file_id", "left")
+    stored = destination.snapshot()
+    files = files.join(stored.read(LANDED_FILES), "file_id", "left")
 
     reports = [
         files.where("landed_at IS NOT NULL").selectExpr(
@@ -56,10 +57,11 @@ def backfill_archive(
     for contents in source.fetch(files.where("landed_at IS NULL")):
         archive = DecodedArchive(contents)
         try:
-            with destination.transaction() as changes:
+            with destination.transaction(planned_on=stored) as changes:
                 reports.append(_land(changes, archive))
         finally:
             archive.discard()
+        stored = changes
     report = reduce(DataFrame.union, reports)
     if log.isEnabledFor(logging.INFO):
         log.info("Backfill: %s", backfill_totals(report).first().asDict())

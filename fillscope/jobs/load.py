@@ -37,11 +37,11 @@ def load_new_files(
     it, or 'failed' with a ``reason``. One invalid row fails a whole file, which the next run tries
     again. A file's rows and its ledger entry are committed together.
     """
-    files = source.listing()
+    stored, files = store.snapshot(), source.listing()
     if on_date is not None:
         files = files.where(F.expr(leading_date("file_id")) == on_date)
     files = checkpoint(
-        _one_spelling(files).join(_ledger_totals(store.read(ledger)), "padded_id", "left")
+        _one_spelling(files).join(_ledger_totals(stored.read(ledger)), "padded_id", "left")
     )
     reports = [
         files.where("entries IS NOT NULL").selectExpr(
@@ -53,8 +53,9 @@ def load_new_files(
         )
     ]
     for delivery in source.fetch(files.where("entries IS NULL")):
-        with store.transaction() as changes:
+        with store.transaction(planned_on=stored) as changes:
             reports.append(_load(changes, delivery, table, ledger))
+        stored = changes
     return reduce(DataFrame.union, reports)
 
 

@@ -1,6 +1,7 @@
 """A Spark session tuned for these jobs. The library also runs with default settings."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -64,3 +65,19 @@ def size_shuffles(spark: SparkSession, input_path: str) -> None:
     if spark.conf.get(setting, None) is None:
         size = Location(spark, input_path).size_bytes()
         spark.conf.set(setting, shuffle_partitions_for(size, spark.sparkContext.defaultParallelism))
+
+
+@contextmanager
+def changed_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply session settings for the length of the block."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

@@ -22,12 +22,17 @@ from fillscope.functions.frames import small_table
 from fillscope.paths import Location
 from fillscope.plans.parallel import arrange_for_writing
 from fillscope.plans.scratch import checkpoint, scratch_path
+from fillscope.schemas import ddl
 
 _COMMITS = "_commits"
 _UNPARTITIONED = ""
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
+class ConcurrentWrite(RuntimeError):
+    """Another job changed the store. The refused job can simply be run again."""
+
+
 @dataclass(frozen=True)
 class Table:
     """A table's name and layout. With a ``schema`` it reads as empty until it is first written.
@@ -69,7 +74,8 @@ class Snapshot:
 
     def read(self, table: Table, partitions: Iterable | None = None) -> DataFrame:
         """The table's rows. Naming ``partitions`` avoids even listing the files of the others."""
-        schema = self._tables[table.name]["schema"] if self.has(table) else table.schema
+        columns = self._tables[table.name]["columns"] if self.has(table) else {}
+        schema = ddl(columns) if columns else table.schema
         if schema is None:
             raise LookupError(f"{self.root} has no table {table.name}")
         folders = self.folders(table, partitions)
@@ -77,32 +83,7 @@ class Snapshot:
             return small_table(self.spark, [], schema)
         base = f"{self.root}/{table.name}"
         rows = self.spark.read.load(folders, table.format, schema, basePath=base)
-        return rows.selectExpr(*(f"`{name}`" for name in self._tables[table.name]["columns"]))
-
-    def unused_paths(self) -> list[str]:
-        """Older commit files, and the folders of these tables that were replaced or abandoned.
-
-        They are safe to remove while no job is writing and no reader holds an older snapshot.
-        """
-        used = {
-            folder
-            for table in self._tables.values()
-            for folders in table["folders"].values()
-            for folder in folders
-        }
-        parents = {folder.rpartition("/")[0] for folder in used} | set(self._tables)
-        found = {
-            f"{parent}/{name}"
-            for parent in parents
-            for name in Location(self.spark, f"{self.root}/{parent}").names()
-            if "=" in name
-        }
-        older_commits = {
-            f"{_COMMITS}/{name}"
-            for name in Location(self.spark, f"{self.root}/{_COMMITS}").names()
-            if name < _commit_name(self.version)
-        }
-        return sorted(f"{self.root}/{path}" for path in (found - used - parents) | older_commits)
+        return rows.selectExpr(*(f"`{name}`" for name in columns))
 
     def _folders_by_partition(self, table: Table) -> dict[str, list[str]]:
         return self._tables[table.name]["folders"] if self.has(table) else {}
@@ -147,6 +128,12 @@ class Transaction(Snapshot):
             self.replace(table, kept.unionByName(changed), partitions)
 
     def _write(self, table: Table, rows: DataFrame, replaced: Iterable) -> list[str]:
+        gone, columns = set(map(_partition_name, replaced)), dict(rows.dtypes)
+        stored = self._folders_by_partition(table)
+        folders = {name: list(kept) for name, kept in stored.items() if name not in gone}
+        if folders and columns != self._tables[table.name]["columns"]:
+            raise ValueError(f"These columns differ from those of table {table.name}: {columns}")
+
         folder = f"{table.name}/write=v{self.version + 1}-{uuid.uuid4().hex[:12]}"
         path = f"{self.root}/{folder}"
         options = {"compression": "zstd"} if table.format == "parquet" else {}
@@ -156,16 +143,9 @@ class Transaction(Snapshot):
         if table.partition_by:
             names = [name for name in Location(self.spark, path).names() if "=" in name]
             written = {name.partition("=")[2]: f"{folder}/{name}" for name in names}
-        gone = set(map(_partition_name, replaced))
-        stored = self._folders_by_partition(table)
-        folders = {name: list(kept) for name, kept in stored.items() if name not in gone}
         for name, new_folder in written.items():
             folders.setdefault(name, []).append(new_folder)
-        self._tables[table.name] = {
-            "schema": rows.schema.toNullable().toDDL(),
-            "columns": rows.columns,
-            "folders": folders,
-        }
+        self._tables[table.name] = {"columns": columns, "folders": folders}
         return list(written)
 
 
@@ -191,17 +171,48 @@ class Store:
         return self.snapshot().read(table)
 
     @contextmanager
-    def transaction(self) -> Iterator[Transaction]:
+    def transaction(self, planned_on: Snapshot | None = None) -> Iterator[Transaction]:
         """Publish the block's writes when it ends without an error.
 
-        Raises ``FileExistsError``, and publishes nothing, if another writer committed meanwhile.
+        Raises :class:`ConcurrentWrite`, and publishes nothing, if another writer commits during the
+        block or has done so since the snapshot that the work was ``planned_on``.
         """
         before = self._newest_state()
+        if planned_on is not None and planned_on.version != before["version"]:
+            raise ConcurrentWrite(self.root)
         state = copy.deepcopy(before)
-        yield Transaction(self.spark, self.root, state)
+        changes = Transaction(self.spark, self.root, state)
+        yield changes
         if state != before:
             state["version"] += 1
-            self._commits.publish_text(_commit_name(state["version"]), json.dumps(state))
+            try:
+                self._commits.publish_text(_commit_name(state["version"]), json.dumps(state))
+            except FileExistsError as error:
+                raise ConcurrentWrite(self.root) from error
+            changes.version = state["version"]
+
+    def unused_paths(self) -> list[str]:
+        """Older commit files, and the tables' folders that were replaced or abandoned.
+
+        They are safe to remove while no job is writing and no reader holds an older snapshot.
+        """
+        state = self._newest_state()
+        used = {
+            folder
+            for table in state["tables"].values()
+            for folders in table["folders"].values()
+            for folder in folders
+        }
+        parents = {folder.rpartition("/")[0] for folder in used} | set(state["tables"])
+        found = {
+            f"{parent}/{name}"
+            for parent in parents
+            for name in Location(self.spark, f"{self.root}/{parent}").names()
+            if "=" in name
+        }
+        newest = _commit_name(state["version"])
+        older_commits = {f"{_COMMITS}/{name}" for name in self._commits.names() if name < newest}
+        return sorted(f"{self.root}/{path}" for path in (found - used - parents) | older_commits)
 
     def _newest_state(self) -> dict:
         commits = [name for name in self._commits.names() if name.endswith(".json")]

@@ -15,6 +15,7 @@ from fillscope.plans.lookup import Lookup
 from fillscope.plans.ordering import with_running_total
 from fillscope.plans.parallel import run_together
 from fillscope.plans.scratch import checkpoint
+from fillscope.session import changed_settings
 from fillscope.storage.catalog import BY_DAY
 from fillscope.storage.store import Snapshot, Store, Table, Transaction
 from fillscope.streaming.sink import commit_each_batch
@@ -42,11 +43,13 @@ def start_smart_positioning(
     store: Store,
     every: str | None = None,
     lateness: str = "7 days",
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Publish, per coin, what smart traders opened in hours that start every 15 minutes.
 
     A window takes fills until it is ``lateness`` behind the newest one. For an exact count, its
-    state holds the traders seen, split by address into shards of bounded size. Read the result with
+    state holds the traders seen, split by address into shards of bounded size. The first start
+    fixes ``state_partitions``, by default one per core. Read the result with
     :func:`smart_positioning`.
     """
     with store.transaction() as changes:
@@ -75,7 +78,15 @@ def start_smart_positioning(
     def publish(changes: Transaction, updated: DataFrame) -> None:
         changes.upsert(POSITIONING_SHARDS, updated, ("coin", "window_start", "shard"))
 
-    return commit_each_batch(windows, store, "smart_positioning", publish, every)
+    # A query keeps the settings that it starts with. Every state partition writes a file in every
+    # batch, so it needs far fewer of them than a batch job needs shuffle partitions.
+    partitions = state_partitions or store.spark.sparkContext.defaultParallelism
+    settings = {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+    }
+    with changed_settings(fills.sparkSession, settings):
+        return commit_each_batch(windows, store, "smart_positioning", publish, every)
 
 
 def smart_positioning(snapshot: Snapshot) -> DataFrame:
@@ -103,15 +114,16 @@ def start_whale_alerts(
 ) -> StreamingQuery:
     """Append one alert at the moment when a smart trader's order has opened more than ``floor``.
 
-    Batches must come in ascending time. Each appends its notional per order to a table. Order ids
-    rise with time, so the range of a batch's ids skips most of that table's files.
+    Batches must come in ascending time. Each appends its notional per order to a table, and reads
+    back only its own orders. Order ids rise with time, so their range also skips older files.
     """
 
     def apply(changes: Transaction, opens: DataFrame) -> None:
         total = named(notional="sum(notional)")
         moments = checkpoint(opens.groupBy(*ORDER_KEY, "time").agg(*total))
         lowest, highest = moments.selectExpr("min(oid)", "max(oid)").first()
-        earlier = changes.read(ORDER_NOTIONALS).where(F.col("oid").between(lowest, highest))
+        in_range = changes.read(ORDER_NOTIONALS).where(F.col("oid").between(lowest, highest))
+        earlier = Lookup(moments.select("oid").distinct(), "oid").matching(in_range)
         # What earlier batches opened has no time, which sorts it first.
         timeline = moments.unionByName(earlier, allowMissingColumns=True)
         before = plus("running_total", "-notional")

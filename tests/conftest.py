@@ -1,7 +1,6 @@
 import os
 from collections.abc import Callable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
-from contextlib import contextmanager
 from itertools import count
 
 import pytest
@@ -10,6 +9,7 @@ from pyspark.sql import SparkSession
 from fillscope import Store, build_session
 from fillscope.paths import Location
 from fillscope.plans.lookup import BROADCAST_LIMIT_SETTING
+from fillscope.session import changed_settings
 
 # With these, small tables take the paths that large ones take: many slices and no lookup broadcast.
 AS_IF_LARGE = {
@@ -81,21 +81,6 @@ def side_by_side(request, finished_checks):
     return run
 
 
-@contextmanager
-def changed_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    before = {key: spark.conf.get(key, None) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
-
-
 class Stopped(Exception):
     """Stands for a job being killed."""
 

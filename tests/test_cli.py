@@ -6,7 +6,7 @@ import pytest
 from fillscope import Store
 from fillscope.cli import main
 from fillscope.queries.index import QUERIES
-from fillscope.session import shuffle_partitions_for, size_shuffles
+from fillscope.session import changed_settings, shuffle_partitions_for, size_shuffles
 from fillscope.streaming.signals import WHALE_ALERTS
 from tests.builders import (
     archive_file,
@@ -21,7 +21,6 @@ from tests.builders import (
     smart_record,
     write_folder,
 )
-from tests.conftest import changed_settings
 
 
 @pytest.fixture

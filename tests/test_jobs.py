@@ -16,6 +16,7 @@ from fillscope.sources.conform import conform_fills
 from fillscope.sources.landing import LandingFolder, LandingTable
 from fillscope.storage import catalog
 from fillscope.storage.facts import append_fills
+from fillscope.storage.store import ConcurrentWrite
 from tests.builders import (
     archive_file,
     arrow_table,
@@ -148,6 +149,18 @@ class TestLoad:
         assert store.snapshot().days(catalog.FILLS) == [at(-30), at(0)]
         ingest.check_ledger_total(store.snapshot())
 
+    def test_overlapping_runs_do_not_load_a_file_twice(self, spark, store):
+        rows = table(spark, "landing_fills", [landing_row("20250801/1.parquet")])
+
+        class Overtaken(LandingTable):
+            def fetch(self, wanted):
+                load.load_new_files(LandingTable(rows), store)
+                return super().fetch(wanted)
+
+        with pytest.raises(ConcurrentWrite):
+            load.load_new_files(Overtaken(rows), store)
+        assert store.read(catalog.FILLS).count() == 1
+
     def test_a_damaged_file_in_a_folder_stops_no_other(self, spark, store, tmp_path):
         rows = arrow_table("landing_fills", [landing_row("")]).drop_columns("file_id")
         for day in ("20250801", "20250802"):

@@ -13,6 +13,7 @@ Number = int | float | Decimal
 
 AMOUNT_PATTERN = r"\A-?[0-9]{1,12}(\.[0-9]{1,8})?\z"
 BASIS_POINTS = 10_000
+NOTIONAL_LIMIT = 1e22
 
 
 def is_amount(text: str) -> str:

@@ -11,7 +11,7 @@ from fillscope.plans.lookup import Lookup
 from fillscope.plans.scratch import checkpoint
 from fillscope.sources.tables import read_table
 from fillscope.storage import catalog
-from fillscope.storage.store import Snapshot, Table
+from fillscope.storage.store import Snapshot, Store, Table
 
 
 class Market:
@@ -37,7 +37,10 @@ class Market:
 
     @classmethod
     def in_folder(cls, spark: SparkSession, data_dir: str, *, reuse: bool = False) -> "Market":
-        """The market of the ``fills`` table in a data folder."""
+        """The market of a data folder's ``fills`` table, or of the store that the folder is."""
+        stored = Store(spark, data_dir).snapshot()
+        if stored.has(catalog.FILLS):
+            return cls(stored=stored, reuse=reuse)
         return cls(read_table(spark, data_dir, "fills"), reuse=reuse)
 
     @cached_property

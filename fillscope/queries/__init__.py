@@ -3,4 +3,6 @@
 Every public function in these modules takes ``(spark, data_dir)``, reads whole tables from the
 folder, and returns a DataFrame with amounts as doubles. Those that run a job do so in a new store
 under ``spark.checkpoint.dir`` and leave the folder unchanged.
+
+Analyses of fills also take a store as their folder, and then read its rollups and profiles.
 """

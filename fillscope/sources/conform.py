@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from fillscope.functions.amounts import is_amount
+from fillscope.functions.amounts import NOTIONAL_LIMIT, is_amount
 from fillscope.functions.expressions import first_match
 from fillscope.schemas import FILL_COLUMNS, LIQUIDATION_KEYS, SOURCE_NAMES
 
@@ -16,6 +16,8 @@ FILL_PROBLEM = first_match(
         **{f"{name} is missing": f"{name} IS NULL" for name in REQUIRED_COLUMNS},
         "side is not one character": "length(side) != 1",
         **{f"{name} is not an amount": f"NOT {is_amount(name)}" for name in AMOUNT_COLUMNS},
+        # One such fill in the table would stop every later job with an overflow.
+        "notional is too large": f"abs(double(px) * double(sz)) >= {NOTIONAL_LIMIT}",
     }
 )
 

@@ -27,6 +27,13 @@ COIN_HOURLY = Table(
     BY_DAY,
 )
 
+# A time that is no timestamp, such as one in nanoseconds, would fail its batch on every retry.
+_LATEST_TIME = 9 * 10**15
+_PROBLEM = (
+    f"coalesce({FILL_PROBLEM},"
+    f" IF(time BETWEEN -{_LATEST_TIME} AND {_LATEST_TIME}, NULL, 'time is out of range'))"
+)
+
 
 def start_live_feed(messages: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
     """Append the valid fills of a stream of ``message_id`` and ``payload``, however late they are.
@@ -40,7 +47,7 @@ def start_live_feed(messages: DataFrame, store: Store, every: str | None = None)
 def _apply(changes: Transaction, messages: DataFrame) -> None:
     blocks = _unseen_blocks(changes, messages)
     events = conform_fills(block_fills(blocks.where("problem IS NULL"), "message_id"), "message_id")
-    fills = checkpoint(events.select("*", *named(problem=FILL_PROBLEM)))
+    fills = checkpoint(events.select("*", *named(problem=_PROBLEM)))
     accepted = fills.where("problem IS NULL")
 
     bad_messages = blocks.selectExpr("message_id", "problem AS reason", "content")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from fillscope.operators.positions import PositionHistory
+from fillscope.plans.lookup import Lookup
 from fillscope.plans.parallel import run_together
 from fillscope.storage.store import Store, Table, Transaction
 from fillscope.streaming.sink import commit_each_batch
@@ -28,9 +29,13 @@ def start_closed_trades(fills: DataFrame, store: Store, every: str | None = None
 
 
 def _apply(changes: Transaction, fills: DataFrame) -> None:
-    history = PositionHistory(fills, already_open=changes.read(OPEN_POSITIONS))
+    # The positions of traders who are not in the batch are copied without being sorted.
+    active = Lookup(fills.select("user_address").distinct(), "user_address")
+    before = changes.read(OPEN_POSITIONS)
+    history = PositionHistory(fills, already_open=active.matching(before))
+    after = history.open_positions().unionByName(active.missing(before))
     writes = [
         partial(changes.append, CLOSED_TRADES, history.closed_trades()),
-        partial(changes.replace, OPEN_POSITIONS, history.open_positions()),
+        partial(changes.replace, OPEN_POSITIONS, after),
     ]
     run_together(changes.spark, writes)

@@ -118,6 +118,14 @@ class TestLoad:
         assert statuses(report) == ["loaded"] * 5 + ["skipped"]
         assert store.read(catalog.FILLS).count() == store.read(catalog.LEDGER).count() == 6
 
+    def test_a_fill_too_large_to_sum_fails_its_file_and_not_the_job(self, spark, store):
+        largest = "999999999999.99999999"
+        sizes = {"20250801/10.parquet": largest, "20250801/11.parquet": "1000000000"}
+        rows = [landing_row(name, px=largest, sz=size) for name, size in sizes.items()]
+        report = load.load_new_files(landing(spark, rows), store)
+        expected = [("notional is too large", 0.0), (None, 1e21)]
+        assert_same_rows(report.select("reason", "volume"), expected)
+
     def test_both_spellings_of_an_hour_are_one_file(self, spark, store):
         both = [
             landing_row("20250801/8-1.parquet", "short"),

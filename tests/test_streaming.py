@@ -101,7 +101,7 @@ def test_the_live_feed_counts_a_payload_once_and_quarantines_the_rest(store, del
 
     first = block(event(), event(), event("bob", sz="n/a"))
     send(first, first, "ping", None, block(event("cy", time=at(0, 5))))
-    send(block(event("dee", time=at(50))), stop=True)
+    send(block(event("dee", time=at(50)), event(time=at(0) * 10**6)), stop=True)
     send(first, "ping", "{}", block(event(time=at(0, ms=9)), event("bob")))
 
     assert_same_rows(
@@ -113,7 +113,12 @@ def test_the_live_feed_counts_a_payload_once_and_quarantines_the_rest(store, del
     assert store.read(catalog.FILLS).count() == 6
     assert_same_rows(
         store.read(live.QUARANTINE).select("message_id", "reason"),
-        [(0, "sz is not an amount"), (2, "not a JSON object"), (3, "not a JSON object")],
+        [
+            (0, "sz is not an amount"),
+            (2, "not a JSON object"),
+            (3, "not a JSON object"),
+            (5, "time is out of range"),
+        ],
     )
 
 

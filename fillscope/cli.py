@@ -60,6 +60,7 @@ _ARGUMENTS = {
     "--save": {"help": "write the whole result as Parquet to this new folder"},
     "--rows": {"type": int, "default": 40, "help": "rows to print"},
 }
+_INPUTS = ("folder", "archive", "landing", "store", "data_dir")
 _SHOWN = ("--save", "--rows")
 _COMMANDS: dict[str, tuple[Callable[[SparkSession, Options], None], Sequence[str]]] = {}
 
@@ -81,14 +82,15 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
         return
     logging.basicConfig(format="%(message)s")
     logging.getLogger("fillscope").setLevel(logging.INFO)
-    action, (main_input, *_) = _COMMANDS[options.command]
+    action, argument_names = _COMMANDS[options.command]
+    main_input = next(name for name in argument_names if name in _INPUTS)
     spark = spark or build_session()
     size_shuffles(spark, getattr(options, main_input))
     action(spark, options)
 
 
 def _command(name: str, *argument_names: str) -> Callable:
-    """Register a command. Its first argument is the path of its main input."""
+    """Register a command. The first of its input paths decides the size of shuffles."""
 
     def register(action: Callable) -> Callable:
         _COMMANDS[name] = (action, argument_names)

@@ -13,7 +13,7 @@ Number = int | float | Decimal
 
 AMOUNT_PATTERN = r"\A-?[0-9]{1,12}(\.[0-9]{1,8})?\z"
 BASIS_POINTS = 10_000
-NOTIONAL_LIMIT = 1e22
+NOTIONAL_LIMIT = 10**22
 
 
 def is_amount(text: str) -> str:
@@ -77,11 +77,14 @@ def rounded_ratio(numerator: str, divisor: str, places: int, times: int = 1) ->
     """``times`` the exact quotient, rounded half away from zero to at most five places.
 
     Decimal division rounds on its own, and rounding that again can be off by one. So the quotient
-    is first cut off, exactly, one place further than is wanted.
+    is first cut off, exactly, one place further than is wanted. A numerator too large for that,
+    which takes 10^13 or more, gives a quotient of 14 significant digits instead of an overflow.
     """
     unit = 10 ** (places + 1)
     top, bottom = f"({_shifted(numerator)} * {times * unit})", _shifted(divisor)
-    return f"round(try_divide({top} - try_mod({top}, {bottom}), {bottom}) / {unit}, {places})"
+    exact = f"round(try_divide({top} - try_mod({top}, {bottom}), {bottom}) / {unit}, {places})"
+    nearly = rounded_double(f"{ratio(numerator, divisor)} * {times}", places)
+    return f"IF(abs({numerator}) < {NOTIONAL_LIMIT // (times * unit)}BD, {exact}, {nearly})"
 
 
 def percent(part: str, whole: str, places: int = 1) -> str:

@@ -12,8 +12,9 @@ from fillscope.functions.frames import small_table
 
 
 def evaluate(spark, expression: str, pairs: list[tuple], kind: str = "decimal(38, 16)") -> list:
-    rows = small_table(spark, pairs, f"a {kind}, b {kind}").selectExpr(expression).collect()
-    return [row[0] for row in rows]
+    # Without the coalesce, the optimizer would compute the result and no generated code would run.
+    rows = small_table(spark, pairs, f"a {kind}, b {kind}").coalesce(1)
+    return [row[0] for row in rows.selectExpr(expression).collect()]
 
 
 def half_away(value: Fraction, places: int) -> Fraction:
@@ -65,6 +66,12 @@ def test_ratios_are_rounded_once_and_away_from_zero(spark, places, times):
     assert list(map(Fraction, found)) == expected
 
 
+def test_ratios_of_huge_totals_do_not_overflow(spark):
+    pairs = [(10**13 - 1, 3 * 10**16), (10**13, 3 * 10**16), (-2 * 10**21, 3 * 10**21)]
+    found = evaluate(spark, amounts.rounded_ratio("a", "b", 4, times=10_000), pairs)
+    assert found == [Decimal("3.3333"), Decimal("3.3333"), Decimal("-6666.6667")]
+
+
 def test_binary_noise_does_not_decide_a_rounding_tie(spark):
     pairs = [(23.0, 80.0), (-23.0, 80.0), (None, 1.0)]
     assert 23 / 80 * 100 < 28.75

@@ -112,6 +112,13 @@ def test_shuffles_are_sized_from_the_input_unless_the_user_chose(spark, tmp_path
         assert int(spark.conf.get(setting)) == 2 * spark.sparkContext.defaultParallelism
 
 
+def test_a_query_sizes_its_shuffles_by_its_data(run, data_root, monkeypatch):
+    measured = []
+    monkeypatch.setattr("fillscope.cli.size_shuffles", lambda _, path: measured.append(path))
+    run("query", "maker_taker_stats", f"{data_root}/sf0.001")
+    assert measured == [f"{data_root}/sf0.001"]
+
+
 def test_a_mistyped_store_is_an_error(run, tmp_path):
     with pytest.raises(SystemExit, match="no store"):
         run("sql", tmp_path / "typo", "SELECT * FROM fills")

@@ -1,5 +1,7 @@
 """Joins of a large, skewed table with a table that has one row per key."""
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -48,10 +50,11 @@ class Lookup:
         if self._fits_broadcast:
             return rows.join(F.broadcast(self.table), self.key, how)
         salts = self._salts_of_key(rows)
+        salt = f"salt_{uuid.uuid4().hex}"
         # Salting by input partition spreads identical rows too, and a retried task repeats it.
-        salted = rows.withColumn("salt", F.spark_partition_id() % salts)
-        copies = self.table.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-        return salted.join(copies.hint("merge"), [self.key, "salt"], how).drop("salt")
+        salted = rows.withColumn(salt, F.spark_partition_id() % salts)
+        copies = self.table.withColumn(salt, F.explode(F.sequence(F.lit(0), salts - 1)))
+        return salted.join(copies.hint("merge"), [self.key, salt], how).drop(salt)
 
     def _salts_of_key(self, rows: DataFrame) -> Column:
         """Many salts for the most frequent keys and one for the rest, so the table barely grows.

@@ -3,25 +3,25 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from fillscope.functions.expressions import named
-from fillscope.llm import exact_dedup, quality, secret_scan, simhash, url_filter
-from fillscope.llm.tables import read_table
-from fillscope.llm.url_filter import Rule
-
-# A third of the documents, whose labels are kept for measuring and never learned.
-HELD_OUT = "crc32(CAST(doc_id AS STRING)) % 3 = 1"
-URL_RULES = (
-    Rule("allow", "org", "/"),
-    Rule("block", "example.org", "/es/"),
-    Rule("block", "example.org", "/en/1"),
-    Rule("allow", "com", "/fr/"),
-    Rule("block", "com", "/de/"),
+from fillscope.llm import (
+    embedding_dedup,
+    exact_dedup,
+    mixing,
+    recipes,
+    secret_scan,
+    simhash,
+    token_files,
+    url_filter,
 )
+from fillscope.llm.recipes import documents
+from fillscope.llm.tables import read_table
+from fillscope.plans.scratch import scratch_path
 
 
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's SimHash of three-word shingles, and its group of near copies within 2 bits."""
-    documents = read_table(spark, data_dir, "documents")
-    return simhash.near_duplicates(documents, shingle_words=3, max_distance=2)
+    """Each document's SimHash of three-word shingles, and its group of near copies."""
+    docs = documents(spark, data_dir)
+    return simhash.near_duplicates(docs, recipes.SHINGLE_WORDS, recipes.MAX_BIT_DISTANCE)
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,7 +32,12 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     outcomes = read_table(spark, data_dir, "labels").select(
         *named(page_id="doc_id", good="quality = 1 AND toxic IS DISTINCT FROM 1")
     )
-    return url_filter.filter_urls(read_table(spark, data_dir, "pages"), outcomes, URL_RULES)
+    return url_filter.filter_urls(read_table(spark, data_dir, "pages"), outcomes, recipes.URL_RULES)
+
+
+def sentence_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's SentencePiece ids, and whether they decode to its text."""
+    return recipes.checked_pieces(documents(spark, data_dir))
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,14 +47,15 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """
 
     def listed(findings: str) -> str:
-        return f"array_join(transform({findings}, f -> concat_ws(':', f.kind, f.start, f.end)), ',')"
+        span = "concat_ws(':', f.kind, f.start, f.end)"
+        return f"array_join(transform({findings}, f -> {span}), ',')"
 
     def counted(condition: str) -> str:
         return f"bigint(size(filter(findings, f -> {condition})))"
 
-    documents = read_table(spark, data_dir, "documents")
+    docs = documents(spark, data_dir)
     base = f"filter(findings, f -> f.kind != '{secret_scan.OWNED.kind}')"
-    return secret_scan.scan_secrets(documents, repository="doc_id", owner="source").select(
+    return secret_scan.scan_secrets(docs, repository="doc_id", owner="source").select(
         "doc_id",
         *named(
             n_assign=counted("f.kind = 'assign'"),
@@ -64,14 +70,39 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def mixing_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's domain membership, and the rate and copies that meet the target weights."""
+    classifier = recipes.domain_classifier(spark, data_dir)
+    memberships = classifier.memberships(documents(spark, data_dir))
+    return mixing.fit_mix(memberships, recipes.TARGET_WEIGHTS).rates.select(
+        "doc_id",
+        "n_tokens",
+        "rate",
+        "copies",
+        *named(**{f"share_{name}": f"membership['{name}']" for name in recipes.TARGET_WEIGHTS}),
+    )
+
+
+def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's number of near copies under its label, and the group that they connect."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return embedding_dedup.embedding_duplicates(vectors, recipes.MIN_COSINE)
+
+
+def token_file_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the documents as token files, and read back each one's place, length and checksum."""
+    folder = scratch_path(spark, "tokens")
+    token_files.write_token_files(documents(spark, data_dir), folder)
+    stored = token_files.read_token_files(spark, folder)
+    return stored.select("doc_id", "start", "n_tokens", *named(ids_crc32="crc32(ids)"))
+
+
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's group of texts that are equal but for the case of A-Z, and the one to keep."""
-    return exact_dedup.exact_duplicates(read_table(spark, data_dir, "documents"))
+    """Each document's group of texts that differ only in the case of A-Z, and the one to keep."""
+    return exact_dedup.exact_duplicates(documents(spark, data_dir))
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality score, from a model that has not seen the held-out labels."""
-    documents = read_table(spark, data_dir, "documents")
-    labels = read_table(spark, data_dir, "labels").where(f"NOT ({HELD_OUT})")
-    scores = quality.fit_quality_classifier(documents, labels).score(documents)
-    return scores.select("doc_id", *named(held_out=HELD_OUT), "score", "predicted")
+    scores = recipes.quality_classifier(spark, data_dir).score(documents(spark, data_dir))
+    return scores.select("doc_id", *named(held_out=recipes.HELD_OUT), "score", "predicted")

@@ -1,9 +1,10 @@
 """Allowing and blocking pages by address: explicit rules first, then the host's reputation.
 
 A host's share of good pages is beta-binomial. Its prior is centred on its registered domain, the
-domain's on its public suffix, and the suffix's on the whole corpus. How strong each prior is follows
-from how much siblings at that level really differ. So a host with many labelled pages is judged on
-its own record, and one with few or none on its relatives'. Everything is a DataFrame expression.
+domain's on its public suffix, and the suffix's on the whole corpus. How strong each prior is
+follows from how much siblings at that level really differ. So a host with many labelled pages is
+judged on its own record, and one with few or none on its relatives'. Everything here is a
+DataFrame expression.
 """
 
 import re
@@ -93,8 +94,8 @@ def host_reputation(
 ) -> DataFrame:
     """One row for each ``site``, which is a host without user, port and final dot.
 
-    It has the site's ``domain`` and ``suffix``, its ``good`` and ``labelled`` pages, the posterior's
-    ``alpha`` and ``beta``, their mean ``reputation`` and its one-sided ``upper_bound``.
+    It has the site's ``domain`` and ``suffix``, its ``good`` and ``labelled`` pages, the
+    posterior's ``alpha`` and ``beta``, their mean ``reputation`` and its one-sided ``upper_bound``.
     """
     labels = outcomes.groupBy("page_id").agg(*named(good="avg(double(good))"))
     sites = (
@@ -186,7 +187,8 @@ def _lower_beta_quantile(alpha: str, beta: str, z: float) -> str:
     a, b, z = f"greatest({alpha}, 0.5D)", f"greatest({beta}, 0.5D)", double_literal(z)
     u, v = f"(1 / (9 * {a}))", f"(1 / (9 * {b}))"
     margin = f"greatest(pow(1 - {u}, 2) - {z} * {z} * {u}, 0)"
-    root = f"{margin} / ((1 - {u}) * (1 - {v}) + {z} * sqrt({margin} * {v} + pow(1 - {v}, 2) * {u}))"
+    spread = f"sqrt({margin} * {v} + pow(1 - {v}, 2) * {u})"
+    root = f"{margin} / ((1 - {u}) * (1 - {v}) + {z} * {spread})"
     return f"(1 - {b} / ({b} + {a} * pow({root}, 3)))"
 
 

@@ -22,9 +22,9 @@ class Boosting:
     bins: int = 32
     pair_bins: int = 8
     pairs: int = 6
-    rounds: int = 40
-    pair_rounds: int = 15
-    learning_rate: float = 0.05
+    rounds: int = 100
+    pair_rounds: int = 20
+    learning_rate: float = 0.1
 
 
 @dataclass(frozen=True)
@@ -125,24 +125,44 @@ def _histogram(term: Term, cells: np.ndarray, slopes: tuple[np.ndarray, np.ndarr
 
 
 def _best_tree(histogram: np.ndarray) -> tuple[float, np.ndarray]:
-    """The gain and the cell values of a tree of depth two. In a pair, it cuts both features."""
-    axes = list(range(histogram.ndim - 1))
-    trees = [_tree(histogram, (first, second)) for first, second in zip(axes, reversed(axes))]
+    """The gain and the cell values of a tree of depth two.
+
+    In a pair it cuts both features. A pure interaction shows in neither feature alone, so there the
+    first cut is chosen by what the best second cuts gain.
+    """
+    if histogram.ndim == 2:
+        trees = [_line_tree(histogram, depth=2)]
+    else:
+        trees = [_grid_tree(histogram), _grid_tree(histogram.swapaxes(0, 1)).T]
     gains = [float((tree * histogram[..., 0]).sum()) for tree in trees]
     return max(gains), trees[int(np.argmax(gains))]
 
 
-def _tree(histogram: np.ndarray, cut_axes: tuple[int, ...]) -> np.ndarray:
-    """Newton steps by cell, after the best cut along each of ``cut_axes`` in turn."""
-    if not cut_axes or histogram.shape[cut_axes[0]] == 1:
-        gradient, curvature = histogram.reshape(-1, 2).sum(axis=0)
-        return np.full(histogram.shape[:-1], gradient / (curvature + LEAF_PENALTY))
-    axis = cut_axes[0]
-    bins = histogram.swapaxes(0, axis).reshape(histogram.shape[axis], -1, 2).sum(axis=1)
-    below = bins.cumsum(axis=0)[:-1]
-    above = bins.sum(axis=0) - below
-    gains = sum(side[:, 0] ** 2 / (side[:, 1] + LEAF_PENALTY) for side in (below, above))
-    # Cuts across empty bins tie. The middle one leaves the widest margin on both sides.
+def _line_tree(bins: np.ndarray, depth: int) -> np.ndarray:
+    """A Newton step for each bin, equal within a leaf."""
+    if depth == 0 or len(bins) == 1:
+        gradient, curvature = bins.sum(axis=0)
+        return np.full(len(bins), gradient / (curvature + LEAF_PENALTY))
+    sides = np.split(bins, [_best_cut(_cut_gains(bins))])
+    return np.concatenate([_line_tree(side, depth - 1) for side in sides])
+
+
+def _grid_tree(grid: np.ndarray) -> np.ndarray:
+    """One cut between the rows, and then one between the columns on each side of it."""
+    below = grid.cumsum(axis=0)[:-1]
+    gains = sum(_cut_gains(side).max(axis=1) for side in (below, grid.sum(axis=0) - below))
+    sides = np.split(grid, [_best_cut(gains)])
+    return np.vstack([np.tile(_line_tree(side.sum(axis=0), 1), (len(side), 1)) for side in sides])
+
+
+def _cut_gains(bins: np.ndarray) -> np.ndarray:
+    """The gain of each cut between neighbouring bins, which lie along the last axis but one."""
+    below = bins.cumsum(axis=-2)[..., :-1, :]
+    above = bins.sum(axis=-2, keepdims=True) - below
+    return sum(side[..., 0] ** 2 / (side[..., 1] + LEAF_PENALTY) for side in (below, above))
+
+
+def _best_cut(gains: np.ndarray) -> int:
+    """Cuts across empty bins tie. The middle one leaves the widest margin on both sides."""
     best = np.flatnonzero(gains == gains.max())
-    sides = np.split(histogram, [best[len(best) // 2] + 1], axis)
-    return np.concatenate([_tree(side, cut_axes[1:]) for side in sides], axis)
+    return best[len(best) // 2] + 1

@@ -3,6 +3,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from fillscope.llm import recipes
+from fillscope.llm.tables import read_table
 from fillscope.plans.scratch import Stage
 from tests.llm.rows import AWKWARD_ROWS, LONG_TEXT, bag, documents, prose
 
@@ -10,11 +11,23 @@ STAGES = dict(corpus_pipeline.STAGES)
 
 
 @pytest.fixture(scope="module")
-def outputs(spark, data_dir):
+def corpus_dir(spark, data_dir, tmp_path_factory) -> str:
+    """The sample corpus, with a near copy of each long document."""
+    folder = tmp_path_factory.mktemp("corpus")
+    docs = recipes.documents(spark, data_dir)
+    changes = {"doc_id": docs.doc_id + 10**9, "text": F.concat("text", F.lit(" end."))}
+    near_copies = docs.where("length(text) > 10000").withColumns(changes)
+    docs.union(near_copies).write.parquet(f"{folder}/documents.parquet")
+    read_table(spark, data_dir, "labels").write.parquet(f"{folder}/labels.parquet")
+    return str(folder)
+
+
+@pytest.fixture(scope="module")
+def outputs(spark, corpus_dir):
     """The input and each stage's result, as pandas tables by id."""
-    tables = [recipes.documents(spark, data_dir)]
+    tables = [recipes.documents(spark, corpus_dir)]
     for stage in STAGES.values():
-        tables.append(Stage(stage(spark, tables[-1], data_dir)).rows)
+        tables.append(Stage(stage(spark, tables[-1], corpus_dir)).rows)
     assert all(table.columns == tables[0].columns for table in tables[:-1])
     return [table.toPandas().set_index("doc_id", verify_integrity=True) for table in tables]
 
@@ -33,8 +46,8 @@ def test_every_decision_takes_effect(outputs, corpus_sql):
     assert encoded.round_trip.all()
 
 
-def test_a_run_repeats_the_stages_exactly(spark, data_dir, outputs):
-    found = corpus_pipeline.run(spark, data_dir).select("doc_id", "n_pieces")
+def test_a_run_repeats_the_stages_exactly(spark, corpus_dir, outputs):
+    found = corpus_pipeline.run(spark, corpus_dir).select("doc_id", "n_pieces")
     assert bag(found) == bag(outputs[-1].n_pieces.items())
 
 

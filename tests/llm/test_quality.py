@@ -40,7 +40,7 @@ def test_only_pair_tables_learn_an_interaction():
 
 def test_held_out_accuracy_on_the_sample_corpus(scores, corpus_sql):
     labels = dict(corpus_sql.sql("SELECT doc_id, quality FROM labels").fetchall())
-    assert len(scores) == corpus_sql.sql("SELECT count(*) FROM documents").fetchone()[0]
+    assert len(scores) == len(corpus_sql.sql("SELECT doc_id FROM documents").fetchall())
     for row in scores:
         assert row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 3 == 1)
         assert 0 <= row.score <= 1 and row.predicted == (row.score >= 0.5)

@@ -78,13 +78,13 @@ def described(found: list) -> list[tuple]:
 
 
 def test_a_token_of_one_owner_is_added_as_live_in_all_their_repositories(findings):
-    assert described(findings[1]) == [("owned", 4, 29, 2, 1, "live")]
-    assert described(findings[2]) == [("assign", 0, 34, 2, 1, "live")]
-    assert [finding.start for finding in findings[3]] == [0, 26]
+    assert described(findings[1]) == [("owned", 4, 4 + len(OWN_TOKEN), 2, 1, "live")]
+    assert described(findings[2]) == [("assign", 0, 9 + len(OWN_TOKEN), 2, 1, "live")]
+    assert [finding.start for finding in findings[3]] == [0, 1 + len(OWN_TOKEN)]
 
 
 def test_a_widely_copied_key_is_an_example_and_adds_no_span(findings):
-    assert described(findings[10]) == [("access", 26, 46, 3, 3, "example")]
+    assert described(findings[10]) == [("access", 27, 47, 3, 3, "example")]
 
 
 def test_placeholders_plain_words_and_unknown_owners(findings):

@@ -8,7 +8,7 @@ from xxhash import xxh64_intdigest
 
 from fillscope.functions.frames import small_table
 from fillscope.llm import queries, simhash
-from tests.llm.rows import AWKWARD_ROWS, LONG_TEXT, bag, documents, smallest_linked
+from tests.llm.rows import AWKWARD_ROWS, LONG_TEXT, bag, documents, prose, smallest_linked
 
 LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
@@ -42,7 +42,14 @@ def found_pairs(spark, values: list[int], distance: int, crowd: int) -> set[tupl
 def test_the_sample_corpus(spark, data_dir, corpus_sql):
     expected = by_brute_force(corpus_sql.sql("SELECT doc_id, text FROM documents").fetchall())
     assert bag(queries.simhash_groups(spark, data_dir)) == bag(expected)
-    assert len({row[1] for row in expected}) > len({row[2] for row in expected})
+
+
+def test_a_text_that_drifts_word_by_word_is_linked_step_by_step(spark):
+    words = prose(1, 1_100).split()
+    rows = [(start * 37 % 100, " ".join(words[start : start + 1_000])) for start in range(100)]
+    expected = by_brute_force(rows)
+    assert len({row[1] for row in expected}) > 4 * len({row[2] for row in expected})
+    assert bag(simhash.near_duplicates(documents(spark, rows))) == bag(expected)
 
 
 def test_awkward_rows_and_a_large_group_of_copies(spark, as_if_large):

@@ -27,7 +27,8 @@ def accuracy(rule, plan: Boosting) -> float:
 
 
 def test_single_tables_learn_a_bent_boundary():
-    assert accuracy(lambda x: x[:, 0] ** 2 + np.sin(2 * x[:, 1]) > 1, Boosting(pairs=0)) > 0.95
+    fine_bins = Boosting(bins=128, pairs=0)
+    assert accuracy(lambda x: x[:, 0] ** 2 + np.sin(2 * x[:, 1]) > 1, fine_bins) > 0.95
 
 
 def test_only_pair_tables_learn_an_interaction():

@@ -1,19 +1,20 @@
 """Exact arithmetic on the exchange's amounts.
 
-An amount is decimal text with up to 12 digits before the point and 8 after it, so a notional
-(price times size) has 16 places. Spark keeps 38 digits, and when a result type would be wider it
-silently gives up places, down to six. The helpers here choose operand types so that no place is
-lost. Values of 10^22 and more do not fit and raise an overflow error.
+An amount is decimal text with up to 12 digits before the point and 8 after it. Spark keeps 38
+digits, and when a result type would be wider it silently gives up places, down to six. The helpers
+here choose operand types so that no place is lost. They take plain numbers and notionals alike.
 """
 
 from decimal import Decimal
 from fractions import Fraction
 
+from fillscope.functions.notionals import Notional
+
 Number = int | float | Decimal
+Exact = str | Notional
 
 AMOUNT_PATTERN = r"\A-?[0-9]{1,12}(\.[0-9]{1,8})?\z"
 BASIS_POINTS = 10_000
-NOTIONAL_LIMIT = 10**22
 
 
 def is_amount(text: str) -> str:
@@ -31,69 +32,56 @@ def money_sum(value: str, over: str = "") -> str:
     return f"CAST(coalesce(sum({value}) {over}, 0) AS DECIMAL(28, 8))"
 
 
-def product(price: str, size: str) -> str:
-    """Price times size with all 16 places.
-
-    The product type keeps 16 places only if the factors have 37 digits between them, so the
-    factor that is below 10^8 is narrowed. If neither is, the product is at least 10^16 and is
-    rounded to 12 places.
-    """
-    narrow, wide = "DECIMAL(16, 8)", "DECIMAL(21, 8)"
-    return (
-        f"coalesce(try_cast({price} AS {narrow}) * CAST({size} AS {wide}),"
-        f" CAST({price} AS {wide}) * try_cast({size} AS {narrow}),"
-        f" CAST({amount(price)} * CAST({size} AS {wide}) AS DECIMAL(38, 16)))"
-    )
-
+def ratio(numerator: Exact, divisor: Exact) -> str:
+    """The quotient as a double; null if the divisor is 0 or null."""
+    return f"try_divide({_double(numerator)}, {_double(divisor)})"
 
-def plus(left: str, right: str) -> str:
-    """The sum of two notionals with all 16 places."""
-    return f"(CAST({left} AS DECIMAL(37, 16)) + CAST({right} AS DECIMAL(37, 16)))"
 
+def per_notional(money: str, notional: Notional) -> str:
+    """Like :func:`ratio`, but equal quotients give the same double, whatever their operands.
 
-def ratio(numerator: str, divisor: str) -> str:
-    """The quotient as a double; null if the divisor is 0 or null."""
-    return f"try_divide(CAST({numerator} AS DOUBLE), CAST({divisor} AS DOUBLE))"
+    The division is decimal, to 24 places. Only a quotient beyond 10^14 has no room for those.
+    """
+    shifted = f"CAST({money} * {10**8}BD AS DECIMAL(28, 0)) * {10**10}BD"
+    by_fine, by_coarse = (f"try_divide({shifted}, {by})" for by in (notional.fine, notional.coarse))
+    quotient = f"IF({notional.fine} IS NULL, {by_coarse}, {by_fine})"
+    return f"coalesce(CAST({quotient} AS DOUBLE) / 1e18D, {ratio(money, notional)})"
 
 
-def ratio_is(numerator: str, divisor: str, comparison: str, threshold: Number) -> str:
+def ratio_is(numerator: Exact, divisor: Exact, comparison: str, threshold: Number) -> str:
     """Compare an exact quotient with a threshold without dividing; null if the divisor is 0."""
     bound = Fraction(str(threshold))
-    gap = f"{_shifted(numerator)} * {bound.denominator} - {_shifted(divisor)} * {bound.numerator}"
-    sign = f"CASE WHEN {divisor} > 0 THEN 1 WHEN {divisor} < 0 THEN -1 END"
-    return f"(({gap}) * {sign} {comparison} 0)"
+    return f"({_side(numerator, divisor, bound.numerator, bound.denominator)} {comparison} 0)"
 
 
-def exceeds_mean(value: str, total: str, count: str, factor: Number) -> str:
+def exceeds_mean(value: Exact, total: Exact, count: str, factor: Number) -> str:
     """Whether ``value`` is strictly more than ``factor`` times the exact mean ``total / count``."""
     times = Fraction(str(factor))
-    return (
-        f"({_shifted(value)} * {count} * {times.denominator}"
-        f" > {_shifted(total)} * {times.numerator})"
-    )
+    return f"({_excess(value, f'{count} * {times.denominator}', total, times.numerator)} > 0)"
 
 
-def rounded_ratio(numerator: str, divisor: str, places: int, times: int = 1) -> str:
-    """``times`` the exact quotient, rounded half away from zero to at most five places.
+def rounded_ratio(numerator: Exact, divisor: Exact, places: int, times: int = 1) -> str:
+    """``times`` the exact quotient, rounded half away from zero, as a double.
 
-    Decimal division rounds on its own, and rounding that again can be off by one. So the quotient
-    is first cut off, exactly, one place further than is wanted. A numerator too large for that,
-    which takes 10^13 or more, gives a quotient of 14 significant digits instead of an overflow.
+    Doubles find the two candidates, and an exact comparison with the point between them picks one.
+    A result of more than 15 digits has no such point among the doubles.
     """
-    unit = 10 ** (places + 1)
-    top, bottom = f"({_shifted(numerator)} * {times * unit})", _shifted(divisor)
-    exact = f"round(try_divide({top} - try_mod({top}, {bottom}), {bottom}) / {unit}, {places})"
-    nearly = rounded_double(f"{ratio(numerator, divisor)} * {times}", places)
-    return f"IF(abs({numerator}) < {NOTIONAL_LIMIT // (times * unit)}BD, {exact}, {nearly})"
+    scale = times * 10**places
+    quotient = f"{ratio(numerator, divisor)} * {scale}"
+    halves = f"try_cast(2D * floor({quotient}) + 1 AS DECIMAL(15, 0))"
+    upwards = f"2 * {_side(numerator, divisor, halves, 2 * scale)} + sign({quotient}) > 0"
+    return f"(coalesce(floor({quotient}) + int({upwards}), rint({quotient})) / {10**places})"
 
 
-def percent(part: str, whole: str, places: int = 1) -> str:
+def percent(part: Exact, whole: Exact, places: int = 1) -> str:
     """``part`` as a rounded percentage of ``whole``."""
     return rounded_ratio(part, whole, places, times=100)
 
 
-def rounded_mean(value: str, places: int) -> str:
+def rounded_mean(value: Exact, places: int) -> str:
     """Aggregate: the rounded exact mean of the non-null values."""
+    if isinstance(value, Notional):
+        return rounded_ratio(value.total(), f"count({value.rest})", places)
     return rounded_ratio(f"sum({value})", f"count({value})", places)
 
 
@@ -111,6 +99,28 @@ def rounded_double(value: str, places: int) -> str:
     return f"round({denoised(value)}, {places})"
 
 
-def _shifted(value: str) -> str:
-    """The value times 10^10. That leaves six places, which Spark never gives up."""
-    return f"CAST(({value}) * 10000000000BD AS DECIMAL(38, 6))"
+def _double(value: Exact) -> str:
+    return value.double if isinstance(value, Notional) else f"CAST({value} AS DOUBLE)"
+
+
+def _side(numerator: Exact, divisor: Exact, top: int | str, bottom: int) -> str:
+    """1, 0 or -1 as the quotient is above, at or below ``top / bottom``; null without one."""
+    return f"{_excess(numerator, bottom, divisor, top)} * nullif(sign({_double(divisor)}), 0)"
+
+
+def _excess(left: Exact, left_times: int | str, right: Exact, right_times: int | str) -> str:
+    """The exact sign of ``left * left_times - right * right_times``, for factors below 10^17.
+
+    Whole parts and fractions are multiplied apart. The latter cannot outweigh 10^18 of the former.
+    """
+
+    def products(value: Exact, times: int | str) -> tuple[str, str]:
+        is_notional = isinstance(value, Notional)
+        whole, rest = (value.whole, value.rest) if is_notional else (f"floor({value})", value)
+        factor = f"CAST({times} AS DECIMAL(17, 0))"
+        return f"{whole} * {factor}", f"CAST(pmod({rest}, 1) AS DECIMAL(16, 16)) * {factor}"
+
+    sides = zip(products(left, left_times), products(right, right_times))
+    wholes, fractions = map(" - ".join, sides)
+    bounded = f"CAST(least(greatest({wholes}, -{10**18}), {10**18}) AS DECIMAL(19, 0))"
+    return f"sign({bounded} + ({fractions}))"

@@ -10,8 +10,10 @@ from collections.abc import Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from fillscope.functions.notionals import Notional
 
-def named(**expressions: str) -> list[Column]:
+
+def named(**expressions: str | Notional) -> list[Column]:
     """One column per keyword, for ``select``, ``groupBy`` and ``agg``."""
     return [F.expr(f"{sql} AS `{name}`") for name, sql in expressions.items()]
 

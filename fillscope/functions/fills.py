@@ -1,11 +1,16 @@
 """What a row of the fact table means: its value, its result and its direction."""
 
-from fillscope.functions.amounts import amount, product
+from fillscope.functions.amounts import amount
+from fillscope.functions.notionals import Notional
 
-NOTIONAL = product("px", "sz")
+NOTIONAL = Notional.product("px", "sz")
 CLOSED_PNL = amount("closed_pnl")
 FEE = amount("fee")
 
+# The summed notional in daily rollups and in tables with one row per trader.
+VOLUME = Notional.column("volume")
+TOTAL_VOLUME = Notional.column("total_volume")
+
 IS_MAKER = "(NOT crossed)"
 
 # The exchange's direction labels. Flips such as 'Long > Short' and spot fills match none of them.
@@ -17,6 +22,6 @@ CLOSES_LONG = "startswith(dir, 'Close Long')"
 CLOSES_SHORT = "startswith(dir, 'Close Short')"
 
 
-def volume_where(condition: str) -> str:
+def volume_where(condition: str) -> Notional:
     """Aggregate: the notional of the fills that meet the condition, 0 if none does."""
-    return f"coalesce(sum(IF({condition}, {NOTIONAL}, NULL)), 0)"
+    return NOTIONAL.where(condition).total()

@@ -8,13 +8,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DecimalType, StructType
 
-
-def as_doubles(table: DataFrame) -> DataFrame:
-    """Show exact decimal columns as doubles. Use it last, after all sums and comparisons."""
-    decimals = [field.name for field in table.schema if isinstance(field.dataType, DecimalType)]
-    if not decimals:
-        return table
-    return table.withColumns({name: F.expr(f"CAST(`{name}` AS DOUBLE)") for name in decimals})
+from fillscope.functions.notionals import NOTIONAL_TYPE, Notional
+
+
+def as_doubles(table: DataFrame, decimals: bool = True) -> DataFrame:
+    """Show notionals, and other ``decimals``, as doubles. Use it after all sums and comparisons."""
+    shown = {}
+    for field in table.schema:
+        if field.dataType.simpleString() == NOTIONAL_TYPE:
+            shown[field.name] = F.expr(Notional.column(f"`{field.name}`").double)
+        elif decimals and isinstance(field.dataType, DecimalType):
+            shown[field.name] = F.expr(f"CAST(`{field.name}` AS DOUBLE)")
+    return table.withColumns(shown) if shown else table
 
 
 def arrow_schema(schema: str) -> pa.Schema:

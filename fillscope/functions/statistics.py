@@ -27,3 +27,11 @@ def sharpe_ratio(
 def z_score(value: str, mean: str, deviation: str) -> str:
     """Distance from the mean in deviations. A deviation that is 0 or undefined counts as 1."""
     return f"(({value} - {mean}) / IF({deviation} > 0, {deviation}, 1D))"
+
+
+def exponential(hashed: str) -> str:
+    """A draw from the standard exponential distribution, fixed by a 64-bit hash.
+
+    Divided by weights, each such draw is the smallest with a chance in proportion to its weight.
+    """
+    return f"-ln((shiftrightunsigned({hashed}, 11) + 1) / {2**53})"

@@ -1,20 +1,37 @@
-"""UTC days and hours from epoch milliseconds. Nothing here depends on the session's time zone."""
+"""UTC days and hours from epoch milliseconds. Nothing here depends on the session's time zone.
+
+A fill may carry any number as its time, such as one in nanoseconds. Outside the years 1 to 9999 it
+still has a ``day``, but no timestamp, hour or date.
+"""
 
 HOUR_MS = 3_600_000
 DAY_MS = 24 * HOUR_MS
 WEEK_MS = 7 * DAY_MS
+# The first and the last millisecond of the years 1 to 9999.
+CALENDAR_MS = (-62_135_596_800_000, 253_402_300_799_999)
 
 
 def day_of(time: str = "time") -> str:
     """The start of the UTC day, in epoch milliseconds."""
-    return f"({time} - pmod({time}, {DAY_MS}))"
+    return f"coalesce(try_subtract({time}, pmod({time}, {DAY_MS})), {time})"
+
+
+def calendar_time(time: str = "time", unit_ms: int = 1) -> str:
+    """The time rounded down to the unit, in epoch milliseconds; null outside the calendar."""
+    first, last = CALENDAR_MS
+    return f"IF({time} BETWEEN {first} AND {last}, {time} - pmod({time}, {unit_ms}), NULL)"
+
+
+def timestamp_of(time: str = "time", unit_ms: int = 1) -> str:
+    """The time rounded down to the unit, as a timestamp."""
+    return f"timestamp_millis({calendar_time(time, unit_ms)})"
 
 
 def hour_of(time: str = "time") -> str:
     """The start of the UTC hour, as a timestamp."""
-    return f"timestamp_millis({time} - pmod({time}, {HOUR_MS}))"
+    return timestamp_of(time, HOUR_MS)
 
 
 def date_of(day: str = "day") -> str:
     """The calendar date of a day given by its start in epoch milliseconds."""
-    return f"date_from_unix_date(CAST({day} DIV {DAY_MS} AS INT))"
+    return f"date_from_unix_date(CAST({calendar_time(day)} DIV {DAY_MS} AS INT))"

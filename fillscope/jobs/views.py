@@ -5,6 +5,7 @@ from collections.abc import Callable, Iterable, Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fillscope.functions.frames import as_doubles
 from fillscope.jobs.refresh import SNAPSHOTS
 from fillscope.market import Market
 from fillscope.operators.leaderboards import smart_money_watchlist, trader_ranking
@@ -37,9 +38,12 @@ VIEWS: dict[str, Callable[[Market], DataFrame]] = {
 
 
 def register_views(market: Market, names: Iterable[str] = VIEWS) -> None:
-    """Make the named tables and views, by default all, available to ``spark.sql``."""
+    """Make the named tables and views, by default all, available to ``spark.sql``.
+
+    Volumes are doubles there, so that plain SQL can add and compare them.
+    """
     for name in names:
-        VIEWS[name](market).createOrReplaceTempView(name)
+        as_doubles(VIEWS[name](market), decimals=False).createOrReplaceTempView(name)
 
 
 def run_sql(

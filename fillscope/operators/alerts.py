@@ -4,24 +4,31 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 
-from fillscope.functions.amounts import amount, exceeds_mean, plus, ratio, ratio_is, rounded_double
+from fillscope.functions.amounts import amount, exceeds_mean, ratio, ratio_is, rounded_double
 from fillscope.functions.expressions import first_match, named
-from fillscope.functions.fills import CLOSES, NOTIONAL, OPENS, OPENS_LONG, OPENS_SHORT, volume_where
+from fillscope.functions.fills import (
+    CLOSES,
+    NOTIONAL,
+    OPENS,
+    OPENS_LONG,
+    OPENS_SHORT,
+    VOLUME,
+    volume_where,
+)
+from fillscope.functions.notionals import Notional
 from fillscope.functions.statistics import z_score
-from fillscope.functions.times import DAY_MS, WEEK_MS, day_of, hour_of
-from fillscope.operators.profiles import RETAIL, is_type
-from fillscope.operators.smart_money import FLOW_TOTALS, LONG_SHORT_RATIO
+from fillscope.functions.times import DAY_MS, day_of, hour_of
+from fillscope.operators.profiles import LIQUIDATION_VOLUME, RETAIL, is_type
+from fillscope.operators.smart_money import FLOW_TOTALS, LONG, LONG_SHORT_RATIO, SHORT
 from fillscope.plans.lookup import Lookup
 
 ORDER_KEY = ("user_address", "coin", "oid", "direction")
+OPENED = Notional.column("notional")
 WHALE_FLOOR = 1_000_000
 
-_PREVIOUS_WEEK = (
-    f"OVER (PARTITION BY coin ORDER BY day RANGE BETWEEN {WEEK_MS} PRECEDING AND 1 PRECEDING)"
-)
-_PREVIOUS_DAY = (
-    f"OVER (PARTITION BY coin ORDER BY day RANGE BETWEEN {DAY_MS} PRECEDING AND 1 PRECEDING)"
-)
+_COIN_DAYS = f"PARTITION BY coin ORDER BY day DIV {DAY_MS}"
+_PREVIOUS_WEEK = f"OVER ({_COIN_DAYS} RANGE BETWEEN 7 PRECEDING AND 1 PRECEDING)"
+_PREVIOUS_DAY = f"OVER ({_COIN_DAYS} RANGE BETWEEN 1 PRECEDING AND 1 PRECEDING)"
 
 
 def confluence_alerts(
@@ -57,9 +64,9 @@ def whale_opens(smart_fills: DataFrame, floor: int = WHALE_FLOOR) -> DataFrame:
     """The orders that opened more than ``floor``, over however many fills and days."""
     orders = opening_fills(smart_fills).groupBy(*ORDER_KEY)
     totals = named(
-        fills="count(*)", notional="sum(notional)", first_time="min(time)", last_time="max(time)"
+        fills="count(*)", notional=OPENED.total(), first_time="min(time)", last_time="max(time)"
     )
-    return orders.agg(*totals).where(f"notional > {floor}")
+    return orders.agg(*totals).where(OPENED.above(floor))
 
 
 def smart_money_exits(smart_fills: DataFrame, factor: float = 2) -> DataFrame:
@@ -72,7 +79,8 @@ def smart_money_exits(smart_fills: DataFrame, factor: float = 2) -> DataFrame:
             exiting_traders=f"count(DISTINCT IF({CLOSES}, user_address, NULL))",
         )
     )
-    return hours.where(exceeds_mean("closing_volume", "opening_volume", "1", factor))
+    closed, opened = map(Notional.column, ("closing_volume", "opening_volume"))
+    return hours.where(exceeds_mean(closed, opened, "1", factor))
 
 
 def retail_crowding(fills: DataFrame, profiles: DataFrame, share: float = 0.8) -> DataFrame:
@@ -89,26 +97,26 @@ def retail_crowding(fills: DataFrame, profiles: DataFrame, share: float = 0.8) -
             short_volume=volume_where(OPENS_SHORT),
         )
     )
-    total = plus("long_volume", "short_volume")
+    total = LONG + SHORT
     side = first_match(
         {
-            "LONG": ratio_is("long_volume", total, ">", share),
-            "SHORT": ratio_is("short_volume", total, ">", share),
+            "LONG": ratio_is(LONG, total, ">", share),
+            "SHORT": ratio_is(SHORT, total, ">", share),
         }
     )
-    judged = days.select("*", *named(long_share=ratio("long_volume", total), crowded_side=side))
+    judged = days.select("*", *named(long_share=ratio(LONG, total), crowded_side=side))
     return judged.where("crowded_side IS NOT NULL")
 
 
 def liquidation_spikes(coin_days: DataFrame, factor: float = 2) -> DataFrame:
     """Coin-days with more than ``factor`` times the previous week's mean liquidated volume."""
-    return _above_previous_week(coin_days, "liquidation_volume", factor).selectExpr(
+    return _above_previous_week(coin_days, LIQUIDATION_VOLUME, factor).selectExpr(
         "coin",
         "day",
         "liquidation_count",
         "liquidation_volume",
         "baseline",
-        f"{ratio('liquidation_volume', 'baseline')} AS spike_ratio",
+        f"{ratio(LIQUIDATION_VOLUME, 'baseline')} AS spike_ratio",
     )
 
 
@@ -117,7 +125,7 @@ def volume_anomalies(fills: DataFrame, factor: float = 2, max_move_pct: int = 1)
     # Prices are summed in hundredths, which leaves six places and keeps the products below exact.
     days = fills.groupBy("coin", *named(day=day_of())).agg(
         *named(
-            volume=f"sum({NOTIONAL})",
+            volume=NOTIONAL.total(),
             fills="count(*)",
             mean_price=ratio(f"sum({amount('px')})", "count(*)"),
             price_sum=f"CAST(sum({amount('px')}) * 100 AS DECIMAL(38, 6))",
@@ -130,7 +138,7 @@ def volume_anomalies(fills: DataFrame, factor: float = 2, max_move_pct: int = 1)
         f"max(price_sum) {_PREVIOUS_DAY} * fills AS yesterday",
     )
     return (
-        _above_previous_week(compared, "volume", factor)
+        _above_previous_week(compared, VOLUME, factor)
         .where(f"abs(today - yesterday) * 100 < abs(yesterday) * {max_move_pct}")
         .selectExpr(
             "coin",
@@ -146,7 +154,7 @@ def volume_anomalies(fills: DataFrame, factor: float = 2, max_move_pct: int = 1)
 def daily_alerts(confluence: DataFrame, fresh_wallets: DataFrame, whales: DataFrame) -> DataFrame:
     """The three kinds of alert in one table, with one row per kind, coin and day."""
     whale_days = whales.groupBy("coin", *named(day=day_of("first_time"))).agg(
-        *named(notional="sum(notional)")
+        *named(notional=OPENED.total())
     )
     kinds = [
         confluence.where("is_alert").selectExpr("'CONFLUENCE'", "coin", "day", "long_volume"),
@@ -156,12 +164,13 @@ def daily_alerts(confluence: DataFrame, fresh_wallets: DataFrame, whales: DataFr
     return reduce(DataFrame.union, kinds).toDF("alert_type", "coin", "day", "notional")
 
 
-def _above_previous_week(coin_days: DataFrame, volume: str, factor: float) -> DataFrame:
+def _above_previous_week(coin_days: DataFrame, volume: Notional, factor: float) -> DataFrame:
     """The days above ``factor`` times their ``baseline``: the mean of the week's trading days."""
     weekly = coin_days.selectExpr(
         "*",
-        f"sum({volume}) {_PREVIOUS_WEEK} AS week_total",
+        f"{volume.total(_PREVIOUS_WEEK)} AS week_total",
         f"count(*) {_PREVIOUS_WEEK} AS week_days",
     )
-    unusual = weekly.where(exceeds_mean(volume, "week_total", "week_days", factor))
-    return unusual.select("*", *named(baseline=ratio("week_total", "week_days")))
+    week_total = Notional.column("week_total")
+    unusual = weekly.where(exceeds_mean(volume, week_total, "week_days", factor))
+    return unusual.select("*", *named(baseline=ratio(week_total, "week_days")))

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from fillscope.functions.amounts import amount
 from fillscope.functions.expressions import all_of, first_match, named
 from fillscope.functions.fills import NOTIONAL
+from fillscope.functions.statistics import exponential
 from fillscope.plans.ordering import ranked
 from fillscope.plans.scratch import checkpoint
 
@@ -43,17 +44,18 @@ def unsound_trades(fills: DataFrame) -> DataFrame:
 def audit_sample(fills: DataFrame, seed: int = 42, min_volume: int = 100) -> DataFrame:
     """One random fill that a block explorer can show, and all fills that share its trade id.
 
-    The draw is the fill with the smallest seeded hash, so it does not depend on how the table is
-    split into files. ``sampled`` marks it, and only one of its copies if it has any.
+    The draw is a race between seeded hashes, so it does not depend on how the table is split into
+    files. Copies share a hash and run as many times as fast. ``sampled`` marks one copy.
     """
     lot = f"xxhash64({seed}L, tid, hash, coin, side, px, sz, user_address, time)"
     can_be_looked_up = all_of(
         "tid IS NOT NULL",
         "startswith(hash, '0x') AND NOT startswith(hash, '0x00000000')",
-        f"{NOTIONAL} > {min_volume}",
+        NOTIONAL.above(min_volume),
     )
-    candidates = fills.where(can_be_looked_up).selectExpr(f"{lot} AS lot", "tid")
-    drawn_lot, drawn_tid = candidates.orderBy("lot", "tid").first() or (None, None)
+    candidates = fills.where(can_be_looked_up).groupBy(*named(lot=lot), "tid").count()
+    finish = F.expr(f"{exponential('lot')} / count")
+    drawn_lot, drawn_tid, _ = candidates.orderBy(finish, "tid").first() or (None, None, 0)
 
     trade = checkpoint(
         fills.where(F.col("tid") == F.lit(drawn_tid)).select(

@@ -4,8 +4,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from fillscope.functions.amounts import denoised, ratio, ratio_is
+from fillscope.functions.amounts import denoised, per_notional, ratio_is
 from fillscope.functions.expressions import all_of, first_match
+from fillscope.functions.fills import TOTAL_VOLUME
 from fillscope.operators.performance import population_sharpe, trader_lifetime
 from fillscope.operators.positions import closed_trade_metrics, closed_trades
 from fillscope.operators.profiles import HFT, RETAIL, SMART
@@ -31,12 +32,12 @@ class BehaviourRules:
                 HFT: all_of(
                     "maker_pct >= 0.7",
                     f"{denoised('turnover')} >= 5",
-                    ratio_is("realized_pnl", "total_volume", "<=", DIRECTIONAL_EDGE),
+                    ratio_is("realized_pnl", TOTAL_VOLUME, "<=", DIRECTIONAL_EDGE),
                     "avg_hold_hours <= 1",
                 ),
                 SMART: all_of(
                     f"realized_pnl >= {self.smart_min_pnl}",
-                    ratio_is("realized_pnl", "total_volume", ">=", DIRECTIONAL_EDGE),
+                    ratio_is("realized_pnl", TOTAL_VOLUME, ">=", DIRECTIONAL_EDGE),
                     "avg_hold_hours >= 1",
                     f"{denoised('sharpe')} >= {self.smart_min_sharpe}",
                 ),
@@ -63,7 +64,7 @@ def behaviour_profiles(fills: DataFrame, trader_days: DataFrame) -> DataFrame:
             "maker_pct",
             "turnover",
             "realized_pnl",
-            f"{ratio('realized_pnl', 'total_volume')} AS mtm_tv",
+            f"{per_notional('realized_pnl', TOTAL_VOLUME)} AS mtm_tv",
             "avg_hold_hours",
             "sharpe",
             f"{STANDARD_RULES.trader_type()} AS behaviour_type",

@@ -7,16 +7,18 @@ from pyspark.sql import functions as F
 
 from fillscope.functions.amounts import BASIS_POINTS, percent, ratio, rounded_double, rounded_mean
 from fillscope.functions.expressions import first_match, named, quoted
+from fillscope.functions.fills import TOTAL_VOLUME
+from fillscope.operators.profiles import TWAP_VOLUME
 
 # What reports say about a group of profiles. Means are unweighted and shares are in percent.
 GROUP_MEASURES = {
     "traders": "count(*)",
     "profitable": "count_if(net_pnl > 0)",
     "profitable_pct": percent("count_if(net_pnl > 0)", "count(*)"),
-    "total_volume": "round(sum(total_volume), 0)",
+    "total_volume": TOTAL_VOLUME.total().rounded(0),
     "total_pnl": "round(sum(net_pnl), 2)",
     "avg_trades": rounded_mean("total_fills", 0),
-    "avg_volume": rounded_mean("total_volume", 0),
+    "avg_volume": rounded_mean(TOTAL_VOLUME, 0),
     "avg_pnl": rounded_mean("net_pnl", 2),
     "avg_maker_pct": rounded_double("avg(maker_pct) * 100", 1),
     "avg_win_rate": rounded_double("avg(win_rate) * 100", 1),
@@ -58,7 +60,7 @@ def type_breakdown(profiles: DataFrame) -> DataFrame:
 def active_trader_summary(profiles: DataFrame, min_volume: int = 1_000) -> DataFrame:
     """Volume, profit and winners among traders above ``min_volume``, per class and as 'ALL'."""
     return (
-        profiles.where(f"total_volume > {min_volume}")
+        profiles.where(TOTAL_VOLUME.above(min_volume))
         .rollup("trader_type")
         .agg(
             *group_measures("traders", volume="total_volume", pnl="total_pnl"),
@@ -71,7 +73,7 @@ def active_trader_summary(profiles: DataFrame, min_volume: int = 1_000) -> DataF
 
 def fee_efficiency(profiles: DataFrame) -> DataFrame:
     """What each class pays the exchange, against its net profit and against its volume."""
-    fee_rate = ratio("fees_paid", "total_volume")
+    fee_rate = ratio("fees_paid", TOTAL_VOLUME)
     classes = profiles.groupBy("trader_type").agg(
         *named(
             traders="count(*)",
@@ -93,7 +95,7 @@ def twap_by_type(profiles: DataFrame) -> DataFrame:
             twap_fills="sum(twap_fills)",
             total_fills="sum(total_fills)",
             twap_pct=percent("sum(twap_fills)", "sum(total_fills)", 2),
-            twap_volume="round(sum(twap_volume), 2)",
+            twap_volume=TWAP_VOLUME.total().rounded(2),
         )
     )
     return classes.orderBy(F.desc("twap_volume"))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from fillscope.functions.amounts import BASIS_POINTS, ratio, ratio_is, rounded_double
 from fillscope.functions.expressions import all_of, named
+from fillscope.functions.fills import TOTAL_VOLUME
 from fillscope.operators.cohorts import group_measures
 from fillscope.plans.ordering import quantile, ranked
 
@@ -21,7 +22,7 @@ _EDGE_BPS = f"mtm_tv * {BASIS_POINTS} AS edge_bps"
 
 def edge_distribution(profiles: DataFrame, min_volume: int = 10_000) -> DataFrame:
     """The range and quartiles of edge in each class, in basis points."""
-    edges = profiles.where(f"total_volume > {min_volume}").selectExpr(
+    edges = profiles.where(TOTAL_VOLUME.above(min_volume)).selectExpr(
         "trader_type", "user_address", _EDGE_BPS
     )
     in_order = ranked(edges, "edge_bps", "user_address", within=["trader_type"])
@@ -42,8 +43,8 @@ def edge_pnl_points(
 ) -> DataFrame:
     """Each trader's edge, profit and maker share, without outliers that would flatten a plot."""
     typical = all_of(
-        f"total_volume > {min_volume}",
-        ratio_is("abs(realized_pnl)", "total_volume", "<", max_edge),
+        TOTAL_VOLUME.above(min_volume),
+        ratio_is("abs(realized_pnl)", TOTAL_VOLUME, "<", max_edge),
         f"abs(net_pnl) < {max_pnl}",
     )
     return profiles.where(typical).selectExpr(
@@ -121,7 +122,7 @@ def risk_by_type(profiles: DataFrame, min_sharpe_days: int = 5) -> DataFrame:
             "trader_type",
             "user_address",
             f"IF(trading_days >= {min_sharpe_days}, sharpe_ratio, NULL) AS sharpe",
-            f"{ratio('total_volume', 'total_fills')} AS position_size",
+            f"{ratio(TOTAL_VOLUME, 'total_fills')} AS position_size",
         )
         .unpivot(["trader_type", "user_address"], ["sharpe", "position_size"], "metric", "value")
         .where("value IS NOT NULL")

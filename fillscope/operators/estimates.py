@@ -23,12 +23,12 @@ def approx_coin_traders(fills: DataFrame, sketch_bits: int = 13) -> DataFrame:
     )
 
     def traders_since(start: int | str) -> str:
-        frame = f"PARTITION BY coin ORDER BY day RANGE {start} PRECEDING"
+        frame = f"PARTITION BY coin ORDER BY day DIV {DAY_MS} RANGE {start} PRECEDING"
         return f"theta_sketch_estimate(theta_union_agg(traders, {sketch_bits}) OVER ({frame}))"
 
     estimates = named(
         traders_day=traders_since(0),
-        traders_7d=traders_since(6 * DAY_MS),
+        traders_7d=traders_since(6),
         traders_to_date=traders_since("UNBOUNDED"),
     )
     return days.select("coin", "day", "fill_count", *estimates)

@@ -16,7 +16,18 @@ from fillscope.functions.amounts import (
     rounded_ratio,
 )
 from fillscope.functions.expressions import named
-from fillscope.operators.profiles import HFT, LIQUIDATOR, SMART, is_type
+from fillscope.functions.fills import TOTAL_VOLUME
+from fillscope.operators.profiles import (
+    DEFAULT_RULES,
+    HFT,
+    LIQUIDATION_VOLUME,
+    LIQUIDATOR,
+    SMART,
+    TWAP_VOLUME,
+    ClassRules,
+    classified_totals,
+    is_type,
+)
 from fillscope.plans.ordering import ranked, top_k
 
 # Sharpe ratios are compared at six places, so that noise in the last bits cannot decide a rank.
@@ -40,35 +51,35 @@ class Board:
 PERFORMANCE_BOARDS = {
     "winners": Board("net_pnl"),
     "losers": Board("-net_pnl"),
-    "volume": Board("total_volume"),
-    "edge": Board("mtm_tv", "total_volume > 100000"),
+    "volume": Board(TOTAL_VOLUME.order),
+    "edge": Board("mtm_tv", TOTAL_VOLUME.above(100_000)),
 }
 CLASS_BOARDS = {
-    HFT: Board("total_volume", is_type(HFT)),
+    HFT: Board(TOTAL_VOLUME.order, is_type(HFT)),
     SMART: Board("net_pnl", is_type(SMART), size=30),
-    LIQUIDATOR: Board("liquidation_volume", is_type(LIQUIDATOR)),
+    LIQUIDATOR: Board(LIQUIDATION_VOLUME.order, is_type(LIQUIDATOR)),
 }
 SKILL_BOARDS = {
-    "high_win_rate": Board("net_pnl", "win_rate >= 0.6 AND total_volume > 100000"),
-    "sharpe": Board(SHARPE_SCORE, "trading_days >= 10 AND total_volume > 50000"),
+    "high_win_rate": Board("net_pnl", f"win_rate >= 0.6 AND {TOTAL_VOLUME.above(100_000)}"),
+    "sharpe": Board(SHARPE_SCORE, f"trading_days >= 10 AND {TOTAL_VOLUME.above(50_000)}"),
     "profitable_sharpe": Board(SHARPE_SCORE, "net_pnl > 0 AND trading_days >= 5"),
 }
 
 # How reports show a profile's measures. Shares are in percent.
 _SHOWN_AS = {
     "trades": "total_fills",
-    "volume": "round(total_volume, 2)",
+    "volume": TOTAL_VOLUME.rounded(2),
     "net_pnl": "round(net_pnl, 2)",
     "fees": "round(fees_paid, 2)",
     "maker_pct": rounded_double("maker_pct * 100", 1),
     "win_rate": rounded_double("win_rate * 100", 1),
-    "edge_bps": rounded_ratio("realized_pnl", "total_volume", 2, times=BASIS_POINTS),
+    "edge_bps": rounded_ratio("realized_pnl", TOTAL_VOLUME, 2, times=BASIS_POINTS),
     "sharpe": rounded_double("sharpe_ratio", 2),
     "liq_trades": "liquidation_fills",
     "liq_pct": percent("liquidation_fills", "total_fills"),
-    "liq_volume": "round(liquidation_volume, 2)",
+    "liq_volume": LIQUIDATION_VOLUME.rounded(2),
     "twap_pct": percent("twap_fills", "total_fills"),
-    "twap_volume": "round(twap_volume, 2)",
+    "twap_volume": TWAP_VOLUME.rounded(2),
     "fees_pct_of_pnl": percent("fees_paid", "abs(net_pnl)"),
 }
 
@@ -103,7 +114,7 @@ def class_leaderboards(
     profiles: DataFrame, boards: Mapping[str, Board] = CLASS_BOARDS
 ) -> DataFrame:
     """The leaders of each class. A market maker's thin edge is shown to four places."""
-    fine_edge = rounded_ratio("realized_pnl", "total_volume", 4, times=BASIS_POINTS)
+    fine_edge = rounded_ratio("realized_pnl", TOTAL_VOLUME, 4, times=BASIS_POINTS)
     return stack_boards(profiles, boards).selectExpr(
         "trader_type",
         "rank",
@@ -140,7 +151,7 @@ def class_leader_summary(profiles: DataFrame) -> DataFrame:
             avg_trades=rounded_mean("trades", 0),
             avg_volume=rounded_mean("volume", 0),
             avg_pnl=rounded_mean("net_pnl", 2),
-            avg_edge_bps=rounded_mean("edge_bps", 2),
+            avg_edge_bps=rounded_mean(denoised("edge_bps"), 2),
             avg_sharpe=rounded_mean("sharpe", 2),
             avg_maker_pct=rounded_mean("maker_pct", 1),
             avg_win_rate=rounded_mean("win_rate", 1),
@@ -150,7 +161,7 @@ def class_leader_summary(profiles: DataFrame) -> DataFrame:
 
 def fee_destroyed_traders(profiles: DataFrame, k: int = 20) -> DataFrame:
     """Traders whose fees outweigh their whole net result, the highest fees first."""
-    board = Board("fees_paid", "fees_paid > abs(net_pnl) AND total_volume > 10000", k)
+    board = Board("fees_paid", f"fees_paid > abs(net_pnl) AND {TOTAL_VOLUME.above(10_000)}", k)
     return board.leaders(profiles).selectExpr(
         "user_address",
         "rank",
@@ -161,7 +172,7 @@ def fee_destroyed_traders(profiles: DataFrame, k: int = 20) -> DataFrame:
 
 def top_twap_users(profiles: DataFrame, k: int = 15) -> DataFrame:
     """Traders with the most volume in time-weighted orders. ``twap_pct`` goes by fill count."""
-    board = Board("twap_volume", "twap_fills > 0", k)
+    board = Board(TWAP_VOLUME.order, "twap_fills > 0", k)
     return board.leaders(profiles).selectExpr(
         "user_address",
         "rank",
@@ -172,14 +183,14 @@ def top_twap_users(profiles: DataFrame, k: int = 15) -> DataFrame:
     )
 
 
-def trader_consistency(trader_days: DataFrame, profiles: DataFrame, k: int = 20) -> DataFrame:
+def trader_consistency(
+    trader_days: DataFrame, rules: ClassRules = DEFAULT_RULES, k: int = 20
+) -> DataFrame:
     """Profitable traders who win, before fees, on the largest share of their trading days."""
-    winning_days = trader_days.groupBy("user_address").agg(
-        *named(profitable_days="count_if(realized_pnl > 0)")
-    )
+    days = {"trading_days": "count(*)", "profitable_days": "count_if(realized_pnl > 0)"}
     candidates = (
-        profiles.where("trading_days >= 10 AND net_pnl > 10000")
-        .join(winning_days, "user_address")
+        classified_totals(trader_days, rules, **days)
+        .where("trading_days >= 10 AND net_pnl > 10000")
         .select("*", *named(profitable_day_pct=percent("profitable_days", "trading_days")))
     )
     order = (F.desc("profitable_day_pct"), F.desc("net_pnl"), "user_address")

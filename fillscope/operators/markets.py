@@ -5,31 +5,35 @@ from pyspark.sql import functions as F
 
 from fillscope.functions.amounts import percent, rounded_mean, rounded_ratio
 from fillscope.functions.expressions import named
+from fillscope.functions.fills import VOLUME
+from fillscope.functions.notionals import Notional
 from fillscope.functions.times import date_of
+from fillscope.operators.profiles import LIQUIDATION_VOLUME
 from fillscope.plans.ordering import top_k
 
 # A trader counts once per active day in ``trader_days``.
 _ACTIVITY = {
     "fills": "sum(fill_count)",
     "trader_days": "sum(unique_traders)",
-    "volume": "sum(volume)",
+    "volume": VOLUME.total(),
 }
 
 
 def top_coins(coin_days: DataFrame, k: int = 20) -> DataFrame:
     """The most traded coins, with their buying and selling pressure."""
+    bought, sold = map(Notional.column, ("buy_volume", "sell_volume"))
     coins = coin_days.groupBy("coin").agg(
-        *named(**_ACTIVITY, bought="sum(buy_volume)", sold="sum(sell_volume)")
+        *named(**_ACTIVITY, buy_volume=bought.total(), sell_volume=sold.total())
     )
-    return top_k(coins, k, F.desc("volume"), "coin").selectExpr(
+    return top_k(coins, k, F.expr(VOLUME.order).desc(), "coin").selectExpr(
         "coin",
         "rank",
         "fills",
         "trader_days",
-        "round(volume, 2) AS volume",
-        "round(bought, 2) AS buy_volume",
-        "round(sold, 2) AS sell_volume",
-        f"{rounded_ratio('bought', 'sold', 2)} AS buy_sell_ratio",
+        f"{VOLUME.rounded(2)} AS volume",
+        f"{bought.rounded(2)} AS buy_volume",
+        f"{sold.rounded(2)} AS sell_volume",
+        f"{rounded_ratio(bought, sold, 2)} AS buy_sell_ratio",
     )
 
 
@@ -38,29 +42,30 @@ def liquidations_by_coin(coin_days: DataFrame, k: int = 20) -> DataFrame:
     coins = coin_days.groupBy("coin").agg(
         *named(
             liquidations="sum(liquidation_count)",
-            liquidated="sum(liquidation_volume)",
-            volume="sum(volume)",
+            liquidation_volume=LIQUIDATION_VOLUME.total(),
+            volume=VOLUME.total(),
         )
     )
-    return top_k(coins.where("liquidations > 0"), k, F.desc("liquidated"), "coin").selectExpr(
+    most_first = F.expr(LIQUIDATION_VOLUME.order).desc()
+    return top_k(coins.where("liquidations > 0"), k, most_first, "coin").selectExpr(
         "coin",
         "rank",
         "liquidations",
-        "round(liquidated, 2) AS liq_volume",
-        "round(volume, 2) AS total_volume",
-        f"{percent('liquidated', 'volume', 2)} AS liq_pct",
+        f"{LIQUIDATION_VOLUME.rounded(2)} AS liq_volume",
+        f"{VOLUME.rounded(2)} AS total_volume",
+        f"{percent(LIQUIDATION_VOLUME, VOLUME, 2)} AS liq_pct",
     )
 
 
 def top_builders(builder_days: DataFrame, k: int = 15) -> DataFrame:
     """The front ends that route the most volume, with the fees that they earn."""
     builders = builder_days.groupBy("builder").agg(*named(**_ACTIVITY, earned="sum(builder_fees)"))
-    return top_k(builders, k, F.desc("volume"), "builder").selectExpr(
+    return top_k(builders, k, F.expr(VOLUME.order).desc(), "builder").selectExpr(
         "builder",
         "rank",
         "fills",
         "trader_days",
-        "round(volume, 2) AS volume",
+        f"{VOLUME.rounded(2)} AS volume",
         "round(earned, 2) AS builder_fees",
     )
 
@@ -75,7 +80,7 @@ def daily_trend(trader_days: DataFrame) -> DataFrame:
             trade_date=date_of(),
             fills="sum(fill_count)",
             traders="count(*)",
-            volume="round(sum(volume), 2)",
+            volume=VOLUME.total().rounded(2),
             pnl="round(sum(realized_pnl), 2)",
         )
     )

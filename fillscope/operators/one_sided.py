@@ -10,22 +10,25 @@ from pyspark.sql import functions as F
 
 from fillscope.functions.amounts import amount, is_amount, money_sum, ratio
 from fillscope.functions.expressions import named
-from fillscope.functions.fills import CLOSES, IS_MAKER, NOTIONAL
-from fillscope.functions.times import date_of, day_of
+from fillscope.functions.fills import CLOSES, IS_MAKER, NOTIONAL, VOLUME
+from fillscope.functions.notionals import Notional
+from fillscope.functions.times import date_of, day_of, timestamp_of
 from fillscope.operators.leaderboards import Board, stack_boards
 from fillscope.plans.ordering import top_k
 
 HAS_PRICE_AND_SIZE = f"coalesce({is_amount('px')} AND {is_amount('sz')}, false)"
 
+_RAW_VOLUME = Notional.column("raw_volume")
+
 BOARDS = {
-    "volume": Board("raw_volume", size=10),
+    "volume": Board(_RAW_VOLUME.order, size=10),
     "net_pnl": Board("net_pnl", size=10),
     "maker_pct": Board("maker_pct", "fills >= 10", size=10),
     "win_rate": Board("win_rate", "total_closes >= 5", size=10),
 }
 
 _TRADER_MEASURES = ("volume", "trades", "realized_pnl", "fees", "net_pnl", "maker_pct")
-_HALVED = ("CAST(raw_volume AS DOUBLE) / 2 AS volume", "fills / 2 AS trades")
+_HALVED = (f"{_RAW_VOLUME.double} / 2 AS volume", "fills / 2 AS trades")
 
 
 def enrich_fills(fills: DataFrame) -> DataFrame:
@@ -35,7 +38,7 @@ def enrich_fills(fills: DataFrame) -> DataFrame:
     unchecked fills on :data:`HAS_PRICE_AND_SIZE` first.
     """
     typed = fills.selectExpr(
-        "timestamp_millis(time) AS timestamp",
+        f"{timestamp_of()} AS timestamp",
         "user_address",
         "coin",
         "side",
@@ -71,11 +74,11 @@ def one_sided_coin_volume(fills: DataFrame, k: int = 10) -> DataFrame:
     coins = fills.groupBy("coin").agg(
         *named(
             unique_traders="count(DISTINCT user_address)",
-            raw_volume=f"sum({NOTIONAL})",
+            raw_volume=NOTIONAL.total(),
             fills="count(*)",
         )
     )
-    leaders = top_k(coins, k, F.desc("raw_volume"), "coin")
+    leaders = top_k(coins, k, F.expr(_RAW_VOLUME.order).desc(), "coin")
     return leaders.selectExpr("coin", "rank", "unique_traders", *_HALVED)
 
 
@@ -83,20 +86,20 @@ def market_summary(fills: DataFrame) -> DataFrame:
     """Volume, trades, traders and coins of each day, and of the whole table as period 'all'.
 
     Fills are first summed per day, trader and coin, so that the exact distinct counts and the
-    grand total repeat those rows and not the fills.
+    grand total repeat those rows and not the fills. Times outside the calendar are 'undated'.
     """
     cells = fills.groupBy(*named(day=day_of()), "user_address", "coin").agg(
-        *named(fills="count(*)", volume=f"sum({NOTIONAL})", first="min(time)", last="max(time)")
+        *named(fills="count(*)", volume=NOTIONAL.total(), first="min(time)", last="max(time)")
     )
     return (
-        cells.withColumn("period", F.expr(f"CAST({date_of()} AS STRING)"))
+        cells.withColumn("period", F.expr(f"coalesce(string({date_of()}), 'undated')"))
         .rollup("period")
         .agg(
             *named(
                 fills="sum(fills)",
                 trades="sum(fills) DIV 2",
-                raw_volume="sum(volume)",
-                one_sided_volume="CAST(sum(volume) AS DOUBLE) / 2",
+                raw_volume=VOLUME.total(),
+                one_sided_volume=f"{VOLUME.total().double} / 2",
                 unique_traders="count(DISTINCT user_address)",
                 unique_coins="count(DISTINCT coin)",
                 first_time="min(first)",
@@ -111,7 +114,7 @@ def _trader_totals(enriched: DataFrame) -> DataFrame:
     totals = enriched.groupBy("user_address").agg(
         *named(
             fills="count(*)",
-            raw_volume="sum(volume)",
+            raw_volume=VOLUME.total(),
             realized_pnl=money_sum("closed_pnl"),
             fees=money_sum("fee"),
             maker_fills="count_if(is_maker)",

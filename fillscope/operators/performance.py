@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame
 
-from fillscope.functions.amounts import money_sum, product, ratio
+from fillscope.functions.amounts import money_sum, ratio
 from fillscope.functions.expressions import named
-from fillscope.functions.fills import CLOSED_PNL, FEE, IS_MAKER, NOTIONAL
+from fillscope.functions.fills import CLOSED_PNL, FEE, IS_MAKER, NOTIONAL, TOTAL_VOLUME, VOLUME
+from fillscope.functions.notionals import Notional
 from fillscope.functions.statistics import sharpe_ratio
 from fillscope.operators.leaderboards import Board
 
@@ -14,21 +15,21 @@ def trader_lifetime(fills: DataFrame) -> DataFrame:
 
     ``turnover`` is volume over the mean value of the position held before a fill.
     """
-    held = f"abs({product('px', 'start_position')})"
+    held = Notional.product("ltrim('-', px)", "ltrim('-', start_position)")
     totals = fills.groupBy("user_address").agg(
         *named(
             total_trades="count(*)",
-            total_volume=f"sum({NOTIONAL})",
+            total_volume=NOTIONAL.total(),
             realized_pnl=money_sum(CLOSED_PNL),
             fees_paid=money_sum(FEE),
             maker_pct=ratio(f"count_if({IS_MAKER})", "count(*)"),
             unique_coins="count(DISTINCT coin)",
             first_trade="min(time)",
             last_trade="max(time)",
-            avg_position_notional=ratio(f"sum({held})", "count(start_position)"),
+            avg_position_notional=ratio(held.total(), "count(start_position)"),
         )
     )
-    return totals.select("*", *named(turnover=ratio("total_volume", "avg_position_notional")))
+    return totals.select("*", *named(turnover=ratio(TOTAL_VOLUME, "avg_position_notional")))
 
 
 def population_sharpe(daily_stats: DataFrame, risk_free: float = 0.0) -> DataFrame:
@@ -36,7 +37,7 @@ def population_sharpe(daily_stats: DataFrame, risk_free: float = 0.0) -> DataFra
     return daily_stats.groupBy("user_address").agg(
         *named(
             trading_days="count(*)",
-            total_volume="sum(volume)",
+            total_volume=VOLUME.total(),
             total_pnl=money_sum("pnl"),
             sharpe=sharpe_ratio("pnl", population=True, risk_free=risk_free),
         )
@@ -45,7 +46,7 @@ def population_sharpe(daily_stats: DataFrame, risk_free: float = 0.0) -> DataFra
 
 def top_volume_sharpe(daily_stats: DataFrame, k: int = 1_000, risk_free: float = 0.0) -> DataFrame:
     """The :func:`population_sharpe` of the ``k`` largest traders."""
-    largest = Board("total_volume", size=k).leaders(population_sharpe(daily_stats, risk_free))
+    largest = Board(TOTAL_VOLUME.order, size=k).leaders(population_sharpe(daily_stats, risk_free))
     return largest.select(
         "user_address", "rank", "trading_days", "total_volume", "total_pnl", "sharpe"
     )

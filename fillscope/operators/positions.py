@@ -15,9 +15,10 @@ fills is spread over a third of the tasks.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fillscope.functions.amounts import amount, money_sum, product, ratio
+from fillscope.functions.amounts import amount, money_sum, ratio
 from fillscope.functions.expressions import named
 from fillscope.functions.fills import CLOSED_PNL, CLOSES, OPENS
+from fillscope.functions.notionals import Notional
 from fillscope.functions.times import HOUR_MS, day_of
 from fillscope.plans.ordering import EARLIER_ROWS
 from fillscope.plans.parallel import in_slices
@@ -64,24 +65,27 @@ class PositionHistory:
         return (
             self._scanned.where("is_close")
             .join(F.broadcast(carried), [*_POSITION, "slice"], "left")
+            .where(f"{entry_time} IS NOT NULL")
             .selectExpr(
                 *_POSITION,
                 "time AS exit_time",
-                f"time - {entry_time} AS holding_period_ms",
+                f"try_subtract(time, {entry_time}) AS holding_period_ms",
                 "closed_pnl",
             )
-            .where("holding_period_ms IS NOT NULL")
         )
 
     def open_positions(self) -> DataFrame:
         """The ``size`` and ``entry_time`` of every position that the fills leave open."""
-        positions = self._slices.groupBy(*_POSITION).agg(
+        return self.final_positions().where("entry_time IS NOT NULL")
+
+    def final_positions(self) -> DataFrame:
+        """The same with the closed positions too, which have no ``entry_time``."""
+        return self._slices.groupBy(*_POSITION).agg(
             *named(
                 size=f"CAST(CAST(sum(change) AS {_SIZE_TYPE}) - min(low).level AS {_SIZE_TYPE})",
                 entry_time="min(low).entry_time",
             )
         )
-        return positions.where("entry_time IS NOT NULL")
 
 
 def closed_trades(fills: DataFrame) -> DataFrame:
@@ -125,7 +129,7 @@ def net_exposure(fills: DataFrame) -> DataFrame:
         *_POSITION,
         "day",
         "latest.position AS position",
-        f"{product('latest.price', 'latest.position')} AS exposure",
+        f"{Notional.product('latest.price', 'latest.position')} AS exposure",
     )
 
 

@@ -4,8 +4,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from fillscope.functions.amounts import denoised, money_sum, ratio, ratio_is
+from fillscope.functions.amounts import denoised, money_sum, per_notional, ratio, ratio_is
 from fillscope.functions.expressions import all_of, first_match, named, quoted
+from fillscope.functions.fills import TOTAL_VOLUME, VOLUME
+from fillscope.functions.notionals import Notional
 from fillscope.functions.statistics import sharpe_ratio
 
 LIQUIDATOR = "LIQUIDATOR"
@@ -13,6 +15,11 @@ HFT = "HFT"
 SMART = "SMART_DIRECTIONAL"
 RETAIL = "RETAIL"
 
+LIQUIDATION_VOLUME = Notional.column("liquidation_volume")
+TWAP_VOLUME = Notional.column("twap_volume")
+
+_BY_DAY = "OVER (PARTITION BY user_address ORDER BY day)"
+
 
 @dataclass(frozen=True)
 class ClassRules:
@@ -27,16 +34,17 @@ class ClassRules:
 
     def trader_type(self) -> str:
         """The first class whose test a trader's totals pass."""
+        unsigned_pnl = f"abs(realized_pnl) * tinyint(sign({TOTAL_VOLUME.double}))"
         return first_match(
             {
                 LIQUIDATOR: f"liquidation_pct >= {self.liquidator_min_share}",
                 HFT: all_of(
                     f"maker_pct >= {self.hft_min_maker_share}",
-                    ratio_is("abs(realized_pnl)", "abs(total_volume)", "<=", self.hft_max_edge),
+                    ratio_is(unsigned_pnl, TOTAL_VOLUME, "<=", self.hft_max_edge),
                 ),
                 SMART: all_of(
                     f"net_pnl >= {self.smart_min_net_pnl}",
-                    ratio_is("realized_pnl", "total_volume", ">=", self.smart_min_edge),
+                    ratio_is("realized_pnl", TOTAL_VOLUME, ">=", self.smart_min_edge),
                     f"{denoised('sharpe_ratio')} >= {self.smart_min_sharpe}",
                 ),
             },
@@ -58,21 +66,20 @@ def trader_profiles(trader_days: DataFrame, rules: ClassRules = DEFAULT_RULES) -
     Ratios are fractions, and ``mtm_tv`` is the edge. The first and last trade times are day starts,
     and ``unique_coins`` is the count of the trader's most varied day.
     """
-    totals = trader_days.groupBy("user_address").agg(
-        *named(
-            **_class_totals(),
-            first_trade_time="min(day)",
-            last_trade_time="max(day)",
-            trading_days="count(*)",
-            unique_coins="max(unique_coins)",
-            win_rate=ratio("sum(winning_fills)", "sum(closing_fills)"),
-            long_ratio=ratio("sum(open_long_count)", "sum(open_long_count + open_short_count)"),
-            liquidation_volume="sum(liquidation_volume)",
-            twap_fills="sum(twap_fills)",
-            twap_volume="sum(twap_volume)",
-        )
+    totals = classified_totals(
+        trader_days,
+        rules,
+        first_trade_time="min(day)",
+        last_trade_time="max(day)",
+        trading_days="count(*)",
+        unique_coins="max(unique_coins)",
+        win_rate=ratio("sum(winning_fills)", "sum(closing_fills)"),
+        long_ratio=ratio("sum(open_long_count)", "sum(open_long_count + open_short_count)"),
+        liquidation_volume=LIQUIDATION_VOLUME.total(),
+        twap_fills="sum(twap_fills)",
+        twap_volume=TWAP_VOLUME.total(),
     )
-    return _classified(totals, rules).selectExpr(
+    return totals.selectExpr(
         "user_address",
         "first_trade_time",
         "last_trade_time",
@@ -93,13 +100,21 @@ def trader_profiles(trader_days: DataFrame, rules: ClassRules = DEFAULT_RULES) -
         "liquidation_pct",
         "twap_fills",
         "twap_volume",
-        f"{ratio('twap_volume', 'total_volume')} AS twap_pct",
+        f"{ratio(TWAP_VOLUME, TOTAL_VOLUME)} AS twap_pct",
         "sharpe_ratio",
         "trader_type",
         "current_timestamp() AS updated_at",
     )
 
 
+def classified_totals(
+    trader_days: DataFrame, rules: ClassRules, **measures: str | Notional
+) -> DataFrame:
+    """Each trader's class, the totals that decide it, and further aggregates over their days."""
+    totals = trader_days.groupBy("user_address").agg(*named(**_class_totals(), **measures))
+    return _classified(totals, rules)
+
+
 def trader_classes(profiles: DataFrame) -> DataFrame:
     """Each trader's class with the five measures that decide it."""
     measures = ("liquidation_pct", "maker_pct", "mtm_tv", "net_pnl", "sharpe_ratio")
@@ -111,41 +126,47 @@ def smart_money_users(profiles: DataFrame) -> DataFrame:
     return profiles.where(is_type(SMART)).select("user_address")
 
 
-def class_history(trader_days: DataFrame, rules: ClassRules = DEFAULT_RULES) -> DataFrame:
-    """The periods that each trader spent in each class, judged without looking ahead.
+def daily_classes(trader_days: DataFrame, rules: ClassRules = DEFAULT_RULES) -> DataFrame:
+    """Each trader's class at the end of each of their active days, judged without looking ahead.
 
-    A period ends on the first day of the next one, and the current period has no end. The windows
-    hold one row per active day, however many fills a trader has.
+    The windows hold one row per active day, however many fills a trader has.
     """
-    by_day = "OVER (PARTITION BY user_address ORDER BY day)"
     so_far = trader_days.select(
         "user_address",
         "day",
         *named(
-            **_class_totals(over=by_day),
-            days_before=f"count(*) {by_day} - 1",
+            **_class_totals(over=_BY_DAY),
+            days_before=f"count(*) {_BY_DAY} - 1",
             all_days="count(*) OVER (PARTITION BY user_address)",
         ),
     )
+    return _classified(so_far, rules)
+
+
+def class_history(trader_days: DataFrame, rules: ClassRules = DEFAULT_RULES) -> DataFrame:
+    """The periods that each trader spent in each of their :func:`daily_classes`.
+
+    A period ends on the first day of the next one, and the current period has no end.
+    """
     changes = (
-        _classified(so_far, rules)
-        .selectExpr("*", f"lag(trader_type) {by_day} AS previous_type")
+        daily_classes(trader_days, rules)
+        .selectExpr("*", f"lag(trader_type) {_BY_DAY} AS previous_type")
         .where("trader_type IS DISTINCT FROM previous_type")
     )
     return changes.selectExpr(
         "user_address",
         "day AS valid_from",
-        f"lead(day) {by_day} AS valid_to",
+        f"lead(day) {_BY_DAY} AS valid_to",
         "trader_type",
-        f"coalesce(lead(days_before) {by_day}, all_days) - days_before AS active_days",
+        f"coalesce(lead(days_before) {_BY_DAY}, all_days) - days_before AS active_days",
     )
 
 
-def _class_totals(over: str = "") -> dict[str, str]:
+def _class_totals(over: str = "") -> dict[str, str | Notional]:
     """What the class depends on, over all of a trader's days or over a window of them."""
     return {
         "total_fills": f"sum(fill_count) {over}",
-        "total_volume": f"sum(volume) {over}",
+        "total_volume": VOLUME.total(over),
         "maker_fills": f"sum(maker_fills) {over}",
         "liquidation_fills": f"sum(liquidation_fills) {over}",
         "realized_pnl": money_sum("realized_pnl", over),
@@ -160,6 +181,6 @@ def _classified(totals: DataFrame, rules: ClassRules) -> DataFrame:
         net_pnl="realized_pnl - fees_paid - builder_fees_paid",
         maker_pct=ratio("maker_fills", "total_fills"),
         liquidation_pct=ratio("liquidation_fills", "total_fills"),
-        mtm_tv=ratio("realized_pnl", "total_volume"),
+        mtm_tv=per_notional("realized_pnl", TOTAL_VOLUME),
     )
     return totals.select("*", *measures).selectExpr("*", f"{rules.trader_type()} AS trader_type")

@@ -20,6 +20,7 @@ from fillscope.functions.fills import (
     OPENS_LONG,
     OPENS_SHORT,
 )
+from fillscope.functions.notionals import Notional
 from fillscope.functions.times import day_of
 
 DIMENSIONS = ("day", "user_address", "coin", "builder")
@@ -50,13 +51,14 @@ _MONEY = {"realized_pnl": "pnl", "fees_paid": FEE, "builder_fees_paid": amount("
 
 def fill_activity(fills: DataFrame) -> DataFrame:
     """One activity row per fill. Fills that came through no front end belong to 'direct'."""
+    notional = Notional.column("notional")
     return fills.select("*", *named(notional=NOTIONAL, pnl=CLOSED_PNL)).selectExpr(
         f"{day_of()} AS day",
         "user_address",
         "coin",
         "coalesce(builder, 'direct') AS builder",
         *(f"IF({test}, 1L, 0L) AS {name}" for name, test in _COUNTS.items()),
-        *(f"IF({test}, notional, NULL) AS {name}" for name, test in _VOLUMES.items()),
+        *(f"{notional.where(test)} AS {name}" for name, test in _VOLUMES.items()),
         *(f"{value} AS {name}" for name, value in _MONEY.items()),
     )
 
@@ -116,5 +118,7 @@ def _totals(*measures: str, **renamed: str) -> list[Column]:
     return named(**{name: _total(measure) for name, measure in wanted.items()})
 
 
-def _total(measure: str) -> str:
+def _total(measure: str) -> str | Notional:
+    if measure in _VOLUMES:
+        return Notional.column(measure).total()
     return money_sum(measure) if measure in _MONEY else f"coalesce(sum({measure}), 0)"

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from fillscope.functions.amounts import BASIS_POINTS, denoised, ratio_is
 from fillscope.functions.expressions import all_of, double_literal, first_match, named
-from fillscope.functions.frames import small_table
+from fillscope.functions.fills import TOTAL_VOLUME
+from fillscope.functions.frames import as_doubles, small_table
 from fillscope.operators.cohorts import group_measures
 from fillscope.plans.kmeans import Clustering, fit_kmeans
 from fillscope.plans.ordering import quantile, ranked
@@ -32,7 +33,7 @@ CORRELATED_METRICS = {
     "fees": "fees_paid",
 }
 
-_HAS_RECORD = "total_volume > 10000 AND win_rate IS NOT NULL"
+_HAS_RECORD = f"{TOTAL_VOLUME.above(10_000)} AND win_rate IS NOT NULL"
 
 
 class FeatureSpace:
@@ -43,7 +44,7 @@ class FeatureSpace:
             profiles.where(f"{_HAS_RECORD} AND total_fills >= 10").select(
                 *("user_address", "trader_type", "total_volume", "mtm_tv", "net_pnl"),
                 *named(
-                    log_volume=_finite("ln(total_volume)"),
+                    log_volume=_finite(f"ln({TOTAL_VOLUME.double})"),
                     maker_pct=_finite("maker_pct"),
                     win_rate=_finite("win_rate"),
                     edge_bps=_finite(f"mtm_tv * {BASIS_POINTS}"),
@@ -171,7 +172,8 @@ class Segments:
 
 def metric_correlations(profiles: DataFrame, min_traders: int = 11) -> DataFrame:
     """The Pearson coefficient of every pair of profile metrics; null with a constant metric."""
-    moments = _Moments.of(profiles.where(_HAS_RECORD), list(CORRELATED_METRICS.values()))
+    metrics = list(CORRELATED_METRICS.values())
+    moments = _Moments.of(as_doubles(profiles.where(_HAS_RECORD)), metrics)
     cells = [
         (first, second, None if np.isnan(value) else value)
         for first, row in zip(CORRELATED_METRICS, moments.correlations())

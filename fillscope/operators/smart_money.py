@@ -7,26 +7,30 @@ tables describe the past of today's smart traders; ``profiles.class_history`` ha
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fillscope.functions.amounts import money_sum, plus, ratio, rounded_double, rounded_ratio
+from fillscope.functions.amounts import money_sum, ratio, rounded_double, rounded_ratio
 from fillscope.functions.expressions import double_literal, first_match, named
-from fillscope.functions.fills import OPENS_LONG, OPENS_SHORT, volume_where
+from fillscope.functions.fills import OPENS_LONG, OPENS_SHORT, VOLUME, volume_where
+from fillscope.functions.notionals import Notional
 from fillscope.functions.statistics import z_score
 from fillscope.functions.times import HOUR_MS, hour_of
 from fillscope.plans.lookup import Lookup
 from fillscope.plans.ordering import top_k
 from fillscope.plans.scratch import checkpoint
 
+SMART_LONG, SMART_SHORT = map(Notional.column, ("smart_long_volume", "smart_short_volume"))
+LONG, SHORT = map(Notional.column, ("long_volume", "short_volume"))
+
 # Sums over rows of hourly positions. A trader counts once per active hour.
 FLOW_TOTALS = {
     "trader_hours": "sum(smart_trader_count)",
-    "long_volume": "sum(smart_long_volume)",
-    "short_volume": "sum(smart_short_volume)",
+    "long_volume": SMART_LONG.total(),
+    "short_volume": SMART_SHORT.total(),
 }
-LONG_SHORT_RATIO = rounded_ratio("long_volume", "short_volume", 2)
+LONG_SHORT_RATIO = rounded_ratio(LONG, SHORT, 2)
 
 _SHOWN_FLOW = (
-    "round(long_volume, 2) AS long_volume",
-    "round(short_volume, 2) AS short_volume",
+    f"{LONG.rounded(2)} AS long_volume",
+    f"{SHORT.rounded(2)} AS short_volume",
     f"{LONG_SHORT_RATIO} AS ls_ratio",
 )
 
@@ -37,7 +41,7 @@ def smart_money_daily(trader_days: DataFrame, smart_users: DataFrame) -> DataFra
     days = smart_days.groupBy("day").agg(
         *named(
             trader_count="count(*)",
-            total_volume="sum(volume)",
+            total_volume=VOLUME.total(),
             total_pnl=money_sum("realized_pnl"),
             long_count="sum(open_long_count)",
             short_count="sum(open_short_count)",
@@ -75,8 +79,8 @@ def smart_last_hour(fills: DataFrame, smart_traders: Lookup, now_ms: int) -> Dat
 def smart_flow_by_coin(positions: DataFrame, k: int = 15) -> DataFrame:
     """The coins in which smart traders open the most, with their ratio of long to short."""
     coins = _coin_flows(positions).where("trader_hours >= 2")
-    return top_k(coins, k, F.desc("total_open_volume"), "coin").selectExpr(
-        "coin", "rank", "trader_hours", "total_open_volume", *_SHOWN_FLOW
+    return _most_opened(coins, k).selectExpr(
+        "coin", "rank", "trader_hours", f"{LONG + SHORT} AS total_open_volume", *_SHOWN_FLOW
     )
 
 
@@ -88,7 +92,7 @@ def conviction_signals(positions: DataFrame, k: int = 15) -> DataFrame:
     coins = checkpoint(_coin_flows(positions))
     spread = coins.selectExpr("avg(trader_hours)", "stddev_samp(trader_hours)").first()
     mean, deviation = (double_literal(value or 0) for value in spread)
-    leaders = top_k(coins.where("trader_hours >= 3"), k, F.desc("total_open_volume"), "coin")
+    leaders = _most_opened(coins.where("trader_hours >= 3"), k)
     signal = first_match({"BULLISH": "ls_ratio >= 2", "BEARISH": "ls_ratio <= 0.5"})
     return leaders.selectExpr(
         "coin",
@@ -103,34 +107,36 @@ def smart_activity_feeds(
     positions: DataFrame, whale_floor: int = 500_000, k: int = 30
 ) -> DataFrame:
     """The latest coin-hours of smart activity ('recent'), and the latest large ones ('whale')."""
-    hours = positions.selectExpr(
-        "*", f"{plus('smart_long_volume', 'smart_short_volume')} AS opened"
-    )
+    opened = SMART_LONG + SMART_SHORT
 
     def feed(name: str, rows: DataFrame) -> DataFrame:
         return top_k(rows, k, F.desc("hour"), "coin").withColumn("feed", F.lit(name))
 
     direction = first_match(
         {
-            "NET LONG": "smart_long_volume > smart_short_volume",
-            "NET SHORT": "smart_long_volume < smart_short_volume",
+            "NET LONG": (SMART_LONG - SMART_SHORT).above(0),
+            "NET SHORT": (SMART_SHORT - SMART_LONG).above(0),
         },
         otherwise="NEUTRAL",
     )
-    feeds = feed("recent", hours).union(feed("whale", hours.where(f"opened >= {whale_floor}")))
+    large = positions.where(f"{opened.coarse} >= {whale_floor}")
+    feeds = feed("recent", positions).union(feed("whale", large))
     return feeds.selectExpr(
         "feed",
         "rank",
         "hour",
         "coin",
         "smart_trader_count AS traders",
-        "round(smart_long_volume, 2) AS long_volume",
-        "round(smart_short_volume, 2) AS short_volume",
-        "round(opened, 2) AS total_notional",
+        f"{SMART_LONG.rounded(2)} AS long_volume",
+        f"{SMART_SHORT.rounded(2)} AS short_volume",
+        f"{opened.rounded(2)} AS total_notional",
         f"{direction} AS direction",
     )
 
 
 def _coin_flows(positions: DataFrame) -> DataFrame:
-    coins = positions.groupBy("coin").agg(*named(**FLOW_TOTALS))
-    return coins.selectExpr("*", f"{plus('long_volume', 'short_volume')} AS total_open_volume")
+    return positions.groupBy("coin").agg(*named(**FLOW_TOTALS))
+
+
+def _most_opened(coins: DataFrame, k: int) -> DataFrame:
+    return top_k(coins, k, F.expr((LONG + SHORT).order).desc(), "coin")

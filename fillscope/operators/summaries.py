@@ -9,28 +9,35 @@ from pyspark.sql import functions as F
 
 from fillscope.functions.amounts import money_sum, percent
 from fillscope.functions.expressions import named
-from fillscope.functions.times import DAY_MS
+from fillscope.functions.fills import TOTAL_VOLUME, VOLUME
+from fillscope.functions.times import DAY_MS, timestamp_of
 from fillscope.operators.profiles import HFT, LIQUIDATOR, RETAIL, SMART, is_type
+from fillscope.operators.rollups import condense
 
 
-def dataset_stats(activity: DataFrame, traded_coins: DataFrame) -> DataFrame:
+def dataset_stats(activity: DataFrame, traded_coins: DataFrame | None = None) -> DataFrame:
     """One row of totals and the time range. ``days_of_data`` is 0 for a single day.
 
-    ``traded_coins`` is any table in which every traded ``coin`` occurs.
+    The trader rollup names no coins, so it needs ``traded_coins``: a table in which each occurs.
     """
-    coins = traded_coins.agg(F.count_distinct("coin")).scalar()
+    coins = F.count_distinct("coin")
+    if traded_coins is None:
+        # Two distinct counts repeat their input, so it is made small first.
+        activity = condense(activity)
+    else:
+        coins = traded_coins.agg(coins).scalar()
     return activity.agg(
         *named(
             total_fills="coalesce(sum(fill_count), 0)", total_traders="count(DISTINCT user_address)"
         ),
         coins.alias("total_coins"),
         *named(
-            total_volume="coalesce(sum(volume), 0)",
+            total_volume=VOLUME.total(),
             total_pnl=money_sum("realized_pnl"),
             total_fees=money_sum("fees_paid"),
             first_day="min(day)",
             last_day="max(day)",
-            days_of_data=f"(max(day) - min(day)) / {DAY_MS}",
+            days_of_data=f"max(day) / {DAY_MS} - min(day) / {DAY_MS}",
         ),
     )
 
@@ -63,14 +70,14 @@ def trader_type_stats(profiles: DataFrame) -> DataFrame:
         *named(
             trader_count="count(*)",
             total_pnl=money_sum("net_pnl"),
-            total_volume="sum(total_volume)",
+            total_volume=TOTAL_VOLUME.total(),
             avg_sharpe="avg(sharpe_ratio)",
             avg_win_rate="avg(win_rate)",
             avg_maker_pct="avg(maker_pct)",
         )
     )
     return classes.selectExpr(
-        "*", "row_number() OVER (ORDER BY total_volume DESC, trader_type) AS volume_rank"
+        "*", f"row_number() OVER (ORDER BY {TOTAL_VOLUME.order} DESC, trader_type) AS volume_rank"
     )
 
 
@@ -81,12 +88,12 @@ def profile_overview(profiles: DataFrame) -> DataFrame:
             total_fills="coalesce(sum(total_fills), 0)",
             unique_traders="count(*)",
             max_daily_coins="max(unique_coins)",
-            total_volume="round(coalesce(sum(total_volume), 0), 2)",
+            total_volume=TOTAL_VOLUME.total().rounded(2),
             total_realized_pnl=f"round({money_sum('realized_pnl')}, 2)",
             total_fees=f"round({money_sum('fees_paid')}, 2)",
-            first_day="timestamp_millis(min(first_trade_time))",
-            last_day="timestamp_millis(max(last_trade_time))",
-            days_of_data=f"(max(last_trade_time) - min(first_trade_time)) / {DAY_MS}",
+            first_day=timestamp_of("min(first_trade_time)"),
+            last_day=timestamp_of("max(last_trade_time)"),
+            days_of_data=f"max(last_trade_time) / {DAY_MS} - min(first_trade_time) / {DAY_MS}",
         )
     )
 
@@ -98,7 +105,7 @@ def dashboard_summary(profiles: DataFrame) -> DataFrame:
             total_fills="coalesce(sum(total_fills), 0)",
             total_traders="count(*)",
             max_daily_coins="max(unique_coins)",
-            total_volume="round(coalesce(sum(total_volume), 0), 0)",
+            total_volume=TOTAL_VOLUME.total().rounded(0),
             total_realized_pnl=f"round({money_sum('realized_pnl')}, 2)",
             total_fees=f"round({money_sum('fees_paid')}, 2)",
             smart_traders=f"count_if({is_type(SMART)})",

@@ -6,13 +6,14 @@ asking the exchange failed.
 """
 
 from datetime import date
-from decimal import ROUND_FLOOR, Decimal, localcontext
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from fillscope.functions.amounts import denoised, exceeds_mean, ratio, rounded_double
-from fillscope.functions.expressions import double_literal, named
-from fillscope.functions.fills import volume_where
+from fillscope.functions.expressions import named
+from fillscope.functions.fills import NOTIONAL, TOTAL_VOLUME, VOLUME
+from fillscope.functions.notionals import Notional
 from fillscope.functions.times import DAY_MS, WEEK_MS, day_of
 from fillscope.operators.leaderboards import Board, shown
 from fillscope.plans.lookup import Lookup
@@ -40,7 +41,7 @@ def new_smart_money(
         "bround(net_pnl, 2) AS db_pnl",
         f"bround({denoised('sharpe_ratio')}, 2) AS sharpe",
         f"bround({denoised('win_rate')}, 4) AS win_rate",
-        "bround(total_volume, 2) AS volume",
+        f"bround({TOTAL_VOLUME.coarse}, 2) AS volume",
         "trading_days AS days",
         "IF(first_time IS NULL, error, NULL) AS error",
     )
@@ -60,52 +61,67 @@ def fresh_wallets(
         profiles.selectExpr(
             "user_address",
             "trader_type",
-            f"(last_trade_time - first_trade_time) / {DAY_MS} AS days_active",
+            f"last_trade_time / {DAY_MS} - first_trade_time / {DAY_MS} AS days_active",
             "total_fills",
             "total_volume",
             "net_pnl",
         )
     )
-    total, count = traders.selectExpr("coalesce(sum(total_volume), 0)", "count(*)").first()
-    # Volumes have 16 places, so cutting the bound off there changes no comparison.
-    with localcontext(prec=60, rounding=ROUND_FLOOR):
-        bound = (factor * total / max(count, 1)).quantize(Decimal("1e-16"))
-    mean = double_literal(total / max(count, 1))
-
-    board = Board("total_volume", f"days_active <= {max_days} AND total_volume > {bound:f}BD", k)
+    (trillions, rest), count = traders.selectExpr(str(TOTAL_VOLUME.total()), "count(*)").first()
+    total = Notional(f"({trillions}L)", f"({rest:f}BD)")
+    mean = ratio(total, f"{count}L")
+    is_large = exceeds_mean(TOTAL_VOLUME, total, f"{count}L", factor)
+    board = Board(TOTAL_VOLUME.order, f"days_active <= {max_days} AND {is_large}", k)
     return board.leaders(traders).selectExpr(
         "user_address",
         "rank",
         "trader_type",
         "days_active",
         *shown("trades", "volume", "net_pnl"),
-        f"{rounded_double(ratio('total_volume', mean), 1)} AS volume_vs_avg",
+        f"{rounded_double(ratio(TOTAL_VOLUME, mean), 1)} AS volume_vs_avg",
     )
 
 
 def fresh_wallet_accumulation(
     fills: DataFrame, history: DataFrame, max_age_ms: int = WEEK_MS, factor: float = 2
 ) -> DataFrame:
-    """Coin-days on which young wallets traded more than ``factor`` times their usual volume."""
-    sightings = fills.select("user_address", "time").union(history.select("user_address", "time"))
-    births = Lookup(sightings.groupBy("user_address").agg(*named(born="min(time)")), "user_address")
-    is_fresh = f"time - born < {max_age_ms}"
+    """Coin-days on which young wallets traded more than ``factor`` times their usual volume.
+
+    Fills are summed per wallet, coin and day before they meet the wallets' birth times. Single
+    fills are looked at again only where a wallet comes of age between two of them on one day.
+    """
+    cell = ("user_address", "coin", "day")
+    dated = fills.withColumn("day", F.expr(day_of()))
+    summary = named(first="min(time)", last="max(time)", volume=NOTIONAL.total())
+    cells = checkpoint(dated.groupBy(*cell).agg(*summary))
+    sightings = history.select("user_address", "time").union(cells.select("user_address", "first"))
+    youth_end = named(youth_end=f"coalesce(try_add(min(time), {max_age_ms - 1}), {2**63 - 1})")
+    aged = Lookup(sightings.groupBy("user_address").agg(*youth_end), "user_address").attach(cells)
+
+    key = f"struct({', '.join(cell)})"
+    divided = aged.where("first <= youth_end AND youth_end < last")
+    partly_young = (
+        Lookup(divided.select(*named(cell=key), "youth_end"), "cell")
+        .attach(dated.withColumn("cell", F.expr(key)))
+        .where("time <= youth_end")
+        .select(*cell, *named(volume=NOTIONAL, young="true"))
+    )
+    fresh_volume, coin_total = map(Notional.column, ("fresh_volume", "coin_total"))
     days = (
-        births.attach(fills)
-        .groupBy("coin", *named(day=day_of()))
+        aged.select(*cell, "volume", *named(young="last <= youth_end"))
+        .union(partly_young)
+        .groupBy("coin", "day")
         .agg(
             *named(
-                fresh_wallets=f"count(DISTINCT IF({is_fresh}, user_address, NULL))",
-                fresh_volume=volume_where(is_fresh),
+                fresh_wallets="count(DISTINCT IF(young, user_address, NULL))",
+                fresh_volume=VOLUME.where("young").total(),
             )
         )
     )
+    same_coin = "OVER (PARTITION BY coin)"
+    usual = named(coin_total=fresh_volume.total(same_coin), coin_days=f"count(*) {same_coin}")
     return (
-        days.selectExpr(
-            "*",
-            "sum(fresh_volume) OVER (PARTITION BY coin) AS coin_total",
-            "count(*) OVER (PARTITION BY coin) AS coin_days",
-        )
-        .where(exceeds_mean("fresh_volume", "coin_total", "coin_days", factor))
-        .select(*days.columns, *named(avg_fresh_volume=ratio("coin_total", "coin_days")))
+        days.select("*", *usual)
+        .where(exceeds_mean(fresh_volume, coin_total, "coin_days", factor))
+        .select(*days.columns, *named(avg_fresh_volume=ratio(coin_total, "coin_days")))
     )

@@ -11,8 +11,8 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fillscope.functions.amounts import plus
 from fillscope.functions.expressions import named
+from fillscope.functions.notionals import Notional
 from fillscope.plans.parallel import in_slices
 from fillscope.plans.scratch import checkpoint
 
@@ -69,25 +69,25 @@ def quantile(value: str, fraction: float) -> str:
     return f"sum(IF({distance} < 1, {value} * CAST(1 - {distance} AS DECIMAL(5, 4)), NULL))"
 
 
-def with_running_total(rows: DataFrame, keys: Sequence[str], order: str, value: str) -> DataFrame:
+def with_running_total(
+    rows: DataFrame, keys: Sequence[str], order: str, value: Notional
+) -> DataFrame:
     """Add ``running_total``: the exact sum of a notional per key, up to and including ``order``.
 
     Only a key that continues from one slice into the next carries a total over, so the broadcast
-    side has fewer rows than there are shuffle partitions.
+    side has fewer rows than there are slices.
     """
     group = ", ".join(keys)
-    local = checkpoint(
-        in_slices(rows, *keys, order).selectExpr(
-            "*", f"sum({value}) OVER (PARTITION BY {group}, slice ORDER BY {order}) AS in_slice"
-        )
-    )
-    earlier = f"PARTITION BY {group} ORDER BY slice {EARLIER_ROWS}"
+    so_far = value.total(f"OVER (PARTITION BY {group}, slice ORDER BY {order})")
+    local = checkpoint(in_slices(rows, *keys, order).select("*", *named(in_slice=so_far)))
+    earlier = f"OVER (PARTITION BY {group} ORDER BY slice {EARLIER_ROWS})"
+    total, in_slice, carry = map(Notional.column, ("total", "in_slice", "carry"))
     carried = (
         local.groupBy(*keys, "slice")
-        .agg(*named(total=f"sum({value})"))
-        .selectExpr(*keys, "slice", f"sum(total) OVER ({earlier}) AS carried")
-        .where("carried IS NOT NULL")
+        .agg(*named(total=value.total()))
+        .select(*keys, "slice", *named(carry=total.total(earlier), before=f"count(*) {earlier}"))
+        .where("before > 0")
     )
-    return local.join(F.broadcast(carried), [*keys, "slice"], "left").selectExpr(
-        *rows.columns, f"{plus('in_slice', 'coalesce(carried, 0)')} AS running_total"
+    return local.join(F.broadcast(carried), [*keys, "slice"], "left").select(
+        *rows.columns, *named(running_total=f"IF(carry IS NULL, in_slice, {in_slice + carry})")
     )

@@ -20,7 +20,7 @@ def builder_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 def dataset_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The totals and the time range of the whole fact table, in one row."""
     market = Market.in_folder(spark, data_dir)
-    return as_doubles(summaries.dataset_stats(market.activity, market.fills))
+    return as_doubles(summaries.dataset_stats(market.activity))
 
 
 def maker_taker_stats(spark: SparkSession, data_dir: str) -> DataFrame:

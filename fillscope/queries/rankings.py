@@ -58,7 +58,7 @@ def top_twap_users(spark: SparkSession, data_dir: str) -> DataFrame:
 def trader_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 profitable traders who win on the largest share of their trading days."""
     market = Market.in_folder(spark, data_dir)
-    return as_doubles(leaderboards.trader_consistency(market.trader_daily, market.profiles))
+    return as_doubles(leaderboards.trader_consistency(market.trader_daily, market.rules))
 
 
 def fill_level_leaderboards(spark: SparkSession, data_dir: str) -> DataFrame:

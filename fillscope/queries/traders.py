@@ -33,7 +33,7 @@ def classify_traders(spark: SparkSession, data_dir: str) -> DataFrame:
 def trader_class_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """When each trader entered and left each class, judged only on what was traded by then."""
     market = Market.in_folder(spark, data_dir)
-    return profiles.class_history(market.trader_daily)
+    return profiles.class_history(market.trader_daily, market.rules)
 
 
 def trader_lifetime(spark: SparkSession, data_dir: str) -> DataFrame:

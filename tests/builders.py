@@ -4,6 +4,7 @@ import json
 import random
 import struct
 from collections.abc import Iterable
+from decimal import Decimal
 from pathlib import Path
 
 import pyarrow as pa
@@ -29,6 +30,11 @@ def fill(user: str = "ann", **changes) -> dict:
     return {**dict.fromkeys(FILL_COLUMNS), **required, "side": "B", **changes}
 
 
+def notional(value: int | str) -> dict:
+    """A value for a column of notionals."""
+    return {"trillions": 0, "rest": Decimal(value)}
+
+
 def smart_record(user: str) -> list[dict]:
     """Two old fills, in a coin of their own, that are enough to make a trader smart."""
     return [
@@ -91,6 +97,21 @@ def table(spark: SparkSession, name: str, rows: Iterable[dict]) -> DataFrame:
     return spark.createDataFrame(arrow_table(name, rows))
 
 
+def write_files(root: Path, contents: dict[str, bytes]) -> str:
+    """A tree of files with the given paths and contents."""
+    for name, content in contents.items():
+        (root / name).parent.mkdir(parents=True, exist_ok=True)
+        (root / name).write_bytes(content)
+    return str(root)
+
+
+def parquet_file(*rows: dict, **options) -> bytes:
+    """Landing rows under the schema inferred from them, in which unset columns are null-typed."""
+    buffer = pa.BufferOutputStream()
+    pq.write_table(pa.Table.from_pylist(list(rows)).drop_columns("file_id"), buffer, **options)
+    return buffer.getvalue().to_pybytes()
+
+
 def write_folder(folder: Path, **tables: Iterable[dict]) -> str:
     """A data folder with the given tables, and all others empty."""
     folder.mkdir(parents=True, exist_ok=True)

@@ -3,7 +3,7 @@
 import math
 from collections.abc import Iterable, Sequence
 from datetime import datetime
-from decimal import Decimal
+from decimal import Context, Decimal
 
 import duckdb
 import pyarrow as pa
@@ -14,9 +14,9 @@ from fillscope.schemas import TABLE_SCHEMAS
 
 
 def rows_of(table: DataFrame | pa.Table) -> list[tuple]:
-    """The rows as tuples, with timestamps in naive UTC."""
+    """The rows as tuples, with timestamps in naive UTC and notionals as numbers."""
     arrow = table.toArrow() if isinstance(table, DataFrame) else table
-    return [tuple(map(_naive, row.values())) for row in arrow.to_pylist()]
+    return [tuple(map(_plain, row.values())) for row in arrow.to_pylist()]
 
 
 def open_duckdb(data_dir: str | None = None, **tables: pa.Table) -> duckdb.DuckDBPyConnection:
@@ -48,7 +48,9 @@ def assert_same_rows(actual: DataFrame | Iterable, expected: DataFrame | Iterabl
         assert _same(found, wanted), f"{found} instead of {wanted}"
 
 
-def _naive(value: object) -> object:
+def _plain(value: object) -> object:
+    if isinstance(value, dict) and list(value) == ["trillions", "rest"]:
+        return Context(prec=60).add(value["trillions"] * 10**12, value["rest"])
     return value.replace(tzinfo=None) if isinstance(value, datetime) else value
 
 

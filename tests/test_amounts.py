@@ -9,12 +9,17 @@ import pytest
 from fillscope.functions import amounts
 from fillscope.functions.expressions import first_match, quoted
 from fillscope.functions.frames import small_table
+from fillscope.functions.notionals import Notional
+from tests.compare import rows_of
+
+LARGEST = "999999999999.99999999"
+PRODUCT = Notional.product("a", "b")
 
 
 def evaluate(spark, expression: str, pairs: list[tuple], kind: str = "decimal(38, 16)") -> list:
     # Without the coalesce, the optimizer would compute the result and no generated code would run.
     rows = small_table(spark, pairs, f"a {kind}, b {kind}").coalesce(1)
-    return [row[0] for row in rows.selectExpr(expression).collect()]
+    return [row[0] for row in rows_of(rows.selectExpr(str(expression)))]
 
 
 def half_away(value: Fraction, places: int) -> Fraction:
@@ -30,17 +35,46 @@ def test_only_plain_decimal_text_is_an_amount(spark):
     assert found == [True] * len(good) + [False] * len(bad)
 
 
-def test_a_product_keeps_all_sixteen_places(spark):
-    largest = "999999999999.99999999"
-    pairs = [("0.00000001", "0.00000001"), (largest, "0.00000007"), ("-1.00000003", largest)]
-    pairs += [("99999999.99999999", largest), ("5000000000", "2000000000.5")]
-    found = evaluate(spark, amounts.product("a", "b"), pairs, "string")
-    assert list(map(Fraction, found)) == [Fraction(a) * Fraction(b) for a, b in pairs]
+@pytest.fixture(scope="module")
+def factors() -> list[tuple[str, str]]:
+    """Pairs of amounts of every size and sign."""
+    rng = random.Random(0)
+
+    def amount() -> str:
+        bound = 10 ** rng.randint(1, 20) - 1
+        return f"{Decimal(rng.randint(-bound, bound)).scaleb(-8):f}"
+
+    pairs = [("0.00000001", "0.00000001"), (LARGEST, LARGEST), (LARGEST, f"-{LARGEST}")]
+    pairs += [("0.005", "1"), ("-0.005", "1"), ("0.00499999", "1.00000201"), (LARGEST, "0")]
+    return pairs + [(amount(), amount()) for _ in range(300)]
+
+
+def products(factors: list[tuple[str, str]]) -> list[Fraction]:
+    return [Fraction(a) * Fraction(b) for a, b in factors]
+
 
+def test_products_and_their_sums_keep_all_sixteen_places(spark, factors):
+    def exact(value: Notional) -> list[Fraction]:
+        return list(map(Fraction, evaluate(spark, value, factors, "string")))
 
-def test_a_sum_of_two_notionals_keeps_the_last_place(spark):
-    tiny = Decimal("1e-16")
-    assert evaluate(spark, amounts.plus("a", "b"), [(tiny, 2 * tiny)]) == [3 * tiny]
+    assert exact(PRODUCT) == exact(PRODUCT + PRODUCT - PRODUCT) == products(factors)
+    assert exact(PRODUCT.total()) == [sum(products(factors))]
+
+
+def test_notionals_of_any_size_round_and_sort_exactly(spark, factors):
+    rounded = evaluate(spark, PRODUCT.rounded(2), factors, "string")
+    assert list(map(Fraction, rounded)) == [half_away(value, 2) for value in products(factors)]
+    in_order = f"sort_array(collect_list(struct({PRODUCT.order}, array(a, b) AS pair))).pair"
+    assert products(*evaluate(spark, in_order, factors, "string")) == sorted(products(factors))
+
+
+def test_equal_quotients_are_equal_doubles(spark):
+    pairs = [(f"{Decimal('10001.1') * number}", "3") for number in range(1, 400)]
+    edge = amounts.per_notional(amounts.amount("a"), PRODUCT)
+    (found,) = set(evaluate(spark, edge, pairs, "string"))
+    assert found == pytest.approx(1 / 3, rel=1e-15)
+    extremes = [(LARGEST, LARGEST), ("1", "0.00000001"), ("1", "0")]
+    assert evaluate(spark, edge, extremes, "string") == [1e-12, 1e8, None]
 
 
 def test_thresholds_see_the_last_place(spark):
@@ -63,13 +97,21 @@ def test_ratios_are_rounded_once_and_away_from_zero(spark, places, times):
     found = evaluate(spark, amounts.rounded_ratio("a", "b", places, times), [*pairs, (1, 0)])
     assert found.pop() is None
     expected = [half_away(Fraction(a) * times / b, places) for a, b in pairs]
-    assert list(map(Fraction, found)) == expected
+    assert found == list(map(float, expected))
 
 
 def test_ratios_of_huge_totals_do_not_overflow(spark):
     pairs = [(10**13 - 1, 3 * 10**16), (10**13, 3 * 10**16), (-2 * 10**21, 3 * 10**21)]
     found = evaluate(spark, amounts.rounded_ratio("a", "b", 4, times=10_000), pairs)
-    assert found == [Decimal("3.3333"), Decimal("3.3333"), Decimal("-6666.6667")]
+    assert found == [3.3333, 3.3333, -6666.6667]
+
+
+def test_the_last_place_of_a_huge_total_decides_a_rounding_tie(spark):
+    tiny = Notional.product("a", "0.00000001")
+    numerator = Notional.product("100500000000", "200000000000") + tiny
+    rounded = amounts.rounded_ratio(numerator, Notional.product("b", "200000000000"), 2)
+    pairs = [(nudge, "100000000000") for nudge in ("-0.00000001", "0", "0.00000001")]
+    assert evaluate(spark, rounded, pairs, "string") == [1.0, 1.01, 1.01]
 
 
 def test_binary_noise_does_not_decide_a_rounding_tie(spark):

@@ -5,6 +5,7 @@ from decimal import Decimal
 import pytest
 
 from fillscope import Market
+from fillscope.functions.frames import as_doubles
 from fillscope.operators import one_sided, performance, profiles, rollups
 from fillscope.operators.behaviour import behaviour_profiles
 from fillscope.queries import traders
@@ -32,7 +33,8 @@ def test_a_day_ends_just_before_midnight_utc(spark):
 
 
 def test_missing_values_count_for_nothing_and_leave_no_nulls(spark):
-    (day,) = market_of(spark, [fill(), fill()]).trader_daily.drop("day", "user_address").collect()
+    days = as_doubles(market_of(spark, [fill(), fill()]).trader_daily)
+    (day,) = days.drop("day", "user_address").collect()
     counted = {name: value for name, value in day.asDict().items() if value != 0}
     assert counted == {"fill_count": 2, "volume": 200, "unique_coins": 1}
 
@@ -76,7 +78,7 @@ def test_profiles_and_fill_level_figures_differ_where_their_definitions_do(spark
     assert (profile["rebate"].net_pnl, direct["rebate"].net_pnl) == (9, 11)
     assert (profile["even"].win_rate, direct["even"].win_rate) == (None, 0)
     assert (profile["even"].unique_coins, direct["even"].coins_traded) == (1, 2)
-    assert (profile["even"].total_volume, direct["even"].volume) == (200, 100)
+    assert (profile["even"].total_volume.rest, direct["even"].volume) == (200, 100)
 
 
 def test_sharpe_ratios(spark):

@@ -1,22 +1,80 @@
-"""Strict JSON parsing in the JVM."""
+"""Strict JSON parsing that gives the same answer on every session.
 
-from pyspark.sql import DataFrame
+Spark's parsers stop after the first value and would accept ``{"a": 1} junk``. So a text is parsed
+inside a list that ends with the text's own hash. The hash turns up as the second element only if
+the text was one whole value. Of a repeated key, the last value counts.
+"""
+
+import json
+from collections.abc import Collection, Sequence
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fillscope.schemas import ddl
+
+# Standard JSON and nothing else, with strings and numbers of any length.
+_UNLIMITED = str(2**31 - 1)
+_OPTIONS = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "maxStringLen": _UNLIMITED,
+    "maxNumLen": _UNLIMITED,
+}
+
+
+def with_text_fields(rows: DataFrame, text: str, name: str, keys: Sequence[str]) -> DataFrame:
+    """Add the struct ``name``: some top-level keys of a JSON object, as text; else null."""
+    seal = f"xxhash64({text})"
+    layout = f"array<struct<{ddl(dict.fromkeys([*keys, '_seal'], 'string'))}>>"
+    sealed = f"""concat('[', {text}, ',{{"_seal":', {seal}, '}}]')"""
+    whole = f"IF(get({name}, 1)._seal = string({seal}), get({name}, 0), NULL)"
+    parsed = F.from_json(F.expr(sealed), layout, {**_OPTIONS, "maxNestingDepth": _UNLIMITED})
+    return rows.withColumn(name, parsed).withColumn(name, F.expr(whole))
 
-def with_document(rows: DataFrame, text: str, name: str) -> DataFrame:
-    """Add column ``name``: ``text`` parsed once, or null unless it is exactly one JSON value.
 
-    Spark's parsers stop after the first value and would accept ``{"a": 1} junk``. So the text is
-    parsed inside a list that ends with the text's own hash. The hash turns up as the second element
-    only if the text was one whole value. Read the result with :func:`document_field`.
+def with_document(rows: DataFrame, text: str, name: str, keys: Collection[str]) -> DataFrame:
+    """Add the variant ``name``: ``text`` parsed, or null unless it is exactly one JSON value.
+
+    Variants refuse repeated keys and very large values. So the few texts that fail get a second
+    opinion in Python, which keeps only the ``keys`` that matter, at whatever depth.
     """
+    refused = F.expr(f"IF({name} IS NULL, {text}, NULL)")
+    first = _with_variant(rows, text, name).withColumn("_tidied", _tidied(refused, keys))
+    second = _with_variant(first, "_tidied", "_second")
+    return second.select(*rows.columns, F.coalesce(name, "_second").alias(name))
+
+
+def _with_variant(rows: DataFrame, text: str, name: str) -> DataFrame:
     seal = f"xxhash64({text})"
-    parsed = f"try_parse_json(concat('[', {text}, ',', CAST({seal} AS STRING), ']'))"
-    whole = f"IF(try_variant_get({name}, '$[1]', 'bigint') = {seal}, {name}, NULL)"
-    return rows.withColumn(name, F.expr(parsed)).withColumn(name, F.expr(whole))
+    sealed = f"concat('[', {text}, ',', {seal}, ']')"
+    parsed = F.from_json(F.expr(sealed), "array<variant>", _OPTIONS)
+    whole = f"IF(try_cast(get({name}, 1) AS BIGINT) = {seal}, get({name}, 0), NULL)"
+    return rows.withColumn(name, parsed).withColumn(name, F.expr(whole))
+
+
+def _tidied(texts: Column, keys: Collection[str]) -> Column:
+    """Valid JSON written again with only the given keys, once each; null for anything else."""
+
+    def refuse(constant: str) -> None:
+        raise ValueError(f"{constant} is not JSON")
+
+    def wanted(pairs: list[tuple]) -> dict:
+        return {key: value for key, value in pairs if key in keys}
+
+    def number(digits: str) -> int | None:
+        return int(digits) if len(digits) < 1_000 else None
+
+    def tidy(text: str | None) -> str | None:
+        try:
+            hooks = {"object_pairs_hook": wanted, "parse_constant": refuse, "parse_int": number}
+            return text and json.dumps(json.loads(text, **hooks))
+        except (ValueError, RecursionError):
+            return None
 
+    @F.arrow_udf("string")
+    def tidy_json(batch: pa.Array) -> pa.Array:
+        return pa.array(map(tidy, batch.to_pylist()), pa.string())
 
-def document_field(document: str, path: str, data_type: str) -> str:
-    """The value at ``path`` (``""`` or ``".key"``); null if it is missing or of another shape."""
-    return f"try_variant_get({document}, '$[0]{path}', '{data_type}')"
+    return tidy_json(texts)

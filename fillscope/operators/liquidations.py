@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fillscope.functions.amounts import amount
-from fillscope.functions.documents import document_field, with_document
+from fillscope.functions.documents import with_text_fields
 from fillscope.functions.expressions import named
 from fillscope.functions.fills import NOTIONAL
-from fillscope.functions.times import DAY_MS
+from fillscope.functions.times import DAY_MS, timestamp_of
 from fillscope.plans.ordering import top_k
+from fillscope.schemas import LIQUIDATION_KEYS
 
 # Some loaders stored the JSON as a CSV field: wrapped in quotes, with the inner quotes doubled.
 _UNQUOTED = """IF(
@@ -40,23 +41,21 @@ def liquidation_feed(fills: DataFrame, now_ms: int, days: int = 7, k: int = 20)
     newest = top_k(recent, k, F.desc("time"), "user_address", "coin", "px", "sz", "liquidation")
     return _with_details(newest).selectExpr(
         "rank",
-        "timestamp_millis(time - pmod(time, 1000)) AS ts",
+        f"{timestamp_of(unit_ms=1000)} AS ts",
         "user_address AS liquidator",
         "coin",
         "px AS price",
         "sz AS size",
-        f"round({NOTIONAL}, 2) AS notional",
+        f"{NOTIONAL.rounded(2)} AS notional",
         "liquidated_user",
         "method",
     )
 
 
 def _with_details(fills: DataFrame) -> DataFrame:
-    return with_document(fills, _UNQUOTED, "details").select(
-        "*",
-        *named(
-            liquidated_user=document_field("details", ".liquidatedUser", "string"),
-            mark_price=document_field("details", ".markPx", "string"),
-            method=document_field("details", ".method", "string"),
-        ),
+    details = named(
+        liquidated_user="details.liquidatedUser",
+        mark_price="details.markPx",
+        method="details.method",
     )
+    return with_text_fields(fills, _UNQUOTED, "details", LIQUIDATION_KEYS).select("*", *details)

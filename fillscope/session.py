@@ -21,8 +21,6 @@ SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Sketches are kept per coin and day or class. Up to this many stay in a hash map, unsorted.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
-    # In JSON that repeats a key, the last value counts. By default such text is unreadable.
-    "spark.sql.variant.allowDuplicateKeys": "true",
     # Reports share most of their generated code, which the default cache is too small to keep.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",

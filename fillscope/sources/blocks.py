@@ -5,13 +5,14 @@ A block is an object whose ``events``, if present, is a list of ``[user, fill]``
 
 from pyspark.sql import DataFrame
 
-from fillscope.functions.documents import document_field, with_document
+from fillscope.functions.documents import with_document
 from fillscope.functions.expressions import first_match, named
-from fillscope.schemas import LANDING_COLUMNS, ddl
+from fillscope.schemas import LANDING_COLUMNS, LIQUIDATION_KEYS, ddl
 
 # The pair's user and the block's time win over a fill's own keys of those names.
 _OUTSIDE_THE_FILL = {"user": "event.user", "block_time": "block_time"}
 _FILL_KEYS = {key: kind for key, kind in LANDING_COLUMNS.items() if key not in _OUTSIDE_THE_FILL}
+_ALL_KEYS = {"block_number", "block_time", "events", *_FILL_KEYS, *LIQUIDATION_KEYS}
 
 _TYPED_EVENTS = f"""transform(raw_events, pair -> struct(
     IF(size(pair) = 2 AND schema_of_variant(get(pair, 0)) = 'STRING',
@@ -25,14 +26,14 @@ def parse_blocks(rows: DataFrame, text: str) -> DataFrame:
 
     ``problem`` is null for a block. Otherwise it says what is wrong, and the rest means nothing.
     """
-    parts = with_document(rows, text, "document").select(
+    parts = with_document(rows, text, "document", _ALL_KEYS).select(
         "*",
         *named(
-            header=document_field("document", "", "struct<block_number bigint, block_time string>"),
-            raw_events=document_field("document", ".events", "array<array<variant>>"),
+            header="try_cast(document AS struct<block_number bigint, block_time string>)",
+            raw_events="try_variant_get(document, '$.events', 'array<array<variant>>')",
         ),
     )
-    has_events = f"{document_field('document', '.events', 'variant')} IS NOT NULL"
+    has_events = "try_variant_get(document, '$.events', 'variant') IS NOT NULL"
     problem = first_match(
         {
             "not a JSON object": "header IS NULL",

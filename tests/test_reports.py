@@ -8,6 +8,7 @@ import pytest
 
 from fillscope import Market
 from fillscope.functions.frames import small_table
+from fillscope.functions.notionals import NOTIONAL_TYPE
 from fillscope.functions.times import WEEK_MS
 from fillscope.operators import (
     alerts,
@@ -19,7 +20,7 @@ from fillscope.operators import (
     smart_money,
     wallets,
 )
-from tests.builders import at, fill, smart_record, table
+from tests.builders import at, fill, notional, smart_record, table
 from tests.compare import assert_same_rows, rows_of
 
 
@@ -69,6 +70,7 @@ def test_liquidation_details_need_one_whole_json_object(spark):
     methods = {
         ' {"method":"plain","steps":[{"method":"nested"}]} ': "plain",
         '"{""method"":""quoted""}"': "quoted",
+        '{"method":"repeats","x":1,"x":2}': "repeats",
         '{"method":null}': None,
         '{"Method":"other case"}': None,
         '{"method":"cut off","markPx":': None,
@@ -150,9 +152,9 @@ def test_a_wallet_is_new_only_with_a_known_first_trade_from_the_cutoff_on(spark)
     users = ("at cutoff", "before", "failed", "retried", "unknown")
     watched = small_table(
         spark,
-        [(user, Decimal("0.125"), 2.675, 0.00125, Decimal("0.135"), 14) for user in users],
+        [(user, Decimal("0.125"), 2.675, 0.00125, notional("0.135"), 14) for user in users],
         "user_address string, net_pnl decimal(28, 8), sharpe_ratio double, win_rate double,"
-        " total_volume decimal(38, 16), trading_days bigint",
+        f" total_volume {NOTIONAL_TYPE}, trading_days bigint",
     )
     answers = [("at cutoff", at(1), None), ("before", at(5), None), ("before", at(1, ms=-1), None)]
     answers += [("failed", None, "b"), ("failed", None, "B"), ("retried", None, "busy")]
@@ -198,11 +200,16 @@ class TestAuditSample:
         for seed in range(8):
             rows = audit.audit_sample(fills, seed).collect()
             (sampled,) = [row for row in rows if row.sampled]
-            assert (sampled.side, sampled.volume) == ("Buy", 200)
+            assert (sampled.side, sampled.volume.rest) == ("Buy", 200)
             assert [row.tid for row in rows] == [sampled.tid] * 3
             drawn[sampled.tid] += 1
         assert set(drawn) == {1, 2, 3}
 
+    def test_repeated_fills_are_drawn_in_proportion(self, spark):
+        rows = [fill(tid=tid, hash="0xab", sz="2") for tid in [1] * 99 + [2]]
+        draws = (audit.audit_sample(table(spark, "fills", rows), seed) for seed in range(16))
+        assert sum(draw.first().tid == 2 for draw in draws) <= 1
+
     def test_the_draw_does_not_depend_on_partitions(self, fills):
         assert_same_rows(audit.audit_sample(fills.repartition(5)), audit.audit_sample(fills))
 

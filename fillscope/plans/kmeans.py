@@ -4,12 +4,11 @@ Choosing among eight counts with ten starts each would be 80 separate MLlib fits
 passes over the points. Here a pass is one grouped aggregate that advances all unfinished
 candidates, and only one row of sums per candidate and cluster is collected.
 
-Starting centres come from a sample of fixed size that favours far-out points (Bachem, Lucic and
-Krause, "Scalable k-Means Clustering via Lightweight Coresets", 2018). The final centres and their
-inertia always come from all points.
+Each start is seeded from all points by itself; see :mod:`fillscope.plans.seeding`.
 """
 
 import json
+import warnings
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
@@ -18,8 +17,8 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from fillscope.functions.expressions import named
+from fillscope.plans.seeding import seed_cells
 
-SEED_SAMPLE_SIZE = 1_024
 MAX_PASSES = 300
 # The summed squared movement of a candidate's centres in one pass.
 NEARLY_STILL = 1e-3
@@ -29,10 +28,14 @@ CENTRE_PLACES = 9
 
 @dataclass(frozen=True)
 class Clustering:
-    """Centres, the largest cluster first, and the summed squared distance to the nearest one."""
+    """Centres, the largest cluster first, and the summed squared distance to the nearest one.
+
+    ``settled`` is false if the centres were still moving after ``MAX_PASSES``.
+    """
 
     centres: np.ndarray
     inertia: float
+    settled: bool = True
 
     def label(self, points: DataFrame, columns: Sequence[str]) -> DataFrame:
         """Add ``cluster``: the number of the nearest centre, the lowest one on a tie."""
@@ -58,15 +61,20 @@ def fit_kmeans(
     standardized and ``key`` unique. The starts are compared once they have nearly stopped moving.
     With ``settle``, the winners then go on until every centre is the mean of its members.
     """
-    sample, weights = _seed_sample(points, columns, key, seed)
+    counts = list(cluster_counts)
+    seeds = seed_cells(points, columns, key, max(counts), starts, seed)
     candidates = [
-        _starting_centres(sample, weights, k, np.random.default_rng([seed, k, start]))
-        for k in cluster_counts
-        for start in range(starts)
+        _starting_centres(*cells, k, np.random.default_rng([seed, k, start]))
+        for k in counts
+        for start, cells in enumerate(seeds)
     ]
     coordinates = points.select(*columns)
     best = _converge(coordinates, candidates, NEARLY_STILL)
-    return _converge(coordinates, [fit.centres for fit in best.values()], 0.0) if settle else best
+    if settle:
+        best = _converge(coordinates, [fit.centres for fit in best.values()], 0.0)
+    if moving := [k for k, fit in best.items() if not fit.settled]:
+        warnings.warn(f"K-means has not settled in {MAX_PASSES} passes for k in {moving}")
+    return best
 
 
 def _converge(
@@ -80,10 +88,12 @@ def _converge(
         candidates, moving = moving, []
         for centres, clusters in zip(candidates, _summarize_clusters(coordinates, candidates)):
             moved, sizes, inertia = _advance(centres, clusters)
-            if passes_left and np.square(moved - centres).sum() > tolerance:
+            settled = bool(np.square(moved - centres).sum() <= tolerance)
+            if passes_left and not settled:
                 moving.append(moved)
             elif len(centres) not in best or inertia < best[len(centres)].inertia:
-                best[len(centres)] = Clustering(centres[np.lexsort((*centres.T, -sizes))], inertia)
+                by_size = centres[np.lexsort((*centres.T, -sizes))]
+                best[len(centres)] = Clustering(by_size, inertia, settled)
     return dict(sorted(best.items()))
 
 
@@ -154,41 +164,25 @@ def _nested_array(rows: Iterable[np.ndarray]) -> str:
     return f"from_json('{json.dumps([row.tolist() for row in rows])}', 'array<array<double>>')"
 
 
-def _seed_sample(
-    points: DataFrame, columns: Sequence[str], key: str, seed: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """A priority sample of fixed size, with the number of points that each row stands for."""
-    importance = f"1 + ({' + '.join(f'{name} * {name}' for name in columns)}) / {len(columns)}"
-    uniform = f"(shiftrightunsigned(xxhash64({seed}L, {key}), 11) + 1) / {2**53}"
-    drawn = (
-        points.selectExpr(f"({importance}) / ({uniform}) AS priority", importance, *columns)
-        .orderBy(F.desc("priority"))
-        .limit(SEED_SAMPLE_SIZE)
-    )
-    rows = np.array(drawn.collect())
-    cutoff = rows[-1, 0] if len(rows) == SEED_SAMPLE_SIZE else 0.0
-    return rows[:, 2:], np.maximum(1.0, cutoff / rows[:, 1])
-
-
 def _starting_centres(
-    sample: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator
+    cells: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator
 ) -> np.ndarray:
-    """k-means++ on the sample, settled there so that few passes over all points remain."""
+    """k-means++ on the weighted cells, settled there so that few passes over all points remain."""
 
     def distances(centres: np.ndarray) -> np.ndarray:
-        return sum(np.square(np.subtract.outer(c, p)) for c, p in zip(centres.T, sample.T))
+        return sum(np.square(np.subtract.outer(c, p)) for c, p in zip(centres.T, cells.T))
 
-    centres = sample[random.choice(len(sample), 1, p=weights / weights.sum())]
+    centres = cells[random.choice(len(cells), 1, p=weights / weights.sum())]
     while len(centres) < k:
         nearest = distances(centres).min(axis=0)
         odds = weights * nearest if nearest.any() else weights
-        tries = sample[random.choice(len(sample), 3, p=odds / odds.sum())]
+        tries = cells[random.choice(len(cells), 3, p=odds / odds.sum())]
         costs = np.minimum(distances(tries), nearest) @ weights
         centres = np.vstack([centres, tries[costs.argmin()]])
     for _ in range(MAX_PASSES):
         shares = weights * (distances(centres).argmin(axis=0) == np.arange(k)[:, None])
         sizes = shares.sum(axis=1, keepdims=True)
-        means = np.divide(shares @ sample, sizes, out=centres.copy(), where=sizes > 0)
+        means = np.divide(shares @ cells, sizes, out=centres.copy(), where=sizes > 0)
         if np.array_equal(means, centres):
             break
         centres = means

@@ -5,13 +5,16 @@ from decimal import Decimal
 import numpy as np
 import pytest
 
+from fillscope import Market
 from fillscope.functions.frames import small_table
+from fillscope.functions.notionals import NOTIONAL_TYPE
 from fillscope.functions.times import DAY_MS
-from fillscope.operators import estimates, segments
+from fillscope.operators import estimates, leaderboards, segments
 from fillscope.operators.segments import SCALED, FeatureSpace
 from fillscope.plans import kmeans
 from fillscope.queries import activity, clusters, populations
 from fillscope.queries.plain_sql import statement
+from tests.builders import fill, notional, table
 from tests.compare import assert_same_rows, open_duckdb
 
 # Volume, maker share, win rate, edge and net profit of a typical member.
@@ -30,13 +33,14 @@ def planted_profiles(spark, per_archetype: int, noise: float = 0.02):
         for number in range(per_archetype):
             volume, *ratios, pnl = (typical * (1 + noise * rng.standard_normal(5))).tolist()
             rows.append(
-                (f"{name}-{number}", name, 10, Decimal(int(volume)), *ratios, Decimal(int(pnl)))
+                (f"{name}-{number}", name, 10, notional(int(volume)), *ratios, Decimal(int(pnl)))
             )
     return small_table(
         spark,
         rows,
-        "user_address string, trader_type string, total_fills bigint, total_volume decimal(38, 16),"
-        " maker_pct double, win_rate double, mtm_tv double, net_pnl decimal(30, 8)",
+        "user_address string, trader_type string, total_fills bigint,"
+        f" total_volume {NOTIONAL_TYPE}, maker_pct double, win_rate double, mtm_tv double,"
+        " net_pnl decimal(30, 8)",
     )
 
 
@@ -61,14 +65,12 @@ def best_of_ten(points: np.ndarray, k: int) -> float:
 
 @pytest.fixture(scope="module")
 def large_dir(data_root) -> str:
-    """More traders than fit into the sample that k-means starts from."""
     return f"{data_root}/sf0.1"
 
 
 @pytest.fixture(scope="module")
 def features(large_dir):
     frame = open_duckdb(large_dir).sql(statement("cluster_features")).df()
-    assert len(frame) > kmeans.SEED_SAMPLE_SIZE
     return frame.set_index("user_address").sort_index()
 
 
@@ -97,8 +99,39 @@ def test_identical_traders_have_no_spread(spark):
     assert_same_rows(space.segment().profiles().select("cluster", "traders"), [(0, 25)])
 
 
-def test_a_cluster_that_the_sample_missed_is_found_in_the_full_passes(spark, monkeypatch):
-    monkeypatch.setattr(kmeans, "SEED_SAMPLE_SIZE", 5)
+def test_equal_edges_of_unequal_traders_tie_and_have_no_spread(spark):
+    prices = {f"u{number:02}": Decimal("10001.1") * number for number in range(1, 26)}
+    rows = [fill(user, px=str(px), closed_pnl=str(px / 100)) for user, px in prices.items()] * 10
+    profiles = Market(table(spark, "fills", rows), reuse=True).profiles
+    board = leaderboards.performance_leaderboards(profiles).where("board = 'edge'")
+    assert_same_rows(board.select("rank", "user_address"), zip(range(1, 21), prices))
+    assert_same_rows(FeatureSpace(profiles).features().select("z_edge_bps"), [(0.0,)] * 25)
+    of_edge = segments.metric_correlations(profiles).where("metric_a = 'edge'")
+    assert_same_rows(of_edge.select("correlation"), [(None,)] * 8)
+
+
+@pytest.fixture(scope="module")
+def heavy_tailed(spark):
+    points = np.random.default_rng(5).standard_t(2, size=(10_000, 2))
+    points = (points - points.mean(axis=0)) / points.std(axis=0)
+    rows = [(number, *point) for number, point in enumerate(points.tolist())]
+    return points, small_table(spark, rows, "id int, x double, y double").repartition(3).cache()
+
+
+def test_starts_from_all_points_reach_textbook_kmeans_in_any_partitioning(heavy_tailed):
+    points, rows = heavy_tailed
+    fit, again = (kmeans.fit_kmeans(some, "xy", "id", [6])[6] for some in (rows, rows.coalesce(1)))
+    assert fit.settled and fit.inertia <= 1.05 * best_of_ten(points, 6)
+    assert np.array_equal(fit.centres, again.centres)
+
+
+def test_a_fit_that_has_not_settled_says_so(heavy_tailed, monkeypatch):
+    monkeypatch.setattr(kmeans, "MAX_PASSES", 1)
+    with pytest.warns(UserWarning, match="not settled"):
+        assert not kmeans.fit_kmeans(heavy_tailed[1], "xy", "id", [6], starts=1)[6].settled
+
+
+def test_a_single_point_apart_gets_its_own_cluster(spark):
     points = spark.range(2_000).selectExpr("id", "IF(id = 7, 0.5D, 0D) AS x")
     fit = kmeans.fit_kmeans(points, ["x"], "id", [2], starts=1)[2]
     assert (fit.centres.tolist(), fit.inertia) == ([[0.0], [0.5]], 0.0)

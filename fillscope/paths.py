@@ -1,10 +1,13 @@
 """The few file operations that Spark's readers and writers do not offer.
 
 They go through the session's Hadoop configuration, so they reach whatever Spark itself can reach.
+Only :func:`open_tree`, for use inside tasks, goes through PyArrow.
 """
 
 import uuid
+from urllib.parse import quote
 
+from pyarrow.fs import FileSystem, SubTreeFileSystem
 from pyspark.sql import SparkSession
 
 
@@ -21,10 +24,26 @@ class Location:
         """Whether anything is there."""
         return self._files.exists(self._path)
 
+    def holds(self, name: str) -> bool:
+        """Whether the folder has an entry of that name."""
+        return self._files.exists(self._to_path(self._path, name))
+
     def qualified(self) -> str:
         """The absolute path with its scheme, as Spark spells it in listings."""
         return self._files.makeQualified(self._path).toString()
 
+    def uri(self) -> str:
+        """The same as PyArrow spells it, for :func:`open_tree`."""
+        return quote(self.qualified().replace("s3a://", "s3://", 1), safe=":/@")
+
+    def is_file(self) -> bool:
+        """Whether a file is there, and not a folder or nothing."""
+        return self._files.isFile(self._path)
+
+    def create(self) -> None:
+        """Make the folder unless it exists."""
+        self._files.mkdirs(self._path)
+
     def size_bytes(self) -> int:
         """The size of the file, or of all files below the folder; 0 if nothing is there."""
         return self._files.getContentSummary(self._path).getLength() if self.exists() else 0
@@ -75,7 +94,25 @@ class OwnFolder(Location):
         if self.exists():
             raise FileExistsError(path)
         self.path = path
+        self._new_array = spark.sparkContext._gateway.new_array
+
+    def hand_over(self, name: str, target: str) -> None:
+        """Make a file of this folder the content of the file ``target``."""
+        options = self._new_array(self._java("org.apache.hadoop.fs.Options$Rename"), 1)
+        options[0] = self._java("org.apache.hadoop.fs.Options$Rename").OVERWRITE
+        paths = self._to_path(self._path, name), self._to_path(target)
+        self._java("org.apache.hadoop.fs.FileUtil").rename(self._files, *paths, options)
 
     def remove(self) -> None:
         """Remove the folder with all that was written to it."""
         self._files.delete(self._path, True)
+
+    def remove_at_exit(self) -> None:
+        """Have the folder removed when Spark's process ends."""
+        self._files.deleteOnExit(self._path)
+
+
+def open_tree(uri: str) -> FileSystem:
+    """The files below a folder, by their paths relative to it."""
+    files, path = FileSystem.from_uri(uri)
+    return SubTreeFileSystem(path, files)

@@ -7,6 +7,8 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fillscope.session import shuffle_partitions_for
+
 MAX_CONCURRENT_JOBS = 8
 BYTES_PER_SLICE = 16 * 1024 * 1024
 SMALL_WRITE_BYTES = 256 * 1024 * 1024
@@ -33,13 +35,15 @@ def in_slices(rows: DataFrame, *order: Column | str) -> DataFrame:
 
     The input partition is the last range key, so even copies of one row are spread. Copies take
     almost no space once compressed, and adaptive execution would put them back into one task; a
-    fixed number of slices, at most that of shuffle partitions, prevents it.
+    fixed number of slices prevents it. Estimates after a join can be absurd, so that number is at
+    most the shuffle partitions, or what the files read call for if that is more.
 
     The cuts come from a sample and differ between runs: checkpoint before using ``slice`` twice.
     """
     spark = rows.sparkSession
     wanted = max(spark.sparkContext.defaultParallelism, _estimated_bytes(rows) // BYTES_PER_SLICE)
-    slices = min(wanted, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    slices = min(wanted, max(configured, shuffle_partitions_for(_file_bytes(rows), cores=0)))
     return (
         rows.withColumn("slice", F.spark_partition_id())
         .repartitionByRange(slices, *order, "slice")
@@ -62,3 +66,9 @@ def arrange_for_writing(rows: DataFrame, partition_by: Sequence[str]) -> DataFra
 
 def _estimated_bytes(rows: DataFrame) -> int:
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
+def _file_bytes(rows: DataFrame) -> int:
+    leaves = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    scans = (leaves.apply(number) for number in range(leaves.size()))
+    return sum(scan.stats().sizeInBytes() for scan in scans if scan.nodeName() == "LogicalRelation")

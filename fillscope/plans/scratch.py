@@ -1,6 +1,5 @@
 """Intermediate results on shared storage, where they outlive the executor that made them."""
 
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,15 +13,19 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``.
 
-    Without the setting, a session on one machine gets a temporary folder. On a cluster that would
-    be invisible to the other machines, so the setting is required there.
+    Without the setting, the session gets a folder of its own in Spark's warehouse, until its
+    process ends. On a cluster, that must not lie on a machine's own disk.
     """
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not folder:
-        if not is_local(context.master):
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        if warehouse.startswith(("file:", "/")) and not is_local(context.master):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="fillscope-")
+        own = OwnFolder(spark, f"{warehouse}/scratch-{uuid.uuid4().hex}")
+        own.create()
+        own.remove_at_exit()
+        folder = own.path
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder

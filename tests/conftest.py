@@ -20,8 +20,9 @@ AS_IF_LARGE = {
 
 
 @pytest.fixture(scope="session")
-def spark() -> SparkSession:
+def spark(tmp_path_factory) -> SparkSession:
     settings = {
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.shuffle.partitions": "8",
         "spark.default.parallelism": "8",
         "spark.ui.showConsoleProgress": "false",

@@ -1,20 +1,25 @@
 """The tables that several jobs share, in the order in which data flows through them."""
 
+from fillscope.functions.notionals import NOTIONAL_TYPE
 from fillscope.schemas import TABLE_SCHEMAS
 from fillscope.storage.store import Table
 
 BY_DAY = ("day",)
-_FAILURES = "file_id string, reason string, failed_at timestamp"
+FAILURES = "file_id string, reason string, failed_at timestamp"
 
 LANDING = Table(
     "landing_fills", f"{TABLE_SCHEMAS['landing_fills']}, date date, hour int", ("date", "hour")
 )
 LANDED_FILES = Table("landed_files", "file_id string, fill_count bigint, landed_at timestamp")
-UNREADABLE_FILES = Table("unreadable_files", _FAILURES)
+UNREADABLE_FILES = Table("unreadable_files", FAILURES)
 
 FILLS = Table("fills", f"{TABLE_SCHEMAS['fills']}, day bigint", BY_DAY)
 LEDGER = Table("load_progress", TABLE_SCHEMAS["load_progress"])
-REJECTED_FILES = Table("rejected_files", _FAILURES)
+FILE_TOTALS = Table(
+    "file_totals",
+    f"file_id string, liquidation_fills bigint, twap_fills bigint, volume {NOTIONAL_TYPE}",
+)
+REJECTED_FILES = Table("rejected_files", FAILURES)
 
 TRADER_DAILY = Table("trader_daily", partition_by=BY_DAY)
 COIN_DAILY = Table("coin_daily", partition_by=BY_DAY)
@@ -26,3 +31,7 @@ DATASET_STATS = Table("dataset_stats")
 SMART_MONEY_DAILY = Table("smart_money_daily")
 MAKER_TAKER_STATS = Table("maker_taker_stats")
 TRADER_TYPE_STATS = Table("trader_type_stats")
+
+# The snapshots that depend on the class rules, and the note that says which rules they follow.
+CLASSIFIED = (TRADER_PROFILES, SMART_MONEY_USERS, SMART_MONEY_DAILY, TRADER_TYPE_STATS)
+CLASS_RULES = "class_rules"

@@ -12,18 +12,22 @@ A store takes one writer at a time and any number of readers.
 import copy
 import json
 import uuid
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 
 from fillscope.functions.frames import small_table
 from fillscope.paths import Location
 from fillscope.plans.parallel import arrange_for_writing
-from fillscope.plans.scratch import checkpoint, scratch_path
+from fillscope.plans.scratch import scratch_path
 from fillscope.schemas import ddl
 
+# So many appended folders of one tier are folded into one of the next.
+FOLDERS_PER_TIER = 8
+
 _COMMITS = "_commits"
 _UNPARTITIONED = ""
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -44,7 +48,6 @@ class Table:
     name: str
     schema: str | None = None
     partition_by: tuple[str, ...] = ()
-    format: str = "parquet"
 
 
 class Snapshot:
@@ -68,21 +71,26 @@ class Snapshot:
 
     def folders(self, table: Table, partitions: Iterable | None = None) -> list[str]:
         """The folders that hold the table, or some of its partitions."""
-        stored = self._folders_by_partition(table)
-        wanted = stored if partitions is None else set(map(_partition_name, partitions))
-        return sorted(f"{self.root}/{folder}" for name in wanted for folder in stored.get(name, ()))
+        return [f"{self.root}/{folder}" for folder in self._folders(table, partitions)]
 
     def read(self, table: Table, partitions: Iterable | None = None) -> DataFrame:
         """The table's rows. Naming ``partitions`` avoids even listing the files of the others."""
+        return self._read(table, self._folders(table, partitions))
+
+    def _folders(self, table: Table, partitions: Iterable | None) -> list[str]:
+        stored = self._folders_by_partition(table)
+        wanted = stored if partitions is None else set(map(_partition_name, partitions))
+        return sorted(folder for name in wanted for folder in stored.get(name, ()))
+
+    def _read(self, table: Table, folders: list[str]) -> DataFrame:
         columns = self._tables[table.name]["columns"] if self.has(table) else {}
         schema = ddl(columns) if columns else table.schema
         if schema is None:
             raise LookupError(f"{self.root} has no table {table.name}")
-        folders = self.folders(table, partitions)
         if not folders:
             return small_table(self.spark, [], schema)
-        base = f"{self.root}/{table.name}"
-        rows = self.spark.read.load(folders, table.format, schema, basePath=base)
+        paths = [f"{self.root}/{folder}" for folder in folders]
+        rows = self.spark.read.load(paths, "parquet", schema, basePath=f"{self.root}/{table.name}")
         return rows.selectExpr(*(f"`{name}`" for name in columns))
 
     def _folders_by_partition(self, table: Table) -> dict[str, list[str]]:
@@ -95,9 +103,25 @@ class Transaction(Snapshot):
     Different tables may be written from different threads at once.
     """
 
-    def append(self, table: Table, rows: DataFrame) -> list[str]:
-        """Add rows, and tell which partitions received some."""
-        return self._write(table, arrange_for_writing(rows, table.partition_by), replaced=[])
+    def append(
+        self, table: Table, rows: DataFrame, condense: Callable = lambda rows: rows
+    ) -> list[str]:
+        """Add rows, and tell which partitions received some.
+
+        Appends are folded in tiers, so a partition's folders and the times that a row is rewritten
+        grow only with the logarithm of their number. Folded rows pass through ``condense``.
+        """
+        written = self._write(table, arrange_for_writing(rows, table.partition_by), [], "-t0")
+        for tier in count():
+            peers = (
+                [folder for folder in self._folders(table, [name]) if f"-t{tier}/" in f"{folder}/"]
+                for name in written
+            )
+            due = [folder for some in peers if len(some) >= FOLDERS_PER_TIER for folder in some]
+            if not due:
+                return written
+            folded = condense(self._read(table, due)).hint("rebalance", *table.partition_by)
+            self._write(table, folded, due, f"-t{tier + 1}")
 
     def replace(
         self,
@@ -111,33 +135,22 @@ class Transaction(Snapshot):
 
         With ``keep_layout`` the rows are written just as the caller has split and sorted them.
         """
-        old = self._folders_by_partition(table) if partitions is None else partitions
         arranged = rows if keep_layout else arrange_for_writing(rows, table.partition_by)
-        self._write(table, arranged, replaced=old)
-
-    def upsert(self, table: Table, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Insert rows in the place of any with the same ``keys``, rewriting only their partitions.
-
-        The table must be partitioned and have a declared schema.
-        """
-        changed = checkpoint(rows)
-        partitions = [row[0] for row in changed.select(table.partition_by[0]).distinct().collect()]
-        if partitions:
-            stored = self.read(table, partitions)
-            kept = stored.join(changed, list(keys), "left_anti").select(*stored.columns)
-            self.replace(table, kept.unionByName(changed), partitions)
-
-    def _write(self, table: Table, rows: DataFrame, replaced: Iterable) -> list[str]:
-        gone, columns = set(map(_partition_name, replaced)), dict(rows.dtypes)
-        stored = self._folders_by_partition(table)
-        folders = {name: list(kept) for name, kept in stored.items() if name not in gone}
+        self._write(table, arranged, self._folders(table, partitions))
+
+    def _write(self, table: Table, rows: DataFrame, replaced: list, tier: str = "") -> list[str]:
+        gone, columns = set(replaced), dict(rows.dtypes)
+        folders = {
+            name: kept
+            for name, stored in self._folders_by_partition(table).items()
+            if (kept := [folder for folder in stored if folder not in gone])
+        }
         if folders and columns != self._tables[table.name]["columns"]:
             raise ValueError(f"These columns differ from those of table {table.name}: {columns}")
 
-        folder = f"{table.name}/write=v{self.version + 1}-{uuid.uuid4().hex[:12]}"
+        folder = f"{table.name}/write=v{self.version + 1}-{uuid.uuid4().hex[:12]}{tier}"
         path = f"{self.root}/{folder}"
-        options = {"compression": "zstd"} if table.format == "parquet" else {}
-        rows.write.save(path, table.format, partitionBy=list(table.partition_by), **options)
+        rows.write.parquet(path, partitionBy=list(table.partition_by), compression="zstd")
 
         written = {_UNPARTITIONED: folder}
         if table.partition_by:
@@ -156,6 +169,7 @@ class Store:
         self.spark = spark
         self.root = str(root).rstrip("/")
         self._commits = Location(spark, f"{self.root}/{_COMMITS}")
+        self._seen_version = 0
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Store":
@@ -215,10 +229,17 @@ class Store:
         return sorted(f"{self.root}/{path}" for path in (found - used - parents) | older_commits)
 
     def _newest_state(self) -> dict:
-        commits = [name for name in self._commits.names() if name.endswith(".json")]
-        if not commits:
-            return {"version": 0, "tables": {}, "notes": {}}
-        return json.loads(self._commits.read_text(commits[-1]))
+        """The commits are listed only once. After that, it is enough to look for the next."""
+        version = self._seen_version
+        if not (version and self._commits.holds(_commit_name(version))):
+            commits = [name for name in self._commits.names() if name.endswith(".json")]
+            if not commits:
+                return {"version": 0, "tables": {}, "notes": {}}
+            version = int(commits[-1].removesuffix(".json"))
+        while self._commits.holds(_commit_name(version + 1)):
+            version += 1
+        self._seen_version = version
+        return json.loads(self._commits.read_text(_commit_name(version)))
 
 
 def _partition_name(value: object) -> str:

@@ -1,7 +1,7 @@
 """From the exchange's compressed archive to landing Parquet."""
 
 import logging
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 from datetime import date
 from functools import partial, reduce
 
@@ -15,6 +15,7 @@ from fillscope.schemas import LANDING_COLUMNS
 from fillscope.sources.archive import ArchiveSource, DecodedArchive
 from fillscope.sources.listing import file_id_of, leading_date, leading_hour
 from fillscope.storage.catalog import LANDED_FILES, LANDING, UNREADABLE_FILES
+from fillscope.storage.failures import record_failures
 from fillscope.storage.store import Store, Transaction
 
 log = logging.getLogger(__name__)
@@ -28,7 +29,7 @@ _HOUR = leading_hour("substring_index(object_key, '/', -1)")
 def backfill_archive(
     source: ArchiveSource,
     destination: Store,
-    dates: Iterable[date] | None = None,
+    dates: Collection[date] | None = None,
     hours: Iterable[int] | None = None,
 ) -> DataFrame:
     """Land the archive files of the given dates and hours, or all, that are not landed yet.
@@ -37,13 +38,11 @@ def backfill_archive(
     before, 'empty' without fills, or 'failed' with a ``reason``. Empty and failed files land
     nothing and are tried again by the next run. Checking the fills' values is left to the loader.
     """
-    files = source.listing().select("*", *named(file_id=FILE_ID))
-    if dates is not None:
-        files = files.where(F.expr(_DATE).isin(list(dates)))
+    files = source.listing(dates).select("*", *named(file_id=FILE_ID))
     if hours is not None:
         files = files.where(F.expr(_HOUR).isin(list(hours)))
     stored = destination.snapshot()
-    files = files.join(stored.read(LANDED_FILES), "file_id", "left")
+    files = checkpoint(files.join(stored.read(LANDED_FILES), "file_id", "left"))
 
     reports = [
         files.where("landed_at IS NOT NULL").selectExpr(
@@ -99,9 +98,11 @@ def _land(changes: Transaction, archive: DecodedArchive) -> DataFrame:
     landed = report.where("status = 'written'").selectExpr(
         f"{FILE_ID} AS file_id", "fill_count", "current_timestamp() AS landed_at"
     )
-    failed = report.where("status = 'failed'").selectExpr(
-        f"{FILE_ID} AS file_id", "reason", "current_timestamp() AS failed_at"
-    )
-    writes = {LANDING: fills, LANDED_FILES: landed, UNREADABLE_FILES: failed}
-    run_together(changes.spark, (partial(changes.append, *write) for write in writes.items()))
+    failed = report.where("status = 'failed'").select(*named(file_id=FILE_ID), "reason")
+    writes = [
+        partial(changes.append, LANDING, fills),
+        partial(changes.append, LANDED_FILES, landed),
+        partial(record_failures, changes, UNREADABLE_FILES, failed),
+    ]
+    run_together(changes.spark, writes)
     return report

@@ -1,5 +1,6 @@
 """From landing files to the fact table, each file exactly once."""
 
+from collections.abc import Collection
 from datetime import date
 from functools import partial, reduce
 
@@ -7,27 +8,29 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fillscope.functions.expressions import first_match, named
-from fillscope.functions.fills import NOTIONAL
+from fillscope.functions.fills import NOTIONAL, VOLUME
+from fillscope.functions.notionals import Notional
 from fillscope.plans.lookup import Lookup
 from fillscope.plans.parallel import run_together
 from fillscope.plans.scratch import checkpoint
 from fillscope.sources.conform import FILL_PROBLEM
 from fillscope.sources.landing import Delivery, LandingSource
-from fillscope.sources.listing import leading_date
-from fillscope.storage.catalog import FILLS, LEDGER, REJECTED_FILES
+from fillscope.storage.catalog import FILE_TOTALS, FILLS, LEDGER, REJECTED_FILES
 from fillscope.storage.facts import append_fills
+from fillscope.storage.failures import record_failures
 from fillscope.storage.store import Store, Table, Transaction
 
 # Writers spell an early hour as 8 or as 08. Both are one file, and the ledger gets the latter.
 PADDED_ID = r"regexp_replace(file_id, r'/(\d)(?!\d)', '/0$1')"
 
 _FILL_IDENTITY = ("time", "user_address", "coin", "side", "tid")
+_NO_VOLUME = Notional("0", "0")
 
 
 def load_new_files(
     source: LandingSource,
     store: Store,
-    on_date: date | None = None,
+    dates: Collection[date] | None = None,
     table: Table = FILLS,
     ledger: Table = LEDGER,
 ) -> DataFrame:
@@ -35,20 +38,30 @@ def load_new_files(
 
     Returns a report with one row per file. Its ``status`` is 'loaded', 'skipped' if the ledger has
     it, or 'failed' with a ``reason``. One invalid row fails a whole file, which the next run tries
-    again. A file's rows and its ledger entry are committed together.
+    again. A file's rows and its ledger entry are committed together. Given ``dates``, no other
+    date is even listed.
     """
-    stored, files = store.snapshot(), source.listing()
-    if on_date is not None:
-        files = files.where(F.expr(leading_date("file_id")) == on_date)
+    return load_listed_files(source, source.listing(dates), store, table, ledger)
+
+
+def load_listed_files(
+    source: LandingSource,
+    files: DataFrame,
+    store: Store,
+    table: Table = FILLS,
+    ledger: Table = LEDGER,
+) -> DataFrame:
+    """:func:`load_new_files` for some rows of the source's listing."""
+    stored = store.snapshot()
     files = checkpoint(
-        _one_spelling(files).join(_ledger_totals(stored.read(ledger)), "padded_id", "left")
+        one_spelling(files).join(_ledger_totals(stored.read(ledger)), "padded_id", "left")
     )
     reports = [
         files.where("entries IS NOT NULL").selectExpr(
             "padded_id AS file_id",
             "'skipped' AS status",
             "0L AS rows_loaded",
-            "0 AS volume",
+            f"{_NO_VOLUME} AS volume",
             "CAST(NULL AS STRING) AS reason",
         )
     ]
@@ -95,13 +108,13 @@ def reconcile_load(landed: DataFrame, ledger: DataFrame, fills: DataFrame) -> Da
         },
         otherwise="mismatch",
     )
-    files = _one_spelling(sources).join(_ledger_totals(ledger), "padded_id", "full")
+    files = one_spelling(sources).join(_ledger_totals(ledger), "padded_id", "full")
     return files.selectExpr(
         "padded_id AS file_id", "source_rows", "rows_found", "ledger_rows", f"{status} AS status"
     )
 
 
-def _one_spelling(files: DataFrame) -> DataFrame:
+def one_spelling(files: DataFrame) -> DataFrame:
     """Add ``padded_id`` and keep, of a file under both spellings, only the padded one."""
     preference = "row_number() OVER (PARTITION BY padded_id ORDER BY length(file_id) DESC)"
     return (
@@ -112,6 +125,12 @@ def _one_spelling(files: DataFrame) -> DataFrame:
     )
 
 
+def chosen_spellings(rows: DataFrame) -> DataFrame:
+    """The landing rows whose ``file_id`` the loader would choose if it saw all files at once."""
+    chosen = one_spelling(rows.select("file_id").distinct())
+    return Lookup(chosen.select("file_id"), "file_id").matching(rows)
+
+
 def _ledger_totals(ledger: DataFrame) -> DataFrame:
     files = ledger.groupBy(*named(padded_id=PADDED_ID))
     return files.agg(*named(entries="count(*)", ledger_rows="sum(rows_loaded)"))
@@ -122,17 +141,26 @@ def _verdicts(delivery: Delivery) -> DataFrame:
     contents = (
         delivery.fills.select("*", *named(problem=FILL_PROBLEM))
         .groupBy("file_id", "problem")
-        .agg(*named(rows="count(*)", volume=f"sum(IF(problem IS NULL, {NOTIONAL}, NULL))"))
-        .groupBy("file_id")
-        .agg(*named(rows="sum(rows)", volume="sum(volume)", problem="min(problem)"))
+        .agg(
+            *named(
+                rows="count(*)",
+                liquidation_fills="count(liquidation)",
+                twap_fills="count(twap_id)",
+                volume=NOTIONAL.where("problem IS NULL").total(),
+            )
+        )
     )
-    files = delivery.files.join(contents, "file_id", "left")
-    return files.selectExpr("*", "coalesce(damage, problem) AS reason").selectExpr(
-        "file_id",
-        "IF(reason IS NULL, 'loaded', 'failed') AS status",
-        "coalesce(IF(reason IS NULL, rows, NULL), 0) AS rows_loaded",
-        "coalesce(IF(reason IS NULL, volume, NULL), 0) AS volume",
-        "reason",
+    reason = "coalesce(min(damage), min(problem))"
+    files = delivery.files.join(contents, "file_id", "left").groupBy("file_id")
+    return files.agg(
+        *named(
+            status=f"IF({reason} IS NULL, 'loaded', 'failed')",
+            rows_loaded=f"IF({reason} IS NULL, coalesce(sum(rows), 0), 0)",
+            volume=f"IF({reason} IS NULL, {VOLUME.total()}, {_NO_VOLUME})",
+            reason=reason,
+            liquidation_fills="coalesce(sum(liquidation_fills), 0)",
+            twap_fills="coalesce(sum(twap_fills), 0)",
+        )
     )
 
 
@@ -140,16 +168,14 @@ def _load(changes: Transaction, delivery: Delivery, table: Table, ledger: Table)
     verdicts = checkpoint(_verdicts(delivery))
     accepted = Lookup(verdicts.where("status = 'loaded'").select("file_id"), "file_id")
     report = verdicts.withColumn("file_id", F.expr(PADDED_ID))
-    loaded = report.where("status = 'loaded'").selectExpr(
-        "file_id", "rows_loaded", "current_timestamp() AS loaded_at"
-    )
-    failed = report.where("status = 'failed'").selectExpr(
-        "file_id", "reason", "current_timestamp() AS failed_at"
-    )
+    loaded = report.where("status = 'loaded'")
+    entries = loaded.selectExpr("file_id", "rows_loaded", "current_timestamp() AS loaded_at")
+    kinds = ("liquidation_fills", "twap_fills")
     writes = [
         partial(append_fills, changes, accepted.matching(delivery.fills), table),
-        partial(changes.append, ledger, loaded),
-        partial(changes.append, REJECTED_FILES, failed),
+        partial(changes.append, ledger, entries),
+        partial(changes.append, FILE_TOTALS, loaded.select("file_id", *kinds, "volume")),
+        partial(record_failures, changes, REJECTED_FILES, report.where("status = 'failed'")),
     ]
     run_together(changes.spark, writes)
-    return report
+    return report.drop(*kinds)

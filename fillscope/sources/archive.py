@@ -1,40 +1,39 @@
 """The exchange's archive of fills: one LZ4 frame of JSON blocks, one per line, in each file."""
 
 import logging
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fillscope.functions.expressions import named
-from fillscope.functions.frames import small_table
+from fillscope.paths import Location
 from fillscope.plans.lookup import Lookup
 from fillscope.plans.scratch import Stage
 from fillscope.sources.blocks import block_fills, parse_blocks
+from fillscope.sources.files import FILES_PER_BATCH, in_batches, list_files
 from fillscope.sources.json_lines import split_lines
-from fillscope.sources.listing import FILES_PER_BATCH, in_batches, list_files
+from fillscope.sources.listing import on_dates
 
 log = logging.getLogger(__name__)
 
 
 class ArchiveFolder:
-    """Archive files at ``.../YYYYMMDD/H.lz4`` on any file system that Spark can read."""
+    """Archive files at ``.../YYYYMMDD/H.lz4``, or other LZ4 files, of any size."""
 
     def __init__(self, spark: SparkSession, root: str, files_per_batch: int = FILES_PER_BATCH):
         self._spark, self._root, self._files_per_batch = spark, root, files_per_batch
 
-    def listing(self) -> DataFrame:
-        """One row per file, with its ``object_key``."""
-        return list_files(self._spark, self._root, "*.lz4")
+    def listing(self, dates: Collection[date] | None = None) -> DataFrame:
+        """One row per file, with its ``object_key``. Only the folders of ``dates`` are listed."""
+        return on_dates(list_files(self._spark, self._root, ".lz4", dates), "object_key", dates)
 
     def fetch(self, wanted: DataFrame) -> Iterator[DataFrame]:
-        """The ``object_key`` and ``content`` of some listed files. No other file is opened."""
-        listed = wanted.select("object_key", "path", "size_bytes")
-        for files in in_batches(listed, self._files_per_batch):
-            batch = small_table(self._spark, files, listed.schema.toDDL())
-            contents = self._spark.read.load([file.path for file in files], "binaryFile")
-            filled = contents.join(F.broadcast(batch), "path").select("object_key", "content")
-            yield filled.union(batch.where("size_bytes = 0").selectExpr("object_key", "X''"))
+        """Some listed files, dealt out to the tasks that will open them."""
+        tree = F.lit(Location(self._spark, self._root).uri())
+        for files, tasks in in_batches(wanted, self._files_per_batch):
+            yield files.repartition(tasks).withColumn("tree", tree)
 
 
 class ArchiveTable:
@@ -43,9 +42,9 @@ class ArchiveTable:
     def __init__(self, files: DataFrame):
         self._files = files.select("object_key", "content")
 
-    def listing(self) -> DataFrame:
-        """One row per file, with its ``object_key``."""
-        return self._files.select("object_key")
+    def listing(self, dates: Collection[date] | None = None) -> DataFrame:
+        """One row per file of the ``dates``, with its ``object_key``."""
+        return on_dates(self._files.select("object_key"), "object_key", dates)
 
     def fetch(self, wanted: DataFrame) -> Iterator[DataFrame]:
         """The ``object_key`` and ``content`` of some listed files."""

@@ -1,7 +1,7 @@
 """Raw chain blocks: one LZ4 frame holding a MessagePack list of blocks in each file."""
 
 from collections.abc import Iterator
-from itertools import batched
+from itertools import batched, islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from fillscope.functions.expressions import named
 from fillscope.functions.frames import arrow_schema
 from fillscope.plans.parallel import spread
+from fillscope.sources.files import File, each_file
 from fillscope.sources.lz4 import open_frame
 from fillscope.sources.messagepack import read_records
 
@@ -20,6 +21,10 @@ BLOCK_TYPE = """struct<
 
 _DECODED_SCHEMA = f"object_key string, position int, block {BLOCK_TYPE}, problem string"
 _BLOCKS_PER_ARROW_BATCH = 1_000
+_TX_COUNT = "coalesce(array_size(block.txs), 0L)"
+_ACTION_COUNT = """coalesce(
+    aggregate(block.txs.actions, 0L, (total, some) -> total + coalesce(array_size(some), 0)), 0
+)"""
 
 
 def decode_explorer_files(files: DataFrame) -> DataFrame:
@@ -31,27 +36,25 @@ def decode_explorer_files(files: DataFrame) -> DataFrame:
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (
-            {"object_key": key, **row}
-            for batch in batches
-            for key, content in zip(batch["object_key"].to_pylist(), batch["content"])
-            for row in _file_rows(content.as_py(), layout.field("block").type)
+            {"object_key": file.key, **row}
+            for file in each_file(batches)
+            for row in _file_rows(file, layout.field("block").type)
         )
         for some in batched(rows, _BLOCKS_PER_ARROW_BATCH):
             yield pa.RecordBatch.from_pylist(some, layout)
 
-    return spread(files.select("object_key", "content")).mapInArrow(decode, _DECODED_SCHEMA)
+    return spread(files).mapInArrow(decode, _DECODED_SCHEMA)
 
 
 def explorer_blocks(decoded: DataFrame) -> DataFrame:
     """One row per block with its place in the file and its numbers of transactions and actions."""
-    actions = "aggregate(block.txs, 0L, (total, tx) -> total + coalesce(array_size(tx.actions), 0))"
     return decoded.where("position IS NOT NULL").selectExpr(
         "object_key",
         "position",
         "block.header.height",
         "block.header.block_time",
-        "coalesce(array_size(block.txs), 0L) AS tx_count",
-        f"coalesce({actions}, 0) AS action_count",
+        f"{_TX_COUNT} AS tx_count",
+        f"{_ACTION_COUNT} AS action_count",
     )
 
 
@@ -68,17 +71,45 @@ def explorer_file_summary(decoded: DataFrame) -> DataFrame:
     )
 
 
+def explorer_file_counts(decoded: DataFrame) -> DataFrame:
+    """Each file's blocks, transactions, actions, failed transactions and distinct users."""
+    errors = "array_size(array_compact(block.txs.error))"
+    totals = decoded.groupBy("object_key").agg(
+        *named(
+            block_count="count(position)",
+            tx_count=f"sum({_TX_COUNT})",
+            action_count=f"sum({_ACTION_COUNT})",
+            error_txs=f"coalesce(sum({errors}), 0)",
+        )
+    )
+    senders = decoded.selectExpr("object_key", "explode_outer(block.txs.`user`) AS sender")
+    users = senders.groupBy("object_key").agg(*named(unique_users="count(DISTINCT sender)"))
+    return totals.join(users, "object_key")
+
+
 def block_action_counts(decoded: DataFrame) -> DataFrame:
     """The number of actions of each type, with 'unknown' for those that name none."""
-    transactions = decoded.selectExpr("explode(block.txs.actions) AS actions")
+    blocks = decoded.where("position IS NOT NULL")
+    transactions = blocks.selectExpr("explode(block.txs.actions) AS actions")
     actions = transactions.selectExpr("explode(actions.type) AS type")
     by_type = actions.groupBy(*named(action_type="coalesce(type, 'unknown')"))
     return by_type.agg(*named(actions="count(*)")).orderBy(F.desc("actions"), "action_type")
 
 
-def _file_rows(content: bytes, block_type: pa.StructType) -> list[dict]:
+def _file_rows(file: File, block_type: pa.StructType) -> Iterator[dict]:
+    """No block is given before the whole file has proved readable. A long file is read twice."""
+
+    def blocks() -> Iterator[dict]:
+        return read_records(open_frame(file.open()), block_type)
+
     try:
-        blocks = read_records(open_frame(content).read(), block_type)
+        remaining = blocks()
+        held = list(islice(remaining, _BLOCKS_PER_ARROW_BATCH))
+        is_long = sum(1 for _ in remaining) > 0
     except (ValueError, OSError) as error:
-        return [{"problem": str(error)}]
-    return [{"position": place, "block": block} for place, block in enumerate(blocks, 1)] or [{}]
+        yield {"problem": str(error)}
+        return
+    if not held:
+        yield {}
+    for position, block in enumerate(blocks() if is_long else held, start=1):
+        yield {"position": position, "block": block}

@@ -6,8 +6,8 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from fillscope.functions.documents import document_field, with_document
 from fillscope.functions.frames import arrow_schema
+from fillscope.sources.files import File, each_file
 from fillscope.sources.lz4 import open_frame
 
 _LINE_SCHEMA = "object_key string, size_bytes long, line_number long, line string, damage string"
@@ -16,7 +16,7 @@ _LINES_PER_RUN = 500
 
 
 def split_lines(files: DataFrame) -> DataFrame:
-    """One row per non-blank ``line`` of each file's ``content``, and one closing row per file.
+    """One row per non-blank ``line`` of each file, and one closing row per file.
 
     The closing row has no line, and names the ``damage`` if reading failed. A frame can only be
     decompressed from its start, which Python does a few megabytes at a time. Runs of lines are then
@@ -24,46 +24,30 @@ def split_lines(files: DataFrame) -> DataFrame:
     """
     layout = arrow_schema(_LINE_SCHEMA)
     return (
-        files.select("object_key", "content")
-        .mapInArrow(lambda batches: _line_batches(batches, layout), _LINE_SCHEMA)
+        files.mapInArrow(lambda batches: _line_batches(batches, layout), _LINE_SCHEMA)
         .selectExpr("*", f"line_number DIV {_LINES_PER_RUN} AS run")
         .hint("rebalance", "object_key", "run")
         .drop("run")
     )
 
 
-def read_json_lines(files: DataFrame, schema: str) -> DataFrame:
-    """Each line as a ``record`` of the given schema, for data sets with no reader of their own.
-
-    A line that is no JSON object, and a file that breaks off, give a row with a ``problem``.
-    """
-    lines = split_lines(files).where("line IS NOT NULL OR damage IS NOT NULL")
-    records = with_document(lines, "line", "document").selectExpr(
-        "*", f"{document_field('document', '', f'struct<{schema}>')} AS record"
-    )
-    problem = "coalesce(damage, IF(record IS NULL, 'not a JSON object', NULL)) AS problem"
-    return records.selectExpr("object_key", "line_number", "record", problem)
-
-
 def _line_batches(batches: Iterator[pa.RecordBatch], layout: pa.Schema) -> Iterator[pa.RecordBatch]:
     rows, held = [], 0
-    for batch in batches:
-        for key, content in zip(batch["object_key"].to_pylist(), batch["content"]):
-            data = content.as_py()
-            for number, line, damage in _lines(data):
-                rows.append((key, len(data), number, line, damage))
-                held += len(key) + len(line or "")
-                if held >= _TEXT_PER_ARROW_BATCH:
-                    yield pa.record_batch(list(zip(*rows)), schema=layout)
-                    rows, held = [], 0
+    for file in each_file(batches):
+        for number, line, damage in _lines(file):
+            rows.append((file.key, file.size_bytes, number, line, damage))
+            held += len(file.key) + len(line or "")
+            if held >= _TEXT_PER_ARROW_BATCH:
+                yield pa.record_batch(list(zip(*rows)), schema=layout)
+                rows, held = [], 0
     if rows:
         yield pa.record_batch(list(zip(*rows)), schema=layout)
 
 
-def _lines(content: bytes) -> Iterator[tuple[int | None, str | None, str | None]]:
+def _lines(file: File) -> Iterator[tuple[int | None, str | None, str | None]]:
     damage = None
     try:
-        with io.TextIOWrapper(open_frame(content), encoding="utf-8", newline="\n") as text:
+        with io.TextIOWrapper(open_frame(file.open()), encoding="utf-8", newline="\n") as text:
             for number, line in enumerate(text, start=1):
                 if not line.isspace():
                     yield number, line, None

@@ -4,31 +4,45 @@ A file's id is ``YYYYMMDD/H.parquet`` or ``YYYYMMDD/H-N.parquet``. The three sou
 loader the same two things: a listing of ids, and the conformed rows of the ids that it asks for.
 """
 
-from collections import defaultdict
-from collections.abc import Iterator
+import uuid
+from collections.abc import Collection, Iterable, Iterator
 from datetime import date
-from functools import reduce
+from itertools import groupby
+from operator import itemgetter
 from typing import NamedTuple
 
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from fillscope.functions.frames import small_table
-from fillscope.paths import Location
+from fillscope.functions.expressions import named, quoted
+from fillscope.functions.frames import arrow_schema, small_table
+from fillscope.paths import Location, open_tree
 from fillscope.plans.lookup import Lookup
+from fillscope.plans.scratch import Stage
+from fillscope.schemas import LANDING_COLUMNS, ddl
 from fillscope.sources.conform import conform_fills
-from fillscope.sources.listing import (
+from fillscope.sources.files import (
+    BYTES_PER_TASK,
     FILES_PER_BATCH,
-    current_file_id,
-    file_id_of,
+    LISTING_SCHEMA,
     in_batches,
-    leading_date,
     list_files,
 )
+from fillscope.sources.listing import file_id_of, leading_date, on_dates
 from fillscope.storage.catalog import LANDED_FILES, LANDING
 from fillscope.storage.store import Snapshot
 
+# How the reason starts if a file cannot be read, as opposed to holding an invalid row.
+UNREADABLE = "not readable as Parquet"
+
+# What is taken from a file, whichever of these columns it has.
+_STORED_COLUMNS = {**LANDING_COLUMNS, "liquidation_text": "string", "file_id": "string"}
+_READ_SCHEMA = f"object_key string, damage string, {ddl(_STORED_COLUMNS)}"
+_ARRIVALS_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+
 
 class Delivery(NamedTuple):
     """Some whole files. ``files`` has each one's id and, if it is unreadable, its ``damage``."""
@@ -40,44 +54,112 @@ class Delivery(NamedTuple):
 class LandingFolder:
     """A tree with one Parquet file per id, written by any tool.
 
-    Such files drift: a column may be missing, null-typed, or a struct here and text there. Spark
-    cannot merge those schemas, so files are grouped by the schema in their footer and each group is
-    conformed by itself.
+    Such files drift: a column may be missing, null-typed, or a struct here and text there. Spark's
+    reader cannot merge those schemas, and one damaged page fails its whole scan. So tasks read each
+    file by itself, and share the row groups of a large one.
     """
 
     def __init__(self, spark: SparkSession, root: str, files_per_batch: int = FILES_PER_BATCH):
         self._spark, self._root, self._files_per_batch = spark, root, files_per_batch
+        self._location = Location(spark, root)
+        self._prefix = f"{self._location.qualified().rstrip('/')}/"
+        self._file_id = file_id_of(f"{quoted(self._prefix)} || object_key")
+
+    def create(self) -> None:
+        """Make the folder unless it exists."""
+        self._location.create()
+
+    def listing(self, dates: Collection[date] | None = None) -> DataFrame:
+        """One row per file, with its ``file_id``. Only the folders of ``dates`` are listed."""
+        files = list_files(self._spark, self._root, ".parquet", dates)
+        return on_dates(files.select("*", *named(file_id=self._file_id)), "file_id", dates)
+
+    def arrivals(self, files_per_batch: int) -> DataFrame:
+        """The listing as a stream. No file is opened, and one of no bytes gets no row."""
+        files = self._spark.readStream.schema(_ARRIVALS_SCHEMA).load(
+            self._root,
+            "binaryFile",
+            recursiveFileLookup=True,
+            pathGlobFilter="*.parquet",
+            maxFilesPerTrigger=files_per_batch,
+            # Spark would otherwise pass over a file that is a week older than the newest one.
+            maxFileAge="36500d",
+        )
+        listed = named(object_key=f"substring(path, {len(self._prefix) + 1})", size_bytes="length")
+        return files.select(*listed).select("*", *named(file_id=self._file_id))
 
-    def listing(self) -> DataFrame:
-        """One row per file, with its ``file_id``."""
-        files = list_files(self._spark, self._root, "*.parquet")
-        return files.selectExpr(f"{file_id_of('path')} AS file_id", "path")
-
-    def fetch(self, wanted: DataFrame, keep_stored_ids: bool = False) -> Iterator[Delivery]:
-        """The rows of some listed files. No other file is opened.
-
-        Rows get the id of their file's path, unless they store one and ``keep_stored_ids`` is set.
-        """
-        for files in in_batches(wanted.select("file_id", "path"), self._files_per_batch):
-            layouts = _layouts(self._spark, [file.path for file in files])
-            groups = defaultdict(list)
-            for path, layout in layouts.items():
-                if layout is not None:
-                    groups[layout].append(path)
-            damage = [
-                (file_id, "not a Parquet file" if layouts.get(path) is None else None)
-                for file_id, path in files
-            ]
-            parts = [self._read(paths, keep_stored_ids) for paths in groups.values()]
-            yield Delivery(
-                small_table(self._spark, damage, "file_id string, damage string"),
-                _union(self._spark, parts),
-            )
-
-    def _read(self, paths: list[str], keep_stored_ids: bool) -> DataFrame:
-        raw = self._spark.read.parquet(*paths)
-        file_id = "file_id" if keep_stored_ids and "file_id" in raw.columns else current_file_id()
-        return conform_fills(raw, f"{file_id} AS file_id")
+    def fetch(self, wanted: DataFrame) -> Iterator[Delivery]:
+        """The rows of some listed files, each read once. A delivery lasts until the next."""
+        for files, tasks in in_batches(wanted, self._files_per_batch):
+            staged = Stage(self._read(files, tasks).withColumn("file_id", F.expr(self._file_id)))
+            damage = staged.rows.groupBy("file_id").agg(*named(damage="min(damage)"))
+            ids = files.select(*named(file_id=self._file_id))
+            try:
+                yield Delivery(
+                    ids.join(damage, "file_id", "left"),
+                    staged.rows.where("damage IS NULL").drop("object_key", "damage"),
+                )
+            finally:
+                staged.discard()
+
+    def rows(self, files: DataFrame) -> DataFrame:
+        """The rows of listed files, with any ``file_id`` that they store. Damage fails the read."""
+        tasks = int(self._spark.conf.get("spark.sql.shuffle.partitions"))
+        sound = f"IF(damage IS NULL, true, raise_error({self._file_id} || ' is ' || damage))"
+        return (
+            self._read(files, tasks)
+            .where(sound)
+            .withColumn("file_id", F.expr(f"coalesce(file_id, {self._file_id})"))
+            .drop("object_key", "damage")
+        )
+
+    def write(self, rows: DataFrame) -> None:
+        """Write the rows of each ``file_id`` as one zstd file, which appears only when whole."""
+        uri, layout = self._location.uri(), arrow_schema(rows.drop("file_id").schema.toDDL())
+
+        def write_files(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            tree = open_tree(uri)
+            for file_id, pieces in groupby(_pieces(batches), itemgetter(0)):
+                folder = file_id.rpartition("/")[0]
+                draft = f"{folder}/.draft-{uuid.uuid4().hex}"
+                tree.create_dir(folder)
+                with pq.ParquetWriter(draft, layout, tree, compression="zstd") as writer:
+                    for _, piece in pieces:
+                        writer.write_batch(piece.cast(layout))
+                tree.move(draft, file_id)
+                yield pa.record_batch({"file_id": [file_id]})
+
+        by_file = rows.repartition("file_id").sortWithinPartitions("file_id")
+        by_file.mapInArrow(write_files, "file_id string").count()
+
+    def _read(self, files: DataFrame, tasks: int) -> DataFrame:
+        """Conformed rows with their ``object_key``, and a row of ``damage`` where reading fails."""
+        uri, layout = self._location.uri(), arrow_schema(_READ_SCHEMA)
+
+        def read_parts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            tree = open_tree(uri)
+            for batch in batches:
+                for key, parts, part in zip(*batch.to_pydict().values()):
+                    try:
+                        with pq.ParquetFile(key, filesystem=tree) as file:
+                            groups = range(part, file.num_row_groups, parts)
+                            for rows in file.iter_batches(row_groups=groups, use_threads=False):
+                                yield _declared(rows, key, layout)
+                    except (OSError, ValueError, pa.ArrowException) as error:
+                        damage = {"object_key": key, "damage": f"{UNREADABLE}: {error}"}
+                        yield pa.RecordBatch.from_pylist([damage], layout)
+
+        raw = (
+            files.selectExpr("object_key", f"size_bytes DIV {BYTES_PER_TASK} + 1 AS parts")
+            .selectExpr("*", "explode(sequence(0, parts - 1)) AS part")
+            .repartition(tasks)
+            .mapInArrow(read_parts, _READ_SCHEMA)
+        )
+        return (
+            conform_fills(raw, "object_key", "damage", "file_id", "liquidation_text")
+            .withColumn("liquidation", F.coalesce("liquidation", "liquidation_text"))
+            .drop("liquidation_text")
+        )
 
 
 class LandingTable:
@@ -86,9 +168,9 @@ class LandingTable:
     def __init__(self, rows: DataFrame):
         self._rows = rows
 
-    def listing(self) -> DataFrame:
-        """One row per file, with its ``file_id``."""
-        return self._rows.select("file_id").distinct()
+    def listing(self, dates: Collection[date] | None = None) -> DataFrame:
+        """One row per file of the ``dates``, with its ``file_id``."""
+        return on_dates(self._rows.select("file_id").distinct(), "file_id", dates)
 
     def fetch(self, wanted: DataFrame) -> Iterator[Delivery]:
         """The rows of some listed files."""
@@ -106,9 +188,9 @@ class LandingStore:
     def __init__(self, snapshot: Snapshot):
         self._snapshot = snapshot
 
-    def listing(self) -> DataFrame:
-        """One row per file, with its ``file_id``."""
-        return self._snapshot.read(LANDED_FILES).select("file_id")
+    def listing(self, dates: Collection[date] | None = None) -> DataFrame:
+        """One row per file of the ``dates``, with its ``file_id``."""
+        return on_dates(self._snapshot.read(LANDED_FILES).select("file_id"), "file_id", dates)
 
     def fetch(self, wanted: DataFrame) -> Iterator[Delivery]:
         """The rows of some listed files. Only the partitions of their dates are read."""
@@ -122,49 +204,37 @@ LandingSource = LandingFolder | LandingTable | LandingStore
 def read_landing(spark: SparkSession, path: str, on_date: date | None = None) -> DataFrame:
     """``file_id`` and the conformed fills of one file, one date's folder or a whole tree.
 
-    Without files the table is empty. Rows that carry their own ``file_id`` keep it. A file that is
-    not Parquet raises ``ValueError``; the loader reports such a file and goes on instead.
+    Without files the table is empty. Rows that carry their own ``file_id`` keep it. A damaged file
+    fails the read with its name; the loader reports such a file and goes on instead.
     """
     root = path if on_date is None else f"{path}/{on_date:%Y%m%d}"
-    if not Location(spark, root).exists():
-        return _union(spark, [])
-    folder, parts = LandingFolder(spark, root), []
-    for files, fills in folder.fetch(folder.listing(), keep_stored_ids=True):
-        if damaged := files.where("damage IS NOT NULL").first():
-            raise ValueError(f"{damaged.file_id} is {damaged.damage}")
-        parts.append(fills)
-    return _union(spark, parts)
-
-
-def _union(spark: SparkSession, parts: list[DataFrame]) -> DataFrame:
-    if not parts:
+    location = Location(spark, root)
+    if not location.exists():
         return conform_fills(small_table(spark, [], "file_id string"), "file_id")
-    return reduce(DataFrame.union, parts)
-
-
-def _layouts(spark: SparkSession, paths: list[str]) -> dict[str, int | None]:
-    """A fingerprint of each file's schema, or None for a file without a readable footer."""
-
-    def describe(tail: bytes) -> str | None:
-        try:
-            schema = pq.read_schema(pa.BufferReader(tail))
-        except (ValueError, OSError):
-            return None
-        return str(sorted((field.name, str(field.type)) for field in schema))
-
-    def describe_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            schemas = pa.array([describe(tail.as_py()) for tail in batch["tail"]], pa.string())
-            yield pa.record_batch({"path": batch["path"], "schema": schemas})
-
-    # A Parquet file ends with its footer, the footer's little-endian length and four magic bytes.
-    digits = ", ".join(f"hex(substring(content, -{back}, 1))" for back in range(5, 9))
-    footer_size = f"try_cast(conv(concat({digits}), 16, 10) AS BIGINT)"
-    tail = f"substring(content, CAST(-least({footer_size} + 8, length) AS INT))"
-    return dict(
-        spark.read.load(paths, "binaryFile")
-        .selectExpr("path", f"{tail} AS tail")
-        .mapInArrow(describe_batches, "path string, schema string")
-        .selectExpr("path", "IF(schema IS NULL, NULL, xxhash64(schema))")
-        .collect()
-    )
+    if location.is_file():
+        parent, _, name = location.qualified().rpartition("/")
+        listed = small_table(spark, [(name, location.size_bytes())], LISTING_SCHEMA)
+        return LandingFolder(spark, parent).rows(listed)
+    folder = LandingFolder(spark, root)
+    return folder.rows(folder.listing())
+
+
+def _declared(rows: pa.RecordBatch, key: str, layout: pa.Schema) -> pa.RecordBatch:
+    """A file's rows under the declared types. Columns that it lacks are null."""
+    rows.validate(full=True)
+    found = {name: rows[name] for name in rows.column_names if name in _STORED_COLUMNS}
+    if "liquidation" in found and not pa.types.is_struct(found["liquidation"].type):
+        found["liquidation_text"] = found.pop("liquidation")
+    found["object_key"] = pa.repeat(key, len(rows))
+    nulls = pa.nulls(len(rows))
+    columns = [found.get(field.name, nulls).cast(field.type) for field in layout]
+    return pa.record_batch(columns, layout)
+
+
+def _pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, pa.RecordBatch]]:
+    """Batches cut wherever ``file_id`` changes, without that column."""
+    for batch in batches:
+        runs = pc.run_end_encode(batch["file_id"])
+        ends = runs.run_ends.to_pylist()
+        for file_id, start, end in zip(runs.values.to_pylist(), [0, *ends], ends):
+            yield file_id, batch[start:end].drop_columns("file_id")

@@ -1,38 +1,12 @@
-"""What files there are, without opening any."""
+"""What the names of files tell, without opening any."""
 
-from collections.abc import Iterator
+from collections.abc import Collection
 from datetime import date
-from itertools import batched
-from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fillscope.functions.expressions import named
-from fillscope.functions.frames import small_table
-from fillscope.paths import Location
-
-FILES_PER_BATCH = 20_000
-
-
-def list_files(spark: SparkSession, root: str, pattern: str = "*") -> DataFrame:
-    """``path`` and ``size_bytes`` of the files at or below ``root``, and the key relative to it."""
-    index = spark.read.load(root, "binaryFile", recursiveFileLookup=True, pathGlobFilter=pattern)
-    files = index.selectExpr("path", "length AS size_bytes")
-    # Spark indexes a file of no bytes but gives it no row, and a failed upload must not go unseen.
-    if len(index._jdf.inputFiles()) > files.count():
-        paths = [(unquote(uri).replace(":///", ":/", 1),) for uri in index.inputFiles()]
-        files = small_table(spark, paths, "path string").join(files, "path", "left").fillna(0)
-    key_start = len(Location(spark, root).qualified().rstrip("/")) + 2
-    return files.selectExpr("*", f"substring(path, {key_start}) AS object_key")
-
-
-def in_batches(files: DataFrame, size: int = FILES_PER_BATCH) -> Iterator[tuple[Row, ...]]:
-    """The rows of a listing, at most ``size`` at a time, since Spark's readers take a path list.
-
-    They come in the order of their paths, so that one batch touches few days.
-    """
-    return batched(files.orderBy("path").toLocalIterator(), size)
 
 
 def file_id_of(path: str) -> str:
@@ -40,9 +14,11 @@ def file_id_of(path: str) -> str:
     return f"substring_index({path}, '/', -2)"
 
 
-def current_file_id() -> str:
-    """The id of the file that a row is being read from, spelled as a listing spells it."""
-    return file_id_of("url_decode(replace(_metadata.file_path, '+', '%2B'))")
+def on_dates(files: DataFrame, path: str, dates: Collection[date] | None) -> DataFrame:
+    """The files whose ``path`` lies directly in the folder of one of the dates; all for None."""
+    if dates is None:
+        return files
+    return files.where(F.expr(leading_date(file_id_of(path))).isin(list(dates)))
 
 
 def leading_date(text: str) -> str:

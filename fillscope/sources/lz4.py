@@ -1,5 +1,9 @@
 """LZ4 frames. Spark's own LZ4 codec expects another container and cannot read them."""
 
+import io
+from collections.abc import Iterator
+from typing import BinaryIO
+
 import pyarrow as pa
 
 # From the LZ4 frame format: its magic number, and the flag bits that add fields to a frame.
@@ -9,25 +13,50 @@ _HAS_CONTENT_SIZE = 0x08
 _HAS_CONTENT_CHECKSUM = 0x04
 _HAS_DICTIONARY_ID = 0x01
 _BLOCK_SIZE_BITS = 0x7FFFFFFF
+_MAX_BLOCK_BYTES = 4 * 1024 * 1024
 
 
-def open_frame(content: bytes) -> pa.NativeFile:
-    """A stream of the frame's data. Raises ``ValueError`` unless there is exactly one whole frame.
+def open_frame(source: BinaryIO) -> pa.NativeFile:
+    """A stream of the frame's data, which holds one block of the file at a time.
 
-    Damage inside the frame shows as an ``OSError`` while reading.
+    Reading raises ``ValueError`` unless there is exactly one whole frame, and ``OSError`` for
+    damage inside it.
     """
-    if len(content) <= len(_MAGIC) or not content.startswith(_MAGIC):
-        raise ValueError("not an LZ4 frame")
-    end = _frame_end(content)
-    if end != len(content):
-        raise ValueError("LZ4 frame is cut off" if end > len(content) else "data after LZ4 frame")
-    return pa.CompressedInputStream(pa.BufferReader(content), "lz4")
-
-
-def _frame_end(content: bytes) -> int:
-    """Where the first frame ends by its block sizes. The decoder would run on into a second."""
-    flags = content[len(_MAGIC)]
-    position = 7 + 8 * bool(flags & _HAS_CONTENT_SIZE) + 4 * bool(flags & _HAS_DICTIONARY_ID)
-    while block := int.from_bytes(content[position : position + 4], "little"):
-        position += 4 + (block & _BLOCK_SIZE_BITS) + 4 * bool(flags & _HAS_BLOCK_CHECKSUMS)
-    return position + 4 + 4 * bool(flags & _HAS_CONTENT_CHECKSUM)
+    return pa.CompressedInputStream(pa.PythonFile(_SingleFrame(source), "r"), "lz4")
+
+
+class _SingleFrame(io.RawIOBase):
+    """Passes a frame through while following its blocks. The decoder would run on into a second."""
+
+    def __init__(self, source: BinaryIO):
+        self._source, self._parts, self._part = source, self._follow(), io.BytesIO()
+
+    def readable(self) -> bool:
+        return True
+
+    def read(self, size: int = -1) -> bytes:
+        if data := self._part.read(size):
+            return data
+        self._part = io.BytesIO(next(self._parts, b""))
+        return self._part.read(size)
+
+    def _follow(self) -> Iterator[bytes]:
+        start = self._source.read(len(_MAGIC) + 1)
+        if start[:-1] != _MAGIC:
+            raise ValueError("not an LZ4 frame")
+        flags = start[-1]
+        options = 8 * bool(flags & _HAS_CONTENT_SIZE) + 4 * bool(flags & _HAS_DICTIONARY_ID)
+        yield start + self._take(2 + options)
+        while block := int.from_bytes(prefix := self._take(4), "little"):
+            if (size := block & _BLOCK_SIZE_BITS) > _MAX_BLOCK_BYTES:
+                raise ValueError("LZ4 block is too large")
+            yield prefix + self._take(size + 4 * bool(flags & _HAS_BLOCK_CHECKSUMS))
+        ending = prefix + self._take(4 * bool(flags & _HAS_CONTENT_CHECKSUM))
+        if self._source.read(1):
+            raise ValueError("data after LZ4 frame")
+        yield ending
+
+    def _take(self, size: int) -> bytes:
+        if len(data := self._source.read(size)) < size:
+            raise ValueError("LZ4 frame is cut off")
+        return data

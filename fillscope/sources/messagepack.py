@@ -1,13 +1,26 @@
 """Reads the declared fields of a MessagePack value and steps over everything else."""
 
+from collections.abc import Iterator
+from typing import BinaryIO
+
 import pyarrow as pa
 
-_INTEGER, _TEXT, _LIST, _MAP, _OTHER = range(5)
+READ_BYTES = 1024 * 1024
+
+# A list's and a map's number is that of the values which each of its entries holds.
+_NIL, _LIST, _MAP, _INTEGER, _TEXT, _OTHER = range(6)
 
-# The format's type bytes from 0xc0 on, by what follows them.
-# A payload of fixed size: nil, booleans, floats and fixed extensions.
-_FIXED = {0xC0: 0, 0xC2: 0, 0xC3: 0, 0xCA: 4, 0xCB: 8, 0xD4: 2, 0xD5: 3, 0xD6: 5, 0xD7: 9, 0xD8: 17}
-# A number of the given width, which is the value of an integer and the length of anything else.
+# The format's type bytes that tell kind, value or length, and size by themselves.
+_FIXED_PAYLOADS = {0xC2: 0, 0xC3: 0, 0xCA: 4, 0xCB: 8, 0xD4: 2, 0xD5: 3, 0xD6: 5, 0xD7: 9, 0xD8: 17}
+_SHORT = {
+    **{value % 256: (_INTEGER, value, 1) for value in range(-32, 128)},
+    **{0x80 + length: (_MAP, length, 1) for length in range(16)},
+    **{0x90 + length: (_LIST, length, 1) for length in range(16)},
+    **{0xA0 + length: (_TEXT, length, 1 + length) for length in range(32)},
+    0xC0: (_NIL, 0, 1),
+    **{byte: (_OTHER, 0, 1 + payload) for byte, payload in _FIXED_PAYLOADS.items()},
+}
+# Those that a number of some width follows: the value of an integer, or else a length.
 _NUMBERED = {
     **{0xC4 + i: (_OTHER, 1 << i) for i in range(3)},
     **{0xC7 + i: (_OTHER, 1 << i) for i in range(3)},
@@ -18,79 +31,93 @@ _NUMBERED = {
 }
 _EXTENSIONS = range(0xC7, 0xCA)
 _SIGNED_INTEGERS = range(0xD0, 0xD4)
+_WRONG_SHAPE = "not exactly one MessagePack list of maps"
+
+Shape = dict | list | type
 
 
-def read_records(data: bytes, record: pa.StructType) -> list[dict]:
-    """Decode exactly one list of maps, or raise ``ValueError``.
+def read_records(stream: BinaryIO, record: pa.StructType) -> Iterator[dict]:
+    """Decode exactly one list of maps, a map at a time, or raise ``ValueError`` on the way.
 
-    ``record`` may nest structs, lists, strings and 64-bit integers. A field that is missing or has
-    another type is left null.
+    ``record`` may nest structs, lists, strings and 64-bit integers. A field of another type is
+    null, except that a value in place of a string is kept as its bytes in hex.
     """
-    reader = _Reader(data)
-    try:
-        records = reader.read([_shape(record)])
-    except IndexError:
-        raise ValueError("MessagePack data is cut off") from None
-    if records is None or None in records or reader.position != len(data):
-        raise ValueError("not exactly one MessagePack list of maps")
-    return records
+    data, shape = stream.read(READ_BYTES), _shape(record)
+    kind, count, position = _head(data, 0) if data else (_NIL, 0, 0)
+    if kind != _LIST:
+        raise ValueError(_WRONG_SHAPE)
+    while count:
+        try:
+            fields, end = _read(data, position, shape)
+        except IndexError:
+            end = len(data) + 1
+        if end > len(data):
+            if not (more := stream.read(max(READ_BYTES, len(data) - position))):
+                raise ValueError("MessagePack data is cut off")
+            data, position = data[position:] + more, 0
+        elif fields is None:
+            raise ValueError(_WRONG_SHAPE)
+        else:
+            yield fields
+            count, position = count - 1, end
+    if position != len(data) or stream.read(1):
+        raise ValueError(_WRONG_SHAPE)
 
 
-def _shape(data_type: pa.DataType) -> dict | list | type:
+def _shape(data_type: pa.DataType) -> Shape:
     if pa.types.is_struct(data_type):
-        return {field.name: _shape(field.type) for field in data_type}
+        return {field.name.encode(): (field.name, _shape(field.type)) for field in data_type}
     if pa.types.is_list(data_type):
         return [_shape(data_type.value_type)]
     return int if pa.types.is_integer(data_type) else str
 
 
-class _Reader:
-    def __init__(self, data: bytes):
-        self.data = data
-        self.position = 0
-
-    def read(self, shape: dict | list | type | None) -> object:
-        """The next value if it has the shape. Otherwise it is skipped and the result is None."""
-        kind, number = self._next()
-        if kind == _TEXT and shape is str:
-            return self.data[self.position - number : self.position].decode()
-        if kind == _INTEGER and shape is int:
-            return number if number < 2**63 else None
-        if kind == _LIST and isinstance(shape, list):
-            return [self.read(shape[0]) for _ in range(number)]
-        if kind == _MAP and isinstance(shape, dict):
-            fields = {}
-            for _ in range(number):
-                key = self.read(str)
-                fields[key] = self.read(shape.get(key))
-            return {key: fields.get(key) for key in shape}
-        # Counting the values still to pass needs no recursion, however deeply they nest.
-        pending = 0
-        while pending := pending + (number if kind == _LIST else 2 * number if kind == _MAP else 0):
-            kind, number = self._next()
-            pending -= 1
-        return None
-
-    def _next(self) -> tuple[int, int]:
-        """Pass a scalar or the start of a list or map. Gives its kind and its value or length."""
-        byte = self.data[self.position]
-        self.position += 1
-        if byte < 0x80 or byte >= 0xE0:
-            return _INTEGER, byte if byte < 0x80 else byte - 256
-        if byte < 0xA0:
-            return _MAP if byte < 0x90 else _LIST, byte & 0x0F
-        if byte < 0xC0:
-            self.position += byte & 0x1F
-            return _TEXT, byte & 0x1F
-        if byte in _FIXED:
-            self.position += _FIXED[byte]
-            return _OTHER, 0
-        if byte not in _NUMBERED:
-            raise ValueError(f"unknown MessagePack type {byte:#x}")
-        kind, width = _NUMBERED[byte]
-        field = self.data[self.position : self.position + width]
-        number = int.from_bytes(field, "big", signed=byte in _SIGNED_INTEGERS)
-        self.position += width
-        if kind in (_TEXT, _OTHER):
-            self.position += number + (byte in _EXTENSIONS)
-        return kind, number
+def _read(data: bytes, start: int, shape: Shape) -> tuple[object, int]:
+    """The value at ``start``, and where it ends."""
+    kind, number, position = _head(data, start)
+    if kind == _MAP and type(shape) is dict:
+        fields = {}
+        for _ in range(number):
+            kind, length, end = _head(data, position)
+            if kind == _TEXT and (field := shape.get(data[end - length : end])):
+                fields[field[0]], position = _read(data, end, field[1])
+            else:
+                position = _skip(data, position, 2)
+        return fields, position
+    if kind == _LIST and type(shape) is list:
+        items = []
+        for _ in range(number):
+            item, position = _read(data, position, shape[0])
+            items.append(item)
+        return items, position
+    if kind == _TEXT and shape is str and position <= len(data):
+        return data[position - number : position].decode(), position
+    if kind == _INTEGER and shape is int and number < 2**63:
+        return number, position
+    end = _skip(data, start, 1)
+    return f"msgpack:{data[start:end].hex()}" if shape is str and kind != _NIL else None, end
+
+
+def _skip(data: bytes, position: int, pending: int) -> int:
+    """Where so many values end. Counting them needs no recursion, however deeply they nest."""
+    while pending:
+        if short := _SHORT.get(data[position]):
+            kind, number, size = short
+            position += size
+        else:
+            kind, number, position = _head(data, position)
+        pending += kind * number - 1 if kind <= _MAP else -1
+    return position
+
+
+def _head(data: bytes, position: int) -> tuple[int, int, int]:
+    """Kind, value or length, and end of a scalar or of the start of a list or map."""
+    byte = data[position]
+    if short := _SHORT.get(byte):
+        return short[0], short[1], position + short[2]
+    if byte not in _NUMBERED:
+        raise ValueError(f"unknown MessagePack type {byte:#x}")
+    kind, width = _NUMBERED[byte]
+    end = position + 1 + width
+    number = int.from_bytes(data[position + 1 : end], signed=byte in _SIGNED_INTEGERS)
+    return kind, number, end + number + (byte in _EXTENSIONS) if kind >= _TEXT else end

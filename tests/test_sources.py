@@ -3,6 +3,7 @@
 The damaged files and lines here are made up for the tests.
 """
 
+import io
 import re
 import struct
 from collections import Counter
@@ -13,17 +14,28 @@ import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.errors import SparkRuntimeException
 
 from fillscope.queries import archives, jobs
 from fillscope.schemas import FILL_COLUMNS, LIQUIDATION_KEYS, SOURCE_NAMES
-from fillscope.sources import explorer, exports, listing
+from fillscope.sources import explorer, exports, landing, listing, messagepack
 from fillscope.sources.archive import DecodedArchive
-from fillscope.sources.json_lines import read_json_lines
+from fillscope.sources.files import list_files
 from fillscope.sources.landing import read_landing
 from fillscope.sources.lz4 import open_frame
-from fillscope.sources.messagepack import read_records
 from tests import by_hand
-from tests.builders import archive_file, block, event, fill, landing_row, lz4_frame, packed, table
+from tests.builders import (
+    archive_file,
+    block,
+    event,
+    fill,
+    landing_row,
+    lz4_frame,
+    packed,
+    parquet_file,
+    table,
+    write_files,
+)
 from tests.compare import assert_same_rows
 
 GOOD_LINE = block(event())
@@ -36,6 +48,10 @@ ANY_VALUE = st.recursive(
 )
 
 
+def read_records(data: bytes, record: pa.StructType) -> list[dict]:
+    return pa.array(list(messagepack.read_records(io.BytesIO(data), record)), record).to_pylist()
+
+
 class TestArchive:
     def test_any_defect_makes_its_own_file_unreadable(self, spark):
         frames = {
@@ -81,14 +97,19 @@ class TestArchive:
         found = DecodedArchive(table(spark, "archive_files", files)).fills()
         assert_same_rows(found.groupBy("object_key").count(), [("fills/hourly/whole", 200)])
 
-    def test_other_data_sets_are_read_with_their_own_schema(self, spark):
-        files = [archive_file("events", '{"rate": 1.5, "other": 1}', "", "{")]
-        files.append({"object_key": "empty", "content": b""})
-        found = read_json_lines(table(spark, "archive_files", files), "rate double")
-        assert_same_rows(
-            found.select("line_number", "record.rate", "problem"),
-            [(1, 1.5, None), (3, None, "not a JSON object"), (None, None, "not an LZ4 frame")],
-        )
+    def test_repeated_keys_and_very_long_strings_are_valid_json(self, spark):
+        assert spark.conf.get("spark.sql.variant.allowDuplicateKeys") == "false"
+        long = "x" * 21_000_000
+        lines = [
+            GOOD_LINE.replace('"px"', '"px": "1", "other": 1, "other": 2, "px"'),
+            GOOD_LINE.replace('"events"', f'"deep": {"[" * 2_000}{"]" * 2_000}, "events"'),
+            block(event(), note=long),
+            block(event(cloid=long)),
+        ]
+        files = [archive_file(str(number), line) for number, line in enumerate(lines)]
+        found = DecodedArchive(table(spark, "archive_files", files)).fills()
+        expected = [("100", None)] * 3 + [("100", len(long))]
+        assert_same_rows(found.selectExpr("px", "length(cloid)"), expected)
 
     def test_a_frame_may_carry_its_size_and_checksums(self):
         xxhash = pytest.importorskip("xxhash")
@@ -97,7 +118,8 @@ class TestArchive:
         header = struct.pack("<BBQ", 0x7C, 0x40, len(data))
         header += bytes([xxhash.xxh32_intdigest(header) >> 8 & 0xFF])
         body = struct.pack("<I", len(data) | 1 << 31) + data + checksum
-        assert open_frame(GOOD_FRAME[:4] + header + body + bytes(4) + checksum).read() == data
+        frame = GOOD_FRAME[:4] + header + body + bytes(4) + checksum
+        assert open_frame(io.BytesIO(frame)).read() == data
 
     def test_the_sample_archive(self, spark, data_dir):
         files = by_hand.stored_rows(data_dir, "archive_files")
@@ -137,6 +159,11 @@ class TestMessagePack:
         data = packed([{"id": bytes.fromhex(encoded), "tags": ["next"]}])
         assert read_records(data, RECORD) == [{"id": value, "tags": ["next"]}]
 
+    def test_records_may_straddle_the_pieces_that_are_read(self, monkeypatch):
+        monkeypatch.setattr(messagepack, "READ_BYTES", 7)
+        records = [{"id": number, "tags": ["é" * number]} for number in range(40)]
+        assert read_records(packed(records), RECORD) == records
+
     def test_deep_nesting_needs_no_recursion(self):
         data = packed([{"deep": b"\x91" * 50_000 + b"\xc0", "id": 1}])
         assert read_records(data, RECORD) == [{"id": 1, "tags": None}]
@@ -222,10 +249,18 @@ class TestListing:
         root = tmp_path / "with space"
         (root / "fills/hourly/20250801").mkdir(parents=True)
         (root / "fills/hourly/20250801/7.lz4").write_bytes(b"abc")
-        found = listing.file_manifest(listing.list_files(spark, str(root)))
+        found = listing.file_manifest(list_files(spark, str(root)))
         key = "fills/hourly/20250801/7.lz4"
         assert_same_rows(found, [(key, "fills", "20250801/7.lz4", date(2025, 8, 1), 7, 3)])
 
+    def test_only_the_folders_of_the_requested_dates_are_entered(self, spark, tmp_path):
+        names = [f"set-{n}/2025080{day}/1.lz4" for n in range(40) for day in (1, 2)]
+        root = write_files(tmp_path, dict.fromkeys([*names, "set-0/20250801/.1.lz4"], b""))
+        # Entering this folder would fail.
+        (tmp_path / "set-0/20250802/loop").symlink_to("loop")
+        found = list_files(spark, root, ".lz4", [date(2025, 8, 1)])
+        assert_same_rows(found, [(name, 0) for name in names[::2]])
+
 
 class TestLanding:
     @pytest.fixture
@@ -273,8 +308,16 @@ class TestLanding:
 
     def test_a_damaged_file_is_not_passed_over_in_silence(self, spark, tree):
         (tree / "20250802/5.parquet").write_bytes(b"not Parquet")
-        with pytest.raises(ValueError, match="20250802/5.parquet"):
-            read_landing(spark, str(tree))
+        with pytest.raises(SparkRuntimeException, match="20250802/5.parquet"):
+            read_landing(spark, str(tree)).count()
+
+    def test_the_row_groups_of_a_large_file_are_shared_out(self, spark, tmp_path, monkeypatch):
+        rows = [landing_row("", tid=tid) for tid in range(200)]
+        content = parquet_file(*rows, row_group_size=10)
+        monkeypatch.setattr(landing, "BYTES_PER_TASK", len(content) // 5)
+        found = read_landing(spark, write_files(tmp_path, {"20250801/1.parquet": content}))
+        tasks = dict(found.selectExpr("tid", "spark_partition_id()").collect())
+        assert (found.count(), len(tasks)) == (200, 200) and len(set(tasks.values())) >= 5
 
 
 class TestExport:

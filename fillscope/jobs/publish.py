@@ -7,11 +7,13 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from fillscope.functions.expressions import named
+from fillscope.functions.notionals import NOTIONAL_TYPE
 from fillscope.market import Market
 from fillscope.operators import alerts, wallets
 from fillscope.operators.behaviour import behaviour_profiles
 from fillscope.operators.leaderboards import SHARPE_SCORE, Board, watched_traders
 from fillscope.operators.rollups import trader_daily_stats
+from fillscope.storage.published import Draft
 from fillscope.storage.store import Store, Table
 
 log = logging.getLogger(__name__)
@@ -20,10 +22,9 @@ BEHAVIOUR_PROFILES = Table("behaviour_profiles")
 TRADER_DAILY_STATS = Table("trader_daily_stats")
 ALERTS = Table(
     "alerts",
-    "alert_type string, coin string, day bigint, notional decimal(38, 16),"
+    f"alert_type string, coin string, day bigint, notional {NOTIONAL_TYPE},"
     " first_run int, last_run int",
 )
-NEW_SMART_MONEY = Table("new_smart_money", format="json")
 
 
 class NewSmartMoney(NamedTuple):
@@ -56,16 +57,16 @@ def publish_new_smart_money(
     """Check the ``best`` of the watchlist by Sharpe ratio, or all of it for None, for new wallets.
 
     The report is written as JSON lines without null fields, and takes the place of any earlier one
-    in the store at ``output``.
+    in the folder ``new_smart_money`` of ``output``.
     """
     watched = watched_traders(market.profiles)
     if best is not None:
         watched = Board(SHARPE_SCORE, size=best).leaders(watched)
-    store = Store(history.sparkSession, output)
-    rows = _publish(store, NEW_SMART_MONEY, wallets.new_smart_money(watched, history, cutoff))
+    folder = f"{output}/new_smart_money"
+    rows = Draft(wallets.new_smart_money(watched, history, cutoff), folder, "json").publish()
     checked, new = rows.selectExpr("count(*)", "count_if(is_new)").first()
     log.info("Checked %d traders, of whom %d are new since %s", checked, new, cutoff)
-    return NewSmartMoney(rows, store.snapshot().folders(NEW_SMART_MONEY)[0], checked, new)
+    return NewSmartMoney(rows, folder, checked, new)
 
 
 def merge_alerts(market: Market, history: DataFrame, store: Store, run: int) -> DataFrame:

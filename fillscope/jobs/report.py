@@ -19,7 +19,7 @@ from fillscope.operators import (
     wallets,
 )
 from fillscope.plans.parallel import run_together
-from fillscope.storage.store import Store, Table
+from fillscope.storage.published import Draft
 
 PROFILE_REPORTS = (
     distributions.edge_distribution,
@@ -58,9 +58,9 @@ POSITION_REPORTS = (
 def write_analysis_report(market: Market, output: str) -> DataFrame:
     """Write every ranking, distribution, market and signal report, and list their row counts.
 
-    Each becomes a table of the store at ``output``, named after the function that computes it. All
-    take the place of the earlier ones in one commit. Give the market ``reuse=True``, so that tables
-    which are not stored are derived once for all reports.
+    Each becomes a plain Parquet folder in ``output``, named after the function that computes it.
+    They take the place of the earlier ones only when all are written. Give the market
+    ``reuse=True``, so that tables which are not stored are derived once for all reports.
     """
     profiles, trader_days, coin_days = market.profiles, market.trader_daily, market.coin_daily
     now_ms = market.newest_time
@@ -70,17 +70,19 @@ def write_analysis_report(market: Market, output: str) -> DataFrame:
         *(partial(report, coin_days) for report in COIN_DAY_REPORTS),
         *(partial(report, market.smart_positions) for report in POSITION_REPORTS),
         partial(summaries.dataset_stats, trader_days, coin_days),
-        partial(leaderboards.trader_consistency, trader_days, profiles),
+        partial(leaderboards.trader_consistency, trader_days, market.rules),
         partial(markets.top_builders, market.builder_daily),
         partial(liquidations.liquidation_feed, market.fills_since(now_ms - WEEK_MS), now_ms),
     ]
     spark = profiles.sparkSession
-    with Store(spark, output).transaction() as changes:
+    names = [report.func.__name__ for report in reports]
 
-        def write(report: partial) -> tuple[str, int]:
-            table = Table(report.func.__name__)
-            changes.replace(table, as_doubles(report()))
-            return table.name, changes.read(table).count()
+    def write(name: str, report: partial) -> Draft:
+        return Draft(as_doubles(report()), f"{output}/{name}")
 
-        written = run_together(spark, (partial(write, report) for report in reports))
+    def publish(name: str, draft: Draft) -> tuple[str, int]:
+        return name, draft.publish().count()
+
+    drafts = run_together(spark, (partial(write, *pair) for pair in zip(names, reports)))
+    written = run_together(spark, (partial(publish, *pair) for pair in zip(names, drafts)))
     return small_table(spark, written, "report_name string, row_count bigint")

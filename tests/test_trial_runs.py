@@ -2,11 +2,11 @@
 
 import pytest
 
-from fillscope import Market, Store
+from fillscope import Market
 from fillscope.jobs.report import write_analysis_report
 from fillscope.queries import jobs, streams
 from fillscope.queries.plain_sql import statement
-from fillscope.storage.store import Table
+from fillscope.storage.published import Draft
 from tests import by_hand
 from tests.builders import arrow_table
 from tests.compare import assert_matches_sql, assert_same_rows, open_duckdb
@@ -74,12 +74,12 @@ def test_merge_alerts(spark, data_dir):
 
 
 def test_the_analysis_report_holds_every_report_as_stated(spark, data_dir, tmp_path):
+    Draft(spark.range(0, 9, numPartitions=3), f"{tmp_path}/top_coins").publish()
     listed = write_analysis_report(Market.in_folder(spark, data_dir, reuse=True), str(tmp_path))
-    written, connection = Store(spark, str(tmp_path)).snapshot(), open_duckdb(data_dir)
-    counts = dict(listed.collect())
+    counts, connection = dict(listed.collect()), open_duckdb(data_dir)
     assert len(counts) == 35
     for name, row_count in counts.items():
-        assert_matches_sql(written.read(Table(name)), name, connection)
+        assert_matches_sql(spark.read.parquet(f"{tmp_path}/{name}"), name, connection)
         assert row_count == len(connection.sql(statement(name)))
 
 

@@ -1,10 +1,12 @@
 """Keeping the stored rollups and snapshots in step with the fact table.
 
-Every refresh is one commit, so readers see either all of it or none.
+Every refresh is one commit, so readers see either all of it or none. Class ``rules`` given to a
+refresh are committed with it, and hold for later refreshes until others are given.
 """
 
 import math
 from collections.abc import Callable, Collection, Iterable
+from dataclasses import asdict
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -12,6 +14,8 @@ from pyspark.sql import DataFrame
 from fillscope.functions.times import DAY_MS, HOUR_MS, WEEK_MS
 from fillscope.market import Market
 from fillscope.operators import profiles, rollups, smart_money, summaries
+from fillscope.operators.profiles import ClassRules
+from fillscope.plans.lookup import Lookup
 from fillscope.plans.parallel import run_together
 from fillscope.plans.scratch import checkpoint
 from fillscope.storage import catalog
@@ -35,21 +39,28 @@ SNAPSHOTS: dict[Table, Callable[[Market], DataFrame]] = {
     catalog.MAKER_TAKER_STATS: lambda m: summaries.maker_taker_stats(m.trader_daily),
     catalog.TRADER_TYPE_STATS: lambda m: summaries.trader_type_stats(m.profiles),
 }
-_FOUNDATIONS = (catalog.TRADER_PROFILES, catalog.SMART_MONEY_USERS)
 # A note in the store: whether all snapshots were built from the rollups as they are now.
 _SNAPSHOTS_CURRENT = "snapshots_current"
+# Another: the days rolled up since the profiles were built from the rollups, if they ever were.
+_UNPROFILED_DAYS = "unprofiled_days"
 
 
 def refresh_rollups(
-    store: Store, start_ms: float = -math.inf, end_ms: float = math.inf, *, snapshots: bool = True
+    store: Store,
+    start_ms: float = -math.inf,
+    end_ms: float = math.inf,
+    *,
+    snapshots: bool = True,
+    rules: ClassRules | None = None,
 ) -> list[int]:
     """Recompute the days that lie wholly in the range, by default all, and then the snapshots.
 
-    Other days are not touched. Returns the days that were recomputed.
+    Other days are not touched. Returns the days that were recomputed. Giving ``rules`` always
+    rebuilds the snapshots.
     """
     with store.transaction() as changes:
         days = [day for day in changes.days(catalog.FILLS) if start_ms <= day <= end_ms - DAY_MS]
-        _refresh(changes, days, snapshots)
+        _refresh(changes, days, snapshots or rules is not None, rules)
     return days
 
 
@@ -63,31 +74,38 @@ def refresh_recent(store: Store, now_ms: int) -> list[int]:
     return refresh_rollups(store, now_ms - WEEK_MS)
 
 
-def refresh_stale(store: Store) -> list[int]:
+def refresh_stale(store: Store, rules: ClassRules | None = None) -> list[int]:
     """Recompute exactly the days that have received fills, however old, and then the snapshots."""
     with store.transaction() as changes:
         days = sorted(noted_days(changes, STALE_DAYS))
-        if days or not changes.notes.get(_SNAPSHOTS_CURRENT):
-            _refresh(changes, days, snapshots=True)
+        if days or rules or not changes.notes.get(_SNAPSHOTS_CURRENT):
+            _refresh(changes, days, snapshots=True, rules=rules)
     return days
 
 
 def refresh_snapshots(
-    store: Store, names: Iterable[str] | None = None, fills: DataFrame | None = None
+    store: Store,
+    names: Iterable[str] | None = None,
+    fills: DataFrame | None = None,
+    rules: ClassRules | None = None,
 ) -> list[str]:
     """Rebuild all snapshots or the named ones, and return their names in build order.
 
     They are built from the store's rollups. A store that has none can be given ``fills`` instead.
+    With ``rules``, all snapshots that depend on them are rebuilt.
     """
     by_name = {table.name: table for table in SNAPSHOTS}
     wanted = set(by_name if names is None else names)
     if unknown := wanted - set(by_name):
         raise ValueError(f"Unknown snapshots: {', '.join(sorted(unknown))}")
+    if rules is not None:
+        wanted.update(table.name for table in catalog.CLASSIFIED)
     if catalog.SMART_MONEY_DAILY.name in wanted:
         wanted.add(catalog.SMART_MONEY_USERS.name)
     tables = [table for table in SNAPSHOTS if table.name in wanted]
     with store.transaction() as changes:
-        _write_snapshots(changes, tables, fills)
+        changes.notes.pop(_UNPROFILED_DAYS, None)
+        _write_snapshots(changes, tables, rules, fills)
     return [table.name for table in tables]
 
 
@@ -95,6 +113,9 @@ def rollup_writes(
     changes: Transaction, activity: DataFrame, days: Collection[int]
 ) -> list[Callable[[], None]]:
     """The three writes that replace ``days`` of the rollups, given their condensed activity."""
+    changes.notes[_SNAPSHOTS_CURRENT] = False
+    if _UNPROFILED_DAYS in changes.notes:
+        changes.notes[_UNPROFILED_DAYS] = sorted(noted_days(changes, _UNPROFILED_DAYS).union(days))
     # Once condensed, even a hot wallet has few rows per day. With those in one place, a distinct
     # count of coins or of traders needs no shuffle of its own.
     by_trader = activity.repartition("day", "user_address")
@@ -104,29 +125,53 @@ def rollup_writes(
     ]
 
 
-def _refresh(changes: Transaction, days: list[int], snapshots: bool) -> None:
+def _refresh(
+    changes: Transaction, days: list[int], snapshots: bool, rules: ClassRules | None
+) -> None:
     # The fills are read and their amounts parsed once, for all three rollups.
     fills = changes.read(catalog.FILLS, days)
     activity = checkpoint(rollups.condense(rollups.fill_activity(fills)))
     run_together(changes.spark, rollup_writes(changes, activity, days))
     changes.notes[STALE_DAYS] = sorted(noted_days(changes, STALE_DAYS) - set(days))
-    changes.notes[_SNAPSHOTS_CURRENT] = False
     if snapshots:
-        _write_snapshots(changes, list(SNAPSHOTS))
+        _write_snapshots(changes, list(SNAPSHOTS), rules)
 
 
 def _write_snapshots(
-    changes: Transaction, tables: list[Table], fills: DataFrame | None = None
+    changes: Transaction,
+    tables: list[Table],
+    rules: ClassRules | None,
+    fills: DataFrame | None = None,
 ) -> None:
+    if rules is not None:
+        changes.notes[catalog.CLASS_RULES] = asdict(rules)
+        changes.notes.pop(_UNPROFILED_DAYS, None)
     # The market reads a stored table when it is first asked for, so it sees the new foundations.
     market = Market(fills, changes, reuse=True)
     independent = []
     for table in tables:
-        write = partial(changes.replace, table, SNAPSHOTS[table](market))
-        if table in _FOUNDATIONS:
-            write()
+        if table == catalog.TRADER_PROFILES:
+            _write_profiles(changes, market)
+        elif table == catalog.SMART_MONEY_USERS:
+            changes.replace(table, SNAPSHOTS[table](market))
         else:
-            independent.append(write)
+            independent.append(partial(changes.replace, table, SNAPSHOTS[table](market)))
     run_together(changes.spark, independent)
     if len(tables) == len(SNAPSHOTS):
         changes.notes[_SNAPSHOTS_CURRENT] = True
+
+
+def _write_profiles(changes: Transaction, market: Market) -> None:
+    """Unless most days have changed, only the traders of the changed ones are profiled anew."""
+    days = changes.notes.get(_UNPROFILED_DAYS)
+    if days is None or 2 * len(days) > len(changes.days(catalog.TRADER_DAILY)):
+        current = SNAPSHOTS[catalog.TRADER_PROFILES](market)
+    else:
+        traders = changes.read(catalog.TRADER_DAILY, days).select("user_address").distinct()
+        touched = Lookup(traders, "user_address")
+        renewed = profiles.trader_profiles(touched.matching(market.trader_daily), market.rules)
+        unchanged = touched.missing(changes.read(catalog.TRADER_PROFILES))
+        current = renewed.unionByName(unchanged).hint("rebalance")
+    changes.replace(catalog.TRADER_PROFILES, current)
+    if changes.has(catalog.TRADER_DAILY):
+        changes.notes[_UNPROFILED_DAYS] = []

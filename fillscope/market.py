@@ -20,6 +20,8 @@ class Market:
     A table that ``stored`` holds is read from there and any other is derived. By default derived
     tables are plans, so that one report reads only the columns that it needs. With ``reuse`` each
     is computed once and checkpointed, which pays when many reports follow.
+
+    ``rules`` default to those of the stored profiles. With others, the classes are derived anew.
     """
 
     def __init__(
@@ -28,12 +30,15 @@ class Market:
         stored: Snapshot | None = None,
         *,
         reuse: bool = False,
-        rules: profiles.ClassRules = profiles.DEFAULT_RULES,
+        rules: profiles.ClassRules | None = None,
     ):
         if fills is None and stored is None:
             raise ValueError("A market needs fills or a stored snapshot")
         self._fills, self._stored, self._reuse = fills, stored, reuse
-        self.rules = rules
+        notes = {} if stored is None else stored.notes
+        stored_rules = profiles.ClassRules(**notes.get(catalog.CLASS_RULES, {}))
+        self.rules = rules or stored_rules
+        self._outdated = () if self.rules == stored_rules else catalog.CLASSIFIED
 
     @classmethod
     def in_folder(cls, spark: SparkSession, data_dir: str, *, reuse: bool = False) -> "Market":
@@ -116,7 +121,7 @@ class Market:
 
     def table(self, table: Table, derive: Callable[[], DataFrame]) -> DataFrame:
         """The stored table if there is one, else what ``derive`` gives."""
-        if self._stored is not None and self._stored.has(table):
+        if self._stored is not None and self._stored.has(table) and table not in self._outdated:
             return self._stored.read(table)
         return self._kept(derive())
 

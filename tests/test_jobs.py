@@ -2,20 +2,22 @@
 
 import json
 from datetime import date
+from fractions import Fraction
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.errors import AnalysisException
 
 from fillscope import Market, Store
 from fillscope.functions.times import HOUR_MS
 from fillscope.jobs import backfill, compact, ingest, load, publish, refresh, views
+from fillscope.operators.profiles import ClassRules
 from fillscope.sources.archive import ArchiveFolder, ArchiveTable
 from fillscope.sources.conform import conform_fills
 from fillscope.sources.landing import LandingFolder, LandingTable
 from fillscope.storage import catalog
 from fillscope.storage.facts import append_fills
+from fillscope.storage.published import Draft
 from fillscope.storage.store import ConcurrentWrite
 from tests.builders import (
     archive_file,
@@ -91,7 +93,7 @@ class TestBackfill:
         assert statuses(backfill.backfill_archive(source, store)) == ["skipped", "failed"]
 
     def test_a_missing_archive_is_an_error(self, spark, store, tmp_path):
-        with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        with pytest.raises(FileNotFoundError):
             backfill.backfill_archive(ArchiveFolder(spark, str(tmp_path / "typo")), store)
 
     def test_a_stop_between_batches_loses_and_doubles_nothing(
@@ -118,13 +120,20 @@ class TestLoad:
         assert statuses(report) == ["loaded"] * 5 + ["skipped"]
         assert store.read(catalog.FILLS).count() == store.read(catalog.LEDGER).count() == 6
 
-    def test_a_fill_too_large_to_sum_fails_its_file_and_not_the_job(self, spark, store):
+    def test_the_largest_valid_fills_are_loaded_and_summed_exactly(self, spark, store):
         largest = "999999999999.99999999"
-        sizes = {"20250801/10.parquet": largest, "20250801/11.parquet": "1000000000"}
-        rows = [landing_row(name, px=largest, sz=size) for name, size in sizes.items()]
-        report = load.load_new_files(landing(spark, rows), store)
-        expected = [("notional is too large", 0.0), (None, 1e21)]
-        assert_same_rows(report.select("reason", "volume"), expected)
+        files = {
+            "20250801/10.parquet": [("100000000000", "100000000000")],
+            "20250801/11.parquet": [("60000000000", "100000000000")] * 2,
+            "20250801/12.parquet": [(largest, largest), ("0.00000001", "0.00000003")],
+        }
+        rows = [landing_row(name, px=px, sz=sz) for name in files for px, sz in files[name]]
+        volumes = [sum(Fraction(px) * Fraction(sz) for px, sz in fills) for fills in files.values()]
+        report = sorted(rows_of(load.load_new_files(landing(spark, rows), store)))
+        assert [(row[1], Fraction(row[3])) for row in report] == [("loaded", v) for v in volumes]
+        refresh.refresh_stale(store)
+        for snapshot in (catalog.TRADER_PROFILES, catalog.DATASET_STATS):
+            assert rows_of(store.read(snapshot).select("total_volume")) == [(sum(volumes),)]
 
     def test_both_spellings_of_an_hour_are_one_file(self, spark, store):
         both = [
@@ -177,7 +186,7 @@ class TestLoad:
         pq.write_table(rows.slice(0, 0), tmp_path / "landing/20250801/2.parquet")
         (tmp_path / "landing/20250801/3.parquet").write_bytes(b"PAR1 and then nothing useful")
         source = LandingFolder(spark, str(tmp_path / "landing"))
-        report = load.load_new_files(source, store, on_date=date(2025, 8, 1))
+        report = load.load_new_files(source, store, dates=[date(2025, 8, 1)])
         assert_same_rows(
             report.select("status", "rows_loaded"), [("loaded", 1), ("loaded", 0), ("failed", 0)]
         )
@@ -264,6 +273,32 @@ class TestRefresh:
                 *(getattr(market, name).drop("updated_at") for market in (stored, direct))
             )
 
+    def test_only_the_traders_of_changed_days_are_profiled_anew(self, store):
+        rows = [*(fill(time=at(day)) for day in range(5)), fill("bob", time=at(9))]
+        add_fills(store, rows)
+        refresh.refresh_stale(store)
+        before = sorted(store.read(catalog.TRADER_PROFILES).collect())
+        later = [fill(time=at(2), closed_pnl="7"), fill("cy", time=at(2))]
+        add_fills(store, later)
+        refresh.refresh_stale(store)
+        after = store.read(catalog.TRADER_PROFILES)
+        assert sorted(after.collect())[1] == before[1]
+        direct = Market(table(store.spark, "fills", rows + later)).profiles
+        assert_same_rows(after.drop("updated_at"), direct.drop("updated_at"))
+
+    def test_class_rules_are_kept_with_the_store(self, store):
+        def smart(rules: ClassRules | None = None) -> list[tuple]:
+            return rows_of(Market(stored=store.snapshot(), rules=rules).smart_users)
+
+        demanding = ClassRules(smart_min_net_pnl=10**9)
+        add_fills(store, smart_record("ann"))
+        refresh.refresh_stale(store)
+        assert (smart(), smart(demanding)) == ([("ann",)], [])
+        refresh.refresh_snapshots(store, [], rules=demanding)
+        add_fills(store, smart_record("bob"))
+        refresh.refresh_stale(store)
+        assert (smart(), sorted(smart(ClassRules()))) == ([], [("ann",), ("bob",)])
+
     def test_the_daily_smart_snapshot_brings_its_users_along(self, spark, store):
         fills = table(spark, "fills", smart_record("ann"))
         built = refresh.refresh_snapshots(store, ["smart_money_daily"], fills)
@@ -374,7 +409,17 @@ class TestPublishing:
         assert (steady["is_new"], "error" in steady, wild["error"]) == (True, False, "a\nb")
         only_best = publish.publish_new_smart_money(market, history, output, best=1)
         assert lines(only_best.folder) == [steady]
-        assert Store(spark, output).read(publish.NEW_SMART_MONEY).count() == 1
+        assert spark.read.json(f"{output}/new_smart_money").count() == 1
+
+    def test_a_shorter_result_replaces_a_longer_one_and_nothing_else(self, spark, tmp_path):
+        (tmp_path / "_notes.txt").write_text("the user's own")
+        Draft(spark.range(0, 90, numPartitions=3), str(tmp_path)).publish()
+        waiting = Draft(spark.range(100, 102, numPartitions=1), str(tmp_path))
+        assert spark.read.parquet(str(tmp_path)).count() == 90
+        waiting.publish()
+        assert_same_rows(spark.read.parquet(str(tmp_path)), [(100,), (101,)])
+        assert pq.read_table(tmp_path)["id"].to_pylist() == [100, 101]
+        assert [path.name for path in tmp_path.glob("_*")] == ["_notes.txt"]
 
 
 class TestSql:

@@ -6,21 +6,25 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fillscope.functions.expressions import quoted
 from fillscope.functions.frames import as_doubles
-from fillscope.jobs.load import PADDED_ID
+from fillscope.jobs.load import chosen_spellings
 from fillscope.market import Market
+from fillscope.plans.scratch import scratch_path
+from fillscope.sources.landing import LandingFolder
 from fillscope.sources.tables import read_table
 from fillscope.storage import catalog
 from fillscope.storage.store import Store
 from fillscope.streaming import ingest, live, positions, rollups, signals
-from fillscope.streaming.replay import replay_by_key, replay_in_time_order
+from fillscope.streaming.replay import DEFAULT_BATCHES, replay_by_key, replay_in_time_order
 
 
 def stream_ingest_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest landing files as they arrive. Returns each trader's stored days and final class."""
-    store = Store.scratch(spark)
-    landing = read_table(spark, data_dir, "landing_fills")
-    # Both spellings of a file arrive together, so that the loader can choose between them.
-    replay_by_key(landing, PADDED_ID, lambda stream: ingest.start_file_ingest(stream, store))
+    store, landing = Store.scratch(spark), LandingFolder(spark, scratch_path(spark, "landing"))
+    rows = chosen_spellings(read_table(spark, data_dir, "landing_fills"))
+    landing.create()
+    for batch in range(DEFAULT_BATCHES):
+        landing.write(rows.where(f"pmod(xxhash64(file_id), {DEFAULT_BATCHES}) = {batch}"))
+        ingest.start_file_ingest(landing, store).awaitTermination()
     final = store.snapshot()
     classes = final.read(catalog.TRADER_PROFILES).select("user_address", "trader_type")
     days = final.read(catalog.TRADER_DAILY).join(classes, "user_address")

@@ -1,42 +1,40 @@
 """Loading landing files as they arrive."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from fillscope.jobs.load import load_new_files
+from fillscope.jobs.load import load_listed_files
 from fillscope.jobs.refresh import refresh_stale
-from fillscope.schemas import LANDING_COLUMNS, ddl
-from fillscope.sources.landing import LandingTable
-from fillscope.sources.listing import current_file_id
+from fillscope.sources.landing import LandingFolder
+from fillscope.sources.listing import leading_date
 from fillscope.storage.store import Store
 from fillscope.streaming.sink import for_each_batch
 
 
-def watch_landing(spark: SparkSession, root: str, files_per_batch: int = 1_000) -> DataFrame:
-    """The rows of the files that appear below ``root``, which must have the declared schema."""
-    rows = spark.readStream.schema(ddl(LANDING_COLUMNS)).load(
-        root,
-        "parquet",
-        recursiveFileLookup=True,
-        pathGlobFilter="*.parquet",
-        maxFilesPerTrigger=files_per_batch,
-        # Spark would otherwise pass over a file that is a week older than the newest one.
-        maxFileAge="36500d",
-    )
-    return rows.selectExpr(f"{current_file_id()} AS file_id", "*")
-
-
 def start_file_ingest(
-    landing_rows: DataFrame, store: Store, every: str | None = None
+    landing: LandingFolder,
+    store: Store,
+    every: str | None = None,
+    files_per_batch: int = 1_000,
+    refresh: bool = True,
 ) -> StreamingQuery:
-    """Keep the fact table, its rollups and the snapshots current over a stream of whole files.
+    """Load the files that appear in a folder, and ``refresh`` rollups and snapshots after them.
 
-    Each batch is an ordinary load and refresh. The ledger makes a repeated batch harmless, and the
-    store remembers the days that a stopped batch has left unrefreshed.
+    Only the files' names are streamed, and each batch is an ordinary load. So every file is read
+    under its own schema, and one that is damaged or invalid is recorded and stops no other. The
+    ledger makes a repeated batch harmless, and the store remembers the days that a stopped batch
+    has left unrefreshed. A file is delivered once: after a repair, run the batch loader.
     """
 
-    def ingest(batch: DataFrame, _number: int) -> None:
-        load_new_files(LandingTable(batch), store)
-        refresh_stale(store)
+    def ingest(arrived: DataFrame, _number: int) -> None:
+        load_listed_files(landing, arrived.unionByName(_empty_files(landing, arrived)), store)
+        if refresh:
+            refresh_stale(store)
+
+    return for_each_batch(landing.arrivals(files_per_batch), store, "file_ingest", ingest, every)
+
 
-    return for_each_batch(landing_rows, store, "file_ingest", ingest, every)
+def _empty_files(landing: LandingFolder, arrived: DataFrame) -> DataFrame:
+    """Files of no bytes start a batch but get no row in it. They are sought on its dates."""
+    dates = arrived.selectExpr(leading_date("file_id")).dropna().distinct().collect()
+    return landing.listing([row[0] for row in dates] or None).where("size_bytes = 0")

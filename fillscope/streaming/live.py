@@ -6,32 +6,34 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from fillscope.functions.expressions import named
-from fillscope.functions.fills import NOTIONAL
-from fillscope.functions.times import HOUR_MS, day_of, hour_of
+from fillscope.functions.fills import NOTIONAL, VOLUME
+from fillscope.functions.notionals import NOTIONAL_TYPE
+from fillscope.functions.times import DAY_MS, calendar_time, hour_of
 from fillscope.plans.parallel import run_together
 from fillscope.plans.scratch import checkpoint
 from fillscope.schemas import FILL_COLUMNS
 from fillscope.sources.blocks import block_fills, parse_blocks
 from fillscope.sources.conform import FILL_PROBLEM, conform_fills
-from fillscope.storage.catalog import BY_DAY, FILLS
+from fillscope.storage.catalog import BY_DAY
 from fillscope.storage.facts import append_fills
 from fillscope.storage.store import Store, Table, Transaction
+from fillscope.streaming.periods import PeriodTotals
 from fillscope.streaming.sink import commit_each_batch
 
 SEEN_PAYLOADS = Table("seen_payloads", "digest string, day bigint", BY_DAY)
 QUARANTINE = Table("quarantine", "message_id bigint, reason string, content string")
 COIN_HOURLY = Table(
     "coin_hourly",
-    "day bigint, hour timestamp, coin string, fill_count bigint, unique_traders bigint,"
-    " volume decimal(38, 16)",
+    f"day bigint, hour timestamp, coin string, fill_count bigint, volume {NOTIONAL_TYPE},"
+    " unique_traders bigint",
     BY_DAY,
 )
 
-# A time that is no timestamp, such as one in nanoseconds, would fail its batch on every retry.
-_LATEST_TIME = 9 * 10**15
-_PROBLEM = (
-    f"coalesce({FILL_PROBLEM},"
-    f" IF(time BETWEEN -{_LATEST_TIME} AND {_LATEST_TIME}, NULL, 'time is out of range'))"
+_HOURS = PeriodTotals(
+    COIN_HOURLY,
+    period="hour",
+    sums={"fill_count": "sum(fill_count)", "volume": VOLUME.total()},
+    traders="unique_traders",
 )
 
 
@@ -39,7 +41,8 @@ def start_live_feed(messages: DataFrame, store: Store, every: str | None = None)
     """Append the valid fills of a stream of ``message_id`` and ``payload``, however late they are.
 
     A payload counts once, however often and however much later it is sent again. Payloads that are
-    no blocks, and single invalid fills, go to the quarantine table with a reason.
+    no blocks, and single invalid fills, go to the quarantine table with a reason. A valid fill
+    with a time outside the calendar is stored, and counts under a null hour.
     """
     return commit_each_batch(messages.select("message_id", "payload"), store, "live", _apply, every)
 
@@ -47,7 +50,7 @@ def start_live_feed(messages: DataFrame, store: Store, every: str | None = None)
 def _apply(changes: Transaction, messages: DataFrame) -> None:
     blocks = _unseen_blocks(changes, messages)
     events = conform_fills(block_fills(blocks.where("problem IS NULL"), "message_id"), "message_id")
-    fills = checkpoint(events.select("*", *named(problem=_PROBLEM)))
+    fills = checkpoint(events.select("*", *named(problem=FILL_PROBLEM)))
     accepted = fills.where("problem IS NULL")
 
     bad_messages = blocks.selectExpr("message_id", "problem AS reason", "content")
@@ -55,13 +58,14 @@ def _apply(changes: Transaction, messages: DataFrame) -> None:
         "message_id", "problem", f"to_json(struct({', '.join(FILL_COLUMNS)}))"
     )
     refused = bad_messages.union(bad_fills).where("reason IS NOT NULL")
+    activity = accepted.select("*", *named(hour=hour_of(), fill_count="1L", volume=NOTIONAL))
     writes = [
         partial(append_fills, changes, accepted),
         partial(changes.append, SEEN_PAYLOADS, blocks.select("digest", "day")),
         partial(changes.append, QUARANTINE, refused),
+        partial(_HOURS.add, changes, activity),
     ]
     run_together(changes.spark, writes)
-    _recount_hours(changes, accepted)
 
 
 def _unseen_blocks(changes: Transaction, messages: DataFrame) -> DataFrame:
@@ -79,34 +83,8 @@ def _unseen_blocks(changes: Transaction, messages: DataFrame) -> DataFrame:
             "problem",
             "IF(problem IS NULL, NULL, payload) AS content",
             "coalesce(sha2(payload, 256), '') AS digest",
-            f"coalesce({day_of('get(events, 0).fill.time')}, 0) AS day",
+            f"coalesce({calendar_time('get(events, 0).fill.time', DAY_MS)}, 0) AS day",
         )
     )
     days = [row.day for row in blocks.select("day").distinct().collect()]
     return blocks.join(changes.read(SEEN_PAYLOADS, days), "digest", "left_anti")
-
-
-def _recount_hours(changes: Transaction, new_fills: DataFrame) -> None:
-    """Recompute the touched hours from the fact table, since distinct counts cannot be added."""
-    first_hours = new_fills.groupBy(*named(day=day_of())).agg(
-        *named(start=f"min(time - pmod(time, {HOUR_MS}))")
-    )
-    starts = dict(first_hours.collect())
-    if not starts:
-        return
-    touched = " OR ".join(
-        f"time >= {start} AND time < {day + 24 * HOUR_MS}" for day, start in starts.items()
-    )
-    hours = (
-        changes.read(FILLS, starts)
-        .where(touched)
-        .groupBy("day", *named(hour=hour_of()), "coin")
-        .agg(
-            *named(
-                fill_count="count(*)",
-                unique_traders="count(DISTINCT user_address)",
-                volume=f"sum({NOTIONAL})",
-            )
-        )
-    )
-    changes.upsert(COIN_HOURLY, hours, ("hour", "coin"))

@@ -5,37 +5,58 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from fillscope.functions.expressions import named
 from fillscope.operators.positions import PositionHistory
 from fillscope.plans.lookup import Lookup
 from fillscope.plans.parallel import run_together
-from fillscope.storage.store import Store, Table, Transaction
+from fillscope.storage.store import Snapshot, Store, Table, Transaction
 from fillscope.streaming.sink import commit_each_batch
 
 INPUT_COLUMNS = ("user_address", "coin", "time", "tid", "dir", "sz", "closed_pnl")
 
 CLOSED_TRADES = Table("closed_trades")
-OPEN_POSITIONS = Table(
-    "open_positions", "user_address string, coin string, size decimal(30, 8), entry_time bigint"
+# A position's row with the highest version counts. One without an entry time is closed.
+POSITION_CHANGES = Table(
+    "position_changes",
+    "user_address string, coin string, size decimal(30, 8), entry_time bigint, version bigint",
 )
 
 
 def start_closed_trades(fills: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
     """Append every closed trade as it occurs. Batches must come in ascending time.
 
-    The open positions are a table that is committed with each batch's trades. Keyed state would
-    send all fills of a hot wallet through one task; this way each batch is split like a batch job.
+    A batch commits its trades together with the positions that it touched, and writes no others.
+    Keyed state would send all fills of a hot wallet through one task; this way each batch is split
+    like a batch job.
     """
     return commit_each_batch(fills.select(*INPUT_COLUMNS), store, "closed_trades", _apply, every)
 
 
+def open_positions(snapshot: Snapshot) -> DataFrame:
+    """The ``size`` and ``entry_time`` of every position that the stream has left open."""
+    return _still_open(snapshot.read(POSITION_CHANGES))
+
+
 def _apply(changes: Transaction, fills: DataFrame) -> None:
-    # The positions of traders who are not in the batch are copied without being sorted.
-    active = Lookup(fills.select("user_address").distinct(), "user_address")
-    before = changes.read(OPEN_POSITIONS)
-    history = PositionHistory(fills, already_open=active.matching(before))
-    after = history.open_positions().unionByName(active.missing(before))
+    already_open = None
+    if changes.has(POSITION_CHANGES):
+        position = named(position="struct(user_address, coin)")
+        touched = Lookup(fills.select(*position).distinct(), "position")
+        stored = changes.read(POSITION_CHANGES).select("*", *position)
+        already_open = _still_open(touched.matching(stored))
+    history = PositionHistory(fills, already_open)
+    after = history.final_positions().select("*", *named(version=f"{changes.version}L"))
     writes = [
         partial(changes.append, CLOSED_TRADES, history.closed_trades()),
-        partial(changes.replace, OPEN_POSITIONS, after),
+        partial(changes.append, POSITION_CHANGES, after, condense=_latest),
     ]
     run_together(changes.spark, writes)
+
+
+def _latest(versions: DataFrame) -> DataFrame:
+    newest = {name: f"max_by({name}, version)" for name in ("size", "entry_time", "version")}
+    return versions.groupBy("user_address", "coin").agg(*named(**newest))
+
+
+def _still_open(versions: DataFrame) -> DataFrame:
+    return _latest(versions).where("entry_time IS NOT NULL").drop("version")

@@ -16,7 +16,7 @@ StartJob = Callable[[DataFrame], StreamingQuery]
 def replay_in_time_order(rows: DataFrame, start: StartJob, batches: int = DEFAULT_BATCHES) -> None:
     """Replay in equally long stretches of ``time``. Equal times are in the same batch."""
     first, last = rows.selectExpr("coalesce(min(time), 0)", "coalesce(max(time), 0)").first()
-    replay(rows, f"(time - ({first})) DIV {(last - first) // batches + 1}", start)
+    replay(rows, f"(time - ({first}BD)) DIV {(last - first) // batches + 1}", start)
 
 
 def replay_by_key(

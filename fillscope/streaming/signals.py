@@ -6,102 +6,71 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from fillscope.functions.amounts import plus, ratio
+from fillscope.functions.amounts import ratio
 from fillscope.functions.expressions import named
 from fillscope.functions.fills import OPENS_LONG, OPENS_SHORT, volume_where
-from fillscope.functions.times import day_of
-from fillscope.operators.alerts import ORDER_KEY, WHALE_FLOOR, opening_fills
+from fillscope.functions.notionals import NOTIONAL_TYPE, Notional
+from fillscope.functions.times import HOUR_MS, calendar_time
+from fillscope.operators.alerts import OPENED, ORDER_KEY, WHALE_FLOOR, opening_fills
 from fillscope.plans.lookup import Lookup
 from fillscope.plans.ordering import with_running_total
 from fillscope.plans.parallel import run_together
 from fillscope.plans.scratch import checkpoint
-from fillscope.session import changed_settings
 from fillscope.storage.catalog import BY_DAY
 from fillscope.storage.store import Snapshot, Store, Table, Transaction
+from fillscope.streaming.periods import PeriodTotals
 from fillscope.streaming.sink import commit_each_batch
 
 INPUT_COLUMNS = ("user_address", "coin", "time", "oid", "dir", "px", "sz")
+SLIDE_MS = HOUR_MS // 4
 
-POSITIONING_SHARDS = Table(
-    "smart_positioning_shards",
-    "day bigint, window_start timestamp, coin string, shard bigint,"
-    " smart_long decimal(38, 16), smart_short decimal(38, 16), traders int",
+SMART_POSITIONING = Table(
+    "smart_positioning",
+    f"day bigint, window_start timestamp, coin string, smart_long {NOTIONAL_TYPE},"
+    f" smart_short {NOTIONAL_TYPE}, smart_trader_count bigint",
     BY_DAY,
 )
 WHALE_ALERTS = Table("whale_alerts")
 ORDER_NOTIONALS = Table(
     "order_notionals",
-    "user_address string, coin string, oid bigint, direction string, notional decimal(38, 16)",
+    f"user_address string, coin string, oid bigint, direction string, notional {NOTIONAL_TYPE}",
 )
 
-TRADERS_PER_SHARD = 1_000
+_LONG, _SHORT = map(Notional.column, ("smart_long", "smart_short"))
+_WINDOWS = PeriodTotals(
+    SMART_POSITIONING,
+    period="window_start",
+    sums={"smart_long": _LONG.total(), "smart_short": _SHORT.total()},
+    traders="smart_trader_count",
+)
 
 
 def start_smart_positioning(
-    fills: DataFrame,
-    smart_traders: Lookup,
-    store: Store,
-    every: str | None = None,
-    lateness: str = "7 days",
-    state_partitions: int | None = None,
+    fills: DataFrame, smart_traders: Lookup, store: Store, every: str | None = None
 ) -> StreamingQuery:
     """Publish, per coin, what smart traders opened in hours that start every 15 minutes.
 
-    A window takes fills until it is ``lateness`` behind the newest one. For an exact count, its
-    state holds the traders seen, split by address into shards of bounded size. The first start
-    fixes ``state_partitions``, by default one per core. Read the result with
-    :func:`smart_positioning`.
+    Fills may come in any order and however late. Those with a time outside the calendar count under
+    a null window. Read the result with :func:`smart_positioning`.
     """
-    with store.transaction() as changes:
-        needed = smart_traders.rows // TRADERS_PER_SHARD + 1
-        shards = changes.notes.setdefault("positioning_shards", needed)
-    windows = (
-        smart_traders.matching(fills)
-        .withColumn("traded_at", F.timestamp_millis("time"))
-        .withWatermark("traded_at", lateness)
-        .groupBy(
-            F.window("traded_at", "1 hour", "15 minutes"),
-            "coin",
-            *named(shard=f"pmod(xxhash64(user_address), {shards})"),
-        )
-        .agg(
-            *named(
-                smart_long=volume_where(OPENS_LONG),
-                smart_short=volume_where(OPENS_SHORT),
-                traders="size(collect_set(user_address))",
-            )
-        )
-        .select("*", *named(window_start="window.start", day=day_of("unix_millis(window.start)")))
-        .drop("window")
-    )
 
-    def publish(changes: Transaction, updated: DataFrame) -> None:
-        changes.upsert(POSITIONING_SHARDS, updated, ("coin", "window_start", "shard"))
+    def apply(changes: Transaction, smart_fills: DataFrame) -> None:
+        quarters = smart_fills.groupBy(
+            "coin", "user_address", *named(quarter=calendar_time(unit_ms=SLIDE_MS))
+        ).agg(*named(smart_long=volume_where(OPENS_LONG), smart_short=volume_where(OPENS_SHORT)))
+        starts = f"explode_outer(sequence(quarter - {HOUR_MS - SLIDE_MS}, quarter, {SLIDE_MS}))"
+        windows = quarters.select("*", *named(start=starts))
+        _WINDOWS.add(changes, windows.withColumn("window_start", F.timestamp_millis("start")))
 
-    # A query keeps the settings that it starts with. Every state partition writes a file in every
-    # batch, so it needs far fewer of them than a batch job needs shuffle partitions.
-    partitions = state_partitions or store.spark.sparkContext.defaultParallelism
-    settings = {
-        "spark.sql.shuffle.partitions": str(partitions),
-        "spark.sql.streaming.noDataMicroBatches.enabled": "false",
-    }
-    with changed_settings(fills.sparkSession, settings):
-        return commit_each_batch(windows, store, "smart_positioning", publish, every)
+    return commit_each_batch(smart_traders.matching(fills), store, "positioning", apply, every)
 
 
 def smart_positioning(snapshot: Snapshot) -> DataFrame:
-    """The published windows, open ones included, with their shards added up."""
-    return (
-        snapshot.read(POSITIONING_SHARDS)
-        .groupBy("coin", "window_start")
-        .agg(
-            *named(
-                smart_long="sum(smart_long)",
-                smart_short="sum(smart_short)",
-                ls_ratio=ratio("sum(smart_long)", "sum(smart_short)"),
-                smart_trader_count="sum(traders)",
-            )
-        )
+    """The published windows, open ones included."""
+    return snapshot.read(SMART_POSITIONING).select(
+        *("coin", "window_start", "smart_long", "smart_short"),
+        *named(ls_ratio=ratio(_LONG, _SHORT)),
+        "smart_trader_count",
     )
 
 
@@ -119,24 +88,28 @@ def start_whale_alerts(
     """
 
     def apply(changes: Transaction, opens: DataFrame) -> None:
-        total = named(notional="sum(notional)")
-        moments = checkpoint(opens.groupBy(*ORDER_KEY, "time").agg(*total))
+        moments = checkpoint(_order_totals(opens, "time"))
         lowest, highest = moments.selectExpr("min(oid)", "max(oid)").first()
         in_range = changes.read(ORDER_NOTIONALS).where(F.col("oid").between(lowest, highest))
         earlier = Lookup(moments.select("oid").distinct(), "oid").matching(in_range)
         # What earlier batches opened has no time, which sorts it first.
         timeline = moments.unionByName(earlier, allowMissingColumns=True)
-        before = plus("running_total", "-notional")
+        so_far = Notional.column("running_total")
+        crosses = f"{so_far.above(floor)} AND NOT {(so_far - OPENED).above(floor)}"
         alerts = (
-            with_running_total(timeline, ORDER_KEY, "time", "notional")
-            .where(f"time IS NOT NULL AND {before} <= {floor} AND running_total > {floor}")
+            with_running_total(timeline, ORDER_KEY, "time", OPENED)
+            .where(f"time IS NOT NULL AND {crosses}")
             .selectExpr(*ORDER_KEY, "time AS alert_time", "running_total AS notional_at_alert")
         )
         writes = [
             partial(changes.append, WHALE_ALERTS, alerts),
-            partial(changes.append, ORDER_NOTIONALS, moments.groupBy(*ORDER_KEY).agg(*total)),
+            partial(changes.append, ORDER_NOTIONALS, _order_totals(moments), _order_totals),
         ]
         run_together(changes.spark, writes)
 
     smart_opens = opening_fills(smart_traders.matching(fills))
     return commit_each_batch(smart_opens, store, "whale_alerts", apply, every)
+
+
+def _order_totals(opens: DataFrame, *keys: str) -> DataFrame:
+    return opens.groupBy(*ORDER_KEY, *keys).agg(*named(notional=OPENED.total()))

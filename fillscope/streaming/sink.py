@@ -48,8 +48,5 @@ def commit_each_batch(
             if number > changes.notes.get(note, -1):
                 apply(changes, batch)
                 changes.notes[note] = number
-            else:
-                # Stateful operators advance only when their output is read.
-                batch.write.save(format="noop", mode="append")
 
     return for_each_batch(stream, store, name, commit, every)

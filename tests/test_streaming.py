@@ -1,6 +1,8 @@
 """The streaming jobs, including restarts. Broken messages are made up for the tests."""
 
+import os
 from itertools import count
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -12,9 +14,10 @@ from fillscope.jobs.refresh import ROLLUPS
 from fillscope.paths import Location
 from fillscope.queries.streams import stream_ingest_files
 from fillscope.schemas import TABLE_SCHEMAS
+from fillscope.sources.landing import UNREADABLE, LandingFolder
 from fillscope.storage import catalog
 from fillscope.streaming import ingest, live, positions, rollups, signals
-from fillscope.streaming.replay import replay_in_time_order
+from fillscope.streaming.replay import replay_by_key
 from tests.builders import (
     arrow_table,
     at,
@@ -23,8 +26,10 @@ from tests.builders import (
     event,
     fill,
     landing_row,
+    parquet_file,
     smart_record,
     table,
+    write_files,
     write_folder,
 )
 from tests.by_hand import replay_positions
@@ -33,28 +38,39 @@ from tests.conftest import Stopped
 
 
 @pytest.fixture
-def deliver(spark, tmp_path, monkeypatch):
-    """Runs a job on one more batch of rows.
+def work_off(monkeypatch):
+    """Runs a job until it has nothing left to do.
 
     With ``stop``, the job is first killed right after its next commit, before Spark has noted the
     batch as done, and is then restarted.
     """
-    inbox, numbers, publish = tmp_path / "inbox", count(), Location.publish_text
-    inbox.mkdir()
+    publish = Location.publish_text
 
     def publish_and_stop(*arguments) -> None:
         publish(*arguments)
         raise Stopped
 
-    def run(start, rows: list[dict], name: str = "fills", stop: bool = False) -> None:
-        pq.write_table(arrow_table(name, rows), inbox / f"{next(numbers)}.parquet")
-        stream = spark.readStream.schema(TABLE_SCHEMAS[name]).parquet(str(inbox))
+    def run(start, stop: bool = False) -> None:
         if stop:
             with monkeypatch.context() as patch:
                 patch.setattr(Location, "publish_text", publish_and_stop)
                 with pytest.raises(StreamingQueryException, match="Stopped"):
-                    start(stream).awaitTermination()
-        start(stream).awaitTermination()
+                    start().awaitTermination()
+        start().awaitTermination()
+
+    return run
+
+
+@pytest.fixture
+def deliver(spark, tmp_path, work_off):
+    """Runs a job on one more batch of rows."""
+    inbox, numbers = tmp_path / "inbox", count()
+    inbox.mkdir()
+
+    def run(start, rows: list[dict], name: str = "fills", stop: bool = False) -> None:
+        pq.write_table(arrow_table(name, rows), inbox / f"{next(numbers)}.parquet")
+        stream = spark.readStream.schema(TABLE_SCHEMAS[name]).parquet(str(inbox))
+        work_off(lambda: start(stream), stop)
 
     return run
 
@@ -64,17 +80,44 @@ def smart_ann(spark):
     return Market(table(spark, "fills", smart_record("ann"))).smart_traders
 
 
-def test_file_ingest_refreshes_what_a_stopped_batch_loaded(store, deliver):
-    def start(stream):
-        return ingest.start_file_ingest(stream, store)
+@pytest.fixture
+def arrive(spark, store, tmp_path, work_off):
+    """Has the watcher work off some more landing files."""
 
-    deliver(
-        start,
-        [landing_row("20250801/1.parquet"), landing_row("20250801/2.parquet", sz="")],
-        "landing_fills",
+    def run(contents: dict[str, bytes], stop: bool = False) -> None:
+        landing = LandingFolder(spark, write_files(tmp_path / "landing area", contents))
+        work_off(lambda: ingest.start_file_ingest(landing, store), stop)
+
+    return run
+
+
+def test_the_watcher_takes_any_schema_and_goes_on_after_damage(store, arrive):
+    details = {"liquidatedUser": "x", "markPx": "1", "method": "m"}
+    good = parquet_file(landing_row("", "struct", liquidation=details))
+    contents = [
+        good,
+        parquet_file(landing_row("", "null-typed")),
+        parquet_file(landing_row("", "text", liquidation="{}")),
+        good[: len(good) // 2],
+        good[:4] + bytes(60) + good[64:],
+        b"",
+    ]
+    arrive({f"20250801/1{number}.parquet": content for number, content in enumerate(contents)})
+    arrive({"20250801/20.parquet": parquet_file(landing_row("", "later"))})
+    assert_same_rows(
+        store.read(catalog.FILLS).selectExpr("user_address", "length(liquidation)"),
+        [("struct", 48), ("null-typed", None), ("text", 2), ("later", None)],
     )
-    later = [landing_row("20250801/01.parquet"), landing_row("20250801/3.parquet", time=at(-40))]
-    deliver(start, later, "landing_fills", stop=True)
+    rejected = sorted(store.read(catalog.REJECTED_FILES).collect())
+    assert [row.file_id for row in rejected] == [f"20250801/{n}.parquet" for n in (13, 14, 15)]
+    assert all(row.reason.startswith(UNREADABLE) for row in rejected)
+
+
+def test_file_ingest_refreshes_what_a_stopped_batch_loaded(store, arrive):
+    valid, invalid = parquet_file(landing_row("")), parquet_file(landing_row("", sz=""))
+    arrive({"20250801/1.parquet": valid, "20250801/2.parquet": invalid})
+    late = parquet_file(landing_row("", time=at(-40)))
+    arrive({"20250801/01.parquet": valid, "20250801/3.parquet": late}, stop=True)
     assert_same_rows(
         store.read(catalog.COIN_DAILY).select("day", "fill_count"), [(at(-40), 1), (at(0), 1)]
     )
@@ -102,23 +145,19 @@ def test_the_live_feed_counts_a_payload_once_and_quarantines_the_rest(store, del
     first = block(event(), event(), event("bob", sz="n/a"))
     send(first, first, "ping", None, block(event("cy", time=at(0, 5))))
     send(block(event("dee", time=at(50)), event(time=at(0) * 10**6)), stop=True)
-    send(first, "ping", "{}", block(event(time=at(0, ms=9)), event("bob")))
+    repeating = block(event(time=at(0, ms=9)), event("bob")).replace('"px"', '"x": 1, "x": 2, "px"')
+    send(first, "ping", "{}", repeating, block(event("bob", time=-(2**63))))
 
     assert_same_rows(
         store.read(live.COIN_HOURLY).selectExpr(
             "unix_millis(hour)", "fill_count", "unique_traders"
         ),
-        [(at(0), 4, 2), (at(0, 5), 1, 1), (at(50), 1, 1)],
+        [(at(0), 4, 2), (at(0, 5), 1, 1), (at(50), 1, 1), (None, 2, 2)],
     )
-    assert store.read(catalog.FILLS).count() == 6
+    assert store.read(catalog.FILLS).count() == 8
     assert_same_rows(
         store.read(live.QUARANTINE).select("message_id", "reason"),
-        [
-            (0, "sz is not an amount"),
-            (2, "not a JSON object"),
-            (3, "not a JSON object"),
-            (5, "time is out of range"),
-        ],
+        [(0, "sz is not an amount"), (2, "not a JSON object"), (3, "not a JSON object")],
     )
 
 
@@ -168,7 +207,32 @@ def test_positions_survive_a_restart_and_no_trade_is_repeated(store, deliver, as
         )
     trades, still_open = replay_positions(rows)
     assert_same_rows(store.read(positions.CLOSED_TRADES), trades)
-    assert_same_rows(store.read(positions.OPEN_POSITIONS), still_open)
+    assert_same_rows(positions.open_positions(store.snapshot()), still_open)
+
+
+def test_what_a_batch_writes_and_lists_does_not_grow_with_history(spark, store, tmp_path):
+    batches = [[fill(f"idle-{number}", dir="Open Long") for number in range(1_000)]]
+    batches += [
+        [fill(time=at(day), dir="Open Long" if day % 3 else "Close Long", sz=str(day % 3 or 3))]
+        for day in range(1, 33)
+    ]
+    (tmp_path / "inbox").mkdir()
+    for number, rows in enumerate(batches):
+        pq.write_table(arrow_table("fills", rows), path := tmp_path / f"inbox/{number}.parquet")
+        os.utime(path, (number + 1, number + 1))
+    arriving = spark.readStream.schema(TABLE_SCHEMAS["fills"]).option("maxFilesPerTrigger", 1)
+    positions.start_closed_trades(arriving.parquet(f"{tmp_path}/inbox"), store).awaitTermination()
+
+    final, (trades, still_open) = store.snapshot(), replay_positions(sum(batches, []))
+    assert final.version == len(batches)
+    assert_same_rows(final.read(positions.CLOSED_TRADES), trades)
+    assert_same_rows(positions.open_positions(final), still_open)
+    ever_written = Path(store.root, positions.POSITION_CHANGES.name).rglob("*.parquet")
+    assert sum(pq.read_metadata(path).num_rows for path in ever_written) < 2_100
+    assert len(final.folders(positions.POSITION_CHANGES)) <= 8
+    assert len(final.folders(positions.CLOSED_TRADES)) <= 8
+    commits = [path.stat().st_size for path in sorted(Path(store.root).glob("_commits/*.json"))]
+    assert max(commits) < 1.5 * max(commits[:8])
 
 
 def test_sliding_windows_are_updated_across_a_restart(store, deliver, smart_ann):
@@ -180,21 +244,30 @@ def test_sliding_windows_are_updated_across_a_restart(store, deliver, smart_ann)
     deliver(start, [fill(time=at(0, ms=3 * quarter), dir="Open Short", sz="4")], stop=True)
     deliver(start, [fill(time=at(0, 1), dir="Open Long")])
     windows = signals.smart_positioning(store.snapshot()).selectExpr(
-        f"(unix_millis(window_start) - {at(0)}) DIV {quarter}", "double(smart_long)", "ls_ratio"
+        f"(unix_millis(window_start) - {at(0)}) DIV {quarter}", "smart_long", "ls_ratio"
     )
     assert_same_rows(windows, [(n, 100.0, 0.25 if 0 <= n <= 3 else None) for n in range(-3, 5)])
 
 
-def test_sharded_windows_count_traders_exactly(spark, store, monkeypatch, as_if_large):
-    monkeypatch.setattr(signals, "TRADERS_PER_SHARD", 2)
+def test_no_fill_is_too_late_for_its_windows(store, deliver, smart_ann):
+    def start(stream):
+        return signals.start_smart_positioning(stream, smart_ann, store)
+
+    for day in (20, 21, 0):
+        deliver(start, [fill(time=at(day), dir="Open Long")], stop=day == 0)
+    windows = signals.smart_positioning(store.snapshot())
+    assert_same_rows(windows.select("smart_long", "smart_trader_count"), [(100, 1)] * 12)
+
+
+def test_windows_count_traders_exactly_in_any_order_of_arrival(spark, store, as_if_large):
     rows = awkward_fills(1_500)
     market = Market(table(spark, "fills", rows))
-    replay_in_time_order(
+    replay_by_key(
         market.fills,
+        "tid",
         lambda stream: signals.start_smart_positioning(stream, market.smart_traders, store),
         batches=2,
     )
-    assert store.read(signals.POSITIONING_SHARDS).select("shard").distinct().count() > 1
     found = as_doubles(signals.smart_positioning(store.snapshot()))
     assert_matches_sql(
         found, "stream_smart_positioning", open_duckdb(fills=arrow_table("fills", rows))

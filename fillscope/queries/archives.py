@@ -2,10 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fillscope.jobs.explorer import LANDED_FILES, stored_explorer_files
 from fillscope.schemas import SOURCE_NAMES
 from fillscope.sources import explorer, listing
 from fillscope.sources.archive import DecodedArchive
 from fillscope.sources.tables import read_table
+from fillscope.storage.store import Store
 
 
 def file_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,4 +67,8 @@ def _archive(spark: SparkSession, data_dir: str) -> DecodedArchive:
 
 
 def _explorer_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The folder's raw files decoded, or what has been landed if the folder is a store."""
+    stored = Store(spark, data_dir).snapshot()
+    if stored.has(LANDED_FILES):
+        return stored_explorer_files(stored)
     return explorer.decode_explorer_files(read_table(spark, data_dir, "explorer_files"))

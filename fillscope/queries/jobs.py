@@ -5,14 +5,16 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from fillscope.functions.expressions import named, quoted
+from fillscope.functions.fills import TOTAL_VOLUME, VOLUME
 from fillscope.functions.frames import as_doubles
-from fillscope.jobs import backfill, ingest, load, publish, refresh, report, views
+from fillscope.jobs import backfill, explorer, ingest, load, publish, refresh, report, views
 from fillscope.market import Market
 from fillscope.operators import performance
 from fillscope.plans.scratch import scratch_path
 from fillscope.sources import exports
 from fillscope.sources.archive import ArchiveTable
 from fillscope.sources.conform import conform_fills
+from fillscope.sources.explorer import explorer_file_counts
 from fillscope.sources.landing import LandingTable
 from fillscope.sources.tables import read_table
 from fillscope.storage import catalog
@@ -21,7 +23,12 @@ from fillscope.storage.store import Snapshot, Store
 LATEST_SMART_HOURS_IN_TOP_COIN = """
 SELECT coin, hour, smart_long_volume, smart_short_volume, smart_trader_count
 FROM smart_money_positions
-WHERE coin = (SELECT coin FROM coin_daily GROUP BY coin ORDER BY sum(volume) DESC, coin LIMIT 1)
+WHERE coin = (
+    SELECT coin FROM coin_daily
+    GROUP BY coin
+    ORDER BY sum(CAST(volume AS DECIMAL(38, 8))) DESC, coin
+    LIMIT 1
+)
 ORDER BY hour DESC
 LIMIT 24
 """
@@ -34,6 +41,16 @@ def backfill_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     return backfill.backfill_archive(source, landing).drop("reason")
 
 
+def land_explorer_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the chain blocks below height 15 million, then all. Returns what each file gave."""
+    files, store = read_table(spark, data_dir, "explorer_files"), Store.scratch(spark)
+    height = r"try_cast(regexp_extract(object_key, r'(\d+)\.rmp\.lz4$') AS BIGINT)"
+    explorer.land_explorer_blocks(ArchiveTable(files.where(f"{height} < 15000000")), store)
+    outcomes = explorer.land_explorer_blocks(ArchiveTable(files), store).drop("reason")
+    stored = explorer_file_counts(explorer.stored_explorer_files(store.snapshot()))
+    return outcomes.join(stored, "object_key")
+
+
 def load_new_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the new landing files into a copy of the fact table, and report on every file."""
     store = _copy_of_facts(spark, data_dir)
@@ -84,7 +101,7 @@ def refresh_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     descriptions = []
     for step, table in enumerate(refresh.SNAPSHOTS, start=1):
         rows = published.read(table)
-        volume = "sum(total_volume)" if "total_volume" in rows.columns else "NULL"
+        volume = TOTAL_VOLUME.total().double if "total_volume" in rows.columns else "NULL"
         descriptions.append(
             rows.selectExpr(
                 f"{quoted(table.name)} AS snapshot_name",
@@ -199,5 +216,5 @@ def _rollup_days(snapshot: Snapshot) -> DataFrame:
         for table in refresh.ROLLUPS
     )
     days = reduce(DataFrame.union, rollups).groupBy("rollup_name", "day")
-    totals = named(row_count="count(*)", fill_count="sum(fill_count)", volume="sum(volume)")
+    totals = named(row_count="count(*)", fill_count="sum(fill_count)", volume=VOLUME.total())
     return days.agg(*totals)

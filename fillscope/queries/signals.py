@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fillscope.functions.frames import as_doubles
 from fillscope.market import Market
-from fillscope.operators import alerts, leaderboards, smart_money, wallets
+from fillscope.operators import alerts, backtest, leaderboards, smart_money, wallets
 from fillscope.sources.tables import read_table
 
 
@@ -15,7 +15,7 @@ def smart_money_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def smart_money_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily activity, profit and long or short bias of smart traders."""
-    market = Market.in_folder(spark, data_dir)
+    market = Market.in_folder(spark, data_dir, reuse=True)
     return as_doubles(smart_money.smart_money_daily(market.trader_daily, market.smart_users))
 
 
@@ -61,6 +61,18 @@ def confluence_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return as_doubles(alerts.confluence_alerts(market.smart_positions))
 
 
+def confluence_forward_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Confluence as it was known on each day, with the returns an hour, a day and a week later."""
+    market = Market.in_folder(spark, data_dir)
+    signals = backtest.confluence_as_known(market.fills, market.trader_daily, market.rules)
+    return as_doubles(backtest.forward_returns(signals, market.fills))
+
+
+def confluence_return_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the returns after confluence alerts compare with those after other days of smart flow."""
+    return backtest.return_summary(confluence_forward_returns(spark, data_dir))
+
+
 def whale_opens(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders with which a smart trader opened a position worth more than one million."""
     market = Market.in_folder(spark, data_dir)

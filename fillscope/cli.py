@@ -1,14 +1,18 @@
 """Run the jobs and queries from a shell or a scheduler."""
 
 import argparse
+import json
 import logging
 from collections.abc import Callable, Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fillscope.jobs import backfill, compact, ingest, load, publish, refresh, report, views
+from fillscope.jobs import backfill, compact, ingest, load, publish, refresh, report, sync, views
+from fillscope.jobs.explorer import land_explorer_blocks, stored_explorer_files
 from fillscope.market import Market
+from fillscope.operators import backtest
+from fillscope.operators.profiles import ClassRules
 from fillscope.operators.wallets import DEFAULT_CUTOFF
 from fillscope.queries.index import QUERIES
 from fillscope.schemas import TABLE_SCHEMAS
@@ -17,12 +21,13 @@ from fillscope.sources import explorer, listing
 from fillscope.sources.archive import ArchiveFolder
 from fillscope.sources.conform import conform_fills
 from fillscope.sources.exports import write_fills_tsv
+from fillscope.sources.files import list_files
 from fillscope.sources.landing import LandingFolder, LandingStore, read_landing
 from fillscope.sources.tables import read_table
 from fillscope.storage import catalog
 from fillscope.storage.store import Store
 from fillscope.streaming import live, positions, rollups, signals
-from fillscope.streaming.ingest import start_file_ingest, watch_landing
+from fillscope.streaming.ingest import start_file_ingest
 
 Options = argparse.Namespace
 
@@ -53,6 +58,11 @@ _ARGUMENTS = {
     "--now": {"type": int, "help": "epoch milliseconds; by default the time of the newest fill"},
     "--between": {"nargs": 2, "type": int, "help": "epoch milliseconds, instead of a mode"},
     "--only": {"nargs": "+", "choices": [table.name for table in refresh.SNAPSHOTS]},
+    "--rules": {
+        "type": lambda text: ClassRules(**json.loads(text)),
+        "help": 'class thresholds to use from now on, such as {"smart_min_net_pnl": 50000}',
+    },
+    "--horizons": {"nargs": "+", "type": int, "default": backtest.HORIZON_HOURS, "help": "hours"},
     "--cutoff": {"type": date.fromisoformat, "default": DEFAULT_CUTOFF},
     "--best": {"type": int, "default": 50, "help": "traders to check, by Sharpe ratio"},
     "--all": {"action": "store_true", "help": "check the whole watchlist"},
@@ -62,6 +72,7 @@ _ARGUMENTS = {
 }
 _INPUTS = ("folder", "archive", "landing", "store", "data_dir")
 _SHOWN = ("--save", "--rows")
+_PRINTED_FAILURES = 20
 _COMMANDS: dict[str, tuple[Callable[[SparkSession, Options], None], Sequence[str]]] = {}
 
 
@@ -85,7 +96,9 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     action, argument_names = _COMMANDS[options.command]
     main_input = next(name for name in argument_names if name in _INPUTS)
     spark = spark or build_session()
-    size_shuffles(spark, getattr(options, main_input))
+    # Measuring a folder lists all of it, which a run for some dates must not do.
+    if not (vars(options).get("dates") or vars(options).get("date")):
+        size_shuffles(spark, getattr(options, main_input))
     action(spark, options)
 
 
@@ -111,12 +124,16 @@ def _ingest(spark: SparkSession, options: Options) -> None:
 @_command("backfill", "archive", "landing", "--dates", "--hours")
 def _backfill(spark: SparkSession, options: Options) -> None:
     """Convert archive files to landing Parquet."""
-    dates = None
-    if options.dates:
-        first, last = options.dates
-        dates = [first + timedelta(days) for days in range((last - first).days + 1)]
     source, destination = ArchiveFolder(spark, options.archive), Store(spark, options.landing)
-    _print_outcomes(backfill.backfill_archive(source, destination, dates, options.hours))
+    _print_outcomes(backfill.backfill_archive(source, destination, _dates(options), options.hours))
+
+
+@_command("sync", "archive", "landing", "store", "--dates")
+def _sync(spark: SparkSession, options: Options) -> None:
+    """Land some dates of the archive as plain Parquet files, and load them."""
+    source, landing = ArchiveFolder(spark, options.archive), LandingFolder(spark, options.landing)
+    store = Store(spark, options.store)
+    _print_outcomes(sync.sync_archive(source, landing, store, _dates(options)))
 
 
 @_command("analyse", "archive", "landing", *_SHOWN)
@@ -133,14 +150,14 @@ def _analyse(spark: SparkSession, options: Options) -> None:
 def _load(spark: SparkSession, options: Options) -> None:
     """Load new landing files into the fact table."""
     source, store = _landing(spark, options), Store(spark, options.store)
-    _print_outcomes(load.load_new_files(source, store, options.date))
+    _print_outcomes(load.load_new_files(source, store, options.date and [options.date]))
 
 
 @_command("watch", "landing", "store", "--every")
 def _watch(spark: SparkSession, options: Options) -> None:
     """Load the files that arrive in a plain landing folder, and refresh after each batch."""
-    arriving = watch_landing(spark, options.landing)
-    start_file_ingest(arriving, Store(spark, options.store), options.every).awaitTermination()
+    landing = LandingFolder(spark, options.landing)
+    start_file_ingest(landing, Store(spark, options.store), options.every).awaitTermination()
 
 
 @_command("stream", "folder", "job", "store", "--profiles", "--every")
@@ -182,18 +199,16 @@ def _reconcile(spark: SparkSession, options: Options) -> None:
 @_command("coverage", "folder", *_SHOWN)
 def _coverage(spark: SparkSession, options: Options) -> None:
     """Show which dates and hours each data set below the archive's root covers."""
-    manifest = listing.file_manifest(listing.list_files(spark, options.folder))
+    manifest = listing.file_manifest(list_files(spark, options.folder))
     _deliver(listing.archive_coverage(manifest), options)
 
 
-@_command("explore", "folder", "--view", *_SHOWN)
+@_command("explore", "folder", "store", "--view", *_SHOWN)
 def _explore(spark: SparkSession, options: Options) -> None:
-    """Decode a folder of raw chain blocks, and show its files, its blocks or its actions."""
-    files = spark.read.load(
-        options.folder, "binaryFile", recursiveFileLookup=True, pathGlobFilter="*.lz4"
-    )
-    decoded = explorer.decode_explorer_files(files.withColumnRenamed("path", "object_key"))
-    _deliver(_EXPLORER_VIEWS[options.view](decoded), options)
+    """Store a folder's new files of raw chain blocks, and show all files, blocks or actions."""
+    store = Store(spark, options.store)
+    _print_outcomes(land_explorer_blocks(ArchiveFolder(spark, options.folder), store))
+    _deliver(_EXPLORER_VIEWS[options.view](stored_explorer_files(store.snapshot())), options)
 
 
 @_command("adopt", "data_dir", "store")
@@ -222,10 +237,11 @@ def _refresh(spark: SparkSession, options: Options) -> None:
     print(f"Refreshed {len(days)} days")
 
 
-@_command("snapshots", "store", "--only")
+@_command("snapshots", "store", "--only", "--rules")
 def _snapshots(spark: SparkSession, options: Options) -> None:
     """Rebuild the trader profiles and summary snapshots from the stored rollups."""
-    print("Rebuilt", *refresh.refresh_snapshots(Store(spark, options.store), options.only))
+    store = Store(spark, options.store)
+    print("Rebuilt", *refresh.refresh_snapshots(store, options.only, rules=options.rules))
 
 
 @_command("compact", "store", "--now")
@@ -267,6 +283,15 @@ def _alerts(spark: SparkSession, options: Options) -> None:
     stored.where(f"first_run = {options.run}").groupBy("alert_type").count().show()
 
 
+@_command("backtest", "store", "--horizons", *_SHOWN)
+def _backtest(spark: SparkSession, options: Options) -> None:
+    """Compare the returns after confluence alerts, raised without hindsight, with other days'."""
+    market = _market(spark, options.store)
+    known = backtest.confluence_as_known(market.fills, market.trader_daily, market.rules)
+    returns = backtest.forward_returns(known, market.fills, options.horizons)
+    _deliver(backtest.return_summary(returns), options)
+
+
 @_command("new-smart-money", "store", "history", "output", "--cutoff", "--best", "--all")
 def _new_smart_money(spark: SparkSession, options: Options) -> None:
     """Write as JSON lines which watchlist traders first traded on or after the cutoff."""
@@ -316,10 +341,18 @@ def _history(spark: SparkSession, options: Options) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMAS["wallet_history"]).parquet(options.history)
 
 
+def _dates(options: Options) -> list[date] | None:
+    if not options.dates:
+        return None
+    first, last = options.dates
+    return [first + timedelta(days) for days in range((last - first).days + 1)]
+
+
 def _print_outcomes(files: DataFrame) -> None:
+    """The counts, and the first few failures. The store keeps all of them in a table."""
     files.groupBy("status").count().show()
-    failed = files.where("status = 'failed'").select(files.columns[0], "reason")
-    for name, reason in failed.toLocalIterator():
+    failed = files.select(files.columns[0], "reason").dropna()
+    for name, reason in failed.orderBy(files.columns[0]).take(_PRINTED_FAILURES):
         print(f"Failed: {name}: {reason}")
 
 

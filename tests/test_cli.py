@@ -48,6 +48,7 @@ def test_from_archive_files_to_answers(run, tmp_path):
     dates = ("--dates", "2025-07-30", "2025-08-01")
     assert "Failed: 20250801/1.lz4" in run("backfill", archive, landing, *dates)
     assert "loaded" in run("load", landing, store)
+    assert "unreadable" in run("sync", archive, tmp_path / "plain", store, *dates)
     assert "20250801" not in run("reconcile", store, landing)
     assert "Set aside 0 fills" in run("analyse", archive, landing)
     assert "Refreshed 2 days" in run("refresh", store)
@@ -73,6 +74,8 @@ def test_analyses_of_an_adopted_table(run, data_root, tmp_path):
     history = f"{data_dir}/wallet_history.parquet"
     run("adopt", data_dir, store)
     assert "trader_profiles" in run("snapshots", store, "--only", "trader_profiles")
+    run("snapshots", store, "--rules", '{"smart_min_net_pnl": 1}')
+    assert "positive_share" in run("backtest", store, "--horizons", 2, 48)
     assert "RETAIL" in run("behaviour", store)
     assert "FRESH_WALLET" in run("alerts", store, history, 1)
     output = tmp_path / "new"
@@ -86,7 +89,7 @@ def test_looking_into_an_archive(run, tmp_path):
     blocks = packed([{"txs": [{"actions": [{"type": "cancel"}]}]}])
     (tmp_path / "chain/20250801/1.rmp.lz4").write_bytes(lz4_frame(blocks))
     assert "2025-08-01" in run("coverage", tmp_path)
-    assert "cancel" in run("explore", tmp_path, "--view", "actions")
+    assert "cancel" in run("explore", tmp_path / "chain", tmp_path / "store", "--view", "actions")
 
 
 def test_a_stream_follows_the_smart_traders_of_another_store(run, spark, tmp_path):

@@ -3,11 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from fillscope.functions.expressions import named
-from fillscope.llm.batches import WHOLE_TEXT
 from fillscope.llm.domains import DomainClassifier, fit_domain_classifier
 from fillscope.llm.quality import QualityClassifier, fit_quality_classifier
 from fillscope.llm.sampling import labelled_sample
-from fillscope.llm.sentence_pieces import decode_pieces, encode_pieces
+from fillscope.llm.sentence_pieces import encode_pieces
 from fillscope.llm.tables import read_table
 from fillscope.llm.url_filter import Rule
 
@@ -54,10 +53,5 @@ def domain_classifier(
 
 def checked_pieces(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``piece_ids``, ``n_pieces``, and ``round_trip`` if they decode to the text."""
-    sealed = docs.select("doc_id", "text", *named(seal=f"xxhash64({WHOLE_TEXT})"))
-    encoded = encode_pieces(sealed, keep=["doc_id", "seal"])
-    return decode_pieces(encoded, keep=encoded.columns).select(
-        "doc_id",
-        "piece_ids",
-        *named(n_pieces="bigint(size(piece_ids))", round_trip="xxhash64(text) = seal"),
-    )
+    count = named(n_pieces="bigint(size(piece_ids))")
+    return encode_pieces(docs, verify=True).select("doc_id", "piece_ids", *count, "round_trip")

@@ -10,6 +10,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
@@ -30,11 +31,13 @@ def encode_pieces(
     model: str = SENTENCE_PIECES,
     chunk_chars: int = 32_768,
     keep: Sequence[str] = ("doc_id",),
+    verify: bool = False,
 ) -> DataFrame:
     """The ``keep`` columns and the ``piece_ids`` of each ``text``, by a BPE or unigram model.
 
     A text of up to ``chunk_chars`` characters is a single chunk and needs no scan. The ids do not
-    depend on that size, except among unigram paths of equal score.
+    depend on that size, except among unigram paths of equal score. With ``verify``, the ids are
+    decoded again where they are made, and ``round_trip`` tells whether that gives the text.
 
     Null and empty texts give no ids, and texts of any length are encoded whole. Repeated rows and
     null ids get a row each. An empty table gives no rows, and other columns are ignored.
@@ -45,17 +48,23 @@ def encode_pieces(
         pieces = SentencePieceProcessor(model_proto=definition)
 
         def kernel(texts: pa.Array) -> list[pa.Array]:
-            encoded = pieces.encode(texts.to_pylist(), num_threads=1)
-            return [pa.array(encoded, pa.list_(pa.int32()))]
+            encoded = pieces.encode_as_numpy(texts.to_pylist(), num_threads=1)
+            lists = pa.array(encoded, pa.list_(pa.int32()))
+            return [lists, pc.equal(_decoded(pieces, lists), texts)] if verify else [lists]
 
         return kernel
 
-    kept = F.struct(*(f"`{name}`" for name in keep if name != "piece_ids"))
+    schema = f"{IDS_SCHEMA}, round_trip boolean" if verify else IDS_SCHEMA
+    added = arrow_schema(schema).names
+    kept = F.struct(*(f"`{name}`" for name in keep if name not in added))
     texts = docs.select(kept.alias("kept"), *named(text=WHOLE_TEXT))
     is_giant = F.length("text") > chunk_chars
-    whole = derive(spread(texts.where(~is_giant)), "text", start_task, IDS_SCHEMA, keep=["kept"])
+    whole = derive(spread(texts.where(~is_giant)), "text", start_task, schema, keep=["kept"])
     scanned = _encode_by_scan(texts.where(is_giant), definition, chunk_chars)
-    return whole.union(scanned).select("kept.*", "piece_ids")
+    if verify:
+        decoded = decode_pieces(scanned, model, keep=scanned.columns)
+        scanned = decoded.withColumn("round_trip", F.xxhash64("text") == F.col("text_hash"))
+    return whole.union(scanned.select(whole.columns)).select("kept.*", *added)
 
 
 def decode_pieces(
@@ -71,16 +80,16 @@ def decode_pieces(
 
     def start_task() -> Kernel:
         pieces = SentencePieceProcessor(model_proto=definition)
+        return lambda lists: [_decoded(pieces, lists)]
 
-        def kernel(lists: pa.Array) -> list[pa.Array]:
-            ids = lists.flatten().fill_null(-1).to_numpy()
-            ids = np.where((ids >= 0) & (ids < len(pieces)), ids, pieces.unk_id()).astype(np.int32)
-            ends = np.cumsum(lists.value_lengths().fill_null(0).to_numpy())
-            return [pa.array([pieces.decode(row.tolist()) for row in np.split(ids, ends[:-1])])]
+    return derive(encoded, "piece_ids", start_task, "text string", keep)
 
-        return kernel
 
-    return derive(encoded, "piece_ids", start_task, "text string", keep)
+def _decoded(pieces: SentencePieceProcessor, lists: pa.Array) -> pa.Array:
+    ids = lists.flatten().fill_null(-1).to_numpy()
+    ids = np.where((ids >= 0) & (ids < len(pieces)), ids, pieces.unk_id()).astype(np.int32)
+    ends = np.cumsum(lists.value_lengths().fill_null(0).to_numpy())
+    return pa.array([pieces.decode(row) if row.size else "" for row in np.split(ids, ends[:-1])])
 
 
 def _encode_by_scan(texts: DataFrame, definition: bytes, chunk_chars: int) -> DataFrame:
@@ -127,8 +136,7 @@ def _encode_by_scan(texts: DataFrame, definition: bytes, chunk_chars: int) -> Da
         each(tasks, "struct(chunk, states)", backtrace, "ids array<int>", "row", "place")
         .groupBy("row")
         .agg(*named(piece_ids=f"flatten({in_order('ids')})"))
-        .join(giants.select("row", "kept"), "row")
-        .select("kept", "piece_ids")
+        .join(giants.select("row", "kept", *named(text_hash="xxhash64(text)")), "row")
     )
 
 

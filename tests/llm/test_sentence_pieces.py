@@ -82,6 +82,12 @@ def test_awkward_rows_make_the_round_trip(spark, as_if_large, library):
     assert bag((row.doc_id, tuple(row.piece_ids), row.text) for row in found) == bag(expected)
 
 
+def test_verification_notices_a_text_that_does_not_come_back(spark):
+    texts = [None, "plain", "a▁b", "plain " * 50, "a▁b " * 50]
+    found = encode_pieces(documents(spark, enumerate(texts)), chunk_chars=99, verify=True)
+    assert [row.round_trip for row in sorted(found.collect())] == [True, True, False, True, False]
+
+
 def test_decoding_missing_and_foreign_ids(spark, library):
     rows = [(1, None), (2, []), (3, [None, -1, 10**6])]
     found = dict(decode_pieces(table(spark, rows, "doc_id int, piece_ids array<int>")).collect())

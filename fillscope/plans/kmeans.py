@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from fillscope.functions.expressions import named
-from fillscope.plans.seeding import seed_cells
+from fillscope.plans.seeding import Cells, seed_cells
 
 MAX_PASSES = 300
 # The summed squared movement of a candidate's centres in one pass.
@@ -62,9 +62,9 @@ def fit_kmeans(
     With ``settle``, the winners then go on until every centre is the mean of its members.
     """
     counts = list(cluster_counts)
-    seeds = seed_cells(points, columns, key, max(counts), starts, seed)
+    seeds, fine = seed_cells(points, columns, key, max(counts), starts, seed)
     candidates = [
-        _starting_centres(*cells, k, np.random.default_rng([seed, k, start]))
+        _settled(_spread_out(cells, k, np.random.default_rng([seed, k, start])), fine)
         for k in counts
         for start, cells in enumerate(seeds)
     ]
@@ -164,26 +164,31 @@ def _nested_array(rows: Iterable[np.ndarray]) -> str:
     return f"from_json('{json.dumps([row.tolist() for row in rows])}', 'array<array<double>>')"
 
 
-def _starting_centres(
-    cells: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator
-) -> np.ndarray:
-    """k-means++ on the weighted cells, settled there so that few passes over all points remain."""
-
-    def distances(centres: np.ndarray) -> np.ndarray:
-        return sum(np.square(np.subtract.outer(c, p)) for c, p in zip(centres.T, cells.T))
-
-    centres = cells[random.choice(len(cells), 1, p=weights / weights.sum())]
+def _spread_out(cells: Cells, k: int, random: np.random.Generator) -> np.ndarray:
+    """Greedy k-means++ on the weighted cells."""
+    places, weights = cells
+    centres = places[random.choice(len(places), 1, p=weights / weights.sum())]
     while len(centres) < k:
-        nearest = distances(centres).min(axis=0)
-        odds = weights * nearest if nearest.any() else weights
-        tries = cells[random.choice(len(cells), 3, p=odds / odds.sum())]
-        costs = np.minimum(distances(tries), nearest) @ weights
+        nearest = _distances(centres, places).min(axis=0)
+        odds = weights * nearest if nearest @ weights else weights
+        tries = places[random.choice(len(places), 3, p=odds / odds.sum())]
+        costs = np.minimum(_distances(tries, places), nearest) @ weights
         centres = np.vstack([centres, tries[costs.argmin()]])
+    return centres
+
+
+def _settled(centres: np.ndarray, cells: Cells) -> np.ndarray:
+    """The centres after settling on the cells, so that few passes over all points remain."""
+    numbers = np.arange(len(centres))[:, None]
     for _ in range(MAX_PASSES):
-        shares = weights * (distances(centres).argmin(axis=0) == np.arange(k)[:, None])
+        shares = cells.sizes * (_distances(centres, cells.places).argmin(axis=0) == numbers)
         sizes = shares.sum(axis=1, keepdims=True)
-        means = np.divide(shares @ cells, sizes, out=centres.copy(), where=sizes > 0)
+        means = np.divide(shares @ cells.places, sizes, out=centres.copy(), where=sizes > 0)
         if np.array_equal(means, centres):
             break
         centres = means
     return centres.round(CENTRE_PLACES)
+
+
+def _distances(centres: np.ndarray, places: np.ndarray) -> np.ndarray:
+    return sum(np.square(np.subtract.outer(c, p)) for c, p in zip(centres.T, places.T))

@@ -1,8 +1,8 @@
 """Starting points for k-means, drawn from all points (Bahmani et al., "Scalable K-Means++", 2012).
 
 For each start, a few rounds draw points with odds that grow with their squared distance from those
-drawn before. A last pass sums every point into the cell of its nearest one. All starts draw
-independently but share each pass.
+drawn before. The starts draw independently but share each pass. A last pass sums every point into
+the cell of the nearest one that any start drew.
 """
 
 from collections.abc import Iterable, Iterator, Sequence
@@ -15,78 +15,81 @@ from pyspark.sql import DataFrame
 from fillscope.functions.expressions import named
 from fillscope.functions.statistics import exponential
 
-ROUNDS = 3
-MIN_DRAWS_PER_ROUND = 64
+# With far more draws than clusters, few rounds are needed.
+ROUNDS = 2
+MIN_DRAWS_PER_ROUND = 256
+DISTANCES_AT_ONCE = 50_000
 
 
 class Cells(NamedTuple):
-    """All points in short: the mean and the number of those in each cell."""
+    """All points in short: where each cell lies, and how many points it stands for."""
 
-    means: np.ndarray
+    places: np.ndarray
     sizes: np.ndarray
 
 
 def seed_cells(
     points: DataFrame, columns: Sequence[str], key: str, max_k: int, starts: int, seed: int
-) -> list[Cells]:
-    """The cells of each start. ``columns`` should be centred, as the first round starts from 0."""
-    coordinates = named(**{f"x{axis}": f"double({name})" for axis, name in enumerate(columns)})
+) -> tuple[list[Cells], Cells]:
+    """The weighted draws of each start, and the means of the finer cells that they make together.
+
+    ``columns`` should be centred, as the first round measures from 0.
+    """
     axes = [f"x{axis}" for axis in range(len(columns))]
+    coordinates = [f"double({name}) AS {axis}" for axis, name in zip(axes, columns)]
     drawn = [np.zeros((1, len(axes)))] * starts
     for number in range(ROUNDS):
         hashes = (f"xxhash64({seed}L, {number}, {start}, {key})" for start in range(starts))
-        lots = {f"lot{start}": exponential(hashed) for start, hashed in enumerate(hashes)}
-        entrants = points.select(*coordinates, *named(**lots))
-        winners = _draw(entrants, axes, drawn, max(MIN_DRAWS_PER_ROUND, 2 * max_k))
+        lots = [f"{exponential(hashed)} AS lot{start}" for start, hashed in enumerate(hashes)]
+        entrants = points.selectExpr(*coordinates, *lots)
+        winners = _draw(entrants, axes, drawn, max(MIN_DRAWS_PER_ROUND, 10 * max_k))
         drawn = [np.vstack(pair) for pair in zip(drawn, winners)]
-    return _cells(points.select(*coordinates), axes, drawn)
+    fine = _cells(points.selectExpr(*coordinates), np.unique(np.vstack(drawn), axis=0))
+    weights = (np.bincount(_nearest(fine.places, own), fine.sizes, len(own)) for own in drawn)
+    return list(map(Cells, drawn, weights)), fine
 
 
 def _draw(entrants: DataFrame, axes: list[str], drawn: list, count: int) -> list[np.ndarray]:
     """For each start, the ``count`` points with the smallest lot over squared distance."""
+    names = ["start", "finish", *axes]
 
     def race(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             values = np.column_stack([batch[axis] for axis in axes])
             for start, known in enumerate(drawn):
-                odds = np.maximum(_squared_distances(values, known).min(axis=1), 1e-12)
-                finish = batch[f"lot{start}"].to_numpy() / odds
-                first = np.argsort(finish)[:count]
-                yield _rows(start, finish[first], values[first], axes)
+                odds = np.square(values - known[_nearest(values, known)]).sum(axis=1)
+                finish = batch[f"lot{start}"].to_numpy() / np.maximum(odds, 1e-12)
+                rows = np.column_stack([np.full(len(values), start), finish, values])
+                yield pa.record_batch(list(rows[np.argsort(finish)[:count]].T), names)
 
-    places = "row_number() OVER (PARTITION BY start ORDER BY number) AS place"
-    leaders = entrants.mapInArrow(race, _schema(axes)).selectExpr("*", places)
-    winners = leaders.where(f"place <= {count}").select("start", "place", *axes)
-    return [rows[:, 1:] for rows in _by_start(winners, len(drawn))]
+    places = "row_number() OVER (PARTITION BY start ORDER BY finish) AS place"
+    leaders = entrants.mapInArrow(race, _doubles(names)).selectExpr("start", places, *axes)
+    winners = _sorted_rows(leaders.where(f"place <= {count}"))
+    return [winners[winners[:, 0] == start, 2:] for start in range(len(drawn))]
 
 
-def _cells(points: DataFrame, axes: list[str], drawn: list) -> list[Cells]:
+def _cells(points: DataFrame, drawn: np.ndarray) -> Cells:
     def assign(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            values = np.column_stack(batch.columns)
-            for start, known in enumerate(drawn):
-                yield _rows(start, _squared_distances(values, known).argmin(axis=1), values, axes)
-
-    members = points.mapInArrow(assign, _schema(axes)).groupBy("start", "number")
-    sums = members.agg(*named(size="count(*)", **{x: f"round(avg({x}), 9)" for x in axes}))
-    return [Cells(rows[:, 2:], rows[:, 1]) for rows in _by_start(sums, len(drawn))]
-
+            cells = _nearest(np.column_stack(batch.columns), drawn)
+            yield batch.append_column("cell", pa.array(cells, pa.float64()))
 
-def _squared_distances(values: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    lengths = np.square(values).sum(axis=1, keepdims=True)
-    return lengths - 2 * values @ centres.T + np.square(centres).sum(axis=1)
+    means = {axis: f"round(avg({axis}), 9)" for axis in points.columns}
+    members = points.mapInArrow(assign, _doubles([*points.columns, "cell"]))
+    rows = _sorted_rows(members.groupBy("cell").agg(*named(size="count(*)", **means)))
+    return Cells(rows[:, 2:], rows[:, 1])
 
 
-def _schema(axes: list[str]) -> str:
-    return ", ".join(f"{name} double" for name in ("start", "number", *axes))
+def _nearest(values: np.ndarray, drawn: np.ndarray) -> np.ndarray:
+    halves, step = np.square(drawn).sum(axis=1) / 2, DISTANCES_AT_ONCE // len(drawn) + 1
+    blocks = np.split(values, range(step, len(values), step))
+    return np.concatenate([(halves - block @ drawn.T).argmin(axis=1) for block in blocks])
 
 
-def _rows(start: int, numbers: np.ndarray, values: np.ndarray, axes: list[str]) -> pa.RecordBatch:
-    columns = [np.full(len(values), float(start)), numbers.astype(float), *values.T]
-    return pa.record_batch(columns, ["start", "number", *axes])
+def _doubles(names: list[str]) -> str:
+    return ", ".join(f"{name} double" for name in names)
 
 
-def _by_start(bounded: DataFrame, starts: int) -> list[np.ndarray]:
-    """A table of at most a row per start and drawn point, sorted and split by its first column."""
-    rows = np.array(sorted(bounded.collect()))
-    return [rows[rows[:, 0] == start, 1:] for start in range(starts)]
+def _sorted_rows(bounded: DataFrame) -> np.ndarray:
+    """A table that has at most a row for each draw."""
+    return np.unique(np.column_stack(bounded.toArrow().columns), axis=0)

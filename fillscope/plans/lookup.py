@@ -63,6 +63,7 @@ class Lookup:
         """
         if rows.isStreaming:
             return F.lit(SALTS_PER_STREAMED_KEY)
-        frequencies = rows.select(self.key).sample(0.01, seed=0).groupBy(self.key).count()
-        hot = [row[0] for row in frequencies.orderBy(F.desc("count")).take(HOT_KEYS)]
-        return F.when(F.col(self.key).isin(hot), SALTS_PER_HOT_KEY).otherwise(1)
+        hashed = f"xxhash64(`{self.key}`)"
+        counts = rows.selectExpr(f"{hashed} AS key").sample(0.01, seed=0).groupBy("key").count()
+        hot = [f"{row.key}L" for row in counts.orderBy(F.desc("count")).take(HOT_KEYS)]
+        return F.expr(f"IF({hashed} IN ({', '.join(hot) or 'NULL'}), {SALTS_PER_HOT_KEY}, 1)")

@@ -12,7 +12,6 @@ from fillscope.functions.expressions import named
 from fillscope.functions.fills import TOTAL_VOLUME, VOLUME
 from fillscope.functions.times import DAY_MS, timestamp_of
 from fillscope.operators.profiles import HFT, LIQUIDATOR, RETAIL, SMART, is_type
-from fillscope.operators.rollups import condense
 
 
 def dataset_stats(activity: DataFrame, traded_coins: DataFrame | None = None) -> DataFrame:
@@ -20,24 +19,30 @@ def dataset_stats(activity: DataFrame, traded_coins: DataFrame | None = None) ->
 
     The trader rollup names no coins, so it needs ``traded_coins``: a table in which each occurs.
     """
-    coins = F.count_distinct("coin")
-    if traded_coins is None:
-        # Two distinct counts repeat their input, so it is made small first.
-        activity = condense(activity)
-    else:
-        coins = traded_coins.agg(coins).scalar()
-    return activity.agg(
+    coins, keys = F.count_distinct("coin"), ["user_address", "coin"]
+    if traded_coins is not None:
+        coins, keys = traded_coins.agg(coins).scalar(), ["user_address"]
+    # Distinct counts repeat their input, so it is made small first.
+    cells = activity.groupBy(*keys).agg(
         *named(
-            total_fills="coalesce(sum(fill_count), 0)", total_traders="count(DISTINCT user_address)"
-        ),
+            fills="sum(fill_count)",
+            volume=VOLUME.total(),
+            pnl="sum(realized_pnl)",
+            fees="sum(fees_paid)",
+            first="min(day)",
+            last="max(day)",
+        )
+    )
+    return cells.agg(
+        *named(total_fills="coalesce(sum(fills), 0)", total_traders="count(DISTINCT user_address)"),
         coins.alias("total_coins"),
         *named(
             total_volume=VOLUME.total(),
-            total_pnl=money_sum("realized_pnl"),
-            total_fees=money_sum("fees_paid"),
-            first_day="min(day)",
-            last_day="max(day)",
-            days_of_data=f"max(day) / {DAY_MS} - min(day) / {DAY_MS}",
+            total_pnl=money_sum("pnl"),
+            total_fees=money_sum("fees"),
+            first_day="min(first)",
+            last_day="max(last)",
+            days_of_data=f"max(last) / {DAY_MS} - min(first) / {DAY_MS}",
         ),
     )
 

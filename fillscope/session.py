@@ -23,6 +23,8 @@ SETTINGS = {
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
     # Reports share most of their generated code, which the default cache is too small to keep.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Spark describes the plan anew after every stage, whether or not anyone is watching.
+    "spark.sql.ui.explainMode": "simple",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 # On one machine the data is small and the disk is near, so fixed costs matter most.
@@ -30,6 +32,14 @@ LOCAL_SETTINGS = {
     # Every sort and aggregate allocates whole pages, by default of up to 64 MB.
     "spark.buffer.pageSize": "2m",
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "5000",
+    # Without its native library, Hadoop starts a process for every local file that it makes or
+    # renames. These spare it the checksum files, the success markers and most of the renaming.
+    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "spark.hadoop.mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing"
+        ".FileSystemBasedCheckpointFileManager"
+    ),
 }
 
 

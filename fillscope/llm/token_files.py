@@ -14,11 +14,9 @@ import math
 import uuid
 from collections.abc import Iterable, Iterator
 from itertools import chain
-from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
@@ -28,7 +26,7 @@ from fillscope.llm.batches import WHOLE_TEXT, bounded
 from fillscope.llm.seekable import SeekableReader, SeekableWriter
 from fillscope.llm.vocabularies import BYTE_BPE, read_vocabulary
 from fillscope.llm.word_encoder import WordEncoder
-from fillscope.paths import Location
+from fillscope.paths import Location, open_tree
 
 INDEX_SCHEMA = "doc_id bigint, file string, frame int, n_tokens bigint"
 FILES_SCHEMA = "file string, start bigint, n_tokens bigint"
@@ -54,8 +52,9 @@ def write_token_files(
     spark = docs.sparkSession
     if Location(spark, folder).exists():
         raise FileExistsError(folder)
-    definition, address = read_vocabulary(tokenizer), _data_address(spark, folder)
-    layout = arrow_schema(INDEX_SCHEMA)
+    definition, data_folder = read_vocabulary(tokenizer), Location(spark, f"{folder}/data")
+    data_folder.create()
+    uri, layout = data_folder.uri(), arrow_schema(INDEX_SCHEMA)
 
     def write_file(arriving: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         batches = bounded(arriving)
@@ -65,9 +64,7 @@ def write_token_files(
         id_type = "<u2" if max(encoder.vocabulary_size - 1, end_id) < 2**16 else "<u4"
         ending = np.array(end_id, id_type).tobytes()
         name = f"{TaskContext.get().partitionId():09d}-{uuid.uuid4().hex}.zst"
-        files, data_path = FileSystem.from_uri(address)
-        files.create_dir(data_path)
-        with files.open_output_stream(f"{data_path}/{name}", None, WRITE_BUFFER_BYTES) as sink:
+        with open_tree(uri).open_output_stream(name, None, WRITE_BUFFER_BYTES) as sink:
             writer, doc_ids = SeekableWriter(sink), []
             for batch in chain([first], batches):
                 encoded = encoder.encode(batch["text"])
@@ -100,12 +97,12 @@ def read_token_files(
     little-endian unsigned 32-bit integers, for ``numpy.frombuffer(ids, "<u4")``. Wanted ids that
     are null, repeated or unknown add no rows. A frame that fails its checksum stops the read.
     """
-    address, layout = _data_address(spark, folder), arrow_schema(TOKENS_SCHEMA)
+    uri, layout = Location(spark, f"{folder}/data").uri(), arrow_schema(TOKENS_SCHEMA)
 
     def read_files(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files, data_path = FileSystem.from_uri(address)
+        files = open_tree(uri)
         for request in chain.from_iterable(batch.to_pylist() for batch in batches):
-            with files.open_input_file(f"{data_path}/{request['file']}") as source:
+            with files.open_input_file(request["file"]) as source:
                 reader = SeekableReader(source)
                 frames = request.get("frames", range(reader.frame_count))
                 for rows in _documents(reader, frames, request["start"]):
@@ -136,9 +133,3 @@ def _documents(reader: SeekableReader, frames: Iterable[int], start: int) -> Ite
 
 def _index(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(INDEX_SCHEMA).parquet(f"{folder}/index")
-
-
-def _data_address(spark: SparkSession, folder: str) -> str:
-    """The folder of the compressed files, as a URI in PyArrow's spelling."""
-    qualified = Location(spark, f"{folder}/data").qualified()
-    return quote(qualified.replace("s3a://", "s3://", 1), safe=":/@")

@@ -10,9 +10,13 @@ from fillscope.plans.lookup import Lookup
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, size: int) -> DataFrame:
     """``text`` and ``label`` of the documents of at most ``size`` labels, drawn by a hash.
 
-    The draw is the same in every run, and ``size`` bounds what is broadcast.
+    The draw is the same in every run, and ``size`` bounds what is broadcast. About twice as many
+    labels reach the final sort, however many there are.
     """
-    drawn = labels.select("doc_id", label).dropna().orderBy(F.xxhash64("doc_id"), label).limit(size)
+    usable = labels.select("doc_id", label).dropna()
+    lot = F.expr(f"shiftrightunsigned(xxhash64(doc_id), 11) / {2**53}")
+    likely = usable.where(lot * usable.count() < 2 * size + 100)
+    drawn = likely.orderBy(lot, label).limit(size)
     return docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id").drop("doc_id")
 
 

@@ -31,8 +31,8 @@ def exact_duplicates(
 
     Returns, for every row of ``docs`` (``doc_id``, ``text``): ``doc_id``, ``keep_id``,
     ``group_size``, ``kept`` and ``text_sha256`` of the lower-cased text. Fewer ``fingerprint_bits``
-    send more texts to verification, and larger groups are verified in parts of about
-    ``copies_per_part`` rows. Neither changes the result.
+    send more texts to verification, and groups of more than ``copies_per_part`` rows are verified
+    in parts. Neither changes the result.
 
     A null text equals the empty one, and texts of any length are compared whole. Repeated rows all
     count, and rows that tie on the largest id are all marked as kept. A null id ranks lowest. An
@@ -94,10 +94,16 @@ def _digests(texts: pa.Array) -> list[pa.Array]:
 
 
 def _verified(suspects: DataFrame, copies_per_part: int) -> DataFrame:
-    """Group by the text itself. The filter's count tells into how many parts to salt a group."""
-    salt = f"pmod(xxhash64(doc_id), ceil(copies / {copies_per_part}))"
+    """Group by the text itself, first in parts and then over the parts.
+
+    The filter's count tells how many parts a group needs. With at most its square root, neither a
+    part nor the list of parts gets large. A task puts all its copies in one part, and so sends the
+    text only once.
+    """
+    salt = f"spark_partition_id() % ceil(least(copies / {copies_per_part}, sqrt(copies)))"
     parts = checkpoint(
-        suspects.groupBy("fingerprint", *named(salt=salt), "text_sha256", "text")
+        suspects.withColumn("salt", F.expr(salt))
+        .groupBy("fingerprint", "salt", "text_sha256", "text")
         .agg(*named(members="collect_list(struct(doc_id))", largest="max(doc_id)", size="count(*)"))
         .withColumn("part", F.monotonically_increasing_id())
     )

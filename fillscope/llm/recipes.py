@@ -1,6 +1,7 @@
 """The settings and models with which a corpus folder is prepared, by queries and pipeline."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fillscope.functions.expressions import named
 from fillscope.llm.domains import DomainClassifier, fit_domain_classifier
@@ -42,10 +43,12 @@ def domain_classifier(
 ) -> DomainClassifier:
     """A classifier of languages, fitted to at most ``max_examples`` of the reviewed documents.
 
-    Those are the ones with a row in ``labels``. No other document's ``lang`` is trusted.
+    Those are the ones with a row in ``labels``. No other document's ``lang`` is trusted. Languages
+    without a target weight form one domain, 'other'.
     """
     docs = documents(spark, data_dir)
-    reviewed = docs.selectExpr("doc_id", "lang AS domain").join(
+    domain = F.when(~docs.lang.isin(list(TARGET_WEIGHTS)), "other").otherwise(docs.lang)
+    reviewed = docs.select("doc_id", domain.alias("domain")).join(
         read_table(spark, data_dir, "labels"), "doc_id", "left_semi"
     )
     return fit_domain_classifier(labelled_sample(docs, reviewed, "domain", max_examples))

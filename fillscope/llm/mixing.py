@@ -19,8 +19,8 @@ from fillscope.plans.lookup import Lookup
 from fillscope.plans.scratch import checkpoint
 
 STEPS_PER_CHECKPOINT = 4
-# A step that changes the loss by less than this share has reached the best that is possible.
-STALLED = 1e-6
+# Once a step changes the loss by less than this share, further ones are not worth their passes.
+STALLED = 1e-4
 # Soft members bring other domains along, so the scarcest domain cannot be used up entirely.
 HEADROOM = 0.98
 

@@ -1,6 +1,6 @@
 """From raw documents to training ids: filter, deduplicate, mix and encode.
 
-Each stage takes ``(spark, docs, data_dir)`` and works on all that the stage before it kept. All but
+Each stage takes ``(spark, docs, sf_dir)`` and works on all that the stage before it kept. All but
 the last return rows of ``docs`` with their columns unchanged, so an extra column never clashes. In
 every stage a null text counts as empty, texts count whole, and an empty table stays empty.
 """
@@ -15,33 +15,33 @@ from fillscope.llm.simhash import near_duplicates
 from fillscope.plans.scratch import Stage
 
 
-def drop_low_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the rows that the folder's quality classifier rejects, whatever their id."""
-    return recipes.quality_classifier(spark, data_dir).accepted(docs)
+    return recipes.quality_classifier(spark, sf_dir).accepted(docs)
 
 
-def drop_exact_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of equal texts, keep the largest id. Repeated rows stay once, and rows without an id stay."""
     return kept_documents(docs, exact_duplicates(docs))
 
 
-def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each SimHash group, keep the smallest id. Repeats and null ids are as for exact copies."""
     groups = near_duplicates(docs, recipes.SHINGLE_WORDS, recipes.MAX_BIT_DISTANCE)
     return kept_documents(docs, groups)
 
 
-def mix_to_targets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+def mix_to_targets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Thin out the plentiful domains until the target weights hold.
 
     No rate exceeds 1, since repeating documents would undo the two stages before. Rows with the
     same id stay or go together, and rows without an id stay.
     """
-    memberships = recipes.domain_classifier(spark, data_dir).memberships(docs)
+    memberships = recipes.domain_classifier(spark, sf_dir).memberships(docs)
     return fit_mix(memberships, recipes.TARGET_WEIGHTS, max_rate=1.0).resample(docs)
 
 
-def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give every row its SentencePiece ids, and tell whether they decode to its text."""
     return recipes.checked_pieces(docs)
 

@@ -6,11 +6,18 @@ from itertools import batched
 from pyspark.sql import functions as F
 
 from fillscope.functions.times import DAY_MS
-from fillscope.storage.catalog import FILLS, LANDED_FILES, LEDGER, REJECTED_FILES, UNREADABLE_FILES
+from fillscope.storage import catalog
+from fillscope.storage.catalog import FILLS
 from fillscope.storage.facts import COMPACT_DAYS, noted_days
 from fillscope.storage.store import Store, Table
 
-BOOKKEEPING = (LANDED_FILES, UNREADABLE_FILES, LEDGER, REJECTED_FILES)
+BOOKKEEPING = (
+    catalog.LANDED_FILES,
+    catalog.UNREADABLE_FILES,
+    catalog.LEDGER,
+    catalog.FILE_TOTALS,
+    catalog.REJECTED_FILES,
+)
 
 
 def compact_fills(
@@ -37,7 +44,7 @@ def compact_fills(
 
 
 def merge_appends(store: Store, tables: Iterable[Table] = BOOKKEEPING) -> None:
-    """Rewrite unpartitioned tables, which gain a folder with every run or batch, into one each."""
+    """Rewrite unpartitioned tables into one folder each, without waiting for them to be folded."""
     with store.transaction() as changes:
         for table in tables:
             if len(changes.folders(table)) > 1:

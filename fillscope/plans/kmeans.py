@@ -14,7 +14,6 @@ from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import DataFrame, Row
-from pyspark.sql import functions as F
 
 from fillscope.functions.expressions import named
 from fillscope.plans.seeding import Cells, seed_cells

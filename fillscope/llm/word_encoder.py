@@ -82,9 +82,10 @@ class WordEncoder:
 
         kinds = self._cuts[data[:-1].astype(np.uint16) << 8 | data[1:]]
         is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[:-2] = kinds == _CUT_BEFORE
-        is_cut[1:-1] |= kinds == _CUT_BETWEEN
         is_cut[text_starts] = True
+        # A pair of bytes from two texts says nothing about either.
+        is_cut[:-2] |= (kinds == _CUT_BEFORE) & ~is_cut[1:-1]
+        is_cut[1:-1] |= kinds == _CUT_BETWEEN
         cuts = np.flatnonzero(is_cut).astype(np.int32)
         words = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
         return np.searchsorted(cuts, text_starts), words

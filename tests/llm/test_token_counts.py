@@ -2,7 +2,7 @@ import random
 
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
@@ -30,6 +30,7 @@ def encoder():
 
 
 @settings(max_examples=300, deadline=None)
+@example(["ends in white space\n\n", "next text"])
 @given(st.lists(st.text() | st.lists(st.sampled_from(FRAGMENTS)).map("".join)))
 def test_encoding_word_by_word_gives_the_ids_of_whole_texts(encoder, ids_of, texts):
     found = encoder.encode(pa.array(["sliced off", *texts])[1:])

@@ -22,16 +22,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fillscope.functions.expressions import named
 from fillscope.functions.frames import arrow_schema
-from fillscope.llm.batches import WHOLE_TEXT, bounded
+from fillscope.llm.batches import SLICE_BYTES, WHOLE_TEXT, bounded
 from fillscope.llm.seekable import SeekableReader, SeekableWriter
 from fillscope.llm.vocabularies import BYTE_BPE, read_vocabulary
 from fillscope.llm.word_encoder import WordEncoder
 from fillscope.paths import Location, open_tree
+from fillscope.session import changed_settings
 
 INDEX_SCHEMA = "doc_id bigint, file string, frame int, n_tokens bigint"
 FILES_SCHEMA = "file string, start bigint, n_tokens bigint"
 TOKENS_SCHEMA = "doc_id bigint, start bigint, n_tokens bigint, ids binary"
 WRITE_BUFFER_BYTES = 1024 * 1024
+# A writing task already holds its sorted texts, so it hands them to Python a slice at a time.
+SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(SLICE_BYTES * 9 // 10)}
 
 
 def write_token_files(
@@ -82,7 +85,8 @@ def write_token_files(
         .repartitionByRange(tasks, "doc_id", "tie")
         .sortWithinPartitions("doc_id", "tie")
     )
-    in_order.mapInArrow(write_file, INDEX_SCHEMA).write.parquet(f"{folder}/index")
+    with changed_settings(spark, SMALL_BATCHES):
+        in_order.mapInArrow(write_file, INDEX_SCHEMA).write.parquet(f"{folder}/index")
     sizes = _index(spark, folder).groupBy("file").agg(*named(n_tokens="sum(n_tokens)"))
     start = "sum(n_tokens) OVER (ORDER BY file) - n_tokens"
     sizes.select("file", *named(start=start), "n_tokens").write.parquet(f"{folder}/files")

@@ -5,4 +5,5 @@ folder, and returns a DataFrame with amounts as doubles. Those that run a job do
 under ``spark.checkpoint.dir`` and leave the folder unchanged.
 
 Analyses of fills also take a store as their folder, and then read its rollups and profiles.
+So do those of chain blocks, once these have been landed there.
 """

@@ -35,7 +35,7 @@ def embedding_duplicates(
     vectors: DataFrame,
     min_cosine: float = 0.93,
     recall: float = 0.999,
-    block_rows: int = 1_024,
+    block_rows: int = 384,
     seed: int = 0,
 ) -> DataFrame:
     """Link rows (``vec_id``, ``embedding``, ``label``) of equal label from ``min_cosine`` on.

@@ -3,6 +3,9 @@
 Each partition counts its texts' fingerprints in filters, one for each shard of the fingerprint
 space, and the filters of a shard are merged. A text whose fingerprint was counted once is unique.
 Only the others are grouped by their bytes.
+
+Those are found again by their *spelling*, a hash of the text as it is written, which Spark computes
+without Python. A unique text that shares a spelling by chance is merely verified too.
 """
 
 import hashlib
@@ -18,10 +21,12 @@ from fillscope.functions.expressions import named
 from fillscope.functions.frames import arrow_schema
 from fillscope.llm.batches import WHOLE_TEXT, derive, utf8
 from fillscope.llm.quotient_filter import QuotientFilter
+from fillscope.llm.screening import ScreenedLookup
 from fillscope.plans.lookup import Lookup
 from fillscope.plans.scratch import checkpoint
 
 FINGERPRINTS_PER_SHARD = 2_000_000
+DIGEST_SCHEMA = "text_sha256 string"
 
 
 def exact_duplicates(
@@ -43,14 +48,23 @@ def exact_duplicates(
     leading_bits = "CAST(conv(left(text_sha256, 15), 16, 10) AS BIGINT)"
     fingerprint = F.expr(f"shiftright({leading_bits}, {60 - fingerprint_bits})")
 
-    digests = derive(docs, WHOLE_TEXT, lambda: _digests, "text_sha256 string")
+    texts = docs.select("doc_id", *named(text=WHOLE_TEXT, spelling=f"xxhash64({WHOLE_TEXT})"))
+    digests = derive(texts, "text", lambda: _digests, DIGEST_SCHEMA, ["doc_id", "spelling"])
     digests = checkpoint(digests.withColumn("fingerprint", fingerprint))
     repeated = Lookup(repeated_fingerprints(digests, fingerprint_bits), "fingerprint")
-    unique = repeated.missing(digests).select(
+    by_spelling = repeated.attach(digests).where("copies > 1").groupBy("spelling")
+    routed = ScreenedLookup(by_spelling.agg(*named(copies="max(copies)")), "spelling")
+
+    unique = routed.missing(digests).select(
         "doc_id", "text_sha256", *named(keep_id="doc_id", group_size="1L")
     )
-    texts = derive(docs, WHOLE_TEXT, lambda: _digests_and_texts, "text_sha256 string, text string")
-    suspects = repeated.attach(texts.withColumn("fingerprint", fingerprint)).where("copies > 1")
+    suspects = derive(
+        routed.attach(texts).where("copies > 1"),
+        "text",
+        lambda: _digests_and_texts,
+        f"{DIGEST_SCHEMA}, text string",
+        keep=["doc_id", "copies"],
+    ).withColumn("fingerprint", fingerprint)
     return unique.unionByName(_verified(suspects, copies_per_part)).selectExpr(
         "doc_id", "keep_id", "group_size", "doc_id <=> keep_id AS kept", "text_sha256"
     )

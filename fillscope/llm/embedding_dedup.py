@@ -7,10 +7,15 @@ keep a bucket of millions affordable without losing a link:
 - A crowded bucket is cut into blocks, and each pair of blocks is a task of its own.
 - Vectors within half the threshold's angle of one centre form a *clique*. They are all linked, by
   the triangle inequality, so they are counted and never compared with each other.
+
+A billion vectors need hundreds of tables, and a vector is shuffled once for each. The tables are
+therefore searched in checkpointed passes, which bounds the size of any one shuffle and what a lost
+executor can undo.
 """
 
 import math
 from collections.abc import Iterable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +33,8 @@ from fillscope.plans.scratch import checkpoint
 MAX_CLIQUES = 1_024
 NO_CLIQUE = 0
 ROUNDING_MARGIN = 1e-9
+# Most close pairs have met in one of the first tables, so those are asked a few at a time.
+TABLES_PER_RECHECK = 16
 TILE = ("bucket", "low_block", "high_block", "scope", "table")
 
 
@@ -37,12 +44,14 @@ def embedding_duplicates(
     recall: float = 0.999,
     block_rows: int = 384,
     seed: int = 0,
+    tables_per_pass: int = 32,
 ) -> DataFrame:
     """Link rows (``vec_id``, ``embedding``, ``label``) of equal label from ``min_cosine`` on.
 
     Returns, for every row: ``vec_id``, ``n_links`` to other vectors, ``component_id`` as the
     smallest id that it reaches, and ``kept`` for that one. No pair below the threshold is linked.
     One at the threshold is found with probability ``recall``, and closer ones more surely.
+    ``block_rows`` and ``tables_per_pass`` only shape the plan.
 
     A row links with nothing if its id or label is null, or its vector is null, empty, zero or has a
     null or non-finite component. Vectors of any length count whole, but only equal lengths are
@@ -53,16 +62,20 @@ def embedding_duplicates(
         raise ValueError("The cosine must be in (0, 1] and the recall in (0, 1)")
     largest_label = vectors.groupBy("label").count().selectExpr("max(count)").first()[0] or 0
     hashing = StableHashing.planned(largest_label, min_cosine, recall, seed=seed)
-    points = _with_cliques(checkpoint(_hashed(vectors, hashing)), min_cosine, block_rows)
+    passes = _ranges(hashing.tables, tables_per_pass)
+    points = _with_cliques(_hashed(_usable(vectors), hashing, passes[0]), min_cosine, block_rows)
 
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for tile in runs(batches, TILE):
             if tile.num_rows > 1:
                 yield from _tile_links(tile, hashing, min_cosine)
 
-    tiles = _tiles(points, block_rows).repartition(*TILE).sortWithinPartitions(*TILE)
-    compared = tiles.mapInArrow(compare, "vec_id bigint, links bigint, root bigint")
-    linked = checkpoint(compared.union(_clique_links(points)))
+    def search(tables: range) -> DataFrame:
+        hashed = _hashed(points, hashing, tables) if tables.start else points
+        tiles = _tiles(hashed, tables, block_rows).repartition(*TILE).sortWithinPartitions(*TILE)
+        return checkpoint(tiles.mapInArrow(compare, "vec_id bigint, links bigint, root bigint"))
+
+    linked = reduce(DataFrame.union, map(search, passes), checkpoint(_clique_links(points)))
     counts = linked.groupBy("vec_id").agg(*named(links="sum(links)"))
     components = connected_components(linked.select("vec_id", "root")).toDF("vec_id", "component")
     result = named(
@@ -74,18 +87,13 @@ def embedding_duplicates(
     return vectors.select("vec_id").join(found, "vec_id", "left").select("vec_id", *result)
 
 
-def _hashed(vectors: DataFrame, hashing: StableHashing) -> DataFrame:
-    """The usable vectors with their ``keys``. Those of one ``scope`` are comparable."""
+def _ranges(count: int, size: int) -> list[range]:
+    return [range(first, min(first + size, count)) for first in range(0, count, size)]
 
-    def kernel(embeddings: pa.Array) -> list[pa.Array]:
-        lengths = embeddings.value_lengths().to_numpy()
-        keys = np.zeros((len(lengths), hashing.tables), np.int64)
-        for length in np.unique(lengths):
-            keys[lengths == length] = hashing.keys(_units(embeddings.filter(lengths == length)))
-        offsets = np.arange(0, keys.size + 1, hashing.tables, dtype=np.int32)
-        return [pa.ListArray.from_arrays(offsets, keys.ravel())]
 
-    usable = (
+def _usable(vectors: DataFrame) -> DataFrame:
+    """The vectors that can be linked. Those of one ``scope`` are comparable."""
+    return (
         vectors.where("vec_id IS NOT NULL AND label IS NOT NULL")
         .where("forall(embedding, x -> abs(x) < double('inf')) AND exists(embedding, x -> x != 0)")
         .select("vec_id", "embedding", *named(scope="concat(size(embedding), ':', label)"))
@@ -93,7 +101,22 @@ def _hashed(vectors: DataFrame, hashing: StableHashing) -> DataFrame:
         .agg(*named(point="min(struct(embedding, scope))"))
         .select("vec_id", "point.*")
     )
-    return derive(usable, "embedding", lambda: kernel, "keys array<bigint>", keep=usable.columns)
+
+
+def _hashed(points: DataFrame, hashing: StableHashing, tables: range) -> DataFrame:
+    """The points with their ``keys`` in those tables, checkpointed."""
+
+    def kernel(embeddings: pa.Array) -> list[pa.Array]:
+        lengths = embeddings.value_lengths().to_numpy()
+        keys = np.zeros((len(lengths), len(tables)), np.int64)
+        for length in np.unique(lengths):
+            chosen = lengths == length
+            keys[chosen] = hashing.keys(_units(embeddings.filter(chosen)), tables)
+        offsets = np.arange(0, keys.size + 1, len(tables), dtype=np.int32)
+        return [pa.ListArray.from_arrays(offsets, keys.ravel())]
+
+    hashed = derive(points, "embedding", lambda: kernel, "keys array<bigint>", points.columns)
+    return checkpoint(hashed)
 
 
 def _units(embeddings: pa.Array) -> np.ndarray:
@@ -156,14 +179,16 @@ def _clique_links(points: DataFrame) -> DataFrame:
     return members.join(F.broadcast(cliques), ["scope", "clique"]).select("vec_id", "links", "root")
 
 
-def _tiles(points: DataFrame, block_rows: int) -> DataFrame:
+def _tiles(points: DataFrame, tables: range, block_rows: int) -> DataFrame:
     """Each vector once for every table and every block of its bucket that it must meet.
 
     A block's number has its clique in the upper half. An ordinary bucket is the single block 0.
     """
-    entries = points.selectExpr(
-        "vec_id", "scope", "clique", "embedding", "posexplode(keys) AS (table, key)"
-    ).withColumn("bucket", F.xxhash64("scope", "table", "key"))
+    entries = (
+        points.selectExpr("* EXCEPT (keys)", "posexplode(keys) AS (table, key)")
+        .withColumn("table", F.col("table") + tables.start)
+        .withColumn("bucket", F.xxhash64("scope", "table", "key"))
+    )
     blocks = f"map_from_entries(collect_list(struct(clique, ceil(count / {block_rows}))))"
     crowded = (
         entries.groupBy("bucket", "clique")
@@ -199,12 +224,24 @@ def _tile_links(
     left, right = rows[close[0]], columns[close[1]]
     new = (left < right) | (low != high)
     new &= (cliques[left] != cliques[right]) | (cliques[left] == NO_CLIQUE)
-    left, right = left[new], right[new]
-    if left.size and table:
-        for keys in hashing.keys(units).T[:table]:
-            new = keys[left] != keys[right]
-            left, right = left[new], right[new]
+    left, right = _not_met_before(units, left[new], right[new], hashing, table)
     if left.size:
         nodes, roots = smallest_reachable(ids[left], ids[right])
         links = np.bincount(np.searchsorted(nodes, ids[np.r_[left, right]]))
         yield pa.record_batch({"vec_id": nodes, "links": links, "root": roots})
+
+
+def _not_met_before(
+    units: np.ndarray, left: np.ndarray, right: np.ndarray, hashing: StableHashing, table: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs of rows that share no key in an earlier table. Only their vectors are hashed."""
+    key_of_row = np.zeros(len(units), np.int64)
+    for earlier in _ranges(table, TABLES_PER_RECHECK):
+        if not left.size:
+            break
+        paired = np.flatnonzero(np.bincount(np.r_[left, right]))
+        for keys in hashing.keys(units[paired], earlier).T:
+            key_of_row[paired] = keys
+            apart = key_of_row[left] != key_of_row[right]
+            left, right = left[apart], right[apart]
+    return left, right

@@ -42,11 +42,14 @@ class StableHashing:
         tables = math.ceil(math.log(1 - recall, 1 - near**projections))
         return cls(tables, projections, width, seed)
 
-    def keys(self, units: np.ndarray) -> np.ndarray:
-        """One row of 64-bit keys for each row of ``units``."""
+    def keys(self, units: np.ndarray, tables: range | None = None) -> np.ndarray:
+        """For each row of ``units``, its 64-bit key in consecutive ``tables``, by default all."""
+        tables = range(self.tables) if tables is None else tables
         directions, shifts, mixers = self._draws(units.shape[1])
-        cells = np.floor(np.rint(units * GRID) @ directions / (GRID**2 * self.width) + shifts)
-        return cells.astype(np.int64).reshape(-1, self.tables, self.projections) @ mixers
+        used = slice(tables.start * self.projections, tables.stop * self.projections)
+        projected = np.rint(units * GRID) @ directions[:, used] / (GRID**2 * self.width)
+        cells = np.floor(projected + shifts[used]).astype(np.int64)
+        return cells.reshape(len(units), len(tables), self.projections) @ mixers
 
     def _draws(self, dimensions: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         if dimensions not in self._drawn:

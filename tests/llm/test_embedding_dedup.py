@@ -43,6 +43,7 @@ def test_planned_hashing_keeps_its_recall_and_its_buckets_small(vectors):
     assert (keys == hashing.keys(turned(points, 0.93, rng))).any(axis=1).mean() > 0.93
     assert (keys == hashing.keys(turned(points, 0.0, rng))).mean() <= 4 * 128 / vectors + 2e-5
     assert np.array_equal(hashing.keys(points[7:8]), keys[7:8])
+    assert np.array_equal(hashing.keys(points, range(1, 3)), keys[:, 1:3])
 
 
 def test_the_sample_vectors(spark, data_dir, corpus_sql):
@@ -73,6 +74,17 @@ def test_crowded_buckets_with_and_without_cliques(spark, monkeypatch, max_clique
     assert bag(found) == bag(by_brute_force(matrix, labels))
 
 
+def test_a_pair_that_meets_in_several_passes_counts_once(spark):
+    rng = np.random.default_rng(3)
+    centres = np.repeat(units(rng.normal(size=(40, 16))), [90] + [4] * 39, axis=0)
+    matrix, labels = turned(centres, 0.97, rng), np.zeros(len(centres), int)
+    tables = StableHashing.planned(len(matrix), 0.93, CERTAIN).tables
+    found = embedding_duplicates(
+        as_table(spark, matrix, labels), recall=CERTAIN, block_rows=60, tables_per_pass=tables // 3
+    )
+    assert bag(found) == bag(by_brute_force(matrix, labels))
+
+
 def test_awkward_vectors(spark, as_if_large):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]]
     alone = [(n, vector, 1) for n, vector in enumerate(unusable * 2)]

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fillscope.functions.expressions import double_literal, named, quoted
-from fillscope.plans.lookup import Lookup
+from fillscope.llm.screening import ScreenedLookup
 from fillscope.plans.scratch import checkpoint
 
 STEPS_PER_CHECKPOINT = 4
@@ -44,7 +44,7 @@ class Mix:
         copies = f"copies_{uuid.uuid4().hex}"
         changed = self.rates.where("copies != 1").select("doc_id", F.col("copies").alias(copies))
         repeats = F.explode(F.array_repeat(F.lit(0), F.coalesce(copies, F.lit(1))))
-        repeated = Lookup(changed, "doc_id").attach(docs).withColumn(copies, repeats)
+        repeated = ScreenedLookup(changed, "doc_id").attach(docs).withColumn(copies, repeats)
         return repeated.select([f"`{name}`" for name in docs.columns])
 
 

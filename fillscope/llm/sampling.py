@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fillscope.functions.expressions import named
-from fillscope.plans.lookup import Lookup
+from fillscope.llm.screening import ScreenedLookup
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, size: int) -> DataFrame:
@@ -24,11 +24,11 @@ def kept_documents(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose ``doc_id`` has a verdict of ``kept``, with all their columns.
 
     Rows that repeat both id and text stay once. Rows without an id cannot be judged and all stay.
-    Only the exceptions are joined, so the texts are not shuffled while those are few.
+    Only the exceptions are joined, so most texts are not shuffled.
     """
     by_id = verdicts.where("doc_id IS NOT NULL").groupBy("doc_id")
     judged = by_id.agg(*named(kept="bool_or(kept)", repeated="count(*) > 1"))
-    exceptions = Lookup(judged.where("repeated OR NOT kept").drop("repeated"), "doc_id")
+    exceptions = ScreenedLookup(judged.where("repeated OR NOT kept").drop("repeated"), "doc_id")
     kept = exceptions.missing(docs)
     repeated = exceptions.table.where("kept")
     if not repeated.isEmpty():

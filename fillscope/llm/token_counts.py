@@ -17,10 +17,10 @@ from pyspark.sql import DataFrame
 from fillscope.functions.expressions import named
 from fillscope.functions.frames import arrow_schema
 from fillscope.llm.batches import WHOLE_TEXT, Kernel, derive
+from fillscope.llm.screening import ScreenedLookup
 from fillscope.llm.segment_tree import Leaf, Place, SegmentTree
 from fillscope.llm.vocabularies import BYTE_BPE, read_vocabulary
 from fillscope.llm.word_encoder import CONTEXT_AFTER, CONTEXT_BEFORE, WordEncoder
-from fillscope.plans.lookup import Lookup
 from fillscope.plans.parallel import spread
 
 WORDS_PER_LEAF = 32
@@ -55,7 +55,7 @@ def with_edits(counted: DataFrame, edits: DataFrame) -> DataFrame:
     """Add ``edits`` from a table of ``doc_id``, ``start``, ``end`` and ``replacement``."""
     listed = named(edits="collect_set(struct(start, end, replacement))")
     lists = edits.groupBy("doc_id").agg(*listed)
-    return Lookup(lists, "doc_id").attach(counted.drop("edits"))
+    return ScreenedLookup(lists, "doc_id").attach(counted.drop("edits"))
 
 
 def apply_edits(counted: DataFrame, tokenizer: str = BYTE_BPE) -> DataFrame:

@@ -5,14 +5,20 @@ the last return rows of ``docs`` with their columns unchanged, so an extra colum
 every stage a null text counts as empty, texts count whole, and an empty table stays empty.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
+from fillscope import Store, build_session
 from fillscope.llm import recipes
 from fillscope.llm.exact_dedup import exact_duplicates
 from fillscope.llm.mixing import fit_mix
 from fillscope.llm.sampling import kept_documents
 from fillscope.llm.simhash import near_duplicates
+from fillscope.llm.stages import run_stages
 from fillscope.plans.scratch import Stage
+from fillscope.session import size_shuffles
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -67,3 +73,20 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             previous.discard()
         docs, previous = written.rows, written
     return docs
+
+
+def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+    """Run the stages into a store, which keeps every result. A second attempt resumes the first."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("corpus", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("store", help="folder for the results")
+    options = parser.parse_args(arguments)
+
+    spark = spark or build_session()
+    size_shuffles(spark, options.corpus)
+    for result in run_stages(STAGES, options.corpus, Store(spark, options.store)):
+        print(f"{result.name}: {result.rows_out:,} of {result.rows_in:,} rows in {result.folder}")
+
+
+if __name__ == "__main__":
+    main()

@@ -51,6 +51,17 @@ def test_a_run_repeats_the_stages_exactly(spark, corpus_dir, outputs):
     assert bag(found) == bag(outputs[-1].n_pieces.items())
 
 
+def test_the_command_stores_every_stage_as_plain_parquet(
+    spark, corpus_dir, outputs, tmp_path, capsys
+):
+    corpus_pipeline.main([corpus_dir, str(tmp_path)], spark)
+    lines = capsys.readouterr().out.splitlines()
+    for line, name, before, after in zip(lines, STAGES, outputs[:-1], outputs[1:], strict=True):
+        summary, folder = line.split(" rows in ")
+        assert summary == f"{name}: {len(after):,} of {len(before):,}"
+        assert bag(spark.read.parquet(folder).select("doc_id")) == bag(zip(after.index))
+
+
 @pytest.mark.parametrize("name", STAGES)
 def test_stages_take_awkward_rows_and_empty_tables(spark, data_dir, side_by_side, name):
     def check(name: str) -> None:

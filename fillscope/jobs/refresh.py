@@ -154,6 +154,9 @@ def _write_snapshots(
             _write_profiles(changes, market)
         elif table == catalog.SMART_MONEY_USERS:
             changes.replace(table, SNAPSHOTS[table](market))
+        elif table == catalog.DATASET_STATS and catalog.TRADER_PROFILES in tables:
+            totals = summaries.profiled_dataset_stats(market.profiles, market.coin_daily)
+            independent.append(partial(changes.replace, table, totals))
         else:
             independent.append(partial(changes.replace, table, SNAPSHOTS[table](market)))
     run_together(changes.spark, independent)

@@ -4,7 +4,7 @@
 again, the activity rows that the rollups are made from.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fillscope.functions.amounts import money_sum, percent
@@ -33,18 +33,22 @@ def dataset_stats(activity: DataFrame, traded_coins: DataFrame | None = None) ->
             last="max(day)",
         )
     )
-    return cells.agg(
-        *named(total_fills="coalesce(sum(fills), 0)", total_traders="count(DISTINCT user_address)"),
-        coins.alias("total_coins"),
-        *named(
-            total_volume=VOLUME.total(),
-            total_pnl=money_sum("pnl"),
-            total_fees=money_sum("fees"),
-            first_day="min(first)",
-            last_day="max(last)",
-            days_of_data=f"max(last) / {DAY_MS} - min(first) / {DAY_MS}",
-        ),
+    return _dataset_totals(cells, "count(DISTINCT user_address)", coins)
+
+
+def profiled_dataset_stats(profiles: DataFrame, traded_coins: DataFrame) -> DataFrame:
+    """:func:`dataset_stats` from the profiles, which need not be grouped by trader again."""
+    cells = profiles.selectExpr(
+        "user_address",
+        "total_fills AS fills",
+        "total_volume AS volume",
+        "realized_pnl AS pnl",
+        "fees_paid AS fees",
+        "first_trade_time AS first",
+        "last_trade_time AS last",
     )
+    coins = traded_coins.agg(F.count_distinct("coin")).scalar()
+    return _dataset_totals(cells, "count(user_address)", coins)
 
 
 def maker_taker_stats(activity: DataFrame) -> DataFrame:
@@ -125,6 +129,21 @@ def dashboard_summary(profiles: DataFrame) -> DataFrame:
     )
 
 
+def _dataset_totals(cells: DataFrame, traders: str, coins: Column) -> DataFrame:
+    return cells.agg(
+        *named(total_fills="coalesce(sum(fills), 0)", total_traders=traders),
+        coins.alias("total_coins"),
+        *named(
+            total_volume=VOLUME.total(),
+            total_pnl=money_sum("pnl"),
+            total_fees=money_sum("fees"),
+            first_day="min(first)",
+            last_day="max(last)",
+            days_of_data=f"max(last) / {DAY_MS} - min(first) / {DAY_MS}",
+        ),
+    )
+
+
 def _role_counts(activity: DataFrame) -> DataFrame:
     return activity.agg(
         *named(

@@ -12,6 +12,7 @@ from fillscope import Market, Store
 from fillscope.functions.times import HOUR_MS
 from fillscope.jobs import backfill, compact, ingest, load, publish, refresh, views
 from fillscope.operators.profiles import ClassRules
+from fillscope.operators.summaries import dataset_stats
 from fillscope.sources.archive import ArchiveFolder, ArchiveTable
 from fillscope.sources.conform import conform_fills
 from fillscope.sources.landing import LandingFolder, LandingTable
@@ -286,6 +287,16 @@ class TestRefresh:
         direct = Market(table(store.spark, "fills", rows + later)).profiles
         assert_same_rows(after.drop("updated_at"), direct.drop("updated_at"))
 
+    def test_the_totals_are_current_with_or_without_new_profiles(self, store):
+        rows = awkward_fills(200)
+        for count, names in ((100, None), (200, ["dataset_stats"])):
+            add_fills(store, rows[count - 100 : count])
+            refresh.refresh_rollups(store, snapshots=False)
+            refresh.refresh_snapshots(store, names)
+            direct = dataset_stats(Market(table(store.spark, "fills", rows[:count])).activity)
+            assert store.read(catalog.DATASET_STATS).dtypes == direct.dtypes
+            assert_same_rows(store.read(catalog.DATASET_STATS), direct)
+
     def test_class_rules_are_kept_with_the_store(self, store):
         def smart(rules: ClassRules | None = None) -> list[tuple]:
             return rows_of(Market(stored=store.snapshot(), rules=rules).smart_users)

@@ -23,6 +23,8 @@ SETTINGS = {
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
     # Reports share most of their generated code, which the default cache is too small to keep.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # HotSpot never compiles a longer method, and exact ratios of a profile can generate one.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Spark describes the plan anew after every stage, whether or not anyone is watching.
     "spark.sql.ui.explainMode": "simple",
     "spark.python.sql.dataFrameDebugging.enabled": "false",

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fillscope.functions.times import DAY_MS
 from fillscope.operators import profiles, rollups, smart_money
 from fillscope.plans.lookup import Lookup
+from fillscope.plans.parallel import group_if_small
 from fillscope.plans.scratch import checkpoint
 from fillscope.sources.tables import read_table
 from fillscope.storage import catalog
@@ -72,13 +73,12 @@ class Market:
     @cached_property
     def activity(self) -> DataFrame:
         """The additive measures that all rollups are summed from."""
-        activity = rollups.fill_activity(self.fills)
-        return checkpoint(rollups.condense(activity)) if self._reuse else activity
+        return self._by_trader if self._reuse else rollups.fill_activity(self.fills)
 
     @cached_property
     def trader_daily(self) -> DataFrame:
         """One row per day and trader."""
-        return self.table(catalog.TRADER_DAILY, lambda: rollups.trader_daily(self.activity))
+        return self.table(catalog.TRADER_DAILY, lambda: rollups.trader_daily(self._by_trader))
 
     @cached_property
     def coin_daily(self) -> DataFrame:
@@ -125,5 +125,11 @@ class Market:
             return self._stored.read(table)
         return self._kept(derive())
 
+    @cached_property
+    def _by_trader(self) -> DataFrame:
+        """The activity, for sums that read the trader's address in any case."""
+        activity = rollups.fill_activity(group_if_small(self.fills, "user_address"))
+        return checkpoint(rollups.condense(activity)) if self._reuse else activity
+
     def _kept(self, rows: DataFrame) -> DataFrame:
         return checkpoint(rows) if self._reuse else rows

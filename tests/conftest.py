@@ -8,6 +8,7 @@ from pyspark.sql import SparkSession
 
 from fillscope import Store, build_session
 from fillscope.paths import Location
+from fillscope.plans import parallel
 from fillscope.plans.lookup import BROADCAST_LIMIT_SETTING
 from fillscope.session import changed_settings
 
@@ -52,7 +53,8 @@ def store(spark, tmp_path) -> Store:
 
 
 @pytest.fixture
-def as_if_large(spark) -> Iterator[None]:
+def as_if_large(spark, monkeypatch) -> Iterator[None]:
+    monkeypatch.setattr(parallel, "SMALL_SCAN_BYTES", 0)
     with changed_settings(spark, AS_IF_LARGE):
         yield
 

@@ -45,10 +45,11 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 class Stage:
     """Rows computed once into Parquet. For wide rows, of which later steps read only a part."""
 
-    def __init__(self, rows: DataFrame):
+    def __init__(self, rows: DataFrame, row_group_bytes: int | None = None):
         spark = rows.sparkSession
         self._folder = OwnFolder(spark, scratch_path(spark, "stage"))
-        rows.write.parquet(self._folder.path)
+        options = {"parquet.block.size": row_group_bytes} if row_group_bytes else {}
+        rows.write.options(**options).parquet(self._folder.path)
         self.rows = spark.read.schema(rows.schema).parquet(self._folder.path)
 
     def discard(self) -> None:

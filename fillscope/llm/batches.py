@@ -16,12 +16,14 @@ WHOLE_TEXT = "coalesce(text, '')"
 Kernel = Callable[[pa.Array], Sequence[pa.Array]]
 
 
-def bounded(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of at most ``SLICE_BYTES``, or of one row where that is larger."""
+def bounded(
+    batches: Iterable[pa.RecordBatch], slice_bytes: int | None = None
+) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at most so many bytes, or of one row where that is larger."""
     for batch in batches:
-        if batch.num_rows > 1 and batch.nbytes > SLICE_BYTES:
+        if batch.num_rows > 1 and batch.nbytes > (slice_bytes or SLICE_BYTES):
             half = batch.num_rows // 2
-            yield from bounded([batch[:half], batch[half:]])
+            yield from bounded([batch[:half], batch[half:]], slice_bytes)
         elif batch.num_rows:
             yield batch
 
@@ -32,6 +34,7 @@ def derive(
     start_task: Callable[[], Kernel],
     schema: str,
     keep: Sequence[str] = ("doc_id",),
+    slice_bytes: int | None = None,
 ) -> DataFrame:
     """The ``keep`` columns, then those of ``schema`` as computed from the expression ``source``.
 
@@ -46,7 +49,7 @@ def derive(
 
     def compute(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kernel = None
-        for batch in bounded(batches):
+        for batch in bounded(batches, slice_bytes):
             kernel = kernel or start_task()
             yield pa.record_batch([batch["carried"], *kernel(batch["value"])], layout.names)
 

@@ -2,19 +2,23 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fillscope.functions.expressions import named
+from fillscope.functions.expressions import double_literal, named
 from fillscope.llm import (
     embedding_dedup,
     exact_dedup,
     mixing,
+    personal_data,
     recipes,
     secret_scan,
     simhash,
+    token_alignment,
     token_files,
     url_filter,
+    whitening,
 )
 from fillscope.llm.recipes import documents
 from fillscope.llm.tables import read_table
+from fillscope.plans.parallel import spread
 from fillscope.plans.scratch import scratch_path
 
 
@@ -45,27 +49,19 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A document counts as a repository, and its source as the owner.
     """
-
-    def listed(findings: str) -> str:
-        span = "concat_ws(':', f.kind, f.start, f.end)"
-        return f"array_join(transform({findings}, f -> {span}), ',')"
-
-    def counted(condition: str) -> str:
-        return f"bigint(size(filter(findings, f -> {condition})))"
-
     docs = documents(spark, data_dir)
     base = f"filter(findings, f -> f.kind != '{secret_scan.OWNED.kind}')"
     return secret_scan.scan_secrets(docs, repository="doc_id", owner="source").select(
         "doc_id",
         *named(
-            n_assign=counted("f.kind = 'assign'"),
-            n_access=counted("f.kind = 'access'"),
-            n_hex=counted("f.kind = 'hex'"),
-            base_sha256=f"sha2({listed(base)}, 256)",
-            spans=listed("findings"),
-            n_live=counted("f.status = 'live'"),
-            n_example=counted("f.status = 'example'"),
-            live_spans=listed("filter(findings, f -> f.status = 'live')"),
+            n_assign=_counted("f.kind = 'assign'"),
+            n_access=_counted("f.kind = 'access'"),
+            n_hex=_counted("f.kind = 'hex'"),
+            base_sha256=f"sha2({_listed(base)}, 256)",
+            spans=_listed("findings"),
+            n_live=_counted("f.status = 'live'"),
+            n_example=_counted("f.status = 'example'"),
+            live_spans=_listed("filter(findings, f -> f.status = 'live')"),
         ),
     )
 
@@ -106,3 +102,76 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality score, from a model that has not seen the held-out labels."""
     scores = recipes.quality_classifier(spark, data_dir).score(documents(spark, data_dir))
     return scores.select("doc_id", *named(held_out=recipes.HELD_OUT), "score", "predicted")
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The personal data in each document: counts of the certain kinds, and all spans and scores."""
+    kinds = [recognizer.kind for recognizer in personal_data.CERTAIN_RECOGNIZERS]
+    base = f"filter(findings, f -> f.kind IN {tuple(kinds)})"
+    return personal_data.find_personal_data(documents(spark, data_dir)).select(
+        "doc_id",
+        *named(
+            **{f"n_{kind}": _counted(f"f.kind = '{kind}'") for kind in kinds},
+            base_sha256=f"sha2({_listed(base)}, 256)",
+            spans=_listed("findings"),
+            scores="array_join(transform(findings, f -> string(f.score)), ',')",
+        ),
+    )
+
+
+def token_alignments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each document's BPE and SentencePiece tokens align, and how usual its links are."""
+    aligned = token_alignment.align_tokens(spread(documents(spark, data_dir))).select(
+        "doc_id",
+        *named(
+            n_a="bigint(size(a_ids))",
+            n_b="bigint(size(b_ids))",
+            n_groups="bigint(size(a_sizes))",
+            groups_sha256="IF(groups = '', '', sha2(groups, 256))",
+        ),
+        "a_linked",
+        "b_linked",
+    )
+    counts = ("n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum")
+    return token_alignment.score_links(aligned).documents.select("doc_id", *counts, "groups_sha256")
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector, in fixed point, as whitened coordinates on the leading components.
+
+    With ``n`` vectors of sum ``S``, the ``deviation`` of ``x`` is the exact squared length of
+    ``n * x - S``, and null if that does not fit 64 bits. A vector with an entry that has no 64-bit
+    fixed-point form is left out like the other unusable ones.
+    """
+    fixed = read_table(spark, data_dir, "embeddings").select(
+        "vec_id", *named(embedding=f"transform(embedding, entry -> {recipes.FIXED_POINT})")
+    )
+    fitted = whitening.fit_whitening(fixed, recipes.WHITENED_COMPONENTS)
+    count, sums = fitted.centre.count, ", ".join(f"{total}BD" for total in fitted.centre.sums)
+    gap = f"try_cast({count}BD * entry - total AS BIGINT)"
+    gaps = f"zip_with(embedding, array({sums or 0}), (entry, total) -> {gap})"
+    deviation = f"aggregate({gaps}, 0L, (so_far, gap) -> try_add(so_far, try_multiply(gap, gap)))"
+    shares = ", ".join(map(double_literal, fitted.explained))
+    return (
+        fitted.apply(fixed)
+        .select("vec_id", "whitened", *named(deviation=deviation))
+        .selectExpr("vec_id", "deviation", "posexplode(whitened) AS (place, coordinate)")
+        .selectExpr(
+            "vec_id",
+            "place + 1 AS component",
+            f"{count}L AS n",
+            "deviation",
+            "coordinate AS whitened",
+            f"array({shares or '0D'})[place] AS explained",
+            f"{double_literal(fitted.identity_error(fixed))} AS identity_error",
+        )
+    )
+
+
+def _listed(findings: str) -> str:
+    span = "concat_ws(':', f.kind, f.start, f.end)"
+    return f"array_join(transform({findings}, f -> {span}), ',')"
+
+
+def _counted(condition: str) -> str:
+    return f"bigint(size(filter(findings, f -> {condition})))"

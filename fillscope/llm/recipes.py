@@ -14,6 +14,9 @@ from fillscope.llm.url_filter import Rule
 SHINGLE_WORDS = 3
 MAX_BIT_DISTANCE = 2
 MIN_COSINE = 0.93
+WHITENED_COMPONENTS = 32
+# An embedding's entry in steps of 1/64, counted from a million.
+FIXED_POINT = "IF(abs(entry) < 1.4e17D, floor(64 * double(entry)) + 1000000, NULL)"
 # A third of the documents, whose labels are kept for measuring and never learned.
 HELD_OUT = "crc32(CAST(doc_id AS STRING)) % 3 = 1"
 URL_RULES = (

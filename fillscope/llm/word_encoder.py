@@ -23,7 +23,7 @@ _CUT_BEFORE, _CUT_BETWEEN = 1, 2
 _ONE_PRE_TOKEN = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ſ]+")
 # Byte-level vocabularies spell the unprintable bytes as the characters from U+0100 on.
 _UNPRINTABLE = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
-_BYTE_SYMBOLS = {byte: byte for byte in range(256)} | dict(zip(_UNPRINTABLE, range(256, 512)))
+BYTE_SYMBOLS = {byte: byte for byte in range(256)} | dict(zip(_UNPRINTABLE, range(256, 512)))
 
 
 class Words(NamedTuple):
@@ -92,7 +92,7 @@ class WordEncoder:
 
     def _encode_word(self, word: str) -> list[int]:
         if self._byte_level and _ONE_PRE_TOKEN.fullmatch(word):
-            symbols = word.encode().decode("latin-1").translate(_BYTE_SYMBOLS)
+            symbols = word.encode().decode("latin-1").translate(BYTE_SYMBOLS)
             return [token.id for token in self._model.tokenize(symbols)]
         return self._tokenizer.encode(word, add_special_tokens=False).ids
 

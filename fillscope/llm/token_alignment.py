@@ -25,7 +25,7 @@ from fillscope.plans.scratch import Stage, checkpoint
 
 LISTS = ("a_ids", "b_ids", "a_sizes", "b_sizes", "a_linked", "b_linked")
 # The tokens, links and groups of a text take about thirty times its bytes while they are made.
-TEXT_BYTES_PER_BATCH = 2 * 1024 * 1024
+TEXT_BYTES_PER_BATCH = 4 * 1024 * 1024
 # Spark reads thousands of rows at once, but never across a row group.
 ROW_GROUP_BYTES = 4 * 1024 * 1024
 

@@ -1,8 +1,6 @@
 """Two kinds of tokenizer behind one face: the ids of a space and a text, and each id's bytes."""
 
 import json
-import re
-from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -11,11 +9,6 @@ from sentencepiece import SentencePieceProcessor
 
 from fillscope.llm.word_encoder import BYTE_SYMBOLS, WordEncoder
 
-# SentencePiece needs about a hundred bytes for each character that it is given at once.
-STRETCH_CHARS = 4_096
-
-_LONE_SPACE = re.compile("(?<=[^ ▁]) (?=[^ ▁])")
-
 
 class ByteLevelTokenizer:
     """Byte-level BPE, from a tokenizer's JSON. The strings of special tokens are plain text."""
@@ -48,19 +41,30 @@ class PieceTokenizer:
         self.spellings = pa.array(spellings, pa.large_binary())
 
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
-        """The ids of a space and each text."""
-        return [
-            np.concatenate(self._pieces.encode_as_numpy([*self._stretches(text)], num_threads=1))
-            for text in texts.to_pylist()
-        ]
-
-    def _stretches(self, text: str) -> Iterator[str]:
-        """The text cut at spaces that no piece can cross. The model puts each of them back."""
-        start = 0
-        while not self._joins_words and (space := _LONE_SPACE.search(text, start + STRETCH_CHARS)):
-            yield text[start : space.start()]
-            start = space.end()
-        yield text[start:]
+        """The ids of a space and each text. The model is asked once about each distinct word."""
+        firsts, words = self._words(after_space(texts))
+        numbered = words.dictionary_encode()
+        # The model puts each word's space back.
+        distinct = pc.utf8_slice_codeunits(numbered.dictionary, 1).to_pylist()
+        encoded = pa.array(self._pieces.encode(distinct, num_threads=1), pa.list_(pa.int32()))
+        ids = encoded.take(numbered.indices)
+        return np.split(ids.values.to_numpy(), ids.offsets.to_numpy()[firsts[1:-1]])
+
+    def _words(self, texts: pa.StringArray) -> tuple[np.ndarray, pa.StringArray]:
+        """Each text's first word, and all words: what lies between single spaces, after the first.
+
+        No text is cut if the model has pieces that run from one word into the next.
+        """
+        _, offsets, content = texts.buffers()
+        starts = np.frombuffer(offsets, np.int32, len(texts) + 1)
+        is_space = np.append(np.frombuffer(content, np.uint8, starts[-1]) == ord(" "), True)
+        is_cut = np.zeros_like(is_space)
+        if not self._joins_words:
+            is_cut[1:-1] = is_space[1:-1] & ~is_space[:-2] & ~is_space[2:]
+        is_cut[starts] = True
+        cuts = np.flatnonzero(is_cut).astype(np.int32)
+        words = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), content)
+        return np.searchsorted(cuts, starts), words
 
 
 def after_space(texts: pa.Array) -> pa.Array:

@@ -8,6 +8,7 @@ from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fillscope.access import BucketAccess
 from fillscope.jobs import backfill, compact, ingest, load, publish, refresh, report, sync, views
 from fillscope.jobs.explorer import land_explorer_blocks, stored_explorer_files
 from fillscope.market import Market
@@ -16,7 +17,7 @@ from fillscope.operators.profiles import ClassRules
 from fillscope.operators.wallets import DEFAULT_CUTOFF
 from fillscope.queries.index import QUERIES
 from fillscope.schemas import TABLE_SCHEMAS
-from fillscope.session import build_session, size_shuffles
+from fillscope.session import build_session, changed_settings, size_shuffles
 from fillscope.sources import explorer, listing
 from fillscope.sources.archive import ArchiveFolder
 from fillscope.sources.conform import conform_fills
@@ -67,11 +68,17 @@ _ARGUMENTS = {
     "--best": {"type": int, "default": 50, "help": "traders to check, by Sharpe ratio"},
     "--all": {"action": "store_true", "help": "check the whole watchlist"},
     "--every": {"help": "such as '1 hour'; by default, stop when nothing is left to do"},
+    "--endpoint": {"help": "address of the object store that holds the input"},
+    "--region": {"help": "region of the input's bucket"},
+    "--path-style": {"action": "store_const", "const": True, "help": "name the bucket in the path"},
+    "--requester-pays": {"action": "store_const", "const": True, "help": "pay for the transfer"},
+    "--max-bytes": {"type": int, "help": "download nothing if the new files are larger in all"},
     "--save": {"help": "write the whole result as Parquet to this new folder"},
     "--rows": {"type": int, "default": 40, "help": "rows to print"},
 }
 _INPUTS = ("folder", "archive", "landing", "store", "data_dir")
 _SHOWN = ("--save", "--rows")
+_BUCKET = ("--endpoint", "--region", "--path-style", "--requester-pays")
 _PRINTED_FAILURES = 20
 _COMMANDS: dict[str, tuple[Callable[[SparkSession, Options], None], Sequence[str]]] = {}
 
@@ -94,12 +101,15 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     logging.basicConfig(format="%(message)s")
     logging.getLogger("fillscope").setLevel(logging.INFO)
     action, argument_names = _COMMANDS[options.command]
-    main_input = next(name for name in argument_names if name in _INPUTS)
+    main_input = next(getattr(options, name) for name in argument_names if name in _INPUTS)
+    fields = (flag.removeprefix("--").replace("-", "_") for flag in _BUCKET)
+    access = BucketAccess(**{field: vars(options).get(field) for field in fields})
     spark = spark or build_session()
-    # Measuring a folder lists all of it, which a run for some dates must not do.
-    if not (vars(options).get("dates") or vars(options).get("date")):
-        size_shuffles(spark, getattr(options, main_input))
-    action(spark, options)
+    with changed_settings(spark, access.settings(main_input)):
+        # Measuring a folder lists all of it, which a run for some dates must not do.
+        if not (vars(options).get("dates") or vars(options).get("date")):
+            size_shuffles(spark, main_input)
+        action(spark, options)
 
 
 def _command(name: str, *argument_names: str) -> Callable:
@@ -112,7 +122,7 @@ def _command(name: str, *argument_names: str) -> Callable:
     return register
 
 
-@_command("ingest", "archive", "store")
+@_command("ingest", "archive", "store", *_BUCKET)
 def _ingest(spark: SparkSession, options: Options) -> None:
     """Land, load, roll up and profile everything that is new in the archive."""
     done = ingest.ingest_archive(ArchiveFolder(spark, options.archive), Store(spark, options.store))
@@ -121,14 +131,15 @@ def _ingest(spark: SparkSession, options: Options) -> None:
     print(f"Refreshed {len(done.refreshed_days)} days")
 
 
-@_command("backfill", "archive", "landing", "--dates", "--hours")
+@_command("backfill", "archive", "landing", "--dates", "--hours", "--max-bytes", *_BUCKET)
 def _backfill(spark: SparkSession, options: Options) -> None:
     """Convert archive files to landing Parquet."""
     source, destination = ArchiveFolder(spark, options.archive), Store(spark, options.landing)
-    _print_outcomes(backfill.backfill_archive(source, destination, _dates(options), options.hours))
+    limits = _dates(options), options.hours, options.max_bytes
+    _print_outcomes(backfill.backfill_archive(source, destination, *limits))
 
 
-@_command("sync", "archive", "landing", "store", "--dates")
+@_command("sync", "archive", "landing", "store", "--dates", *_BUCKET)
 def _sync(spark: SparkSession, options: Options) -> None:
     """Land some dates of the archive as plain Parquet files, and load them."""
     source, landing = ArchiveFolder(spark, options.archive), LandingFolder(spark, options.landing)
@@ -136,7 +147,7 @@ def _sync(spark: SparkSession, options: Options) -> None:
     _print_outcomes(sync.sync_archive(source, landing, store, _dates(options)))
 
 
-@_command("analyse", "archive", "landing", *_SHOWN)
+@_command("analyse", "archive", "landing", *_SHOWN, *_BUCKET)
 def _analyse(spark: SparkSession, options: Options) -> None:
     """Profile traders straight from archive files, without a fact table."""
     source, landing = ArchiveFolder(spark, options.archive), Store(spark, options.landing)
@@ -196,14 +207,14 @@ def _reconcile(spark: SparkSession, options: Options) -> None:
     _deliver(files.where("status != 'ok'"), options)
 
 
-@_command("coverage", "folder", *_SHOWN)
+@_command("coverage", "folder", *_SHOWN, *_BUCKET)
 def _coverage(spark: SparkSession, options: Options) -> None:
     """Show which dates and hours each data set below the archive's root covers."""
     manifest = listing.file_manifest(list_files(spark, options.folder))
     _deliver(listing.archive_coverage(manifest), options)
 
 
-@_command("explore", "folder", "store", "--view", *_SHOWN)
+@_command("explore", "folder", "store", "--view", *_SHOWN, *_BUCKET)
 def _explore(spark: SparkSession, options: Options) -> None:
     """Store a folder's new files of raw chain blocks, and show all files, blocks or actions."""
     store = Store(spark, options.store)

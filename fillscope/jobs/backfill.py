@@ -26,23 +26,35 @@ _DATE = leading_date(file_id_of("object_key"))
 _HOUR = leading_hour("substring_index(object_key, '/', -1)")
 
 
+class OverBudget(RuntimeError):
+    """More would be downloaded than was allowed. Nothing has been."""
+
+
 def backfill_archive(
     source: ArchiveSource,
     destination: Store,
     dates: Collection[date] | None = None,
     hours: Iterable[int] | None = None,
+    max_bytes: int | None = None,
 ) -> DataFrame:
     """Land the archive files of the given dates and hours, or all, that are not landed yet.
 
     Returns a report with one row per file. Its ``status`` is 'written', 'skipped' if it was landed
     before, 'empty' without fills, or 'failed' with a ``reason``. Empty and failed files land
     nothing and are tried again by the next run. Checking the fills' values is left to the loader.
+
+    Raises :class:`OverBudget` if a folder's files to read are larger than ``max_bytes`` together.
     """
     files = source.listing(dates).select("*", *named(file_id=FILE_ID))
     if hours is not None:
         files = files.where(F.expr(_HOUR).isin(list(hours)))
     stored = destination.snapshot()
     files = checkpoint(files.join(stored.read(LANDED_FILES), "file_id", "left"))
+    unlanded = files.where("landed_at IS NULL")
+    if max_bytes is not None:
+        (size,) = unlanded.selectExpr("coalesce(sum(size_bytes), 0)").first()
+        if size > max_bytes:
+            raise OverBudget(f"The new files have {size:,} bytes, more than {max_bytes:,}")
 
     reports = [
         files.where("landed_at IS NOT NULL").selectExpr(
@@ -53,8 +65,8 @@ def backfill_archive(
             "CAST(NULL AS STRING) AS reason",
         )
     ]
-    for contents in source.fetch(files.where("landed_at IS NULL")):
-        archive = DecodedArchive(contents)
+    for contents in source.fetch(unlanded):
+        archive = DecodedArchive(*contents)
         try:
             with destination.transaction(planned_on=stored) as changes:
                 reports.append(_land(changes, archive))

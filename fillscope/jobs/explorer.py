@@ -8,7 +8,7 @@ from fillscope.functions.expressions import named
 from fillscope.plans.parallel import run_together
 from fillscope.plans.scratch import Stage, checkpoint
 from fillscope.sources.archive import ArchiveSource
-from fillscope.sources.explorer import BLOCK_TYPE, decode_explorer_files
+from fillscope.sources.explorer import BLOCK_TYPE, decode_explorer_files, readable_blocks
 from fillscope.storage.catalog import FAILURES
 from fillscope.storage.failures import record_failures
 from fillscope.storage.store import Snapshot, Store, Table, Transaction
@@ -32,7 +32,7 @@ def land_explorer_blocks(source: ArchiveSource, store: Store) -> DataFrame:
         "object_key", *named(status="'skipped'", reason="string(NULL)")
     )
     for batch in source.fetch(files.where("landed_at IS NULL")):
-        decoded = Stage(decode_explorer_files(batch))
+        decoded = Stage(decode_explorer_files(*batch))
         try:
             with store.transaction(planned_on=stored) as changes:
                 report = report.union(_land(changes, decoded.rows))
@@ -62,7 +62,7 @@ def _land(changes: Transaction, decoded: DataFrame) -> DataFrame:
     )
     failed = files.selectExpr("object_key AS file_id", "reason").dropna()
     writes = [
-        partial(changes.append, BLOCKS, decoded.where("position IS NOT NULL").drop("problem")),
+        partial(changes.append, BLOCKS, readable_blocks(decoded)),
         partial(changes.append, LANDED_FILES, landed),
         partial(record_failures, changes, UNREADABLE_FILES, failed),
     ]

@@ -38,7 +38,7 @@ def sync_archive(
     landed = landing.listing(dates).select(*named(padded_id=PADDED_ID))
     decoded = small_table(store.spark, [], "padded_id string, fill_count bigint, problem string")
     for files in archive.fetch(one_spelling(listed).join(landed, "padded_id", "left_anti")):
-        decoded = decoded.union(_land(DecodedArchive(files), landing, store))
+        decoded = decoded.union(_land(DecodedArchive(*files), landing, store))
 
     loads = load_new_files(landing, store, dates).selectExpr(
         "file_id AS padded_id", "file_id AS landing_path", "rows_loaded", "reason"

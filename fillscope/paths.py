@@ -1,15 +1,44 @@
 """The few file operations that Spark's readers and writers do not offer.
 
-They go through the session's Hadoop configuration, so they reach whatever Spark itself can reach.
-Only :func:`open_tree`, for use inside tasks, goes through PyArrow.
+They go through the session's Hadoop settings, so they reach whatever Spark itself can reach. Only a
+:class:`Tree`, for use inside tasks, goes through PyArrow.
 """
 
 import uuid
-from urllib.parse import quote
+from dataclasses import dataclass, field
+from urllib.parse import quote, unquote
 
-from pyarrow.fs import FileSystem, SubTreeFileSystem
+from pyarrow.fs import FileSystem, S3FileSystem, SubTreeFileSystem
 from pyspark.sql import SparkSession
 
+from fillscope.access import S3_PREFIX, S3_SCHEMES, BucketSettings
+
+# The other schemes that PyArrow knows, with the prefixes of Hadoop's credentials for each.
+_ARROW_SCHEMES = {
+    "file": (),
+    "hdfs": (),
+    "gs": ("fs.gs.auth.", "google.cloud.auth."),
+    "abfs": ("fs.azure.account.",),
+    "abfss": ("fs.azure.account.",),
+}
+_KEY_STORES = "hadoop.security.credential.provider.path"
+
+
+@dataclass(frozen=True)
+class Tree:
+    """A folder with what a task needs to open it. Keep it out of columns: it holds credentials."""
+
+    uri: str
+    bucket_options: dict | None = field(default=None, repr=False)
+
+    def open(self) -> FileSystem:
+        """The files below the folder, by their paths relative to it."""
+        if self.bucket_options is None:
+            files, path = FileSystem.from_uri(self.uri)
+        else:
+            files, path = S3FileSystem(**self.bucket_options), unquote(self.uri.partition("://")[2])
+        return SubTreeFileSystem(path, files)
+
 
 class Location:
     """A file or folder on a local, distributed or object file system."""
@@ -18,7 +47,8 @@ class Location:
         self._jvm = spark._jvm
         self._to_path = self._java("org.apache.hadoop.fs.Path")
         self._path = self._to_path(path)
-        self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._settings = spark._jsparkSession.sessionState().newHadoopConf()
+        self._files = self._path.getFileSystem(self._settings)
 
     def exists(self) -> bool:
         """Whether anything is there."""
@@ -36,6 +66,18 @@ class Location:
         """The same as PyArrow spells it, for :func:`open_tree`."""
         return quote(self.qualified().replace("s3a://", "s3://", 1), safe=":/@")
 
+    def tree(self) -> Tree:
+        """The folder for tasks, with the session's endpoint and credentials for its bucket."""
+        bucket = self._bucket()
+        return Tree(quote(self.qualified(), safe=":/@"), bucket and bucket.arrow_options())
+
+    def needs_hadoop(self) -> bool:
+        """Whether PyArrow lacks the file system, or some setting that access to it depends on."""
+        if bucket := self._bucket():
+            return bucket.needs_hadoop() or bool(self._settings.get(_KEY_STORES))
+        prefixes = _ARROW_SCHEMES.get(self._files.getUri().getScheme())
+        return prefixes is None or any(map(self._settings.getPropsWithPrefix, prefixes))
+
     def is_file(self) -> bool:
         """Whether a file is there, and not a folder or nothing."""
         return self._files.isFile(self._path)
@@ -82,6 +124,13 @@ class Location:
         if self._files.exists(target) or not self._files.rename(source, target):
             raise FileExistsError(target.toString())
 
+    def _bucket(self) -> BucketSettings | None:
+        address = self._files.getUri()
+        if address.getScheme() not in S3_SCHEMES:
+            return None
+        settings = dict(self._settings.getPropsWithPrefix(S3_PREFIX))
+        return BucketSettings(settings, address.getAuthority())
+
     def _java(self, class_name: str):
         return getattr(self._jvm, class_name)
 

@@ -5,14 +5,14 @@ from collections.abc import Collection, Iterator
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from fillscope.functions.expressions import named
-from fillscope.paths import Location
+from fillscope.paths import Location, Tree
 from fillscope.plans.lookup import Lookup
 from fillscope.plans.scratch import Stage
 from fillscope.sources.blocks import block_fills, parse_blocks
-from fillscope.sources.files import FILES_PER_BATCH, in_batches, list_files
+from fillscope.sources.files import FILES_PER_BATCH, Files, in_batches, list_files
+from fillscope.sources.hadoop_files import read_through_hadoop
 from fillscope.sources.json_lines import split_lines
 from fillscope.sources.listing import on_dates
 
@@ -20,7 +20,7 @@ log = logging.getLogger(__name__)
 
 
 class ArchiveFolder:
-    """Archive files at ``.../YYYYMMDD/H.lz4``, or other LZ4 files, of any size."""
+    """Archive files at ``.../YYYYMMDD/H.lz4``, or other LZ4 files, wherever Spark can read."""
 
     def __init__(self, spark: SparkSession, root: str, files_per_batch: int = FILES_PER_BATCH):
         self._spark, self._root, self._files_per_batch = spark, root, files_per_batch
@@ -29,11 +29,14 @@ class ArchiveFolder:
         """One row per file, with its ``object_key``. Only the folders of ``dates`` are listed."""
         return on_dates(list_files(self._spark, self._root, ".lz4", dates), "object_key", dates)
 
-    def fetch(self, wanted: DataFrame) -> Iterator[DataFrame]:
+    def fetch(self, wanted: DataFrame) -> Iterator[Files]:
         """Some listed files, dealt out to the tasks that will open them."""
-        tree = F.lit(Location(self._spark, self._root).uri())
+        location = Location(self._spark, self._root)
         for files, tasks in in_batches(wanted, self._files_per_batch):
-            yield files.repartition(tasks).withColumn("tree", tree)
+            if location.needs_hadoop():
+                yield Files(read_through_hadoop(self._root, files))
+            else:
+                yield Files(files.repartition(tasks), location.tree())
 
 
 class ArchiveTable:
@@ -46,11 +49,11 @@ class ArchiveTable:
         """One row per file of the ``dates``, with its ``object_key``."""
         return on_dates(self._files.select("object_key"), "object_key", dates)
 
-    def fetch(self, wanted: DataFrame) -> Iterator[DataFrame]:
+    def fetch(self, wanted: DataFrame) -> Iterator[Files]:
         """The ``object_key`` and ``content`` of some listed files."""
         keys = Lookup(wanted.select("object_key"), "object_key")
         if keys.rows:
-            yield keys.matching(self._files)
+            yield Files(keys.matching(self._files))
 
 
 ArchiveSource = ArchiveFolder | ArchiveTable
@@ -62,9 +65,9 @@ class DecodedArchive:
     The parsed blocks are kept in the shared scratch folder until :meth:`discard` is called.
     """
 
-    def __init__(self, files: DataFrame):
+    def __init__(self, files: DataFrame, tree: Tree | None = None):
         self._stage = Stage(
-            parse_blocks(split_lines(files), "line").selectExpr(
+            parse_blocks(split_lines(files, tree), "line").selectExpr(
                 "object_key",
                 "size_bytes",
                 "line_number",

@@ -1,7 +1,7 @@
 """Raw chain blocks: one LZ4 frame holding a MessagePack list of blocks in each file."""
 
 from collections.abc import Iterator
-from itertools import batched, islice
+from itertools import batched
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -9,7 +9,10 @@ from pyspark.sql import functions as F
 
 from fillscope.functions.expressions import named
 from fillscope.functions.frames import arrow_schema
+from fillscope.paths import Tree
+from fillscope.plans.lookup import Lookup
 from fillscope.plans.parallel import spread
+from fillscope.plans.scratch import checkpoint
 from fillscope.sources.files import File, each_file
 from fillscope.sources.lz4 import open_frame
 from fillscope.sources.messagepack import read_records
@@ -27,17 +30,19 @@ _ACTION_COUNT = """coalesce(
 )"""
 
 
-def decode_explorer_files(files: DataFrame) -> DataFrame:
+def decode_explorer_files(files: DataFrame, tree: Tree | None = None) -> DataFrame:
     """One row per ``block``, with only the declared fields and with its ``position`` from 1.
 
-    A file that gives no blocks has one row without any, and a ``problem`` if it is unreadable.
+    Each file is decoded once, as a stream, and ends with a row without a block. If that row names a
+    ``problem``, the file is unreadable and its blocks must not count. If the file system fails
+    instead, so does the task, and Spark repeats it.
     """
     layout = arrow_schema(_DECODED_SCHEMA)
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (
             {"object_key": file.key, **row}
-            for file in each_file(batches)
+            for file in each_file(batches, tree)
             for row in _file_rows(file, layout.field("block").type)
         )
         for some in batched(rows, _BLOCKS_PER_ARROW_BATCH):
@@ -46,33 +51,41 @@ def decode_explorer_files(files: DataFrame) -> DataFrame:
     return spread(files).mapInArrow(decode, _DECODED_SCHEMA)
 
 
+def readable_blocks(decoded: DataFrame) -> DataFrame:
+    """The rows for the blocks of the files without a problem. ``decoded`` is read twice."""
+    unreadable = Lookup(decoded.where("problem IS NOT NULL").select("object_key"), "object_key")
+    return unreadable.missing(decoded.where("position IS NOT NULL")).drop("problem")
+
+
 def explorer_blocks(decoded: DataFrame) -> DataFrame:
     """One row per block with its place in the file and its numbers of transactions and actions."""
-    return decoded.where("position IS NOT NULL").selectExpr(
+    counted = decoded.selectExpr(
         "object_key",
         "position",
         "block.header.height",
         "block.header.block_time",
         f"{_TX_COUNT} AS tx_count",
         f"{_ACTION_COUNT} AS action_count",
+        "problem",
     )
+    return readable_blocks(checkpoint(counted))
 
 
 def explorer_file_summary(decoded: DataFrame) -> DataFrame:
     """Each file's number of blocks, and the headers of the blocks that it starts and ends with."""
-    return decoded.groupBy("object_key").agg(
-        *named(
-            readable="count(problem) = 0",
-            block_count="IF(count(problem) = 0, count(position), NULL)",
-            first_height="min_by(block.header.height, position)",
-            last_height="max_by(block.header.height, position)",
-            first_block_time="min_by(block.header.block_time, position)",
-        )
-    )
+    readable = "count(problem) = 0"
+    facts = {
+        "block_count": "count(position)",
+        "first_height": "min_by(block.header.height, position)",
+        "last_height": "max_by(block.header.height, position)",
+        "first_block_time": "min_by(block.header.block_time, position)",
+    }
+    if_readable = {name: f"IF({readable}, {fact}, NULL)" for name, fact in facts.items()}
+    return decoded.groupBy("object_key").agg(*named(readable=readable, **if_readable))
 
 
 def explorer_file_counts(decoded: DataFrame) -> DataFrame:
-    """Each file's blocks, transactions, actions, failed transactions and distinct users."""
+    """Each stored file's blocks, transactions, actions, failed transactions and distinct users."""
     errors = "array_size(array_compact(block.txs.error))"
     totals = decoded.groupBy("object_key").agg(
         *named(
@@ -89,27 +102,23 @@ def explorer_file_counts(decoded: DataFrame) -> DataFrame:
 
 def block_action_counts(decoded: DataFrame) -> DataFrame:
     """The number of actions of each type, with 'unknown' for those that name none."""
-    blocks = decoded.where("position IS NOT NULL")
-    transactions = blocks.selectExpr("explode(block.txs.actions) AS actions")
-    actions = transactions.selectExpr("explode(actions.type) AS type")
-    by_type = actions.groupBy(*named(action_type="coalesce(type, 'unknown')"))
-    return by_type.agg(*named(actions="count(*)")).orderBy(F.desc("actions"), "action_type")
+    types = "flatten(filter(block.txs.actions, actions -> actions IS NOT NULL)).type"
+    by_file = (
+        decoded.selectExpr("object_key", "problem", f"posexplode_outer({types}) AS (place, type)")
+        .groupBy("object_key", *named(action_type="coalesce(type, 'unknown')"))
+        .agg(*named(actions="count(place)", problems="count(problem)"))
+        .withColumn("problems", F.expr("sum(problems) OVER (PARTITION BY object_key)"))
+    )
+    by_type = by_file.where("problems = 0 AND actions > 0").groupBy("action_type")
+    return by_type.agg(*named(actions="sum(actions)")).orderBy(F.desc("actions"), "action_type")
 
 
 def _file_rows(file: File, block_type: pa.StructType) -> Iterator[dict]:
-    """No block is given before the whole file has proved readable. A long file is read twice."""
-
-    def blocks() -> Iterator[dict]:
-        return read_records(open_frame(file.open()), block_type)
-
+    problem = None
     try:
-        remaining = blocks()
-        held = list(islice(remaining, _BLOCKS_PER_ARROW_BATCH))
-        is_long = sum(1 for _ in remaining) > 0
+        blocks = read_records(open_frame(file.open()), block_type)
+        for position, block in enumerate(blocks, start=1):
+            yield {"position": position, "block": block}
     except (ValueError, OSError) as error:
-        yield {"problem": str(error)}
-        return
-    if not held:
-        yield {}
-    for position, block in enumerate(blocks() if is_long else held, start=1):
-        yield {"position": position, "block": block}
+        problem = str(error)
+    yield {"problem": problem}

@@ -1,31 +1,38 @@
 """Folders with more files, or larger ones, than Spark's file sources can take.
 
 Those list every path on one machine, show no file of 0 bytes and refuse one over 2 GiB. Here tasks
-list and open the files through PyArrow, which reaches local and mounted folders, HDFS and the
-common object stores.
+list and open the files through PyArrow, with the session's settings. A folder that only Hadoop can
+reach is left to :mod:`fillscope.sources.hadoop_files`.
 """
 
+import io
 import math
 import re
 from collections import deque
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Collection, Iterable, Iterator
 from datetime import date
-from functools import cache, partial
+from functools import partial
 from typing import BinaryIO, NamedTuple
 
 import pyarrow as pa
-from pyarrow.fs import FileSelector
+from pyarrow.fs import FileSelector, FileSystem
 from pyspark.sql import DataFrame, SparkSession
 
-from fillscope.functions.frames import arrow_schema, small_table
-from fillscope.paths import Location, open_tree
+from fillscope.functions.expressions import named
+from fillscope.functions.frames import arrow_schema
+from fillscope.paths import Location, Tree
 from fillscope.plans.ordering import ranked
 from fillscope.plans.scratch import checkpoint
+from fillscope.sources.hadoop_files import list_through_hadoop
+from fillscope.sources.transport import SteadyFile, persistently
 
 FILES_PER_BATCH = 20_000
 BYTES_PER_TASK = 64 * 1024 * 1024
+READ_AHEAD_BYTES = 1024 * 1024
 LISTING_SCHEMA = "object_key string, size_bytes bigint"
 
+_ENTRY_SCHEMA = f"{LISTING_SCHEMA}, modified_ns bigint"
+
 
 class File(NamedTuple):
     """A file as a task sees it. Each call of ``open`` starts at its first byte."""
@@ -35,44 +42,32 @@ class File(NamedTuple):
     open: Callable[[], BinaryIO]
 
 
+class Files(NamedTuple):
+    """``rows`` with an ``object_key``, which hold their ``content`` or else lie in the ``tree``."""
+
+    rows: DataFrame
+    tree: Tree | None = None
+
+
 def list_files(
     spark: SparkSession, root: str, suffix: str = "", dates: Iterable[date] | None = None
 ) -> DataFrame:
     """The ``object_key`` below ``root`` and the ``size_bytes`` of each file that is not hidden.
 
-    Given ``dates``, a folder that is named as another date (YYYYMMDD) is not entered. One task
-    descends until there are folders enough for all, which then list the rest.
+    Given ``dates``, a folder that is named as another date (YYYYMMDD) is not entered.
     """
-    location, layout = Location(spark, root), arrow_schema(LISTING_SCHEMA)
-    if not location.exists():
-        raise FileNotFoundError(root)
-    uri, tasks = location.uri(), spark.sparkContext.defaultParallelism
+    location = _existing(spark, root)
     wanted = None if dates is None else {f"{day:%Y%m%d}" for day in dates}
+    passed_over = partial(_passed_over, dates=wanted)
+    if location.needs_hadoop():
+        return list_through_hadoop(spark, root, suffix, passed_over)
+    once = spark.range(1, numPartitions=1)
+    return _walk(once, location.tree(), suffix, passed_over).drop("modified_ns")
 
-    def passed_over(name: str) -> bool:
-        other_date = wanted is not None and name not in wanted and re.fullmatch(r"\d{8}", name)
-        return name.startswith((".", "_")) or bool(other_date)
-
-    def descend(batches: Iterable[pa.RecordBatch], enough: float) -> Iterator[pa.RecordBatch]:
-        """Replace folders, which have no size, by their entries."""
-        tree, folders = open_tree(uri), deque()
-        for batch in batches:
-            yield batch.drop_null()
-            folders += batch.filter(batch["size_bytes"].is_null())["object_key"].to_pylist()
-        while 0 < len(folders) < enough:
-            found = tree.get_file_info(FileSelector(folders.popleft()))
-            entries = [entry for entry in found if not passed_over(entry.base_name)]
-            folders += (entry.path for entry in entries if not entry.is_file)
-            files = [entry for entry in entries if entry.is_file and entry.path.endswith(suffix)]
-            yield pa.record_batch([[f.path for f in files], [f.size for f in files]], layout)
-        yield pa.record_batch([list(folders), [None] * len(folders)], layout)
 
-    return (
-        small_table(spark, [("", None)], LISTING_SCHEMA)
-        .mapInArrow(partial(descend, enough=4 * tasks), LISTING_SCHEMA)
-        .repartition(tasks, "object_key")
-        .mapInArrow(partial(descend, enough=math.inf), LISTING_SCHEMA)
-    )
+def watch_files(ticks: DataFrame, root: str, suffix: str = "") -> DataFrame:
+    """The whole listing anew for each row of ``ticks``, with each file's ``modified_ns``."""
+    return _walk(ticks, _existing(ticks.sparkSession, root).tree(), suffix, _passed_over)
 
 
 def in_batches(files: DataFrame, size: int = FILES_PER_BATCH) -> Iterator[tuple[DataFrame, int]]:
@@ -91,14 +86,64 @@ def in_batches(files: DataFrame, size: int = FILES_PER_BATCH) -> Iterator[tuple[
         yield part.select("object_key", "size_bytes"), tasks
 
 
-def each_file(batches: Iterable[pa.RecordBatch]) -> Iterator[File]:
-    """The files of rows that hold their ``content``, or else name the ``tree`` that they lie in."""
-    trees = cache(open_tree)
+def each_file(batches: Iterable[pa.RecordBatch], tree: Tree | None) -> Iterator[File]:
+    """The :class:`Files` of a task. Reading one raises ``Unavailable`` if its file system fails."""
+    files = tree and tree.open()
     for batch in batches:
         for number, key in enumerate(batch["object_key"].to_pylist()):
-            if "content" in batch.column_names:
-                content = batch["content"][number].as_buffer()
+            if files is not None:
+                yield File(key, batch["size_bytes"][number].as_py(), partial(_open, files, key))
+            elif (content := batch["content"][number].as_buffer()) is not None:
                 yield File(key, content.size, partial(pa.BufferReader, content))
             else:
-                tree, size = trees(batch["tree"][number].as_py()), batch["size_bytes"][number]
-                yield File(key, size.as_py(), partial(tree.open_input_stream, key, None, 2**20))
+                yield File(key, 0, _refuse_for_size)
+
+
+def _open(files: FileSystem, key: str) -> BinaryIO:
+    return io.BufferedReader(SteadyFile(files, key), READ_AHEAD_BYTES)
+
+
+def _refuse_for_size() -> BinaryIO:
+    raise ValueError("too large to be read through Hadoop; copy it to a bucket of your own")
+
+
+def _existing(spark: SparkSession, root: str) -> Location:
+    location = Location(spark, root)
+    if not location.exists():
+        raise FileNotFoundError(root)
+    return location
+
+
+def _passed_over(name: str, dates: Collection[str] | None = None) -> bool:
+    other_date = dates is not None and name not in dates and re.fullmatch(r"\d{8}", name)
+    return name.startswith((".", "_")) or bool(other_date)
+
+
+def _walk(
+    starts: DataFrame, tree: Tree, suffix: str, passed_over: Callable[[str], bool]
+) -> DataFrame:
+    """One task descends until there are folders enough for all, which then list the rest."""
+    layout, tasks = arrow_schema(_ENTRY_SCHEMA), starts.sparkSession.sparkContext.defaultParallelism
+
+    def descend(batches: Iterable[pa.RecordBatch], enough: float) -> Iterator[pa.RecordBatch]:
+        """Replace folders, which have no size, by their entries."""
+        opened, folders = tree.open(), deque()
+        for batch in batches:
+            yield batch.filter(batch["size_bytes"].is_valid()).cast(layout)
+            folders += batch.filter(batch["size_bytes"].is_null())["object_key"].to_pylist()
+        while 0 < len(folders) < enough:
+            found = persistently(partial(opened.get_file_info, FileSelector(folders.popleft())))
+            entries = [entry for entry in found if not passed_over(entry.base_name)]
+            folders += (entry.path for entry in entries if not entry.is_file)
+            files = [entry for entry in entries if entry.is_file and entry.path.endswith(suffix)]
+            if rows := [(file.path, file.size, file.mtime_ns) for file in files]:
+                yield pa.record_batch(list(zip(*rows)), layout)
+        yield pa.RecordBatch.from_pylist([{"object_key": path} for path in folders], layout)
+
+    top = named(object_key="''", size_bytes="bigint(NULL)", modified_ns="bigint(NULL)")
+    return (
+        starts.select(*top)
+        .mapInArrow(partial(descend, enough=4 * tasks), _ENTRY_SCHEMA)
+        .repartition(tasks, "object_key")
+        .mapInArrow(partial(descend, enough=math.inf), _ENTRY_SCHEMA)
+    )

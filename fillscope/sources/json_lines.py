@@ -7,6 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from fillscope.functions.frames import arrow_schema
+from fillscope.paths import Tree
 from fillscope.sources.files import File, each_file
 from fillscope.sources.lz4 import open_frame
 
@@ -15,25 +16,26 @@ _TEXT_PER_ARROW_BATCH = 8 * 1024 * 1024
 _LINES_PER_RUN = 500
 
 
-def split_lines(files: DataFrame) -> DataFrame:
+def split_lines(files: DataFrame, tree: Tree | None = None) -> DataFrame:
     """One row per non-blank ``line`` of each file, and one closing row per file.
 
-    The closing row has no line, and names the ``damage`` if reading failed. A frame can only be
-    decompressed from its start, which Python does a few megabytes at a time. Runs of lines are then
-    dealt out to all tasks, so the costlier parsing of even one huge file is shared.
+    The closing row has no line, and names the ``damage`` if decoding failed. If the file system
+    fails instead, so does the task, and Spark repeats it. A frame can only be decompressed from its
+    start, which Python does a few megabytes at a time. Runs of lines are then dealt out to all
+    tasks, so the costlier parsing of even one huge file is shared.
     """
     layout = arrow_schema(_LINE_SCHEMA)
     return (
-        files.mapInArrow(lambda batches: _line_batches(batches, layout), _LINE_SCHEMA)
+        files.mapInArrow(lambda rows: _line_batches(each_file(rows, tree), layout), _LINE_SCHEMA)
         .selectExpr("*", f"line_number DIV {_LINES_PER_RUN} AS run")
         .hint("rebalance", "object_key", "run")
         .drop("run")
     )
 
 
-def _line_batches(batches: Iterator[pa.RecordBatch], layout: pa.Schema) -> Iterator[pa.RecordBatch]:
+def _line_batches(files: Iterator[File], layout: pa.Schema) -> Iterator[pa.RecordBatch]:
     rows, held = [], 0
-    for file in each_file(batches):
+    for file in files:
         for number, line, damage in _lines(file):
             rows.append((file.key, file.size_bytes, number, line, damage))
             held += len(file.key) + len(line or "")

@@ -11,6 +11,7 @@ from fillscope.paths import Location
 from fillscope.plans import parallel
 from fillscope.plans.lookup import BROADCAST_LIMIT_SETTING
 from fillscope.session import changed_settings
+from tests.outages import Outages
 
 # With these, small tables take the paths that large ones take: many slices and no lookup broadcast.
 AS_IF_LARGE = {
@@ -103,3 +104,8 @@ def stop_at_commit(monkeypatch):
         monkeypatch.setattr(Location, "publish_text", publish_or_stop)
 
     return arrange
+
+
+@pytest.fixture
+def outages(tmp_path, monkeypatch) -> Outages:
+    return Outages(tmp_path / "outages", monkeypatch)

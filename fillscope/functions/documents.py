@@ -2,13 +2,11 @@
 
 Spark's parsers stop after the first value and would accept ``{"a": 1} junk``. So a text is parsed
 inside a list that ends with the text's own hash. The hash turns up as the second element only if
-the text was one whole value. Of a repeated key, the last value counts.
+the text was one whole value.
 """
 
-import json
-from collections.abc import Collection, Sequence
+from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -34,47 +32,17 @@ def with_text_fields(rows: DataFrame, text: str, name: str, keys: Sequence[str])
     return rows.withColumn(name, parsed).withColumn(name, F.expr(whole))
 
 
-def with_document(rows: DataFrame, text: str, name: str, keys: Collection[str]) -> DataFrame:
+def with_document(rows: DataFrame, text: str, name: str) -> DataFrame:
     """Add the variant ``name``: ``text`` parsed, or null unless it is exactly one JSON value.
 
-    Variants refuse repeated keys and very large values. So the few texts that fail get a second
-    opinion in Python, which keeps only the ``keys`` that matter, at whatever depth.
+    It is also null for a value that repeats a key, or is too deep or too large for a variant.
     """
-    refused = F.expr(f"IF({name} IS NULL, {text}, NULL)")
-    first = _with_variant(rows, text, name).withColumn("_tidied", _tidied(refused, keys))
-    second = _with_variant(first, "_tidied", "_second")
-    return second.select(*rows.columns, F.coalesce(name, "_second").alias(name))
-
-
-def _with_variant(rows: DataFrame, text: str, name: str) -> DataFrame:
     seal = f"xxhash64({text})"
-    sealed = f"concat('[', {text}, ',', {seal}, ']')"
-    parsed = F.from_json(F.expr(sealed), "array<variant>", _OPTIONS)
+    parsed = variants(F.expr(f"concat('[', {text}, ',', {seal}, ']')"))
     whole = f"IF(try_cast(get({name}, 1) AS BIGINT) = {seal}, get({name}, 0), NULL)"
     return rows.withColumn(name, parsed).withColumn(name, F.expr(whole))
 
 
-def _tidied(texts: Column, keys: Collection[str]) -> Column:
-    """Valid JSON written again with only the given keys, once each; null for anything else."""
-
-    def refuse(constant: str) -> None:
-        raise ValueError(f"{constant} is not JSON")
-
-    def wanted(pairs: list[tuple]) -> dict:
-        return {key: value for key, value in pairs if key in keys}
-
-    def number(digits: str) -> int | None:
-        return int(digits) if len(digits) < 1_000 else None
-
-    def tidy(text: str | None) -> str | None:
-        try:
-            hooks = {"object_pairs_hook": wanted, "parse_constant": refuse, "parse_int": number}
-            return text and json.dumps(json.loads(text, **hooks))
-        except (ValueError, RecursionError):
-            return None
-
-    @F.arrow_udf("string")
-    def tidy_json(batch: pa.Array) -> pa.Array:
-        return pa.array(map(tidy, batch.to_pylist()), pa.string())
-
-    return tidy_json(texts)
+def variants(text: Column) -> Column:
+    """The elements of the JSON list that the text starts with; else null."""
+    return F.from_json(text, "array<variant>", _OPTIONS)

@@ -5,12 +5,13 @@ from collections.abc import Collection, Iterator
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fillscope.functions.expressions import named
 from fillscope.paths import Location, Tree
 from fillscope.plans.lookup import Lookup
 from fillscope.plans.scratch import Stage
-from fillscope.sources.blocks import block_fills, parse_blocks
+from fillscope.sources.blocks import block_fills, parse_blocks, with_second_opinion
 from fillscope.sources.files import FILES_PER_BATCH, Files, in_batches, list_files
 from fillscope.sources.hadoop_files import read_through_hadoop
 from fillscope.sources.json_lines import split_lines
@@ -66,32 +67,23 @@ class DecodedArchive:
     """
 
     def __init__(self, files: DataFrame, tree: Tree | None = None):
-        self._stage = Stage(
-            parse_blocks(split_lines(files, tree), "line").selectExpr(
-                "object_key",
-                "size_bytes",
-                "line_number",
-                "block_number",
-                "block_time",
-                "events",
-                "coalesce(array_size(events), 0L) AS fill_count",
-                "IF(line IS NULL, damage, concat('line ', line_number, ': ', problem)) AS problem",
-            )
-        )
+        self._stage = Stage(parse_blocks(split_lines(files, tree), "line").drop("line"))
+        problem = "IF(line_number IS NULL, damage, concat('line ', line_number, ': ', problem))"
+        self._lines = with_second_opinion(self._stage.rows).withColumn("problem", F.expr(problem))
 
     def report(self) -> DataFrame:
         """One row per file: ``size_bytes``, ``fill_count``, and ``problem`` if it is unreadable."""
-        return self._stage.rows.groupBy("object_key", "size_bytes").agg(
+        return self._lines.groupBy("object_key", "size_bytes").agg(
             *named(fill_count="IF(count(problem) = 0, sum(fill_count), 0)", problem="min(problem)")
         )
 
     def blocks(self) -> DataFrame:
         """One row per block of the readable files."""
-        problems = self._stage.rows.where("problem IS NOT NULL")
+        problems = self._lines.where("problem IS NOT NULL")
         unreadable = Lookup(problems.select("object_key").distinct(), "object_key")
         if unreadable.rows:
             log.warning("Leaving out %d unreadable archive files", unreadable.rows)
-        blocks = unreadable.missing(self._stage.rows.where("line_number IS NOT NULL"))
+        blocks = unreadable.missing(self._lines.where("line_number IS NOT NULL"))
         return blocks.select("object_key", "block_number", "block_time", "fill_count", "events")
 
     def fills(self) -> DataFrame:

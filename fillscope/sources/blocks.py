@@ -1,19 +1,32 @@
 """The exchange's JSON blocks, as archive files and the live feed carry them.
 
 A block is an object whose ``events``, if present, is a list of ``[user, fill]`` pairs.
+
+Spark's parser refuses some valid JSON: repeated keys, deep nesting and very large values. Only the
+texts that it has refused go to Python, which cuts them down to the fields of a block.
 """
 
+from collections.abc import Iterable, Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from fillscope.functions.documents import with_document
+from fillscope.functions.documents import variants, with_document
 from fillscope.functions.expressions import first_match, named
+from fillscope.plans.scratch import checkpoint
 from fillscope.schemas import LANDING_COLUMNS, LIQUIDATION_KEYS, ddl
+from fillscope.sources.json_pruning import as_json, prune
 
 # The pair's user and the block's time win over a fill's own keys of those names.
 _OUTSIDE_THE_FILL = {"user": "event.user", "block_time": "block_time"}
 _FILL_KEYS = {key: kind for key, kind in LANDING_COLUMNS.items() if key not in _OUTSIDE_THE_FILL}
-_ALL_KEYS = {"block_number", "block_time", "events", *_FILL_KEYS, *LIQUIDATION_KEYS}
+_FILL_SHAPE = {**dict.fromkeys(_FILL_KEYS), "liquidation": dict.fromkeys(LIQUIDATION_KEYS)}
+_BLOCK_SHAPE = {"block_number": None, "block_time": None, "events": [[_FILL_SHAPE]]}
 
+_PARSED = ("block_number", "block_time", "events", "fill_count", "problem")
+_RAW_EVENTS = "try_variant_get(document, '$.events', 'array<array<variant>>')"
 _TYPED_EVENTS = f"""transform(raw_events, pair -> struct(
     IF(size(pair) = 2 AND schema_of_variant(get(pair, 0)) = 'STRING',
        try_cast(get(pair, 0) AS STRING), NULL) AS `user`,
@@ -22,34 +35,73 @@ _TYPED_EVENTS = f"""transform(raw_events, pair -> struct(
 
 
 def parse_blocks(rows: DataFrame, text: str) -> DataFrame:
-    """Add ``block_number``, ``block_time``, ``events`` and ``problem`` from column ``text``.
+    """Add ``block_number``, ``block_time``, ``events``, ``fill_count`` and ``problem``.
 
-    ``problem`` is null for a block. Otherwise it says what is wrong, and the rest means nothing.
+    ``problem`` is null if column ``text`` holds a block. Otherwise it says what is wrong, and the
+    rest means nothing. Store the result and pass it to :func:`with_second_opinion`, which settles
+    the rows whose text is kept in one more column, ``refused``.
     """
-    parts = with_document(rows, text, "document", _ALL_KEYS).select(
-        "*",
-        *named(
-            header="try_cast(document AS struct<block_number bigint, block_time string>)",
-            raw_events="try_variant_get(document, '$.events', 'array<array<variant>>')",
-        ),
+    parsed = with_document(rows, text, "document").withColumn("raw_events", F.expr(_RAW_EVENTS))
+    trimmed = f"btrim({text}, ' \\t\\r\\n')"
+    in_braces = f"startswith({trimmed}, '{{') AND endswith({trimmed}, '}}')"
+    refused = named(refused=f"IF(document IS NULL AND {in_braces}, {text}, NULL)")
+    return _typed(parsed).select(*rows.columns, *_PARSED, *refused)
+
+
+def with_second_opinion(stored: DataFrame) -> DataFrame:
+    """Stored rows of :func:`parse_blocks`, with the ``refused`` texts parsed anew and dropped."""
+    settled = stored.where("refused IS NULL").drop("refused")
+    refused = stored.where("refused IS NOT NULL").drop(*_PARSED)
+    if not refused.count():
+        return settled
+    pruned = StructType.fromDDL("header string, pairs array<string>")
+    parts = refused.mapInArrow(_pruned, StructType([*refused.drop("refused").schema, *pruned]))
+    # Each pair is a variant of its own, so a block may be larger than a variant can be.
+    raw_events = F.coalesce(F.transform("pairs", variants), F.expr(_RAW_EVENTS))
+    parsed = with_document(parts, "header", "document").withColumn("raw_events", raw_events)
+    return settled.union(checkpoint(_typed(parsed).select(settled.columns)))
+
+
+def block_fills(blocks: DataFrame, *keep: str) -> DataFrame:
+    """One row per event under the exchange's field names, after the columns to ``keep``."""
+    fields = (
+        f"{_OUTSIDE_THE_FILL.get(key, f'event.fill.{key}')} AS `{key}`" for key in LANDING_COLUMNS
     )
+    events = blocks.selectExpr(*keep, "block_time", "explode(events) AS event")
+    return events.selectExpr(*keep, *fields)
+
+
+def _typed(parsed: DataFrame) -> DataFrame:
+    """Add a block's columns, given the variants ``document`` and ``raw_events``."""
     has_events = "try_variant_get(document, '$.events', 'variant') IS NOT NULL"
     problem = first_match(
         {
-            "not a JSON object": "header IS NULL",
+            "not a JSON object": "fields IS NULL",
             "events is not a list": f"raw_events IS NULL AND {has_events}",
             "an event is not a pair": "exists(events, e -> e.user IS NULL OR e.fill IS NULL)",
         }
     )
-    return parts.select("*", *named(events=_TYPED_EVENTS)).select(
-        *rows.columns, "header.*", "events", *named(problem=problem)
+    fields = "try_cast(document AS struct<block_number bigint, block_time string>)"
+    return parsed.select("*", *named(fields=fields, events=_TYPED_EVENTS)).select(
+        "*", "fields.*", *named(fill_count="coalesce(array_size(events), 0L)", problem=problem)
     )
 
 
-def block_fills(blocks: DataFrame, *keep: str) -> DataFrame:
-    """One row per event under the exchange's field names, after the columns to ``keep``."""
-    fields = (
-        f"{_OUTSIDE_THE_FILL.get(key, f'event.fill.{key}')} AS `{key}`" for key in LANDING_COLUMNS
-    )
-    events = blocks.selectExpr(*keep, "block_time", "explode(events) AS event")
-    return events.selectExpr(*keep, *fields)
+def _pruned(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        parts = [_header_and_pairs(text.as_py()) for text in batch["refused"]]
+        yield (
+            batch.drop_columns("refused")
+            .append_column("header", pa.array([header for header, _ in parts], pa.string()))
+            .append_column("pairs", pa.array([pairs for _, pairs in parts], pa.list_(pa.string())))
+        )
+
+
+def _header_and_pairs(text: str) -> tuple[str | None, list[str] | None]:
+    """The block without its list of events, and each of those, as JSON; nothing if it is none."""
+    try:
+        block = prune(text, _BLOCK_SHAPE)
+    except ValueError:
+        return None, None
+    pairs = block.pop("events") if isinstance(block.get("events"), list) else None
+    return as_json(block), pairs and [as_json(pair) for pair in pairs]

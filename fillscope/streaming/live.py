@@ -12,7 +12,7 @@ from fillscope.functions.times import DAY_MS, calendar_time, hour_of
 from fillscope.plans.parallel import run_together
 from fillscope.plans.scratch import checkpoint
 from fillscope.schemas import FILL_COLUMNS
-from fillscope.sources.blocks import block_fills, parse_blocks
+from fillscope.sources.blocks import block_fills, parse_blocks, with_second_opinion
 from fillscope.sources.conform import FILL_PROBLEM, conform_fills
 from fillscope.storage.catalog import BY_DAY
 from fillscope.storage.facts import append_fills
@@ -75,16 +75,11 @@ def _unseen_blocks(changes: Transaction, messages: DataFrame) -> DataFrame:
     batch's own days are searched, and no state grows in the executors' memory.
     """
     payloads = messages.groupBy("payload").agg(*named(message_id="min(message_id)"))
-    blocks = checkpoint(
-        parse_blocks(payloads, "payload").selectExpr(
-            "message_id",
-            "block_time",
-            "events",
-            "problem",
-            "IF(problem IS NULL, NULL, payload) AS content",
-            "coalesce(sha2(payload, 256), '') AS digest",
-            f"coalesce({calendar_time('get(events, 0).fill.time', DAY_MS)}, 0) AS day",
-        )
+    kept = named(
+        content="IF(problem IS NULL, NULL, payload)", digest="coalesce(sha2(payload, 256), '')"
     )
+    parsed = checkpoint(parse_blocks(payloads, "payload").select("*", *kept).drop("payload"))
+    first_day = f"coalesce({calendar_time('get(events, 0).fill.time', DAY_MS)}, 0)"
+    blocks = with_second_opinion(parsed).select("*", *named(day=first_day))
     days = [row.day for row in blocks.select("day").distinct().collect()]
     return blocks.join(changes.read(SEEN_PAYLOADS, days), "digest", "left_anti")

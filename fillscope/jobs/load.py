@@ -8,23 +8,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fillscope.functions.expressions import first_match, named
-from fillscope.functions.fills import NOTIONAL, VOLUME
-from fillscope.functions.notionals import Notional
 from fillscope.plans.lookup import Lookup
 from fillscope.plans.parallel import run_together
 from fillscope.plans.scratch import checkpoint
-from fillscope.sources.conform import FILL_PROBLEM
-from fillscope.sources.landing import Delivery, LandingSource
+from fillscope.sources.deliveries import NO_VOLUME, Delivery
+from fillscope.sources.landing import LandingSource
 from fillscope.storage.catalog import FILE_TOTALS, FILLS, LEDGER, REJECTED_FILES
 from fillscope.storage.facts import append_fills
 from fillscope.storage.failures import record_failures
-from fillscope.storage.store import Store, Table, Transaction
+from fillscope.storage.store import Snapshot, Store, Table, Transaction
 
 # Writers spell an early hour as 8 or as 08. Both are one file, and the ledger gets the latter.
 PADDED_ID = r"regexp_replace(file_id, r'/(\d)(?!\d)', '/0$1')"
 
 _FILL_IDENTITY = ("time", "user_address", "coin", "side", "tid")
-_NO_VOLUME = Notional("0", "0")
+
+
+class FileChanged(RuntimeError):
+    """A file was rewritten while it was loaded. Its batch is not stored, and can be tried again."""
 
 
 def load_new_files(
@@ -41,34 +42,31 @@ def load_new_files(
     again. A file's rows and its ledger entry are committed together. Given ``dates``, no other
     date is even listed.
     """
-    return load_listed_files(source, source.listing(dates), store, table, ledger)
+    stored = store.snapshot()
+    files = checkpoint(with_ledger_entries(source.listing(dates), stored.read(ledger)))
+    report = load_files(source, files.where("entries IS NULL"), store, stored, table, ledger)
+    return _as_skipped(files.where("entries IS NOT NULL")).union(report)
+
+
+def with_ledger_entries(listing: DataFrame, ledger: DataFrame) -> DataFrame:
+    """:func:`one_spelling` of each file, with its number of ``entries`` in the ledger, if any."""
+    return one_spelling(listing).join(_ledger_totals(ledger), "padded_id", "left")
 
 
-def load_listed_files(
+def load_files(
     source: LandingSource,
     files: DataFrame,
     store: Store,
+    planned_on: Snapshot,
     table: Table = FILLS,
     ledger: Table = LEDGER,
 ) -> DataFrame:
-    """:func:`load_new_files` for some rows of the source's listing."""
-    stored = store.snapshot()
-    files = checkpoint(
-        one_spelling(files).join(_ledger_totals(stored.read(ledger)), "padded_id", "left")
-    )
-    reports = [
-        files.where("entries IS NOT NULL").selectExpr(
-            "padded_id AS file_id",
-            "'skipped' AS status",
-            "0L AS rows_loaded",
-            f"{_NO_VOLUME} AS volume",
-            "CAST(NULL AS STRING) AS reason",
-        )
-    ]
-    for delivery in source.fetch(files.where("entries IS NULL")):
-        with store.transaction(planned_on=stored) as changes:
+    """Load listed files that the ledger of ``planned_on`` lacks, and report on each."""
+    reports = [_as_skipped(files.limit(0))]
+    for delivery in source.fetch(files):
+        with store.transaction(planned_on) as changes:
             reports.append(_load(changes, delivery, table, ledger))
-        stored = changes
+        planned_on = changes
     return reduce(DataFrame.union, reports)
 
 
@@ -136,46 +134,26 @@ def _ledger_totals(ledger: DataFrame) -> DataFrame:
     return files.agg(*named(entries="count(*)", ledger_rows="sum(rows_loaded)"))
 
 
-def _verdicts(delivery: Delivery) -> DataFrame:
-    """Per file: why it fails, or the rows and volume that it adds."""
-    contents = (
-        delivery.fills.select("*", *named(problem=FILL_PROBLEM))
-        .groupBy("file_id", "problem")
-        .agg(
-            *named(
-                rows="count(*)",
-                liquidation_fills="count(liquidation)",
-                twap_fills="count(twap_id)",
-                volume=NOTIONAL.where("problem IS NULL").total(),
-            )
-        )
-    )
-    reason = "coalesce(min(damage), min(problem))"
-    files = delivery.files.join(contents, "file_id", "left").groupBy("file_id")
-    return files.agg(
-        *named(
-            status=f"IF({reason} IS NULL, 'loaded', 'failed')",
-            rows_loaded=f"IF({reason} IS NULL, coalesce(sum(rows), 0), 0)",
-            volume=f"IF({reason} IS NULL, {VOLUME.total()}, {_NO_VOLUME})",
-            reason=reason,
-            liquidation_fills="coalesce(sum(liquidation_fills), 0)",
-            twap_fills="coalesce(sum(twap_fills), 0)",
-        )
-    )
+def _as_skipped(files: DataFrame) -> DataFrame:
+    nothing = named(rows_loaded="0L", volume=NO_VOLUME, reason="string(NULL)")
+    return files.select(*named(file_id="padded_id", status="'skipped'"), *nothing)
 
 
 def _load(changes: Transaction, delivery: Delivery, table: Table, ledger: Table) -> DataFrame:
-    verdicts = checkpoint(_verdicts(delivery))
-    accepted = Lookup(verdicts.where("status = 'loaded'").select("file_id"), "file_id")
-    report = verdicts.withColumn("file_id", F.expr(PADDED_ID))
-    loaded = report.where("status = 'loaded'")
+    files = delivery.files.withColumn("file_id", F.expr(PADDED_ID))
+    loaded = files.where("reason IS NULL")
     entries = loaded.selectExpr("file_id", "rows_loaded", "current_timestamp() AS loaded_at")
-    kinds = ("liquidation_fills", "twap_fills")
+    totals = loaded.select("file_id", "liquidation_fills", "twap_fills", "volume")
     writes = [
-        partial(append_fills, changes, accepted.matching(delivery.fills), table),
+        partial(append_fills, changes, delivery.fills, table),
         partial(changes.append, ledger, entries),
-        partial(changes.append, FILE_TOTALS, loaded.select("file_id", *kinds, "volume")),
-        partial(record_failures, changes, REJECTED_FILES, report.where("status = 'failed'")),
+        partial(changes.append, FILE_TOTALS, totals),
+        partial(record_failures, changes, REJECTED_FILES, files.where("reason IS NOT NULL")),
     ]
-    run_together(changes.spark, writes)
-    return report.drop(*kinds)
+    try:
+        run_together(changes.spark, writes)
+    finally:
+        if changed := delivery.changed():
+            raise FileChanged(f"{changed[0]} changed while it was loaded")
+    status = named(status="IF(reason IS NULL, 'loaded', 'failed')")
+    return files.select("file_id", *status, "rows_loaded", "volume", "reason")

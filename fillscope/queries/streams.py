@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from fillscope.functions.expressions import quoted
 from fillscope.functions.frames import as_doubles
 from fillscope.jobs.load import chosen_spellings
-from fillscope.jobs.refresh import refresh_stale
 from fillscope.market import Market
 from fillscope.plans.scratch import scratch_path
 from fillscope.sources.landing import LandingFolder
@@ -26,8 +25,6 @@ def stream_ingest_files(spark: SparkSession, data_dir: str) -> DataFrame:
     for batch in range(DEFAULT_BATCHES):
         landing.write(rows.where(f"pmod(xxhash64(file_id), {DEFAULT_BATCHES}) = {batch}"))
         ingest.start_file_ingest(landing, store).awaitTermination()
-    # This does nothing, unless no file arrived and so no batch has created the tables.
-    refresh_stale(store)
     final = store.snapshot()
     classes = final.read(catalog.TRADER_PROFILES).select("user_address", "trader_type")
     days = final.read(catalog.TRADER_DAILY).join(classes, "user_address")

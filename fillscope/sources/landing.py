@@ -1,67 +1,61 @@
 """Landing files: Parquet files of fills under the exchange's field names.
 
 A file's id is ``YYYYMMDD/H.parquet`` or ``YYYYMMDD/H-N.parquet``. The three sources here give the
-loader the same two things: a listing of ids, and the conformed rows of the ids that it asks for.
+loader the same two things: a listing of ids, and deliveries of the files that it asks for.
 """
 
+import logging
 import uuid
 from collections.abc import Collection, Iterable, Iterator
+from contextlib import ExitStack
 from datetime import date
+from functools import partial, reduce
 from itertools import groupby
 from operator import itemgetter
-from typing import NamedTuple
 
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fillscope.functions.expressions import named, quoted
 from fillscope.functions.frames import arrow_schema, small_table
-from fillscope.paths import Location, open_tree
+from fillscope.paths import Location
 from fillscope.plans.lookup import Lookup
-from fillscope.plans.scratch import Stage
-from fillscope.schemas import LANDING_COLUMNS, ddl
+from fillscope.plans.scratch import Stage, checkpoint
+from fillscope.schemas import FILL_COLUMNS
 from fillscope.sources.conform import conform_fills
+from fillscope.sources.deliveries import Delivery, contents, verdicts
 from fillscope.sources.files import (
-    BYTES_PER_TASK,
     FILES_PER_BATCH,
     LISTING_SCHEMA,
     in_batches,
     list_files,
+    watch_files,
 )
 from fillscope.sources.listing import file_id_of, leading_date, on_dates
+from fillscope.sources.parquet_files import Footer, ParquetFiles
 from fillscope.storage.catalog import LANDED_FILES, LANDING
 from fillscope.storage.store import Snapshot
 
-# How the reason starts if a file cannot be read, as opposed to holding an invalid row.
-UNREADABLE = "not readable as Parquet"
+log = logging.getLogger(__name__)
 
-# What is taken from a file, whichever of these columns it has.
-_STORED_COLUMNS = {**LANDING_COLUMNS, "liquidation_text": "string", "file_id": "string"}
-_READ_SCHEMA = f"object_key string, damage string, {ddl(_STORED_COLUMNS)}"
-_ARRIVALS_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-
-
-class Delivery(NamedTuple):
-    """Some whole files. ``files`` has each one's id and, if it is unreadable, its ``damage``."""
-
-    files: DataFrame
-    fills: DataFrame
+# Testing this reads every column, so damage in any of them shows before the file is accepted.
+_IS_WHOLE = f"is_valid_utf8(concat_ws(' ', {', '.join(f'string({c})' for c in FILL_COLUMNS)}))"
 
 
 class LandingFolder:
     """A tree with one Parquet file per id, written by any tool.
 
-    Such files drift: a column may be missing, null-typed, or a struct here and text there. Spark's
-    reader cannot merge those schemas, and one damaged page fails its whole scan. So tasks read each
-    file by itself, and share the row groups of a large one.
+    At most ``files_per_batch`` files are worked on at once, which bounds every list of them.
     """
 
     def __init__(self, spark: SparkSession, root: str, files_per_batch: int = FILES_PER_BATCH):
         self._spark, self._root, self._files_per_batch = spark, root, files_per_batch
-        self._location = Location(spark, root)
+        self._location, self._files = Location(spark, root), ParquetFiles(spark, root)
         self._prefix = f"{self._location.qualified().rstrip('/')}/"
         self._file_id = file_id_of(f"{quoted(self._prefix)} || object_key")
 
@@ -74,92 +68,96 @@ class LandingFolder:
         files = list_files(self._spark, self._root, ".parquet", dates)
         return on_dates(files.select("*", *named(file_id=self._file_id)), "file_id", dates)
 
-    def arrivals(self, files_per_batch: int) -> DataFrame:
-        """The listing as a stream. No file is opened, and one of no bytes gets no row."""
-        files = self._spark.readStream.schema(_ARRIVALS_SCHEMA).load(
-            self._root,
-            "binaryFile",
-            recursiveFileLookup=True,
-            pathGlobFilter="*.parquet",
-            maxFilesPerTrigger=files_per_batch,
-            # Spark would otherwise pass over a file that is a week older than the newest one.
-            maxFileAge="36500d",
-        )
-        listed = named(object_key=f"substring(path, {len(self._prefix) + 1})", size_bytes="length")
-        return files.select(*listed).select("*", *named(file_id=self._file_id))
+    def listings(self, ticks: DataFrame) -> DataFrame:
+        """A stream of the whole listing for each tick, with ``modified_ns``. No file is opened."""
+        files = watch_files(ticks, self._root, ".parquet")
+        return files.select("*", *named(file_id=self._file_id))
 
     def fetch(self, wanted: DataFrame) -> Iterator[Delivery]:
-        """The rows of some listed files, each read once. A delivery lasts until the next."""
-        for files, tasks in in_batches(wanted, self._files_per_batch):
-            staged = Stage(self._read(files, tasks).withColumn("file_id", F.expr(self._file_id)))
-            damage = staged.rows.groupBy("file_id").agg(*named(damage="min(damage)"))
-            ids = files.select(*named(file_id=self._file_id))
-            try:
-                yield Delivery(
-                    ids.join(damage, "file_id", "left"),
-                    staged.rows.where("damage IS NULL").drop("object_key", "damage"),
-                )
-            finally:
-                staged.discard()
+        """Some listed files, a batch at a time. A delivery lasts until the next."""
+        for files, _ in in_batches(wanted, self._files_per_batch):
+            with ExitStack() as scratch:
+                yield self._deliver(self._files.footers(files), scratch)
 
     def rows(self, files: DataFrame) -> DataFrame:
         """The rows of listed files, with any ``file_id`` that they store. Damage fails the read."""
-        tasks = int(self._spark.conf.get("spark.sql.shuffle.partitions"))
         sound = f"IF(damage IS NULL, true, raise_error({self._file_id} || ' is ' || damage))"
-        return (
-            self._read(files, tasks)
-            .where(sound)
-            .withColumn("file_id", F.expr(f"coalesce(file_id, {self._file_id})"))
-            .drop("object_key", "damage")
+        parts = []
+        for batch, _ in in_batches(files, self._files_per_batch):
+            footers = self._files.footers(batch)
+            parts.append((self._files.scan(footers), _id_in("url")))
+            if others := [footer for footer in footers if footer.layout is None]:
+                parts.append((self._files.convert(others).where(sound), self._file_id))
+        identified = (
+            rows.select(*named(file_id=f"coalesce(file_id, {by_path})"), *FILL_COLUMNS)
+            for rows, by_path in parts
         )
+        return reduce(DataFrame.union, identified, _no_rows(self._spark))
 
     def write(self, rows: DataFrame) -> None:
         """Write the rows of each ``file_id`` as one zstd file, which appears only when whole."""
-        uri, layout = self._location.uri(), arrow_schema(rows.drop("file_id").schema.toDDL())
+        tree, layout = self._location.tree(), arrow_schema(rows.drop("file_id").schema.toDDL())
+        options = {"compression": "zstd", "write_page_checksum": True}
 
         def write_files(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            tree = open_tree(uri)
+            files = tree.open()
             for file_id, pieces in groupby(_pieces(batches), itemgetter(0)):
                 folder = file_id.rpartition("/")[0]
                 draft = f"{folder}/.draft-{uuid.uuid4().hex}"
-                tree.create_dir(folder)
-                with pq.ParquetWriter(draft, layout, tree, compression="zstd") as writer:
+                files.create_dir(folder)
+                with pq.ParquetWriter(draft, layout, files, **options) as writer:
                     for _, piece in pieces:
                         writer.write_batch(piece.cast(layout))
-                tree.move(draft, file_id)
+                files.move(draft, file_id)
                 yield pa.record_batch({"file_id": [file_id]})
 
         by_file = rows.repartition("file_id").sortWithinPartitions("file_id")
         by_file.mapInArrow(write_files, "file_id string").count()
 
-    def _read(self, files: DataFrame, tasks: int) -> DataFrame:
-        """Conformed rows with their ``object_key``, and a row of ``damage`` where reading fails."""
-        uri, layout = self._location.uri(), arrow_schema(_READ_SCHEMA)
-
-        def read_parts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            tree = open_tree(uri)
-            for batch in batches:
-                for key, parts, part in zip(*batch.to_pydict().values()):
-                    try:
-                        with pq.ParquetFile(key, filesystem=tree) as file:
-                            groups = range(part, file.num_row_groups, parts)
-                            for rows in file.iter_batches(row_groups=groups, use_threads=False):
-                                yield _declared(rows, key, layout)
-                    except (OSError, ValueError, pa.ArrowException) as error:
-                        damage = {"object_key": key, "damage": f"{UNREADABLE}: {error}"}
-                        yield pa.RecordBatch.from_pylist([damage], layout)
-
-        raw = (
-            files.selectExpr("object_key", f"size_bytes DIV {BYTES_PER_TASK} + 1 AS parts")
-            .selectExpr("*", "explode(sequence(0, parts - 1)) AS part")
-            .repartition(tasks)
-            .mapInArrow(read_parts, _READ_SCHEMA)
-        )
-        return (
-            conform_fills(raw, "object_key", "damage", "file_id", "liquidation_text")
-            .withColumn("liquidation", F.coalesce("liquidation", "liquidation_text"))
-            .drop("liquidation_text")
-        )
+    def _deliver(self, footers: list[Footer], scratch: ExitStack) -> Delivery:
+        """Sound files are scanned to be judged and again to be loaded. Only others are copied."""
+        by_id = {"/".join((self._prefix + f.object_key).split("/")[-2:]): f for f in footers}
+        found = self._survey(footers)
+        counts = dict(found.groupBy("file_id").sum("rows").collect())
+        odd = {
+            file_id: footer
+            for file_id, footer in by_id.items()
+            if not footer.damage and counts.get(file_id, 0) != footer.rows
+        }
+        damages = [(file_id, footer.damage) for file_id, footer in by_id.items()]
+        files = small_table(self._spark, damages, "file_id string, damage string")
+        converted = _no_rows(self._spark)
+        if odd:
+            rows = self._files.convert(odd.values()).withColumn("file_id", F.expr(self._file_id))
+            scratch.callback((staged := Stage(rows)).discard)
+            converted = staged.rows.where("damage IS NULL")
+            files = files.union(staged.rows.select(files.columns).dropna())
+            found = found.join(self._ids(odd), "file_id", "left_anti").union(contents(converted))
+
+        judged = verdicts(files, found)
+        accepted = {row.file_id for row in judged.where("reason IS NULL").collect()}
+        sound = [by_id[file_id] for file_id in sorted(accepted - odd.keys()) if by_id[file_id].rows]
+        fills = self._files.scan(sound).select(*FILL_COLUMNS)
+        rescued = converted.join(self._ids(accepted & odd.keys()), "file_id").select(*FILL_COLUMNS)
+        return Delivery(judged, fills.union(rescued), partial(self._files.changed, sound))
+
+    def _survey(self, footers: list[Footer]) -> DataFrame:
+        """The contents of the files, as far as Spark's own reader gets in each."""
+
+        def scanned(some: list[Footer]) -> DataFrame:
+            rows = self._files.scan(some, forgiving=True).withColumn("file_id", F.col("url"))
+            found = contents(rows, counted=_IS_WHOLE)
+            return checkpoint(found.withColumn("file_id", F.expr(_id_in("file_id"))))
+
+        try:
+            return scanned(footers)
+        except (Py4JJavaError, PySparkException):
+            # Dictionaries are decoded only after the reader, where damage is no longer forgiven.
+            log.warning("Spark failed on one of %d files, so each is read by itself", len(footers))
+            return scanned([])
+
+    def _ids(self, file_ids: Iterable[str]) -> DataFrame:
+        return F.broadcast(small_table(self._spark, list(zip(file_ids)), "file_id string"))
 
 
 class LandingTable:
@@ -173,13 +171,14 @@ class LandingTable:
         return on_dates(self._rows.select("file_id").distinct(), "file_id", dates)
 
     def fetch(self, wanted: DataFrame) -> Iterator[Delivery]:
-        """The rows of some listed files."""
+        """Some listed files."""
         ids = Lookup(wanted.select("file_id"), "file_id")
         if ids.rows:
-            yield Delivery(
-                ids.table.selectExpr("file_id", "CAST(NULL AS STRING) AS damage"),
-                conform_fills(ids.matching(self._rows), "file_id"),
-            )
+            fills = conform_fills(self._rows, "file_id")
+            files = ids.table.selectExpr("file_id", "string(NULL) AS damage")
+            judged = verdicts(files, contents(ids.matching(fills)))
+            accepted = Lookup(judged.where("reason IS NULL").select("file_id"), "file_id")
+            yield Delivery(judged, accepted.matching(fills))
 
 
 class LandingStore:
@@ -193,7 +192,7 @@ class LandingStore:
         return on_dates(self._snapshot.read(LANDED_FILES).select("file_id"), "file_id", dates)
 
     def fetch(self, wanted: DataFrame) -> Iterator[Delivery]:
-        """The rows of some listed files. Only the partitions of their dates are read."""
+        """Some listed files. Only the partitions of their dates are read."""
         dates = wanted.selectExpr(leading_date("file_id")).distinct().collect()
         return LandingTable(self._snapshot.read(LANDING, [row[0] for row in dates])).fetch(wanted)
 
@@ -210,7 +209,7 @@ def read_landing(spark: SparkSession, path: str, on_date: date | None = None) ->
     root = path if on_date is None else f"{path}/{on_date:%Y%m%d}"
     location = Location(spark, root)
     if not location.exists():
-        return conform_fills(small_table(spark, [], "file_id string"), "file_id")
+        return _no_rows(spark)
     if location.is_file():
         parent, _, name = location.qualified().rpartition("/")
         listed = small_table(spark, [(name, location.size_bytes())], LISTING_SCHEMA)
@@ -219,16 +218,13 @@ def read_landing(spark: SparkSession, path: str, on_date: date | None = None) ->
     return folder.rows(folder.listing())
 
 
-def _declared(rows: pa.RecordBatch, key: str, layout: pa.Schema) -> pa.RecordBatch:
-    """A file's rows under the declared types. Columns that it lacks are null."""
-    rows.validate(full=True)
-    found = {name: rows[name] for name in rows.column_names if name in _STORED_COLUMNS}
-    if "liquidation" in found and not pa.types.is_struct(found["liquidation"].type):
-        found["liquidation_text"] = found.pop("liquidation")
-    found["object_key"] = pa.repeat(key, len(rows))
-    nulls = pa.nulls(len(rows))
-    columns = [found.get(field.name, nulls).cast(field.type) for field in layout]
-    return pa.record_batch(columns, layout)
+def _no_rows(spark: SparkSession) -> DataFrame:
+    return conform_fills(small_table(spark, [], "file_id string"), "file_id")
+
+
+def _id_in(url: str) -> str:
+    """The id of a file whose path is encoded as a URL, in which a plus is no space."""
+    return f"url_decode(replace({file_id_of(url)}, '+', '%2B'))"
 
 
 def _pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, pa.RecordBatch]]:

@@ -1,40 +1,45 @@
-"""Loading landing files as they arrive."""
+"""Loading landing files as they arrive, and as they are repaired."""
+
+import logging
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from fillscope.jobs.load import load_listed_files
+from fillscope.jobs.load import FileChanged
 from fillscope.jobs.refresh import refresh_stale
 from fillscope.sources.landing import LandingFolder
-from fillscope.sources.listing import leading_date
 from fillscope.storage.store import Store
-from fillscope.streaming.sink import for_each_batch
+from fillscope.streaming.retries import Backoff, Progress, load_due_files
+from fillscope.streaming.sink import for_each_batch, ticks
+
+log = logging.getLogger(__name__)
 
 
 def start_file_ingest(
     landing: LandingFolder,
     store: Store,
     every: str | None = None,
-    files_per_batch: int = 1_000,
     refresh: bool = True,
+    backoff: Backoff = Backoff(),
+    after_pass: Callable[[Progress], None] = log.info,
 ) -> StreamingQuery:
     """Load the files that appear in a folder, and ``refresh`` rollups and snapshots after them.
 
-    Only the files' names are streamed, and each batch is an ordinary load. So every file is read
-    under its own schema, and one that is damaged or invalid is recorded and stops no other. The
-    ledger makes a repeated batch harmless, and the store remembers the days that a stopped batch
-    has left unrefreshed. A file is delivered once: after a repair, run the batch loader.
+    Spark's file source names each file only once, and an empty one never. Here each batch is a pass
+    in which tasks list the folder anew, and the ledger tells what is left to do. A file that fails
+    stops no other: it is recorded with its reason and waits in the retry queue, whether or not
+    anything else arrives. The store remembers the days that a stopped pass has left unrefreshed.
     """
 
-    def ingest(arrived: DataFrame, _number: int) -> None:
-        load_listed_files(landing, arrived.unionByName(_empty_files(landing, arrived)), store)
+    def ingest(listing: DataFrame, _number: int) -> None:
+        try:
+            progress = load_due_files(landing, listing, store, backoff)
+        except FileChanged as error:
+            log.warning("Leaving the rest to the next pass: %s", error)
+            return
         if refresh:
             refresh_stale(store)
+        after_pass(progress)
 
-    return for_each_batch(landing.arrivals(files_per_batch), store, "file_ingest", ingest, every)
-
-
-def _empty_files(landing: LandingFolder, arrived: DataFrame) -> DataFrame:
-    """Files of no bytes start a batch but get no row in it. They are sought on its dates."""
-    dates = arrived.selectExpr(leading_date("file_id")).dropna().distinct().collect()
-    return landing.listing([row[0] for row in dates] or None).where("size_bytes = 0")
+    return for_each_batch(landing.listings(ticks(store.spark)), store, "ingest", ingest, every)

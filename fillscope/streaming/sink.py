@@ -2,12 +2,17 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from fillscope.storage.store import Store, Transaction
 
 
+def ticks(spark: SparkSession) -> DataFrame:
+    """A stream with one row in every trigger, for work that is due even when nothing arrives."""
+    return spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1, numPartitions=1)
+
+
 def for_each_batch(
     stream: DataFrame,
     store: Store,

@@ -18,7 +18,8 @@ from pyspark.errors import SparkRuntimeException
 
 from fillscope.queries import archives, jobs
 from fillscope.schemas import FILL_COLUMNS, LIQUIDATION_KEYS, SOURCE_NAMES
-from fillscope.sources import explorer, exports, landing, listing, messagepack
+from fillscope.session import changed_settings
+from fillscope.sources import explorer, exports, listing, messagepack, parquet_files
 from fillscope.sources.archive import DecodedArchive
 from fillscope.sources.files import list_files
 from fillscope.sources.landing import read_landing
@@ -182,6 +183,7 @@ class TestExplorer:
         actions = [{"type": "order", "inner": {"type": "x"}}, {"type": "Order"}, {"type": None}, {}]
         busy = {"header": {"height": 9, "block_time": "T"}, "txs": [{"actions": actions}, {}]}
         contents = {"blocks": packed([busy, {"txs": None}]), "none": packed([]), "cut": b"\x91"}
+        contents["cut late"] = packed([busy] * 2_000)[:-1]
         files = [{"object_key": key, "content": lz4_frame(data)} for key, data in contents.items()]
         decoded = explorer.decode_explorer_files(table(spark, "explorer_files", files))
         assert_same_rows(
@@ -194,6 +196,7 @@ class TestExplorer:
                 ("blocks", True, 2, 9, None, "T"),
                 ("none", True, 0, None, None, None),
                 ("cut", False, None, None, None, None),
+                ("cut late", False, None, None, None, None),
             ],
         )
         counts = [("order", 1), ("Order", 1), ("unknown", 2)]
@@ -311,12 +314,14 @@ class TestLanding:
         with pytest.raises(SparkRuntimeException, match="20250802/5.parquet"):
             read_landing(spark, str(tree)).count()
 
-    def test_the_row_groups_of_a_large_file_are_shared_out(self, spark, tmp_path, monkeypatch):
-        rows = [landing_row("", tid=tid) for tid in range(200)]
+    @pytest.mark.parametrize("px", ["100", 100], ids=["scanned", "converted"])
+    def test_the_row_groups_of_a_large_file_are_shared_out(self, spark, tmp_path, monkeypatch, px):
+        rows = [landing_row("", tid=tid, px=px) for tid in range(200)]
         content = parquet_file(*rows, row_group_size=10)
-        monkeypatch.setattr(landing, "BYTES_PER_TASK", len(content) // 5)
-        found = read_landing(spark, write_files(tmp_path, {"20250801/1.parquet": content}))
-        tasks = dict(found.selectExpr("tid", "spark_partition_id()").collect())
+        monkeypatch.setattr(parquet_files, "BYTES_PER_TASK", len(content) // 5)
+        with changed_settings(spark, {"spark.sql.files.maxPartitionBytes": len(content) // 20}):
+            found = read_landing(spark, write_files(tmp_path, {"20250801/1.parquet": content}))
+            tasks = dict(found.selectExpr("tid", "spark_partition_id()").collect())
         assert (found.count(), len(tasks)) == (200, 200) and len(set(tasks.values())) >= 5
 
 

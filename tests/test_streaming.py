@@ -14,7 +14,8 @@ from fillscope.jobs.refresh import ROLLUPS
 from fillscope.paths import Location
 from fillscope.queries.streams import stream_ingest_files
 from fillscope.schemas import TABLE_SCHEMAS
-from fillscope.sources.landing import UNREADABLE, LandingFolder
+from fillscope.sources.landing import LandingFolder
+from fillscope.sources.parquet_files import UNREADABLE
 from fillscope.storage import catalog
 from fillscope.streaming import ingest, live, positions, rollups, signals
 from fillscope.streaming.replay import replay_by_key

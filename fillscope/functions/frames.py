@@ -3,11 +3,12 @@
 from collections.abc import Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DecimalType, StructType
 
+from fillscope.functions.expressions import named
 from fillscope.functions.notionals import NOTIONAL_TYPE, Notional
 
 
@@ -22,6 +23,17 @@ def as_doubles(table: DataFrame, decimals: bool = True) -> DataFrame:
     return table.withColumns(shown) if shown else table
 
 
+def sums(measures: DataFrame) -> list[Column]:
+    """Aggregates: the exact sum of every column, under its own name and type."""
+    totals = {
+        name: Notional.column(name).total()
+        if data_type == NOTIONAL_TYPE
+        else f"CAST(sum({name}) AS {data_type})"
+        for name, data_type in measures.dtypes
+    }
+    return named(**totals)
+
+
 def arrow_schema(schema: str) -> pa.Schema:
     """The Arrow form of a schema given as DDL text."""
     return to_arrow_schema(StructType.fromDDL(schema))

@@ -5,17 +5,19 @@ refresh are committed with it, and hold for later refreshes until others are giv
 """
 
 import math
-from collections.abc import Callable, Collection, Iterable
+from collections.abc import Callable, Collection, Iterable, Iterator
+from contextlib import contextmanager
 from dataclasses import asdict
 from functools import partial
 
 from pyspark.sql import DataFrame
 
+from fillscope.functions.frames import small_table
 from fillscope.functions.times import DAY_MS, HOUR_MS, WEEK_MS
+from fillscope.jobs.profiles import adopt_profiles, following_days, start_afresh, write_profiles
 from fillscope.market import Market
 from fillscope.operators import profiles, rollups, smart_money, summaries
 from fillscope.operators.profiles import ClassRules
-from fillscope.plans.lookup import Lookup
 from fillscope.plans.parallel import run_together
 from fillscope.plans.scratch import checkpoint
 from fillscope.storage import catalog
@@ -41,8 +43,8 @@ SNAPSHOTS: dict[Table, Callable[[Market], DataFrame]] = {
 }
 # A note in the store: whether all snapshots were built from the rollups as they are now.
 _SNAPSHOTS_CURRENT = "snapshots_current"
-# Another: the days rolled up since the profiles were built from the rollups, if they ever were.
-_UNPROFILED_DAYS = "unprofiled_days"
+# Another: the days rolled up since smart_money_daily was built for the stored smart_money_users.
+_UNSUMMED_DAYS = "unsummed_days"
 
 
 def refresh_rollups(
@@ -104,37 +106,47 @@ def refresh_snapshots(
         wanted.add(catalog.SMART_MONEY_USERS.name)
     tables = [table for table in SNAPSHOTS if table.name in wanted]
     with store.transaction() as changes:
-        changes.notes.pop(_UNPROFILED_DAYS, None)
+        start_afresh(changes)
+        changes.notes.pop(_UNSUMMED_DAYS, None)
         _write_snapshots(changes, tables, rules, fills)
     return [table.name for table in tables]
 
 
-def rollup_writes(
-    changes: Transaction, activity: DataFrame, days: Collection[int]
-) -> list[Callable[[], None]]:
-    """The three writes that replace ``days`` of the rollups, given their condensed activity."""
+def refresh_profiles(changes: Transaction) -> None:
+    """Recompute the days that have received fills, and their traders' profiles, but no summary."""
+    _roll_up(changes, sorted(noted_days(changes, STALE_DAYS)))
+    write_profiles(changes, Market(stored=changes).rules)
+
+
+@contextmanager
+def changing_rollups(changes: Transaction, days: Collection[int]) -> Iterator[None]:
+    """Keep track of a block that writes ``days`` of the rollups, for the sake of the snapshots."""
     changes.notes[_SNAPSHOTS_CURRENT] = False
-    if _UNPROFILED_DAYS in changes.notes:
-        changes.notes[_UNPROFILED_DAYS] = sorted(noted_days(changes, _UNPROFILED_DAYS).union(days))
-    # Once condensed, even a hot wallet has few rows per day. With those in one place, a distinct
-    # count of coins or of traders needs no shuffle of its own.
-    by_trader = activity.repartition("day", "user_address")
-    return [
-        partial(changes.replace, table, roll_up(by_trader), days)
-        for table, roll_up in ROLLUPS.items()
-    ]
+    if _UNSUMMED_DAYS in changes.notes:
+        changes.notes[_UNSUMMED_DAYS] = sorted(noted_days(changes, _UNSUMMED_DAYS).union(days))
+    with following_days(changes, days):
+        yield
 
 
 def _refresh(
     changes: Transaction, days: list[int], snapshots: bool, rules: ClassRules | None
 ) -> None:
+    _roll_up(changes, days)
+    if snapshots:
+        _write_snapshots(changes, list(SNAPSHOTS), rules)
+
+
+def _roll_up(changes: Transaction, days: list[int]) -> None:
     # The fills are read and their amounts parsed once, for all three rollups.
     fills = changes.read(catalog.FILLS, days)
     activity = checkpoint(rollups.condense(rollups.fill_activity(fills)))
-    run_together(changes.spark, rollup_writes(changes, activity, days))
+    # Once condensed, even a hot wallet has few rows per day. With those in one place, a distinct
+    # count of coins or of traders needs no shuffle of its own.
+    by_trader = activity.repartition("day", "user_address")
+    writes = [partial(changes.replace, table, ROLLUPS[table](by_trader), days) for table in ROLLUPS]
+    with changing_rollups(changes, days):
+        run_together(changes.spark, writes)
     changes.notes[STALE_DAYS] = sorted(noted_days(changes, STALE_DAYS) - set(days))
-    if snapshots:
-        _write_snapshots(changes, list(SNAPSHOTS), rules)
 
 
 def _write_snapshots(
@@ -145,36 +157,44 @@ def _write_snapshots(
 ) -> None:
     if rules is not None:
         changes.notes[catalog.CLASS_RULES] = asdict(rules)
-        changes.notes.pop(_UNPROFILED_DAYS, None)
+        start_afresh(changes)
     # The market reads a stored table when it is first asked for, so it sees the new foundations.
-    market = Market(fills, changes, reuse=True)
-    independent = []
-    for table in tables:
-        if table == catalog.TRADER_PROFILES:
-            _write_profiles(changes, market)
-        elif table == catalog.SMART_MONEY_USERS:
-            changes.replace(table, SNAPSHOTS[table](market))
-        elif table == catalog.DATASET_STATS and catalog.TRADER_PROFILES in tables:
-            totals = summaries.profiled_dataset_stats(market.profiles, market.coin_daily)
-            independent.append(partial(changes.replace, table, totals))
+    market, builders = Market(fills, changes, reuse=True), dict(SNAPSHOTS)
+    has_rollups, is_whole = changes.has(catalog.TRADER_DAILY), len(tables) == len(SNAPSHOTS)
+    if _UNSUMMED_DAYS in changes.notes:
+        earlier_users = changes.read(catalog.SMART_MONEY_USERS)
+        builders[catalog.SMART_MONEY_DAILY] = partial(_smart_days_anew, changes, earlier_users)
+    if catalog.TRADER_PROFILES in tables:
+        builders[catalog.DATASET_STATS] = _totals_of_profiles
+        if has_rollups:
+            write_profiles(changes, market.rules)
+            by_trader = changes.read(catalog.TRADER_MOMENTS)
+            builders[catalog.MAKER_TAKER_STATS] = lambda _: summaries.maker_taker_stats(by_trader)
         else:
-            independent.append(partial(changes.replace, table, SNAPSHOTS[table](market)))
-    run_together(changes.spark, independent)
-    if len(tables) == len(SNAPSHOTS):
+            adopt_profiles(changes, SNAPSHOTS[catalog.TRADER_PROFILES](market))
+    if catalog.SMART_MONEY_USERS in tables:
+        changes.replace(catalog.SMART_MONEY_USERS, builders[catalog.SMART_MONEY_USERS](market))
+    summed = [table for table in list(SNAPSHOTS)[2:] if table in tables]
+    run_together(changes.spark, (partial(changes.replace, t, builders[t](market)) for t in summed))
+    if is_whole:
         changes.notes[_SNAPSHOTS_CURRENT] = True
-
-
-def _write_profiles(changes: Transaction, market: Market) -> None:
-    """Unless most days have changed, only the traders of the changed ones are profiled anew."""
-    days = changes.notes.get(_UNPROFILED_DAYS)
-    if days is None or 2 * len(days) > len(changes.days(catalog.TRADER_DAILY)):
-        current = SNAPSHOTS[catalog.TRADER_PROFILES](market)
-    else:
-        traders = changes.read(catalog.TRADER_DAILY, days).select("user_address").distinct()
-        touched = Lookup(traders, "user_address")
-        renewed = profiles.trader_profiles(touched.matching(market.trader_daily), market.rules)
-        unchanged = touched.missing(changes.read(catalog.TRADER_PROFILES))
-        current = renewed.unionByName(unchanged).hint("rebalance")
-    changes.replace(catalog.TRADER_PROFILES, current)
-    if changes.has(catalog.TRADER_DAILY):
-        changes.notes[_UNPROFILED_DAYS] = []
+        if has_rollups:
+            changes.notes[_UNSUMMED_DAYS] = []
+
+
+def _totals_of_profiles(market: Market) -> DataFrame:
+    return summaries.profiled_dataset_stats(market.profiles, market.coin_daily)
+
+
+def _smart_days_anew(changes: Transaction, earlier_users: DataFrame, market: Market) -> DataFrame:
+    """The days that were rolled up anew, and those of anyone who became or ceased to be smart."""
+    days = noted_days(changes, _UNSUMMED_DAYS)
+    both = earlier_users.union(market.smart_users).groupBy("user_address").count()
+    movers = market.profiles.join(both.where("count = 1"), "user_address")
+    first, last = movers.selectExpr("min(first_trade_time)", "max(last_trade_time)").first()
+    if first is not None:
+        days.update(day for day in changes.days(catalog.TRADER_DAILY) if first <= day <= last)
+    revised = small_table(changes.spark, list(zip(days)), "day bigint")
+    kept = changes.read(catalog.SMART_MONEY_DAILY).join(revised, "day", "left_anti")
+    trader_days = changes.read(catalog.TRADER_DAILY, days)
+    return kept.union(smart_money.smart_money_daily(trader_days, market.smart_users))

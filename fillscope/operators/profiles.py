@@ -66,20 +66,24 @@ def trader_profiles(trader_days: DataFrame, rules: ClassRules = DEFAULT_RULES) -
     Ratios are fractions, and ``mtm_tv`` is the edge. The first and last trade times are day starts,
     and ``unique_coins`` is the count of the trader's most varied day.
     """
-    totals = classified_totals(
-        trader_days,
-        rules,
+    counts = ("winning_fills", "closing_fills", "open_long_count", "open_short_count", "twap_fills")
+    totals = named(
+        **_class_totals(),
+        **{name: f"sum({name})" for name in counts},
         first_trade_time="min(day)",
         last_trade_time="max(day)",
         trading_days="count(*)",
         unique_coins="max(unique_coins)",
-        win_rate=ratio("sum(winning_fills)", "sum(closing_fills)"),
-        long_ratio=ratio("sum(open_long_count)", "sum(open_long_count + open_short_count)"),
         liquidation_volume=LIQUIDATION_VOLUME.total(),
-        twap_fills="sum(twap_fills)",
         twap_volume=TWAP_VOLUME.total(),
+        updated_at="current_timestamp()",
     )
-    return totals.selectExpr(
+    return profiles_from_totals(trader_days.groupBy("user_address").agg(*totals), rules)
+
+
+def profiles_from_totals(totals: DataFrame, rules: ClassRules) -> DataFrame:
+    """The same from each trader's sums, extremes and Sharpe ratio, however those were kept."""
+    return _classified(totals, rules).selectExpr(
         "user_address",
         "first_trade_time",
         "last_trade_time",
@@ -92,9 +96,9 @@ def trader_profiles(trader_days: DataFrame, rules: ClassRules = DEFAULT_RULES) -
         "builder_fees_paid",
         "net_pnl",
         "maker_pct",
-        "win_rate",
+        f"{ratio('winning_fills', 'closing_fills')} AS win_rate",
         "mtm_tv",
-        "long_ratio",
+        f"{ratio('open_long_count', 'open_long_count + open_short_count')} AS long_ratio",
         "liquidation_fills",
         "liquidation_volume",
         "liquidation_pct",
@@ -103,7 +107,7 @@ def trader_profiles(trader_days: DataFrame, rules: ClassRules = DEFAULT_RULES) -
         f"{ratio(TWAP_VOLUME, TOTAL_VOLUME)} AS twap_pct",
         "sharpe_ratio",
         "trader_type",
-        "current_timestamp() AS updated_at",
+        "updated_at",
     )
 
 

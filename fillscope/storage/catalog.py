@@ -2,7 +2,7 @@
 
 from fillscope.functions.notionals import NOTIONAL_TYPE
 from fillscope.schemas import TABLE_SCHEMAS
-from fillscope.storage.store import Table
+from fillscope.storage.store import BY_BUCKET, Table
 
 BY_DAY = ("day",)
 FAILURES = "file_id string, reason string, failed_at timestamp"
@@ -21,11 +21,12 @@ FILE_TOTALS = Table(
 )
 REJECTED_FILES = Table("rejected_files", FAILURES)
 
-TRADER_DAILY = Table("trader_daily", partition_by=BY_DAY)
-COIN_DAILY = Table("coin_daily", partition_by=BY_DAY)
-BUILDER_DAILY = Table("builder_daily", partition_by=BY_DAY)
+TRADER_DAILY = Table("trader_daily", partition_by=BY_DAY, sum_by=("day", "user_address"))
+COIN_DAILY = Table("coin_daily", partition_by=BY_DAY, sum_by=("day", "coin"))
+BUILDER_DAILY = Table("builder_daily", partition_by=BY_DAY, sum_by=("day", "builder"))
 
-TRADER_PROFILES = Table("trader_profiles")
+TRADER_MOMENTS = Table("trader_moments", partition_by=BY_BUCKET)
+TRADER_PROFILES = Table("trader_profiles", partition_by=BY_BUCKET)
 SMART_MONEY_USERS = Table("smart_money_users")
 DATASET_STATS = Table("dataset_stats")
 SMART_MONEY_DAILY = Table("smart_money_daily")

@@ -15,11 +15,11 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
-from itertools import count
+from itertools import chain, count
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fillscope.functions.frames import small_table
+from fillscope.functions.frames import small_table, sums
 from fillscope.paths import Location
 from fillscope.plans.parallel import arrange_for_writing
 from fillscope.plans.scratch import scratch_path
@@ -27,6 +27,9 @@ from fillscope.schemas import ddl
 
 # So many appended folders of one tier are folded into one of the next.
 FOLDERS_PER_TIER = 8
+# A partition column that only says where a row lies. It is not read back.
+BUCKET = "hash_bucket"
+BY_BUCKET = (BUCKET,)
 
 _COMMITS = "_commits"
 _UNPARTITIONED = ""
@@ -42,12 +45,20 @@ class Table:
     """A table's name and layout. With a ``schema`` it reads as empty until it is first written.
 
     The values of the first ``partition_by`` column are the *partitions* that can be read and
-    replaced on their own.
+    replaced on their own. With ``sum_by``, appended rows are deltas: each append has one row for
+    each value of those columns, and a read adds them up.
     """
 
     name: str
     schema: str | None = None
     partition_by: tuple[str, ...] = ()
+    sum_by: tuple[str, ...] = ()
+
+    def summed(self, rows: DataFrame) -> DataFrame:
+        """Rows of several appends as they are to be read."""
+        if not self.sum_by:
+            return rows
+        return rows.groupBy(*self.sum_by).agg(*sums(rows.drop(*self.sum_by))).select(rows.columns)
 
 
 class Snapshot:
@@ -75,12 +86,19 @@ class Snapshot:
 
     def read(self, table: Table, partitions: Iterable | None = None) -> DataFrame:
         """The table's rows. Naming ``partitions`` avoids even listing the files of the others."""
-        return self._read(table, self._folders(table, partitions))
+        whole, deltas = [], []
+        for folders in self._partitions(table, partitions):
+            (deltas if table.sum_by and len(folders) > 1 else whole).extend(folders)
+        rows = self._read(table, sorted(whole))
+        return rows.union(table.summed(self._read(table, deltas))) if deltas else rows
 
-    def _folders(self, table: Table, partitions: Iterable | None) -> list[str]:
+    def _partitions(self, table: Table, partitions: Iterable | None) -> list[list[str]]:
         stored = self._folders_by_partition(table)
         wanted = stored if partitions is None else set(map(_partition_name, partitions))
-        return sorted(folder for name in wanted for folder in stored.get(name, ()))
+        return [stored[name] for name in wanted if name in stored]
+
+    def _folders(self, table: Table, partitions: Iterable | None) -> list[str]:
+        return sorted(chain.from_iterable(self._partitions(table, partitions)))
 
     def _read(self, table: Table, folders: list[str]) -> DataFrame:
         columns = self._tables[table.name]["columns"] if self.has(table) else {}
@@ -103,6 +121,14 @@ class Transaction(Snapshot):
     Different tables may be written from different threads at once.
     """
 
+    def __init__(self, spark: SparkSession, root: str, before: dict):
+        self._before, self.state = before, copy.deepcopy(before)
+        super().__init__(spark, root, self.state)
+
+    def has_changes(self) -> bool:
+        """Whether any table or note has been written."""
+        return self.state != self._before
+
     def append(
         self, table: Table, rows: DataFrame, condense: Callable = lambda rows: rows
     ) -> list[str]:
@@ -120,8 +146,8 @@ class Transaction(Snapshot):
             due = [folder for some in peers if len(some) >= FOLDERS_PER_TIER for folder in some]
             if not due:
                 return written
-            folded = condense(self._read(table, due)).hint("rebalance", *table.partition_by)
-            self._write(table, folded, due, f"-t{tier + 1}")
+            folded = condense(table.summed(self._read(table, due)))
+            self._write(table, folded.hint("rebalance", *table.partition_by), due, f"-t{tier + 1}")
 
     def replace(
         self,
@@ -138,8 +164,12 @@ class Transaction(Snapshot):
         arranged = rows if keep_layout else arrange_for_writing(rows, table.partition_by)
         self._write(table, arranged, self._folders(table, partitions))
 
+    def clear(self, table: Table) -> None:
+        """Leave a table that has been written without rows."""
+        self._tables[table.name]["folders"] = {}
+
     def _write(self, table: Table, rows: DataFrame, replaced: list, tier: str = "") -> list[str]:
-        gone, columns = set(replaced), dict(rows.dtypes)
+        gone, columns = set(replaced), dict(rows.drop(BUCKET).dtypes)
         folders = {
             name: kept
             for name, stored in self._folders_by_partition(table).items()
@@ -194,11 +224,10 @@ class Store:
         before = self._newest_state()
         if planned_on is not None and planned_on.version != before["version"]:
             raise ConcurrentWrite(self.root)
-        state = copy.deepcopy(before)
-        changes = Transaction(self.spark, self.root, state)
+        changes = Transaction(self.spark, self.root, before)
         yield changes
-        if state != before:
-            state["version"] += 1
+        if changes.has_changes():
+            state = {**changes.state, "version": before["version"] + 1}
             try:
                 self._commits.publish_text(_commit_name(state["version"]), json.dumps(state))
             except FileExistsError as error:

@@ -1,53 +1,77 @@
 """The three daily rollups over a stream of fills that may arrive late.
 
-Distinct counts cannot be added up, so the job keeps each day's condensed activity: one row per
-trader, coin and front end. A batch is merged into that and never rereads earlier fills. A watermark
-would drop very late fills; here they are only parked, so that a stray old fill does not make every
-batch rewrite an old day.
+A batch appends what it adds to each row, and the store sums that up on reading. Distinct counts
+cannot be added, so the job also keeps which coins and front ends each trader has used on each day,
+and a batch counts only those that are new. It never rereads earlier fills or rewrites a day.
+
+A watermark would drop very late fills. Here they are only parked for a while, so that stray old
+fills do not make every batch look through old days.
 """
 
+import time
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from fillscope.functions.times import WEEK_MS
-from fillscope.jobs.refresh import rollup_writes
-from fillscope.operators.rollups import condense, fill_activity
+from fillscope.functions.times import HOUR_MS, WEEK_MS
+from fillscope.jobs.refresh import ROLLUPS, changing_rollups
+from fillscope.operators.rollups import DIMENSIONS, condense, fill_activity
 from fillscope.plans.parallel import run_together
 from fillscope.plans.scratch import checkpoint
-from fillscope.storage.catalog import BY_DAY
+from fillscope.storage.catalog import BUILDER_DAILY, BY_DAY, COIN_DAILY, TRADER_DAILY
 from fillscope.storage.store import Store, Table, Transaction
-from fillscope.streaming.sink import commit_each_batch
+from fillscope.streaming.clock import EventClock
+from fillscope.streaming.sink import commit_each_batch, with_ticks
 
-DAILY_ACTIVITY = Table("daily_activity", partition_by=BY_DAY)
+DAILY_USES = Table("daily_uses", partition_by=BY_DAY)
 LATE_ACTIVITY = Table("late_activity")
 
-_NEWEST_DAY = "newest_streamed_day"
+# The column that each rollup counts, and what a trader must be new to for a row to count.
+_DISTINCT = {
+    TRADER_DAILY: ("coin", "coin"),
+    COIN_DAILY: ("user_address", "coin"),
+    BUILDER_DAILY: ("user_address", "builder"),
+}
+# Notes in the store: the clock's votes, and the time since which fills have been parked.
+_VOTES = "event_clock"
+_PARKED_SINCE = "parked_since_ms"
 
 
 def start_daily_rollups(
-    fills: DataFrame, store: Store, every: str | None = None, lateness_ms: int = WEEK_MS
+    fills: DataFrame,
+    store: Store,
+    every: str | None = None,
+    lateness_ms: int = WEEK_MS,
+    max_wait_ms: int = HOUR_MS,
 ) -> StreamingQuery:
-    """Update the days within ``lateness_ms`` of the newest one after every batch.
+    """After every batch, update the days from ``lateness_ms`` before the :class:`EventClock` on.
 
-    Older fills are parked. They are folded in when the stream reaches a new day, and by
-    :func:`fold_in_late_fills`.
+    Older fills are parked. They are folded in when the clock shows another day, after
+    ``max_wait_ms`` even if nothing arrives, and by :func:`fold_in_late_fills`.
     """
 
     def apply(changes: Transaction, batch: DataFrame) -> None:
-        activity = checkpoint(condense(batch))
-        days = _days_of(activity)
-        if max(days, default=0) > changes.notes.setdefault(_NEWEST_DAY, 0):
-            changes.notes[_NEWEST_DAY] = max(days)
+        now_ms, activity = time.time_ns() // 10**6, checkpoint(condense(batch))
+        fills_by_day = _fills_by_day(activity)
+        before = EventClock(changes.notes.get(_VOTES, ()))
+        clock = before.after(fills_by_day, now_ms)
+        changes.notes[_VOTES] = clock.votes
+        waited_ms = now_ms - changes.notes.get(_PARKED_SINCE, now_ms)
+        if clock.day != before.day or waited_ms >= max_wait_ms:
             _fold_in(changes)
-        horizon = changes.notes[_NEWEST_DAY] - lateness_ms
-        if any(day < horizon for day in days):
-            changes.append(LATE_ACTIVITY, activity.where(f"day < {horizon}"))
-        recent_days = [day for day in days if day >= horizon]
-        _merge(changes, activity.where(f"day >= {horizon}"), recent_days)
 
-    return commit_each_batch(fill_activity(fills), store, "daily_rollups", apply, every)
+        days = [day for day in fills_by_day if clock.day is None or day >= clock.day - lateness_ms]
+        if len(days) < len(fills_by_day):
+            is_late = F.col("day") < clock.day - lateness_ms
+            changes.append(LATE_ACTIVITY, activity.where(is_late))
+            changes.notes.setdefault(_PARKED_SINCE, now_ms)
+            activity = activity.where(~is_late)
+        if days or not changes.has(TRADER_DAILY):
+            _add(changes, activity, days)
+
+    return commit_each_batch(with_ticks(fill_activity(fills)), store, "daily_rollups", apply, every)
 
 
 def fold_in_late_fills(store: Store) -> None:
@@ -57,20 +81,32 @@ def fold_in_late_fills(store: Store) -> None:
 
 
 def _fold_in(changes: Transaction) -> None:
-    if changes.has(LATE_ACTIVITY):
+    if changes.notes.pop(_PARKED_SINCE, None) is not None:
         late = changes.read(LATE_ACTIVITY)
-        if days := _days_of(late):
-            _merge(changes, late, days)
-            changes.replace(LATE_ACTIVITY, late.limit(0))
-
-
-def _merge(changes: Transaction, activity: DataFrame, days: list[int]) -> None:
-    if changes.has(DAILY_ACTIVITY):
-        activity = activity.unionByName(changes.read(DAILY_ACTIVITY, days))
-    merged = checkpoint(condense(activity))
-    keep_activity = partial(changes.replace, DAILY_ACTIVITY, merged, days)
-    run_together(changes.spark, [keep_activity, *rollup_writes(changes, merged, days)])
-
-
-def _days_of(activity: DataFrame) -> list[int]:
-    return [row.day for row in activity.select("day").distinct().collect()]
+        _add(changes, condense(late), list(_fills_by_day(late)))
+        changes.clear(LATE_ACTIVITY)
+
+
+def _add(changes: Transaction, activity: DataFrame, days: list[int]) -> None:
+    """Append condensed activity to the rollups."""
+    if changes.folders(DAILY_USES, days):
+        uses = changes.read(DAILY_USES, days)
+        for used in ("coin", "builder"):
+            key = ["day", "user_address", used]
+            known = uses.select(key).distinct().withColumn(f"has_{used}", F.lit(True))
+            activity = activity.join(known, key, "left")
+        activity = checkpoint(activity)
+    else:
+        activity = activity.withColumns({"has_coin": F.lit(None), "has_builder": F.lit(None)})
+
+    new_uses = activity.where("has_coin IS NULL OR has_builder IS NULL").select(*DIMENSIONS)
+    writes = [partial(changes.append, DAILY_USES, new_uses)]
+    for table, (counted, used) in _DISTINCT.items():
+        only_new = activity.withColumn(counted, F.expr(f"IF(has_{used} IS NULL, {counted}, NULL)"))
+        writes.append(partial(changes.append, table, ROLLUPS[table](only_new)))
+    with changing_rollups(changes, days):
+        run_together(changes.spark, writes)
+
+
+def _fills_by_day(activity: DataFrame) -> dict[int, int]:
+    return dict(activity.groupBy("day").sum("fill_count").collect())

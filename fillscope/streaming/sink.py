@@ -13,6 +13,12 @@ def ticks(spark: SparkSession) -> DataFrame:
     return spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1, numPartitions=1)
 
 
+def with_ticks(stream: DataFrame) -> DataFrame:
+    """The same rows, but with a batch in every trigger, even an empty one."""
+    no_rows = ticks(stream.sparkSession).where("value < 0").select()
+    return stream.unionByName(no_rows, allowMissingColumns=True)
+
+
 def for_each_batch(
     stream: DataFrame,
     store: Store,
@@ -44,7 +50,8 @@ def commit_each_batch(
     """Start a query that applies every batch in one transaction, exactly once.
 
     The batch's number is committed with its writes. So a batch that Spark repeats, after a stop
-    between that commit and its own, is recognized and changes nothing.
+    between that commit and its own, is recognized and changes nothing. One that writes nothing
+    adds no commit.
     """
     note = f"last_batch.{name}"
 
@@ -52,6 +59,7 @@ def commit_each_batch(
         with store.transaction() as changes:
             if number > changes.notes.get(note, -1):
                 apply(changes, batch)
+            if changes.has_changes():
                 changes.notes[note] = number
 
     return for_each_batch(stream, store, name, commit, every)

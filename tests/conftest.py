@@ -1,8 +1,10 @@
 import os
+from collections import Counter, defaultdict
 from collections.abc import Callable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 from itertools import count
 
+import pyarrow.dataset as ds
 import pytest
 from pyspark.sql import SparkSession
 
@@ -11,6 +13,7 @@ from fillscope.paths import Location
 from fillscope.plans import parallel
 from fillscope.plans.lookup import BROADCAST_LIMIT_SETTING
 from fillscope.session import changed_settings
+from fillscope.storage.store import Snapshot
 from tests.outages import Outages
 
 # With these, small tables take the paths that large ones take: many slices and no lookup broadcast.
@@ -109,3 +112,29 @@ def stop_at_commit(monkeypatch):
 @pytest.fixture
 def outages(tmp_path, monkeypatch) -> Outages:
     return Outages(tmp_path / "outages", monkeypatch)
+
+
+class Reads:
+    """By table name, the ``rows`` and the ``days`` of the folders that jobs have opened."""
+
+    def __init__(self):
+        self.rows, self.days = Counter(), defaultdict(set)
+
+    def forget(self) -> None:
+        self.rows.clear()
+        self.days.clear()
+
+
+@pytest.fixture
+def reads(monkeypatch) -> Reads:
+    seen, read = Reads(), Snapshot._read
+
+    def note_and_read(snapshot, table, folders):
+        for folder in folders:
+            seen.rows[table.name] += ds.dataset(f"{snapshot.root}/{folder}").count_rows()
+            if (day := folder.partition("/day=")[2]).isdigit():
+                seen.days[table.name].add(int(day))
+        return read(snapshot, table, folders)
+
+    monkeypatch.setattr(Snapshot, "_read", note_and_read)
+    return seen

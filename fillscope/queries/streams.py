@@ -7,11 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from fillscope.functions.expressions import quoted
 from fillscope.functions.frames import as_doubles
 from fillscope.jobs.load import chosen_spellings
+from fillscope.jobs.refresh import refresh_profiles
 from fillscope.market import Market
 from fillscope.plans.scratch import scratch_path
 from fillscope.sources.landing import LandingFolder
 from fillscope.sources.tables import read_table
 from fillscope.storage import catalog
+from fillscope.storage.facts import append_fills
 from fillscope.storage.store import Store
 from fillscope.streaming import ingest, live, positions, rollups, signals
 from fillscope.streaming.replay import DEFAULT_BATCHES, replay_by_key, replay_in_time_order
@@ -41,6 +43,27 @@ def stream_live_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
     return as_doubles(hours.select("coin", "hour", "fill_count", "unique_traders", "volume"))
 
 
+def stream_live_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Add the live feed to the stored fills. Returns each profile, and what the feed changed."""
+    store = Store.scratch(spark)
+    with store.transaction() as history:
+        append_fills(history, read_table(spark, data_dir, "fills"))
+        refresh_profiles(history)
+    messages = read_table(spark, data_dir, "live_blocks")
+    replay_by_key(messages, "message_id", lambda stream: live.start_live_profiles(stream, store))
+    before = history.read(catalog.TRADER_PROFILES).selectExpr(
+        "user_address", "trader_type AS previous_type", "total_fills AS previous_fills"
+    )
+    profiles = store.read(catalog.TRADER_PROFILES).join(before, "user_address", "left")
+    return as_doubles(
+        profiles.selectExpr(
+            *("user_address", "trading_days", "total_fills", "total_volume", "unique_coins"),
+            *("net_pnl", "win_rate", "sharpe_ratio", "trader_type", "previous_type"),
+            "total_fills - coalesce(previous_fills, 0) AS live_fills",
+        )
+    )
+
+
 def stream_daily_rollups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the three rollups over fills that arrive out of order. Returns their shared measures."""
     store = Store.scratch(spark)

@@ -1,4 +1,4 @@
-"""The exchange's live feed of blocks: into the fact table, with hourly activity per coin."""
+"""The exchange's live feed of blocks: into the fact table, hourly activity and the profiles."""
 
 from functools import partial
 
@@ -9,6 +9,7 @@ from fillscope.functions.expressions import named
 from fillscope.functions.fills import NOTIONAL, VOLUME
 from fillscope.functions.notionals import NOTIONAL_TYPE
 from fillscope.functions.times import DAY_MS, calendar_time, hour_of
+from fillscope.jobs.refresh import refresh_profiles
 from fillscope.plans.parallel import run_together
 from fillscope.plans.scratch import checkpoint
 from fillscope.schemas import FILL_COLUMNS
@@ -27,6 +28,7 @@ COIN_HOURLY = Table(
     f"day bigint, hour timestamp, coin string, fill_count bigint, volume {NOTIONAL_TYPE},"
     " unique_traders bigint",
     BY_DAY,
+    sum_by=("day", "hour", "coin"),
 )
 
 _HOURS = PeriodTotals(
@@ -47,6 +49,22 @@ def start_live_feed(messages: DataFrame, store: Store, every: str | None = None)
     return commit_each_batch(messages.select("message_id", "payload"), store, "live", _apply, every)
 
 
+def start_live_profiles(
+    messages: DataFrame, store: Store, every: str | None = None
+) -> StreamingQuery:
+    """:func:`start_live_feed` into a store with history, whose rollups and profiles stay current.
+
+    Each batch commits its fills together with their days of the three rollups and their traders'
+    profiles. It reads no other day. The summary snapshots are left to the next refresh.
+    """
+
+    def apply(changes: Transaction, batch: DataFrame) -> None:
+        _apply(changes, batch)
+        refresh_profiles(changes)
+
+    return commit_each_batch(messages.select("message_id", "payload"), store, "live", apply, every)
+
+
 def _apply(changes: Transaction, messages: DataFrame) -> None:
     blocks = _unseen_blocks(changes, messages)
     events = conform_fills(block_fills(blocks.where("problem IS NULL"), "message_id"), "message_id")

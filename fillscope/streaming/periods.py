@@ -1,8 +1,9 @@
 """Exact totals and trader counts per coin and period, over a stream that may be any amount late.
 
-Distinct counts cannot be added up, so each trader's totals per period are kept in a table. A batch
-is merged into the days that it touches, and only those are published anew. There is no watermark,
-and so no fill is ever too late.
+A batch appends one row for each period and coin that it touches, and the store sums those up on
+reading. Distinct counts cannot be added, so the traders of each period are kept in a second table,
+and a batch counts only those that are new there. Nothing is rewritten and there is no watermark, so
+no fill is ever too late.
 """
 
 from collections.abc import Mapping
@@ -19,10 +20,13 @@ from fillscope.plans.scratch import checkpoint
 from fillscope.storage.catalog import BY_DAY
 from fillscope.storage.store import Table, Transaction
 
+# Parquet keeps no statistics on Spark's timestamps, so the period is a number here.
+_TRADERS_SCHEMA = "day bigint, period_ms bigint, coin string, user_address string"
+
 
 @dataclass(frozen=True)
 class PeriodTotals:
-    """A ``published`` table by day, with a row for each ``period`` and coin.
+    """A ``published`` table that sums by day, ``period`` and coin.
 
     ``sums`` are aggregates that read the columns which they are named after, and ``traders`` names
     the count of distinct traders. Rows with a null period are totalled under a null day.
@@ -35,20 +39,28 @@ class PeriodTotals:
 
     def add(self, changes: Transaction, rows: DataFrame) -> None:
         """Add rows with the period as a timestamp, ``coin``, ``user_address`` and the measures."""
-        by_trader = Table(f"{self.published.name}_by_trader", partition_by=BY_DAY)
-        dated = rows.select("*", *named(day=day_of(f"unix_millis({self.period})")))
-        merged = checkpoint(self._per_trader(dated))
-        days = [row.day for row in merged.select("day").distinct().collect()]
-        if changes.folders(by_trader, days):
-            merged = checkpoint(self._per_trader(merged.unionByName(changes.read(by_trader, days))))
-        totals = merged.groupBy("day", self.period, "coin").agg(
-            *named(**self.sums, **{self.traders: "count(*)"})
+        known = Table(f"{self.published.name}_traders", _TRADERS_SCHEMA, BY_DAY)
+        start = f"unix_millis({self.period})"
+        keys = (*named(day=day_of(start), period_ms=start), "coin", "user_address")
+        by_trader = checkpoint(rows.groupBy(*keys).agg(*named(**self.sums)))
+        newcomers = _unknown(changes, known, by_trader.drop(*self.sums))
+        deltas = (
+            by_trader.unionByName(newcomers.selectExpr("*", "1 AS new"), allowMissingColumns=True)
+            .groupBy("day", *named(**{self.period: "timestamp_millis(period_ms)"}), "coin")
+            .agg(*named(**self.sums, **{self.traders: "count(new)"}))
         )
         writes = [
-            partial(changes.replace, by_trader, merged, days),
-            partial(changes.replace, self.published, totals, days),
+            partial(changes.append, known, newcomers),
+            partial(changes.append, self.published, deltas),
         ]
         run_together(changes.spark, writes)
 
-    def _per_trader(self, rows: DataFrame) -> DataFrame:
-        return rows.groupBy("day", self.period, "coin", "user_address").agg(*named(**self.sums))
+
+def _unknown(changes: Transaction, known: Table, traders: DataFrame) -> DataFrame:
+    """The rows that ``known`` lacks. Only their days are listed, and only their periods read."""
+    days = dict(traders.select("period_ms", "day").distinct().collect())
+    if not changes.folders(known, days.values()):
+        return traders
+    listed = ", ".join("NULL" if period is None else f"{period}L" for period in days)
+    wanted = f"period_ms IN ({listed}) OR period_ms IS NULL"
+    return checkpoint(traders.subtract(changes.read(known, days.values()).where(wanted)))

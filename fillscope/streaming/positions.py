@@ -1,4 +1,10 @@
-"""Closed trades over a stream of fills."""
+"""Closed trades over a stream of fills.
+
+Keyed state would send all fills of a hot wallet through one task. Here each batch is split like a
+batch job, and positions are kept in two tables. Those that the last few batches touched are in a
+short log. All others rest in hash buckets, of which a batch reads only the ones that it needs, so
+idle positions cost it nothing. Closed positions are dropped when the log is moved to the buckets.
+"""
 
 from functools import partial
 
@@ -7,56 +13,69 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fillscope.functions.expressions import named
 from fillscope.operators.positions import PositionHistory
-from fillscope.plans.lookup import Lookup
 from fillscope.plans.parallel import run_together
-from fillscope.storage.store import Snapshot, Store, Table, Transaction
+from fillscope.storage.buckets import Buckets
+from fillscope.storage.store import BY_BUCKET, FOLDERS_PER_TIER, Snapshot, Store, Table, Transaction
 from fillscope.streaming.sink import commit_each_batch
 
 INPUT_COLUMNS = ("user_address", "coin", "time", "tid", "dir", "sz", "closed_pnl")
+# The log is moved just before the store would fold it.
+LOGGED_BATCHES = FOLDERS_PER_TIER - 1
+
+_KEY = ["user_address", "coin"]
+_POSITION = "user_address string, coin string, size decimal(30, 8), entry_time bigint"
 
 CLOSED_TRADES = Table("closed_trades")
 # A position's row with the highest version counts. One without an entry time is closed.
-POSITION_CHANGES = Table(
-    "position_changes",
-    "user_address string, coin string, size decimal(30, 8), entry_time bigint, version bigint",
-)
+POSITION_CHANGES = Table("position_changes", f"{_POSITION}, version bigint")
+RESTING_POSITIONS = Table("resting_positions", _POSITION, BY_BUCKET)
+
+_BUCKETS = Buckets(RESTING_POSITIONS, tuple(_KEY))
 
 
 def start_closed_trades(fills: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
     """Append every closed trade as it occurs. Batches must come in ascending time.
 
-    A batch commits its trades together with the positions that it touched, and writes no others.
-    Keyed state would send all fills of a hot wallet through one task; this way each batch is split
-    like a batch job.
+    A batch commits its trades together with the positions that it touched.
     """
     return commit_each_batch(fills.select(*INPUT_COLUMNS), store, "closed_trades", _apply, every)
 
 
 def open_positions(snapshot: Snapshot) -> DataFrame:
     """The ``size`` and ``entry_time`` of every position that the stream has left open."""
-    return _still_open(snapshot.read(POSITION_CHANGES))
+    return _still_open(_versions(snapshot))
 
 
 def _apply(changes: Transaction, fills: DataFrame) -> None:
     already_open = None
     if changes.has(POSITION_CHANGES):
-        position = named(position="struct(user_address, coin)")
-        touched = Lookup(fills.select(*position).distinct(), "position")
-        stored = changes.read(POSITION_CHANGES).select("*", *position)
-        already_open = _still_open(touched.matching(stored))
+        already_open = _open_among(changes, fills.select(*_KEY).distinct())
     history = PositionHistory(fills, already_open)
     after = history.final_positions().select("*", *named(version=f"{changes.version}L"))
     writes = [
         partial(changes.append, CLOSED_TRADES, history.closed_trades()),
-        partial(changes.append, POSITION_CHANGES, after, condense=_latest),
+        partial(changes.append, POSITION_CHANGES, after),
     ]
     run_together(changes.spark, writes)
+    if len(changes.folders(POSITION_CHANGES)) >= LOGGED_BATCHES:
+        buckets = _BUCKETS.holding(changes, changes.read(POSITION_CHANGES))
+        _BUCKETS.replace(changes, _still_open(_versions(changes, buckets)), buckets)
+        changes.clear(POSITION_CHANGES)
+
+
+def _open_among(snapshot: Snapshot, keys: DataFrame) -> DataFrame:
+    buckets = []
+    if snapshot.has(RESTING_POSITIONS):
+        unlogged = keys.join(snapshot.read(POSITION_CHANGES), _KEY, "left_anti")
+        buckets = _BUCKETS.holding(snapshot, unlogged)
+    return _still_open(_versions(snapshot, buckets).join(keys, _KEY, "left_semi"))
 
 
-def _latest(versions: DataFrame) -> DataFrame:
-    newest = {name: f"max_by({name}, version)" for name in ("size", "entry_time", "version")}
-    return versions.groupBy("user_address", "coin").agg(*named(**newest))
+def _versions(snapshot: Snapshot, buckets: list[int] | None = None) -> DataFrame:
+    resting = snapshot.read(RESTING_POSITIONS, buckets).select("*", *named(version="-1L"))
+    return resting.union(snapshot.read(POSITION_CHANGES))
 
 
 def _still_open(versions: DataFrame) -> DataFrame:
-    return _latest(versions).where("entry_time IS NOT NULL").drop("version")
+    newest = {name: f"max_by({name}, version)" for name in ("size", "entry_time")}
+    return versions.groupBy(*_KEY).agg(*named(**newest)).where("entry_time IS NOT NULL")

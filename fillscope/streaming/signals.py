@@ -29,6 +29,7 @@ SMART_POSITIONING = Table(
     f"day bigint, window_start timestamp, coin string, smart_long {NOTIONAL_TYPE},"
     f" smart_short {NOTIONAL_TYPE}, smart_trader_count bigint",
     BY_DAY,
+    sum_by=("day", "window_start", "coin"),
 )
 WHALE_ALERTS = Table("whale_alerts")
 ORDER_NOTIONALS = Table(

@@ -1,6 +1,7 @@
 """The streaming jobs, including restarts. Broken messages are made up for the tests."""
 
 import os
+import time
 from itertools import count
 from pathlib import Path
 
@@ -8,16 +9,18 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from fillscope import Market
+from fillscope import Market, Store
 from fillscope.functions.frames import as_doubles
-from fillscope.jobs.refresh import ROLLUPS
+from fillscope.jobs.refresh import ROLLUPS, refresh_stale
 from fillscope.paths import Location
 from fillscope.queries.streams import stream_ingest_files
 from fillscope.schemas import TABLE_SCHEMAS
 from fillscope.sources.landing import LandingFolder
 from fillscope.sources.parquet_files import UNREADABLE
-from fillscope.storage import catalog
+from fillscope.storage import buckets, catalog
+from fillscope.storage.facts import append_fills
 from fillscope.streaming import ingest, live, positions, rollups, signals
+from fillscope.streaming.clock import EventClock
 from fillscope.streaming.replay import replay_by_key
 from tests.builders import (
     arrow_table,
@@ -38,6 +41,11 @@ from tests.compare import assert_matches_sql, assert_same_rows, open_duckdb
 from tests.conftest import Stopped
 
 
+def rows_ever_written(store: Store, name: str) -> int:
+    files = Path(store.root, name).rglob("*.parquet")
+    return sum(pq.read_metadata(path).num_rows for path in files)
+
+
 @pytest.fixture
 def work_off(monkeypatch):
     """Runs a job until it has nothing left to do.
@@ -162,6 +170,88 @@ def test_the_live_feed_counts_a_payload_once_and_quarantines_the_rest(store, del
     )
 
 
+def test_live_profiles_read_only_the_days_of_their_batch(spark, store, deliver, reads):
+    rows = [*awkward_fills(200), *smart_record("ann")]
+    with store.transaction() as changes:
+        append_fills(changes, table(spark, "fills", rows))
+    refresh_stale(store)
+    batches = [
+        [("ann", {"time": at(30), "closed_pnl": "-999999999"}), ("new", {"time": at(30)})],
+        [("ann", {"time": at(30), "coin": "BBB"}), ("wallet-0", {"time": at(2)})],
+    ]
+    for number, fills in enumerate(batches):
+        payloads = [block(*(event(user, **values) for user, values in fills))] * 2 + ["ping"]
+        messages = [{"message_id": number, "payload": payload} for payload in payloads]
+        reads.forget()
+        deliver(lambda s: live.start_live_profiles(s, store), messages, "live_blocks", number == 1)
+        days_read = set().union(*(reads.days[stored.name] for stored in (catalog.FILLS, *ROLLUPS)))
+        assert days_read == {values["time"] for _, values in fills}
+
+        rows += [fill(user, **values) for user, values in fills]
+        stored, direct = Market(stored=store.snapshot()), Market(table(spark, "fills", rows))
+        for name in ("trader_daily", "coin_daily", "builder_daily", "profiles"):
+            assert_same_rows(*(getattr(side, name).drop("updated_at") for side in (stored, direct)))
+    assert stored.profiles.where("user_address = 'ann'").first().trader_type == "RETAIL"
+
+
+def test_the_clock_follows_the_bulk_of_the_fills():
+    def days(*batches: dict[int, int]) -> list[int | None]:
+        clock = EventClock()
+        return [(clock := clock.after(batch, now_ms=at(100))).day for batch in batches]
+
+    nanoseconds = at(0) * 10**6
+    assert days({nanoseconds: 10**9}, {at(1): 1}, {nanoseconds: 1}) == [None, at(1), at(1)]
+    assert days({at(1): 99}, {at(90): 1}, {at(1): 66, at(90): 33}) == [at(1)] * 3
+    assert days({at(1): 99}, {at(90): 99}, {at(2): 99}) == [at(1), at(90), at(2)]
+    clock = EventClock()
+    for day in range(-5_000, 0):
+        clock = clock.after({at(day): 10}, now_ms=at(0))
+    assert clock.day == at(-1) and len(clock.votes) < 20
+
+
+def test_rollups_keep_updating_after_stray_times(store, deliver):
+    def fills_by_day(*times: int) -> dict[int, int]:
+        rows = [fill(time=time) for time in times]
+        deliver(lambda stream: rollups.start_daily_rollups(stream, store), rows)
+        return dict(store.read(catalog.COIN_DAILY).select("day", "fill_count").collect())
+
+    strays = {at(0) * 10**6: 1, at(60): 1}
+    assert fills_by_day(*strays, *[at(0)] * 5) == {**strays, at(0): 5}
+    assert fills_by_day(at(0), at(1)) == {**strays, at(0): 6, at(1): 1}
+
+
+def test_parked_fills_are_folded_in_on_time_though_nothing_arrives(spark, store, tmp_path):
+    write_folder(tmp_path, fills=[fill(time=at(20)), fill(time=at(0))])
+    stream = spark.readStream.schema(TABLE_SCHEMAS["fills"]).parquet(f"{tmp_path}/fills.*")
+    running = rollups.start_daily_rollups(stream, store, "200 milliseconds", max_wait_ms=3_000)
+    try:
+        deadline = time.monotonic() + 120
+        while store.snapshot().version < 2 or running.lastProgress.batchId < 5:
+            assert not running.awaitTermination(0.1) and time.monotonic() < deadline
+    finally:
+        running.stop()
+    final = store.snapshot()
+    assert final.version == 2 and final.days(catalog.COIN_DAILY) == [at(0), at(20)]
+    assert final.read(rollups.LATE_ACTIVITY).isEmpty()
+
+
+def test_a_batch_writes_only_its_own_rows_of_the_rollups(spark, store, deliver, monkeypatch):
+    monkeypatch.setattr("fillscope.storage.store.FOLDERS_PER_TIER", 3)
+    batches = [
+        [fill(f"wallet-{number}", coin=f"C{number % 20}") for number in range(200)],
+        [fill("wallet-0", coin="C0", builder="front"), fill("wallet-0", coin="C1")],
+        [fill("wallet-0", coin="C1", builder="front"), fill("wallet-1", coin="C1")],
+    ]
+    for number, rows in enumerate(batches):
+        deliver(lambda stream: rollups.start_daily_rollups(stream, store), rows)
+        if number == 1:
+            assert [rows_ever_written(store, rollup.name) for rollup in ROLLUPS] == [201, 22, 3]
+    whole = Market(table(spark, "fills", sum(batches, [])))
+    for rollup in ROLLUPS:
+        assert len(store.snapshot().folders(rollup)) == 1
+        assert_same_rows(store.read(rollup), getattr(whole, rollup.name))
+
+
 def test_rollups_take_recent_fills_at_once_and_older_ones_when_folded(spark, store, deliver):
     def start(stream):
         return rollups.start_daily_rollups(stream, store)
@@ -228,14 +318,52 @@ def test_what_a_batch_writes_and_lists_does_not_grow_with_history(spark, store,
     assert final.version == len(batches)
     assert_same_rows(final.read(positions.CLOSED_TRADES), trades)
     assert_same_rows(positions.open_positions(final), still_open)
-    ever_written = Path(store.root, positions.POSITION_CHANGES.name).rglob("*.parquet")
-    assert sum(pq.read_metadata(path).num_rows for path in ever_written) < 2_100
+    assert rows_ever_written(store, positions.POSITION_CHANGES.name) < 2_100
     assert len(final.folders(positions.POSITION_CHANGES)) <= 8
     assert len(final.folders(positions.CLOSED_TRADES)) <= 8
     commits = [path.stat().st_size for path in sorted(Path(store.root).glob("_commits/*.json"))]
     assert max(commits) < 1.5 * max(commits[:8])
 
 
+def test_idle_positions_are_not_read_and_closed_ones_leave(spark, store, reads, monkeypatch):
+    monkeypatch.setattr(buckets, "ROWS_PER_BUCKET", 100)
+    monkeypatch.setattr(positions, "LOGGED_BATCHES", 2)
+    history, rows_read = [], []
+
+    def apply(*steps: tuple[str, str]) -> None:
+        rows = [fill(user, dir=direction, time=at(ms=len(history))) for user, direction in steps]
+        history.extend(rows)
+        with store.transaction() as changes:
+            positions._apply(changes, table(spark, "fills", rows))
+
+    for idle in (300, 6_000):
+        apply(*((f"idle-{idle}-{number}", "Open Long") for number in range(idle)))
+        apply(("ann", "Open Long"))
+        reads.forget()
+        apply(("ann", "Close Long"), (f"idle-{idle}-7", "Close Long"))
+        apply(("ann", "Close Long"))
+        rows_read.append(reads.rows.total())
+
+    final, (trades, still_open) = store.snapshot(), replay_positions(history)
+    assert len(trades) == 4 and all(0 < rows < 400 for rows in rows_read)
+    assert_same_rows(final.read(positions.CLOSED_TRADES), trades)
+    assert_same_rows(final.read(positions.RESTING_POSITIONS), still_open)
+    assert final.read(positions.POSITION_CHANGES).isEmpty()
+
+
+def test_a_batch_writes_only_the_windows_that_it_touches(store, deliver, smart_ann):
+    def written(rows: list[dict]) -> list[int]:
+        deliver(lambda stream: signals.start_smart_positioning(stream, smart_ann, store), rows)
+        return [rows_ever_written(store, f"smart_positioning{end}") for end in ("", "_traders")]
+
+    assert written([fill(time=at(0, hour), dir="Open Long") for hour in range(1, 21)]) == [80, 80]
+    assert written([fill(time=at(0, 20, 900_000), dir="Open Long")]) == [84, 81]
+    windows = signals.smart_positioning(store.snapshot())
+    assert_same_rows(
+        windows.select("smart_long", "smart_trader_count"), [(100, 1)] * 78 + [(200, 1)] * 3
+    )
+
+
 def test_sliding_windows_are_updated_across_a_restart(store, deliver, smart_ann):
     def start(stream):
         return signals.start_smart_positioning(stream, smart_ann, store)

@@ -1,5 +1,7 @@
 """Jobs on the sample tables, against plain Python for the loading and plain SQL for the rest."""
 
+from collections import Counter
+
 import pytest
 
 from fillscope import Market
@@ -101,3 +103,14 @@ def test_stream_live_blocks(spark, data_dir):
         "coin, hour, count(*), count(DISTINCT user_address), sum(notional)::DOUBLE"
     )
     assert_same_rows(streams.stream_live_blocks(spark, data_dir), hours.fetchall())
+
+
+def test_stream_live_profiles(spark, data_dir):
+    payloads = {row["payload"] for row in by_hand.stored_rows(data_dir, "live_blocks")}
+    fills = (by_hand.conformed(row) for text in payloads for row in by_hand.block_rows(text) or ())
+    old, new = by_hand.stored_rows(data_dir, "fills"), list(filter(by_hand.is_valid, fills))
+    before = dict(stated("classify_traders", old).select("user_address", "trader_type").fetchall())
+    added = Counter(row["user_address"] for row in new)
+    found = streams.stream_live_profiles(spark, data_dir)
+    after = stated("undated_trader_profiles", old + new).select(*found.columns[:-2]).fetchall()
+    assert_same_rows(found, [(*row, before.get(row[0]), added[row[0]]) for row in after])

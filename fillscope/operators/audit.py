@@ -1,6 +1,6 @@
 """Checks on what the fact table holds."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from fillscope.functions.amounts import amount
@@ -10,6 +10,9 @@ from fillscope.functions.statistics import exponential
 from fillscope.plans.ordering import ranked
 from fillscope.plans.scratch import checkpoint
 
+# A draw first chooses among so many buckets, and then among the fills of one.
+DRAW_BUCKETS = 1_024
+
 
 def direction_counts(fills: DataFrame) -> DataFrame:
     """Fills per direction label, null included, the most frequent first."""
@@ -45,7 +48,9 @@ def audit_sample(fills: DataFrame, seed: int = 42, min_volume: int = 100) -> Dat
     """One random fill that a block explorer can show, and all fills that share its trade id.
 
     The draw is a race between seeded hashes, so it does not depend on how the table is split into
-    files. Copies share a hash and run as many times as fast. ``sampled`` marks one copy.
+    files. Buckets of hashes race first, each as many times as fast as it has fills, and then the
+    fills of the winner alone, where copies share a hash in the same way. So only counts per bucket
+    and one bucket's hashes are shuffled. ``sampled`` marks one copy.
     """
     lot = f"xxhash64({seed}L, tid, hash, coin, side, px, sz, user_address, time)"
     can_be_looked_up = all_of(
@@ -53,9 +58,12 @@ def audit_sample(fills: DataFrame, seed: int = 42, min_volume: int = 100) -> Dat
         "startswith(hash, '0x') AND NOT startswith(hash, '0x00000000')",
         NOTIONAL.above(min_volume),
     )
-    candidates = fills.where(can_be_looked_up).groupBy(*named(lot=lot), "tid").count()
-    finish = F.expr(f"{exponential('lot')} / count")
-    drawn_lot, drawn_tid, _ = candidates.orderBy(finish, "tid").first() or (None, None, 0)
+    lots = fills.where(can_be_looked_up).select(*named(lot=lot), "tid")
+    bucket = F.pmod("lot", F.lit(DRAW_BUCKETS))
+    buckets = lots.groupBy(bucket.alias("bucket")).count()
+    drawn_bucket, _ = _fastest(buckets, f"xxhash64({seed}L, bucket)") or (None, 0)
+    candidates = lots.where(bucket == F.lit(drawn_bucket)).groupBy("lot", "tid").count()
+    drawn_lot, drawn_tid, _ = _fastest(candidates, "lot") or (None, None, 0)
 
     trade = checkpoint(
         fills.where(F.col("tid") == F.lit(drawn_tid)).select(
@@ -75,3 +83,8 @@ def audit_sample(fills: DataFrame, seed: int = 42, min_volume: int = 100) -> Dat
         "time",
         f"{NOTIONAL} AS volume",
     )
+
+
+def _fastest(runners: DataFrame, hashed: str) -> Row | None:
+    """One row, with a chance in proportion to its ``count``."""
+    return runners.orderBy(F.expr(f"{exponential(hashed)} / count"), *runners.columns).first()

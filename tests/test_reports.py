@@ -20,6 +20,7 @@ from fillscope.operators import (
     smart_money,
     wallets,
 )
+from fillscope.plans.parallel import run_together
 from tests.builders import at, fill, notional, smart_record, table
 from tests.compare import assert_same_rows, rows_of
 
@@ -210,6 +211,22 @@ class TestAuditSample:
         draws = (audit.audit_sample(table(spark, "fills", rows), seed) for seed in range(16))
         assert sum(draw.first().tid == 2 for draw in draws) <= 1
 
+    def test_the_draw_is_even_across_uneven_buckets(self, spark, monkeypatch):
+        monkeypatch.setattr(audit, "DRAW_BUCKETS", 2)
+        rows = [fill(tid=tid, hash="0xab", sz="2") for tid in [0] * 12 + [1, 2, 3, 4]]
+        fills = table(spark, "fills", rows)
+        draws = [lambda seed=n: audit.audit_sample(fills, seed).first().tid for n in range(60)]
+        drawn = Counter(run_together(spark, draws))
+        # Three quarters are expected. Without its weights, either stage would give under half.
+        assert 36 <= drawn[0] <= 54 and len(drawn) >= 4
+
+    def test_only_one_bucket_of_fills_is_grouped(self, spark, monkeypatch):
+        sizes, race = [], audit._fastest
+        monkeypatch.setattr(audit, "_fastest", lambda r, by: sizes.append(r.count()) or race(r, by))
+        rows = (fill(tid=tid, hash="0xab", sz="2") for tid in range(20_000))
+        assert audit.audit_sample(table(spark, "fills", rows)).count() == 1
+        assert sizes[0] == audit.DRAW_BUCKETS and sizes[1] < 50
+
     def test_the_draw_does_not_depend_on_partitions(self, fills):
         assert_same_rows(audit.audit_sample(fills.repartition(5)), audit.audit_sample(fills))
 

@@ -29,10 +29,11 @@ from fillscope.storage import catalog
 from fillscope.storage.store import Store
 from fillscope.streaming import live, positions, rollups, signals
 from fillscope.streaming.ingest import start_file_ingest
+from fillscope.streaming.retries import RETRY_QUEUE
 
 Options = argparse.Namespace
 
-_STREAMS = ("live", "rollups", "closed-trades", "positioning", "whales")
+_STREAMS = ("live", "live-profiles", "rollups", "closed-trades", "positioning", "whales")
 _EXPLORER_VIEWS = {
     "files": explorer.explorer_file_summary,
     "blocks": explorer.explorer_blocks,
@@ -49,7 +50,7 @@ _ARGUMENTS = {
     "text": {"help": f"Spark SQL over {', '.join(views.VIEWS)}"},
     "name": {"choices": QUERIES, "metavar": "name", "help": "see the command 'queries'"},
     "run": {"type": int, "help": "number of this run; repeating one changes nothing"},
-    "job": {"choices": _STREAMS, "help": "'live' reads messages and the others read fills"},
+    "job": {"choices": _STREAMS, "help": "the live jobs read messages and the others read fills"},
     "--profiles": {"help": "store whose smart traders 'positioning' and 'whales' follow"},
     "--view": {"choices": _EXPLORER_VIEWS, "default": "files"},
     "--dates": {"nargs": 2, "type": date.fromisoformat, "metavar": ("FIRST", "LAST")},
@@ -166,20 +167,29 @@ def _load(spark: SparkSession, options: Options) -> None:
 
 @_command("watch", "landing", "store", "--every")
 def _watch(spark: SparkSession, options: Options) -> None:
-    """Load the files that arrive in a plain landing folder, and refresh after each batch."""
+    """Load the files that arrive or are repaired in a landing folder, and refresh after them."""
     landing = LandingFolder(spark, options.landing)
     start_file_ingest(landing, Store(spark, options.store), options.every).awaitTermination()
 
 
+@_command("retries", "store", *_SHOWN)
+def _retries(spark: SparkSession, options: Options) -> None:
+    """List the files that the watcher is still trying to load, those that failed first on top."""
+    waiting = Store(spark, options.store).read(RETRY_QUEUE).drop("version")
+    _deliver(waiting.orderBy("first_failed_at", "file_id"), options)
+
+
 @_command("stream", "folder", "job", "store", "--profiles", "--every")
 def _stream(spark: SparkSession, options: Options) -> None:
     """Run a streaming job over the Parquet files that arrive in a folder."""
-    schema = TABLE_SCHEMAS["live_blocks" if options.job == "live" else "fills"]
+    schema = TABLE_SCHEMAS["live_blocks" if options.job.startswith("live") else "fills"]
     rows = spark.readStream.schema(schema).parquet(options.folder, recursiveFileLookup=True)
     store, every = Store(spark, options.store), options.every
     match options.job:
         case "live":
             live.start_live_feed(rows, store, every).awaitTermination()
+        case "live-profiles":
+            live.start_live_profiles(rows, store, every).awaitTermination()
         case "rollups":
             rollups.start_daily_rollups(rows, store, every).awaitTermination()
             rollups.fold_in_late_fills(store)

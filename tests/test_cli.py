@@ -65,7 +65,9 @@ def test_watching_a_landing_folder(run, tmp_path):
     rows = arrow_table("landing_fills", [landing_row("")]).drop_columns("file_id")
     pq.write_table(rows, tmp_path / "landing/20250801/7.parquet")
     assert "pending" in run("reconcile", tmp_path / "store", tmp_path / "landing")
+    (tmp_path / "landing/20250801/8.parquet").touch()
     run("watch", tmp_path / "landing", tmp_path / "store")
+    assert "20250801/08.parquet|unreadable" in run("retries", tmp_path / "store")
     assert "skipped" in run("load", tmp_path / "landing", tmp_path / "store")
 
 
@@ -104,6 +106,14 @@ def test_a_stream_follows_the_smart_traders_of_another_store(run, spark, tmp_pat
     assert Store(spark, tmp_path / "alerts").read(WHALE_ALERTS).count() == 1
 
 
+def test_live_messages_reach_the_profiles(run, tmp_path):
+    (tmp_path / "inbox").mkdir()
+    messages = [{"message_id": 1, "payload": block(event("newcomer"))}]
+    pq.write_table(arrow_table("live_blocks", messages), tmp_path / "inbox/1.parquet")
+    run("stream", tmp_path / "inbox", "live-profiles", tmp_path / "store")
+    assert "newcomer" in run("query", "classify_traders", tmp_path / "store")
+
+
 def test_shuffles_are_sized_from_the_input_unless_the_user_chose(spark, tmp_path):
     setting = "spark.sql.shuffle.partitions"
     assert [shuffle_partitions_for(size, 8) for size in (0, 2**40, 2**50)] == [16, 8192, 200_000]

@@ -75,7 +75,7 @@ def test_a_huge_day_can_be_taken_out_again(store, add):
     add([*(fill(time=at(day), closed_pnl="0.1") for day in range(3)), fill(closed_pnl=largest)])
     for pnl in ("999999999999", "0.99999999"):
         add([fill(closed_pnl=pnl)], lambda _: refresh.refresh_scheduled(store, now_ms=at(1, 1)))
-    assert add([]) == set()
+    assert add([]) == {at(0)}
     profile = store.read(catalog.TRADER_PROFILES).first()
     assert (profile.total_fills, profile.sharpe_ratio) == (6, 0)
 

@@ -70,6 +70,11 @@ def exact_duplicates(
     )
 
 
+def text_digests(docs: DataFrame) -> DataFrame:
+    """``doc_id`` and ``text_sha256``, as :func:`exact_duplicates` gives them."""
+    return derive(docs, WHOLE_TEXT, lambda: _digests, DIGEST_SCHEMA)
+
+
 def repeated_fingerprints(rows: DataFrame, bits: int) -> DataFrame:
     """Each ``fingerprint`` that the merged filters count more than once, with its ``copies``."""
     cores = rows.sparkSession.sparkContext.defaultParallelism

@@ -40,9 +40,13 @@ class Mix:
     expected: Totals
 
     def resample(self, docs: DataFrame) -> DataFrame:
-        """Each whole row as often as its id was drawn. Rows without a rate stay once."""
+        """Each whole row as often as its id was drawn. Rows without a rate stay once.
+
+        All rows of an id that has several rates get the rounded mean of its draws.
+        """
         copies = f"copies_{uuid.uuid4().hex}"
-        changed = self.rates.where("copies != 1").select("doc_id", F.col("copies").alias(copies))
+        by_id = self.rates.groupBy("doc_id").agg(*named(**{copies: "int(round(avg(copies)))"}))
+        changed = by_id.where(f"{copies} != 1")
         repeats = F.explode(F.array_repeat(F.lit(0), F.coalesce(copies, F.lit(1))))
         repeated = ScreenedLookup(changed, "doc_id").attach(docs).withColumn(copies, repeats)
         return repeated.select([f"`{name}`" for name in docs.columns])

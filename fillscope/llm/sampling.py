@@ -1,37 +1,57 @@
 """Choosing documents by id."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fillscope.functions.expressions import named
 from fillscope.llm.screening import ScreenedLookup
+from fillscope.plans.scratch import checkpoint
+
+# From ``doc_id`` and ``text`` to ``doc_id`` and the column by which verdicts tell texts apart.
+Signature = Callable[[DataFrame], DataFrame]
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, size: int) -> DataFrame:
     """``text`` and ``label`` of the documents of at most ``size`` labels, drawn by a hash.
 
-    The draw is the same in every run, and ``size`` bounds what is broadcast. About twice as many
-    labels reach the final sort, however many there are.
+    The draw is the same in every run, and ``size`` bounds what is broadcast and returned: an id
+    with several rows gives its first text in sort order. About twice as many labels reach the final
+    sort, however many there are.
     """
     usable = labels.select("doc_id", label).dropna()
     lot = F.expr(f"shiftrightunsigned(xxhash64(doc_id), 11) / {2**53}")
     likely = usable.where(lot * usable.count() < 2 * size + 100)
-    drawn = likely.orderBy(lot, label).limit(size)
-    return docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id").drop("doc_id")
+    drawn = F.broadcast(likely.orderBy(lot, label).limit(size))
+    matches = docs.select("doc_id").join(drawn, "doc_id")
+    counted = checkpoint(matches.groupBy("doc_id", label).count())
+
+    def texts(condition: str) -> DataFrame:
+        return docs.select("doc_id", "text").join(F.broadcast(counted.where(condition)), "doc_id")
+
+    repeated = texts("count > 1").groupBy("doc_id", label).agg(*named(text="min(text)"))
+    return texts("count = 1").select("text", label).union(repeated.select("text", label))
 
 
-def kept_documents(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose ``doc_id`` has a verdict of ``kept``, with all their columns.
+def kept_documents(docs: DataFrame, verdicts: DataFrame, signature: Signature) -> DataFrame:
+    """The rows of ``docs`` that have a verdict of ``kept``, with all their columns.
 
-    Rows that repeat both id and text stay once. Rows without an id cannot be judged and all stay.
-    Only the exceptions are joined, so most texts are not shuffled.
+    Rows that share an id find their own verdicts by their texts' ``signature``, and stay once for
+    each. Rows without an id cannot be judged and all stay. Only the exceptions are joined, so most
+    texts are not shuffled.
     """
     by_id = verdicts.where("doc_id IS NOT NULL").groupBy("doc_id")
     judged = by_id.agg(*named(kept="bool_or(kept)", repeated="count(*) > 1"))
     exceptions = ScreenedLookup(judged.where("repeated OR NOT kept").drop("repeated"), "doc_id")
-    kept = exceptions.missing(docs)
-    repeated = exceptions.table.where("kept")
-    if not repeated.isEmpty():
-        once = docs.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
-        kept = kept.union(once)
-    return kept.select([f"`{name}`" for name in docs.columns])
+    kept = exceptions.missing(docs).select([f"`{name}`" for name in docs.columns])
+    repeated = exceptions.table.where("kept").drop("kept")
+    if repeated.isEmpty():
+        return kept
+    shared_ids = ScreenedLookup(repeated, "doc_id")
+    signed = signature(shared_ids.matching(docs).selectExpr("struct(*) AS doc_id", "text"))
+    key = signed.columns
+    rows = signed.selectExpr("doc_id.doc_id", key[1], "doc_id AS row").groupBy(key)
+    once = rows.agg(*named(row="min_by(row, coalesce(row.text, ''))"))
+    staying = shared_ids.matching(verdicts.where("kept")).select(key).distinct()
+    return kept.union(once.join(staying, key).select("row.*"))

@@ -32,6 +32,7 @@ ALL_BITS = 2**BITS - 1
 HASH_SEED = 42
 # About a megabyte of text that ends with a whole word.
 _WINDOW = re.compile(rb".{1,1000000}\S*", re.DOTALL)
+_AS_HEX = "lower(lpad(hex(bits), 16, '0'))"
 
 
 def near_duplicates(
@@ -61,13 +62,18 @@ def near_duplicates(
     )
     component_id = "IF(doc_id IS NULL, NULL, coalesce(component, doc_id))"
     result = named(
-        fingerprint="lower(lpad(hex(bits), 16, '0'))",
+        fingerprint=_AS_HEX,
         component_id=component_id,
         kept=f"doc_id <=> {component_id}",
     )
     return Lookup(groups, "bits").attach(hashed).select("doc_id", *result)
 
 
+def hex_fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
+    """``doc_id`` and ``fingerprint``, as :func:`near_duplicates` gives them."""
+    return fingerprints(docs, shingle_words).select("doc_id", *named(fingerprint=_AS_HEX))
+
+
 def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
     """``doc_id`` and ``bits``: those set in more than half of the hashes of the text's shingles.
 

@@ -88,3 +88,12 @@ def test_an_empty_table_and_no_examples(spark, classifier):
     untrained = fit_domain_classifier(small_table(spark, [], EXAMPLES))
     mix = fit_mix(untrained.memberships(documents(spark, [(1, "some text")])), {"soft": 1})
     assert mix.rates.collect() == [(1, 2, {}, 1.0, 1)]
+
+
+def test_repeated_ids_are_resampled_to_the_tokens_that_the_mix_reports(spark):
+    rows = [(1, 10, {"a": 1.0})] * 4 + [(2, 10, {"b": 1.0})] * 2
+    schema = "doc_id bigint, n_tokens bigint, membership map<string, double>"
+    mix = fit_mix(spark.createDataFrame(rows, schema), {"a": 1, "b": 1}, total_tokens=80)
+    resampled = mix.resample(documents(spark, [(doc_id, "text") for doc_id, *_ in rows]))
+    assert mix.expected == {"a": 40, "b": 40}
+    assert bag(resampled.select("doc_id")) == bag([(1,), (2,)] * 4)

@@ -3,6 +3,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from fillscope.llm import recipes
+from fillscope.llm.mixing import fit_mix
 from fillscope.llm.tables import read_table
 from fillscope.plans.scratch import Stage
 from tests.llm.rows import AWKWARD_ROWS, LONG_TEXT, bag, documents, prose
@@ -62,6 +63,23 @@ def test_the_command_stores_every_stage_as_plain_parquet(
         assert bag(spark.read.parquet(folder).select("doc_id")) == bag(zip(after.index))
 
 
+def expected_rows(spark, stage: str, docs, data_dir: str) -> list:
+    """Which of the awkward rows a filtering stage must keep, given the models' own outputs."""
+    rows = docs.collect()
+    if stage == "quality_classifier":
+        numbered = documents(spark, enumerate(row.text for row in rows))
+        scores = sorted(recipes.quality_classifier(spark, data_dir).score(numbered).collect())
+        return [row for row, scored in zip(rows, scores) if scored.score >= 0.5]
+    if stage == "mix_to_target_weights":
+        members = recipes.domain_classifier(spark, data_dir).memberships(docs)
+        rates = fit_mix(members, recipes.TARGET_WEIGHTS, max_rate=1.0).rates
+        copies = dict(rates.select("doc_id", "copies").collect())
+        return [row for row in rows if copies.get(row.doc_id, 1)]
+    # The first texts are null, empty and blank. Two of them are equal, and none has a word.
+    gone = {"exact_dedup": (0,), "simhash_near_dedup": (1, 2)}[stage]
+    return [row for row in set(rows) if row.doc_id not in gone]
+
+
 @pytest.mark.parametrize("name", STAGES)
 def test_stages_take_awkward_rows_and_empty_tables(spark, data_dir, side_by_side, name):
     def check(name: str) -> None:
@@ -72,7 +90,8 @@ def test_stages_take_awkward_rows_and_empty_tables(spark, data_dir, side_by_side
         if name == "sentencepiece":
             assert bag(result.select("doc_id")) == bag(docs.select("doc_id"))
         else:
-            assert result.columns == docs.columns and bag(result) <= bag(docs)
+            assert result.columns == docs.columns
+            assert bag(result) == bag(expected_rows(spark, name, docs, data_dir))
         assert STAGES[name](spark, docs.limit(0), data_dir).collect() == []
 
     side_by_side(check)
@@ -85,3 +104,11 @@ def test_one_row_of_each_group_stays(spark, data_dir, as_if_large):
     assert bag(unique.select("doc_id")) == bag([(2,), (3,), (5,), (6,), (None,)])
     distinct = corpus_pipeline.drop_near_copies(spark, unique, data_dir)
     assert bag(distinct.select("doc_id")) == bag([(2,), (5,), (6,), (None,)])
+
+
+def test_rows_that_share_an_id_are_judged_by_their_own_texts(spark, data_dir):
+    rows = [(1, "same text"), (1, "other text"), (2, "same text"), (2, "a third")]
+    docs = documents(spark, [*rows, (5, "Case"), (5, "case")])
+    for stage, gone in (("exact_dedup", rows[0]), ("simhash_near_dedup", rows[2])):
+        found = STAGES[stage](spark, docs, data_dir).select("doc_id", "text")
+        assert bag(found) == bag([*rows, (5, "Case")]) - bag([gone])

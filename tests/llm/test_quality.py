@@ -89,3 +89,7 @@ def test_without_examples_every_text_scores_a_half(spark):
 def test_the_sample_of_examples_is_bounded(spark, data_dir):
     docs, labels = recipes.documents(spark, data_dir), read_table(spark, data_dir, "labels")
     assert labelled_sample(docs, labels, "quality", 25).count() == 25
+    repeated = documents(spark, [(1, "once"), *((2, f"copy {n}") for n in range(1_000))])
+    two_labels = spark.createDataFrame([(1, 0), (2, 1)], LABELS)
+    found = labelled_sample(repeated, two_labels, "quality", 25)
+    assert bag(found) == bag([("once", 0), ("copy 0", 1)])

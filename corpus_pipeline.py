@@ -7,34 +7,42 @@ every stage a null text counts as empty, texts count whole, and an empty table s
 
 import argparse
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from fillscope import Store, build_session
 from fillscope.llm import recipes
-from fillscope.llm.exact_dedup import exact_duplicates
+from fillscope.llm.exact_dedup import exact_duplicates, text_digests
 from fillscope.llm.mixing import fit_mix
 from fillscope.llm.sampling import kept_documents
-from fillscope.llm.simhash import near_duplicates
+from fillscope.llm.simhash import hex_fingerprints, near_duplicates
 from fillscope.llm.stages import run_stages
 from fillscope.plans.scratch import Stage
 from fillscope.session import size_shuffles
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the rows that the folder's quality classifier rejects, whatever their id."""
+    """Drop the rows that the folder's quality classifier rejects, whatever their id.
+
+    Repeated rows all stay or all go.
+    """
     return recipes.quality_classifier(spark, sf_dir).accepted(docs)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of equal texts, keep the largest id. Repeated rows stay once, and rows without an id stay."""
-    return kept_documents(docs, exact_duplicates(docs))
+    return kept_documents(docs, exact_duplicates(docs), text_digests)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each SimHash group, keep the smallest id. Repeats and null ids are as for exact copies."""
+    """Of each SimHash group, keep the smallest id, once for each of its fingerprints.
+
+    Rows without an id stay.
+    """
     groups = near_duplicates(docs, recipes.SHINGLE_WORDS, recipes.MAX_BIT_DISTANCE)
-    return kept_documents(docs, groups)
+    signature = partial(hex_fingerprints, shingle_words=recipes.SHINGLE_WORDS)
+    return kept_documents(docs, groups, signature)
 
 
 def mix_to_targets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -48,7 +56,7 @@ def mix_to_targets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every row its SentencePiece ids, and tell whether they decode to its text."""
+    """Give every row, repeats too, its SentencePiece ids, and tell if they decode to its text."""
     return recipes.checked_pieces(docs)
 
 

@@ -4,15 +4,18 @@ A *state* of a boundary between chunks is a piece that could cover the boundary'
 chunk's transfer matrix holds, for each state on entry and on exit, the summed score of the pieces
 in between. The max-plus product of all matrices is then the score of the best whole path.
 
-For a unigram model that path is the Viterbi segmentation. For a BPE model, an entry is finite only
-if merging the stretch really starts and ends with the two states' pieces. A sequence in which every
-piece agrees with both neighbours in this way is the BPE encoding (Berglund and van der Merwe,
-"Formalizing BPE Tokenization", 2023), so exactly one path is finite.
+For a unigram model that path is the Viterbi segmentation. Of paths with equal scores, the library
+takes the one whose last piece is the longest, and so on backwards. The scan does the same.
+
+For a BPE model, an entry is finite only if merging the stretch really starts and ends with the two
+states' pieces. A sequence in which every piece agrees with both neighbours in this way is the BPE
+encoding (Berglund and van der Merwe, "Formalizing BPE Tokenization", 2023), so exactly one path is
+finite.
 """
 
 from collections.abc import Iterable, Iterator, Sequence
 from functools import cache, reduce
-from itertools import batched, islice, pairwise
+from itertools import batched, chain, islice, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -46,6 +49,7 @@ class PieceLattice:
         special = (test(all_ids) for test in (pieces.is_control, pieces.is_unknown, pieces.is_byte))
         ids = [number for number, *flags in zip(all_ids, *special) if not any(flags)]
         self._ids = dict(zip(pieces.id_to_piece(ids), ids))
+        self._lengths = {number: len(piece) for piece, number in self._ids.items()}
         self._scores = np.array(pieces.get_score(all_ids))
         self._reach = max(map(len, self._ids))
         self._is_unigram = _ranks_alternatives(pieces)
@@ -84,6 +88,23 @@ class PieceLattice:
         entries, exits = self._states(window, chunk.start), self._states(window, chunk.end)
         return np.array([[score(entry, exit_) for exit_ in exits] for entry in entries])
 
+    def tie_ranks(self, chunk: Chunk) -> np.ndarray:
+        """For each exit state, the entry states' ranks from 0 among paths of equal score."""
+        window = chunk.window
+        entries, exits = self._states(window, chunk.start), self._states(window, chunk.end)
+        if not self._is_unigram:
+            return np.zeros((len(entries), len(exits)), int)
+        interior = range(chunk.start + self._reach, chunk.end - self._reach)
+        gap = next(self._first_gap(window, interior), None)
+
+        @cache
+        def ranks(end: int) -> np.ndarray:
+            paths = (reversed(self._pieces.encode(window[start:end])) for start, _ in entries)
+            steps = [[-self._lengths.get(number, 1) for number in path] for path in paths]
+            return np.argsort(sorted(range(len(steps)), key=steps.__getitem__))
+
+        return np.column_stack([ranks(gap or end) for _, end in exits])
+
     def backtrace(self, chunk: Chunk, entry_state: int, exit_state: int) -> list[int]:
         """The chunk's ids between two states. The exit state's piece is left to the next chunk."""
         entry = self._states(chunk.window, chunk.start)[entry_state]
@@ -124,26 +145,30 @@ class PieceLattice:
         return self._scores[ids].sum()
 
 
-def best_states(matrices: Sequence[np.ndarray]) -> list[int]:
+def best_states(
+    matrices: Sequence[np.ndarray], tie_ranks: Sequence[np.ndarray] | None = None
+) -> list[int]:
     """The state at each boundary of the best path, from the text's start to its end.
 
     Max-plus products are associative, so neighbours are combined pairwise up a tree. On the way
-    down, each product's two outer states then decide the one in its middle.
+    down, each product gets the best scores up to its entry states. Those and a chunk's exit state
+    decide its entry state.
     """
     levels = [matrices]
     while len(levels[-1]) > 1:
         levels.append([reduce(_max_plus, pair) for pair in batched(levels[-1], 2)])
     if np.isinf(levels.pop()[0]).all():
         raise ValueError("No sequence of pieces leads through all chunks")
-    states = [0, 0]
+    before = [np.zeros((1, 1))]
     for level in reversed(levels):
-        finer = states[:1]
-        for pair, (entry, exit_) in zip(batched(level, 2), pairwise(states)):
-            if len(pair) == 2:
-                finer.append(int(np.argmax(pair[0][entry] + pair[1][:, exit_])))
-            finer.append(exit_)
-        states = finer
-    return states
+        halves = ((start, _max_plus(start, left)) for start, left in zip(before, level[::2]))
+        before = [*chain.from_iterable(halves)][: len(level)]
+    states = [0]
+    for place in reversed(range(len(matrices))):
+        scores = before[place][0] + matrices[place][:, states[-1]]
+        best = np.flatnonzero(scores == scores.max())
+        states.append(int(best[tie_ranks[place][best, states[-1]].argmin() if tie_ranks else 0]))
+    return states[::-1]
 
 
 def _max_plus(left: np.ndarray, right: np.ndarray) -> np.ndarray:

@@ -36,8 +36,8 @@ def encode_pieces(
     """The ``keep`` columns and the ``piece_ids`` of each ``text``, by a BPE or unigram model.
 
     A text of up to ``chunk_chars`` characters is a single chunk and needs no scan. The ids do not
-    depend on that size, except among unigram paths of equal score. With ``verify``, the ids are
-    decoded again where they are made, and ``round_trip`` tells whether that gives the text.
+    depend on that size. With ``verify``, the ids are decoded again where they are made, and
+    ``round_trip`` tells whether that gives the text.
 
     Null and empty texts give no ids, and texts of any length are encoded whole. Repeated rows and
     null ids get a row each. An empty table gives no rows, and other columns are ignored.
@@ -109,8 +109,9 @@ def _encode_by_scan(texts: DataFrame, definition: bytes, chunk_chars: int) -> Da
     def cut(lattice: PieceLattice, text: str) -> list[Chunk]:
         return lattice.chunks(text, chunk_chars)
 
-    def transfer(lattice: PieceLattice, chunk: dict) -> list[list[float]]:
-        return lattice.transfer_matrix(Chunk(**chunk)).tolist()
+    def transfer(lattice: PieceLattice, chunk: dict) -> list[list[list[float]]]:
+        layers = lattice.transfer_matrix(Chunk(**chunk)), lattice.tie_ranks(Chunk(**chunk))
+        return np.stack(layers).tolist()
 
     def backtrace(lattice: PieceLattice, task: dict) -> list[int]:
         return lattice.backtrace(Chunk(**task["chunk"]), *task["states"])
@@ -125,7 +126,7 @@ def _encode_by_scan(texts: DataFrame, definition: bytes, chunk_chars: int) -> Da
         .repartition("row", "place")
     )
     matrices = (
-        each(chunks, "chunk", transfer, "matrix array<array<double>>", "row", "place")
+        each(chunks, "chunk", transfer, "matrix array<array<array<double>>>", "row", "place")
         .groupBy("row")
         .agg(*named(matrices=in_order("matrix")))
     )
@@ -142,5 +143,6 @@ def _encode_by_scan(texts: DataFrame, definition: bytes, chunk_chars: int) -> Da
 
 def _scan(documents: pa.Array) -> list[pa.Array]:
     """From each document's matrices, the entry and exit state of each of its chunks."""
-    paths = (best_states([np.array(matrix.as_py()) for matrix in row.values]) for row in documents)
+    layers = ([np.array(matrix.as_py()) for matrix in row.values] for row in documents)
+    paths = (best_states(*zip(*scores_and_ranks)) for scores_and_ranks in layers)
     return [pa.array([list(pairwise(path)) for path in paths], pa.list_(pa.list_(pa.int32())))]

@@ -29,7 +29,7 @@ def lattice():
 
 def scanned(lattice: PieceLattice, text: str, chunk_chars: int) -> list[int]:
     chunks = lattice.chunks(text, chunk_chars)
-    states = best_states([lattice.transfer_matrix(chunk) for chunk in chunks])
+    states = best_states([*map(lattice.transfer_matrix, chunks)], [*map(lattice.tie_ranks, chunks)])
     return sum(map(lattice.backtrace, chunks, states, states[1:]), [])
 
 
@@ -55,14 +55,19 @@ def test_runs_in_which_each_piece_depends_on_all_before_it(library, lattice, tex
     assert scanned(lattice, text, 37) == library.encode(text)
 
 
-def test_a_unigram_model_gets_its_viterbi_path():
-    model = read_vocabulary(SENTENCE_PIECES) + AS_UNIGRAM
+def test_a_unigram_model_gets_the_librarys_ids_even_among_ties(spark, tmp_path):
+    model, rng = read_vocabulary(SENTENCE_PIECES) + AS_UNIGRAM, np.random.default_rng(0)
     unigram, lattice = SentencePieceProcessor(model_proto=model), PieceLattice(model)
-    for seed in range(20):
-        text = prose(seed, 40) + " 𐍈𐍈 é" * 9
-        found, expected = scanned(lattice, text, 33), unigram.encode(text)
-        assert unigram.decode(found) == text
-        assert sum(unigram.get_score(found)) == sum(unigram.get_score(expected))
+    texts = [prose(seed, 40) + " 𐍈𐍈 é" * 9 for seed in range(20)]
+    texts += [f"x{symbol * length}" for symbol in " -=.a" for length in (70, 151, 402)]
+    texts += ["".join(rng.choice([*"ae-=𐍈", "the", "-----", "aaaaaaa"], 60)) for _ in range(100)]
+    for text in texts:
+        assert scanned(lattice, text, 33) == unigram.encode(text)
+
+    (tmp_path / "unigram.model").write_bytes(model)
+    giant = "x" + " " * 40_002
+    found = encode_pieces(documents(spark, [(1, giant)]), str(tmp_path / "unigram.model"))
+    assert found.first().piece_ids == unigram.encode(giant)
 
 
 def test_the_sample_corpus(spark, data_dir, corpus_sql, library):

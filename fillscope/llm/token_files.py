@@ -13,29 +13,37 @@ import json
 import math
 import uuid
 from collections.abc import Iterable, Iterator
-from itertools import chain
+from itertools import chain, groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
 from fillscope.functions.expressions import named
 from fillscope.functions.frames import arrow_schema
+from fillscope.functions.notionals import Notional
 from fillscope.llm.batches import SLICE_BYTES, WHOLE_TEXT, bounded
 from fillscope.llm.seekable import SeekableReader, SeekableWriter
 from fillscope.llm.vocabularies import BYTE_BPE, read_vocabulary
 from fillscope.llm.word_encoder import WordEncoder
-from fillscope.paths import Location, open_tree
+from fillscope.paths import Location
+from fillscope.plans.ordering import with_running_total
 from fillscope.session import changed_settings
 
 INDEX_SCHEMA = "doc_id bigint, file string, frame int, n_tokens bigint"
 FILES_SCHEMA = "file string, start bigint, n_tokens bigint"
 TOKENS_SCHEMA = "doc_id bigint, start bigint, n_tokens bigint, ids binary"
 WRITE_BUFFER_BYTES = 1024 * 1024
+# What a document counts for on top of its text.
+ROW_BYTES = 64
 # A writing task already holds its sorted texts, so it hands them to Python a slice at a time.
 SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(SLICE_BYTES * 9 // 10)}
 
+_TOKENS = Notional("0", "n_tokens")
+
 
 def write_token_files(
     docs: DataFrame,
@@ -46,7 +54,8 @@ def write_token_files(
 ) -> None:
     """Encode every text, append ``end_id``, and write the ids in ascending order of ``doc_id``.
 
-    ``folder`` must be new, and on a file system that all executors reach through PyArrow.
+    ``folder`` must be new, and on a file system that all executors reach through PyArrow. No file
+    exceeds ``text_bytes_per_file`` by more than one document.
 
     A null or empty text is the end id alone, and texts of any length are encoded whole. Repeated
     rows are all written, null ids come first, and ties have an order fixed by their texts. An empty
@@ -57,39 +66,31 @@ def write_token_files(
         raise FileExistsError(folder)
     definition, data_folder = read_vocabulary(tokenizer), Location(spark, f"{folder}/data")
     data_folder.create()
-    uri, layout = data_folder.uri(), arrow_schema(INDEX_SCHEMA)
+    tree, layout = data_folder.tree(), arrow_schema(INDEX_SCHEMA)
 
-    def write_file(arriving: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        batches = bounded(arriving)
-        if (first := next(batches, None)) is None:
-            return
-        encoder = WordEncoder(definition)
+    def write_files(arriving: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder, files = WordEncoder(definition), tree.open()
         id_type = "<u2" if max(encoder.vocabulary_size - 1, end_id) < 2**16 else "<u4"
         ending = np.array(end_id, id_type).tobytes()
-        name = f"{TaskContext.get().partitionId():09d}-{uuid.uuid4().hex}.zst"
-        with open_tree(uri).open_output_stream(name, None, WRITE_BUFFER_BYTES) as sink:
-            writer, doc_ids = SeekableWriter(sink), []
-            for batch in chain([first], batches):
-                encoded = encoder.encode(batch["text"])
-                frames = [writer.add(ids.astype(id_type).tobytes() + ending) for ids in encoded]
-                sizes = [len(ids) + 1 for ids in encoded]
-                doc_ids += batch["doc_id"].to_pylist()
-                yield pa.record_batch([batch["doc_id"], [name] * len(sizes), frames, sizes], layout)
-            writer.finish(json.dumps({"id_type": id_type, "doc_ids": doc_ids}).encode())
-
-    texts = docs.select(*named(doc_id="bigint(doc_id)", text=WHOLE_TEXT))
-    text_bytes = texts.selectExpr("coalesce(sum(octet_length(text) + 64), 0)").first()[0]
-    tasks = max(spark.sparkContext.defaultParallelism, math.ceil(text_bytes / text_bytes_per_file))
-    in_order = (
-        texts.selectExpr("*", "xxhash64(text) AS tie")
-        .repartitionByRange(tasks, "doc_id", "tie")
-        .sortWithinPartitions("doc_id", "tie")
-    )
+        for number, batches in groupby(_by_file(arriving, text_bytes_per_file), itemgetter(0)):
+            name = f"{TaskContext.get().partitionId():09d}-{number:09d}-{uuid.uuid4().hex}.zst"
+            with files.open_output_stream(name, None, WRITE_BUFFER_BYTES) as sink:
+                writer, doc_ids = SeekableWriter(sink), []
+                for _, batch in batches:
+                    encoded = encoder.encode(batch["text"])
+                    frames = [writer.add(ids.astype(id_type).tobytes() + ending) for ids in encoded]
+                    sizes, names = [len(ids) + 1 for ids in encoded], [name] * len(encoded)
+                    doc_ids += batch["doc_id"].to_pylist()
+                    yield pa.record_batch([batch["doc_id"], names, frames, sizes], layout)
+                writer.finish(json.dumps({"id_type": id_type, "doc_ids": doc_ids}).encode())
+
+    in_order = _in_even_ranges(docs, text_bytes_per_file)
     with changed_settings(spark, SMALL_BATCHES):
-        in_order.mapInArrow(write_file, INDEX_SCHEMA).write.parquet(f"{folder}/index")
+        in_order.mapInArrow(write_files, INDEX_SCHEMA).write.parquet(f"{folder}/index")
     sizes = _index(spark, folder).groupBy("file").agg(*named(n_tokens="sum(n_tokens)"))
-    start = "sum(n_tokens) OVER (ORDER BY file) - n_tokens"
-    sizes.select("file", *named(start=start), "n_tokens").write.parquet(f"{folder}/files")
+    totals = with_running_total(sizes.selectExpr("*", "0 AS corpus"), ["corpus"], "file", _TOKENS)
+    start = named(start="bigint(running_total.rest) - n_tokens")
+    totals.select("file", *start, "n_tokens").write.parquet(f"{folder}/files")
 
 
 def read_token_files(
@@ -101,10 +102,10 @@ def read_token_files(
     little-endian unsigned 32-bit integers, for ``numpy.frombuffer(ids, "<u4")``. Wanted ids that
     are null, repeated or unknown add no rows. A frame that fails its checksum stops the read.
     """
-    uri, layout = Location(spark, f"{folder}/data").uri(), arrow_schema(TOKENS_SCHEMA)
+    tree, layout = Location(spark, f"{folder}/data").tree(), arrow_schema(TOKENS_SCHEMA)
 
     def read_files(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files = open_tree(uri)
+        files = tree.open()
         for request in chain.from_iterable(batch.to_pylist() for batch in batches):
             with files.open_input_file(request["file"]) as source:
                 reader = SeekableReader(source)
@@ -120,6 +121,39 @@ def read_token_files(
     return requests.repartition(max(requests.count(), 1)).mapInArrow(read_files, TOKENS_SCHEMA)
 
 
+def _in_even_ranges(docs: DataFrame, bytes_per_task: int) -> DataFrame:
+    """The texts in order of id, in ranges of about equal bytes, among rows without a text.
+
+    Spark cuts ranges by rows. So a document of several times the mean size brings as many.
+    """
+    texts = docs.select(*named(doc_id="bigint(doc_id)", text=WHOLE_TEXT))
+    size = f"(octet_length(text) + {ROW_BYTES})"
+    total, mean = texts.selectExpr(f"coalesce(sum({size}), 0)", f"ceil(avg({size}))").first()
+    cores = docs.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, math.ceil(total / bytes_per_task))
+    weighted = f"concat(array(text), array_repeat(string(NULL), int({size} DIV {mean or 1})))"
+    return (
+        texts.selectExpr("*", "xxhash64(text) AS tie")
+        .selectExpr("doc_id", "tie", f"explode({weighted}) AS text")
+        .repartitionByRange(tasks, "doc_id", "tie")
+        .sortWithinPartitions("doc_id", "tie")
+    )
+
+
+def _by_file(
+    batches: Iterable[pa.RecordBatch], bytes_per_file: int
+) -> Iterator[tuple[int, pa.RecordBatch]]:
+    """A task's documents in pieces, each with the number of the file in which they start."""
+    written = 0
+    for arrived in bounded(batches):
+        batch = arrived.filter(arrived["text"].is_valid())
+        sizes = pc.binary_length(batch["text"]).to_numpy().astype(np.int64) + ROW_BYTES
+        files = (written + np.cumsum(sizes) - sizes) // bytes_per_file
+        written += sizes.sum()
+        for number, first, count in zip(*np.unique(files, return_index=True, return_counts=True)):
+            yield int(number), batch.slice(first, count)
+
+
 def _documents(reader: SeekableReader, frames: Iterable[int], start: int) -> Iterator[list[tuple]]:
     note = json.loads(reader.note)
     id_type = np.dtype(note["id_type"])

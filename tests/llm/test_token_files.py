@@ -90,3 +90,14 @@ def test_an_empty_table_and_a_used_folder(spark, tmp_path):
     assert read_token_files(spark, folder).collect() == []
     with pytest.raises(FileExistsError):
         write_token_files(documents(spark, []), folder)
+
+
+def test_long_texts_on_adjacent_ids_overfill_neither_a_file_nor_a_task(spark, tmp_path):
+    texts = [prose(n, 2_000 if 500 <= n < 600 else 2) for n in range(2_000)]
+    folder, target = str(tmp_path / "tokens"), 100_000
+    write_token_files(documents(spark, enumerate(texts)), folder, text_bytes_per_file=target)
+    index = spark.read.parquet(f"{folder}/index").toPandas()
+    sizes = index.doc_id.map(lambda doc_id: len(texts[doc_id]))
+    assert sizes.groupby(index.file).sum().max() <= target + sizes.max()
+    assert sizes.groupby(index.file.str[:9]).sum().max() <= 3 * target
+    assert bag(read_token_files(spark, folder)) == bag(laid_end_to_end(list(enumerate(texts))))

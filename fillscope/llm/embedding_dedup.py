@@ -31,6 +31,8 @@ from fillscope.plans.scratch import checkpoint
 
 # Groups of copies beyond the largest so many are compared block by block like any other vectors.
 MAX_CLIQUES = 1_024
+# The length of the keys is chosen from at most so many vectors.
+SAMPLED_VECTORS = 512
 NO_CLIQUE = 0
 ROUNDING_MARGIN = 1e-9
 # Most close pairs have met in one of the first tables, so those are asked a few at a time.
@@ -60,8 +62,10 @@ def embedding_duplicates(
     """
     if not (0 < min_cosine <= 1 and 0 < recall < 1):
         raise ValueError("The cosine must be in (0, 1] and the recall in (0, 1)")
-    largest_label = vectors.groupBy("label").count().selectExpr("max(count)").first()[0] or 0
-    hashing = StableHashing.planned(largest_label, min_cosine, recall, seed=seed)
+    largest = vectors.groupBy("label").count().dropna().orderBy(F.desc("count"), "label").first()
+    label, count = largest or (None, 0)
+    cosines = _sampled_cosines(vectors.where(vectors.label == F.lit(label)), count)
+    hashing = StableHashing.planned(count, min_cosine, recall, cosines, seed)
     passes = _ranges(hashing.tables, tables_per_pass)
     points = _with_cliques(_hashed(_usable(vectors), hashing, passes[0]), min_cosine, block_rows)
 
@@ -103,6 +107,18 @@ def _usable(vectors: DataFrame) -> DataFrame:
     )
 
 
+def _sampled_cosines(vectors: DataFrame, count: int) -> np.ndarray:
+    """The cosines between some of the ``count`` vectors of one label, drawn by a hash."""
+    lot = F.expr(f"shiftrightunsigned(xxhash64(vec_id), 11) / {2**53}")
+    likely = _usable(vectors.where(lot * count < 2 * SAMPLED_VECTORS))
+    drawn = likely.orderBy(lot).limit(SAMPLED_VECTORS).toArrow()["embedding"].combine_chunks()
+    if not len(drawn):
+        return np.zeros(0)
+    lengths = drawn.value_lengths().to_numpy()
+    units = _units(drawn.filter(lengths == np.bincount(lengths).argmax()))
+    return (units @ units.T)[np.triu_indices(len(units), 1)]
+
+
 def _hashed(points: DataFrame, hashing: StableHashing, tables: range) -> DataFrame:
     """The points with their ``keys`` in those tables, checkpointed."""
 

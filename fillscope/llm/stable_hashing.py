@@ -5,6 +5,7 @@ rounded down to a cell. The cells of several projections make the key of one tab
 """
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -14,6 +15,9 @@ RELATIVE_WIDTH = 4.0
 # Coordinates are rounded to this grid. Their products then sum exactly in doubles, so a vector's
 # keys do not depend on the batch or the machine that computes them.
 GRID = 2.0**20
+# Shuffling a vector into one table costs about as much as comparing it with so many others.
+COSINES_PER_SHUFFLE = 256
+MAX_PROJECTIONS = 64
 
 
 @dataclass(frozen=True)
@@ -28,19 +32,37 @@ class StableHashing:
 
     @classmethod
     def planned(
-        cls, vectors: int, min_cosine: float, recall: float, strangers: int = 128, seed: int = 0
+        cls,
+        vectors: int,
+        min_cosine: float,
+        recall: float,
+        cosines: Sequence[float] = (),
+        seed: int = 0,
     ) -> "StableHashing":
         """Enough tables for a pair at ``min_cosine`` to share a key with probability ``recall``.
 
-        Keys get longer with the number of ``vectors``, so that one shares its bucket with about
-        ``strangers`` orthogonal ones at most.
+        Longer keys need more tables, but put fewer of the other ``vectors`` into each bucket. The
+        length with the least work is chosen for a sample of the ``cosines`` between vectors, or for
+        orthogonal ones. Recall does not depend on that sample.
         """
         radius = max(math.sqrt(2 - 2 * min_cosine), 1e-3)
         width = RELATIVE_WIDTH * radius
-        near, far = _same_cell(width / radius), _same_cell(width / math.sqrt(2))
-        projections = max(math.ceil(math.log(strangers / max(vectors, 1), far)), 2)
-        tables = math.ceil(math.log(1 - recall, 1 - near**projections))
-        return cls(tables, projections, width, seed)
+        unlinked = np.extract(np.less(cosines, min_cosine), cosines)
+        distances, pairs = np.unique(np.sqrt(2 - 2 * unlinked).round(2), return_counts=True)
+        if not len(pairs):
+            distances, pairs = [math.sqrt(2)], np.ones(1)
+        near = _same_cell(width / radius)
+        far = np.array([_same_cell(width / max(distance, radius)) for distance in distances])
+
+        def tables(projections: int) -> int:
+            return math.ceil(math.log(1 - recall, 1 - near**projections))
+
+        def work(projections: int) -> float:
+            strangers = vectors * np.average(far**projections, weights=pairs)
+            return tables(projections) * (1 + strangers / COSINES_PER_SHUFFLE)
+
+        best = min(range(2, MAX_PROJECTIONS), key=work)
+        return cls(tables(best), best, width, seed)
 
     def keys(self, units: np.ndarray, tables: range | None = None) -> np.ndarray:
         """For each row of ``units``, its 64-bit key in consecutive ``tables``, by default all."""

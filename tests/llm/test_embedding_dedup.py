@@ -46,6 +46,20 @@ def test_planned_hashing_keeps_its_recall_and_its_buckets_small(vectors):
     assert np.array_equal(hashing.keys(points, range(1, 3)), keys[:, 1:3])
 
 
+def test_clustered_vectors_are_compared_with_a_falling_share_of_the_others(spark):
+    rng = np.random.default_rng(4)
+    points = turned(np.repeat(units(rng.normal(size=(1, 64))), 1_500, axis=0), math.sqrt(0.7), rng)
+    vectors = as_table(spark, points, np.zeros(len(points), int))
+    cosines, shares = embedding_dedup._sampled_cosines(vectors, len(points)), []
+    assert cosines.mean() == pytest.approx(0.7, abs=0.01)
+    for count in (10**4, 10**5, 10**6, 10**7):
+        hashing = StableHashing.planned(count, 0.93, 0.95, cosines)
+        keys = hashing.keys(points)
+        assert (keys == hashing.keys(turned(points, 0.93, rng))).any(axis=1).mean() > 0.9
+        shares.append((keys == np.roll(keys, 1, axis=0)).sum(axis=1).mean())
+    assert shares == sorted(shares, reverse=True) and shares[-1] < 0.01
+
+
 def test_the_sample_vectors(spark, data_dir, corpus_sql):
     expected = corpus_sql.sql(plain_sql.EMBEDDING_GROUPS)
     found = queries.embedding_groups(spark, data_dir)

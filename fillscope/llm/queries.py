@@ -31,12 +31,10 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block each page by the rules for its address, or else by its host's reputation.
 
-    A page's outcome is the label with its id: good if of good quality and not toxic.
+    Each page is labelled from its own HTML: it is good if it shows enough plain prose.
     """
-    outcomes = read_table(spark, data_dir, "labels").select(
-        *named(page_id="doc_id", good="quality = 1 AND toxic IS DISTINCT FROM 1")
-    )
-    return url_filter.filter_urls(read_table(spark, data_dir, "pages"), outcomes, recipes.URL_RULES)
+    pages = read_table(spark, data_dir, "pages")
+    return url_filter.filter_urls(pages, url_filter.prose_outcomes(pages), recipes.URL_RULES)
 
 
 def sentence_pieces(spark: SparkSession, data_dir: str) -> DataFrame:

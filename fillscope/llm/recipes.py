@@ -9,7 +9,7 @@ from fillscope.llm.quality import QualityClassifier, fit_quality_classifier
 from fillscope.llm.sampling import labelled_sample
 from fillscope.llm.sentence_pieces import encode_pieces
 from fillscope.llm.tables import read_table
-from fillscope.llm.url_filter import Rule
+from fillscope.llm.url_rules import Rule
 
 SHINGLE_WORDS = 3
 MAX_BIT_DISTANCE = 2

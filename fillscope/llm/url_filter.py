@@ -7,17 +7,16 @@ judged on its own record, and one with few or none on its relatives'. Everything
 DataFrame expression.
 """
 
-import re
 import string
 from collections.abc import Sequence
 from dataclasses import dataclass
 from statistics import NormalDist
-from typing import Literal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fillscope.functions.expressions import double_literal, named, quoted
+from fillscope.llm.url_rules import Rule, endings, rule_table, with_longest_rule
 from fillscope.plans.lookup import Lookup
 from fillscope.plans.scratch import checkpoint
 
@@ -32,20 +31,6 @@ PUBLIC_SUFFIXES = (
 )
 
 
-@dataclass(frozen=True)
-class Rule:
-    """A verdict for ``host`` and its subdomains, on paths that start with ``path``."""
-
-    verdict: Literal["allow", "block"]
-    host: str
-    path: str = ""
-
-    @property
-    def name(self) -> str:
-        """Host and path in one, such as ``example.org/news/``."""
-        return self.host + self.path
-
-
 @dataclass(frozen=True)
 class Reputation:
     """A host is blocked if its share of good pages is below ``min_good`` with ``confidence``."""
@@ -58,37 +43,58 @@ class Reputation:
 def filter_urls(
     pages: DataFrame,
     outcomes: DataFrame,
-    rules: Sequence[Rule] = (),
+    rules: Sequence[Rule] | DataFrame = (),
     policy: Reputation = Reputation(),
 ) -> DataFrame:
     """Judge each row of ``pages`` (``page_id``, ``url``) by ``outcomes`` (``page_id``, ``good``).
 
     Returns ``page_id``, ``host``, ``path``, the longest ``rule`` that fits or null, ``verdict``,
     and the host's posterior mean ``reputation`` with its ``upper_bound``. Of equally long rules the
-    one with the longer host wins, and then the one listed first.
+    one with the longer host wins, and then one that blocks. A long list of rules is best given as a
+    table with the fields of :class:`Rule`.
 
     A null url, or one without ``://``, has an empty host and path; such pages share one reputation.
     Urls of any length count whole. Repeated pages get a row each and all count. Null outcomes and
     null ids label nothing, and several outcomes of a page are averaged. With no outcomes at all
     only rules block. An empty table gives no rows, and other columns are ignored.
     """
-    addressed = _with_address(pages)
+    if not isinstance(rules, DataFrame):
+        rules = rule_table(pages.sparkSession, rules)
     hosts = host_reputation(pages, outcomes, policy).select("site", "reputation", "upper_bound")
     by_reputation = f"IF(upper_bound < {double_literal(policy.min_good)}, 'block', 'allow')"
     return (
         Lookup(hosts, "site")
-        .attach(addressed.withColumn("fitting", F.expr(_longest_rule(rules))))
+        .attach(with_longest_rule(_with_address(pages), rules))
         .select(
             "page_id",
             "host",
             "path",
-            *named(rule="fitting[0]", verdict=f"coalesce(fitting[1], {by_reputation})"),
+            "rule",
+            *named(verdict=f"coalesce(rule_verdict, {by_reputation})"),
             "reputation",
             "upper_bound",
         )
     )
 
 
+def prose_outcomes(pages: DataFrame, max_symbols: float = 0.1, min_letters: int = 200) -> DataFrame:
+    """``page_id`` and ``good`` from each page's own ``html``, for a crawl without other labels.
+
+    A page is good if its visible text has ``min_letters`` letters and digits, and at most
+    ``max_symbols`` times as many other signs apart from punctuation. Null html has no outcome.
+    """
+    markup = r"(?is)<(script|style)\b.*?(</\1\s*>|\z)|<!--.*?(-->|\z)|<[^<>]*+>|&(?!amp;)#?\w++;"
+    visible = F.replace(F.regexp_replace("html", markup, ""), F.lit("&amp;"), F.lit("&"))
+    shown = F.regexp_replace(visible, r"""[\s.,;:!?'"()-]+""", "")
+    counted = pages.select("page_id", shown.alias("shown")).select(
+        "page_id",
+        F.length("shown").alias("signs"),
+        F.length(F.regexp_replace("shown", r"[^\p{L}\p{M}\p{N}]+", "")).alias("letters"),
+    )
+    good = f"letters >= {min_letters} AND signs - letters <= {max_symbols} * letters"
+    return counted.select("page_id", *named(good=good))
+
+
 def host_reputation(
     pages: DataFrame, outcomes: DataFrame, policy: Reputation = Reputation()
 ) -> DataFrame:
@@ -125,16 +131,15 @@ def _with_address(pages: DataFrame) -> DataFrame:
 
 def _with_ancestors(sites: DataFrame, suffixes: Sequence[str]) -> DataFrame:
     """Add the other ``LEVELS``. A numeric address is its own domain, under the empty suffix."""
-    suffix = "|".join([*map(re.escape, suffixes), "[^.]*"])
+    listed = ", ".join([*map(quoted, suffixes), "NULL"])
+    candidates = endings("site", max((suffix.count(".") + 1 for suffix in suffixes), default=1))
+    suffix = f"element_at(filter({candidates}, (tail, dots) -> dots = 0 OR tail IN ({listed})), -1)"
+    domain = F.expr("substring_index(site, '.', -size(split(ending, '[.]')) - 1)")
     numeric = F.col("site").rlike(r"\A([0-9.]+|\[.*\])\z")
-
-    def ending(pattern: str):
-        return F.regexp_extract("site", rf"(?:\A|\.)({pattern})\z", 1)
-
-    return sites.select(
-        "*",
-        F.when(numeric, sites.site).otherwise(ending(rf"(?:[^.]*\.)?(?:{suffix})")).alias("domain"),
-        F.when(numeric, "").otherwise(ending(suffix)).alias("suffix"),
+    return sites.withColumn("ending", F.expr(suffix)).select(
+        *sites.columns,
+        F.when(numeric, sites.site).otherwise(domain).alias("domain"),
+        F.when(numeric, "").otherwise(F.col("ending")).alias("suffix"),
         F.lit("").alias("corpus"),
     )
 
@@ -190,14 +195,3 @@ def _lower_beta_quantile(alpha: str, beta: str, z: float) -> str:
     spread = f"sqrt({margin} * {v} + pow(1 - {v}, 2) * {u})"
     root = f"{margin} / ((1 - {u}) * (1 - {v}) + {z} * {spread})"
     return f"(1 - {b} / ({b} + {a} * pow({root}, 3)))"
-
-
-def _longest_rule(rules: Sequence[Rule]) -> str:
-    """The name and the verdict of the longest rule that fits, or null."""
-    fitting = (
-        f"IF(endswith('.' || host, {quoted('.' + rule.host.lower())})"
-        f" AND startswith(path, {quoted(rule.path)}),"
-        f" array({quoted(rule.name)}, {quoted(rule.verdict)}), NULL)"
-        for rule in sorted(rules, key=lambda rule: (-len(rule.name), -len(rule.host)))
-    )
-    return f"coalesce({', '.join([*fitting, 'CAST(NULL AS ARRAY<STRING>)'])})"

@@ -62,10 +62,6 @@ class Location:
         """The absolute path with its scheme, as Spark spells it in listings."""
         return self._files.makeQualified(self._path).toString()
 
-    def uri(self) -> str:
-        """The same as PyArrow spells it, for :func:`open_tree`."""
-        return quote(self.qualified().replace("s3a://", "s3://", 1), safe=":/@")
-
     def tree(self) -> Tree:
         """The folder for tasks, with the session's endpoint and credentials for its bucket."""
         bucket = self._bucket()
@@ -159,9 +155,3 @@ class OwnFolder(Location):
     def remove_at_exit(self) -> None:
         """Have the folder removed when Spark's process ends."""
         self._files.deleteOnExit(self._path)
-
-
-def open_tree(uri: str) -> FileSystem:
-    """The files below a folder, by their paths relative to it."""
-    files, path = FileSystem.from_uri(uri)
-    return SubTreeFileSystem(path, files)

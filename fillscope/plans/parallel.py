@@ -11,7 +11,6 @@ from fillscope.session import shuffle_partitions_for
 
 MAX_CONCURRENT_JOBS = 8
 BYTES_PER_SLICE = 16 * 1024 * 1024
-SMALL_SCAN_BYTES = 32 * 1024 * 1024
 SMALL_WRITE_BYTES = 256 * 1024 * 1024
 
 
@@ -31,15 +30,6 @@ def spread(files: DataFrame) -> DataFrame:
     return files if files.rdd.getNumPartitions() >= cores else files.repartition(cores)
 
 
-def group_if_small(rows: DataFrame, key: str) -> DataFrame:
-    """Deal out by ``key`` the rows of files so small that one or two tasks would read them all.
-
-    The arithmetic then runs on every core, and aggregates by that key need no further shuffle. A
-    larger input is left as it is, to be summed before any shuffle.
-    """
-    return rows.repartition(key) if 0 < _file_bytes(rows) <= SMALL_SCAN_BYTES else rows
-
-
 def in_slices(rows: DataFrame, *order: Column | str) -> DataFrame:
     """Cut the rows into ranges of ``order`` with about equally many rows, numbered in ``slice``.
 

@@ -17,7 +17,7 @@ _HISTORY = "corpus_history"
 
 @dataclass(frozen=True)
 class StageResult:
-    """How many rows a stage got and gave, and the plain Parquet ``folder`` that holds the latter."""
+    """How many rows a stage got and gave, and the plain Parquet ``folder`` with the latter."""
 
     name: str
     rows_in: int

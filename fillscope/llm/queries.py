@@ -145,9 +145,11 @@ def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
         "vec_id", *named(embedding=f"transform(embedding, entry -> {recipes.FIXED_POINT})")
     )
     fitted = whitening.fit_whitening(fixed, recipes.WHITENED_COMPONENTS)
-    count, sums = fitted.centre.count, ", ".join(f"{total}BD" for total in fitted.centre.sums)
-    gap = f"try_cast({count}BD * entry - total AS BIGINT)"
-    gaps = f"zip_with(embedding, array({sums or 0}), (entry, total) -> {gap})"
+    count = fitted.centre.count
+    means = (divmod(total, count) for total in fitted.centre.sums)
+    parts = ", ".join(f"array({whole}L, {remainder}L)" for whole, remainder in means)
+    gap = f"try_subtract(try_multiply({count}L, try_subtract(entry, mean[0])), mean[1])"
+    gaps = f"zip_with(embedding, array({parts or 'array(0L, 0L)'}), (entry, mean) -> {gap})"
     deviation = f"aggregate({gaps}, 0L, (so_far, gap) -> try_add(so_far, try_multiply(gap, gap)))"
     shares = ", ".join(map(double_literal, fitted.explained))
     return (

@@ -75,12 +75,14 @@ class Whitening:
         width = len(self.centre.sums)
 
         def kernel(lists: pa.Array) -> list[pa.Array]:
-            whitened = self._whiten(_matrix(lists, width))
-            starts = np.arange(len(lists) + 1, dtype=np.int32) * len(self.variances)
-            return [pa.ListArray.from_arrays(starts, whitened.ravel())]
+            is_usable, rows = _usable_rows(lists, width)
+            starts = np.append(0, np.cumsum(is_usable) * len(self.variances)).astype(np.int32)
+            values = self._whiten(rows).ravel()
+            return [pa.ListArray.from_arrays(starts, values, mask=pa.array(~is_usable))]
 
-        rows, schema = _usable(vectors, column, width), "whitened array<double>"
-        return derive(rows, f"`{column}`", lambda: kernel, schema, rows.columns)
+        schema = "whitened array<double>"
+        whitened = derive(vectors, f"`{column}`", lambda: kernel, schema, vectors.columns)
+        return whitened.where("whitened IS NOT NULL")
 
     def identity_error(self, vectors: DataFrame, column: str = "embedding") -> float:
         """The largest gap between the whitened vectors' covariance and the identity matrix.
@@ -128,7 +130,8 @@ def fit_whitening(
 
 
 def _centre(vectors: DataFrame, column: str) -> Centre:
-    rows = _usable(vectors, column).selectExpr(f"`{column}` AS vector")
+    sound = f"forall(vector, entry -> abs(double(entry)) < {MAX_ENTRY}D)"
+    rows = vectors.selectExpr(f"`{column}` AS vector").where(sound)
     is_whole = isinstance(rows.schema["vector"].dataType.elementType, IntegralType)
     total = f"sum(CAST(entry AS {'DECIMAL(20, 0)' if is_whole else 'DOUBLE'}))"
     commonest = (
@@ -184,13 +187,13 @@ def _gram(vectors: DataFrame, column: str, width: int, mapped: RowMap, size: int
     """
 
     def sum_task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        blocks = (mapped(_matrix(batch.column(0), width)) for batch in bounded(batches))
+        blocks = (mapped(_usable_rows(batch.column(0), width)[1]) for batch in bounded(batches))
         gram = sum(block.T @ block for block in blocks)
         if np.any(gram):
             yield pa.record_batch({"i": np.arange(size), "cells": list(gram)})
 
     cells = (
-        _usable(vectors.select(f"`{column}`"), column, width)
+        vectors.select(f"`{column}`")
         .mapInArrow(sum_task, "i bigint, cells array<double>")
         .repartition("i")
         .selectExpr("i", "posexplode(cells) AS (j, cell)")
@@ -203,11 +206,11 @@ def _gram(vectors: DataFrame, column: str, width: int, mapped: RowMap, size: int
     return gram
 
 
-def _usable(vectors: DataFrame, column: str, width: int | None = None) -> DataFrame:
-    sound = f"forall(`{column}`, entry -> abs(double(entry)) < {MAX_ENTRY}D)"
-    rows = vectors.where(f"size(`{column}`) > 0 AND {sound}")
-    return rows if width is None else rows.where(f"size(`{column}`) = {width}")
-
-
-def _matrix(lists: pa.Array, width: int) -> np.ndarray:
-    return lists.flatten().to_numpy().astype(np.float64).reshape(len(lists), width)
+def _usable_rows(lists: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Which vectors are usable, and those as a matrix. Null entries arrive as NaN."""
+    is_usable = (lists.value_lengths().fill_null(0).to_numpy() == width) & (width > 0)
+    entries = lists.filter(is_usable).flatten().to_numpy(zero_copy_only=False)
+    rows = entries.astype(np.float64).reshape(is_usable.sum(), width)
+    is_sound = (np.abs(rows) < MAX_ENTRY).all(axis=1)
+    is_usable[is_usable] = is_sound
+    return is_usable, rows[is_sound]

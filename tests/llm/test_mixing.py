@@ -51,6 +51,22 @@ def test_soft_memberships_and_rates_at_their_bounds(spark):
     assert (rates * sizes) @ shares == pytest.approx(list(mix.expected.values()))
 
 
+def test_the_loss_equals_that_of_coordinate_descent(spark):
+    rng = np.random.default_rng(1)
+    shares, sizes = rng.dirichlet([1.0, 0.4, 0.2], 40), rng.integers(1, 500, 40)
+    tokens, targets = sizes[:, None] * shares, np.full(3, 0.3 * sizes.sum())
+    weights, rates = 1 / tokens.sum(axis=0), np.zeros(40)
+    for n in list(range(40)) * 2_000:
+        step = (targets - rates @ tokens) * weights @ tokens[n] / (tokens[n] ** 2 @ weights)
+        rates[n] = np.clip(rates[n] + step, 0, 1)
+
+    rows = [(n, sizes[n], dict(zip("abc", shares[n]))) for n in range(40)]
+    with pytest.warns(UserWarning, match="The mix gives"):
+        mix = fit_mix(table(spark, rows, MEMBERSHIPS), dict(a=1, b=1, c=1), targets.sum(), 1.0)
+    found = (np.array(list(mix.expected.values())) - targets) ** 2 @ weights
+    assert found == pytest.approx((rates @ tokens - targets) ** 2 @ weights, rel=0.005)
+
+
 def test_unweighted_and_absent_domains(spark):
     mix = fit_mix(hard_members(spark, a=30, b=10, c=20), {"a": 1, "b": 1, "absent": 5})
     assert rates_by_domain(mix) == {("a", 1.0), ("b", 3.0), ("c", 0.0)}

@@ -93,3 +93,29 @@ def test_the_sample_of_examples_is_bounded(spark, data_dir):
     two_labels = spark.createDataFrame([(1, 0), (2, 1)], LABELS)
     found = labelled_sample(repeated, two_labels, "quality", 25)
     assert bag(found) == bag([("once", 0), ("copy 0", 1)])
+
+
+def test_the_tables_add_up_to_trees_grown_row_by_row():
+    rng = np.random.default_rng(5)
+    values = rng.normal(size=(300, 3))
+    labels = (np.sin(2 * values[:, 0]) + values[:, 1] > rng.normal(size=300)).astype(float)
+    model = fit_additive_model(values, labels, Boosting(bins=4, pairs=0, rounds=5))
+    log_odds = np.full(300, np.log((labels.sum() + 1) / (301 - labels.sum())))
+
+    def leaves(rows: np.ndarray, column: np.ndarray, cuts: list, depth: int) -> list[np.ndarray]:
+        if not (depth and cuts):
+            return [rows]
+        splits = [(rows & (column <= cut), rows & (column > cut)) for cut in cuts]
+        best = np.argmax([sum(step(side) * slope[side].sum() for side in two) for two in splits])
+        sides = zip(splits[best], (cuts[:best], cuts[best + 1 :]))
+        return [leaf for side, rest in sides for leaf in leaves(side, column, rest, depth - 1)]
+
+    def step(rows: np.ndarray) -> float:
+        return slope[rows].sum() / (curvature[rows].sum() + 2)
+
+    for term in model.terms * 5:
+        chance = 1 / (1 + np.exp(-log_odds))
+        slope, curvature = labels - chance, chance * (1 - chance)
+        for leaf in leaves(np.ones(300, bool), values[:, term.features[0]], [*term.edges[0]], 2):
+            log_odds[leaf] += 0.1 * step(leaf)
+    assert model.probabilities(values) == pytest.approx(1 / (1 + np.exp(-log_odds)))

@@ -15,7 +15,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     parser = argparse.ArgumentParser(prog="fillscope.llm", description=__doc__)
     commands = parser.add_subparsers(metavar="query", required=True)
     for name, query in inspect.getmembers(queries, inspect.isfunction):
-        if query.__module__ == queries.__name__:
+        if query.__module__ == queries.__name__ and not name.startswith("_"):
             purpose = inspect.getdoc(query)
             command = commands.add_parser(name, help=purpose.splitlines()[0], description=purpose)
             command.add_argument("corpus", help="folder with one Parquet table per input")

@@ -4,18 +4,19 @@ Vectors that share a bucket are compared in one matrix product, and a pair count
 table in which it meets. Tasks return a count and a root for each vector, never pairs. Two things
 keep a bucket of millions affordable without losing a link:
 
-- A crowded bucket is cut into blocks, and each pair of blocks is a task of its own.
+- A route's crowded bucket is cut into blocks, and each pair of blocks is a task of its own.
 - Vectors within half the threshold's angle of one centre form a *clique*. They are all linked, by
   the triangle inequality, so they are counted and never compared with each other.
 
-A billion vectors need hundreds of tables, and a vector is shuffled once for each. The tables are
-therefore searched in checkpointed passes, which bounds the size of any one shuffle and what a lost
-executor can undo.
+A billion vectors need hundreds of tables. A vector is shuffled only once for each route of tables,
+and the task that receives it sorts it into all of them. The routes are searched in checkpointed
+passes, which bounds the size of any one shuffle and what a lost executor can undo.
 """
 
 import math
 from collections.abc import Iterable, Iterator
 from functools import reduce
+from itertools import combinations_with_replacement, pairwise, product
 
 import numpy as np
 import pyarrow as pa
@@ -37,7 +38,11 @@ NO_CLIQUE = 0
 ROUNDING_MARGIN = 1e-9
 # Most close pairs have met in one of the first tables, so those are asked a few at a time.
 TABLES_PER_RECHECK = 16
-TILE = ("bucket", "low_block", "high_block", "scope", "table")
+# Close pairs are reduced to counts and roots whenever a task holds so many.
+HELD_PAIRS = 500_000
+TILE = ("bucket", "low_block", "high_block", "scope", "route")
+
+Pairs = tuple[np.ndarray, np.ndarray]
 
 
 def embedding_duplicates(
@@ -46,14 +51,16 @@ def embedding_duplicates(
     recall: float = 0.999,
     block_rows: int = 384,
     seed: int = 0,
-    tables_per_pass: int = 32,
+    routes_per_pass: int = 16,
+    task_values: int = 2**21,
 ) -> DataFrame:
     """Link rows (``vec_id``, ``embedding``, ``label``) of equal label from ``min_cosine`` on.
 
     Returns, for every row: ``vec_id``, ``n_links`` to other vectors, ``component_id`` as the
     smallest id that it reaches, and ``kept`` for that one. No pair below the threshold is linked.
     One at the threshold is found with probability ``recall``, and closer ones more surely.
-    ``block_rows`` and ``tables_per_pass`` only shape the plan.
+    The other parameters only shape the plan: a task holds two blocks of about ``task_values``
+    components, and multiplies ``block_rows`` vectors of each at a time.
 
     A row links with nothing if its id or label is null, or its vector is null, empty, zero or has a
     null or non-finite component. Vectors of any length count whole, but only equal lengths are
@@ -62,21 +69,23 @@ def embedding_duplicates(
     """
     if not (0 < min_cosine <= 1 and 0 < recall < 1):
         raise ValueError("The cosine must be in (0, 1] and the recall in (0, 1)")
-    largest = vectors.groupBy("label").count().dropna().orderBy(F.desc("count"), "label").first()
-    label, count = largest or (None, 0)
+    block_size = f"greatest({block_rows}, {task_values} DIV greatest(size(embedding), 16))"
+    labels = vectors.groupBy("label").agg(*named(count="count(*)", rows=f"ceil(avg({block_size}))"))
+    largest = labels.dropna().orderBy(F.desc("count"), "label").first()
+    label, count, task_rows = largest or (None, 0, block_rows)
     cosines = _sampled_cosines(vectors.where(vectors.label == F.lit(label)), count)
-    hashing = StableHashing.planned(count, min_cosine, recall, cosines, seed)
-    passes = _ranges(hashing.tables, tables_per_pass)
+    hashing = StableHashing.planned(count, min_cosine, recall, cosines, seed, task_rows)
+    passes = _ranges(hashing.routes, routes_per_pass)
     points = _with_cliques(_hashed(_usable(vectors), hashing, passes[0]), min_cosine, block_rows)
 
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for tile in runs(batches, TILE):
             if tile.num_rows > 1:
-                yield from _tile_links(tile, hashing, min_cosine)
+                yield from _tile_links(tile, hashing, min_cosine, block_rows)
 
-    def search(tables: range) -> DataFrame:
-        hashed = _hashed(points, hashing, tables) if tables.start else points
-        tiles = _tiles(hashed, tables, block_rows).repartition(*TILE).sortWithinPartitions(*TILE)
+    def search(routes: range) -> DataFrame:
+        hashed = _hashed(points, hashing, routes) if routes.start else points
+        tiles = _tiles(hashed, routes, block_size).repartition(*TILE).sortWithinPartitions(*TILE)
         return checkpoint(tiles.mapInArrow(compare, "vec_id bigint, links bigint, root bigint"))
 
     linked = reduce(DataFrame.union, map(search, passes), checkpoint(_clique_links(points)))
@@ -119,20 +128,23 @@ def _sampled_cosines(vectors: DataFrame, count: int) -> np.ndarray:
     return (units @ units.T)[np.triu_indices(len(units), 1)]
 
 
-def _hashed(points: DataFrame, hashing: StableHashing, tables: range) -> DataFrame:
-    """The points with their ``keys`` in those tables, checkpointed."""
+def _hashed(points: DataFrame, hashing: StableHashing, routes: range) -> DataFrame:
+    """The points with their ``keys`` in those routes and that of the first table, checkpointed."""
 
     def kernel(embeddings: pa.Array) -> list[pa.Array]:
         lengths = embeddings.value_lengths().to_numpy()
-        keys = np.zeros((len(lengths), len(tables)), np.int64)
+        keys = np.zeros((len(lengths), len(routes)), np.int64)
+        first_keys = np.zeros(len(lengths), np.int64)
         for length in np.unique(lengths):
             chosen = lengths == length
-            keys[chosen] = hashing.keys(_units(embeddings.filter(chosen)), tables)
-        offsets = np.arange(0, keys.size + 1, len(tables), dtype=np.int32)
-        return [pa.ListArray.from_arrays(offsets, keys.ravel())]
+            units = _units(embeddings.filter(chosen))
+            keys[chosen] = hashing.route_keys(units, routes)
+            first_keys[chosen] = hashing.keys(units, range(1))[:, 0]
+        offsets = np.arange(0, keys.size + 1, len(routes), dtype=np.int32)
+        return [pa.ListArray.from_arrays(offsets, keys.ravel()), pa.array(first_keys)]
 
-    hashed = derive(points, "embedding", lambda: kernel, "keys array<bigint>", points.columns)
-    return checkpoint(hashed)
+    added = "keys array<bigint>, first_key bigint"
+    return checkpoint(derive(points, "embedding", lambda: kernel, added, points.columns))
 
 
 def _units(embeddings: pa.Array) -> np.ndarray:
@@ -164,7 +176,7 @@ def _with_cliques(points: DataFrame, min_cosine: float, block_rows: int) -> Data
 
 def _crowd_centres(points: DataFrame, block_rows: int) -> dict[str, np.ndarray]:
     """By scope, the mean directions of the first table's crowded buckets, the largest first."""
-    members = points.select("scope", "embedding", *named(key="keys[0]"))
+    members = points.select("scope", "embedding", *named(key="first_key"))
     order = [F.desc("count"), "scope", "key"]
     crowded = members.groupBy("scope", "key").count().where(f"count > {block_rows}")
     crowded = checkpoint(crowded.orderBy(*order).limit(MAX_CLIQUES))
@@ -195,32 +207,36 @@ def _clique_links(points: DataFrame) -> DataFrame:
     return members.join(F.broadcast(cliques), ["scope", "clique"]).select("vec_id", "links", "root")
 
 
-def _tiles(points: DataFrame, tables: range, block_rows: int) -> DataFrame:
-    """Each vector once for every table and every block of its bucket that it must meet.
+def _tiles(points: DataFrame, routes: range, block_size: str) -> DataFrame:
+    """Each vector once for every route and every block of its bucket that it must meet.
 
-    A block's number has its clique in the upper half. An ordinary bucket is the single block 0.
+    An ordinary bucket is the single block 0. A clique that fills a block has a *lane* of blocks to
+    itself, which do not meet each other. A block's number has its lane in the upper half.
     """
     entries = (
-        points.selectExpr("* EXCEPT (keys)", "posexplode(keys) AS (table, key)")
-        .withColumn("table", F.col("table") + tables.start)
-        .withColumn("bucket", F.xxhash64("scope", "table", "key"))
+        points.selectExpr("* EXCEPT (keys)", "posexplode(keys) AS (route, key)")
+        .withColumn("route", F.col("route") + routes.start)
+        .withColumn("bucket", F.xxhash64("scope", "route", "key"))
     )
-    blocks = f"map_from_entries(collect_list(struct(clique, ceil(count / {block_rows}))))"
     crowded = (
         entries.groupBy("bucket", "clique")
-        .count()
+        .agg(*named(filled=f"count(*) / min({block_size})"))
+        .groupBy("bucket", *named(lane=f"IF(filled > 1, clique, {NO_CLIQUE})"))
+        .agg(*named(count="ceil(sum(filled))"))
         .groupBy("bucket")
-        .agg(*named(size="sum(count)", blocks=blocks))
-        .where(f"size > {block_rows}")
+        .agg(*named(size="sum(count)", blocks="map_from_entries(collect_list((lane, count)))"))
+        .where("size > 1")
     )
-    own_block = "coalesce(shiftleft(clique, 32) + pmod(xxhash64(vec_id), blocks[clique]), 0)"
+    lane = f"IF(map_contains_key(blocks, clique), clique, {NO_CLIQUE})"
+    own_block = "coalesce(shiftleft(lane, 32) + pmod(xxhash64(vec_id), blocks[lane]), 0)"
     partners = f"""coalesce(flatten(transform(
-        filter(map_keys(blocks), other -> other != clique OR other = {NO_CLIQUE}),
+        filter(map_keys(blocks), other -> other != lane OR other = {NO_CLIQUE}),
         other -> sequence(shiftleft(other, 32), shiftleft(other, 32) + blocks[other] - 1)
     )), array(0L))"""
     return (
         Lookup(crowded, "bucket")
         .attach(entries)
+        .withColumn("lane", F.expr(lane))
         .select("*", *named(block=own_block, partner=f"explode({partners})"))
         .withColumn("low_block", F.least("block", "partner"))
         .withColumn("high_block", F.greatest("block", "partner"))
@@ -229,27 +245,81 @@ def _tiles(points: DataFrame, tables: range, block_rows: int) -> DataFrame:
 
 
 def _tile_links(
-    tile: pa.RecordBatch, hashing: StableHashing, min_cosine: float
+    tile: pa.RecordBatch, hashing: StableHashing, min_cosine: float, block_rows: int
 ) -> Iterator[pa.RecordBatch]:
     """For each vector with links that are new in this tile: their number, and its root here."""
     ids, cliques, blocks = (tile[name].to_numpy() for name in ("vec_id", "clique", "block"))
-    low, high, table = (tile[name][0].as_py() for name in ("low_block", "high_block", "table"))
-    units = _units(tile["embedding"])
-    rows, columns = np.flatnonzero(blocks == low), np.flatnonzero(blocks == high)
-    close = np.nonzero(units[rows] @ units[columns].T >= min_cosine)
-    left, right = rows[close[0]], columns[close[1]]
-    new = (left < right) | (low != high)
-    new &= (cliques[left] != cliques[right]) | (cliques[left] == NO_CLIQUE)
-    left, right = _not_met_before(units, left[new], right[new], hashing, table)
-    if left.size:
-        nodes, roots = smallest_reachable(ids[left], ids[right])
-        links = np.bincount(np.searchsorted(nodes, ids[np.r_[left, right]]))
-        yield pa.record_batch({"vec_id": nodes, "links": links, "root": roots})
+    low, high, route = (tile[name][0].as_py() for name in ("low_block", "high_block", "route"))
+    units, tables = _units(tile["embedding"]), hashing.tables_of(route)
+
+    def close_pairs(keys: np.ndarray) -> Iterator[Pairs]:
+        for bucket in _buckets(keys, cliques):
+            if low == high:
+                meetings = combinations_with_replacement(_pieces(bucket, block_rows), 2)
+            else:
+                sides = (bucket[blocks[bucket] == block] for block in (low, high))
+                meetings = product(*(_pieces(side, block_rows) for side in sides))
+            for rows, columns in meetings:
+                yield from _close(units, cliques, rows, columns, min_cosine)
+
+    links, nodes, roots = np.zeros(len(ids), np.int64), ids[:0], ids[:0]
+    for table, keys in zip(tables, hashing.keys(units, tables).T.copy()):
+        for pairs in _gathered(close_pairs(keys)):
+            left, right = _not_met_before(units, *pairs, hashing, table)
+            links += np.bincount(np.r_[left, right], minlength=len(ids))
+            nodes, roots = smallest_reachable(np.r_[nodes, ids[left]], np.r_[roots, ids[right]])
+    if nodes.size:
+        by_id = links[np.argsort(ids)]
+        yield pa.record_batch({"vec_id": nodes, "links": by_id[by_id > 0], "root": roots})
+
+
+def _buckets(keys: np.ndarray, cliques: np.ndarray) -> Iterator[np.ndarray]:
+    """The rows of each key that several have, in the order of their cliques."""
+    order = np.lexsort((cliques, keys))
+    cuts = np.flatnonzero(keys[order[1:]] != keys[order[:-1]]) + 1
+    for start, end in pairwise([0, *cuts.tolist(), len(keys)]):
+        if end - start > 1:
+            yield order[start:end]
+
+
+def _pieces(rows: np.ndarray, size: int) -> list[np.ndarray]:
+    return [rows[first : first + size] for first in range(0, len(rows), size)]
+
+
+def _close(
+    units: np.ndarray, cliques: np.ndarray, rows: np.ndarray, columns: np.ndarray, min_cosine: float
+) -> Iterator[Pairs]:
+    """The close pairs between two pieces of a bucket, or within one, that no clique has counted."""
+    ends = {cliques[piece[end]] for piece in (rows, columns) for end in (0, -1)}
+    if len(ends) == 1 and NO_CLIQUE not in ends:
+        return
+    within, vectors = rows is columns, units[rows]
+    close = vectors @ (vectors if within else units[columns]).T >= min_cosine
+    if within:
+        np.fill_diagonal(close, False)
+    if close.any():
+        left, right = (piece[places] for piece, places in zip((rows, columns), close.nonzero()))
+        new = (left < right) | (not within)
+        new &= (cliques[left] != cliques[right]) | (cliques[left] == NO_CLIQUE)
+        yield left[new], right[new]
+
+
+def _gathered(found: Iterable[Pairs]) -> Iterator[Pairs]:
+    """The same pairs in batches of about ``HELD_PAIRS``."""
+    held, count = [], 0
+    for pairs in found:
+        held.append(pairs)
+        count += len(pairs[0])
+        if count >= HELD_PAIRS:
+            yield tuple(np.hstack(held))
+            held, count = [], 0
+    if held:
+        yield tuple(np.hstack(held))
 
 
 def _not_met_before(
     units: np.ndarray, left: np.ndarray, right: np.ndarray, hashing: StableHashing, table: int
-) -> tuple[np.ndarray, np.ndarray]:
+) -> Pairs:
     """The pairs of rows that share no key in an earlier table. Only their vectors are hashed."""
     key_of_row = np.zeros(len(units), np.int64)
     for earlier in _ranges(table, TABLES_PER_RECHECK):

@@ -2,11 +2,15 @@
 
 A vector is projected on random Gaussian directions, and each projection is shifted at random and
 rounded down to a cell. The cells of several projections make the key of one table.
+
+Tables come in *routes*, whose keys begin with the same projections. Vectors that share a key in any
+table of a route also share that beginning, so one shuffle on it serves all of the route's tables.
 """
 
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass, field
+from itertools import product
 
 import numpy as np
 
@@ -15,17 +19,27 @@ RELATIVE_WIDTH = 4.0
 # Coordinates are rounded to this grid. Their products then sum exactly in doubles, so a vector's
 # keys do not depend on the batch or the machine that computes them.
 GRID = 2.0**20
-# Shuffling a vector into one table costs about as much as comparing it with so many others.
-COSINES_PER_SHUFFLE = 256
-MAX_PROJECTIONS = 64
+# Shuffling a vector, and sorting it into one table in memory, cost about as much as comparing it
+# with so many others.
+COSINES_PER_SHUFFLE = 2_048
+COSINES_PER_TABLE = 256
+
+SHARED_PROJECTIONS = range(64)
+OWN_PROJECTIONS = range(2, 17)
+TABLES_PER_ROUTE = range(1, 65)
+
+# Tables per route, shared projections and own projections.
+Shape = tuple[int, int, int]
 
 
 @dataclass(frozen=True)
 class StableHashing:
-    """``tables`` keys for each unit vector, each from ``projections`` cells of ``width``."""
+    """Keys for unit vectors, from ``shared`` cells of a table's route and its ``own`` ones."""
 
-    tables: int
-    projections: int
+    routes: int
+    tables_per_route: int
+    shared: int
+    own: int
     width: float
     seed: int = 0
     _drawn: dict = field(default_factory=dict, repr=False, compare=False)
@@ -38,12 +52,15 @@ class StableHashing:
         recall: float,
         cosines: Sequence[float] = (),
         seed: int = 0,
+        task_rows: int = 32_768,
     ) -> "StableHashing":
         """Enough tables for a pair at ``min_cosine`` to share a key with probability ``recall``.
 
-        Longer keys need more tables, but put fewer of the other ``vectors`` into each bucket. The
-        length with the least work is chosen for a sample of the ``cosines`` between vectors, or for
-        orthogonal ones. Recall does not depend on that sample.
+        Longer keys need more tables, but put fewer of the other ``vectors`` into each bucket.
+        Longer beginnings need more routes, but fewer of their buckets outgrow ``task_rows``. Of the
+        shapes that compare no more pairs than independent tables would, the one with the least work
+        is chosen, for a sample of the ``cosines`` between vectors or else for orthogonal ones.
+        Recall does not depend on that sample.
         """
         radius = max(math.sqrt(2 - 2 * min_cosine), 1e-3)
         width = RELATIVE_WIDTH * radius
@@ -53,33 +70,69 @@ class StableHashing:
             distances, pairs = [math.sqrt(2)], np.ones(1)
         near = _same_cell(width / radius)
         far = np.array([_same_cell(width / max(distance, radius)) for distance in distances])
-
-        def tables(projections: int) -> int:
-            return math.ceil(math.log(1 - recall, 1 - near**projections))
-
-        def work(projections: int) -> float:
-            strangers = vectors * np.average(far**projections, weights=pairs)
-            return tables(projections) * (1 + strangers / COSINES_PER_SHUFFLE)
-
-        best = min(range(2, MAX_PROJECTIONS), key=work)
-        return cls(tables(best), best, width, seed)
+        lengths = range(SHARED_PROJECTIONS.stop + OWN_PROJECTIONS.stop)
+        strangers = [vectors * float(np.average(far**length, weights=pairs)) for length in lengths]
+
+        def routes(shape: Shape) -> int:
+            tables, shared, own = shape
+            missed = 1 - near**shared + near**shared * (1 - near**own) ** tables
+            return math.ceil(math.log(1 - recall, missed))
+
+        def comparisons(shape: Shape) -> float:
+            tables, shared, own = shape
+            return routes(shape) * tables * strangers[shared + own]
+
+        def work(shape: Shape) -> float:
+            tables, shared, _ = shape
+            copies = routes(shape) * (1 + strangers[shared] / task_rows)
+            return copies * (COSINES_PER_SHUFFLE + tables * COSINES_PER_TABLE) + comparisons(shape)
+
+        independent = min(
+            product([1], SHARED_PROJECTIONS, OWN_PROJECTIONS[:1]),
+            key=lambda shape: routes(shape) * COSINES_PER_TABLE + comparisons(shape),
+        )
+        allowed = comparisons(independent)
+        shapes = product(TABLES_PER_ROUTE, SHARED_PROJECTIONS, OWN_PROJECTIONS)
+        best = min((shape for shape in shapes if comparisons(shape) <= allowed), key=work)
+        return cls(routes(best), *best, width, seed)
+
+    @property
+    def tables(self) -> int:
+        """The number of tables of all routes."""
+        return self.routes * self.tables_per_route
+
+    def tables_of(self, route: int) -> range:
+        """The numbers of a route's tables."""
+        return range(route * self.tables_per_route, (route + 1) * self.tables_per_route)
+
+    def route_keys(self, units: np.ndarray, routes: range) -> np.ndarray:
+        """For each row of ``units``, its 64-bit key in consecutive ``routes``."""
+        return self._cells(units, routes, self.shared, first=0)
 
     def keys(self, units: np.ndarray, tables: range | None = None) -> np.ndarray:
         """For each row of ``units``, its 64-bit key in consecutive ``tables``, by default all."""
         tables = range(self.tables) if tables is None else tables
+        routes = np.array(tables) // self.tables_per_route
+        beginnings = self.route_keys(units, range(routes[0], routes[-1] + 1))
+        ends = self._cells(units, tables, self.own, first=self.routes * self.shared)
+        return beginnings[:, routes - routes[0]] + ends
+
+    def _cells(self, units: np.ndarray, groups: range, size: int, first: int) -> np.ndarray:
+        """A hash of the cells of each group of ``size`` projections, counted from the ``first``."""
         directions, shifts, mixers = self._draws(units.shape[1])
-        used = slice(tables.start * self.projections, tables.stop * self.projections)
+        used = slice(first + groups.start * size, first + groups.stop * size)
         projected = np.rint(units * GRID) @ directions[:, used] / (GRID**2 * self.width)
-        cells = np.floor(projected + shifts[used]).astype(np.int64)
-        return cells.reshape(len(units), len(tables), self.projections) @ mixers
+        mixed = np.floor(projected + shifts[used]).astype(np.int64) * mixers[used]
+        return mixed.reshape(len(units), len(groups), size).sum(axis=2)
 
     def _draws(self, dimensions: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         if dimensions not in self._drawn:
-            random, count = np.random.default_rng(self.seed), self.tables * self.projections
+            random = np.random.default_rng(self.seed)
+            count = self.routes * self.shared + self.tables * self.own
             self._drawn[dimensions] = (
                 np.rint(random.standard_normal((dimensions, count)) * GRID),
                 random.random(count),
-                random.integers(2**63, size=self.projections),
+                random.integers(2**63, size=count),
             )
         return self._drawn[dimensions]
 

@@ -46,6 +46,18 @@ def test_planned_hashing_keeps_its_recall_and_its_buckets_small(vectors):
     assert np.array_equal(hashing.keys(points, range(1, 3)), keys[:, 1:3])
 
 
+@pytest.mark.parametrize("vectors", [10**4, 10**6, 10**9])
+def test_one_shuffle_serves_all_tables_of_a_route(vectors):
+    rng = np.random.default_rng(5)
+    hashing = StableHashing.planned(vectors, 0.93, recall=0.999)
+    points = units(rng.normal(size=(500, 64)))
+    others, routes = turned(points, 0.93, rng), range(hashing.routes)
+    same_key = hashing.keys(points) == hashing.keys(others)
+    same_route = hashing.route_keys(points, routes) == hashing.route_keys(others, routes)
+    assert same_route.repeat(hashing.tables_per_route, axis=1)[same_key].all()
+    assert same_key.any(axis=1).mean() >= 0.99 and hashing.routes <= hashing.tables / 4
+
+
 def test_clustered_vectors_are_compared_with_a_falling_share_of_the_others(spark):
     rng = np.random.default_rng(4)
     points = turned(np.repeat(units(rng.normal(size=(1, 64))), 1_500, axis=0), math.sqrt(0.7), rng)
@@ -77,25 +89,29 @@ def test_recall_just_above_the_threshold_and_no_link_just_below(spark):
     assert above.mean() >= 0.99 and above.max() == 1 and not below.any()
 
 
+@pytest.mark.parametrize("task_values", [1, 2**21])
 @pytest.mark.parametrize("max_cliques", [0, 1_024])
-def test_crowded_buckets_with_and_without_cliques(spark, monkeypatch, max_cliques):
+def test_crowded_buckets_with_and_without_cliques(spark, monkeypatch, max_cliques, task_values):
     monkeypatch.setattr(embedding_dedup, "MAX_CLIQUES", max_cliques)
     rng = np.random.default_rng(2)
     centre = np.repeat(units(rng.normal(size=(1, 16))), 100, axis=0)
     groups = [turned(centre, cosine, rng) for cosine in (1.0, 0.995, 0.98, 0.9, 0.0)]
     matrix, labels = rng.permutation(np.concatenate(groups)), (rng.random(500) < 0.1).astype(int)
-    found = embedding_duplicates(as_table(spark, matrix, labels), recall=CERTAIN, block_rows=60)
+    found = embedding_duplicates(
+        as_table(spark, matrix, labels), recall=CERTAIN, block_rows=60, task_values=task_values
+    )
     assert bag(found) == bag(by_brute_force(matrix, labels))
 
 
-def test_a_pair_that_meets_in_several_passes_counts_once(spark):
+def test_a_pair_that_meets_in_several_passes_counts_once(spark, monkeypatch):
     rng = np.random.default_rng(3)
     centres = np.repeat(units(rng.normal(size=(40, 16))), [90] + [4] * 39, axis=0)
     matrix, labels = turned(centres, 0.97, rng), np.zeros(len(centres), int)
-    tables = StableHashing.planned(len(matrix), 0.93, CERTAIN).tables
-    found = embedding_duplicates(
-        as_table(spark, matrix, labels), recall=CERTAIN, block_rows=60, tables_per_pass=tables // 3
-    )
+    hashing = StableHashing.planned(50_000, 0.93, CERTAIN, task_rows=1_000)
+    assert hashing.routes >= 6 and hashing.tables_per_route > 1 and hashing.shared
+    monkeypatch.setattr(StableHashing, "planned", lambda *_: hashing)
+    plan = {"block_rows": 60, "task_values": 1, "routes_per_pass": math.ceil(hashing.routes / 3)}
+    found = embedding_duplicates(as_table(spark, matrix, labels), recall=CERTAIN, **plan)
     assert bag(found) == bag(by_brute_force(matrix, labels))
 
 

@@ -140,10 +140,7 @@ def _roll_up(changes: Transaction, days: list[int]) -> None:
     # The fills are read and their amounts parsed once, for all three rollups.
     fills = changes.read(catalog.FILLS, days)
     activity = checkpoint(rollups.condense(rollups.fill_activity(fills)))
-    # Once condensed, even a hot wallet has few rows per day. With those in one place, a distinct
-    # count of coins or of traders needs no shuffle of its own.
-    by_trader = activity.repartition("day", "user_address")
-    writes = [partial(changes.replace, table, ROLLUPS[table](by_trader), days) for table in ROLLUPS]
+    writes = [partial(changes.replace, table, ROLLUPS[table](activity), days) for table in ROLLUPS]
     with changing_rollups(changes, days):
         run_together(changes.spark, writes)
     changes.notes[STALE_DAYS] = sorted(noted_days(changes, STALE_DAYS) - set(days))

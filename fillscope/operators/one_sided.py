@@ -14,6 +14,7 @@ from fillscope.functions.fills import CLOSES, IS_MAKER, NOTIONAL, VOLUME
 from fillscope.functions.notionals import Notional
 from fillscope.functions.times import date_of, day_of, timestamp_of
 from fillscope.operators.leaderboards import Board, stack_boards
+from fillscope.plans.distinct import beside, distinct_counts
 from fillscope.plans.ordering import top_k
 
 HAS_PRICE_AND_SIZE = f"coalesce({is_amount('px')} AND {is_amount('sz')}, false)"
@@ -71,13 +72,9 @@ def fill_level_leaderboards(enriched: DataFrame) -> DataFrame:
 
 def one_sided_coin_volume(fills: DataFrame, k: int = 10) -> DataFrame:
     """The most traded coins, with their true number of traders over the whole period."""
-    coins = fills.groupBy("coin").agg(
-        *named(
-            unique_traders="count(DISTINCT user_address)",
-            raw_volume=NOTIONAL.total(),
-            fills="count(*)",
-        )
-    )
+    totals = fills.groupBy("coin").agg(*named(raw_volume=NOTIONAL.total(), fills="count(*)"))
+    traders = distinct_counts(fills, ["coin"], unique_traders="user_address")
+    coins = beside(totals, traders, ["coin"], after="coin")
     leaders = top_k(coins, k, F.expr(_RAW_VOLUME.order).desc(), "coin")
     return leaders.selectExpr("coin", "rank", "unique_traders", *_HALVED)
 
@@ -85,29 +82,32 @@ def one_sided_coin_volume(fills: DataFrame, k: int = 10) -> DataFrame:
 def market_summary(fills: DataFrame) -> DataFrame:
     """Volume, trades, traders and coins of each day, and of the whole table as period 'all'.
 
-    Fills are first summed per day, trader and coin, so that the exact distinct counts and the
-    grand total repeat those rows and not the fills. Times outside the calendar are 'undated'.
+    Fills are first summed per day, so the grand total repeats those rows and not the fills. Times
+    outside the calendar are 'undated'.
     """
-    cells = fills.groupBy(*named(day=day_of()), "user_address", "coin").agg(
+
+    def by_period(daily: DataFrame, **measures: str | Notional) -> DataFrame:
+        dated = daily.withColumn("period", F.expr(f"coalesce(string({date_of()}), 'undated')"))
+        return dated.rollup("period").agg(*named(**measures)).fillna({"period": "all"})
+
+    days = fills.groupBy(*named(day=day_of())).agg(
         *named(fills="count(*)", volume=NOTIONAL.total(), first="min(time)", last="max(time)")
     )
-    return (
-        cells.withColumn("period", F.expr(f"coalesce(string({date_of()}), 'undated')"))
-        .rollup("period")
-        .agg(
-            *named(
-                fills="sum(fills)",
-                trades="sum(fills) DIV 2",
-                raw_volume=VOLUME.total(),
-                one_sided_volume=f"{VOLUME.total().double} / 2",
-                unique_traders="count(DISTINCT user_address)",
-                unique_coins="count(DISTINCT coin)",
-                first_time="min(first)",
-                last_time="max(last)",
-            )
-        )
-        .fillna({"period": "all"})
+    totals = by_period(
+        days,
+        fills="sum(fills)",
+        trades="sum(fills) DIV 2",
+        raw_volume=VOLUME.total(),
+        one_sided_volume=f"{VOLUME.total().double} / 2",
+        first_time="min(first)",
+        last_time="max(last)",
+    )
+    counts = by_period(
+        fills.select(*named(day=day_of()), "user_address", "coin").distinct(),
+        unique_traders="count(DISTINCT user_address)",
+        unique_coins="count(DISTINCT coin)",
     )
+    return beside(totals, counts, ["period"], after="one_sided_volume")
 
 
 def _trader_totals(enriched: DataFrame) -> DataFrame:

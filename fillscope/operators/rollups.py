@@ -3,7 +3,8 @@
 All three are built from *activity*: rows with the four dimensions below and measures that add up.
 A single fill is such a row and so is any sum of fills, which lets batch and streaming jobs share
 one definition. Sums and distinct counts are combined before each shuffle, so a wallet or coin with
-a third of the fills sends no more rows than any other.
+a third of the fills sends no more rows than any other. The counts scan the dimensions a second time,
+so activity should come from storage or a checkpoint.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -22,6 +23,7 @@ from fillscope.functions.fills import (
 )
 from fillscope.functions.notionals import Notional
 from fillscope.functions.times import day_of
+from fillscope.plans.distinct import beside, distinct_counts
 
 DIMENSIONS = ("day", "user_address", "coin", "builder")
 
@@ -70,21 +72,23 @@ def condense(activity: DataFrame) -> DataFrame:
 
 def trader_daily(activity: DataFrame) -> DataFrame:
     """Activity, profit, fees, roles, liquidations and time-weighted orders per day and trader."""
-    return activity.groupBy("day", "user_address").agg(
+    keys = ("day", "user_address")
+    totals = activity.groupBy(*keys).agg(
         *_totals("fill_count", "volume"),
-        *named(unique_coins="count(DISTINCT coin)"),
         *_totals("realized_pnl", "fees_paid", "builder_fees_paid", "taker_fills", "maker_fills"),
         *_totals("winning_fills", "losing_fills", "closing_fills"),
         *_totals("open_long_count", "open_short_count"),
         *_totals("liquidation_fills", "liquidation_volume", "twap_fills", "twap_volume"),
     )
+    coins = distinct_counts(activity, keys, unique_coins="coin")
+    return beside(totals, coins, keys, after="volume")
 
 
 def coin_daily(activity: DataFrame) -> DataFrame:
     """Volume, traders, buying and selling, fees and liquidations per day and coin."""
-    return activity.groupBy("day", "coin").agg(
-        *_totals("fill_count"),
-        *named(unique_traders="count(DISTINCT user_address)"),
+    return _with_traders(
+        activity,
+        "coin",
         *_totals("volume", "buy_volume", "sell_volume"),
         *_totals(total_pnl="realized_pnl", total_fees="fees_paid"),
         *_totals(liquidation_count="liquidation_fills", liquidation_volume="liquidation_volume"),
@@ -93,11 +97,8 @@ def coin_daily(activity: DataFrame) -> DataFrame:
 
 def builder_daily(activity: DataFrame) -> DataFrame:
     """Volume, traders and fees per day and front end."""
-    return activity.groupBy("day", "builder").agg(
-        *_totals("fill_count"),
-        *named(unique_traders="count(DISTINCT user_address)"),
-        *_totals("volume", total_fees="fees_paid", builder_fees="builder_fees_paid"),
-    )
+    totals = _totals("volume", total_fees="fees_paid", builder_fees="builder_fees_paid")
+    return _with_traders(activity, "builder", *totals)
 
 
 def trader_daily_stats(trader_days: DataFrame) -> DataFrame:
@@ -112,6 +113,14 @@ def trader_daily_stats(trader_days: DataFrame) -> DataFrame:
     )
 
 
+def _with_traders(activity: DataFrame, dimension: str, *totals: Column) -> DataFrame:
+    """Fills, distinct traders and further totals per day and value of the dimension."""
+    keys = ("day", dimension)
+    summed = activity.groupBy(*keys).agg(*_totals("fill_count"), *totals)
+    traders = distinct_counts(activity, keys, unique_traders="user_address")
+    return beside(summed, traders, keys, after="fill_count")
+
+
 def _totals(*measures: str, **renamed: str) -> list[Column]:
     """Sums that are 0, never null, under each measure's own name or under the keyword."""
     wanted = {**{measure: measure for measure in measures}, **renamed}

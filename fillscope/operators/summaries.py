@@ -12,6 +12,7 @@ from fillscope.functions.expressions import named
 from fillscope.functions.fills import TOTAL_VOLUME, VOLUME
 from fillscope.functions.times import DAY_MS, timestamp_of
 from fillscope.operators.profiles import HFT, LIQUIDATOR, RETAIL, SMART, is_type
+from fillscope.plans.distinct import distinct_counts
 
 
 def dataset_stats(activity: DataFrame, traded_coins: DataFrame | None = None) -> DataFrame:
@@ -19,11 +20,10 @@ def dataset_stats(activity: DataFrame, traded_coins: DataFrame | None = None) ->
 
     The trader rollup names no coins, so it needs ``traded_coins``: a table in which each occurs.
     """
-    coins, keys = F.count_distinct("coin"), ["user_address", "coin"]
+    coins, counted = F.max("coins"), {"traders": "user_address", "coins": "coin"}
     if traded_coins is not None:
-        coins, keys = traded_coins.agg(coins).scalar(), ["user_address"]
-    # Distinct counts repeat their input, so it is made small first.
-    cells = activity.groupBy(*keys).agg(
+        coins = traded_coins.agg(F.count_distinct(counted.pop("coins"))).scalar()
+    totals = activity.agg(
         *named(
             fills="sum(fill_count)",
             volume=VOLUME.total(),
@@ -33,7 +33,8 @@ def dataset_stats(activity: DataFrame, traded_coins: DataFrame | None = None) ->
             last="max(day)",
         )
     )
-    return _dataset_totals(cells, "count(DISTINCT user_address)", coins)
+    cells = totals.unionByName(distinct_counts(activity, (), **counted), allowMissingColumns=True)
+    return _dataset_totals(cells, "max(traders)", coins)
 
 
 def profiled_dataset_stats(profiles: DataFrame, traded_coins: DataFrame) -> DataFrame:

@@ -2,28 +2,35 @@
 
 :func:`count_tokens` gives each document a segment tree whose leaves are short runs of pre-tokens.
 Stored beside the text, it lets :func:`apply_edits` re-encode only the leaves that an edit or its
-boundary context touches, and correct the sums above them.
+boundary context touches, and correct the sums above them. :func:`edit_stored` does the same for a
+whole table of edits, without moving any text.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
-from itertools import islice, pairwise
+from itertools import groupby, islice, pairwise
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from fillscope.functions.expressions import named
 from fillscope.functions.frames import arrow_schema
-from fillscope.llm.batches import WHOLE_TEXT, Kernel, derive
+from fillscope.llm.batches import WHOLE_TEXT, Kernel, bounded, derive
 from fillscope.llm.screening import ScreenedLookup
 from fillscope.llm.segment_tree import Leaf, Place, SegmentTree
 from fillscope.llm.vocabularies import BYTE_BPE, read_vocabulary
 from fillscope.llm.word_encoder import CONTEXT_AFTER, CONTEXT_BEFORE, WordEncoder
+from fillscope.paths import Location
 from fillscope.plans.parallel import spread
 
 WORDS_PER_LEAF = 32
+ROWS_PER_READ = 2_048
 COUNT_SCHEMA = "n_tokens bigint, tree struct<chars: array<int>, tokens: array<int>>"
 EDITED_SCHEMA = f"text string, {COUNT_SCHEMA}, n_tokens_before bigint, reencoded_chars bigint"
 
@@ -53,9 +60,7 @@ def count_tokens(docs: DataFrame, tokenizer: str = BYTE_BPE) -> DataFrame:
 
 def with_edits(counted: DataFrame, edits: DataFrame) -> DataFrame:
     """Add ``edits`` from a table of ``doc_id``, ``start``, ``end`` and ``replacement``."""
-    listed = named(edits="collect_set(struct(start, end, replacement))")
-    lists = edits.groupBy("doc_id").agg(*listed)
-    return ScreenedLookup(lists, "doc_id").attach(counted.drop("edits"))
+    return ScreenedLookup(_by_document(edits), "doc_id").attach(counted.drop("edits"))
 
 
 def apply_edits(counted: DataFrame, tokenizer: str = BYTE_BPE) -> DataFrame:
@@ -79,6 +84,46 @@ def apply_edits(counted: DataFrame, tokenizer: str = BYTE_BPE) -> DataFrame:
     return derive(counted, f"struct({WHOLE_TEXT} AS text, tree, edits)", start_task, EDITED_SCHEMA)
 
 
+def edit_stored(folder: str, edits: DataFrame, tokenizer: str = BYTE_BPE) -> DataFrame:
+    """:func:`with_edits` and :func:`apply_edits` for counts stored as Parquet files in ``folder``.
+
+    A join with more edits than can be broadcast would shuffle every edited text. Here only the ids
+    are joined. The edits then go to one task for each file, which reads its texts alongside them.
+    Rows with the same id get the same edits; edits of null or unknown ids are ignored.
+    """
+    spark = edits.sparkSession
+    stored, file_tree = spark.read.parquet(folder), Location(spark, folder).tree()
+    definition, layout = read_vocabulary(tokenizer), arrow_schema(EDITED_SCHEMA)
+    schema = StructType([stored.schema["doc_id"], *StructType.fromDDL(EDITED_SCHEMA)])
+
+    def edit_files(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder, files = WordEncoder(definition), file_tree.open()
+        routed = (row for batch in bounded(batches) for row in batch.to_pylist())
+        for name, rows in groupby(routed, itemgetter("file")):
+            with pq.ParquetFile(name, filesystem=files) as file:
+                read = file.iter_batches(ROWS_PER_READ, columns=["doc_id", "text", "tree"])
+                for counted in bounded(read):
+                    docs = [doc | row for doc, row in zip(counted.to_pylist(), rows)]
+                    edited = _columns(list(_edited(encoder, docs)), layout)
+                    yield pa.record_batch([counted["doc_id"], *edited], schema.names)
+
+    places = named(file="_metadata.file_name", place="_metadata.row_index")
+    # Spark numbers the files that it writes, which spreads them more evenly than a hash.
+    task = F.expr(r"coalesce(try_cast(regexp_extract(file, r'^part-(\d+)') AS INT), hash(file))")
+    return (
+        stored.select("doc_id", *places)
+        .join(_by_document(edits).hint("merge"), "doc_id", "left")
+        .repartitionById(len(stored.inputFiles()), task)
+        .sortWithinPartitions("file", "place")
+        .select("file", "edits")
+        .mapInArrow(edit_files, schema)
+    )
+
+
+def _by_document(edits: DataFrame) -> DataFrame:
+    return edits.groupBy("doc_id").agg(*named(edits="collect_set(struct(start, end, replacement))"))
+
+
 @dataclass
 class _Region:
     """Neighbouring leaves that edits touch. The cuts at its two ends hold before and after them."""
@@ -92,7 +137,7 @@ def _edited(encoder: WordEncoder, rows: list[dict]) -> Iterator[tuple]:
     """Rows of ``EDITED_SCHEMA``. The regions of all rows are encoded in one go."""
     plans = []
     for row in rows:
-        text, tree = row["text"], SegmentTree(**row["tree"])
+        text, tree = row["text"] or "", SegmentTree(**row["tree"])
         edits = _in_order(row["edits"] or [], len(text))
         regions = _touched_regions(tree, edits)
         patches = [_spliced(text, part.edits, part.first.start, part.last.end) for part in regions]

@@ -1,4 +1,5 @@
 import random
+import re
 
 import pyarrow as pa
 import pytest
@@ -9,7 +10,7 @@ from tokenizers import Tokenizer
 from fillscope.functions.frames import small_table
 from fillscope.llm import token_counts
 from fillscope.llm.segment_tree import SegmentTree
-from fillscope.llm.token_counts import apply_edits, count_tokens, with_edits
+from fillscope.llm.token_counts import apply_edits, count_tokens, edit_stored, with_edits
 from fillscope.llm.vocabularies import BYTE_BPE, read_vocabulary
 from fillscope.llm.word_encoder import WordEncoder
 from tests.llm.rows import AWKWARD_ROWS, AWKWARD_TEXTS, LONG_TEXT, bag, documents
@@ -110,6 +111,28 @@ def test_odd_edits_and_how_little_is_encoded_again(spark, ids_of):
     assert found[3].reencoded_chars < 600
 
 
-def test_an_empty_table(spark):
-    counted = with_edits(count_tokens(documents(spark, [])), small_table(spark, [], EDITS))
-    assert apply_edits(counted).collect() == []
+def test_edits_reach_stored_files_and_no_text_is_shuffled(spark, ids_of, tmp_path, capsys):
+    many = [(number, f"line {number} of many") for number in range(1_000, 6_000)]
+    rows, folder = [*AWKWARD_ROWS, *many, (1_000, "the same id again")], str(tmp_path / "counted")
+    counted = count_tokens(documents(spark, rows)).selectExpr("*", "1 AS edits", "2 AS file")
+    counted.repartition(2).write.parquet(folder)
+    edited_ids = {doc_id for doc_id, _ in rows if doc_id is not None and doc_id % 3}
+    edits = [(doc_id, 2, 4, f"<{doc_id}>") for doc_id in [*edited_ids, None, -7] * 2]
+
+    def expected(doc_id: int | None, text: str) -> tuple:
+        after = f"{text[:2]}<{doc_id}>{text[4:]}" if doc_id in edited_ids else text
+        return doc_id, after, len(ids_of(after)), len(ids_of(text))
+
+    found = edit_stored(folder, small_table(spark, edits, EDITS))
+    shown = found.select("doc_id", "text", "n_tokens", "n_tokens_before")
+    assert bag(shown) == bag([expected(doc_id, text or "") for doc_id, text in rows])
+    found.explain("formatted")
+    (scanned,) = re.findall(r"ReadSchema: struct<(.*)>", capsys.readouterr().out)
+    assert set(re.findall(r"(\w+):", scanned)) & set(counted.columns) == {"doc_id"}
+
+
+def test_an_empty_table(spark, tmp_path):
+    counted, edits = count_tokens(documents(spark, [])), small_table(spark, [], EDITS)
+    assert apply_edits(with_edits(counted, edits)).collect() == []
+    counted.write.parquet(str(tmp_path / "counted"))
+    assert edit_stored(str(tmp_path / "counted"), edits).collect() == []

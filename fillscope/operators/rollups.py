@@ -3,8 +3,8 @@
 All three are built from *activity*: rows with the four dimensions below and measures that add up.
 A single fill is such a row and so is any sum of fills, which lets batch and streaming jobs share
 one definition. Sums and distinct counts are combined before each shuffle, so a wallet or coin with
-a third of the fills sends no more rows than any other. The counts scan the dimensions a second time,
-so activity should come from storage or a checkpoint.
+a third of the fills sends no more rows than any other. The counts scan the dimensions a second
+time, so activity should come from storage or a checkpoint.
 """
 
 from pyspark.sql import Column, DataFrame

@@ -9,6 +9,8 @@ DAY_MS = 24 * HOUR_MS
 WEEK_MS = 7 * DAY_MS
 # The first and the last millisecond of the years 1 to 9999.
 CALENDAR_MS = (-62_135_596_800_000, 253_402_300_799_999)
+# The last day of 1969 and the first of 2100. Stored tables file every day beyond them under these.
+EDGE_DAYS = (-DAY_MS, 4_102_444_800_000)
 
 
 def day_of(time: str = "time") -> str:
@@ -16,6 +18,22 @@ def day_of(time: str = "time") -> str:
     return f"coalesce(try_subtract({time}, pmod({time}, {DAY_MS})), {time})"
 
 
+def filed_day(day: float) -> float:
+    """The day under which a day is stored: itself, or the nearer of the ``EDGE_DAYS``.
+
+    Times in a wrong unit make nearly every fill a day of its own. Filed days are fewer than 50,000
+    whatever a feed sends, which bounds a table's folders and every list of them.
+    """
+    first, last = EDGE_DAYS
+    return min(max(day, first), last)
+
+
+def filed_day_of(day: str = "day") -> str:
+    """:func:`filed_day` of a column; null for null."""
+    first, last = EDGE_DAYS
+    return f"IF({day} IS NULL, NULL, least(greatest({day}, {first}L), {last}L))"
+
+
 def calendar_time(time: str = "time", unit_ms: int = 1) -> str:
     """The time rounded down to the unit, in epoch milliseconds; null outside the calendar."""
     first, last = CALENDAR_MS

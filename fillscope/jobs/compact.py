@@ -36,7 +36,8 @@ def compact_fills(
     for days in batched(due, days_per_commit):
         with store.transaction() as changes:
             # The input partition splits copies of one row. Small ranges are merged into one file.
-            fills = changes.read(FILLS, days).withColumn("origin", F.spark_partition_id())
+            fills = FILLS.filed(changes.read(FILLS, days))
+            fills = fills.withColumn("origin", F.spark_partition_id())
             clustered = fills.repartitionByRange(*order, "origin").drop("origin")
             changes.replace(FILLS, clustered.sortWithinPartitions(*order), days, keep_layout=True)
             changes.notes[COMPACT_DAYS] = sorted(noted_days(changes, COMPACT_DAYS).union(days))

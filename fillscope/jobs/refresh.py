@@ -11,9 +11,10 @@ from dataclasses import asdict
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from fillscope.functions.frames import small_table
-from fillscope.functions.times import DAY_MS, HOUR_MS, WEEK_MS
+from fillscope.functions.times import DAY_MS, HOUR_MS, WEEK_MS, filed_day, filed_day_of
 from fillscope.jobs.profiles import adopt_profiles, following_days, start_afresh, write_profiles
 from fillscope.market import Market
 from fillscope.operators import profiles, rollups, smart_money, summaries
@@ -57,11 +58,12 @@ def refresh_rollups(
 ) -> list[int]:
     """Recompute the days that lie wholly in the range, by default all, and then the snapshots.
 
-    Other days are not touched. Returns the days that were recomputed. Giving ``rules`` always
-    rebuilds the snapshots.
+    Other days are not touched, except that those with one :func:`filed_day` go together. Returns
+    the filed days that were recomputed. Giving ``rules`` always rebuilds the snapshots.
     """
+    first, last = filed_day(start_ms), end_ms - DAY_MS
     with store.transaction() as changes:
-        days = [day for day in changes.days(catalog.FILLS) if start_ms <= day <= end_ms - DAY_MS]
+        days = [day for day in changes.days(catalog.FILLS) if first <= day <= last]
         _refresh(changes, days, snapshots or rules is not None, rules)
     return days
 
@@ -188,10 +190,12 @@ def _smart_days_anew(changes: Transaction, earlier_users: DataFrame, market: Mar
     days = noted_days(changes, _UNSUMMED_DAYS)
     both = earlier_users.union(market.smart_users).groupBy("user_address").count()
     movers = market.profiles.join(both.where("count = 1"), "user_address")
-    first, last = movers.selectExpr("min(first_trade_time)", "max(last_trade_time)").first()
+    span = map(filed_day_of, ("min(first_trade_time)", "max(last_trade_time)"))
+    first, last = movers.selectExpr(*span).first()
     if first is not None:
         days.update(day for day in changes.days(catalog.TRADER_DAILY) if first <= day <= last)
-    revised = small_table(changes.spark, list(zip(days)), "day bigint")
-    kept = changes.read(catalog.SMART_MONEY_DAILY).join(revised, "day", "left_anti")
+    revised = small_table(changes.spark, list(zip(days)), "revised_day bigint")
+    is_revised = F.expr(f"{filed_day_of()} = revised_day")
+    kept = changes.read(catalog.SMART_MONEY_DAILY).join(revised, is_revised, "left_anti")
     trader_days = changes.read(catalog.TRADER_DAILY, days)
     return kept.union(smart_money.smart_money_daily(trader_days, market.smart_users))

@@ -5,7 +5,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fillscope.functions.times import DAY_MS
+from fillscope.functions.times import DAY_MS, filed_day
 from fillscope.operators import profiles, rollups, smart_money
 from fillscope.plans.lookup import Lookup
 from fillscope.plans.scratch import checkpoint
@@ -57,7 +57,8 @@ class Market:
         """The fills from ``start_ms`` on. Of a stored table, earlier days are not even listed."""
         fills = self._fills
         if fills is None:
-            days = [day for day in self._stored.days(catalog.FILLS) if day + DAY_MS > start_ms]
+            day_before = filed_day(start_ms) - DAY_MS
+            days = [day for day in self._stored.days(catalog.FILLS) if day > day_before]
             fills = self._stored.read(catalog.FILLS, days)
         return fills.where(f"time >= {start_ms}")
 

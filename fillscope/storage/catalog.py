@@ -2,9 +2,8 @@
 
 from fillscope.functions.notionals import NOTIONAL_TYPE
 from fillscope.schemas import TABLE_SCHEMAS
-from fillscope.storage.store import BY_BUCKET, Table
+from fillscope.storage.store import BY_BUCKET, BY_DAY, Table
 
-BY_DAY = ("day",)
 FAILURES = "file_id string, reason string, failed_at timestamp"
 
 LANDING = Table(

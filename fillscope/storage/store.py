@@ -15,11 +15,14 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import reduce
 from itertools import chain, count
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fillscope.functions.frames import small_table, sums
+from fillscope.functions.times import EDGE_DAYS, filed_day, filed_day_of
 from fillscope.paths import Location
 from fillscope.plans.parallel import arrange_for_writing
 from fillscope.plans.scratch import scratch_path
@@ -30,7 +33,11 @@ FOLDERS_PER_TIER = 8
 # A partition column that only says where a row lies. It is not read back.
 BUCKET = "hash_bucket"
 BY_BUCKET = (BUCKET,)
+BY_DAY = ("day",)
 
+# In the files: the real day of a row that is filed under another, and otherwise null.
+_STRAY_DAY = "stray_day"
+_EDGE_FOLDERS = tuple(f"/day={day}" for day in EDGE_DAYS)
 _COMMITS = "_commits"
 _UNPARTITIONED = ""
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -47,6 +54,9 @@ class Table:
     The values of the first ``partition_by`` column are the *partitions* that can be read and
     replaced on their own. With ``sum_by``, appended rows are deltas: each append has one row for
     each value of those columns, and a read adds them up.
+
+    In a table ``BY_DAY``, all days before 1970 are one partition, and so are all from 2100 on.
+    Their rows keep their own days, but naming one of those days reads or replaces them all.
     """
 
     name: str
@@ -60,6 +70,20 @@ class Table:
             return rows
         return rows.groupBy(*self.sum_by).agg(*sums(rows.drop(*self.sum_by))).select(rows.columns)
 
+    def filed(self, rows: DataFrame) -> DataFrame:
+        """Rows as they are written, for a caller that sorts them by partition itself."""
+        if self.partition_by != BY_DAY or _STRAY_DAY in rows.columns:
+            return rows
+        day = filed_day_of()
+        return rows.withColumns({"day": F.expr(day), _STRAY_DAY: F.expr(f"nullif(day, {day})")})
+
+    def partition_name(self, value: object) -> str:
+        """The name of the partition that holds the rows with this value."""
+        if value is None:
+            return _NULL_PARTITION
+        is_day = self.partition_by == BY_DAY and isinstance(value, int)
+        return str(filed_day(value) if is_day else value)
+
 
 class Snapshot:
     """All tables of a store as of one commit. Later commits do not affect it."""
@@ -94,7 +118,7 @@ class Snapshot:
 
     def _partitions(self, table: Table, partitions: Iterable | None) -> list[list[str]]:
         stored = self._folders_by_partition(table)
-        wanted = stored if partitions is None else set(map(_partition_name, partitions))
+        wanted = stored if partitions is None else set(map(table.partition_name, partitions))
         return [stored[name] for name in wanted if name in stored]
 
     def _folders(self, table: Table, partitions: Iterable | None) -> list[str]:
@@ -107,9 +131,19 @@ class Snapshot:
             raise LookupError(f"{self.root} has no table {table.name}")
         if not folders:
             return small_table(self.spark, [], schema)
+        # The edges are scanned apart, so that a filter on the day still prunes all other folders.
+        scans = []
+        if plain := [folder for folder in folders if not folder.endswith(_EDGE_FOLDERS)]:
+            scans.append(self._scan(table, plain, schema))
+        if edges := [folder for folder in folders if folder.endswith(_EDGE_FOLDERS)]:
+            strays = self._scan(table, edges, f"{schema}, {_STRAY_DAY} bigint")
+            scans.append(strays.withColumn("day", F.coalesce(_STRAY_DAY, "day")))
+        names = [f"`{name}`" for name in columns]
+        return reduce(DataFrame.union, (rows.selectExpr(*names) for rows in scans))
+
+    def _scan(self, table: Table, folders: list[str], schema: str) -> DataFrame:
         paths = [f"{self.root}/{folder}" for folder in folders]
-        rows = self.spark.read.load(paths, "parquet", schema, basePath=f"{self.root}/{table.name}")
-        return rows.selectExpr(*(f"`{name}`" for name in columns))
+        return self.spark.read.load(paths, "parquet", schema, basePath=f"{self.root}/{table.name}")
 
     def _folders_by_partition(self, table: Table) -> dict[str, list[str]]:
         return self._tables[table.name]["folders"] if self.has(table) else {}
@@ -137,7 +171,8 @@ class Transaction(Snapshot):
         Appends are folded in tiers, so a partition's folders and the times that a row is rewritten
         grow only with the logarithm of their number. Folded rows pass through ``condense``.
         """
-        written = self._write(table, arrange_for_writing(rows, table.partition_by), [], "-t0")
+        arranged = arrange_for_writing(table.filed(rows), table.partition_by)
+        written = self._write(table, arranged, [], "-t0")
         for tier in count():
             peers = (
                 [folder for folder in self._folders(table, [name]) if f"-t{tier}/" in f"{folder}/"]
@@ -146,7 +181,7 @@ class Transaction(Snapshot):
             due = [folder for some in peers if len(some) >= FOLDERS_PER_TIER for folder in some]
             if not due:
                 return written
-            folded = condense(table.summed(self._read(table, due)))
+            folded = table.filed(condense(table.summed(self._read(table, due))))
             self._write(table, folded.hint("rebalance", *table.partition_by), due, f"-t{tier + 1}")
 
     def replace(
@@ -159,8 +194,10 @@ class Transaction(Snapshot):
     ) -> None:
         """Put ``rows`` in the place of the whole table, or of some of its partitions.
 
-        With ``keep_layout`` the rows are written just as the caller has split and sorted them.
+        With ``keep_layout`` the rows are written just as the caller has split and sorted them. Rows
+        of days must have been :meth:`Table.filed` before that.
         """
+        rows = table.filed(rows)
         arranged = rows if keep_layout else arrange_for_writing(rows, table.partition_by)
         self._write(table, arranged, self._folders(table, partitions))
 
@@ -169,7 +206,7 @@ class Transaction(Snapshot):
         self._tables[table.name]["folders"] = {}
 
     def _write(self, table: Table, rows: DataFrame, replaced: list, tier: str = "") -> list[str]:
-        gone, columns = set(replaced), dict(rows.drop(BUCKET).dtypes)
+        gone, columns = set(replaced), dict(rows.drop(BUCKET, _STRAY_DAY).dtypes)
         folders = {
             name: kept
             for name, stored in self._folders_by_partition(table).items()
@@ -271,9 +308,5 @@ class Store:
         return json.loads(self._commits.read_text(_commit_name(version)))
 
 
-def _partition_name(value: object) -> str:
-    return _NULL_PARTITION if value is None else str(value)
-
-
 def _commit_name(version: int) -> str:
     return f"{version:012d}.json"

@@ -8,16 +8,15 @@ from pyspark.sql.streaming import StreamingQuery
 from fillscope.functions.expressions import named
 from fillscope.functions.fills import NOTIONAL, VOLUME
 from fillscope.functions.notionals import NOTIONAL_TYPE
-from fillscope.functions.times import DAY_MS, calendar_time, hour_of
+from fillscope.functions.times import DAY_MS, calendar_time, filed_day_of, hour_of
 from fillscope.jobs.refresh import refresh_profiles
 from fillscope.plans.parallel import run_together
 from fillscope.plans.scratch import checkpoint
 from fillscope.schemas import FILL_COLUMNS
 from fillscope.sources.blocks import block_fills, parse_blocks, with_second_opinion
 from fillscope.sources.conform import FILL_PROBLEM, conform_fills
-from fillscope.storage.catalog import BY_DAY
 from fillscope.storage.facts import append_fills
-from fillscope.storage.store import Store, Table, Transaction
+from fillscope.storage.store import BY_DAY, Store, Table, Transaction
 from fillscope.streaming.periods import PeriodTotals
 from fillscope.streaming.sink import commit_each_batch
 
@@ -99,5 +98,5 @@ def _unseen_blocks(changes: Transaction, messages: DataFrame) -> DataFrame:
     parsed = checkpoint(parse_blocks(payloads, "payload").select("*", *kept).drop("payload"))
     first_day = f"coalesce({calendar_time('get(events, 0).fill.time', DAY_MS)}, 0)"
     blocks = with_second_opinion(parsed).select("*", *named(day=first_day))
-    days = [row.day for row in blocks.select("day").distinct().collect()]
+    days = [day for (day,) in blocks.selectExpr(filed_day_of()).distinct().collect()]
     return blocks.join(changes.read(SEEN_PAYLOADS, days), "digest", "left_anti")

@@ -14,11 +14,13 @@ from pyspark.sql import DataFrame
 
 from fillscope.functions.expressions import named
 from fillscope.functions.notionals import Notional
-from fillscope.functions.times import day_of
+from fillscope.functions.times import day_of, filed_day_of
 from fillscope.plans.parallel import run_together
 from fillscope.plans.scratch import checkpoint
-from fillscope.storage.catalog import BY_DAY
-from fillscope.storage.store import Table, Transaction
+from fillscope.storage.store import BY_DAY, Table, Transaction
+
+# A batch with more days reads each of them whole, instead of testing a range for each.
+MAX_PERIOD_RANGES = 32
 
 # Parquet keeps no statistics on Spark's timestamps, so the period is a number here.
 _TRADERS_SCHEMA = "day bigint, period_ms bigint, coin string, user_address string"
@@ -58,9 +60,16 @@ class PeriodTotals:
 
 def _unknown(changes: Transaction, known: Table, traders: DataFrame) -> DataFrame:
     """The rows that ``known`` lacks. Only their days are listed, and only their periods read."""
-    days = dict(traders.select("period_ms", "day").distinct().collect())
-    if not changes.folders(known, days.values()):
+    by_day = traders.groupBy(*named(filed=filed_day_of()))
+    spans = by_day.agg(*named(first="min(period_ms)", last="max(period_ms)")).collect()
+    days = [span.filed for span in spans]
+    if not changes.folders(known, days):
         return traders
-    listed = ", ".join("NULL" if period is None else f"{period}L" for period in days)
-    wanted = f"period_ms IN ({listed}) OR period_ms IS NULL"
-    return checkpoint(traders.subtract(changes.read(known, days.values()).where(wanted)))
+    stored = changes.read(known, days)
+    if len(days) <= MAX_PERIOD_RANGES:
+        ranges = (
+            "period_ms IS NULL" if day is None else f"period_ms BETWEEN {first}L AND {last}L"
+            for day, first, last in spans
+        )
+        stored = stored.where(" OR ".join(ranges))
+    return checkpoint(traders.subtract(stored))

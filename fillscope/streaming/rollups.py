@@ -15,13 +15,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from fillscope.functions.times import HOUR_MS, WEEK_MS
+from fillscope.functions.times import HOUR_MS, WEEK_MS, filed_day_of
 from fillscope.jobs.refresh import ROLLUPS, changing_rollups
 from fillscope.operators.rollups import DIMENSIONS, condense, fill_activity
 from fillscope.plans.parallel import run_together
 from fillscope.plans.scratch import checkpoint
-from fillscope.storage.catalog import BUILDER_DAILY, BY_DAY, COIN_DAILY, TRADER_DAILY
-from fillscope.storage.store import Store, Table, Transaction
+from fillscope.storage.catalog import BUILDER_DAILY, COIN_DAILY, TRADER_DAILY
+from fillscope.storage.store import BY_DAY, Store, Table, Transaction
 from fillscope.streaming.clock import EventClock
 from fillscope.streaming.sink import commit_each_batch, with_ticks
 
@@ -109,4 +109,4 @@ def _add(changes: Transaction, activity: DataFrame, days: list[int]) -> None:
 
 
 def _fills_by_day(activity: DataFrame) -> dict[int, int]:
-    return dict(activity.groupBy("day").sum("fill_count").collect())
+    return dict(activity.groupBy(F.expr(filed_day_of())).sum("fill_count").collect())

@@ -16,8 +16,7 @@ from fillscope.plans.lookup import Lookup
 from fillscope.plans.ordering import with_running_total
 from fillscope.plans.parallel import run_together
 from fillscope.plans.scratch import checkpoint
-from fillscope.storage.catalog import BY_DAY
-from fillscope.storage.store import Snapshot, Store, Table, Transaction
+from fillscope.storage.store import BY_DAY, Snapshot, Store, Table, Transaction
 from fillscope.streaming.periods import PeriodTotals
 from fillscope.streaming.sink import commit_each_batch
 

@@ -65,9 +65,15 @@ def list_files(
     return _walk(once, location.tree(), suffix, passed_over).drop("modified_ns")
 
 
-def watch_files(ticks: DataFrame, root: str, suffix: str = "") -> DataFrame:
-    """The whole listing anew for each row of ``ticks``, with each file's ``modified_ns``."""
-    return _walk(ticks, _existing(ticks.sparkSession, root).tree(), suffix, _passed_over)
+def watch_files(
+    ticks: DataFrame, root: str, suffix: str, skips: Callable[[str], bool]
+) -> DataFrame:
+    """The listing anew for each row of ``ticks``, with each file's ``modified_ns``.
+
+    A folder is not entered if its name is one that the caller ``skips``.
+    """
+    tree = _existing(ticks.sparkSession, root).tree()
+    return _walk(ticks, tree, suffix, lambda name: _passed_over(name) or skips(name))
 
 
 def in_batches(files: DataFrame, size: int = FILES_PER_BATCH) -> Iterator[tuple[DataFrame, int]]:

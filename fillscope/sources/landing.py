@@ -6,7 +6,7 @@ loader the same two things: a listing of ids, and deliveries of the files that i
 
 import logging
 import uuid
-from collections.abc import Collection, Iterable, Iterator
+from collections.abc import Callable, Collection, Iterable, Iterator
 from contextlib import ExitStack
 from datetime import date
 from functools import partial, reduce
@@ -63,14 +63,19 @@ class LandingFolder:
         """Make the folder unless it exists."""
         self._location.create()
 
+    def require(self) -> None:
+        """Raise ``FileNotFoundError`` unless the folder exists."""
+        if not self._location.exists():
+            raise FileNotFoundError(self._root)
+
     def listing(self, dates: Collection[date] | None = None) -> DataFrame:
         """One row per file, with its ``file_id``. Only the folders of ``dates`` are listed."""
         files = list_files(self._spark, self._root, ".parquet", dates)
         return on_dates(files.select("*", *named(file_id=self._file_id)), "file_id", dates)
 
-    def listings(self, ticks: DataFrame) -> DataFrame:
-        """A stream of the whole listing for each tick, with ``modified_ns``. No file is opened."""
-        files = watch_files(ticks, self._root, ".parquet")
+    def listings(self, ticks: DataFrame, skips: Callable[[str], bool]) -> DataFrame:
+        """For each tick, the files outside the skipped folders, each with its ``modified_ns``."""
+        files = watch_files(ticks, self._root, ".parquet", skips)
         return files.select("*", *named(file_id=self._file_id))
 
     def fetch(self, wanted: DataFrame) -> Iterator[Delivery]:

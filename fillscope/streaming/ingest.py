@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Callable
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -10,8 +11,9 @@ from fillscope.jobs.load import FileChanged
 from fillscope.jobs.refresh import refresh_stale
 from fillscope.sources.landing import LandingFolder
 from fillscope.storage.store import Store
-from fillscope.streaming.retries import Backoff, Progress, load_due_files
+from fillscope.streaming.retries import RETRY_QUEUE, Backoff, Progress, load_due_files
 from fillscope.streaming.sink import for_each_batch, ticks
+from fillscope.streaming.sweep import Sweep
 
 log = logging.getLogger(__name__)
 
@@ -23,6 +25,7 @@ def start_file_ingest(
     refresh: bool = True,
     backoff: Backoff = Backoff(),
     after_pass: Callable[[Progress], None] = log.info,
+    sweep: Sweep = Sweep(),
 ) -> StreamingQuery:
     """Load the files that appear in a folder, and ``refresh`` rollups and snapshots after them.
 
@@ -30,16 +33,25 @@ def start_file_ingest(
     in which tasks list the folder anew, and the ledger tells what is left to do. A file that fails
     stops no other: it is recorded with its reason and waits in the retry queue, whether or not
     anything else arrives. The store remembers the days that a stopped pass has left unrefreshed.
+
+    The first pass after a start lists every date. Later ones follow the ``sweep``, so a watcher
+    that keeps running lists and shuffles only a part of its history each time.
     """
+    landing.require()
+    finished_passes = 0
 
-    def ingest(listing: DataFrame, _number: int) -> None:
+    def ingest(tick: DataFrame, _number: int) -> None:
+        nonlocal finished_passes
+        scope = sweep.scope(finished_passes, datetime.now(UTC).date(), store.read(RETRY_QUEUE))
+        listing = landing.listings(tick, scope.skips)
         try:
-            progress = load_due_files(landing, listing, store, backoff)
+            progress = load_due_files(landing, listing, store, backoff, scope)
         except FileChanged as error:
             log.warning("Leaving the rest to the next pass: %s", error)
             return
+        finished_passes += 1
         if refresh:
             refresh_stale(store)
         after_pass(progress)
 
-    return for_each_batch(landing.listings(ticks(store.spark)), store, "ingest", ingest, every)
+    return for_each_batch(ticks(store.spark), store, "ingest", ingest, every)

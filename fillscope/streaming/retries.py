@@ -12,6 +12,7 @@ from fillscope.sources.deliveries import FAILURE
 from fillscope.sources.landing import LandingFolder
 from fillscope.storage.catalog import LEDGER
 from fillscope.storage.store import Store, Table
+from fillscope.streaming.sweep import Scope
 
 # ``attempts`` are those on the ``version`` of the file that was tried last.
 RETRY_QUEUE = Table(
@@ -48,15 +49,17 @@ class Progress(NamedTuple):
 
 
 def load_due_files(
-    landing: LandingFolder, listing: DataFrame, store: Store, backoff: Backoff
+    landing: LandingFolder, listing: DataFrame, store: Store, backoff: Backoff, scope: Scope
 ) -> Progress:
-    """One pass over the folder's whole ``listing``: try each file outside the ledger that is due.
+    """One pass over the ``listing`` of a ``scope``: try each file outside the ledger that is due.
 
     Afterwards the queue holds exactly the listed files that are still outside it. The queue only
     ever delays a file, so a stop before it is written costs an early attempt and nothing else.
     """
     stored = store.snapshot()
-    unloaded = with_ledger_entries(listing, stored.read(LEDGER)).where("entries IS NULL")
+    # Both sides pass the same filter, so no file is ever compared with a ledger that omits it.
+    listing, ledger = scope.of(listing), scope.of(stored.read(LEDGER))
+    unloaded = with_ledger_entries(listing, ledger).where("entries IS NULL")
     queue = stored.read(RETRY_QUEUE).select(*named(padded_id="file_id", queued="struct(*)"))
     files = checkpoint(
         unloaded.select("*", *named(version="struct(size_bytes, modified_ns)"))

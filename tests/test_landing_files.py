@@ -5,12 +5,14 @@ All damage and all outages here are made up for the tests.
 
 import queue
 import random
+from datetime import date, timedelta
 from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from fillscope.functions.frames import small_table
 from fillscope.jobs import load
 from fillscope.sources import parquet_files
 from fillscope.sources.deliveries import FAILURE
@@ -18,6 +20,7 @@ from fillscope.sources.landing import LandingFolder, read_landing
 from fillscope.storage import catalog
 from fillscope.streaming.ingest import start_file_ingest
 from fillscope.streaming.retries import RETRY_QUEUE, Backoff, Progress
+from fillscope.streaming.sweep import Scope, Sweep
 from tests.builders import landing_row, parquet_file, write_files
 from tests.compare import assert_same_rows, rows_of
 
@@ -191,3 +194,50 @@ class TestRetries:
             one_pass({"20250801/10.parquet": GOOD, "20250801/11.parquet": b""})
         assert one_pass({"20250801/11.parquet": GOOD}) == (0, 0)
         assert store.read(catalog.FILLS).count() == store.read(catalog.LEDGER).count() == 2
+
+
+class TestSweep:
+    TODAY = date(2025, 8, 1)
+    YEAR = [f"{date(2025, 8, 1) - timedelta(days):%Y%m%d}" for days in range(365)]
+
+    def test_every_old_date_has_one_turn_and_the_others_have_all(self, spark):
+        def files(*folders: str):
+            ids = [(f"{name}/1.parquet",) for name in folders]
+            return small_table(spark, ids, "file_id string")
+
+        always = {*self.YEAR[:3], "20250101", "20991231", "undated"}
+        folders, listed = sorted({*self.YEAR, *always}), []
+        for number in range(1, 9):
+            scope = Sweep(passes=8).scope(number, self.TODAY, files("20250101", "undated"))
+            entered = [name for name in folders if not scope.skips(name)]
+            assert_same_rows(scope.of(files(*folders)), files(*entered))
+            assert len(entered) < len(folders) / 5
+            listed += entered
+        assert all(listed.count(name) == (8 if name in always else 1) for name in folders)
+        assert Sweep(passes=8).scope(0, self.TODAY, files()) == Scope()
+
+    def test_a_skipped_folder_is_not_listed(self, spark, put):
+        landing = put({"20250801/1.parquet": GOOD, "20250720/1.parquet": GOOD})
+        listing = landing.listings(spark.range(1, numPartitions=1), "20250720".__eq__)
+        assert_same_rows(listing.select("file_id"), [("20250801/1.parquet",)])
+
+    def test_late_uploads_load_once_within_a_sweep_and_repairs_at_once(self, put, store):
+        sweep, passes, seen = Sweep(passes=2), queue.Queue(), []
+        old = ["20250701", "20250704"]
+        assert {Scope(0, 2, "9").skips(name) for name in old} == {True, False}
+
+        def after_pass(progress: Progress) -> None:
+            if not seen:
+                put({**{f"{name}/2.parquet": GOOD for name in old}, **dict.fromkeys(broken, GOOD)})
+            seen.append(progress)
+            passes.put(progress)
+
+        broken = ["20250601/1.parquet", "20250604/1.parquet"]
+        landing = put({**{f"{name}/1.parquet": GOOD for name in old}, **dict.fromkeys(broken, b"")})
+        options = {"refresh": False, "after_pass": after_pass, "sweep": sweep}
+        watcher = start_file_ingest(landing, store, "0 seconds", **options)
+        try:
+            assert [passes.get(timeout=120) for _ in range(4)] == [(2, 2), (3, 0), (1, 0), (0, 0)]
+        finally:
+            watcher.stop()
+        assert store.read(catalog.FILLS).count() == store.read(catalog.LEDGER).count() == 6

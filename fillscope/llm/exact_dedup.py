@@ -9,6 +9,7 @@ without Python. A unique text that shares a spelling by chance is merely verifie
 """
 
 import hashlib
+import math
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -26,8 +27,11 @@ from fillscope.plans.lookup import Lookup
 from fillscope.plans.scratch import checkpoint
 
 FINGERPRINTS_PER_SHARD = 2_000_000
+FILTERS_PER_PARTITION = 256
 DIGEST_SCHEMA = "text_sha256 string"
 
+_FILTER_SCHEMA = f"shard int, {QuotientFilter.SCHEMA}"
+
 
 def exact_duplicates(
     docs: DataFrame, fingerprint_bits: int = 56, copies_per_part: int = 1_000
@@ -78,31 +82,56 @@ def text_digests(docs: DataFrame) -> DataFrame:
 def repeated_fingerprints(rows: DataFrame, bits: int) -> DataFrame:
     """Each ``fingerprint`` that the merged filters count more than once, with its ``copies``."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    shard_count = max(4 * cores, rows.count() // FINGERPRINTS_PER_SHARD)
-    filter_schema = f"shard int, {QuotientFilter.SCHEMA}"
-    filter_layout = arrow_schema(filter_schema)
+    wide_shards, relays = merge_layout(max(4 * cores, rows.count() // FINGERPRINTS_PER_SHARD))
+    layout = arrow_schema(_FILTER_SCHEMA)
 
     def build(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         column = pa.chunked_array((batch["fingerprint"] for batch in batches), pa.int64())
-        values = column.to_numpy().astype(np.uint64)
-        values = values[np.argsort(values % shard_count)]
-        shards, starts = np.unique(values % shard_count, return_index=True)
-        filters = [
-            {"shard": shard, **QuotientFilter.of(part, bits)._asdict()}
-            for shard, part in zip(shards.tolist(), np.split(values, starts[1:]))
-        ]
-        yield pa.RecordBatch.from_pylist(filters, filter_layout)
+        counted = np.unique(column.to_numpy().astype(np.uint64), return_counts=True)
+        yield pa.RecordBatch.from_pylist(_by_shard(*counted, bits, wide_shards), layout)
+
+    def relay(group: pa.Table) -> pa.Table:
+        narrow = _by_shard(*_merged(group, bits).counts(), bits, wide_shards * relays)
+        return pa.Table.from_pylist(narrow, layout)
 
     def merge(shard: pa.Table) -> pa.Table:
-        filters = (QuotientFilter(**row) for row in shard.drop_columns("shard").to_pylist())
-        values, counts = QuotientFilter.merged(filters, bits).counts()
+        values, counts = _merged(shard, bits).counts()
         counted = pa.table({"fingerprint": values.astype(np.int64), "copies": counts})
         return counted.filter(counts > 1)
 
-    filters = rows.select("fingerprint").mapInArrow(build, filter_schema)
+    filters = rows.select("fingerprint").mapInArrow(build, _FILTER_SCHEMA)
+    if relays > 1:
+        dealt = filters.withColumn("relay", F.spark_partition_id() % relays)
+        filters = dealt.groupBy("shard", "relay").applyInArrow(relay, _FILTER_SCHEMA)
     return filters.groupBy("shard").applyInArrow(merge, "fingerprint bigint, copies bigint")
 
 
+def merge_layout(shards: int) -> tuple[int, int]:
+    """For how many wide shards a partition builds filters, and how many relays each of them has.
+
+    With one filter for each of very many ``shards``, a partition's filters would hold a fingerprint
+    or two each. A relay instead merges one wide shard's filters from a share of the partitions, and
+    cuts the result into as many narrow shards as there are relays. Both steps hold equally much.
+    """
+    relays = math.ceil(shards / FILTERS_PER_PARTITION)
+    return math.ceil(shards / relays), relays
+
+
+def _by_shard(values: np.ndarray, counts: np.ndarray, bits: int, shards: int) -> list[dict]:
+    """A filter for each shard that has any of the ascending ``values``, as rows."""
+    order = np.argsort(values % shards, kind="stable")
+    numbers, starts = np.unique(values[order] % shards, return_index=True)
+    return [
+        {"shard": shard, **QuotientFilter.of_counts(values[part], counts[part], bits)._asdict()}
+        for shard, part in zip(numbers.tolist(), np.split(order, starts[1:]))
+    ]
+
+
+def _merged(filters: pa.Table, bits: int) -> QuotientFilter:
+    rows = filters.select(QuotientFilter._fields).to_pylist()
+    return QuotientFilter.merged((QuotientFilter(**row) for row in rows), bits)
+
+
 def _digests_and_texts(texts: pa.Array) -> list[pa.Array]:
     lowered = pc.ascii_lower(texts)
     return [pa.array([hashlib.sha256(text).hexdigest() for text in utf8(lowered)]), lowered]

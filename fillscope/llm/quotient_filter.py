@@ -31,7 +31,7 @@ class QuotientFilter(NamedTuple):
     @classmethod
     def of(cls, fingerprints: np.ndarray, bits: int) -> "QuotientFilter":
         """A filter of one or more unsigned fingerprints of ``bits`` bits, in any order."""
-        return cls._laid_out(*np.unique(fingerprints, return_counts=True), bits)
+        return cls.of_counts(*np.unique(fingerprints, return_counts=True), bits)
 
     @classmethod
     def merged(cls, filters: Iterable["QuotientFilter"], bits: int) -> "QuotientFilter":
@@ -40,7 +40,7 @@ class QuotientFilter(NamedTuple):
         order = np.argsort(fingerprints, kind="stable")
         fingerprints, counts = fingerprints[order], counts[order]
         firsts = np.flatnonzero(np.r_[True, fingerprints[1:] != fingerprints[:-1]])
-        return cls._laid_out(fingerprints[firsts], np.add.reduceat(counts, firsts), bits)
+        return cls.of_counts(fingerprints[firsts], np.add.reduceat(counts, firsts), bits)
 
     def counts(self) -> tuple[np.ndarray, np.ndarray]:
         """The distinct fingerprints in ascending order, and how often each was added."""
@@ -59,7 +59,8 @@ class QuotientFilter(NamedTuple):
         return quotients << np.uint64(self.remainder_bits) | slots[places], counts
 
     @classmethod
-    def _laid_out(cls, fingerprints: np.ndarray, counts: np.ndarray, bits: int) -> "QuotientFilter":
+    def of_counts(cls, fingerprints: np.ndarray, counts: np.ndarray, bits: int) -> "QuotientFilter":
+        """A filter of distinct, ascending fingerprints, each added ``counts`` times."""
         repeated = counts > 1
         widths = 1 + repeated
         remainder_bits = max(bits - int(widths.sum() / MAX_LOAD).bit_length(), 0)

@@ -6,7 +6,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from fillscope.llm import plain_sql, queries
+from fillscope.llm import exact_dedup, plain_sql, queries
 from fillscope.llm.exact_dedup import exact_duplicates
 from fillscope.llm.quotient_filter import QuotientFilter
 from tests.llm.rows import AWKWARD_ROWS, LONG_TEXT, bag, documents
@@ -41,6 +41,23 @@ def test_a_filter_is_smaller_than_its_fingerprints_and_counts_copies_in_one_slot
     assert len(QuotientFilter.of(np.repeat(values[:1], 1_000_000), 56).slots) < 50
 
 
+@given(st.integers(1, 10**7))
+def test_a_partition_builds_few_filters_however_many_shards_there_are(shards):
+    wide_shards, relays = exact_dedup.merge_layout(shards)
+    assert wide_shards <= exact_dedup.FILTERS_PER_PARTITION
+    assert shards <= wide_shards * relays < shards + relays
+
+
+@pytest.mark.parametrize("filters_per_partition", [1, 5, 256])
+def test_counts_are_the_same_through_any_relays(spark, monkeypatch, filters_per_partition):
+    monkeypatch.setattr(exact_dedup, "FILTERS_PER_PARTITION", filters_per_partition)
+    fingerprint = "shiftrightunsigned(xxhash64(IF(id % 3 = 0, 0, id % 7001)), 8) AS fingerprint"
+    rows = spark.range(12_000, numPartitions=13).where("id > 2000").selectExpr(fingerprint)
+    counted = Counter(row.fingerprint for row in rows.collect())
+    expected = [(value, copies) for value, copies in counted.items() if copies > 1]
+    assert bag(exact_dedup.repeated_fingerprints(rows, 56)) == bag(expected)
+
+
 def test_the_sample_corpus(spark, data_dir, corpus_sql):
     expected = corpus_sql.sql(plain_sql.EXACT_COPIES)
     found = queries.exact_copies(spark, data_dir)

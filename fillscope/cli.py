@@ -30,6 +30,7 @@ from fillscope.storage.store import Store
 from fillscope.streaming import live, positions, rollups, signals
 from fillscope.streaming.ingest import start_file_ingest
 from fillscope.streaming.retries import RETRY_QUEUE
+from fillscope.streaming.sweep import Sweep
 
 Options = argparse.Namespace
 
@@ -69,6 +70,7 @@ _ARGUMENTS = {
     "--best": {"type": int, "default": 50, "help": "traders to check, by Sharpe ratio"},
     "--all": {"action": "store_true", "help": "check the whole watchlist"},
     "--every": {"help": "such as '1 hour'; by default, stop when nothing is left to do"},
+    "--sweep": {"type": int, "default": Sweep.passes, "help": "passes that share the old dates"},
     "--endpoint": {"help": "address of the object store that holds the input"},
     "--region": {"help": "region of the input's bucket"},
     "--path-style": {"action": "store_const", "const": True, "help": "name the bucket in the path"},
@@ -165,11 +167,11 @@ def _load(spark: SparkSession, options: Options) -> None:
     _print_outcomes(load.load_new_files(source, store, options.date and [options.date]))
 
 
-@_command("watch", "landing", "store", "--every")
+@_command("watch", "landing", "store", "--every", "--sweep")
 def _watch(spark: SparkSession, options: Options) -> None:
     """Load the files that arrive or are repaired in a landing folder, and refresh after them."""
-    landing = LandingFolder(spark, options.landing)
-    start_file_ingest(landing, Store(spark, options.store), options.every).awaitTermination()
+    landing, store = LandingFolder(spark, options.landing), Store(spark, options.store)
+    start_file_ingest(landing, store, options.every, sweep=Sweep(options.sweep)).awaitTermination()
 
 
 @_command("retries", "store", *_SHOWN)

@@ -158,13 +158,14 @@ def _write_snapshots(
         changes.notes[catalog.CLASS_RULES] = asdict(rules)
         start_afresh(changes)
     # The market reads a stored table when it is first asked for, so it sees the new foundations.
-    market, builders = Market(fills, changes, reuse=True), dict(SNAPSHOTS)
+    market, builders = Market(fills, changes, reuse=True, one_rollup=True), dict(SNAPSHOTS)
     has_rollups, is_whole = changes.has(catalog.TRADER_DAILY), len(tables) == len(SNAPSHOTS)
     if _UNSUMMED_DAYS in changes.notes:
         earlier_users = changes.read(catalog.SMART_MONEY_USERS)
         builders[catalog.SMART_MONEY_DAILY] = partial(_smart_days_anew, changes, earlier_users)
     if catalog.TRADER_PROFILES in tables:
-        builders[catalog.DATASET_STATS] = _totals_of_profiles
+        traded_coins = market.coin_daily if changes.has(catalog.COIN_DAILY) else market.fills
+        builders[catalog.DATASET_STATS] = partial(_totals_of_profiles, traded_coins)
         if has_rollups:
             write_profiles(changes, market.rules)
             by_trader = changes.read(catalog.TRADER_MOMENTS)
@@ -181,8 +182,8 @@ def _write_snapshots(
             changes.notes[_UNSUMMED_DAYS] = []
 
 
-def _totals_of_profiles(market: Market) -> DataFrame:
-    return summaries.profiled_dataset_stats(market.profiles, market.coin_daily)
+def _totals_of_profiles(traded_coins: DataFrame, market: Market) -> DataFrame:
+    return summaries.profiled_dataset_stats(market.profiles, traded_coins)
 
 
 def _smart_days_anew(changes: Transaction, earlier_users: DataFrame, market: Market) -> DataFrame:

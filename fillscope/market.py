@@ -19,7 +19,8 @@ class Market:
 
     A table that ``stored`` holds is read from there and any other is derived. By default derived
     tables are plans, so that one report reads only the columns that it needs. With ``reuse`` each
-    is computed once and checkpointed, which pays when many reports follow.
+    is computed once and checkpointed, which pays when many reports follow. So is the activity that
+    the rollups share, unless the caller knows that only ``one_rollup`` will be derived.
 
     ``rules`` default to those of the stored profiles. With others, the classes are derived anew.
     """
@@ -30,11 +31,13 @@ class Market:
         stored: Snapshot | None = None,
         *,
         reuse: bool = False,
+        one_rollup: bool = False,
         rules: profiles.ClassRules | None = None,
     ):
         if fills is None and stored is None:
             raise ValueError("A market needs fills or a stored snapshot")
         self._fills, self._stored, self._reuse = fills, stored, reuse
+        self._shares_activity = reuse and not one_rollup
         notes = {} if stored is None else stored.notes
         stored_rules = profiles.ClassRules(**notes.get(catalog.CLASS_RULES, {}))
         self.rules = rules or stored_rules
@@ -74,7 +77,7 @@ class Market:
     def activity(self) -> DataFrame:
         """The additive measures that all rollups are summed from."""
         activity = rollups.fill_activity(self.fills)
-        return checkpoint(rollups.condense(activity)) if self._reuse else activity
+        return checkpoint(rollups.condense(activity)) if self._shares_activity else activity
 
     @cached_property
     def trader_daily(self) -> DataFrame:

@@ -82,16 +82,22 @@ def in_batches(files: DataFrame, size: int = FILES_PER_BATCH) -> Iterator[tuple[
     The parts follow the order of the keys, so that one touches few days.
     """
     listed = checkpoint(files.select("object_key", "size_bytes"))
-    count, cores = listed.count(), files.sparkSession.sparkContext.defaultParallelism
+    count = listed.count()
     if count > size:
         listed = checkpoint(ranked(listed, "object_key"))
     for start in range(0, count, size):
         part = listed.where(f"rank - {start} BETWEEN 1 AND {size}") if count > size else listed
         part_files, part_bytes = part.selectExpr("count(*)", "sum(size_bytes)").first()
-        tasks = max(min(cores, part_files), math.ceil(part_bytes / BYTES_PER_TASK))
+        tasks = tasks_for(files.sparkSession, part_files, part_bytes)
         yield part.select("object_key", "size_bytes"), tasks
 
 
+def tasks_for(spark: SparkSession, files: int, size_bytes: int) -> int:
+    """How many tasks should read so many files: one for each core, or as their bytes call for."""
+    cores = spark.sparkContext.defaultParallelism
+    return max(min(cores, files), math.ceil(size_bytes / BYTES_PER_TASK))
+
+
 def each_file(batches: Iterable[pa.RecordBatch], tree: Tree | None) -> Iterator[File]:
     """The :class:`Files` of a task. Reading one raises ``Unavailable`` if its file system fails."""
     files = tree and tree.open()

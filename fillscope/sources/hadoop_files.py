@@ -5,6 +5,7 @@ the paths of one read on one machine, so folders are listed, and files read, in
 """
 
 import re
+import threading
 from collections.abc import Callable, Iterable, Iterator
 from functools import reduce
 from itertools import batched
@@ -17,17 +18,38 @@ from fillscope.functions.expressions import named
 from fillscope.functions.frames import small_table
 from fillscope.paths import Location
 from fillscope.plans.scratch import checkpoint
+from fillscope.session import changed_settings
 
 FOLDERS_PER_LISTING = 200
 # Spark holds a file as one array of bytes.
 MAX_FILE_BYTES = 2_000_000_000
 
+# Threads share the session, and must not restore each other's settings.
+_LISTING_SETTINGS = threading.Lock()
+
 
 def literal_path(path: str) -> str:
     """The path as a pattern that matches only itself, for Spark's readers."""
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
+def load_paths(
+    spark: SparkSession, paths: Iterable[str], locality: bool = True, **options
+) -> DataFrame:
+    """``spark.read.load`` of literal paths, which are looked up by one task for each core.
+
+    Spark would start a task for each path, and that costs far more than the lookup. Without
+    ``locality`` it also does not ask which machines hold each file.
+    """
+    tasks = spark.sparkContext.defaultParallelism
+    settings = {
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(tasks),
+        **({} if locality else {"spark.sql.sources.ignoreDataLocality": "true"}),
+    }
+    with _LISTING_SETTINGS, changed_settings(spark, settings):
+        return spark.read.load([*map(literal_path, paths)], **options)
+
+
 def list_through_hadoop(
     spark: SparkSession, root: str, suffix: str, passed_over: Callable[[str], bool]
 ) -> DataFrame:

@@ -24,7 +24,7 @@ from fillscope.paths import Location
 from fillscope.schemas import LANDING_COLUMNS, LIQUIDATION_KEYS, ddl
 from fillscope.sources.conform import conform_fills
 from fillscope.sources.files import BYTES_PER_TASK
-from fillscope.sources.hadoop_files import literal_path
+from fillscope.sources.hadoop_files import load_paths
 from fillscope.sources.transport import SteadyFile, Unavailable, persistently
 
 # How the damage starts if a file's content is at fault, and if its file system is.
@@ -77,6 +77,7 @@ class ParquetFiles:
         If ``forgiving``, a file that fails just ends early, which only its count of rows tells.
         """
         options = {
+            "format": "parquet",
             "ignoreCorruptFiles": forgiving,
             "ignoreMissingFiles": forgiving,
             "parquet.page.verify-checksum.enabled": True,
@@ -84,8 +85,8 @@ class ParquetFiles:
             "recursiveFileLookup": True,
         }
         scans = [
-            self._spark.read.load(
-                [literal_path(f"{self._root}/{key}") for key in keys], "parquet", layout, **options
+            load_paths(
+                self._spark, (f"{self._root}/{key}" for key in keys), schema=layout, **options
             ).selectExpr("*", "_metadata.file_path AS url")
             for layout, keys in _by_layout(footers).items()
         ]

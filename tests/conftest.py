@@ -6,6 +6,7 @@ from itertools import count
 
 import pyarrow.dataset as ds
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import SparkSession
 
 from fillscope import Store, build_session
@@ -112,6 +113,34 @@ def outages(tmp_path, monkeypatch) -> Outages:
     return Outages(tmp_path / "outages", monkeypatch)
 
 
+class Work:
+    """The stages that Spark has run since this object was made."""
+
+    def __init__(self, spark: SparkSession):
+        self._context = spark.sparkContext
+        self._start = self._new_stage()
+
+    def most_tasks(self) -> int:
+        """The number of tasks in the widest stage."""
+        numbers = range(self._start, self._new_stage())
+        stages = map(self._context.statusTracker().getStageInfo, numbers)
+        return max(stage.numTasks for stage in stages if stage)
+
+    def _new_stage(self) -> int:
+        return self._context.range(1, numSlices=1).map(lambda _: TaskContext.get().stageId()).sum()
+
+
+@pytest.fixture
+def work(spark) -> Iterator[Work]:
+    """Counts tasks, under the listing threshold of a cluster and with small input partitions."""
+    settings = {
+        "spark.sql.sources.parallelPartitionDiscovery.threshold": "32",
+        "spark.sql.files.maxPartitionBytes": "4m",
+    }
+    with changed_settings(spark, settings):
+        yield Work(spark)
+
+
 class Reads:
     """By table name, the ``rows`` and the ``days`` of the folders that jobs have opened."""
 

@@ -16,7 +16,7 @@ from fillscope.functions.frames import small_table
 from fillscope.jobs import load
 from fillscope.sources import parquet_files
 from fillscope.sources.deliveries import FAILURE
-from fillscope.sources.landing import LandingFolder, read_landing
+from fillscope.sources.landing import SMALL_FILE_BYTES, LandingFolder, read_landing
 from fillscope.storage import catalog
 from fillscope.streaming.ingest import start_file_ingest
 from fillscope.streaming.retries import RETRY_QUEUE, Backoff, Progress
@@ -128,6 +128,24 @@ class TestReading:
         assert [row.rows_loaded for row in report[:2]] == [300, 0] and len(report) == 32
         assert store.read(catalog.FILLS).count() == sum(row.rows_loaded for row in report)
 
+    def test_small_files_are_scanned_once_and_large_ones_not_copied(self, put, store, monkeypatch):
+        def note(files, footers, **options):
+            footers = list(footers)
+            sizes.extend(footer.size_bytes for footer in footers)
+            return scan(files, footers, **options)
+
+        sizes, scan = [], parquet_files.ParquetFiles.scan
+        monkeypatch.setattr(parquet_files.ParquetFiles, "scan", note)
+        long_text = random.Random(0).randbytes(SMALL_FILE_BYTES).hex()
+        large = parquet_file(landing_row("", tid=21, cloid=long_text))
+        small = [parquet_file(landing_row("", tid=n)) for n in range(20)]
+        small += [file_with(px=pa.array([2.5]), tid=pa.array([20]))]
+        small += [INVALID, file_with(cloid=NOT_UTF8), GOOD[:4] + bytes(60) + GOOD[64:]]
+        load.load_new_files(put([*small, large]), store)
+        assert sorted(sizes) == sorted(map(len, [*small, large, large]))
+        assert_same_rows(store.read(catalog.FILLS).select("tid"), zip(range(22)))
+        assert store.read(catalog.REJECTED_FILES).count() == 3
+
     def test_a_file_rewritten_after_it_was_judged_is_not_stored(self, put, store, monkeypatch):
         def rewrite_and_append(*arguments) -> None:
             put([parquet_file(landing_row("", sz="x"))])

@@ -68,6 +68,13 @@ def test_a_stop_between_landing_and_loading_loses_and_doubles_nothing(sync, stor
     assert store.read(catalog.FILLS).count() == 2
 
 
+def test_many_small_files_do_not_get_a_task_each(sync, store, work):
+    report = sync({f"20250801/10-{n}.lz4": TWO_FILLS for n in range(120)})
+    assert work.most_tasks() <= 32
+    assert_same_rows(report.select("status", "rows_loaded"), [("loaded", 2)] * 120)
+    assert store.read(catalog.FILLS).count() == 240
+
+
 def test_a_file_of_over_two_gigabytes_stops_no_other(sync, tmp_path):
     write_files(tmp_path / "archive", {"20250801/2.lz4": TWO_FILLS})
     with open(tmp_path / "archive/20250801/2.lz4", "r+b") as sparse:

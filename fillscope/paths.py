@@ -9,7 +9,7 @@ from dataclasses import dataclass, field
 from urllib.parse import quote, unquote
 
 from pyarrow.fs import FileSystem, S3FileSystem, SubTreeFileSystem
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from fillscope.access import S3_PREFIX, S3_SCHEMES, BucketSettings
 
@@ -155,3 +155,10 @@ class OwnFolder(Location):
     def remove_at_exit(self) -> None:
         """Have the folder removed when Spark's process ends."""
         self._files.deleteOnExit(self._path)
+
+
+def input_files(rows: DataFrame) -> list[str]:
+    """``rows.inputFiles()``, fetched from the JVM at once and not with two calls for each file."""
+    predef = getattr(rows.sparkSession._jvm, "scala.Predef")
+    joined = predef.genericWrapArray(rows._jdf.inputFiles()).mkString("\n")
+    return joined.split("\n") if joined else []

@@ -35,7 +35,7 @@ class ArchiveFolder:
         location = Location(self._spark, self._root)
         for files, tasks in in_batches(wanted, self._files_per_batch):
             if location.needs_hadoop():
-                yield Files(read_through_hadoop(self._root, files))
+                yield Files(read_through_hadoop(self._root, files, tasks, self._files_per_batch))
             else:
                 yield Files(files.repartition(tasks), location.tree())
 

@@ -6,6 +6,7 @@ the paths of one read on one machine, so folders are listed, and files read, in
 
 import re
 import threading
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
 from functools import reduce
 from itertools import batched
@@ -14,16 +15,19 @@ from urllib.parse import unquote, urlsplit
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fillscope.functions.expressions import named
+from fillscope.functions.expressions import named, quoted
 from fillscope.functions.frames import small_table
-from fillscope.paths import Location
+from fillscope.paths import Location, input_files
 from fillscope.plans.scratch import checkpoint
 from fillscope.session import changed_settings
 
 FOLDERS_PER_LISTING = 200
+# For so many of its files, listing a folder takes fewer requests than looking each one up.
+FILES_WORTH_A_LISTING = 8
 # Spark holds a file as one array of bytes.
 MAX_FILE_BYTES = 2_000_000_000
 
+_DATE_FOLDER = re.compile(r"\d{8}")
 # Threads share the session, and must not restore each other's settings.
 _LISTING_SETTINGS = threading.Lock()
 
@@ -54,14 +58,12 @@ def list_through_hadoop(
     spark: SparkSession, root: str, suffix: str, passed_over: Callable[[str], bool]
 ) -> DataFrame:
     """``object_key`` and ``size_bytes`` of the files below ``root``, but for some entries."""
-    top = Location(spark, root)
-    top_path = unquote(urlsplit(top.tree().uri).path).rstrip("/")
+    top, cores = Location(spark, root), spark.sparkContext.defaultParallelism
     parts = [small_table(spark, [], "object_key string, size_bytes bigint")]
     for folders in batched(_starting_points(spark, root, suffix, passed_over), FOLDERS_PER_LISTING):
-        found = _binary_files(spark, top, folders)
+        found = _binary_files(spark, top, folders).coalesce(cores)
         # A file of no bytes is in Spark's index but gets no row.
-        paths = (unquote(urlsplit(uri).path) for uri in found.inputFiles())
-        keys = small_table(spark, [(path[len(top_path) + 1 :],) for path in paths], "key string")
+        keys = small_table(spark, list(zip(_indexed_keys(top, found))), "key string")
         sized = keys.join(found, keys.key == found.object_key, "left").select(
             *named(object_key="key", size_bytes="coalesce(length, 0)")
         )
@@ -69,17 +71,43 @@ def list_through_hadoop(
     return reduce(DataFrame.union, parts)
 
 
-def read_through_hadoop(root: str, files: DataFrame) -> DataFrame:
-    """``object_key`` and ``content`` of a bounded listing. A file that is too large has none."""
+def read_through_hadoop(root: str, files: DataFrame, tasks: int, batch_size: int) -> DataFrame:
+    """``object_key`` and ``content`` of one batch of a listing. A file that is too large has none.
+
+    Spark applies the filter on the key to its index, so no other file of a folder is opened.
+    """
     spark = files.sparkSession
     is_read = f"size_bytes BETWEEN 1 AND {MAX_FILE_BYTES}"
     others = files.where(f"NOT {is_read}").select(
         "object_key", *named(content="IF(size_bytes = 0, X'', NULL)")
     )
-    paths = [f"{root}/{row.object_key}" for row in files.where(is_read).collect()]
-    if not paths:
+    keys = [key for (key,) in files.where(is_read).select("object_key").collect()]
+    if not keys:
         return others
-    return _binary_files(spark, Location(spark, root), paths).select(others.columns).union(others)
+    top = Location(spark, root)
+    found = _binary_files(spark, top, [f"{root}/{key}" for key in _covering(keys, batch_size)])
+    indexed = set(_indexed_keys(top, found))
+    if gone := set(keys) - indexed:
+        raise FileNotFoundError(f"{root}/{min(gone)}")
+    if indexed.difference(keys):
+        found = found.where(f"object_key IN ({', '.join(map(quoted, keys))})")
+    return found.select(others.columns).coalesce(tasks).union(others)
+
+
+def _covering(keys: Iterable[str], batch_size: int) -> Iterator[str]:
+    """The keys, but a date's folder in the place of many that lie in it.
+
+    A folder that fills the whole batch is not taken, as it would be listed again for every batch.
+    """
+    by_folder = defaultdict(list)
+    for key in keys:
+        by_folder[key.rpartition("/")[0]].append(key)
+    for folder, inside in by_folder.items():
+        is_date = _DATE_FOLDER.fullmatch(folder.rpartition("/")[2])
+        if is_date and FILES_WORTH_A_LISTING <= len(inside) < batch_size:
+            yield folder
+        else:
+            yield from inside
 
 
 def _starting_points(
@@ -94,13 +122,19 @@ def _starting_points(
     for name in names:
         if passed_over(name):
             continue
-        if is_file[name] or re.fullmatch(r"\d{8}", name):
+        if is_file[name] or _DATE_FOLDER.fullmatch(name):
             yield f"{folder}/{name}"
         else:
             yield from _starting_points(spark, f"{folder}/{name}", suffix, passed_over)
 
 
 def _binary_files(spark: SparkSession, top: Location, paths: Iterable[str]) -> DataFrame:
-    files = spark.read.load([*map(literal_path, paths)], "binaryFile", recursiveFileLookup=True)
-    below_top = f"substring(path, {len(top.qualified().rstrip('/')) + 2})"
+    files = load_paths(spark, paths, locality=False, format="binaryFile", recursiveFileLookup=True)
+    path = "url_decode(replace(_metadata.file_path, '+', '%2B'))"
+    below_top = f"substring({path}, {len(top.qualified().rstrip('/')) + 2})"
     return files.select("*", *named(object_key=below_top))
+
+
+def _indexed_keys(top: Location, files: DataFrame) -> list[str]:
+    top_path = unquote(urlsplit(top.tree().uri).path).rstrip("/")
+    return [unquote(urlsplit(uri).path)[len(top_path) + 1 :] for uri in input_files(files)]

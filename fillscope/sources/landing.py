@@ -110,7 +110,7 @@ class LandingFolder:
 
         def write_files(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             files = tree.open()
-            for file_id, pieces in groupby(_pieces(batches), itemgetter(0)):
+            for file_id, pieces in groupby(file_pieces(batches), itemgetter(0)):
                 folder = file_id.rpartition("/")[0]
                 draft = f"{folder}/.draft-{uuid.uuid4().hex}"
                 files.create_dir(folder)
@@ -262,7 +262,7 @@ def _id_in(url: str) -> str:
     return f"url_decode(replace({file_id_of(url)}, '+', '%2B'))"
 
 
-def _pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, pa.RecordBatch]]:
+def file_pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, pa.RecordBatch]]:
     """Batches cut wherever ``file_id`` changes, without that column."""
     for batch in batches:
         runs = pc.run_end_encode(batch["file_id"])

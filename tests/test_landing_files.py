@@ -182,6 +182,13 @@ class TestRetries:
         assert store.read(catalog.FILLS).count() == store.read(catalog.LEDGER).count() == 3
         assert store.read(RETRY_QUEUE).isEmpty()
 
+    def test_many_repaired_files_do_not_get_a_task_each(self, one_pass, store, work):
+        names = [f"20250801/10-{n}.parquet" for n in range(120)]
+        assert one_pass(dict.fromkeys(names, GOOD[:50])) == (0, 120)
+        assert one_pass(dict.fromkeys(names[1:], GOOD)) == (119, 1)
+        assert work.most_tasks() <= 32
+        assert store.read(catalog.FILLS).count() == store.read(catalog.LEDGER).count() == 119
+
     def test_an_outage_delays_a_file_and_loses_none(self, one_pass, store, outages):
         brief, lasting = "20250801/10.parquet", "20250801/11.parquet"
         outages.fail(brief, reads=1)

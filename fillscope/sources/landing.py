@@ -9,7 +9,7 @@ import uuid
 from collections.abc import Callable, Collection, Iterable, Iterator
 from contextlib import ExitStack
 from datetime import date
-from functools import partial, reduce
+from functools import cache, partial, reduce
 from itertools import groupby
 from operator import itemgetter
 
@@ -46,6 +46,7 @@ log = logging.getLogger(__name__)
 
 # Up to this size, it costs less to copy a file's rows than to open the file again.
 SMALL_FILE_BYTES = 256 * 1024
+WRITE_BUFFER_BYTES = 64 * 1024
 
 # Testing this reads every column, so damage in any of them shows before the file is accepted.
 _IS_WHOLE = f"is_valid_utf8(concat_ws(' ', {', '.join(f'string({c})' for c in FILL_COLUMNS)}))"
@@ -109,19 +110,24 @@ class LandingFolder:
         options = {"compression": "zstd", "write_page_checksum": True}
 
         def write_files(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            files = tree.open()
+            files, written = tree.open(), 0
+            create_dir = cache(files.create_dir)
             for file_id, pieces in groupby(file_pieces(batches), itemgetter(0)):
                 folder = file_id.rpartition("/")[0]
                 draft = f"{folder}/.draft-{uuid.uuid4().hex}"
-                files.create_dir(folder)
-                with pq.ParquetWriter(draft, layout, files, **options) as writer:
+                create_dir(folder)
+                with (
+                    files.open_output_stream(draft, None, WRITE_BUFFER_BYTES) as sink,
+                    pq.ParquetWriter(sink, layout, **options) as writer,
+                ):
                     for _, piece in pieces:
-                        writer.write_batch(piece.cast(layout))
+                        writer.write_batch(piece if piece.schema == layout else piece.cast(layout))
                 files.move(draft, file_id)
-                yield pa.record_batch({"file_id": [file_id]})
+                written += 1
+            yield pa.record_batch({"files": [written]})
 
         by_file = rows.repartition("file_id").sortWithinPartitions("file_id")
-        by_file.mapInArrow(write_files, "file_id string").count()
+        by_file.mapInArrow(write_files, "files bigint").count()
 
     def _deliver(self, footers: list[Footer], scratch: ExitStack) -> Delivery:
         """Sound files are scanned to be judged and again to be loaded. Odd ones are copied.

@@ -14,6 +14,7 @@ import pytest
 
 from fillscope.functions.frames import small_table
 from fillscope.jobs import load
+from fillscope.paths import Tree
 from fillscope.sources import parquet_files
 from fillscope.sources.deliveries import FAILURE
 from fillscope.sources.landing import SMALL_FILE_BYTES, LandingFolder, read_landing
@@ -21,7 +22,7 @@ from fillscope.storage import catalog
 from fillscope.streaming.ingest import start_file_ingest
 from fillscope.streaming.retries import RETRY_QUEUE, Backoff, Progress
 from fillscope.streaming.sweep import Scope, Sweep
-from tests.builders import landing_row, parquet_file, write_files
+from tests.builders import landing_row, parquet_file, table, write_files
 from tests.compare import assert_same_rows, rows_of
 
 GOOD = parquet_file(landing_row(""))
@@ -158,6 +159,31 @@ class TestReading:
         assert store.snapshot().version == 0
 
 
+def test_many_arrivals_cost_no_task_and_no_folder_request_each(
+    spark, put, one_pass, store, work, tmp_path, monkeypatch
+):
+    class NotingFiles:
+        def __init__(self, tree: Tree):
+            self._files = connect(tree)
+
+        def __getattr__(self, name: str):
+            return getattr(self._files, name)
+
+        def create_dir(self, folder: str) -> None:
+            with requests.open("a") as notes:
+                notes.write(f"{folder}\n")
+            self._files.create_dir(folder)
+
+    requests, connect = tmp_path / "requests", Tree.open
+    rows = [landing_row(f"20250801/10-{n % 120}.parquet", tid=n) for n in range(240)]
+    with monkeypatch.context() as patch:
+        patch.setattr(Tree, "open", lambda tree: NotingFiles(tree))
+        put({}).write(table(spark, "landing_fills", rows))
+    assert one_pass({}) == (120, 0)
+    assert len(requests.read_text().split()) <= work.most_tasks() <= 32
+    assert_same_rows(store.read(catalog.FILLS).select("tid"), zip(range(240)))
+
+
 class TestRetries:
     def test_a_lone_empty_file_is_reported_on_any_date(self, one_pass, store):
         assert one_pass({"20250801/1.parquet": GOOD, "20250720/1.parquet": b""}) == (1, 1)

refresh_rollups_full: share one shuffle by trader and day among the rollups

Symptom: Rebuilding the rollups shuffled about twelve times the size of its input.
Evidence: On 0.075 GB it wrote 913 MB of shuffle and read 1109 MB. After condensing, each rebuild sent trader rows through six more shuffles (sums, distinct counts, file layout), and sampling for the layout read two of them twice.
Fix: Condensed activity is shuffled once, into ranges of day and trader. One aggregate there gives trader_daily, which is written as it lies, and each trader's coins and front ends of the day, from which the other two rollups count traders. Nothing new is broadcast, and a busy wallet is still combined before any shuffle.
Effect: at 1 GB of input CPU 1207 -> 1156 s, shuffle 9.22 -> 6.11 GB, spill 0.00 -> 0.00 GB, read 1.98 -> 1.99 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 470 -> 470 MB; at 6 GB of input CPU 5113 -> 4815 s, shuffle 56.37 -> 36.58 GB, spill 0.00 -> 0.00 GB, read 11.25 -> 11.26 GB, longest task 16 -> 15 s, peak JVM execution memory of a task 671 -> 671 MB; with hot keys, at 1 GB of input CPU 1256 -> 1257 s, shuffle 9.53 -> 6.31 GB, spill 0.00 -> 0.00 GB, read 2.00 -> 2.01 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 470 -> 470 MB.

@@ -25,7 +25,7 @@ from fillscope.storage import catalog
 from fillscope.storage.facts import STALE_DAYS, noted_days
 from fillscope.storage.store import Store, Table, Transaction
 
-ROLLUPS: dict[Table, Callable[[DataFrame], DataFrame]] = {
+ROLLUPS: dict[Table, Callable[..., DataFrame]] = {
     catalog.TRADER_DAILY: rollups.trader_daily,
     catalog.COIN_DAILY: rollups.coin_daily,
     catalog.BUILDER_DAILY: rollups.builder_daily,
@@ -142,12 +142,27 @@ def _roll_up(changes: Transaction, days: list[int]) -> None:
     # The fills are read and their amounts parsed once, for all three rollups.
     fills = changes.read(catalog.FILLS, days)
     activity = checkpoint(rollups.condense(rollups.fill_activity(fills)))
-    writes = [partial(changes.replace, table, ROLLUPS[table](activity), days) for table in ROLLUPS]
+    # One more shuffle serves the traders' sums, all distinct counts and the files of trader_daily.
+    trader_days = checkpoint(rollups.trader_daily(_by_trader_day(activity), with_uses=True))
+    stored_days = trader_days.drop(*rollups.USES.values())
+    writes = [partial(changes.replace, catalog.TRADER_DAILY, stored_days, days, keep_layout=True)]
+    for table in (catalog.COIN_DAILY, catalog.BUILDER_DAILY):
+        writes.append(partial(changes.replace, table, ROLLUPS[table](activity, trader_days), days))
     with changing_rollups(changes, days):
         run_together(changes.spark, writes)
     changes.notes[STALE_DAYS] = sorted(noted_days(changes, STALE_DAYS) - set(days))
 
 
+def _by_trader_day(activity: DataFrame) -> DataFrame:
+    """Condensed activity in ranges of day and trader, so that a task writes to few days.
+
+    A busy wallet has only a row per coin and front end here. Tasks hold both their rows and the
+    sums of those, so each gets half of what a task of ``activity`` held.
+    """
+    tasks = 2 * max(activity.rdd.getNumPartitions(), 1)
+    return activity.repartitionByRange(tasks, "day", "user_address")
+
+
 def _write_snapshots(
     changes: Transaction,
     tables: list[Table],

@@ -26,6 +26,8 @@ from fillscope.functions.times import day_of
 from fillscope.plans.distinct import beside, distinct_counts
 
 DIMENSIONS = ("day", "user_address", "coin", "builder")
+# By dimension, the column that lists which of its values a trader used on a day.
+USES = {"coin": "coins", "builder": "builders"}
 
 # Each count is the number of fills that meet its condition.
 _COUNTS = {
@@ -70,24 +72,40 @@ def condense(activity: DataFrame) -> DataFrame:
     return activity.groupBy(*DIMENSIONS).agg(*_totals(*_COUNTS, *_VOLUMES, *_MONEY))
 
 
-def trader_daily(activity: DataFrame) -> DataFrame:
-    """Activity, profit, fees, roles, liquidations and time-weighted orders per day and trader."""
+def trader_daily(activity: DataFrame, *, with_uses: bool = False) -> DataFrame:
+    """Activity, profit, fees, roles, liquidations and time-weighted orders per day and trader.
+
+    ``with_uses`` adds the :data:`USES`, from which the other two rollups can count their traders.
+    Collecting them sorts each task's rows, so the activity should then be condensed.
+    """
     keys = ("day", "user_address")
-    totals = activity.groupBy(*keys).agg(
-        *_totals("fill_count", "volume"),
+    size = _totals("fill_count", "volume")
+    measures = [
         *_totals("realized_pnl", "fees_paid", "builder_fees_paid", "taker_fills", "maker_fills"),
         *_totals("winning_fills", "losing_fills", "closing_fills"),
         *_totals("open_long_count", "open_short_count"),
         *_totals("liquidation_fills", "liquidation_volume", "twap_fills", "twap_volume"),
-    )
+    ]
+    if with_uses:
+        # As in every rollup, a row without a key has no distinct count.
+        coins = "IF(user_address IS NULL, NULL, bigint(size(collect_set(coin))))"
+        uses = {name: f"collect_set({dimension})" for dimension, name in USES.items()}
+        return activity.groupBy(*keys).agg(
+            *size, *named(unique_coins=coins), *measures, *named(**uses)
+        )
+    totals = activity.groupBy(*keys).agg(*size, *measures)
     coins = distinct_counts(activity, keys, unique_coins="coin")
     return beside(totals, coins, keys, after="volume")
 
 
-def coin_daily(activity: DataFrame) -> DataFrame:
-    """Volume, traders, buying and selling, fees and liquidations per day and coin."""
+def coin_daily(activity: DataFrame, trader_days: DataFrame | None = None) -> DataFrame:
+    """Volume, traders, buying and selling, fees and liquidations per day and coin.
+
+    Given the activity's ``trader_days`` with their :data:`USES`, no trader is shuffled again.
+    """
     return _with_traders(
         activity,
+        trader_days,
         "coin",
         *_totals("volume", "buy_volume", "sell_volume"),
         *_totals(total_pnl="realized_pnl", total_fees="fees_paid"),
@@ -95,10 +113,10 @@ def coin_daily(activity: DataFrame) -> DataFrame:
     )
 
 
-def builder_daily(activity: DataFrame) -> DataFrame:
-    """Volume, traders and fees per day and front end."""
+def builder_daily(activity: DataFrame, trader_days: DataFrame | None = None) -> DataFrame:
+    """Volume, traders and fees per day and front end. ``trader_days`` as for :func:`coin_daily`."""
     totals = _totals("volume", total_fees="fees_paid", builder_fees="builder_fees_paid")
-    return _with_traders(activity, "builder", *totals)
+    return _with_traders(activity, trader_days, "builder", *totals)
 
 
 def trader_daily_stats(trader_days: DataFrame) -> DataFrame:
@@ -113,11 +131,18 @@ def trader_daily_stats(trader_days: DataFrame) -> DataFrame:
     )
 
 
-def _with_traders(activity: DataFrame, dimension: str, *totals: Column) -> DataFrame:
+def _with_traders(
+    activity: DataFrame, trader_days: DataFrame | None, dimension: str, *totals: Column
+) -> DataFrame:
     """Fills, distinct traders and further totals per day and value of the dimension."""
     keys = ("day", dimension)
     summed = activity.groupBy(*keys).agg(*_totals("fill_count"), *totals)
-    traders = distinct_counts(activity, keys, unique_traders="user_address")
+    if trader_days is None:
+        traders = distinct_counts(activity, keys, unique_traders="user_address")
+    else:
+        used = f"explode({USES[dimension]}) AS {dimension}"
+        uses = trader_days.selectExpr("day", "user_address", used)
+        traders = distinct_counts(uses, keys, repeats=False, unique_traders="user_address")
     return beside(summed, traders, keys, after="fill_count")
 
 

@@ -11,9 +11,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def distinct_counts(rows: DataFrame, keys: Sequence[str], **counted: str) -> DataFrame:
-    """For each key, how many non-null values some columns have, each under its keyword."""
-    return rows.groupBy(*keys).agg(*(F.count_distinct(c).alias(n) for n, c in counted.items()))
+def distinct_counts(
+    rows: DataFrame, keys: Sequence[str], *, repeats: bool = True, **counted: str
+) -> DataFrame:
+    """For each key, how many non-null values some columns have, each under its keyword.
+
+    If no value ``repeats`` within a key, only counts are shuffled and not the values.
+    """
+    count = F.count_distinct if repeats else F.count
+    return rows.groupBy(*keys).agg(*(count(c).alias(n) for n, c in counted.items()))
 
 
 def beside(totals: DataFrame, counts: DataFrame, keys: Sequence[str], after: str) -> DataFrame:

@@ -1,4 +1,5 @@
 import os
+import re
 from collections import Counter, defaultdict
 from collections.abc import Callable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
@@ -13,7 +14,7 @@ from fillscope import Store, build_session
 from fillscope.paths import Location
 from fillscope.plans.lookup import BROADCAST_LIMIT_SETTING
 from fillscope.session import changed_settings
-from fillscope.storage.store import Snapshot
+from fillscope.storage.store import Snapshot, Transaction
 from tests.outages import Outages
 
 # With these, small tables take the paths that large ones take: many slices and no lookup broadcast.
@@ -165,3 +166,23 @@ def reads(monkeypatch) -> Reads:
 
     monkeypatch.setattr(Snapshot, "_read", note_and_read)
     return seen
+
+
+@pytest.fixture
+def shuffles(spark, monkeypatch) -> list[set[str]]:
+    """The columns of each shuffle that is planned for a checkpoint or for a write to a store."""
+    seen, frame = [], type(spark.range(0))
+    checkpoint, write = frame.checkpoint, Transaction._write
+
+    def noted(rows):
+        plan = spark._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
+        for columns in re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan):
+            seen.append(set(re.findall(r"(\w+)#", columns)))
+        return rows
+
+    def note_and_write(changes, table, rows, *others):
+        return write(changes, table, noted(rows), *others)
+
+    monkeypatch.setattr(frame, "checkpoint", lambda rows: checkpoint(noted(rows)))
+    monkeypatch.setattr(Transaction, "_write", note_and_write)
+    return seen

@@ -194,6 +194,25 @@ def test_live_profiles_read_only_the_days_of_their_batch(spark, store, deliver,
     assert stored.profiles.where("user_address = 'ann'").first().trader_type == "RETAIL"
 
 
+def test_a_live_batch_counts_traders_without_shuffling_them_again(spark, store, deliver, shuffles):
+    rows = [fill(), fill(coin=None), fill(None), fill(time=at(1))]
+    with store.transaction() as changes:
+        append_fills(changes, table(spark, "fills", rows))
+    refresh_stale(store)
+    arrivals = [("ann", {"time": at(0)})] * 2 + [("bob", {"time": at(0), "coin": "BBB"})]
+    payload = block(*(event(user, **values) for user, values in arrivals))
+    shuffles.clear()
+    messages = [{"message_id": 0, "payload": payload}]
+    deliver(lambda stream: live.start_live_profiles(stream, store), messages, "live_blocks")
+    counted = [{"day", "user_address", dimension} for dimension in ("coin", "builder")]
+    assert shuffles and not [columns for columns in shuffles if columns in counted]
+
+    rows += [fill(user, **values) for user, values in arrivals]
+    activity = Market(table(spark, "fills", rows)).activity
+    for rollup, derive in ROLLUPS.items():
+        assert_same_rows(store.read(rollup), derive(activity))
+
+
 def test_the_clock_follows_the_bulk_of_the_fills():
     def days(*batches: dict[int, int]) -> list[int | None]:
         clock = EventClock()

@@ -35,6 +35,21 @@ def test_a_full_refresh_shuffles_traders_twice_and_writes_few_files(store, shuff
     assert len(files) == 12 and max(files) <= 3
 
 
+@pytest.mark.parametrize("job", [refresh.refresh_scheduled, refresh.refresh_recent])
+def test_a_refresh_of_the_past_week_shuffles_traders_twice(store, shuffles, monkeypatch, job):
+    monkeypatch.setattr(refresh, "_write_snapshots", lambda *arguments: None)
+    add_fills(store, [fill(time=at(0)), fill(time=at(8))])
+    refresh.refresh_rollups(store, snapshots=False)
+    add_fills(store, [fill(user, time=at(day)) for user in ("ann", "bob", None) for day in (0, 8)])
+    older = store.snapshot().folders(catalog.TRADER_DAILY, [at(0)])
+    shuffles.clear()
+    assert job(store, now_ms=at(10)) == [at(8)]
+    assert with_traders(shuffles) == 2
+    assert store.snapshot().folders(catalog.TRADER_DAILY, [at(0)]) == older
+    coins = store.read(catalog.COIN_DAILY).select("day", "fill_count", "unique_traders")
+    assert_same_rows(coins, [(at(0), 1, 1), (at(8), 4, 2)])
+
+
 ODD_FILLS = [
     *[fill("ann", coin=coin, builder=builder) for coin in "AB" for builder in (None, "x", "y")] * 2,
     fill("ann", coin=None),
